@@ -15,18 +15,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def record(**fields: Column) -> Column:
+    """A struct with named fields. Unlike aliases, these names also survive inside a lambda."""
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+
+
 def number_array(numbers: Iterable[float], element_type: str) -> Column:
     """A constant array, sent to the JVM as one literal rather than element by element."""
     pieces = F.split(F.lit(",".join(map(str, numbers))), ",")
     return F.array_remove(pieces, "").cast(f"array<{element_type}>")
 
 
-def fingerprint(*values: Column | str) -> Column:
-    """A 128-bit hash as 32 hex digits: a short stand-in for a long grouping or join key."""
-    halves = (F.xxhash64(F.lit(seed), *values) for seed in (1, 2))
-    return F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))
-
-
 def stable_sum(value: Column) -> Column:
     """A sum to 12 decimals that, unlike a floating-point one, does not depend on row order."""
     return F.sum(value.cast("decimal(28, 12)")).cast("double")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termwarp.functions.common import fingerprint, let
 from termwarp.kernels.ragged import list_lengths, offsets, to_lists
 
 HASH_BITS = 52
@@ -19,6 +19,11 @@ EMPTY_SET_VALUE = 1 << HASH_BITS
 _GAMMA, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
+def _term_seeds(terms: pa.Array) -> np.ndarray:
+    digests = (blake2b(term.encode(), digest_size=8).digest() for term in terms.to_pylist())
+    return np.frombuffer(b"".join(digests), "<u8")
+
+
 def _position_hash(seeds: np.ndarray, position: int) -> np.ndarray:
     mixed = seeds + np.uint64(_GAMMA * (position + 1) % 2**64)
     mixed = (mixed ^ mixed >> 30) * _MIX_1
@@ -36,7 +41,7 @@ def minhash_signature(terms: Column | str, num_perm: int = 64) -> Column:
     @F.arrow_udf("array<bigint>")
     def least_hashes(sets: pa.Array) -> pa.Array:
         encoded = sets.flatten().dictionary_encode()
-        seeds = encoded.dictionary.to_numpy().view(np.uint64)
+        seeds = _term_seeds(encoded.dictionary)
         uses = encoded.indices.to_numpy().astype(np.intp)
         sizes = list_lengths(sets)
         filled = np.flatnonzero(sizes)
@@ -46,7 +51,7 @@ def minhash_signature(terms: Column | str, num_perm: int = 64) -> Column:
             row[filled] = np.minimum.reduceat(_position_hash(seeds, position)[uses], starts)
         return to_lists(values.T.ravel(), np.full(len(sets), num_perm))
 
-    return least_hashes(F.transform(terms, lambda term: F.xxhash64(term)))
+    return least_hashes(terms)
 
 
 def estimated_similarity(left: Column | str, right: Column | str, length: int) -> Column:
@@ -96,16 +101,11 @@ class Banding:
         """The chance of becoming a candidate, for a similarity as number, array or column."""
         return 1 - (1 - similarity**self.band_size) ** self.bands
 
-    def buckets(self, signature: Column) -> Column:
-        """One bucket name per band; names are equal where the band and its values are."""
-
-        def name_bands(values: Column) -> Column:
-            return F.transform(
-                F.sequence(F.lit(1), F.lit(self.length), F.lit(self.band_size)),
-                lambda start: fingerprint(start, F.slice(values, start, self.band_size)),
-            )
-
-        return let(signature, name_bands)
+    def buckets(self, signature: str) -> Column:
+        """One bucket per band of a signature column: a 64-bit hash of the band and its values."""
+        size, starts = self.band_size, range(1, self.length + 1, self.band_size)
+        hashes = (f"xxhash64({start}, slice({signature}, {start}, {size}))" for start in starts)
+        return F.expr(f"array({', '.join(hashes)})")
 
 
 def _check(num_perm: int, threshold: float) -> None:

@@ -12,15 +12,14 @@ _LONG_MARKS = ("...", "--")
 _MARK = r"""[()\[\]{}<>"`“”‘’«»;@#$%&?!*]|[,:](?![0-9])"""
 _CLITIC = r"(?:n't|'s|'m|'d|'ll|'re|'ve)"
 _PIECE_END = rf"(?:\s|\z|{_MARK})"
-_TOKEN = "(?U)" + "|".join(
-    (
-        r"[a-z]++(?= )",  # the common case, tried first for speed
-        _MARK,
-        rf"'(?<=(?:\A|\s|{_MARK})')",  # an apostrophe that opens a piece
-        rf"[^\s.]+?(?={_CLITIC}?\.?'?{_PIECE_END})",
-        rf"\S+?(?={_CLITIC}?'?{_PIECE_END})",  # with an inner period, a final one stays attached
-    )
+_TOKEN_FORMS = (
+    r"""[a-z]+(?=[.,]?[ \n!?")<])|[.,](?= )""",  # the common cases, tried first for speed
+    _MARK,
+    rf"'(?<=(?:\A|\s|{_MARK})')",  # an apostrophe that opens a piece
+    rf"[^\s.]+?(?![a-mo-z])(?={_CLITIC}?\.?'?{_PIECE_END})",
+    rf"\S+?(?={_CLITIC}?'?{_PIECE_END})",  # with an inner period, a final one stays attached
 )
+_TOKEN = f"(?U)({'|'.join(_TOKEN_FORMS)}) *"
 
 _TERM = r"[\p{L}\p{N}]{2,}"
 
@@ -40,6 +39,16 @@ def strip_digits(text: Column | str) -> Column:
     return F.regexp_replace(text, r"\p{Nd}", "")
 
 
+def lower_case(text: Column | str) -> Column:
+    """Unicode lower case. Without the collation, Spark would follow the JVM's locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
+def lower_word(word: Column | str) -> Column:
+    """:func:`lower_case` for a column of single words, with a shortcut for ASCII."""
+    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(lower_case(word))
+
+
 def collapse_whitespace(text: Column | str) -> Column:
     """Turn each run of Unicode white space into one space and trim both ends."""
     return F.trim(F.regexp_replace(text, r"(?U)\s(?:\s+|(?<! ))", " "))
@@ -47,7 +56,7 @@ def collapse_whitespace(text: Column | str) -> Column:
 
 def normalize(text: Column | str) -> Column:
     """Text without digits, in lower case and with single spaces."""
-    return collapse_whitespace(F.lower(strip_digits(text)))
+    return collapse_whitespace(lower_case(strip_digits(text)))
 
 
 def is_blank(text: Column) -> Column:
@@ -64,7 +73,7 @@ def tokenize(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     for mark in _LONG_MARKS:
         text = F.replace(text, F.lit(mark), F.lit(f" {mark} "))
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 1)
 
 
 def drop_short_tokens(tokens: Column | str, min_length: int = 3) -> Column:

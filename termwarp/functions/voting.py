@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termwarp.functions.common import let
+from termwarp.functions.common import let, record
 
 
 def tally(labels: Column) -> Column:
@@ -14,16 +14,13 @@ def tally(labels: Column) -> Column:
     def count(ballots: Column) -> Column:
         return F.transform(
             F.array_distinct(ballots),
-            lambda label: F.struct(
-                (F.size(F.array_remove(ballots, label)) - F.size(ballots)).alias("deficit"),
-                label.alias("label"),
+            lambda label: record(
+                deficit=F.size(F.array_remove(ballots, label)) - F.size(ballots), label=label
             ),
         )
 
-    return F.transform(
-        F.sort_array(let(F.array_compact(labels), count)),
-        lambda entry: F.struct(entry.label.alias("label"), (-entry.deficit).alias("votes")),
-    )
+    ranked = F.sort_array(let(F.array_compact(labels), count))
+    return F.transform(ranked, lambda entry: record(label=entry.label, votes=-entry.deficit))
 
 
 def majority(labels: Column) -> Column:

@@ -32,4 +32,4 @@ def class_profiles(
         NEWS.class_name(F.col("label")).alias("class_name"),
         *profiles.drop("label").columns,
     )
-    write_csv(named, output_path, ["target", "rank"])
+    write_csv(named, output_path, ["target", "rank"], terms * len(NEWS.class_names))

@@ -16,6 +16,6 @@ def score_series_pairs(spark: SparkSession, pairs_path: str, output_path: str) -
     pairs = parse_pairs(spread(read_series_pairs(spark, pairs_path)))
     scored = stage(distances(pairs), invalid=F.count_if(F.col("distance").isNull()))
     report = {"pairs": scored.rows, "invalid_pairs": scored.facts["invalid"]}
-    write_distances(scored.frame, output_path)
+    write_distances(scored, output_path)
     write_report(spark, output_path, report)
     return report

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from termwarp.corpora import NEWS
@@ -21,6 +23,7 @@ from termwarp.sources.store import PartedTable, publish
 from termwarp.sources.tables import SCHEMAS
 
 UNKNOWN_MONTH = "unknown"
+MONTHS_PER_PASS = 60
 
 
 def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -97,22 +100,32 @@ def backfill_news_predictions(
     """
     output, model = monthly_predictions(spark, output_path), NeighborModel(spark, model_folder)
     month = F.coalesce(utc_month("published_at"), F.lit(UNKNOWN_MONTH)).alias("month")
-    archive = NEWS.documents(_read(spark, "news_test", archive_path), month)
-    pending = archive.where(~F.col("month").isin(list(output.parts())))
-    sizes = dict(sorted(pending.groupBy("month").count().collect()))
-    for months in _passes(sizes, articles_per_pass):
-        predictions = model.predict(archive.where(F.col("month").isin(months)))
-        output.add_all(months, predictions.select("id", "month", "predicted"))
-    return list(sizes)
-
-
-def _passes(sizes: dict[str, int], budget: int) -> Iterator[list[str]]:
-    months, articles = [], 0
-    for month, size in sizes.items():
-        if months and articles + size > budget:
-            yield months
-            months, articles = [], 0
-        months.append(month)
-        articles += size
-    if months:
-        yield months
+    archive = NEWS.documents(_read(spark, "news_test", archive_path), month, "published_at")
+    pending = archive.where(~F.col("month").isin(list(output.parts()))).groupBy("month")
+    time = F.unix_micros("published_at")
+    extents = F.count("*").alias("articles"), F.min(time).alias("first"), F.max(time).alias("last")
+    months = sorted(pending.agg(*extents).collect())
+    for chosen in _passes(months, articles_per_pass):
+        articles = archive.where(reduce(or_, map(_is_within, chosen))).drop("published_at")
+        output.add_all([row.month for row in chosen], model.predict(articles))
+    return [row.month for row in months]
+
+
+def _is_within(month: Row) -> Column:
+    """A month as a range of times, which the scan can use to skip the rest of the archive."""
+    if month.first is None:
+        return F.col("published_at").isNull()
+    first, last = (F.timestamp_micros(F.lit(time)) for time in (month.first, month.last))
+    return F.col("published_at").between(first, last)
+
+
+def _passes(months: list[Row], budget: int) -> Iterator[list[Row]]:
+    chosen = []
+    for month in months:
+        is_full = sum(row.articles for row in [*chosen, month]) > budget
+        if chosen and (is_full or len(chosen) == MONTHS_PER_PASS):
+            yield chosen
+            chosen = []
+        chosen.append(month)
+    if chosen:
+        yield chosen

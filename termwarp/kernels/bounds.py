@@ -67,6 +67,6 @@ def pairs_within(
         back = _excursions(b.series.take(j), a.low[i], a.high[i])
         is_possible[step] = np.maximum(there, back) <= limits[i]
     rows, columns = rows[is_possible], columns[is_possible]
-    distances = warp_distances(a.series.take(rows), b.series.take(columns))
+    distances = warp_distances(a.series.take(rows), b.series.take(columns), limits=limits[rows])
     is_within = distances <= limits[rows]
     return rows[is_within], columns[is_within], distances[is_within]

@@ -16,7 +16,10 @@ import numpy as np
 
 from termwarp.kernels.ragged import Ragged
 
-DIAGONAL_CELLS = 1 << 14
+# Diagonals of this many cells stay in the CPU cache; each step has the overhead of STEP_COST cells.
+DIAGONAL_CELLS = 1 << 15
+STEP_COST = 4_000
+STEPS_PER_CHECK = 16
 TRACE_CELLS = 1 << 23
 TIE_DECIMALS = 6
 COARSENING = 8
@@ -62,38 +65,74 @@ def _sweep(
         older_low, older, old_low, old = old_low, old, low, cells
 
 
-def _stacks(a: Ragged, b: Ragged) -> Iterator[tuple[np.ndarray, Ragged, Ragged]]:
-    """The pairs with two non-empty sides, in stacks of similar lengths that fit the CPU cache."""
-    pairs = np.flatnonzero((a.lengths > 0) & (b.lengths > 0))
-    classes_per_doubling = 1 if len(pairs) < 2000 else 3
-    a_class, b_class = (
-        np.ceil(np.log2(side.lengths[pairs]) * classes_per_doubling) for side in (a, b)
-    )
-    shapes = a_class * 1000 + b_class
-    for shape in np.unique(shapes):
-        alike = pairs[shapes == shape]
-        alike = alike[np.argsort(a.lengths[alike], kind="stable")]
-        depth = max(1, DIAGONAL_CELLS // min(a.lengths[alike].max(), b.lengths[alike].max()))
-        for stack in np.array_split(alike, -(-len(alike) // depth)):
-            yield stack, a.take(stack), b.take(stack)
-
-
-def warp_distances(a: Ragged, b: Ragged, radii: np.ndarray | None = None) -> np.ndarray:
-    """The distance of every pair; with ``radii``, only cells with ``|i - j| <= radius`` count."""
+def _sweep_costs(n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """What it costs, in cells, to sweep the first 1, 2, ... of these pairs as one padded stack."""
+    n, m = np.maximum.accumulate(n).astype(float), np.maximum.accumulate(m)
+    return (n + m) * STEP_COST + n * m * np.arange(1, len(n) + 1)
+
+
+def _stacks(n: np.ndarray, m: np.ndarray) -> Iterator[np.ndarray]:
+    """The pairs with two non-empty sides, split by length for as long as that saves work."""
+    groups = [np.flatnonzero((n > 0) & (m > 0))]
+    while groups:
+        pairs = groups.pop()
+        if not len(pairs):
+            continue
+        least, halves = _sweep_costs(n[pairs], m[pairs])[-1], []
+        for lengths in (n, m) if len(pairs) > 1 else ():
+            up = pairs[np.argsort(lengths[pairs])]
+            down = up[::-1]
+            costs = _sweep_costs(n[up], m[up])[:-1] + _sweep_costs(n[down], m[down])[-2::-1]
+            if costs.min() < least:
+                least, halves = costs.min(), np.split(up, [costs.argmin() + 1])
+        groups += halves
+        if not halves:
+            depth = max(1, DIAGONAL_CELLS // min(n[pairs].max(), m[pairs].max()))
+            yield from np.array_split(pairs, -(-len(pairs) // depth))
+
+
+def warp_distances(
+    a: Ragged, b: Ragged, radii: np.ndarray | None = None, limits: np.ndarray | None = None
+) -> np.ndarray:
+    """The distance of every pair.
+
+    With ``radii``, only cells with ``|i - j| <= radius`` count. With ``limits``, a pair that is
+    sure to exceed its limit may be given up and reported as infinite.
+    """
     result = np.where(a.lengths + b.lengths == 0, 0.0, np.inf)
-    for stack, left, right in _stacks(a, b):
-        x, y = left.columns(), right.columns()
-        band = np.inf if radii is None else radii[stack]
-        spans = _spans(len(x), len(y), np.arange(len(x) + len(y) - 1) / 2, np.max(band) / 2)
-        last_steps = left.lengths + right.lengths - 2
-        finishes = set(last_steps.tolist())
-        for step, (low, cells) in enumerate(_sweep(x, y, spans, _origin(len(stack)))):
+    for stack in _stacks(a.lengths, b.lengths):
+        options = (None if option is None else option[stack] for option in (radii, limits))
+        result[stack] = _stack_distances(a.take(stack), b.take(stack), *options)
+    return result
+
+
+def _stack_distances(
+    a: Ragged, b: Ragged, radii: np.ndarray | None, limits: np.ndarray | None
+) -> np.ndarray:
+    x, y, result = a.columns(), b.columns(), np.full(len(a), np.inf)
+    reach = np.inf if radii is None else radii.max() / 2
+    spans = _spans(len(x), len(y), np.arange(len(x) + len(y) - 1) / 2, reach)
+    last_steps = a.lengths + b.lengths - 2
+    finishes, live, recent = set(last_steps.tolist()), np.arange(len(a)), _origin(len(a))
+    for start in range(0, len(spans), STEPS_PER_CHECK):
+        piece = _sweep(x, y, spans[start : start + STEPS_PER_CHECK], recent)
+        for step, (low, cells) in enumerate(piece, start):
+            recent = recent[1], (low, cells)
             if radii is not None:
                 rows = np.arange(low - 1, low - 1 + len(cells))
-                cells[np.abs(2 * rows - step)[:, None] > band] = np.inf
+                cells[np.abs(2 * rows - step)[:, None] > radii[live]] = np.inf
             if step in finishes:
-                done = np.flatnonzero(last_steps == step)
-                result[stack[done]] = cells[left.lengths[done] - low, done]
+                done = np.flatnonzero(last_steps[live] == step)
+                result[live[done]] = cells[a.lengths[live[done]] - low, done]
+        # Every path crosses one of two successive diagonals, and costs only grow along it.
+        goes_on = last_steps[live] > step
+        if limits is not None:
+            goes_on &= np.minimum(*(cells.min(axis=0) for _, cells in recent)) <= limits[live]
+        if not goes_on.any():
+            break
+        if goes_on.mean() < 0.85:
+            live, x, y = live[goes_on], x.compress(goes_on, 1), y.compress(goes_on, 1)
+            recent = tuple((low, cells.compress(goes_on, 1)) for low, cells in recent)
     return result
 
 
@@ -139,7 +178,8 @@ def warp_paths(a: Ragged, b: Ragged) -> np.ndarray:
     Among equally cheap predecessors the diagonal one wins, then the one above.
     """
     found = [np.empty((3, 0), np.int64)]
-    for stack, left, right in _stacks(a, b):
+    for stack in _stacks(a.lengths, b.lengths):
+        left, right = a.take(stack), b.take(stack)
         x, y = left.columns(), right.columns()
         cells = _trace(x, y, _spans(len(x), len(y)), left.lengths, right.lengths)[:, ::-1]
         cells[0] = stack[cells[0]]

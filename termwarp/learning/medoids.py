@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from termwarp.functions.common import number_array, stable_sum
+from termwarp.functions.common import number_array, record, stable_sum
 from termwarp.functions.dtw import comparable, dtw_distances_to
 from termwarp.kernels.warping import TIE_DECIMALS
 from termwarp.plans.ranking import top_per_group
@@ -69,8 +69,8 @@ def _seed(series: DataFrame, k: int) -> list[Row]:
 def _assign(series: DataFrame, medoids: list[Row]) -> Staged:
     options = F.transform(
         dtw_distances_to("points", [[medoid.points for medoid in medoids]]),
-        lambda distance, cluster: F.struct(
-            comparable(distance), cluster.alias("cluster"), distance.alias("distance")
+        lambda distance, cluster: record(
+            order=comparable(distance), cluster=cluster, distance=distance
         ),
     )
     nearest = series.withColumn("nearest", F.array_min(options))

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwarp.functions.common import total
 from termwarp.functions.voting import tally
 from termwarp.operators.neighbors import NEIGHBORS, neighbor_rows, related_sets
-from termwarp.plans.joins import lookup, row_bytes
-from termwarp.plans.staging import Staged, checkpoint, stage
+from termwarp.plans.joins import lookup, measure
+from termwarp.plans.staging import Staged, checkpoint
 
 
 def propagate_labels(sets: DataFrame, steps: int = 10, k: int = NEIGHBORS) -> DataFrame:
@@ -36,5 +35,4 @@ def propagate_labels(sets: DataFrame, steps: int = 10, k: int = NEIGHBORS) -> Da
 def _count_votes(ballots: DataFrame) -> Staged:
     winners = ballots.groupBy("id").agg(F.get(tally(F.collect_list("vote")), 0).alias("winner"))
     labels = winners.select("id", F.col("winner.label").alias("predicted"), "winner.votes")
-    checksum = F.bit_xor(F.xxhash64("id", "predicted"))
-    return stage(labels, checksum=checksum, bytes=total(row_bytes(labels)))
+    return measure(labels, checksum=F.bit_xor(F.xxhash64("id", "predicted")))

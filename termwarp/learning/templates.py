@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwarp.functions.common import number_array, stable_sum, total
+from termwarp.functions.common import number_array, record, stable_sum
 from termwarp.functions.dtw import comparable, dtw_distance, dtw_distances_to, dtw_path
 from termwarp.functions.voting import majority
 from termwarp.operators.series_search import nearest_series
-from termwarp.plans.joins import fits_broadcast, lookup, measure, row_bytes
+from termwarp.plans.joins import fits_broadcast, lookup, measure
 from termwarp.plans.ranking import top_per_group
-from termwarp.plans.staging import Staged, stage
 
 BROADCAST_TEMPLATES = 256
 # Matched values are binned at this share of their mean cost before their median is taken.
@@ -45,11 +44,8 @@ def _nearest_of(templates: list, k: int) -> Column:
     labels = number_array((template.label for template in templates), "int")
     entries = F.transform(
         dtw_distances_to("points", [[template.points for template in templates]]),
-        lambda distance, place: F.struct(
-            comparable(distance).alias("order"),
-            ids[place].alias("id"),
-            labels[place].alias("label"),
-            distance.alias("distance"),
+        lambda distance, place: record(
+            order=comparable(distance), id=ids[place], label=labels[place], distance=distance
         ),
     )
     return F.slice(F.sort_array(entries), 1, k)
@@ -64,7 +60,7 @@ def barycenters(members: DataFrame, templates: DataFrame, tolerance: float = 0.0
     ``template_total``, the average ``points`` and their summed distance ``total``.
     """
     members = members.select("id", "label", F.col("points").alias("member"))
-    state = _stage_state(_best_templates(members, templates))
+    state = measure(_best_templates(members, templates), unsettled=F.count("trial"))
     while state.facts["unsettled"]:
         trials = state.frame.where(F.col("trial").isNotNull()).select("label", "trial", "bin")
         steps = _median_step(lookup(members, trials, ["label"], size=state.facts["bytes"]))
@@ -76,14 +72,10 @@ def barycenters(members: DataFrame, templates: DataFrame, tolerance: float = 0.0
             "trial": F.when(is_better, F.col("next")),
         }
         updated = state.frame.join(steps, "label", "left").withColumns(updates)
-        state = _stage_state(updated.drop("trial_total", "next"))
+        state = measure(updated.drop("trial_total", "next"), unsettled=F.count("trial"))
     return state.frame.drop("trial", "bin")
 
 
-def _stage_state(state: DataFrame) -> Staged:
-    return stage(state, unsettled=F.count("trial"), bytes=total(row_bytes(state)))
-
-
 def _best_templates(members: DataFrame, templates: DataFrame) -> DataFrame:
     starts = measure(templates.select("label", F.col("id").alias("template_id"), "points"))
     totals = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from termwarp.functions.stemming import stem, stemmed_bag, stemmed_terms
 from termwarp.functions.text import (
     drop_short_tokens,
+    lower_case,
     remove_stop_words,
     strip_digits,
     tokenize,
@@ -32,7 +33,7 @@ class Cleaner:
 
     def tokens(self, text: Column | str) -> Column:
         """The lower-case tokens that pass the filters, in order."""
-        tokens = tokenize(F.lower(strip_digits(text) if self.drop_digits else text))
+        tokens = tokenize(lower_case(strip_digits(text) if self.drop_digits else text))
         if self.min_token_length > 1:
             tokens = drop_short_tokens(tokens, self.min_token_length)
         return remove_stop_words(tokens, self.stop_words) if self.stop_words else tokens

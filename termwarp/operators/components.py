@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termwarp.functions.common import record
 from termwarp.kernels.linking import join_components
 from termwarp.plans.joins import lookup, measure
 from termwarp.plans.staging import stage
@@ -28,7 +29,7 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
 
     ends = F.array("left", "right")
     lower_end = F.array_min(
-        F.transform(ends, lambda end: F.struct(F.xxhash64(F.lit(depth), end), end.alias("end")))
+        F.transform(ends, lambda end: record(order=F.xxhash64(F.lit(depth), end), end=end))
     )
     parents = measure(
         graph.frame.select(F.explode(ends).alias("node"), lower_end.alias("choice"))

@@ -113,12 +113,10 @@ def sweep_bounds(bags: Staged, rules: Sequence[TermRule]) -> DataFrame:
         rule.keeps(F.col("documents"), size).cast("bigint") * (1 << bit)
         for bit, rule in enumerate(rules)
     )
-    counted = count_terms(train).select("term", "documents", kept_by.alias("bits"))
-    terms = measure(counted.where(F.col("bits") != 0))
-    uses = term_uses(train).select("id", "term")
-    covered = lookup(uses, terms.frame.drop("documents"), ["term"], size=terms.facts["bytes"])
-    rows = terms.frame.unionByName(
-        covered.groupBy("id").agg(F.bit_or("bits").alias("bits")), allowMissingColumns=True
+    widest = Vocabulary(count_terms(train), size, TermRule(min(rule.min_df for rule in rules)))
+    covered = widest.restrict(term_uses(train).select("id", "term"))
+    rows = widest.table.withColumn("bits", kept_by).unionByName(
+        covered.groupBy("id").agg(F.bit_or(kept_by).alias("bits")), allowMissingColumns=True
     )
 
     def outcome(bit: int, rule: TermRule) -> Column:

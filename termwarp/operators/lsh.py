@@ -8,27 +8,22 @@ from pyspark.sql import functions as F
 from termwarp.functions.common import total
 from termwarp.functions.minhash import Banding, minhash_signature
 from termwarp.operators.neighbors import NEIGHBORS
-from termwarp.operators.set_join import (
-    SetPairs,
-    as_fraction,
-    is_enough,
-    similarity,
-    sketches_allow,
-    with_overlap,
-    with_sketch,
-)
+from termwarp.operators.set_join import SetPairs, Threshold, similarity, with_sketch
+from termwarp.plans.joins import fits_broadcast, lookup, measure
+
+MAX_COUNTED_BANDS = 8
 
 
 def with_buckets(sets: DataFrame, banding: Banding) -> DataFrame:
     """Replace each set's ``terms`` by its ``buckets``, one per band."""
     signed = sets.withColumn("buckets", minhash_signature("terms", banding.length)).drop("terms")
-    return signed.withColumn("buckets", banding.buckets(F.col("buckets")))
+    return signed.withColumn("buckets", banding.buckets("buckets"))
 
 
 def band_table(indexed: DataFrame) -> DataFrame:
-    """One row per set and ``band``, with its ``bucket``."""
-    entries = F.posexplode_outer("buckets").alias("band", "bucket")
-    return indexed.select("*", entries).drop("buckets", "codes")
+    """One row per set and ``band``, with the name of its ``bucket``."""
+    entries = indexed.select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
+    return entries.withColumn("bucket", F.hex("bucket")).drop("buckets", "codes")
 
 
 def bucket_sizes(bands: DataFrame) -> DataFrame:
@@ -38,26 +33,26 @@ def bucket_sizes(bands: DataFrame) -> DataFrame:
 
 
 def _under_buckets(sets: DataFrame) -> DataFrame:
-    short = sets.withColumn("buckets", F.transform("buckets", lambda name: F.xxhash64(name)))
-    return short.select("*", F.explode_outer("buckets").alias("key"))
+    return sets.select("*", F.explode_outer("buckets").alias("key"))
 
 
-def _agrees(band: int) -> Column:
-    return F.col("left_buckets")[band] == F.col("right_buckets")[band]
+def _agreements(banding: Banding) -> list[str]:
+    return [f"left_buckets[{band}] = right_buckets[{band}]" for band in range(banding.bands)]
 
 
 def _is_first_meeting(banding: Banding) -> Column:
     """True in the first band that a pair shares, so it counts once without another shuffle."""
-    shared = (F.when(_agrees(band), F.col("left_buckets")[band]) for band in range(banding.bands))
-    return F.coalesce(*shared) == F.col("key")
+    cases = (f"WHEN {test} THEN left_buckets[{at}]" for at, test in enumerate(_agreements(banding)))
+    return F.expr(f"key = CASE {' '.join(cases)} END")
 
 
 def candidate_pairs(queries: DataFrame, examples: DataFrame, banding: Banding) -> DataFrame:
     """All pairs that share a bucket, with the agreeing ``bands`` and the exact ``similarity``."""
     sets = SetPairs(queries, examples, ["codes", "buckets"])
-    pairs = with_overlap(sets.sharing_a_key(_under_buckets).where(_is_first_meeting(banding)))
-    bands = sum(_agrees(band).cast("int") for band in range(banding.bands))
-    return sets.expand(pairs, bands.alias("bands"), similarity().alias("similarity"))
+    met = sets.sharing_a_key(_under_buckets).where(_is_first_meeting(banding))
+    bands = " + ".join(f"int({test})" for test in _agreements(banding))
+    pairs = sets.with_overlap(met.selectExpr("left_id", "right_id", f"{bands} AS bands"))
+    return sets.expand(pairs, "bands", similarity().alias("similarity"))
 
 
 def candidate_counts(
@@ -65,22 +60,32 @@ def candidate_counts(
 ) -> DataFrame:
     """Per query: its ``candidates``, the ``equal_sets`` among them, and whether they reach k.
 
-    Copies enter as weights and pairs are summed where they meet, so none is shuffled.
+    No pair is formed, so a crowded bucket costs no more than its rows. For every subset of the
+    bands, the examples that agree with a query in all of them are counted by a grouping, and
+    inclusion-exclusion turns these counts into the number that agree in any.
     """
-    sets = SetPairs(queries, examples, ["codes", "buckets"])
-    is_equal = F.col("left_digest") == F.col("right_digest")
-    counts = (
-        sets.sharing_a_key(_under_buckets)
-        .where(_is_first_meeting(banding))
-        .groupBy(F.col("left_digest").alias("digest"))
+    if banding.bands > MAX_COUNTED_BANDS:
+        raise ValueError(f"beyond {MAX_COUNTED_BANDS} bands, count the rows of candidate_pairs")
+    subset_keys = (
+        " ^ ".join(f"buckets[{band}]" for band in range(banding.bands) if subset >> band & 1)
+        for subset in range(1, 2**banding.bands)
+    )
+    # A key's position is its subset as bits. Position 0 is free, and stands for the whole set.
+    keys = f"array(xxhash64(codes), {', '.join(subset_keys)})"
+    asked = measure(queries.selectExpr("id", f"posexplode({keys}) AS (subset, key)"))
+    offered, size = examples.selectExpr(f"explode({keys}) AS key"), asked.facts["bytes"]
+    if fits_broadcast(size):
+        offered = offered.join(F.broadcast(asked.frame.select("key")), "key", "left_semi")
+    signed = F.expr("if(subset = 0, 0, if(bit_count(subset) % 2 = 1, count, -count))")
+    return (
+        lookup(asked.frame, offered.groupBy("key").count(), ["key"], "left", size)
+        .groupBy("id")
         .agg(
-            F.sum("right_copies").alias("candidates"),
-            total(F.when(is_equal, F.col("right_copies"))).alias("equal_sets"),
+            total(signed).alias("candidates"),
+            total(F.expr("if(subset = 0, count, 0)")).alias("equal_sets"),
         )
+        .withColumn("used_lsh", F.col("candidates") >= k)
     )
-    counted = sets.left.attach(counts).fillna(0, ["candidates", "equal_sets"])
-    used_lsh = (F.col("candidates") >= k).alias("used_lsh")
-    return counted.select("id", "candidates", "equal_sets", used_lsh)
 
 
 def similar_candidates(
@@ -90,11 +95,9 @@ def similar_candidates(
 
     No pair is wrong; ``banding`` decides how many are missed (see ``Banding.for_recall``).
     """
-    ratio = as_fraction(threshold)
-    has_terms = F.size("codes") > 0
+    least, has_terms = Threshold.of(threshold), F.size("codes") > 0
     sets = SetPairs(left.where(has_terms), right.where(has_terms), ["codes", "buckets"])
-    candidates = sets.sharing_a_key(lambda side: _under_buckets(with_sketch(side))).where(
-        sketches_allow(ratio) & _is_first_meeting(banding)
-    )
-    pairs = with_overlap(candidates).where(is_enough(F.col("shared").cast("long"), ratio))
-    return sets.expand(pairs, similarity().alias("similarity"))
+    met = sets.sharing_a_key(lambda side: _under_buckets(with_sketch(side)))
+    candidates = met.where(least.sketches_allow() & _is_first_meeting(banding))
+    pairs = sets.with_overlap(candidates.select("left_id", "right_id"))
+    return sets.expand(pairs.where(least.is_reached()), similarity().alias("similarity"))

@@ -1,13 +1,14 @@
 """The k nearest term sets by Jaccard distance, exactly or among LSH candidates.
 
-Equal queries are searched once, and of equal examples only the first k take part. What is left
-meets in tiles of bounded size. A tile returns at most k matches per query, and a grouped top-k
-merges them, so the pairs themselves are never rows.
+Equal queries are searched once. A few of them are sent to where the examples lie. Otherwise both
+sides meet in tiles of bounded size, and of equal examples only the first k take part. A tile
+returns at most k matches per query and a grouped top-k merges them, so pairs are never rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -20,11 +21,14 @@ from termwarp.functions.voting import majority, tally
 from termwarp.kernels.overlap import overlap_strips
 from termwarp.kernels.ragged import Ragged
 from termwarp.plans.copies import Copies, first_copies
+from termwarp.plans.joins import fits_broadcast, lookup
 from termwarp.plans.staging import Staged, concurrently, stage
-from termwarp.plans.tiling import Side, Tiles, tile_all, tile_buckets
+from termwarp.plans.tiling import Scan, Side, Tiles, tile_all, tile_buckets
 
 NEIGHBORS = 15
 SETS_PER_BLOCK = 32_768
+# With more queries than this, comparing costs so much that evenly cut tiles repay their shuffle.
+SCANNING_QUERIES = 8_192
 
 
 class NeighborSearch:
@@ -48,11 +52,12 @@ class NeighborSearch:
 
     def exact(self, queries: DataFrame) -> DataFrame:
         """The k nearest of all examples, however distant."""
-        copies = self.group(queries)
         if self._within:
-            tiles = self._bucket_tiles(copies.distinct.frame, self._examples.frame, self._within)
+            copies, examples = self._group_with_examples(queries)
+            tiles = self._bucket_tiles(copies.distinct.frame, examples, self._within)
         else:
-            tiles = self.all_tiles(copies.distinct.frame, copies.distinct.rows)
+            copies = self.group(queries)
+            tiles = self.all_tiles(copies.distinct)
         return self._answer(copies, self._nearest(tiles))
 
     def approximate(self, queries: DataFrame) -> DataFrame:
@@ -63,34 +68,37 @@ class NeighborSearch:
         """
         if self._within or "buckets" not in self._values:
             raise ValueError("approximate search needs examples with buckets, and no 'within'")
-        copies = self.group(queries)
-        probes, examples = (
+        copies, examples = self._group_with_examples(queries)
+        probes = copies.distinct
+        by_bucket = (
             rows.withColumn("bucket", F.explode("buckets")).drop("buckets")
-            for rows in (copies.distinct.frame, self._examples.frame)
+            for rows in (probes.frame, examples)
         )
-        found = self._nearest(self._bucket_tiles(probes, examples, ["bucket"]))
+        found = self._nearest(self._bucket_tiles(*by_bucket, ["bucket"]))
         served = stage(found.where(F.size("neighbors") == self.k))
         results = served.frame.withColumn("used_lsh", F.lit(True))
-        if served.rows < copies.distinct.rows:
-            rest = copies.distinct.frame.join(served.frame.hint("merge"), "digest", "left_anti")
-            exact = self._nearest(self.all_tiles(rest, copies.distinct.rows - served.rows))
-            results = results.unionByName(exact, allowMissingColumns=True)
+        if served.rows < probes.rows:
+            done = served.frame.select("digest")
+            rest = lookup(probes.frame, done, ["digest"], "left_anti", probes.facts["bytes"])
+            tiles = self.all_tiles(replace(probes, frame=rest, rows=probes.rows - served.rows))
+            results = results.unionByName(self._nearest(tiles), allowMissingColumns=True)
         return self._answer(copies, results).fillna({"used_lsh": False})
 
     def group(self, queries: DataFrame) -> Copies:
-        """Group equal queries. On first use, the examples are prepared at the same time."""
-        copies, _ = concurrently(
-            queries.sparkSession,
-            lambda: Copies.of(_mark_empty(queries), self._values),
-            lambda: self._examples,
-        )
-        return copies
+        """Group equal queries."""
+        return Copies.of(_mark_empty(queries), self._values)
+
+    def all_tiles(self, probes: Staged, carry: Sequence[str] = ()) -> Tiles | Scan:
+        """Tiles in which each of some measured, distinct queries meets all examples."""
+        left, columns = probes.frame.select("digest", "codes", *carry), ["id", "label", "codes"]
+        if probes.rows <= SCANNING_QUERIES and fits_broadcast(probes.facts["bytes"]):
+            return Scan(left, self._all_examples.select(*columns, *carry), SETS_PER_BLOCK)
+        sides = Side(left, ["digest"]), Side(self._examples.frame.select(*columns, *carry), ["id"])
+        return tile_all(*sides, probes.rows, self._examples.rows, SETS_PER_BLOCK)
 
-    def all_tiles(self, probes: DataFrame, rows: int, carry: Sequence[str] = ()) -> Tiles:
-        """Tiles in which each of ``rows`` distinct queries meets all examples."""
-        left = Side(probes.select("digest", "codes", *carry), ["digest"])
-        right = Side(self._examples.frame.select("id", "label", "codes", *carry), ["id"])
-        return tile_all(left, right, rows, self._examples.rows, SETS_PER_BLOCK)
+    def _group_with_examples(self, queries: DataFrame) -> tuple[Copies, DataFrame]:
+        steps = (lambda: self.group(queries)), (lambda: self._examples.frame)
+        return tuple(concurrently(queries.sparkSession, *steps))
 
     @cached_property
     def _examples(self) -> Staged:
@@ -101,7 +109,7 @@ class NeighborSearch:
         left = Side(probes.select("digest", "codes", *keys), ["digest"])
         return tile_buckets(left, Side(examples, ["id"]), keys, SETS_PER_BLOCK)
 
-    def _nearest(self, tiles: Tiles) -> DataFrame:
+    def _nearest(self, tiles: Tiles | Scan) -> DataFrame:
         matches = tiles.apply(partial(_tile_matches, k=self.k), self.match_schema)
         return merge_matches(matches, ["digest"], self.k)
 
@@ -113,8 +121,7 @@ class NeighborSearch:
 
 def _mark_empty(sets: DataFrame) -> DataFrame:
     """Give empty sets a code of their own, so that they match each other and nothing else."""
-    marked = F.when(F.size("codes") > 0, F.col("codes")).otherwise(F.array(F.lit(-1)))
-    return sets.withColumn("codes", marked)
+    return sets.withColumn("codes", F.expr("if(size(codes) > 0, codes, array(-1))"))
 
 
 def _tile_matches(queries: pa.Table, examples: pa.Table, k: int) -> Iterator[dict]:
@@ -153,14 +160,14 @@ def related_sets(queries: DataFrame, sets: DataFrame, k: int = NEIGHBORS) -> Dat
 
 def neighbor_rows(found: DataFrame) -> DataFrame:
     """One row per neighbour: ``rank`` from 1, ``neighbor_id``, ``distance``, ``neighbor_label``."""
-    others = [name for name in found.columns if name != "neighbors"]
-    return found.select(*others, F.posexplode_outer("neighbors").alias("place", "neighbor")).select(
-        *others,
-        (F.col("place") + 1).alias("rank"),
-        F.col("neighbor.id").alias("neighbor_id"),
-        F.col("neighbor.distance").alias("distance"),
-        F.col("neighbor.label").alias("neighbor_label"),
-    ).where(F.col("rank").isNotNull())
+    listed = found.select("*", F.posexplode_outer("neighbors").alias("place", "neighbor"))
+    return listed.where("place IS NOT NULL").selectExpr(
+        "* EXCEPT (neighbors, place, neighbor)",
+        "place + 1 AS rank",
+        "neighbor.id AS neighbor_id",
+        "neighbor.distance AS distance",
+        "neighbor.label AS neighbor_label",
+    )
 
 
 def vote(found: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termwarp.functions.common import total
-from termwarp.functions.text import cloud_words
-from termwarp.plans.joins import lookup, row_bytes
+from termwarp.functions.text import cloud_words, lower_word
+from termwarp.plans.joins import lookup, total_bytes
 from termwarp.plans.ranking import top_per_group
 from termwarp.plans.staging import checkpoint, stage
 
@@ -27,7 +26,7 @@ LEAST_PROBABILITY = 1e-10
 
 
 def _is_stop_word(word: Column, stop_words: Collection[str]) -> Column:
-    return F.lower(word).isin(sorted(stop_words))
+    return lower_word(word).isin(sorted(stop_words))
 
 
 def word_counts(documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -50,8 +49,7 @@ def lower_case_words(
 ) -> DataFrame:
     """One row per use of a ``word`` that is no stop word, in lower case."""
     words = documents.select(*groups, F.explode(cloud_words("text")).alias("word"))
-    kept = words.where(~_is_stop_word(F.col("word"), stop_words))
-    return kept.withColumn("word", F.lower("word"))
+    return words.withColumn("word", lower_word("word")).where(~F.col("word").isin(*stop_words))
 
 
 def lower_case_counts(
@@ -71,15 +69,15 @@ def top_terms(
     return ranked.select(*groups, term, "occurrences", weight.alias("weight"), "rank")
 
 
-def _looks_plural(lower: Column) -> Column:
-    return lower.endswith("s") & ~lower.endswith("ss")
+def _looks_plural(lower: str) -> str:
+    return f"({lower} LIKE '%s' AND {lower} NOT LIKE '%ss')"
 
 
-def _shortened(word: Column, condition: Column) -> Column:
-    return F.when(condition, F.left(word, F.length(word) - 1)).otherwise(word)
+def _shortened(word: str, condition: str) -> Column:
+    return F.expr(f"if({condition}, left({word}, length({word}) - 1), {word})")
 
 
-def _family(lower: Column) -> Column:
+def _family(lower: str) -> Column:
     return _shortened(lower, _looks_plural(lower))
 
 
@@ -90,11 +88,12 @@ def fold_variants(counts: DataFrame) -> DataFrame:
     words that can merge share a ``family``, their lower case without a plural s, so one shuffle
     on it serves every step.
     """
-    is_plural = _looks_plural(F.lower("word"))
-    has_singular = F.bool_or(~is_plural).over(Window.partitionBy("label", "family"))
+    is_plural = _looks_plural("lowered")
+    has_singular = f"bool_or(NOT {is_plural}) OVER (PARTITION BY label, family)"
     spellings = (
-        counts.withColumn("family", _family(F.lower("word")))
-        .withColumn("term", _shortened(F.col("word"), is_plural & has_singular))
+        counts.withColumn("lowered", lower_word("word"))
+        .withColumn("family", _family("lowered"))
+        .withColumn("term", _shortened("word", f"{is_plural} AND {has_singular}"))
         .groupBy("label", "family", "term")
         .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("variants"))
     )
@@ -105,56 +104,56 @@ def fold_variants(counts: DataFrame) -> DataFrame:
     )
 
 
-def _likelihood_ratio(pair: Column, first: Column, second: Column, words: Column) -> Column:
+def _likelihood_ratio(pair: str, first: str, second: str, words: str) -> Column:
     """Dunning's (1993) score for how far a pair's count departs from independence."""
 
-    def log_likelihood(hits: Column, trials: Column, chance: Column) -> Column:
-        hit, miss = (F.log(F.greatest(x, F.lit(LEAST_PROBABILITY))) for x in (chance, 1 - chance))
-        return hits * hit + (trials - hits) * miss
+    def log_likelihood(hits: str, trials: str, chance: str) -> str:
+        hit, miss = (f"ln(greatest({x}, {LEAST_PROBABILITY}D))" for x in (chance, f"1 - {chance}"))
+        return f"({hits} * {hit} + ({trials} - {hits}) * {miss})"
 
-    samples = (pair, first), (second - pair, words - first)
-    gain = sum(
-        log_likelihood(hits, trials, F.try_divide(hits, trials))
-        - log_likelihood(hits, trials, second / words)
-        for hits, trials in samples
-    )
-    return F.when((words > first) & (words > second), 2 * gain).otherwise(0.0)
+    samples = (pair, first), (f"({second} - {pair})", f"({words} - {first})")
+    apart = " + ".join(log_likelihood(k, n, f"try_divide({k}, {n})") for k, n in samples)
+    pooled = " + ".join(log_likelihood(k, n, f"{second} / {words}") for k, n in samples)
+    return F.expr(f"if({words} > greatest({first}, {second}), 2 * ({apart} - ({pooled})), 0)")
 
 
 class ClassWords:
     """Folded counts of the words and the adjacent word pairs of each class, from one pass."""
 
     def __init__(self, documents: DataFrame, stop_words: Collection[str]):
-        blanked = F.transform(
-            cloud_words("text"), lambda word: F.when(~_is_stop_word(word, stop_words), word)
-        )
-        following = F.slice("words", 2, F.size("words"))
-        pairs = F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b))
+        def unless_stop_word(name: str) -> Column:
+            return F.when(~_is_stop_word(F.col(name), stop_words), F.col(name)).alias(name)
+
+        # Each word is counted once, with its successor; the counts of lone words follow from that.
+        adjacent = F.inline(F.arrays_zip("words", F.slice("words", 2, F.size("words"))))
         counts = (
-            documents.select("label", blanked.alias("words"))
-            .select("label", F.explode(F.concat("words", pairs)).alias("word"))
-            .where(F.col("word").isNotNull())
+            documents.select("label", cloud_words("text").alias("words"))
+            .select("label", adjacent.alias("word", "successor"))
+            .where(~_is_stop_word(F.col("word"), stop_words))
+            .groupBy("label", "word", unless_stop_word("successor"))
+            .count()
+            .selectExpr("label", "count", "explode(array(word, word || ' ' || successor)) AS word")
+            .where("word IS NOT NULL")
             .groupBy("label", "word")
-            .agg(F.count("*").alias("occurrences"))
+            .agg(F.sum("count").alias("occurrences"))
         )
-        folded = fold_variants(counts).drop("variants")
-        is_pair = F.col("family").contains(" ")
-        staged = stage(folded, word_bytes=total(F.when(~is_pair, row_bytes(folded))))
-        self.words = staged.frame.where(~is_pair)
-        self.pairs = staged.frame.where(is_pair)
+        folded, is_word = fold_variants(counts).drop("variants"), "NOT contains(family, ' ')"
+        staged = stage(folded, word_bytes=total_bytes(folded, is_word))
+        self.words = staged.frame.where(is_word)
+        self.pairs = staged.frame.where(f"NOT {is_word}")
         self._word_bytes = staged.facts["word_bytes"]
 
     def collocations(self, threshold: float = PHRASE_THRESHOLD) -> DataFrame:
         """The pairs with a ``score`` above ``threshold``, and the families of their two words."""
-        halves = F.split("family", " ")
-        scored = self.pairs.withColumns({"first": _family(halves[0]), "second": halves[1]})
+        first, second = (f"substring_index(family, ' ', {end})" for end in (1, -1))
+        scored = self.pairs.withColumns({"first": _family(first), "second": F.expr(second)})
         for half in ("first", "second"):
             counts = self.words.select(
                 "label", F.col("family").alias(half), F.col("occurrences").alias(f"{half}_count")
             )
             scored = lookup(scored, counts, ["label", half], size=self._word_bytes)
         totals = self.words.groupBy("label").agg(F.sum("occurrences").alias("words"))
-        counts = map(F.col, ("occurrences", "first_count", "second_count", "words"))
+        counts = "occurrences", "first_count", "second_count", "words"
         return (
             lookup(scored, totals, ["label"])
             .withColumn("score", _likelihood_ratio(*counts))
@@ -182,7 +181,7 @@ class ClassWords:
 
 def shared_top_words(folded: DataFrame, classes: int, limit: int = CLOUD_SIZE) -> DataFrame:
     """The lower-case words that are among the first ``limit`` of every one of the classes."""
-    words = folded.select("label", F.lower("term").alias("word"), "occurrences")
+    words = folded.select("label", lower_word("term").alias("word"), "occurrences")
     return (
         top_per_group(words, ["label"], [F.desc("occurrences"), "word"], limit)
         .groupBy("word")

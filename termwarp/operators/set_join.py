@@ -1,27 +1,33 @@
 """Joins of term sets by Jaccard similarity, as equi-joins inside the JVM.
 
-Both sides have ``id`` and sorted ``codes``. Only distinct sets are compared; their copies are put
-back at the end.
+Both sides have ``id`` and sorted ``codes``. Only distinct sets are compared, and their copies are
+put back at the end. The join that finds candidates carries a few numbers per set; the sets
+themselves are fetched only for the pairs that survive it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwarp.plans.copies import Copies
+from termwarp.plans.joins import fits_broadcast, lookup, measure
 from termwarp.plans.staging import computed_once, concurrently
 from termwarp.plans.tiling import Side, tile_buckets
 
-SETS_PER_BLOCK = 4_096
+SETS_PER_BLOCK = 16_384
 SKETCH_WORDS = 4
 
 
 class SetPairs:
-    """Pairs of distinct sets that share a key, with columns prefixed ``left_`` and ``right_``."""
+    """Pairs of distinct sets, with columns prefixed ``left_`` and ``right_``.
+
+    A distinct set goes by the smallest id of its copies. The left side should be the smaller one.
+    """
 
     def __init__(self, left: DataFrame, right: DataFrame, values: Sequence[str] = ("codes",)):
         self.left, self.right = concurrently(
@@ -31,94 +37,100 @@ class SetPairs:
     def sharing_a_key(self, with_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """One row per pair and shared ``key``; ``with_keys`` lists each set under its keys."""
 
-        def side(copies: Copies, prefix: str) -> Side:
-            keyed = with_keys(copies.distinct.frame)
-            names = [name if name == "key" else f"{prefix}_{name}" for name in keyed.columns]
-            return Side(keyed.toDF(*names), [f"{prefix}_digest"])
+        def keyed(copies: Copies, prefix: str) -> DataFrame:
+            rows = with_keys(copies.distinct.spread()).drop("codes", "digest", "copies")
+            return rows.toDF(*(c if c == "key" else f"{prefix}_{c}" for c in rows.columns))
 
-        sides = side(self.left, "left"), side(self.right, "right")
+        left, right = measure(keyed(self.left, "left")), keyed(self.right, "right")
+        if fits_broadcast(left.facts["bytes"]):
+            return right.join(F.broadcast(left.frame), "key")
+        sides = Side(left.frame, ["left_id"]), Side(right, ["right_id"])
         return tile_buckets(*sides, ["key"], SETS_PER_BLOCK).join(["key"])
 
+    def with_overlap(self, pairs: DataFrame) -> DataFrame:
+        """Add the sizes ``shared`` and ``union`` to pairs of ``left_id`` and ``right_id``."""
+        for prefix, copies in (("left", self.left), ("right", self.right)):
+            sets = copies.distinct.frame.select(
+                *(F.col(name).alias(f"{prefix}_{name}") for name in ("id", "digest", "codes"))
+            )
+            pairs = lookup(pairs, sets, [f"{prefix}_id"], size=copies.distinct.facts["bytes"])
+        shared = computed_once(F.size(F.array_intersect("left_codes", "right_codes")))
+        union = F.size("left_codes") + F.size("right_codes") - F.col("shared")
+        return pairs.withColumn("shared", shared).withColumn("union", union)
+
     def expand(self, pairs: DataFrame, *columns: Column | str) -> DataFrame:
-        """``left_id``, ``right_id`` and ``columns`` for all copies of the paired sets."""
+        """``left_id``, ``right_id`` and ``columns`` for all copies of pairs with an overlap."""
         narrow = pairs.select("left_digest", "right_digest", *columns)
         with_left = self.left.expand(narrow, "left_digest", "left_id")
         with_both = self.right.expand(with_left, "right_digest", "right_id")
         return with_both.select("left_id", "right_id", *narrow.columns[2:])
 
 
-def as_fraction(threshold: float) -> Fraction:
-    """A similarity threshold as an exact ratio, so that pairs right on it are kept."""
-    if not 0 < threshold <= 1:
-        raise ValueError("a similarity threshold must lie in (0, 1]")
-    return Fraction(threshold).limit_denominator(1_000_000)
-
-
-def with_sketch(sets: DataFrame) -> DataFrame:
-    """Add each set's ``size`` and a ``sketch`` of a few words in which every code flips one bit."""
-
-    def word(index: int) -> Column:
-        def flip(bits: Column, code: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), code % 64)
-            is_here = F.shiftright(code, 6) % SKETCH_WORDS == index
-            return F.when(is_here, bits.bitwiseXOR(bit)).otherwise(bits)
-
-        return F.aggregate("codes", F.lit(0).cast("long"), flip)
+@dataclass(frozen=True)
+class Threshold:
+    """A least similarity as the exact ratio ``part / whole``, so that pairs right on it count."""
 
-    sketch = F.array(*map(word, range(SKETCH_WORDS)))
-    return sets.withColumns({"size": F.size("codes").cast("long"), "sketch": sketch})
+    part: int
+    whole: int
 
+    @classmethod
+    def of(cls, similarity: float) -> Threshold:
+        """The ratio that a decimal number stands for."""
+        if not 0 < similarity <= 1:
+            raise ValueError("a similarity threshold must lie in (0, 1]")
+        return cls(*Fraction(similarity).limit_denominator(1_000_000).as_integer_ratio())
 
-def is_enough(shared: Column, threshold: Fraction) -> Column:
-    """Whether sharing that many terms gives a pair the similarity ``threshold``."""
-    sizes = F.col("left_size") + F.col("right_size")
-    return shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+    def is_reached(self) -> Column:
+        """Whether a pair with an overlap is similar enough."""
+        return F.expr(f"shared * {self.whole}L >= `union` * {self.part}L")
 
-
-def sketches_allow(threshold: Fraction) -> Column:
-    """A cheap, lossless test: sets differ in at least as many terms as their sketches in bits."""
-    differing = sum(
-        F.bit_count(F.col("left_sketch")[index].bitwiseXOR(F.col("right_sketch")[index]))
-        for index in range(SKETCH_WORDS)
-    )
-    most_shared = F.shiftright(F.col("left_size") + F.col("right_size") - differing, 1)
-    return is_enough(most_shared, threshold)
+    def sketches_allow(self) -> Column:
+        """A cheap, lossless test: sets differ in no fewer terms than their sketches in bits."""
+        differing = " + ".join(
+            f"bit_count(left_sketch_{word} ^ right_sketch_{word})" for word in range(SKETCH_WORDS)
+        )
+        return F.expr(
+            f"({differing}) * {self.whole + self.part}L"
+            f" <= (left_size + right_size) * {self.whole - self.part}L"
+        )
 
 
-def with_overlap(pairs: DataFrame) -> DataFrame:
-    """Add the ``common`` codes of each pair, their number ``shared`` and the size ``union``."""
-    common = computed_once(F.array_intersect("left_codes", "right_codes"))
-    union = F.size("left_codes") + F.size("right_codes") - F.size("common")
-    return pairs.withColumn("common", common).withColumns(
-        {"shared": F.size("common"), "union": union}
+def with_sketch(sets: DataFrame) -> DataFrame:
+    """Add each set's ``size`` and a sketch of a few 64-bit words in which each code flips a bit."""
+    words = (
+        f"aggregate(codes, 0L, (bits, code) -> if(shiftright(code, 6) % {SKETCH_WORDS} = {word},"
+        f" bits ^ shiftleft(1L, code % 64), bits)) AS sketch_{word}"
+        for word in range(SKETCH_WORDS)
     )
+    return sets.selectExpr("*", "size(codes) AS size", *words)
 
 
-def similarity(shared: Column | str = "shared", union: Column | str = "union") -> Column:
-    """Jaccard similarity from the two sizes; two empty sets have 1."""
-    return F.coalesce(F.try_divide(shared, union), F.lit(1.0))
+def similarity() -> Column:
+    """The Jaccard similarity of a pair with an overlap; two empty sets have 1."""
+    return F.coalesce(F.try_divide("shared", "union"), F.lit(1.0))
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """All pairs of non-empty sets that reach ``threshold``, with ``shared`` and ``union``.
 
     Such a pair must share one of its rarest terms, so sets are joined on those alone (Xiao et al.,
-    2008). Positions and sketches discard most candidates before any intersection, and a pair
-    counts only under its rarest common term, which saves a shuffle to remove repeats.
+    2008). The terms that follow the first shared one limit how large a partner can be.
     """
-    ratio = as_fraction(threshold)
+    least = Threshold.of(threshold)
+    part, whole = least.part, least.whole
 
     def under_rarest_terms(sets: DataFrame) -> DataFrame:
-        spare = F.expr(f"size * {ratio.denominator - ratio.numerator} div {ratio.denominator}")
-        rarest = F.slice("codes", 1, spare.cast("int") + 1)
-        return with_sketch(sets).select("*", F.posexplode(rarest).alias("position", "key"))
+        rarest = f"slice(codes, 1, int(size * {whole - part}L div {whole}) + 1)"
+        listed = with_sketch(sets).selectExpr("*", f"posexplode({rarest}) AS (position, key)")
+        return listed.selectExpr(
+            "* EXCEPT (position)",
+            f"(size - position) * {part + whole}L div {part} - size AS largest_partner",
+            "get(codes, position - 1) AS previous",
+        )
 
     sets = SetPairs(left, right)
-    left_over = (F.col(f"{side}_size") - F.col(f"{side}_position") for side in ("left", "right"))
-    candidates = sets.sharing_a_key(under_rarest_terms).where(
-        is_enough(F.least(*left_over), ratio) & sketches_allow(ratio)
-    )
-    pairs = with_overlap(candidates).where(
-        (F.array_min("common") == F.col("key")) & is_enough(F.col("shared").cast("long"), ratio)
-    )
-    return sets.expand(pairs, "shared", "union")
+    sizes_fit = F.expr("left_size <= right_largest_partner AND right_size <= left_largest_partner")
+    has_met = F.expr("(left_previous = right_previous) IS TRUE")
+    met = sets.sharing_a_key(under_rarest_terms).where(sizes_fit & least.sketches_allow() & ~has_met)
+    pairs = sets.with_overlap(met.select("left_id", "right_id").distinct())
+    return sets.expand(pairs.where(least.is_reached()), "shared", "union")

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from termwarp.kernels.ragged import list_lengths, offsets, to_lists
 from termwarp.plans.joins import fits_broadcast, lookup, measure
 from termwarp.plans.ranking import with_position
+from termwarp.plans.staging import Staged, checkpoint
 from termwarp.sources.files import read_json, write_json
 
 COUNTS_SCHEMA = "term string, documents bigint, occurrences bigint"
+_CODE_ORDER = ["documents", "term"]
 
 
 @dataclass(frozen=True)
@@ -61,16 +63,16 @@ def count_terms(bags: DataFrame) -> DataFrame:
 class Vocabulary:
     """The terms that a rule keeps from the counts of ``corpus_size`` training documents.
 
-    A vocabulary grows with its corpus. It is measured when it is built, and broadcast only while
-    it is small; beyond that it stays a table and documents are joined to it.
+    A vocabulary grows with its corpus, so only its head is broadcast: as many of the most frequent
+    terms as fit a measured size. They cover nearly all uses, which then need no shuffle. Uses of
+    other terms are joined to the tail.
     """
 
     def __init__(self, counts: DataFrame, corpus_size: int, rule: TermRule):
         kept = counts.where(rule.keeps(F.col("documents"), corpus_size))
-        measured = measure(kept.select("term", "documents", "occurrences"))
-        self.table = measured.frame
-        self.size = measured.rows
-        self.bytes = measured.facts["bytes"]
+        self._terms = measure(kept.select("term", "documents", "occurrences"))
+        self.table = self._terms.frame
+        self.size = self._terms.rows
         self.corpus_size = corpus_size
         self.rule = rule
 
@@ -99,45 +101,65 @@ class Vocabulary:
 
     def restrict(self, uses: DataFrame) -> DataFrame:
         """Keep the rows whose ``term`` is in the vocabulary, and add its ``documents``."""
-        return lookup(uses, self.table.select("term", "documents"), ["term"], size=self.bytes)
+        head, tail = self._head_and_tail
+        columns = [*uses.columns, "documents"]
+        known = uses.join(F.broadcast(head.frame), "term").select(columns)
+        return known if tail is None else known.union(self._join_tail(uses).select(columns))
 
     def encode(self, bags: DataFrame) -> DataFrame:
-        """Reduce each bag to a set, given both as sorted ``terms`` and as sorted ``codes``.
+        """Reduce each bag to a set, given both as ``terms`` and as sorted ``codes``.
 
         Codes number the vocabulary from its rarest term up. Documents left with no term keep
-        their row.
+        their row. The other columns of ``bags`` must tell the documents apart.
         """
-        encode = self._encode_in_place if fits_broadcast(self.bytes) else self._encode_by_join
-        return encode(bags).withColumns({name: F.sort_array(name) for name in ("terms", "codes")})
-
-    def _thresholds(self) -> DataFrame:
-        """Each term with the least number of uses that puts it into a document's set."""
-        mean_rounded_up = F.expr(f"(occurrences - 1) div {max(self.corpus_size, 1)} + 1")
-        least = mean_rounded_up if self.rule.by_mean else F.lit(1)
-        return self.table.select("term", "documents", least.alias("least_uses"))
+        sets, columns = self._encode_with_head(bags), _document_columns(bags)
+        if self._head_and_tail[1] is not None:
+            kept = self._join_tail(term_uses(bags)).where(F.col("uses") >= self._least_uses())
+            parts = sets.union(kept.select(*columns, F.array("term"), F.array("code")))
+            whole = (F.flatten(F.collect_list(name)).alias(name) for name in ("terms", "codes"))
+            sets = parts.groupBy(*columns).agg(*whole)
+        return sets.withColumn("codes", F.sort_array("codes"))
+
+    def _least_uses(self) -> Column:
+        """The number of uses that puts a term into a document's set."""
+        mean_rounded_up = f"(occurrences - 1) div {max(self.corpus_size, 1)} + 1"
+        return F.expr(mean_rounded_up) if self.rule.by_mean else F.lit(1)
 
     @cached_property
-    def _broadcast_codes(self) -> Broadcast:
-        order = [("documents", "ascending"), ("term", "ascending")]
-        by_code = self._thresholds().toArrow().sort_by(order).drop_columns("documents")
-        return self.table.sparkSession.sparkContext.broadcast(by_code)
+    def _head_and_tail(self) -> tuple[Staged, DataFrame | None]:
+        head = self._terms
+        if fits_broadcast(head.facts["bytes"]):
+            return head, None
+        coded = with_position(self.table, _CODE_ORDER, "code")
+        while not fits_broadcast(head.facts["bytes"]):
+            head = measure(coded.where(F.col("code") >= self.size - head.rows // 2))
+        tail = coded.where(F.col("code") < self.size - head.rows)
+        return head, tail.withColumn("code", F.col("code").cast("int"))
+
+    def _join_tail(self, uses: DataFrame) -> DataFrame:
+        head, tail = self._head_and_tail
+        rare = uses.join(F.broadcast(head.frame.select("term")), "term", "left_anti")
+        return lookup(checkpoint(rare), tail, ["term"])
 
     @cached_property
-    def _code_table(self) -> DataFrame:
-        coded = with_position(self._thresholds(), ["documents", "term"], "code")
-        return coded.select("term", "least_uses", F.col("code").cast("int"))
+    def _head_by_code(self) -> Broadcast:
+        head = self._head_and_tail[0].frame.withColumn("least_uses", self._least_uses()).toArrow()
+        ordered = head.sort_by([(name, "ascending") for name in _CODE_ORDER])
+        context = self.table.sparkSession.sparkContext
+        return context.broadcast(ordered.select(["term", "least_uses"]))
 
-    def _encode_in_place(self, bags: DataFrame) -> DataFrame:
-        by_code = self._broadcast_codes
+    def _encode_with_head(self, bags: DataFrame) -> DataFrame:
+        head, first_code = self._head_by_code, self.size - self._head_and_tail[0].rows
 
         @F.arrow_udf("array<int>")
         def set_codes(terms: pa.Array, counts: pa.Array) -> pa.Array:
-            return to_lists(*_look_up(by_code.value, terms, counts))
+            places, sizes = _look_up(head.value, terms, counts)
+            return to_lists(places.to_numpy() + first_code, sizes)
 
         @F.arrow_udf("array<string>")
         def set_terms(terms: pa.Array, counts: pa.Array) -> pa.Array:
-            codes, sizes = _look_up(by_code.value, terms, counts)
-            return to_lists(by_code.value["term"].combine_chunks().take(codes), sizes)
+            places, sizes = _look_up(head.value, terms, counts)
+            return to_lists(head.value["term"].combine_chunks().take(places), sizes)
 
         return bags.select(
             *_document_columns(bags),
@@ -145,20 +167,11 @@ class Vocabulary:
             set_codes("terms", "counts").alias("codes"),
         )
 
-    def _encode_by_join(self, bags: DataFrame) -> DataFrame:
-        uses = term_uses(bags, keep_empty=True)
-        joined = lookup(uses, self._code_table, ["term"], "left", self.bytes)
-        is_kept = F.col("uses") >= F.col("least_uses")
-        return joined.groupBy(*_document_columns(bags)).agg(
-            F.collect_list(F.when(is_kept, F.col("term"))).alias("terms"),
-            F.collect_list(F.when(is_kept, F.col("code"))).alias("codes"),
-        )
-
 
-def _look_up(by_code: pa.Table, terms: pa.Array, counts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The codes that a batch of bags keeps, and how many each bag keeps."""
-    codes = pc.index_in(terms.flatten(), by_code["term"].combine_chunks())
-    least_uses = by_code["least_uses"].combine_chunks().take(codes)
+def _look_up(head: pa.Table, terms: pa.Array, counts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The places in ``head`` of the terms that a batch of bags keeps, and how many each keeps."""
+    places = pc.index_in(terms.flatten(), head["term"].combine_chunks())
+    least_uses = head["least_uses"].combine_chunks().take(places)
     is_kept = pc.greater_equal(counts.flatten(), least_uses).fill_null(False)
     kept_so_far = offsets(is_kept.to_numpy(zero_copy_only=False))
-    return codes.filter(is_kept), np.diff(kept_so_far[offsets(list_lengths(terms))])
+    return places.filter(is_kept), np.diff(kept_so_far[offsets(list_lengths(terms))])

@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwarp.functions.common import fingerprint
-from termwarp.plans.joins import salted_join
+from termwarp.plans.joins import measure, salted_join
 from termwarp.plans.ranking import top_per_group
-from termwarp.plans.staging import Staged, checkpoint, stage
+from termwarp.plans.staging import Staged, checkpoint
 
 # Groups of copies beyond these sizes are split over several tasks when results are handed back.
 ATTACH_BLOCK = 1_000_000
@@ -36,7 +35,7 @@ class Copies:
         distinct = members.groupBy("digest", *values).agg(
             F.min("id").alias("id"), F.count("*").alias("copies")
         )
-        return cls(members, stage(distinct, most_copies=F.max("copies"), **facts))
+        return cls(members, measure(distinct, most_copies=F.max("copies"), **facts))
 
     def attach(self, results: DataFrame) -> DataFrame:
         """Add results with at most one row per ``digest`` to all members; others get nulls."""
@@ -63,4 +62,6 @@ def first_copies(rows: DataFrame, values: Sequence[str], limit: int) -> DataFram
 
 
 def _digest(values: Sequence[str]) -> Column:
-    return F.unhex(fingerprint(*values))
+    """Two independent 64-bit hashes as 16 bytes: a short stand-in for a long key."""
+    halves = (f"lpad(hex(xxhash64({seed}, {', '.join(values)})), 16, '0')" for seed in (1, 2))
+    return F.expr(f"unhex({' || '.join(halves)})")

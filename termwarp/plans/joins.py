@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from termwarp.functions.common import total
 from termwarp.plans.staging import Staged, stage
 from termwarp.plans.tiling import Side, tile_buckets
 
@@ -16,29 +15,29 @@ BROADCAST_BYTES = 64 << 20
 LOOKUP_BLOCK = 1_000_000
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for the size of a value. Numbers count 8 bytes, and texts and lists a header of 16."""
     if isinstance(kind, StructType):
-        return sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+        return " + ".join(_value_bytes(f"{value}.`{part.name}`", part.dataType) for part in kind)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"16 + 8L * coalesce(array_size({value}), 0)"
     if isinstance(kind, ArrayType):
-        payload = F.aggregate(
-            value,
-            F.lit(0).cast("long"),
-            lambda so_far, item: so_far + _value_bytes(item, kind.elementType),
-        )
-        return F.coalesce(payload, F.lit(0)) + 16
+        item = _value_bytes("item", kind.elementType)
+        return f"16 + coalesce(aggregate({value}, 0L, (so_far, item) -> so_far + {item}), 0)"
     if isinstance(kind, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 16
-    return F.lit(8)
+        return f"16L + coalesce(octet_length({value}), 0)"
+    return "8L"
 
 
-def row_bytes(frame: DataFrame) -> Column:
-    """The size of each row's values in memory."""
-    return sum(_value_bytes(F.col(field.name), field.dataType) for field in frame.schema)
+def total_bytes(frame: DataFrame, where: str = "true") -> Column:
+    """The aggregate size in memory of a frame's rows."""
+    row = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return F.expr(f"coalesce(sum(if({where}, {row}, 0)), 0)")
 
 
-def measure(frame: DataFrame) -> Staged:
+def measure(frame: DataFrame, **facts: Column) -> Staged:
     """Stage a frame and record its size as the fact ``bytes``."""
-    return stage(frame, bytes=total(row_bytes(frame)))
+    return stage(frame, bytes=total_bytes(frame), **facts)
 
 
 def fits_broadcast(size: int) -> bool:

@@ -41,12 +41,18 @@ class Staged:
     rows: int
     facts: Mapping[str, Any]
 
+    def spread(self, key: str = "id") -> DataFrame:
+        """The frame with a partition for every core, also if it is small enough to fit in one."""
+        if self.frame.rdd.getNumPartitions() >= cores(self.frame):
+            return self.frame
+        return self.frame.repartition(cores(self.frame), key)
+
 
 def stage(frame: DataFrame, **facts: Column) -> Staged:
     """Compute a frame once and cut its lineage. The aggregates ``facts`` need no extra pass."""
     observation = Observation()
-    measures = [measure.alias(name) for name, measure in facts.items()]
-    saved = checkpoint(frame.observe(observation, F.count("*").alias("rows"), *measures))
+    measures = (measure.alias(name) for name, measure in facts.items())
+    saved = checkpoint(frame.observe(observation, F.expr("count(*) AS rows"), *measures))
     return Staged(saved, observation.get["rows"], observation.get)
 
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +26,8 @@ TILE, BUNDLE = "_tile", "_bundle"
 BROADCAST_BUCKETS = 1_000_000
 BUNDLES_PER_TASK = 4
 MAX_TASKS = 200_000
+# Sending a row to a tile costs about as much as comparing this many pairs.
+ROW_COST = 2_000
 
 TileKernel = Callable[[pa.Table, pa.Table], Iterable[dict]]
 
@@ -64,12 +67,7 @@ class Tiles:
         arrow_schema = to_arrow_schema(schema)
 
         def run_bundle(left: pa.Table, right: pa.Table) -> pa.Table:
-            results = [
-                pa.table(columns, arrow_schema)
-                for blocks in _matching_blocks(left, right)
-                for columns in kernel(*blocks)
-            ]
-            return pa.concat_tables([arrow_schema.empty_table(), *results]).combine_chunks()
+            return _run(kernel, _matching_blocks(left, right), arrow_schema)
 
         left, right = (
             side.repartitionById(self.tasks, BUNDLE).toDF(*side.columns).groupBy(BUNDLE)
@@ -78,17 +76,39 @@ class Tiles:
         return left.cogroup(right).applyInArrow(run_bundle, schema)
 
 
+@dataclass(frozen=True)
+class Scan:
+    """Tiles without a shuffle: a left side of checked size visits each block of the right side."""
+
+    left: DataFrame
+    right: DataFrame
+    block: int
+
+    def apply(self, kernel: TileKernel, schema: StructType) -> DataFrame:
+        """As :meth:`Tiles.apply`."""
+        left = self.left.sparkSession.sparkContext.broadcast(self.left.toArrow().combine_chunks())
+        arrow_schema, block = to_arrow_schema(schema), self.block
+
+        def run_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for right in _gather(batches, block):
+                if len(left.value):
+                    yield from _run(kernel, [(left.value, right)], arrow_schema).to_batches()
+
+        return self.right.mapInArrow(run_partition, schema)
+
+
 def tile_all(left: Side, right: Side, left_rows: int, right_rows: int, block: int) -> Tiles:
     """Tiles of at most about ``block`` rows a side for a search that has no bucket key."""
-    left_blocks, right_blocks = (max(1, ceil(rows / block)) for rows in (left_rows, right_rows))
-    while left_blocks * right_blocks < cores(left.frame):
-        if left_rows / left_blocks >= right_rows / right_blocks:
-            left_blocks *= 2
-        else:
-            right_blocks *= 2
-    shape = {"_bucket": 0, "_left_blocks": left_blocks, "_right_blocks": right_blocks}
-    literals = {name: F.lit(value).cast("long") for name, value in shape.items()}
-    return _cut(left, right, lambda frame: frame.withColumns(literals), left_blocks * right_blocks)
+    slots = cores(left.frame)
+
+    def duration(grid: tuple[int, int]) -> float:
+        lefts, rights = left_rows / grid[0], right_rows / grid[1]
+        return ceil(grid[0] * grid[1] / slots) * (lefts * rights + ROW_COST * (lefts + rights))
+
+    fewest = (max(1, ceil(rows / block)) for rows in (left_rows, right_rows))
+    grid = min(product(*(range(n, n + min(slots, 256)) for n in fewest)), key=duration)
+    shape = "0L AS _bucket", f"{grid[0]}L AS _left_blocks", f"{grid[1]}L AS _right_blocks"
+    return _cut(left, right, lambda frame: frame.selectExpr("*", *shape), grid[0] * grid[1])
 
 
 def tile_buckets(
@@ -100,36 +120,43 @@ def tile_buckets(
     also drop the rows without a partner before the shuffle. Otherwise only the counts of crowded
     buckets are sent, and ``block`` grows if that is needed to keep these few.
     """
+    if any(left.frame.schema[key].dataType != right.frame.schema[key].dataType for key in keys):
+        raise TypeError(f"{list(keys)} must have the same types on both sides to hash alike")
     bucket = F.xxhash64(*keys).alias("_bucket")
-    lefts, rights = F.col("_lefts"), F.col("_rights")
     sizes = (
-        left.frame.select(bucket, F.lit(True).alias("is_left"))
-        .unionByName(right.frame.select(bucket, F.lit(False).alias("is_left")))
+        left.frame.select(bucket, F.expr("true AS is_left"))
+        .union(right.frame.select(bucket, F.lit(False)))
         .groupBy("_bucket")
-        .agg(F.count_if("is_left").alias("_lefts"), F.count_if(~F.col("is_left")).alias("_rights"))
-        .where((lefts > 0) & ((rights > 0) | F.lit(keep_unmatched)))
+        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+        .where("lefts > 0" if keep_unmatched else "lefts > 0 AND rights > 0")
+    )
+    census = stage(
+        sizes, pairs=F.expr("sum(double(lefts) * rights)"), members=F.expr("sum(lefts + rights)")
     )
-    census = stage(sizes, pairs=F.sum(lefts.cast("double") * rights), members=F.sum(lefts + rights))
     pairs, members = census.facts["pairs"] or 0, census.facts["members"] or 0
 
-    busy_block = ceil(sqrt(pairs / (BUNDLES_PER_TASK * cores(sizes))))
+    slots = cores(sizes)
+    busy_block = ceil(sqrt(pairs / (BUNDLES_PER_TASK * slots)))
     side = max(min(block, busy_block), ceil(block / 16), ceil(members / BROADCAST_BUCKETS))
     is_complete = census.rows <= BROADCAST_BUCKETS
-    listed = census.frame if is_complete else census.frame.where(F.greatest(lefts, rights) > side)
-    shapes = listed.select(
+    listed = census.frame if is_complete else census.frame.where(f"greatest(lefts, rights) > {side}")
+    shapes = listed.selectExpr(
         "_bucket",
-        F.ceil(lefts / side).alias("_left_blocks"),
-        F.greatest(F.ceil(rights / side), F.lit(1)).alias("_right_blocks"),
+        f"ceil(lefts / {side}) AS _left_blocks",
+        f"greatest(ceil(rights / {side}), 1) AS _right_blocks",
     )
 
     def with_shape(frame: DataFrame) -> DataFrame:
-        how = "inner" if is_complete else "left"
-        shaped = frame.select("*", bucket).join(F.broadcast(shapes), "_bucket", how)
+        keyed = frame.select("*", bucket)
+        if is_complete:
+            return keyed.join(F.broadcast(shapes), "_bucket")
+        shaped = keyed.join(F.broadcast(shapes), "_bucket", "left")
         return shaped.fillna(1, ["_left_blocks", "_right_blocks"])
 
-    moved_rows = members + 2 * pairs / side
-    waves = ceil(moved_rows / (2 * block) / cores(sizes))
-    return _cut(left, right, with_shape, cores(sizes) * max(1, waves))
+    # A bundle holds about two full blocks. Much work is cut finer, so that no core is left idle.
+    by_memory = (members + 2 * pairs / side) / (2 * block)
+    by_work = min(pairs / (block / 8) ** 2, BUNDLES_PER_TASK * slots)
+    return _cut(left, right, with_shape, slots * ceil(max(by_memory, by_work, 1) / slots))
 
 
 def _cut(
@@ -139,22 +166,40 @@ def _cut(
     bundles = min(bundles, 2**31 - 1)
 
     def place(side: Side, own: str, other: str) -> DataFrame:
-        blocks = with_shape(side.frame).select(
+        blocks = with_shape(side.frame).selectExpr(
             "*",
-            F.pmod(F.xxhash64(F.lit(own), *side.identity), f"{own}_blocks").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other),
+            f"pmod(xxhash64('{own}', `{'`, `'.join(side.identity)}`), {own}_blocks) AS {own}",
+            f"explode(sequence(0, {other}_blocks - 1)) AS {other}",
         )
-        number = F.col("_left") * F.col("_right_blocks") + F.col("_right")
-        bundle = (F.pmod("_bucket", F.lit(bundles)) + number) % bundles
-        return blocks.select(
-            *side.frame.columns,
-            F.xxhash64("_bucket", number).alias(TILE),
-            bundle.cast("int").alias(BUNDLE),
+        number = "_left * _right_blocks + _right"
+        return blocks.selectExpr(
+            "* EXCEPT (_bucket, _left, _right, _left_blocks, _right_blocks)",
+            f"xxhash64(_bucket, {number}) AS {TILE}",
+            f"int((pmod(_bucket, {bundles}) + {number}) % {bundles}) AS {BUNDLE}",
         )
 
     return Tiles(place(left, "_left", "_right"), place(right, "_right", "_left"), bundles)
 
 
+def _run(
+    kernel: TileKernel, tiles: Iterable[tuple[pa.Table, pa.Table]], schema: pa.Schema
+) -> pa.Table:
+    results = (pa.table(columns, schema) for blocks in tiles for columns in kernel(*blocks))
+    return pa.concat_tables([schema.empty_table(), *results]).combine_chunks()
+
+
+def _gather(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches, put together until they have that many rows."""
+    held = []
+    for piece in (batch.slice(at, rows) for batch in batches for at in range(0, len(batch), rows)):
+        held.append(piece)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _matching_blocks(left: pa.Table, right: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
     """The left and right rows of each tile in a bundle."""
     left, right = left.sort_by(TILE), right.sort_by(TILE)

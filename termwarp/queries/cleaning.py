@@ -70,7 +70,7 @@ def strip_digits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review in Unicode lower case."""
-    return _per_review(spark, data_dir, F.lower("text"), "text")
+    return _per_review(spark, data_dir, text.lower_case("text"), "text")
 
 
 def collapse_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:

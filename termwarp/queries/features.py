@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termwarp.corpora import NEWS
 from termwarp.functions.common import utc_month
 from termwarp.operators import features
-from termwarp.operators.features import TEST, clean_splits, only_split
+from termwarp.operators.features import TEST, Features, clean_splits, only_split
 from termwarp.operators.vocabulary import NEWS_RULE, TermRule, Vocabulary
 from termwarp.plans.staging import concurrently, scratch_path, spread
 from termwarp.queries.inputs import Tables
@@ -25,6 +25,11 @@ def _saved(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _term_sets(fitted: Features, label: str) -> DataFrame:
+    terms = F.sort_array("terms").alias("terms")
+    return fitted.sets().select("split", "id", F.col("label").alias(label), terms)
+
+
 def news_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved news vocabulary: terms in at least 70 and at most 80% of the training articles."""
     vocabulary = Tables(spark, data_dir).news_features(with_test=False).vocabulary
@@ -38,8 +43,7 @@ def review_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_term_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test articles as sets of vocabulary terms."""
-    sets = Tables(spark, data_dir).news_features().sets()
-    return sets.select("split", "id", F.col("label").alias("target"), "terms")
+    return _term_sets(Tables(spark, data_dir).news_features(), "target")
 
 
 def apply_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +60,7 @@ def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_term_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review as the set of terms that it uses at least as often as the training mean."""
-    sets = Tables(spark, data_dir).review_features().sets()
-    return sets.select("split", "id", F.col("label").alias("sentiment"), "terms")
+    return _term_sets(Tables(spark, data_dir).review_features(), "sentiment")
 
 
 def feature_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from termwarp.corpora import Corpus
 from termwarp.plans.staging import cores, estimated_bytes
 from termwarp.sources.tables import SCHEMAS
 
 # Standard CSV: quoted fields may hold line breaks and doubled quotes, and backslashes are text.
-CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
 PARTITION_BYTES = 128 << 20
 MAX_STOP_WORDS = 100_000
 
@@ -21,7 +22,13 @@ def _is_table(path: str) -> bool:
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path) if _is_table(path) else spark.read.csv(path, **CSV_OPTIONS)
+    """CSV is read as text. Files whose headers differ from each other are an error."""
+    if _is_table(path):
+        return spark.read.parquet(path)
+    names = spark.read.csv(path, **CSV_OPTIONS).columns
+    as_written = ("" if name == f"_c{at}" else name for at, name in enumerate(names))
+    header = StructType([StructField(name, StringType()) for name in as_written])
+    return spark.read.csv(path, header, enforceSchema=False, **CSV_OPTIONS).toDF(*names)
 
 
 def _split_large_files(rows: DataFrame, scan: DataFrame, path: str) -> DataFrame:
@@ -69,7 +76,8 @@ def read_series_pairs(spark: SparkSession, path: str) -> DataFrame:
     if len(scan.columns) < 3:
         raise ValueError(f"{path} needs an id and two series; it has {scan.columns}")
     row_id = _checked_id(_by_header(scan, path, ["id"])["id"])
-    pairs = scan.select(row_id, scan[1].alias("series_a"), scan[2].alias("series_b"))
+    sides = (scan[f"`{name}`"] for name in scan.columns[1:3])
+    pairs = scan.select(row_id, *sides).toDF("id", "series_a", "series_b")
     return _split_large_files(pairs, scan, path)
 
 

@@ -9,25 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwarp.corpora import Corpus
+from termwarp.plans.staging import Staged
 from termwarp.sources.files import write_json
 
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 REPORT_FILE = "_report.json"
+ROWS_PER_FILE = 5_000_000
 
 _log = logging.getLogger(__name__)
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Write a new folder of part files that, in name order, hold the rows sorted by ``order``.
+def write_csv(rows: DataFrame, path: str, order: Sequence[str], count: int) -> None:
+    """Write about ``count`` rows as a new folder of files that, in name order, follow ``order``.
 
-    The sort reads its input twice, so costly input should be checkpointed first.
+    A sort into several files reads its input twice, so costly input should be staged first.
     """
-    rows.orderBy(*order).write.csv(
-        path,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    files = count // ROWS_PER_FILE + 1
+    ordered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    ordered.write.csv(path, **CSV_OPTIONS)
 
 
 def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -35,16 +39,17 @@ def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.csv(path, schema, header=True, escape='"')
 
 
-def write_predictions(predictions: DataFrame, path: str, corpus: Corpus) -> None:
+def write_predictions(predictions: Staged, path: str, corpus: Corpus) -> None:
     """Write ``id`` and ``predicted`` under the headers of the corpus."""
-    named = predictions.select("id", "predicted").toDF(corpus.id_header, corpus.prediction_header)
-    write_csv(named, path, [corpus.id_header])
+    headers = corpus.id_header, corpus.prediction_header
+    named = predictions.frame.select("id", "predicted").toDF(*headers)
+    write_csv(named, path, [corpus.id_header], predictions.rows)
 
 
-def write_distances(distances: DataFrame, path: str) -> None:
+def write_distances(distances: Staged, path: str) -> None:
     """Write ``id,distance`` with unrounded distances; a missing one is an empty field."""
-    typed = distances.select(F.col("id").cast("bigint"), F.col("distance").cast("double"))
-    write_csv(typed, path, ["id"])
+    typed = distances.frame.select(F.col("id").cast("bigint"), F.col("distance").cast("double"))
+    write_csv(typed, path, ["id"], distances.rows)
 
 
 def write_report(spark: SparkSession, path: str, report: dict) -> None:

@@ -29,12 +29,11 @@ def published(spark: SparkSession, path: str) -> str | None:
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """The folder of the finished run under ``path``; without one, ``write`` fills a new folder."""
-    folder = published(spark, path)
-    if folder is None:
+    if published(spark, path) is None:
         folder = f"{path}/run={_run_id()}"
         write(folder)
         write_json(spark, f"{folder}/{MARKER}", {})
-    return folder
+    return published(spark, path)
 
 
 def _run_id() -> str:

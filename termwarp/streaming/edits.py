@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from termwarp.corpora import NEWS
 from termwarp.operators.cleaning import news_cleaner
 from termwarp.operators.edits import as_versions, precedence
+from termwarp.plans.staging import stage
 from termwarp.sources.inputs import read_stop_words
 from termwarp.sources.store import ChangeLog
 from termwarp.streaming.runner import Feed
@@ -52,7 +53,9 @@ def track_edits(
     unless_removed = {name: F.when(~F.col("removed"), F.col(name)) for name in ("target", "terms")}
 
     def upsert(batch: DataFrame, number: int) -> None:
-        cleaned = cleaner.bags(_winners(batch)).withColumn("terms", F.sort_array("terms"))
+        # A replayed batch is read even if its change is stored, or the state would miss its ids.
+        winners = stage(_winners(batch))
+        cleaned = cleaner.bags(winners.spread()).withColumn("terms", F.sort_array("terms"))
         articles.add_change(number, cleaned.withColumns(unless_removed))
 
     return feed.start(versions.writeStream.foreachBatch(upsert), output_path)

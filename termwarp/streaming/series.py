@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termwarp.functions.dtw import dtw_distance
 from termwarp.operators.series_pairs import parse_pairs
+from termwarp.plans.staging import cores
 from termwarp.streaming.runner import Feed
 
 SCORED, QUARANTINED = "scored", "quarantined"
@@ -22,7 +23,8 @@ def score_pairs_stream(spark: SparkSession, feed: Feed, output_path: str) -> Str
     Both outcomes are partitions of one file sink, so a batch commits them together.
     """
     is_invalid = F.col("a").isNull() | F.col("b").isNull()
-    outcomes = parse_pairs(feed.read(spark, "series_pairs")).select(
+    pairs = feed.read(spark, "series_pairs")
+    outcomes = parse_pairs(pairs.repartition(cores(pairs), "id")).select(
         "id",
         F.array_size("a").alias("n_a"),
         F.array_size("b").alias("n_b"),
