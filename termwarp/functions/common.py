@@ -17,7 +17,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def record(**fields: Column) -> Column:
     """A struct with named fields. Unlike aliases, these names also survive inside a lambda."""
-    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+    parts = (part for name, value in fields.items() for part in (F.lit(name), value))
+    return F.named_struct(*parts)
 
 
 def number_array(numbers: Iterable[float], element_type: str) -> Column:

@@ -81,9 +81,20 @@ def drop_short_tokens(tokens: Column | str, min_length: int = 3) -> Column:
     return F.filter(tokens, lambda token: F.length(token) >= min_length)
 
 
+def _not_among(name: str, words: Collection[str]) -> str:
+    """One SQL text, since ``Column.isin`` calls the JVM once per word. Hex needs no quoting."""
+    listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in sorted(words))
+    return f"{name} NOT IN ({listed})" if words else f"{name} IS NOT NULL"
+
+
+def is_no_stop_word(column: str, stop_words: Collection[str]) -> Column:
+    """Whether the named column holds a word that is not on the list."""
+    return F.expr(_not_among(column, stop_words))
+
+
 def remove_stop_words(tokens: Column | str, stop_words: Collection[str]) -> Column:
     """Drop the tokens that equal a stop word; order and repeats of the others stay."""
-    return F.filter(tokens, lambda token: ~token.isin(sorted(stop_words)))
+    return F.call_function("filter", tokens, F.expr(f"token -> {_not_among('token', stop_words)}"))
 
 
 def strip_punctuation(tokens: Column | str) -> Column:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from termwarp.kernels.ragged import Ragged, first_per_row, offsets, spans
+from termwarp.kernels.ragged import Ragged, first_per_row, offsets
 
 STRIP_CELLS = 1 << 20
 # A float32 holds three one-byte counters exactly, which makes the matrix product three times

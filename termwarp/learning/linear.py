@@ -24,6 +24,8 @@ WEIGHTS_SCHEMA = "term string, weights array<double>"
 # Weights are used as multiples of this step. Their sums are then exact, so equal sets get equal
 # scores in whatever order their terms are added.
 WEIGHT_STEP = 2.0**-40
+# Stopping here leaves probabilities within about 0.001 of the optimum's.
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,8 @@ def fit_logistic(sets: DataFrame, vocabulary: Vocabulary, penalty: float = 0.005
         terms, weights, biases = [], [], [log(size) for size in sizes.values()]
     else:
         examples = checkpoint(with_vectors(sets, terms).select("label", "features"))
-        fitted = LogisticRegression(regParam=2 * penalty, standardization=False).fit(examples)
+        regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=TOLERANCE)
+        fitted = regression.fit(examples)
         weights = [[0.0, weight] for weight in fitted.coefficients.toArray()]
         biases = [0.0, fitted.intercept]
     table = pa.table(

@@ -52,7 +52,7 @@ def _nearest_of(templates: list, k: int) -> Column:
 
 
 def barycenters(members: DataFrame, templates: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """An average series under warping for the members (``id``, ``label``, ``points``) of each label.
+    """For members with ``id``, ``label`` and ``points``: each label's average under warping.
 
     It starts from the label's best template. Each step moves every point to the median of the
     member points aligned to it (after Petitjean et al., 2011), until a step would gain less than
@@ -89,7 +89,8 @@ def _best_templates(members: DataFrame, templates: DataFrame) -> DataFrame:
         )
     )
     bin_width = MEDIAN_RESOLUTION * F.col("template_total") / F.col("matches")
-    return top_per_group(totals, ["label"], [comparable(F.col("template_total")), "template_id"], 1).select(
+    order = [comparable(F.col("template_total")), "template_id"]
+    return top_per_group(totals, ["label"], order, 1).select(
         "label",
         "members",
         "template_id",

@@ -34,7 +34,7 @@ class SetClusters:
         counts = with_vectors(spread(distinct.frame), model_terms(vocabulary))
         vectors = checkpoint(Normalizer(inputCol="features", outputCol="unit").transform(counts))
         means = KMeans(k=k, featuresCol="unit", predictionCol="cluster", weightCol="copies")
-        fitted = means.setSeed(SEED).setMaxIter(50).setTol(0.002).fit(vectors)
+        fitted = means.setSeed(SEED).setMaxIter(50).setTol(0.01).fit(vectors)
         self._assigned = _use_all_clusters(fitted.transform(vectors).drop("features", "unit"), k)
 
     def centres(self) -> DataFrame:
@@ -59,7 +59,7 @@ class SetClusters:
 
     def _entries(self) -> DataFrame:
         valued = self._assigned.withColumn("value", 1 / F.sqrt(F.size("terms")))
-        return valued.select("digest", "cluster", "copies", "value", F.explode("terms").alias("term"))
+        return valued.withColumn("term", F.explode("terms")).drop("terms")
 
 
 def _use_all_clusters(assigned: DataFrame, k: int) -> DataFrame:

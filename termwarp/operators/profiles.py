@@ -25,21 +25,22 @@ PHRASE_THRESHOLD = 30
 LEAST_PROBABILITY = 1e-10
 
 
-def _is_stop_word(word: Column, stop_words: Collection[str]) -> Column:
-    return lower_word(word).isin(sorted(stop_words))
+def _without_stop_words(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """The rows whose ``word`` is no stop word in any case, with its ``lowered`` form."""
+    lowered = rows.withColumn("lowered", lower_word("word"))
+    return lowered.where(is_no_stop_word("lowered", stop_words))
 
 
 def word_counts(documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Per ``label`` and ``word`` as written: its ``occurrences`` and the ``documents`` using it."""
-    words = F.filter(cloud_words("text"), lambda word: ~_is_stop_word(word, stop_words))
     # Each word is listed once more per document, which avoids a distinct count over ids.
-    listed = documents.select("label", words.alias("words")).select(
+    listed = documents.select("label", cloud_words("text").alias("words")).select(
         "label",
         F.size("words").alias("uses"),
         F.posexplode(F.concat("words", F.array_distinct("words"))).alias("position", "word"),
     )
     is_use = F.col("position") < F.col("uses")
-    return listed.groupBy("label", "word").agg(
+    return _without_stop_words(listed, stop_words).groupBy("label", "word").agg(
         F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("documents")
     )
 
@@ -49,7 +50,7 @@ def lower_case_words(
 ) -> DataFrame:
     """One row per use of a ``word`` that is no stop word, in lower case."""
     words = documents.select(*groups, F.explode(cloud_words("text")).alias("word"))
-    return words.withColumn("word", lower_word("word")).where(~F.col("word").isin(*stop_words))
+    return _without_stop_words(words, stop_words).select(*groups, F.col("lowered").alias("word"))
 
 
 def lower_case_counts(
@@ -121,21 +122,16 @@ class ClassWords:
     """Folded counts of the words and the adjacent word pairs of each class, from one pass."""
 
     def __init__(self, documents: DataFrame, stop_words: Collection[str]):
-        def unless_stop_word(name: str) -> Column:
-            return F.when(~_is_stop_word(F.col(name), stop_words), F.col(name)).alias(name)
-
-        # Each word is counted once, with its successor; the counts of lone words follow from that.
-        adjacent = F.inline(F.arrays_zip("words", F.slice("words", 2, F.size("words"))))
+        successors = "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, successor)"
+        words = documents.withColumn("words", cloud_words("text"))
+        pair = F.when(is_no_stop_word("lowered", stop_words), F.expr("word || ' ' || successor"))
         counts = (
-            documents.select("label", cloud_words("text").alias("words"))
-            .select("label", adjacent.alias("word", "successor"))
-            .where(~_is_stop_word(F.col("word"), stop_words))
-            .groupBy("label", "word", unless_stop_word("successor"))
-            .count()
-            .selectExpr("label", "count", "explode(array(word, word || ' ' || successor)) AS word")
+            _without_stop_words(words.selectExpr("label", successors), stop_words)
+            .withColumn("lowered", lower_word("successor"))
+            .select("label", F.explode(F.array("word", pair)).alias("word"))
             .where("word IS NOT NULL")
             .groupBy("label", "word")
-            .agg(F.sum("count").alias("occurrences"))
+            .agg(F.count("*").alias("occurrences"))
         )
         folded, is_word = fold_variants(counts).drop("variants"), "NOT contains(family, ' ')"
         staged = stage(folded, word_bytes=total_bytes(folded, is_word))
@@ -155,7 +151,7 @@ class ClassWords:
         totals = self.words.groupBy("label").agg(F.sum("occurrences").alias("words"))
         counts = "occurrences", "first_count", "second_count", "words"
         return (
-            lookup(scored, totals, ["label"])
+            lookup(scored, totals, ["label"], size=self._word_bytes)
             .withColumn("score", _likelihood_ratio(*counts))
             .where(F.col("score") > threshold)
             .drop("first_count", "second_count", "words")

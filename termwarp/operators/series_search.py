@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termwarp.functions.common import let, number_array
+from termwarp.functions.common import number_array
 from termwarp.functions.dtw import comparable
 from termwarp.functions.series import series_mean
 from termwarp.kernels.bounds import (
@@ -73,37 +74,36 @@ class Zones:
         cuts = {collection.facts["means"][at * MAX_ZONES // count] for at in range(1, count)}
         return cls(sorted(cuts), collection.facts["usual_length"] or 1)
 
-    def home(self, points: Column) -> Column:
-        """The zone that a series belongs to."""
-        mean, is_short = series_mean(points), F.size(points) < self.usual_length
-        return F.when(is_short, self._zone(mean, True)).otherwise(self._zone(mean, False))
+    def likeliest(self) -> Column:
+        """The zone most likely to hold series close to a query, as a list."""
+        return F.expr(f"array({self._zone('mean', False)})")
 
-    def likeliest(self, points: Column) -> Column:
-        """The zone most likely to hold series close to this one."""
-        return self._zone(series_mean(points), False)
+    def within_limit(self) -> Column:
+        """All zones that can hold a series within a query's ``limit``."""
 
-    def within(self, points: Column, limit: Column) -> Column:
-        """All zones that can hold a series within ``limit`` of this one."""
-        low, high = F.array_min(points), F.array_max(points)
-        error = RELATIVE_MARGIN * F.greatest(F.abs(low), F.abs(high))
+        def run(length: int, is_short: bool) -> str:
+            reach = f"(wide_limit / {length} + {RELATIVE_MARGIN}D * greatest(abs(low), abs(high)))"
+            ends = (self._zone(end, is_short) for end in (f"low - {reach}", f"high + {reach}"))
+            return f"sequence({', '.join(ends)})"
 
-        def run(length: int, is_short: bool) -> Column:
-            reach = widened(limit) / length + error
-            return F.sequence(self._zone(low - reach, is_short), self._zone(high + reach, is_short))
-
-        return F.concat(run(self.usual_length, False), run(1, True))
-
-    def _zone(self, mean: Column, is_short: bool) -> Column:
-        stride = round(1 / SHORT_SHARE) if is_short else 1
-        cuts = number_array(self.cuts[stride // 2 :: stride], "double")
-        number = let(mean, lambda value: F.size(F.filter(cuts, lambda cut: cut <= value)))
-        return -1 - number if is_short else number
+        return F.expr(f"{run(self.usual_length, False)} || {run(1, True)}")
 
     def tiles(self, queries: DataFrame, visited: Column, collection: DataFrame) -> Tiles:
         """Tiles in which each distinct query meets the collection in its ``visited`` zones."""
-        left = Side(queries.withColumn("zone", F.explode(visited)), ["digest"])
-        right = Side(collection.withColumn("zone", computed_once(self.home(F.col("points")))), ["id"])
-        return tile_buckets(left, right, ["zone"], SERIES_PER_BLOCK)
+        mean = series_mean(F.col("points")).alias("mean")
+        extremes = F.array_min("points").alias("low"), F.array_max("points").alias("high")
+        outlined = queries.select("*", mean, *extremes, widened(F.col("limit")).alias("wide_limit"))
+        left = outlined.select(*queries.columns, F.explode(visited).alias("zone"))
+        short, usual = self._zone("mean", True), self._zone("mean", False)
+        home = computed_once(F.expr(f"if(size(points) < {self.usual_length}, {short}, {usual})"))
+        right = collection.select("*", mean).select(*collection.columns, home.alias("zone"))
+        return tile_buckets(Side(left, ["digest"]), Side(right, ["id"]), ["zone"], SERIES_PER_BLOCK)
+
+    def _zone(self, mean: str, is_short: bool) -> str:
+        stride = round(1 / SHORT_SHARE) if is_short else 1
+        cuts = ", ".join(f"double('{cut}')" for cut in self.cuts[stride // 2 :: stride])
+        number = f"transform(array({mean}), x -> size(filter(array({cuts}), cut -> cut <= x)))[0]"
+        return f"-1 - {number}" if is_short else number
 
 
 def nearest_series(queries: DataFrame, collection: DataFrame, k: int) -> DataFrame:
@@ -117,7 +117,7 @@ def nearest_series(queries: DataFrame, collection: DataFrame, k: int) -> DataFra
         lambda: Copies.of(queries, ["points"]),
         lambda: stage(first_copies(collection, ["points"], k), **Zones.facts()),
     )
-    zones, points = Zones.of(examples), F.col("points")
+    zones = Zones.of(examples)
     schema = StructType.fromDDL("digest binary, distance double, id bigint")
     schema.add("label", collection.schema["label"].dataType)
 
@@ -129,12 +129,12 @@ def nearest_series(queries: DataFrame, collection: DataFrame, k: int) -> DataFra
         return top_per_group(matches, ["digest"], [comparable(F.col("distance")), "id"], k)
 
     probes = copies.distinct.frame
-    own_zone = F.array(zones.likeliest(points))
-    near = checkpoint(best(search(probes.withColumn("limit", F.lit(float("inf"))), own_zone)))
+    near = checkpoint(best(search(probes.withColumn("limit", F.lit(inf)), zones.likeliest())))
     limits = near.where(F.col("rank") == k).select("digest", F.col("distance").alias("limit"))
-    bounded = probes.join(limits.hint("merge"), "digest", "left").fillna({"limit": float("inf")})
-    other_zones = F.array_except(zones.within(points, F.col("limit")), own_zone)
-    ranked = best(near.drop("rank").unionByName(search(checkpoint(bounded), other_zones)))
+    bounded = lookup(probes, limits, ["digest"], "left", copies.distinct.facts["bytes"])
+    other_zones = F.array_except(zones.within_limit(), zones.likeliest())
+    far = search(checkpoint(bounded.fillna({"limit": inf})), other_zones)
+    ranked = best(near.drop("rank").unionByName(far))
     entry = F.struct("rank", F.struct("distance", "id", "label").alias("match"))
     lists = ranked.groupBy("digest").agg(F.sort_array(F.collect_list(entry)).alias("neighbors"))
     found = copies.attach(lists).drop("points")
@@ -180,7 +180,8 @@ def _tile_nearest(queries: pa.Table, examples: pa.Table, k: int) -> Iterator[dic
 def _self_tiles(series: DataFrame, limit: float) -> tuple[Copies, Tiles]:
     copies = Copies.of(series, ["points"], **Zones.facts())
     zones, distinct = Zones.of(copies.distinct), copies.distinct.frame.drop("copies")
-    return copies, zones.tiles(distinct, zones.within(F.col("points"), F.lit(limit)), distinct)
+    probes = distinct.withColumn("limit", F.lit(limit))
+    return copies, zones.tiles(probes, zones.within_limit(), distinct)
 
 
 class _TilePairs:

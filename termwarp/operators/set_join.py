@@ -130,7 +130,8 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
 
     sets = SetPairs(left, right)
     sizes_fit = F.expr("left_size <= right_largest_partner AND right_size <= left_largest_partner")
-    has_met = F.expr("(left_previous = right_previous) IS TRUE")
-    met = sets.sharing_a_key(under_rarest_terms).where(sizes_fit & least.sketches_allow() & ~has_met)
-    pairs = sets.with_overlap(met.select("left_id", "right_id").distinct())
+    met_just_before = F.expr("(left_previous = right_previous) IS TRUE")
+    met = sets.sharing_a_key(under_rarest_terms)
+    candidates = met.where(sizes_fit & least.sketches_allow() & ~met_just_before)
+    pairs = sets.with_overlap(candidates.select("left_id", "right_id").distinct())
     return sets.expand(pairs.where(least.is_reached()), "shared", "union")

@@ -65,9 +65,9 @@ def lookup(
 ) -> DataFrame:
     """Join a table with unique keys: by broadcast if it is small, and by a salted shuffle if not.
 
-    ``size`` is a measured bound on the table's bytes. Without it, the table is measured first.
+    The table is measured first, unless ``size``, a measured bound on its bytes, shows that it fits.
     """
-    if size is None:
+    if size is None or not fits_broadcast(size):
         measured = measure(table)
         table, size = measured.frame, measured.facts["bytes"]
     if fits_broadcast(size):

@@ -135,11 +135,13 @@ def tile_buckets(
     )
     pairs, members = census.facts["pairs"] or 0, census.facts["members"] or 0
 
-    slots = cores(sizes)
-    busy_block = ceil(sqrt(pairs / (BUNDLES_PER_TASK * slots)))
-    side = max(min(block, busy_block), ceil(block / 16), ceil(members / BROADCAST_BUCKETS))
+    slots, listed = cores(sizes), census.frame
+    side = min(block, ceil(max(sqrt(pairs / (BUNDLES_PER_TASK * slots)), block / 16)))
     is_complete = census.rows <= BROADCAST_BUCKETS
-    listed = census.frame if is_complete else census.frame.where(f"greatest(lefts, rights) > {side}")
+    if not is_complete:
+        side = max(side, ceil(members / BROADCAST_BUCKETS))
+        listed = listed.where(f"greatest(lefts, rights) > {side}")
+        members = left.frame.count() + right.frame.count()
     shapes = listed.selectExpr(
         "_bucket",
         f"ceil(lefts / {side}) AS _left_blocks",

@@ -63,13 +63,14 @@ def class_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word pairs of each news class that occur together far from chance."""
     phrases = ClassWords(*_articles_and_stop_words(spark, data_dir)).collocations()
-    return _by_target(phrases.select("label", F.col("term").alias("phrase"), "occurrences", "score"))
+    phrase = F.col("term").alias("phrase")
+    return _by_target(phrases.select("label", phrase, "occurrences", "score"))
 
 
 def publisher_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 most frequent lower-case words of every publisher, with cloud weights."""
     tables, groups = Tables(spark, data_dir), ["publisher_id"]
-    articles = spread(NEWS.documents(tables["news_train"].where("publisher_id IS NOT NULL"), *groups))
+    articles = spread(NEWS.documents(tables["news_train"].dropna(subset=groups), *groups))
     counts = profiles.lower_case_counts(articles, groups, tables.stop_words() | CLOUD_STOP_WORDS)
     return profiles.top_terms(counts, groups, "word")
 

@@ -7,7 +7,8 @@ decoded AS (
             .regexp_replace('[ \t\n\r]', '', 'g')
             .regexp_full_match('\[(0(,0)*)?\]') AS is_list,
         TRY_CAST(regexp_extract_all(text, '[-+.0-9eE]+') AS DOUBLE[]) AS numbers,
-        if(is_list AND list_filter(numbers, lambda x: isfinite(x)) = numbers, numbers, NULL) AS points
+        list_filter(numbers, lambda x: isfinite(x)) = numbers AS is_finite,
+        if(is_list AND is_finite, numbers, NULL) AS points
     FROM sides
 )
 SELECT id, side,

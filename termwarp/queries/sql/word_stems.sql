@@ -12,7 +12,8 @@ inflection AS (
         CASE
             WHEN w LIKE '%eed' THEN if(regexp_matches(w[:-4], '[aeiouy][^aeiouy]'), w[:-2], w)
             WHEN base = w OR NOT regexp_matches(base, '[aeiouy]') THEN w
-            WHEN regexp_matches(base, '(at|bl|iz|^[^aeiouy]+[aeiouy][^aeiouywxY])$') THEN base || 'e'
+            WHEN regexp_matches(base, '(at|bl|iz|^[^aeiouy]+[aeiouy][^aeiouywxY])$')
+                THEN base || 'e'
             WHEN lower(base[-1]) = lower(base[-2]) AND regexp_matches(base, '[^aeiouylsz]$')
                 THEN base[:-2]
             ELSE base

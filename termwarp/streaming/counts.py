@@ -57,7 +57,10 @@ def count_review_terms(spark: SparkSession, feed: Feed, output_path: str) -> Str
     """Count all terms of arriving labelled reviews, including those that are still too rare."""
     counts = _review_term_counts(spark, output_path)
     reviews = REVIEWS.labelled(feed.read(spark, "reviews_train"))
-    marked = {"terms": F.array_append("terms", _EVERY_REVIEW), "counts": F.array_append("counts", 0)}
+    marked = {
+        "terms": F.array_append("terms", _EVERY_REVIEW),
+        "counts": F.array_append("counts", 0),
+    }
 
     def add(batch: DataFrame, number: int) -> None:
         bags = REVIEW_CLEANER.bags(spread(batch))

@@ -14,9 +14,9 @@ WORDS = (
     "market markets Markets rally rallied bank banks glass chips relational hopping happy ponies "
     "well-made isn't they'll actor's ACTOR'S U.S. 10/10 1,000 a,b 2014 ٢٠٢٤ café café Straße "
     "ФИЛЬМ 市场 𝔸𝔹𝔸 😀 snake_case 'quoted' wait... yes--no (aside) <br /> the The and said one "
-    "x²y zero​width s ss ''s n't ---'s ....'s"
+    "x²y zero\u200bwidth s ss ''s n't ---'s ....'s"
 ).split(" ") + ["search engine", "Search Engines", "very very", "bye bye"]
-SPACES = [" "] * 12 + ["\t", "\r\n", "\xa0", " ", "  ", ", ", ". ", "\x1c"]
+SPACES = [" "] * 12 + ["\t", "\r\n", "\xa0", "\N{THIN SPACE}", "  ", ", ", ". ", "\x1c"]
 ODD_TEXTS = [None, "", " \xa0\n", "NA", "nan", "12345", "?!", "again " * 300, "long" * 3000]
 ODD_SERIES = [
     *(None, "", "[]", " [ ] ", "[1,", "[[1],[2]]", "[1,null]", "[NaN]", "[1e999]", '["7.5"]', "3"),
@@ -27,7 +27,7 @@ CSV_FILES = [
     ("news", None),
     ("news", ""),
     ("news", "Id,Title"),
-    ("news", '﻿"Id",Title,Content,Target\r\n1,"a,""b""\r\nc",d\\,0\r\n\r\n2,,"",\r\n'),
+    ("news", '\ufeff"Id",Title,Content,Target\r\n1,"a,""b""\r\nc",d\\,0\r\n\r\n2,,"",\r\n'),
     ("news", "\n\n,Target,Id\n0,4,3\n0, 1,4\n0,1, -5 \n0,1,1.0\n0,1,\n0,1\n0,1,6,7\n0,x,y\n \n"),
     ("news", 'Title\nNA\n""\n" "\n""""'),
     ("reviews", "review,id\nfine,9223372036854775807\nbig,9223372036854775808\ntab,\t1\nwide,４"),

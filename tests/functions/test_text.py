@@ -10,7 +10,7 @@ from termwarp.operators.cleaning import REVIEW_CLEANER, news_cleaner
 from tests.plain import text
 from tests.support import rows_of
 
-PIECES = [*"aZsSn1٣_'''..--,: \n\xa0\x85\x1f(\"’!/é𝔸😀", "n't", "'s", "'ll", "...", "word", "́"]
+PIECES = [*"aZsSn1٣_'''..--,: \n\xa0\x85\x1f(\"’!/é𝔸😀", "n't", "'s", "'ll", "...", "word", "\u0301"]
 
 
 def evaluate(spark, texts, *columns):
@@ -50,7 +50,8 @@ def test_very_long_pieces_are_kept_whole(spark):
 
 def test_title_and_body_fuse_unless_a_separator_is_given(spark):
     parts = "text", F.lit(None), F.lit("Stocks rose")
-    got = evaluate(spark, ["Markets rally"], concat_text(*parts), concat_text(*parts, separator=" "))
+    joined = concat_text(*parts), concat_text(*parts, separator=" ")
+    got = evaluate(spark, ["Markets rally"], *joined)
     assert got == [("Markets rallyStocks rose", "Markets rally Stocks rose")]
 
 

@@ -99,7 +99,7 @@ def test_score_series_pairs_and_keep_an_existing_output(run, tmp_path):
 def test_reading_keeps_awkward_text_and_skips_unnamed_columns(spark, tmp_path):
     texts = ['a, "b"', "two\nlines", "ends in \\", '\\"', "NA", "  padded  "]
     rows = [(at, at, one) for at, one in enumerate(texts)]
-    path = write_csv(tmp_path / "reviews.csv", ["﻿id", "", "review"], rows)
+    path = write_csv(tmp_path / "reviews.csv", ["\ufeffid", "", "review"], rows)
     assert_rows(read_corpus(spark, str(path), REVIEWS), enumerate(texts))
 
 

@@ -162,7 +162,7 @@ def test_backfill_redoes_only_unfinished_months(spark, awkward, stop_at, news_mo
     assert_rows(table.read(with_part=True)["id", "month", "predicted"], rows)
 
 
-def test_edits_apply_whole_in_any_order_and_more_than_once(spark, awkward, deliver, stop_at, output):
+def test_edits_apply_whole_in_any_order_and_repeatedly(spark, awkward, deliver, stop_at, output):
     inbox, table = deliver("news_edits", 3).path, ArticleTable(spark, output)
     upkeep.store_articles(spark, table_path(awkward.path, "news_train"), output)
     stop_at(1)

@@ -43,7 +43,8 @@ def test_frequency_bounds_are_inclusive(spark):
 def test_a_count_equal_to_the_mean_qualifies_also_after_saving(spark, tmp_path):
     train = bags(spark, ["aa aa aa aa bb", "aa aa", "aa" + " cc" * 200, "aa"])
     fit(train, TermRule(by_mean=True)).save(f"{tmp_path}/saved")
-    assert term_sets(Vocabulary.load(spark, f"{tmp_path}/saved"), train) == ["aa bb", "aa", "cc", ""]
+    loaded = Vocabulary.load(spark, f"{tmp_path}/saved")
+    assert term_sets(loaded, train) == ["aa bb", "aa", "cc", ""]
 
 
 def test_case_and_plurals_merge_within_a_class(spark):

@@ -70,7 +70,7 @@ def test_same_result(spark, awkward, check):
 def test_long_series_are_solved_block_by_block(spark):
     rng = random.Random(2)
     lengths = {0: (21, 14), 1: (8, 3), 2: (1, 16), 3: (9, 0), 4: (7, 7)}
-    values = {key: [[rng.random() for _ in range(n)] for n in pair] for key, pair in lengths.items()}
+    values = {key: [[rng.random() for _ in range(n)] for n in two] for key, two in lengths.items()}
     rows = [
         (key, side == 0, time, value)
         for key, pair in values.items()

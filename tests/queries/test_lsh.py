@@ -22,9 +22,8 @@ class Signed:
         values = np.array(rows_of(frame.select(minhash_signature("terms")))).reshape(-1, 64)
         self.test, self.train = np.split(values, [len(corpus.queries)])
         self.equal = self.test[:, None] == self.train
-        self.similarity = 1 - np.array(
-            [sets.distance(q, terms) for q in corpus.queries.values() for *_, terms in corpus.examples]
-        ).reshape(self.equal.shape[:2])
+        gaps = [sets.distance(q, t) for q in corpus.queries.values() for *_, t in corpus.examples]
+        self.similarity = 1 - np.array(gaps).reshape(self.equal.shape[:2])
 
     def agreeing_bands(self, bands, size):
         by_band = self.equal[..., : bands * size].reshape(*self.similarity.shape, bands, size)
@@ -140,7 +139,8 @@ def test_lsh_bucket_sizes(spark, data):
 def test_lsh_candidates(spark, data):
     reviews = signed(spark, data.reviews)
     bands = reviews.agreeing_bands(5, 11)
-    expected = [(*ids, bands[at], reviews.similarity[at]) for ids, at in reviews.pairs(bands).items()]
+    pairs = reviews.pairs(bands).items()
+    expected = [(*ids, bands[at], reviews.similarity[at]) for ids, at in pairs]
     assert_rows(lsh.lsh_candidates(spark, data.path), expected)
 
 

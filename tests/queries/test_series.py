@@ -160,7 +160,8 @@ def test_series_barycenters(spark, data):
     assert sorted(row[0] for row in rows) == sorted({found[0] for found in shapes(data).values()})
     for shape, count, template, template_total, average, total in rows:
         members = [everything[i] for i, found in shapes(data).items() if found[0] == shape]
-        totals = {i: series.distances(points[i], members).sum() for i in points if labels[i] == shape}
+        own = [i for i in points if labels[i] == shape]
+        totals = {i: series.distances(points[i], members).sum() for i in own}
         assert (count, len(average)) == (len(members), len(points[template]))
         assert template == min(totals, key=lambda i: (round(totals[i], 6), i))
         assert template_total == pytest.approx(totals[template])

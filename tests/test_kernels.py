@@ -21,6 +21,7 @@ points = st.lists(numbers, min_size=1, max_size=40)
 pairs = st.lists(st.tuples(points, points), min_size=1, max_size=6)
 term_sets = st.lists(st.frozensets(st.integers(0, 12), min_size=1), min_size=1, max_size=60)
 endings = [rule.split(":")[0] for rule in f"{text.STEP_2} {text.STEP_3} {text.STEP_4}".split()]
+endings += ["s", "y", "e", "ed", "ing"]
 
 
 def ragged(lists, kind=pa.float64()):
@@ -57,7 +58,7 @@ def test_known_stems(example):
 
 
 @settings(repeatable, max_examples=1500)
-@given(st.text("aeyblstwzé1", max_size=6), st.lists(st.sampled_from([*endings, *"sye", "ed", "ing"])))
+@given(st.text("aeyblstwzé1", max_size=6), st.lists(st.sampled_from(endings)))
 def test_stems_of_any_word(root, suffixes):
     word = root + "".join(suffixes[:3])
     assert stem_word(word) == text.stem(word)
