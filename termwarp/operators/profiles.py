@@ -11,7 +11,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termwarp.functions.text import cloud_words, lower_word
+from termwarp.functions.text import cloud_words, is_no_stop_word, lower_word
 from termwarp.plans.joins import lookup, total_bytes
 from termwarp.plans.ranking import top_per_group
 from termwarp.plans.staging import checkpoint, stage

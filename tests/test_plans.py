@@ -18,7 +18,7 @@ from tests.support import plan_of, rows_of
 
 
 @pytest.mark.parametrize("listed_buckets", [1_000_000, 100])
-def test_a_hot_key_is_cut_into_bounded_tiles_and_pairs_meet_once(spark, monkeypatch, listed_buckets):
+def test_a_hot_key_gets_bounded_tiles_and_pairs_meet_once(spark, monkeypatch, listed_buckets):
     monkeypatch.setattr(tiling, "BROADCAST_BUCKETS", listed_buckets)
     key = "if(id % 3 = 0, -1, id div 2) AS key"
     left, right = (spark.range(1_200).selectExpr(f"id AS {name}", key) for name in "ab")
