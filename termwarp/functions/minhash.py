@@ -103,9 +103,9 @@ class Banding:
 
     def buckets(self, signature: str) -> Column:
         """One bucket per band of a signature column: a 64-bit hash of the band and its values."""
-        size, starts = self.band_size, range(1, self.length + 1, self.band_size)
-        hashes = (f"xxhash64({start}, slice({signature}, {start}, {size}))" for start in starts)
-        return F.expr(f"array({', '.join(hashes)})")
+        starts = f"sequence(1, {self.length}, {self.band_size})"
+        bucket = f"xxhash64(start, slice({signature}, start, {self.band_size}))"
+        return F.expr(f"transform({starts}, start -> {bucket})")
 
 
 def _check(num_perm: int, threshold: float) -> None:

@@ -17,6 +17,9 @@ from termwarp.plans.ranking import top_per_group
 from termwarp.plans.staging import checkpoint, spread, stage
 
 SEED = 1
+# Topics are learned online, in this many batches that add up to at least the whole corpus.
+TOPIC_UPDATES = 20
+LEAST_BATCH = 200
 TOPICS_SCHEMA = "kind string, topic int, term string, label int, weight double, rank int"
 
 
@@ -74,9 +77,7 @@ def _use_all_clusters(assigned: DataFrame, k: int) -> DataFrame:
     return staged.frame.withColumn("cluster", F.coalesce(targets[F.col("id")], "cluster"))
 
 
-def topics(
-    bags: DataFrame, vocabulary: Vocabulary, k: int = 8, top_terms: int = 20, passes: int = 20
-) -> DataFrame:
+def topics(bags: DataFrame, vocabulary: Vocabulary, k: int = 8, top_terms: int = 20) -> DataFrame:
     """Latent Dirichlet allocation over bags with a ``label``, which may be null.
 
     Rows of ``kind`` ``term`` give a topic's top terms with their probability as ``weight``. Rows of
@@ -87,23 +88,30 @@ def topics(
         return spark.createDataFrame([], TOPICS_SCHEMA)
     repeated = F.flatten(F.zip_with("terms", "counts", lambda term, n: F.array_repeat(term, n)))
     documents = bags.select("label", repeated.alias("terms"))
-    vectors = checkpoint(with_vectors(documents, terms).drop("terms"))
-    allocation = LDA(k=k, maxIter=passes, seed=SEED, subsamplingRate=0.1, learningOffset=1.0)
-    model = allocation.fit(vectors)
-
-    described = [
-        ("term", topic, terms[index], None, weight, rank)
-        for topic, indices, weights in model.describeTopics(top_terms).collect()
-        for rank, (index, weight) in enumerate(zip(indices, weights), start=1)
-    ]
+    vectors = stage(with_vectors(documents, terms).drop("terms"))
+    batch_share = min(1.0, max(1 / TOPIC_UPDATES, LEAST_BATCH / vectors.rows))
+    allocation = LDA(k=k, maxIter=TOPIC_UPDATES, subsamplingRate=batch_share, learningOffset=1.0)
+    model = allocation.setSeed(SEED).fit(vectors.frame)
+
+    described = model.describeTopics(top_terms).select(
+        "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "entry")
+    )
+    names = F.split(F.lit(" ".join(terms)), " ")
+    term_rows = described.select(
+        F.lit("term").alias("kind"),
+        "topic",
+        names[F.col("entry.termIndices")].alias("term"),
+        F.lit(None).cast("int").alias("label"),
+        F.col("entry.termWeights").alias("weight"),
+        (F.col("place") + 1).alias("rank"),
+    )
     shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
     mix = (
-        model.transform(vectors.where(F.col("label").isNotNull()))
+        model.transform(vectors.frame.where(F.col("label").isNotNull()))
         .select("label", shares)
         .where(F.col("share") > 0)
         .groupBy("label", "topic")
         .agg(F.avg("share").alias("weight"), F.lit("class").alias("kind"))
     )
-    return spark.createDataFrame(described, TOPICS_SCHEMA).unionByName(
-        top_per_group(mix, ["label"], [F.desc("weight"), "topic"], k), allowMissingColumns=True
-    )
+    class_rows = top_per_group(mix, ["label"], [F.desc("weight"), "topic"], k)
+    return term_rows.unionByName(class_rows, allowMissingColumns=True)

@@ -211,7 +211,7 @@ def close_pairs(series: DataFrame, limit: float) -> DataFrame:
     """All pairs ``left_id < right_id`` whose ``distance`` is at most ``limit``."""
     copies, tiles = _self_tiles(series, limit)
     schema = StructType.fromDDL("one binary, other binary, distance double")
-    different = tiles.apply(partial(_tile_pairs, limit=limit), schema)
+    different = checkpoint(tiles.apply(partial(_tile_pairs, limit=limit), schema))
     equal = copies.distinct.frame.where(F.col("copies") > 1).select("digest", "digest", F.lit(0.0))
     pairs = different.union(equal).withColumn("is_equal", F.col("one") == F.col("other"))
     expanded = copies.expand(copies.expand(pairs, "one", "one_id"), "other", "other_id")

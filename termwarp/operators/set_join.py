@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from termwarp.plans.copies import Copies
 from termwarp.plans.joins import fits_broadcast, lookup, measure
-from termwarp.plans.staging import computed_once, concurrently
+from termwarp.plans.staging import checkpoint, computed_once, concurrently
 from termwarp.plans.tiling import Side, tile_buckets
 
 SETS_PER_BLOCK = 16_384
 SKETCH_WORDS = 4
 
+Listing = Callable[[DataFrame], DataFrame]
+
 
 class SetPairs:
     """Pairs of distinct sets, with columns prefixed ``left_`` and ``right_``.
@@ -34,14 +36,16 @@ class SetPairs:
             left.sparkSession, lambda: Copies.of(left, values), lambda: Copies.of(right, values)
         )
 
-    def sharing_a_key(self, with_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def sharing_a_key(self, with_keys: Listing, with_left_keys: Listing | None = None) -> DataFrame:
         """One row per pair and shared ``key``; ``with_keys`` lists each set under its keys."""
 
-        def keyed(copies: Copies, prefix: str) -> DataFrame:
-            rows = with_keys(copies.distinct.spread()).drop("codes", "digest", "copies")
+        def keyed(copies: Copies, listing: Listing, prefix: str) -> DataFrame:
+            rows = listing(copies.distinct.spread()).drop("codes", "digest", "copies")
             return rows.toDF(*(c if c == "key" else f"{prefix}_{c}" for c in rows.columns))
 
-        left, right = measure(keyed(self.left, "left")), keyed(self.right, "right")
+        # Sorted, the partners of a key lie next to each other in a broadcast table's memory.
+        listed = keyed(self.left, with_left_keys or with_keys, "left").sortWithinPartitions("key")
+        left, right = measure(listed), keyed(self.right, with_keys, "right")
         if fits_broadcast(left.facts["bytes"]):
             return right.join(F.broadcast(left.frame), "key")
         sides = Side(left.frame, ["left_id"]), Side(right, ["right_id"])
@@ -60,7 +64,7 @@ class SetPairs:
 
     def expand(self, pairs: DataFrame, *columns: Column | str) -> DataFrame:
         """``left_id``, ``right_id`` and ``columns`` for all copies of pairs with an overlap."""
-        narrow = pairs.select("left_digest", "right_digest", *columns)
+        narrow = checkpoint(pairs.select("left_digest", "right_digest", *columns))
         with_left = self.left.expand(narrow, "left_digest", "left_id")
         with_both = self.right.expand(with_left, "right_digest", "right_id")
         return with_both.select("left_id", "right_id", *narrow.columns[2:])
@@ -97,11 +101,15 @@ class Threshold:
 
 def with_sketch(sets: DataFrame) -> DataFrame:
     """Add each set's ``size`` and a sketch of a few 64-bit words in which each code flips a bit."""
-    words = (
-        f"aggregate(codes, 0L, (bits, code) -> if(shiftright(code, 6) % {SKETCH_WORDS} = {word},"
-        f" bits ^ shiftleft(1L, code % 64), bits)) AS sketch_{word}"
+    flips = (
+        f"if(shiftright(code, 6) % {SKETCH_WORDS} = {word}, bits ^ shiftleft(1L, code % 64), bits)"
         for word in range(SKETCH_WORDS)
     )
+    # Without the coalesce, a join would add null checks that compute every word a second time.
+    words = (
+        f"coalesce(aggregate(codes, 0L, (bits, code) -> {flip}), 0) AS sketch_{word}"
+        for word, flip in enumerate(flips)
+    )
     return sets.selectExpr("*", "size(codes) AS size", *words)
 
 
@@ -114,24 +122,30 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     """All pairs of non-empty sets that reach ``threshold``, with ``shared`` and ``union``.
 
     Such a pair must share one of its rarest terms, so sets are joined on those alone (Xiao et al.,
-    2008). The terms that follow the first shared one limit how large a partner can be.
+    2008). The later the first shared term comes in a set, the smaller its partner must be. Two
+    sets cannot each be smaller than the other, so late terms are only joined to early ones.
     """
     least = Threshold.of(threshold)
     part, whole = least.part, least.whole
 
-    def under_rarest_terms(sets: DataFrame) -> DataFrame:
+    def under_rarest_terms(sets: DataFrame, early_keys: str, late_keys: str) -> DataFrame:
         rarest = f"slice(codes, 1, int(size * {whole - part}L div {whole}) + 1)"
-        listed = with_sketch(sets).selectExpr("*", f"posexplode({rarest}) AS (position, key)")
-        return listed.selectExpr(
-            "* EXCEPT (position)",
+        listed = with_sketch(sets).selectExpr("*", f"posexplode({rarest}) AS (position, term)")
+        limited = listed.selectExpr(
+            "*",
             f"(size - position) * {part + whole}L div {part} - size AS largest_partner",
             "get(codes, position - 1) AS previous",
         )
+        keys = f"if(largest_partner < size, array({late_keys}), array({early_keys}))"
+        return limited.selectExpr("* EXCEPT (position, term)", f"explode({keys}) AS key")
 
     sets = SetPairs(left, right)
     sizes_fit = F.expr("left_size <= right_largest_partner AND right_size <= left_largest_partner")
     met_just_before = F.expr("(left_previous = right_previous) IS TRUE")
-    met = sets.sharing_a_key(under_rarest_terms)
+    met = sets.sharing_a_key(
+        lambda stored: under_rarest_terms(stored, early_keys="term", late_keys="~term"),
+        lambda probing: under_rarest_terms(probing, early_keys="term, ~term", late_keys="term"),
+    )
     candidates = met.where(sizes_fit & least.sketches_allow() & ~met_just_before)
     pairs = sets.with_overlap(candidates.select("left_id", "right_id").distinct())
     return sets.expand(pairs.where(least.is_reached()), "shared", "union")

@@ -62,6 +62,6 @@ def first_copies(rows: DataFrame, values: Sequence[str], limit: int) -> DataFram
 
 
 def _digest(values: Sequence[str]) -> Column:
-    """Two independent 64-bit hashes as 16 bytes: a short stand-in for a long key."""
+    """Two independent 64-bit hashes as 16 bytes: a short stand-in for a long key, never null."""
     halves = (f"lpad(hex(xxhash64({seed}, {', '.join(values)})), 16, '0')" for seed in (1, 2))
-    return F.expr(f"unhex({' || '.join(halves)})")
+    return F.expr(f"coalesce(unhex({' || '.join(halves)}), X'')")

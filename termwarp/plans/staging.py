@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from posixpath import normpath
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,12 +21,15 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+    context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if folder:
+        if current is None or f"{normpath(urlparse(folder).path)}/" not in current:
+            context.setCheckpointDir(folder)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="termwarp-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="termwarp-"))
     return context.getCheckpointDir()
 
 

@@ -26,8 +26,8 @@ TILE, BUNDLE = "_tile", "_bundle"
 BROADCAST_BUCKETS = 1_000_000
 BUNDLES_PER_TASK = 4
 MAX_TASKS = 200_000
-# Sending a row to a tile costs about as much as comparing this many pairs.
-ROW_COST = 2_000
+# What a row costs in each of its tiles, in compared pairs. A left row also brings back results.
+LEFT_ROW_COST, RIGHT_ROW_COST = 8_000, 2_000
 
 TileKernel = Callable[[pa.Table, pa.Table], Iterable[dict]]
 
@@ -103,7 +103,8 @@ def tile_all(left: Side, right: Side, left_rows: int, right_rows: int, block: in
 
     def duration(grid: tuple[int, int]) -> float:
         lefts, rights = left_rows / grid[0], right_rows / grid[1]
-        return ceil(grid[0] * grid[1] / slots) * (lefts * rights + ROW_COST * (lefts + rights))
+        tile = lefts * rights + LEFT_ROW_COST * lefts + RIGHT_ROW_COST * rights
+        return ceil(grid[0] * grid[1] / slots) * tile
 
     fewest = (max(1, ceil(rows / block)) for rows in (left_rows, right_rows))
     grid = min(product(*(range(n, n + min(slots, 256)) for n in fewest)), key=duration)

@@ -1,6 +1,8 @@
 """The Spark session and the data folders that the tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from termwarp.session import build_session
 from tests.awkward import write_awkward_folder
 from tests.plain.folder import Folder
-from tests.support import TABLES, write_table
+from tests.support import TABLES, rows_of, write_table
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +65,19 @@ def untrained(awkward, tmp_path_factory):
 def data(request):
     """Each data folder in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def run(spark, sample, awkward, empty):
+    """The rows of a query on a data folder. To save time, it runs on all three side by side."""
+    folders = sample, awkward, empty
+
+    def rows(query, folder):
+        return rows_of(query(spark, folder.path))
+
+    @cache
+    def outcomes(query):
+        with ThreadPoolExecutor() as pool:
+            return {folder: pool.submit(rows, query, folder) for folder in folders}
+
+    return lambda query, folder: outcomes(query)[folder].result()

@@ -14,7 +14,7 @@ from tests.support import assert_rows
 
 
 @pytest.fixture
-def run(spark, monkeypatch):
+def command(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
@@ -41,12 +41,12 @@ def as_text(rows):
     return [["" if value is None else str(value) for value in row] for row in sorted(rows)]
 
 
-def test_classify_news(run, awkward, tmp_path, monkeypatch):
+def test_classify_news(command, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(outputs, "ROWS_PER_FILE", 25)
     train = export(tmp_path, awkward, "news_train", ["Target", "Content", "Id", "Title"])
     test = export(tmp_path, awkward, "news_test", ["Id", "Title", "Content"])
     stop_words, output = export(tmp_path, awkward, "stop_words", ["word"]), tmp_path / "out"
-    run("classify-news", train, test, output, "--stop-words-path", stop_words)
+    command("classify-news", train, test, output, "--stop-words-path", stop_words)
     news = awkward.news
     assert read_output(output) == (["Id", "Predicted"], as_text(news.predictions.items()))
     assert json.loads((output / "_report.json").read_text()) == {
@@ -56,10 +56,10 @@ def test_classify_news(run, awkward, tmp_path, monkeypatch):
     }
 
 
-def test_classify_sentiment_numbers_training_rows_that_have_no_id(run, awkward, tmp_path):
+def test_classify_sentiment_numbers_training_rows_that_have_no_id(command, awkward, tmp_path):
     train = export(tmp_path, awkward, "reviews_train", ["review", "sentiment"])
     test = export(tmp_path, awkward, "reviews_test", ["id", "review"])
-    run("classify-sentiment", train, test, tmp_path / "out", "--k", 3)
+    command("classify-sentiment", train, test, tmp_path / "out", "--k", 3)
     examples = [(at, *rest) for at, (_, *rest) in enumerate(awkward.reviews.examples)]
     expected = [
         (i, sets.vote(sets.nearest(query, examples, 3)))
@@ -68,30 +68,30 @@ def test_classify_sentiment_numbers_training_rows_that_have_no_id(run, awkward,
     assert read_output(tmp_path / "out") == (["id", "sentiment"], as_text(expected))
 
 
-def test_classify_sentiment_reports_answers_from_candidates(run, tmp_path):
+def test_classify_sentiment_reports_answers_from_candidates(command, tmp_path):
     reviews = [("great film", 1)] * 3 + [("dull plot", 0)] * 2
     train = write_csv(tmp_path / "train.csv", ["review", "sentiment"], reviews)
     test = write_csv(tmp_path / "test.csv", ["id", "review"], [(7, "Great films!"), (3, "dull")])
     output = tmp_path / "out"
-    run("classify-sentiment", train, test, output, "--k", 3, "--min-df", 1, "--num-perm", 64)
+    command("classify-sentiment", train, test, output, "--k=3", "--min-df=1", "--num-perm=64")
     assert read_output(output)[1] == [["3", "0"], ["7", "1"]]
     assert json.loads((output / "_report.json").read_text())["answered_from_candidates"] == 1
 
 
-def test_class_profiles_with_the_default_stop_list(run, tmp_path):
+def test_class_profiles_with_the_default_stop_list(command, tmp_path):
     articles = [("The film ", "films said so", 0), ("NA", None, 3), ("x", "y", "unknown")]
     train = write_csv(tmp_path / "train.csv", ["Title", "Content", "Target"], articles)
-    run("class-profiles", train, tmp_path / "out")
+    command("class-profiles", train, tmp_path / "out")
     expected = [(0, "entertainment", "film", 2, 1.0, 1), (3, "health", "NA", 1, 1.0, 1)]
     assert read_output(tmp_path / "out")[1] == as_text(expected)
 
 
-def test_score_series_pairs_and_keep_an_existing_output(run, tmp_path):
+def test_score_series_pairs_and_keep_an_existing_output(command, tmp_path):
     rows = [(2**53 + 1, "[1, 2, 3]", "[2,3,4]", ""), (1, "[]", "[1]", ""), (2, "[1,", "[1]", "x")]
     pairs = write_csv(tmp_path / "pairs.csv", ["id", "seq.1", "seq 2", "note"], rows)
-    run("score-series-pairs", pairs, tmp_path / "out")
+    command("score-series-pairs", pairs, tmp_path / "out")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        run("score-series-pairs", pairs, tmp_path / "out")
+        command("score-series-pairs", pairs, tmp_path / "out")
     expected = [(1, "Infinity"), (2, None), (2**53 + 1, 2.0)]
     assert read_output(tmp_path / "out") == (["id", "distance"], as_text(expected))
 
@@ -119,6 +119,6 @@ def test_the_default_stop_list_is_english(spark):
     assert {"the", "isn't"} <= read_stop_words(spark) - text.CLOUD_EXTRAS
 
 
-def test_a_streaming_job_runs_to_its_end(run, awkward, tmp_path):
-    run("score-pairs-stream", f"{awkward.path}/series_pairs.parquet", tmp_path)
+def test_a_streaming_job_runs_to_its_end(command, awkward, tmp_path):
+    command("score-pairs-stream", f"{awkward.path}/series_pairs.parquet", tmp_path)
     assert list(tmp_path.glob("pairs/outcome=scored/*.parquet"))

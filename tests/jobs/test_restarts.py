@@ -97,17 +97,17 @@ def test_news_stream(spark, awkward, deliver, with_stops, news_model, output):
     assert_rows(written, expected.classified_news(awkward))
 
 
-def test_index_stream_and_sentiment_stream(spark, awkward, deliver, with_stops, tmp_path, output):
+def test_index_and_sentiment_streams(spark, run, awkward, deliver, with_stops, tmp_path, output):
     train = table_path(awkward.path, "reviews_train")
     model = build_review_index(spark, train, str(tmp_path / "index"), empty=True)
     feed = deliver("reviews_train", 3)
     with_stops(lambda: classification.extend_review_index(spark, feed, model))
     bands = band_table(NeighborModel(spark, model).examples())
-    assert_rows(bands["id", "band", "bucket", "label"], expected.indexed_reviews(spark, awkward))
+    assert_rows(bands["id", "band", "bucket", "label"], expected.indexed_reviews(run, awkward))
 
     reviews = Feed(table_path(awkward.path, "reviews_test"))
     with_stops(lambda: classification.classify_sentiment_stream(spark, reviews, model, output))
-    rows = expected.classified_reviews(spark, awkward)
+    rows = expected.classified_reviews(awkward)
     assert_rows(classification.sentiment_predictions(spark, output).read(), rows)
     served = sum(used_lsh for *_, used_lsh in rows)
     assert_rows(classification.lsh_coverage(spark, output).read(), [(len(rows), served)])

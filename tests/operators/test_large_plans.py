@@ -64,7 +64,7 @@ def low_limits(monkeypatch):
     ],
 )
 def test_same_result(spark, awkward, check):
-    check(spark, awkward)
+    check(lambda query, data: rows_of(query(spark, data.path)), awkward)
 
 
 def test_long_series_are_solved_block_by_block(spark):

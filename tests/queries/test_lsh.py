@@ -5,6 +5,7 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 
 from termwarp.functions.minhash import minhash_signature
 from termwarp.queries import lsh
@@ -15,8 +16,8 @@ from tests.support import assert_rows, rows_of
 class Signed:
     """A corpus with the signatures of its sets, and the similarity of all test-train pairs."""
 
-    def __init__(self, spark, corpus):
-        self.corpus = corpus
+    def __init__(self, corpus):
+        self.corpus, spark = corpus, SparkSession.active()
         everything = [*corpus.queries.values(), *(terms for *_, terms in corpus.examples)]
         frame = spark.createDataFrame([(sorted(s),) for s in everything], "terms array<string>")
         values = np.array(rows_of(frame.select(minhash_signature("terms")))).reshape(-1, 64)
@@ -57,22 +58,22 @@ def chance(similarity, bands, size):
     return 1 - (1 - similarity**size) ** bands
 
 
-def test_minhash_signatures(spark, data):
-    reviews = signed(spark, data.reviews)
+def test_minhash_signatures(run, data):
+    reviews = signed(data.reviews)
     documents, values = data.reviews.test + data.reviews.train, [*reviews.test, *reviews.train]
     expected = [(d.split, d.id, own.tolist()) for d, own in zip(documents, values)]
-    assert_rows(lsh.minhash_signatures(spark, data.path), expected)
+    assert_rows(run(lsh.minhash_signatures, data), expected)
 
 
 def test_signatures_estimate_similarity(spark, sample):
-    reviews = signed(spark, sample.reviews)
+    reviews = signed(sample.reviews)
     errors = np.abs(reviews.equal.mean(axis=2) - reviews.similarity)
     assert errors.mean() <= 0.1
     assert (errors > 0.25).mean() <= 0.01
 
 
 def test_bands_separate_close_from_distant_pairs(spark, sample):
-    reviews = signed(spark, sample.reviews)
+    reviews = signed(sample.reviews)
     found = reviews.agreeing_bands(5, 11) > 0
     close = found[reviews.similarity >= 0.9]
     assert (~close).sum() <= 20 + 0.2 * len(close)
@@ -88,10 +89,10 @@ def test_bands_separate_close_from_distant_pairs(spark, sample):
     ],
     ids=["strict", "loose", "news"],
 )
-def test_classifier(spark, data, query, corpus, banding, allowed):
-    hashed = signed(spark, getattr(data, corpus))
+def test_classifier(run, data, query, corpus, banding, allowed):
+    hashed = signed(getattr(data, corpus))
     expected = hashed.predictions(*banding)
-    assert_rows(query(spark, data.path), expected)
+    assert_rows(run(query, data), expected)
     differing = sum(label != hashed.corpus.predictions[i] for i, label, _ in expected)
     assert differing <= allowed[0] + allowed[1] * len(expected)
     is_likely = chance(hashed.similarity, *banding).sum(axis=1) >= 100
@@ -104,65 +105,65 @@ def test_classifier_without_training_rows(spark, untrained):
     assert_rows(lsh.classify_sentiment_lsh(spark, untrained.path), expected)
 
 
-def test_lsh_neighbors(spark, data):
-    found = list(signed(spark, data.reviews).neighbors(5, 11))
+def test_lsh_neighbors(run, data):
+    found = list(signed(data.reviews).neighbors(5, 11))
     expected = [
         (query, rank, example, distance, label, used)
         for query, nearest, used in found
         for rank, (distance, example, label) in enumerate(nearest, 1)
     ]
-    assert_rows(lsh.lsh_neighbors(spark, data.path), expected)
+    assert_rows(run(lsh.lsh_neighbors, data), expected)
     exact = sum(d for nearest in data.reviews.neighbors.values() for d, *_ in nearest)
     assert sum(row[3] for row in expected) - exact <= 0.02 * len(expected)
 
 
-def band_values(spark, data):
+def band_values(data):
     return {
         (d.id, band): (band, *signature[11 * band : 11 * band + 11])
-        for d, signature in zip(data.reviews.train, signed(spark, data.reviews).train)
+        for d, signature in zip(data.reviews.train, signed(data.reviews).train)
         for band in range(5)
     }
 
 
-def test_lsh_band_table(spark, data):
-    values, rows = band_values(spark, data), rows_of(lsh.lsh_band_table(spark, data.path))
+def test_lsh_band_table(run, data):
+    values, rows = band_values(data), run(lsh.lsh_band_table, data)
     assert sorted(row[:2] for row in rows) == sorted(values)
     named = {(bucket, values[example, band]) for example, band, bucket in rows}
     assert len(named) == len(set(values.values())) == len({bucket for bucket, _ in named})
 
 
-def test_lsh_bucket_sizes(spark, data):
-    sizes = Counter((key[0], n) for key, n in Counter(band_values(spark, data).values()).items())
-    assert_rows(lsh.lsh_bucket_sizes(spark, data.path), [(*key, n) for key, n in sizes.items()])
+def test_lsh_bucket_sizes(run, data):
+    sizes = Counter((key[0], n) for key, n in Counter(band_values(data).values()).items())
+    assert_rows(run(lsh.lsh_bucket_sizes, data), [(*key, n) for key, n in sizes.items()])
 
 
-def test_lsh_candidates(spark, data):
-    reviews = signed(spark, data.reviews)
+def test_lsh_candidates(run, data):
+    reviews = signed(data.reviews)
     bands = reviews.agreeing_bands(5, 11)
     pairs = reviews.pairs(bands).items()
     expected = [(*ids, bands[at], reviews.similarity[at]) for ids, at in pairs]
-    assert_rows(lsh.lsh_candidates(spark, data.path), expected)
+    assert_rows(run(lsh.lsh_candidates, data), expected)
 
 
-def test_lsh_routes_and_coverage(spark, data):
-    reviews = signed(spark, data.reviews)
+def test_lsh_routes_and_coverage(run, data):
+    reviews = signed(data.reviews)
     counts = (reviews.agreeing_bands(5, 11) > 0).sum(axis=1)
     equal = (reviews.similarity == 1).sum(axis=1)
     expected = zip(data.reviews.queries, counts, equal, counts >= 15)
-    assert_rows(lsh.lsh_routes(spark, data.path), expected)
-    assert_rows(lsh.lsh_coverage(spark, data.path), [((counts >= 15).sum(), len(counts))])
+    assert_rows(run(lsh.lsh_routes, data), expected)
+    assert_rows(run(lsh.lsh_coverage, data), [((counts >= 15).sum(), len(counts))])
     likely = chance(reviews.similarity, 5, 11).sum(axis=1)
     assert np.where(counts >= 15, likely < 3, likely > 45).sum() <= 3 + 0.02 * len(counts)
 
 
-def test_lsh_similarity_join(spark, data):
-    reviews = signed(spark, data.reviews)
+def test_lsh_similarity_join(run, data):
+    reviews = signed(data.reviews)
     qualifying = {
         ids: reviews.similarity[at]
         for ids, at in reviews.pairs(reviews.similarity > 0.8 - 1e-12).items()
         if data.reviews.queries[ids[0]]
     }
-    rows = rows_of(lsh.lsh_similarity_join(spark, data.path))
+    rows = run(lsh.lsh_similarity_join, data)
     found = {row[:2] for row in rows}
     assert_rows(rows, [(*ids, qualifying[ids]) for ids in found])
     missing = [qualifying[ids] for ids in qualifying.keys() - found]
@@ -170,8 +171,8 @@ def test_lsh_similarity_join(spark, data):
     assert len(missing) <= 5 + 0.1 * len(qualifying)
 
 
-def test_lsh_setting_report(spark, data):
-    corpus, reviews, expected = data.reviews, signed(spark, data.reviews), []
+def test_lsh_setting_report(run, data):
+    corpus, reviews, expected = data.reviews, signed(data.reviews), []
     true_pairs = {(i, j): 1 - d for i, found in corpus.neighbors.items() for d, j, _ in found}
     loose = [(16, 40, 6, 2), (32, 40, 10, 3), (64, 40, 16, 4)]
     for setting in [*loose, (16, 80, 2, 8), (32, 80, 3, 10), (64, 80, 5, 11)]:
@@ -186,17 +187,17 @@ def test_lsh_setting_report(spark, data):
         served = sum(used for *_, used in predictions)
         agreeing = sum(label == corpus.predictions[i] for i, label, _ in predictions)
         expected.append((*setting, len(predictions), served, recall, likely, agreeing))
-    assert_rows(lsh.lsh_setting_report(spark, data.path), expected)
+    assert_rows(run(lsh.lsh_setting_report, data), expected)
 
 
-def test_minhash_similarity_estimates(spark, data):
-    reviews = signed(spark, data.reviews)
+def test_minhash_similarity_estimates(run, data):
+    reviews = signed(data.reviews)
     column = {d.id: at for at, d in enumerate(data.reviews.train)}
     expected = [
         (query, j, 1 - distance, *(equal[column[j], :n].mean() for n in (16, 32, 64)))
         for (query, found), equal in zip(data.reviews.neighbors.items(), reviews.equal)
         for distance, j, _ in found
     ]
-    assert_rows(lsh.minhash_similarity_estimates(spark, data.path), expected)
+    assert_rows(run(lsh.minhash_similarity_estimates, data), expected)
     for place, allowed in ((3, 0.2), (4, 0.14), (5, 0.1)):
         assert sum(abs(row[place] - row[2]) for row in expected) <= allowed * len(expected)

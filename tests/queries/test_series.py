@@ -9,7 +9,7 @@ import pytest
 
 from termwarp.queries import series as queries
 from tests.plain import series, sets
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows
 
 
 def first_series(data):
@@ -54,7 +54,7 @@ def shapes(data):
     return {i: (sets.vote([(labels[j],) for j, _ in top]), *top[0]) for i, top in found.items()}
 
 
-def test_parse_series(spark, data):
+def test_parse_series(run, data):
     def described(points):
         if points is None:
             return "invalid", None, None
@@ -65,15 +65,15 @@ def test_parse_series(spark, data):
         for i, *sides in data.pairs
         for side, points in zip("ab", sides)
     ]
-    assert sorted(rows_of(queries.parse_series(spark, data.path))) == sorted(expected)
+    assert sorted(run(queries.parse_series, data)) == sorted(expected)
 
 
-def test_score_series_pairs_is_exact_to_the_last_bit(spark, data):
-    rows = rows_of(queries.score_series_pairs(spark, data.path))
+def test_score_series_pairs_is_exact_to_the_last_bit(run, data):
+    rows = run(queries.score_series_pairs, data)
     assert sorted(rows) == sorted(data.distances.items())
 
 
-def test_pointwise_cost_profile(spark, data):
+def test_pointwise_cost_profile(run, data):
     expected = []
     for pair, a, b in data.pairs:
         for i, x in enumerate(a if a and b else [], 1):
@@ -81,20 +81,20 @@ def test_pointwise_cost_profile(spark, data):
             least = min(costs)
             j = next(j for j, cost in enumerate(costs, 1) if cost - least <= 1e-9)
             expected.append((pair, i, j, least, sum(costs) / len(b), max(costs)))
-    assert_rows(queries.pointwise_cost_profile(spark, data.path), expected)
+    assert_rows(run(queries.pointwise_cost_profile, data), expected)
 
 
-def test_dtw_alignment(spark, data):
+def test_dtw_alignment(run, data):
     expected = [
         (pair, step, i, j, abs(a[i - 1] - b[j - 1]))
         for pair, a, b in data.pairs
         if a and b
         for step, (i, j) in enumerate(series.path(a, b), 1)
     ]
-    assert_rows(queries.dtw_alignment(spark, data.path), expected)
+    assert_rows(run(queries.dtw_alignment, data), expected)
 
 
-def test_dtw_banded(spark, data):
+def test_dtw_banded(run, data):
     def banded(a, b):
         if a is None or b is None:
             return None, None
@@ -102,11 +102,11 @@ def test_dtw_banded(spark, data):
         return radius, series.distance(a, b, radius)
 
     expected = [(pair, *banded(a, b)) for pair, a, b in data.pairs]
-    assert_rows(queries.dtw_banded(spark, data.path), expected)
+    assert_rows(run(queries.dtw_banded, data), expected)
 
 
-def test_dtw_approximate(spark, data):
-    estimates = dict(rows_of(queries.dtw_approximate(spark, data.path)))
+def test_dtw_approximate(run, data):
+    estimates = dict(run(queries.dtw_approximate, data))
     assert estimates.keys() == data.distances.keys()
     for pair, distance in data.distances.items():
         if distance is None:
@@ -115,9 +115,9 @@ def test_dtw_approximate(spark, data):
             assert distance <= estimates[pair] <= 1.1 * distance
 
 
-def test_dtw_distance_quantiles(spark, data):
+def test_dtw_distance_quantiles(run, data):
     finite = sorted(d for d in data.distances.values() if d is not None and d < math.inf)
-    rows = sorted(rows_of(queries.dtw_distance_quantiles(spark, data.path)))
+    rows = sorted(run(queries.dtw_distance_quantiles, data))
     assert [row[0] for row in rows] == [1, 5, 25, 50, 75, 95, 99] * bool(finite)
     for percent, pairs, distance in rows:
         assert pairs == len(finite)
@@ -125,27 +125,27 @@ def test_dtw_distance_quantiles(spark, data):
         assert min(abs(place - pairs * percent / 100) for place in places) <= 1 + 0.005 * pairs
 
 
-def test_dtw_nearest_series(spark, data):
+def test_dtw_nearest_series(run, data):
     expected = []
     for own, points in first_series(data).items():
         others = {i: b for i, _, b in data.pairs if b and i != own}
         expected += [(own, rank, *hit) for rank, hit in enumerate(ranked(points, others)[:3], 1)]
-    assert_rows(queries.dtw_nearest_series(spark, data.path), expected)
+    assert_rows(run(queries.dtw_nearest_series, data), expected)
 
 
-def test_dtw_similarity_join(spark, data):
-    assert_rows(queries.dtw_similarity_join(spark, data.path), close_pairs(data))
+def test_dtw_similarity_join(run, data):
+    assert_rows(run(queries.dtw_similarity_join, data), close_pairs(data))
 
 
-def test_dtw_series_groups(spark, data):
+def test_dtw_series_groups(run, data):
     groups = series.groups(first_series(data), [pair[:2] for pair in close_pairs(data)])
     expected = [(i, min(group), len(group)) for i, group in groups.items()]
-    assert_rows(queries.dtw_series_groups(spark, data.path), expected)
+    assert_rows(run(queries.dtw_series_groups, data), expected)
 
 
-def test_classify_series(spark, data):
+def test_classify_series(run, data):
     expected = [(i, *shapes(data).get(i, [None] * 3)) for i, *_ in data.pairs]
-    assert_rows(queries.classify_series(spark, data.path), expected)
+    assert_rows(run(queries.classify_series, data), expected)
 
 
 def test_no_shapes_without_templates(spark, untrained):
@@ -154,9 +154,9 @@ def test_no_shapes_without_templates(spark, untrained):
     assert_rows(queries.series_barycenters(spark, untrained.path), [])
 
 
-def test_series_barycenters(spark, data):
+def test_series_barycenters(run, data):
     (points, labels), everything = templates(data), standardized(data)
-    rows = rows_of(queries.series_barycenters(spark, data.path))
+    rows = run(queries.series_barycenters, data)
     assert sorted(row[0] for row in rows) == sorted({found[0] for found in shapes(data).values()})
     for shape, count, template, template_total, average, total in rows:
         members = [everything[i] for i, found in shapes(data).items() if found[0] == shape]
@@ -176,9 +176,9 @@ def test_series_barycenters(spark, data):
         assert total - series.distances(moved, members).sum() <= 0.02 * template_total + 1e-9
 
 
-def test_cluster_series_medoids(spark, data):
+def test_cluster_series_medoids(run, data):
     everything = standardized(data)
-    rows = rows_of(queries.cluster_series_medoids(spark, data.path))
+    rows = run(queries.cluster_series_medoids, data)
     medoids = {medoid: everything[medoid] for _, medoid, _ in rows}
     assert len(medoids) == (6 if everything else 0)
     assert_rows(rows, [(i, *ranked(points, medoids)[0]) for i, points in everything.items()])
@@ -191,7 +191,7 @@ def test_cluster_series_medoids(spark, data):
     assert best >= 0.95 * sum(distance for *_, distance in rows)
 
 
-def test_event_series_dtw(spark, data):
+def test_event_series_dtw(run, data):
     readings = defaultdict(lambda: {"view": [], "click": []})
     for row in data.rows("events"):
         reading = row["ts"], row["event_id"], row["value"]
@@ -202,4 +202,4 @@ def test_event_series_dtw(spark, data):
     for user, kinds in readings.items():
         views, clicks = ([value for *_, value in sorted(found)] for found in kinds.values())
         expected.append((user, len(views), len(clicks), series.distance(views, clicks)))
-    assert_rows(queries.event_series_dtw(spark, data.path), expected)
+    assert_rows(run(queries.event_series_dtw, data), expected)
