@@ -10,7 +10,7 @@ from typing import get_args, get_type_hints
 
 from pyspark.sql.streaming import StreamingQuery
 
-from termwarp.jobs import classification, loading, models, profiles, series, upkeep
+from termwarp.jobs import classification, loading, models, prediction, profiles, series, upkeep
 from termwarp.session import build_session
 from termwarp.streaming.classification import (
     classify_news_stream,
@@ -32,6 +32,7 @@ JOBS = (
     models.build_review_index,
     models.fit_news_bayes,
     models.fit_sentiment_logistic,
+    prediction.predict,
     models.cluster_news,
     upkeep.store_articles,
     upkeep.merge_edits,

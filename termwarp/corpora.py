@@ -71,3 +71,4 @@ REVIEWS = Corpus(
     prediction_header="sentiment",
     class_names=("negative", "positive"),
 )
+CORPORA = {"news": NEWS, "reviews": REVIEWS}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,14 @@ def class_profiles(
     output_path: str,
     stop_words_path: str | None = None,
     terms: int = CLOUD_SIZE,
+    separator: str = NEWS.separator,
 ) -> None:
-    """Write the weighted words and phrases of each news class as CSV, ready for drawing."""
-    articles = NEWS.labelled(read_corpus(spark, train_path, NEWS, labelled=True))
+    """Write the weighted words and phrases of each news class as CSV, ready for drawing.
+
+    The separator goes between title and body.
+    """
+    corpus = replace(NEWS, separator=separator)
+    articles = corpus.labelled(read_corpus(spark, train_path, corpus, labelled=True))
     stop_words = read_stop_words(spark, stop_words_path) | CLOUD_STOP_WORDS
     profiles = ClassWords(spread(articles), stop_words).profiles(terms)
     named = profiles.select(

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from termwarp.operators.series_pairs import distances, parse_pairs
-from termwarp.plans.staging import spread, stage
+from termwarp.plans.staging import spread
 from termwarp.sources.inputs import read_series_pairs
 from termwarp.sources.outputs import write_distances, write_report
 
@@ -14,7 +13,7 @@ from termwarp.sources.outputs import write_distances, write_report
 def score_series_pairs(spark: SparkSession, pairs_path: str, output_path: str) -> dict:
     """Write the warping distance of every pair as CSV; an invalid pair gets an empty one."""
     pairs = parse_pairs(spread(read_series_pairs(spark, pairs_path)))
-    scored = stage(distances(pairs), invalid=F.count_if(F.col("distance").isNull()))
+    scored = distances(pairs)
     report = {"pairs": scored.rows, "invalid_pairs": scored.facts["invalid"]}
     write_distances(scored, output_path)
     write_report(spark, output_path, report)

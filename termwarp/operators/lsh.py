@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwarp.functions.common import total
@@ -33,25 +33,14 @@ def bucket_sizes(bands: DataFrame) -> DataFrame:
 
 
 def _under_buckets(sets: DataFrame) -> DataFrame:
-    return sets.select("*", F.explode_outer("buckets").alias("key"))
+    return sets.withColumn("key", F.explode("buckets")).drop("buckets")
 
 
-def _agreements(banding: Banding) -> list[str]:
-    return [f"left_buckets[{band}] = right_buckets[{band}]" for band in range(banding.bands)]
-
-
-def _is_first_meeting(banding: Banding) -> Column:
-    """True in the first band that a pair shares, so it counts once without another shuffle."""
-    cases = (f"WHEN {test} THEN left_buckets[{at}]" for at, test in enumerate(_agreements(banding)))
-    return F.expr(f"key = CASE {' '.join(cases)} END")
-
-
-def candidate_pairs(queries: DataFrame, examples: DataFrame, banding: Banding) -> DataFrame:
+def candidate_pairs(queries: DataFrame, examples: DataFrame) -> DataFrame:
     """All pairs that share a bucket, with the agreeing ``bands`` and the exact ``similarity``."""
     sets = SetPairs(queries, examples, ["codes", "buckets"])
-    met = sets.sharing_a_key(_under_buckets).where(_is_first_meeting(banding))
-    bands = " + ".join(f"int({test})" for test in _agreements(banding))
-    pairs = sets.with_overlap(met.selectExpr("left_id", "right_id", f"{bands} AS bands"))
+    met = sets.sharing_a_key(_under_buckets).groupBy("left_id", "right_id")
+    pairs = sets.with_overlap(met.agg(F.count("*").cast("int").alias("bands")))
     return sets.expand(pairs, "bands", similarity().alias("similarity"))
 
 
@@ -88,16 +77,14 @@ def candidate_counts(
     )
 
 
-def similar_candidates(
-    left: DataFrame, right: DataFrame, banding: Banding, threshold: float
-) -> DataFrame:
+def similar_candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """The candidate pairs of non-empty sets whose exact ``similarity`` reaches ``threshold``.
 
-    No pair is wrong; ``banding`` decides how many are missed (see ``Banding.for_recall``).
+    No pair is wrong; the banding decides how many are missed (see ``Banding.for_recall``).
     """
     least, has_terms = Threshold.of(threshold), F.size("codes") > 0
     sets = SetPairs(left.where(has_terms), right.where(has_terms), ["codes", "buckets"])
     met = sets.sharing_a_key(lambda side: _under_buckets(with_sketch(side)))
-    candidates = met.where(least.sketches_allow() & _is_first_meeting(banding))
-    pairs = sets.with_overlap(candidates.select("left_id", "right_id"))
+    candidates = met.where(least.sketches_allow()).select("left_id", "right_id").distinct()
+    pairs = sets.with_overlap(candidates)
     return sets.expand(pairs.where(least.is_reached()), similarity().alias("similarity"))

@@ -70,11 +70,13 @@ class NeighborSearch:
             raise ValueError("approximate search needs examples with buckets, and no 'within'")
         copies, examples = self._group_with_examples(queries)
         probes = copies.distinct
-        by_bucket = (
+        asked, offered = (
             rows.withColumn("bucket", F.explode("buckets")).drop("buckets")
             for rows in (probes.frame, examples)
         )
-        found = self._nearest(self._bucket_tiles(*by_bucket, ["bucket"]))
+        if fits_broadcast(probes.facts["bytes"]):
+            offered = offered.join(F.broadcast(asked.select("bucket")), "bucket", "left_semi")
+        found = self._nearest(self._bucket_tiles(asked, offered, ["bucket"]))
         served = stage(found.where(F.size("neighbors") == self.k))
         results = served.frame.withColumn("used_lsh", F.lit(True))
         if served.rows < probes.rows:

@@ -1,28 +1,17 @@
-"""Warping distances between series that arrive as one row per reading.
-
-A key with a moderate number of readings is gathered into two arrays. Longer series are never held
-whole: they are cut into chunks, and their cost table into blocks that are solved in parallel, one
-anti-diagonal of blocks after the other. Only the edges of the blocks pass between the steps.
-"""
+"""Warping distances between series that arrive as one row per reading."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from math import inf
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwarp.functions.dtw import dtw_distance
-from termwarp.kernels.ragged import Ragged
-from termwarp.kernels.warping import warp_block
+from termwarp.operators.dtw_blocks import CHUNK_POINTS, blockwise_distances
 from termwarp.plans.joins import lookup, measure
 from termwarp.plans.ranking import with_position
-from termwarp.plans.staging import checkpoint, cores, stage
-
-CHUNK_POINTS = 16_384
 
 
 def logged_distances(
@@ -30,29 +19,28 @@ def logged_distances(
 ) -> DataFrame:
     """Per ``key``: the lengths ``n_a`` and ``n_b`` of its two series and their ``distance``.
 
-    Readings have ``key``, the flag ``is_a``, a finite ``value`` and the columns of ``order``.
+    Readings have ``key``, the flag ``is_a``, a finite ``value`` and the columns of ``order``. They
+    are counted first. Series of up to ``chunk`` points are gathered into arrays, and longer ones
+    are never held whole.
     """
-    lengths = F.count_if("is_a").alias("n_a"), F.count_if(~F.col("is_a")).alias("n_b")
+    is_a = F.col("is_a")
+    lengths = F.count_if(is_a).alias("n_a"), F.count_if(~is_a).alias("n_b")
     long = measure(readings.groupBy("key").agg(*lengths).where(F.greatest("n_a", "n_b") > chunk))
 
-    def with_keys(keys: DataFrame, how: str) -> DataFrame:
+    def by_keys(keys: DataFrame, how: str) -> DataFrame:
         return lookup(readings, keys.select("key"), ["key"], how, long.facts["bytes"])
 
-    def series(is_side: Column) -> Column:
-        return _in_order(order, is_side)
-
     gathered = (
-        (with_keys(long.frame, "left_anti") if long.rows else readings)
+        (by_keys(long.frame, "left_anti") if long.rows else readings)
         .groupBy("key")
-        .agg(*lengths, series(F.col("is_a")).alias("a"), series(~F.col("is_a")).alias("b"))
+        .agg(*lengths, _in_order(order, is_a).alias("a"), _in_order(order, ~is_a).alias("b"))
         .select("key", "n_a", "n_b", dtw_distance("a", "b").alias("distance"))
     )
     if not long.rows:
         return gathered
-    two_sided = long.frame.where(F.least("n_a", "n_b") > 0)
-    chunks = _cut_into_chunks(with_keys(two_sided, "left_semi"), order, chunk)
-    solved = long.frame.join(_solve_blocks(two_sided, chunks, chunk), "key", "left")
-    return gathered.unionByName(solved.fillna({"distance": float("inf")}))
+    two_sided = by_keys(long.frame.where(F.least("n_a", "n_b") > 0), "left_semi")
+    solved = blockwise_distances(_cut_into_chunks(two_sided, order, chunk))
+    return gathered.unionByName(long.frame.join(solved, "key", "left").fillna({"distance": inf}))
 
 
 def _in_order(order: Sequence[str], is_wanted: Column) -> Column:
@@ -64,72 +52,8 @@ def _in_order(order: Sequence[str], is_wanted: Column) -> Column:
 def _cut_into_chunks(readings: DataFrame, order: Sequence[str], chunk: int) -> DataFrame:
     numbered = with_position(readings, ["key", "is_a", *order], "position")
     starts = numbered.groupBy("key", "is_a").agg(F.min("position").alias("start"))
-    index = F.expr(f"(position - start) div {chunk}").alias("index")
-    return checkpoint(
+    return (
         lookup(numbered, starts, ["key", "is_a"])
-        .groupBy("key", "is_a", index)
+        .groupBy("key", "is_a", F.expr(f"(position - start) div {chunk}").alias("index"))
         .agg(_in_order(["position"], F.lit(True)).alias("points"))
     )
-
-
-def _solve_blocks(lengths: DataFrame, chunks: DataFrame, chunk: int) -> DataFrame:
-    """``key`` and ``distance``, from sweeping each cost table's blocks."""
-    a = chunks.where(F.col("is_a")).select("key", "index", "points").toDF("key", "row", "a")
-    b = chunks.where(~F.col("is_a")).select("key", "index", "points").toDF("key", "column", "b")
-    solve = F.arrow_udf(_block_edges, "struct<bottom: array<double>, right: array<double>>")
-    ready = lengths.select(
-        "key",
-        F.ceil(F.col("n_a") / chunk).alias("rows"),
-        F.ceil(F.col("n_b") / chunk).alias("columns"),
-        F.inline(F.array(_block(F.lit(0), F.lit(0)))),
-    )
-    is_last = (F.col("row") == F.col("rows") - 1) & (F.col("column") == F.col("columns") - 1)
-    finished, tasks = [], cores(chunks)
-    while True:
-        blocks = ready.join(a.hint("merge"), ["key", "row"])
-        blocks = blocks.join(b.hint("merge"), ["key", "column"])
-        task = (F.pmod(F.xxhash64("key"), F.lit(tasks)) + F.col("row")) % tasks
-        solved = stage(
-            blocks.repartitionById(tasks, task.cast("int"))
-            .withColumn("edges", solve("a", "b", "top", "left"))
-            .drop("a", "b", "top", "left"),
-            last=F.count_if(is_last),
-        )
-        is_done = solved.facts["last"] == solved.rows
-        if solved.facts["last"] or is_done:
-            distance = F.element_at("edges.bottom", -1).alias("distance")
-            finished.append(solved.frame.where(is_last).select("key", distance))
-        if is_done:
-            return reduce(DataFrame.union, finished)
-        ready, tasks = _next_blocks(solved.frame), max(cores(chunks), solved.rows)
-
-
-def _block(row: Column, column: Column, **known: Column) -> Column:
-    """A block's place and those of its edges ``top`` and ``left`` that are known."""
-    unknown = F.lit(None).cast("array<double>")
-    edges = (known.get(name, unknown).alias(name) for name in ("top", "left"))
-    return F.struct(row.cast("long").alias("row"), column.cast("long").alias("column"), *edges)
-
-
-def _next_blocks(solved: DataFrame) -> DataFrame:
-    """Hand each solved block's edges to the blocks below and beside it."""
-    below = _block(F.col("row") + 1, F.col("column"), top=F.col("edges.bottom"))
-    beside = _block(F.col("row"), F.col("column") + 1, left=F.col("edges.right"))
-    return (
-        solved.select("key", "rows", "columns", F.inline(F.array(below, beside)))
-        .where((F.col("row") < F.col("rows")) & (F.col("column") < F.col("columns")))
-        .groupBy("key", "rows", "columns", "row", "column")
-        .agg(*(F.first(edge, ignorenulls=True).alias(edge) for edge in ("top", "left")))
-    )
-
-
-def _block_edges(a: pa.Array, b: pa.Array, top: pa.Array, left: pa.Array) -> pa.Array:
-    """A missing edge is the table's border, which is infinite but for its first corner."""
-    columns, edges = [Ragged.of(column) for column in (a, b, top, left)], []
-    for block in range(len(a)):
-        x, y, above, before = (column.row(block) for column in columns)
-        corner = np.inf if len(above) or len(before) else 0.0
-        above = above if len(above) else np.append(corner, np.full(len(y), np.inf))
-        before = before if len(before) else np.append(corner, np.full(len(x), np.inf))
-        edges.append(dict(zip(("bottom", "right"), warp_block(x, y, above, before))))
-    return pa.array(edges)

@@ -1,7 +1,9 @@
-"""Work on given pairs of series. Each row is handled where it lies, without a shuffle."""
+"""Work on given pairs of series. A row is handled where it lies, without a shuffle."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from termwarp.functions.dtw import (
     dtw_path,
 )
 from termwarp.functions.series import parse_points, series_status
-from termwarp.plans.staging import computed_once
+from termwarp.operators.dtw_blocks import CHUNK_POINTS, blockwise_distances
+from termwarp.plans.staging import Staged, computed_once, stage
 
 QUANTILE_ACCURACY = 10_000
 
@@ -40,9 +43,24 @@ def describe_sides(parsed: DataFrame) -> DataFrame:
     )
 
 
-def distances(parsed: DataFrame) -> DataFrame:
-    """``id`` and exact warping ``distance`` of every pair."""
-    return parsed.select("id", dtw_distance("a", "b").alias("distance"))
+def distances(parsed: DataFrame, chunk: int = CHUNK_POINTS) -> Staged:
+    """``id`` and exact warping ``distance`` of every pair; the fact ``invalid`` counts the nulls.
+
+    A pair with more than ``chunk`` points on both sides would hold up its task. Such pairs are
+    left out of the first pass and solved block by block.
+    """
+    is_long = F.expr(f"(array_size(a) > {chunk} AND array_size(b) > {chunk}) IS TRUE")
+    distance = dtw_distance(F.when(~is_long, F.col("a")), "b").alias("distance")
+    invalid = F.count_if(F.col("distance").isNull())
+    flagged = parsed.select("id", distance, is_long.alias("is_long"))
+    first = stage(flagged, invalid=invalid, long=F.count_if("is_long"))
+    scored = first.frame.where("NOT is_long").drop("is_long")
+    if not first.facts["long"]:
+        return replace(first, frame=scored)
+    pieces = f"transform(sequence(1, size(whole), {chunk}), at -> slice(whole, at, {chunk}))"
+    sides = parsed.where(is_long).selectExpr("id", "stack(2, true, a, false, b) AS (is_a, whole)")
+    chunks = sides.selectExpr("id AS key", "is_a", f"posexplode({pieces}) AS (index, points)")
+    return stage(scored.union(blockwise_distances(chunks)), invalid=invalid)
 
 
 def banded_distances(parsed: DataFrame, percent: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwarp.corpora import NEWS, REVIEWS
+from termwarp.corpora import CORPORA
 from termwarp.jobs.loading import load_deliveries, read_loaded
 from termwarp.operators.series_pairs import parse_pairs
 from termwarp.operators.validation import corpus_faults, series_faults
@@ -40,7 +40,7 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each input table fail each check, to be read before a long run."""
     tables = Tables(spark, data_dir)
     faults = {"series_pairs": series_faults(parse_pairs(tables["series_pairs"]))}
-    for prefix, corpus in (("news", NEWS), ("reviews", REVIEWS)):
+    for prefix, corpus in CORPORA.items():
         for name in (f"{prefix}_train", f"{prefix}_test"):
             faults[name] = corpus_faults(tables[name], corpus)
     named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in faults.items())

@@ -80,7 +80,7 @@ def dtw_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
 def dtw_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the pair distances, for choosing a threshold."""
     scored = series_pairs.distances(_parsed(spark, data_dir))
-    return series_pairs.distance_quantiles(scored, PERCENTILES)
+    return series_pairs.distance_quantiles(scored.frame, PERCENTILES)
 
 
 def dtw_nearest_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,10 +78,21 @@ def test_classify_sentiment_reports_answers_from_candidates(command, tmp_path):
     assert json.loads((output / "_report.json").read_text())["answered_from_candidates"] == 1
 
 
+@pytest.mark.parametrize("job", ["fit-news-model", "fit-news-bayes"])
+def test_a_saved_model_predicts(command, tmp_path, capsys, job):
+    articles = [("Films ", "actors sing", 0), ("Chips ", "phones compute", 1)] * 15
+    train = write_csv(tmp_path / "train.csv", ["Title", "Content", "Target"], articles)
+    unseen = [(1, "A phone", None), (2, None, "Singing actor")]
+    test = write_csv(tmp_path / "test.csv", ["Id", "Title", "Content"], unseen)
+    command(job, train, tmp_path / "model", "--min-df=2")
+    command("predict", capsys.readouterr().out.strip(), "news", test, tmp_path / "out")
+    assert read_output(tmp_path / "out") == (["Id", "Predicted"], [["1", "1"], ["2", "0"]])
+
+
 def test_class_profiles_with_the_default_stop_list(command, tmp_path):
-    articles = [("The film ", "films said so", 0), ("NA", None, 3), ("x", "y", "unknown")]
+    articles = [("The film", "films said so", 0), ("NA", None, 3), ("x", "y", "unknown")]
     train = write_csv(tmp_path / "train.csv", ["Title", "Content", "Target"], articles)
-    command("class-profiles", train, tmp_path / "out")
+    command("class-profiles", train, tmp_path / "out", "--separator", " ")
     expected = [(0, "entertainment", "film", 2, 1.0, 1), (3, "health", "NA", 1, 1.0, 1)]
     assert read_output(tmp_path / "out")[1] == as_text(expected)
 

@@ -11,7 +11,9 @@ import pytest
 from termwarp.learning import templates
 from termwarp.operators import components, neighbors, series_search, set_join
 from termwarp.operators.series_log import logged_distances
+from termwarp.operators.series_pairs import distances, parse_pairs
 from termwarp.plans import copies, joins, tiling
+from termwarp.sources.tables import read_table
 from tests.plain import series
 from tests.queries import (
     test_features,
@@ -67,7 +69,13 @@ def test_same_result(spark, awkward, check):
     check(lambda query, data: rows_of(query(spark, data.path)), awkward)
 
 
-def test_long_series_are_solved_block_by_block(spark):
+def test_long_pairs_are_solved_block_by_block(spark, awkward):
+    scored = distances(parse_pairs(read_table(spark, awkward.path, "series_pairs")), chunk=10)
+    assert sorted(rows_of(scored.frame)) == sorted(awkward.distances.items())
+    assert scored.facts["invalid"] == list(awkward.distances.values()).count(None)
+
+
+def test_long_logged_series_are_solved_block_by_block(spark):
     rng = random.Random(2)
     lengths = {0: (21, 14), 1: (8, 3), 2: (1, 16), 3: (9, 0), 4: (7, 7)}
     values = {key: [[rng.random() for _ in range(n)] for n in two] for key, two in lengths.items()}
