@@ -82,8 +82,11 @@ def drop_short_tokens(tokens: Column | str, min_length: int = 3) -> Column:
 
 
 def _not_among(name: str, words: Collection[str]) -> str:
-    """One SQL text, since ``Column.isin`` calls the JVM once per word. Hex needs no quoting."""
-    listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in sorted(words))
+    """One SQL text, since ``Column.isin`` calls the JVM once per word. Hex needs no escaping."""
+    listed = ", ".join(
+        f"'{word}'" if word.isalnum() else f"string(X'{word.encode().hex()}')"
+        for word in sorted(words)
+    )
     return f"{name} NOT IN ({listed})" if words else f"{name} IS NOT NULL"
 
 

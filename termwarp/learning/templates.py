@@ -14,7 +14,7 @@ from termwarp.plans.ranking import top_per_group
 
 BROADCAST_TEMPLATES = 256
 # Matched values are binned at this share of their mean cost before their median is taken.
-MEDIAN_RESOLUTION = 0.002
+MEDIAN_RESOLUTION = 0.01
 
 
 def classify_by_templates(series: DataFrame, templates: DataFrame, k: int = 3) -> DataFrame:
@@ -64,11 +64,11 @@ def barycenters(members: DataFrame, templates: DataFrame, tolerance: float = 0.0
     while state.facts["unsettled"]:
         trials = state.frame.where(F.col("trial").isNotNull()).select("label", "trial", "bin")
         steps = _median_step(lookup(members, trials, ["label"], size=state.facts["bytes"]))
-        gain = F.col("total") - F.col("trial_total")
-        is_better = gain > tolerance * F.col("template_total")
+        reached = F.col("trial_total")
+        is_better = F.col("total") - reached > tolerance * F.col("template_total")
         updates = {
             "points": F.when(is_better, F.col("trial")).otherwise(F.col("points")),
-            "total": F.when(is_better, F.col("trial_total")).otherwise(F.col("total")),
+            "total": F.when(is_better, reached).otherwise(F.col("total")),
             "trial": F.when(is_better, F.col("next")),
         }
         updated = state.frame.join(steps, "label", "left").withColumns(updates)
@@ -112,8 +112,12 @@ def _median_step(paired: DataFrame) -> DataFrame:
     )
     matched = F.rint(F.element_at("member", F.col("j")) / F.col("bin")) * F.col("bin")
     once_per_member = F.when(F.col("i") + F.col("j") == 2, F.col("distance"))
-    positions = cells.groupBy("label", "i").agg(
-        F.median(matched).alias("point"), stable_sum(once_per_member).alias("trial_total")
+    bins = cells.groupBy("label", "i", matched.alias("matched")).agg(
+        F.count("*").alias("times"), stable_sum(once_per_member).alias("trial_total")
+    )
+    positions = bins.groupBy("label", "i").agg(
+        F.percentile("matched", 0.5, F.col("times")).alias("point"),
+        stable_sum(F.col("trial_total")).alias("trial_total"),
     )
     return positions.groupBy("label").agg(
         F.max("trial_total").alias("trial_total"),

@@ -9,7 +9,7 @@ from termwarp.corpora import NEWS
 from termwarp.functions.common import total
 from termwarp.operators.cleaning import Cleaner
 from termwarp.operators.vocabulary import TermRule, Vocabulary, term_uses
-from termwarp.plans.joins import lookup
+from termwarp.plans.joins import broadcast_if_small, measure
 from termwarp.plans.ranking import top_per_group
 from termwarp.plans.staging import checkpoint, spread, stage
 from termwarp.sources.store import ChangeLog
@@ -36,8 +36,8 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 def _merge_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Articles that were never edited pass through without entering the ranking's shuffle."""
     is_original = F.col("edit_id").isNull()
-    edited_ids = changes.select("id").distinct()
-    untouched = lookup(stored.where(is_original), edited_ids, ["id"], "left_anti")
+    edited_ids = broadcast_if_small(measure(changes.select("id")))
+    untouched = stored.where(is_original).join(edited_ids, "id", "left_anti")
     return untouched.unionByName(latest_versions(stored.where(~is_original).unionByName(changes)))
 
 
@@ -77,7 +77,7 @@ def update_term_counts(
 ) -> Vocabulary:
     """Bring counts of all terms of ``articles`` up to date, cleaning only the edited articles."""
     winners = checkpoint(latest_versions(as_versions(edits)))
-    replaced = lookup(articles, winners.select("id"), ["id"], "left_semi")
+    replaced = articles.join(broadcast_if_small(measure(winners.select("id"))), "id", "left_semi")
     leaving = NEWS.labelled(replaced, F.lit(-1).alias("sign"))
     entering = NEWS.labelled(winners.where(~F.col("removed")), F.lit(1).alias("sign"))
     bags = stage(cleaner.bags(spread(leaving.unionByName(entering))), growth=total("sign"))

@@ -1,8 +1,11 @@
 """The k nearest term sets by Jaccard distance, exactly or among LSH candidates.
 
-Equal queries are searched once. A few of them are sent to where the examples lie. Otherwise both
-sides meet in tiles of bounded size, and of equal examples only the first k take part. A tile
+Equal queries are searched once. If they are few, they are sent to where the examples lie. If not,
+both sides meet in tiles of bounded size, and of equal examples only the first k take part. A tile
 returns at most k matches per query and a grouped top-k merges them, so pairs are never rows.
+
+A join on terms would not save the exact search any work: the k-th neighbour of a text is usually so
+distant that even the best prefix filter keeps half of all pairs, each at many times the cost.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from termwarp.functions.voting import majority, tally
 from termwarp.kernels.overlap import overlap_strips
 from termwarp.kernels.ragged import Ragged
 from termwarp.plans.copies import Copies, first_copies
-from termwarp.plans.joins import fits_broadcast, lookup
+from termwarp.plans.joins import broadcast_if_small, fits_broadcast, measure
 from termwarp.plans.staging import Staged, concurrently, stage
 from termwarp.plans.tiling import Scan, Side, Tiles, tile_all, tile_buckets
 
@@ -77,11 +80,10 @@ class NeighborSearch:
         if fits_broadcast(probes.facts["bytes"]):
             offered = offered.join(F.broadcast(asked.select("bucket")), "bucket", "left_semi")
         found = self._nearest(self._bucket_tiles(asked, offered, ["bucket"]))
-        served = stage(found.where(F.size("neighbors") == self.k))
+        served = measure(found.where(F.size("neighbors") == self.k))
         results = served.frame.withColumn("used_lsh", F.lit(True))
         if served.rows < probes.rows:
-            done = served.frame.select("digest")
-            rest = lookup(probes.frame, done, ["digest"], "left_anti", probes.facts["bytes"])
+            rest = probes.frame.join(broadcast_if_small(served), "digest", "left_anti")
             tiles = self.all_tiles(replace(probes, frame=rest, rows=probes.rows - served.rows))
             results = results.unionByName(self._nearest(tiles), allowMissingColumns=True)
         return self._answer(copies, results).fillna({"used_lsh": False})

@@ -23,6 +23,8 @@ CLOUD_STOP_WORDS = frozenset(
 CLOUD_SIZE = 200
 PHRASE_THRESHOLD = 30
 LEAST_PROBABILITY = 1e-10
+# Sketches are merged in two steps, so that no task takes one from every partition.
+SKETCH_SHARDS = 256
 
 
 def _without_stop_words(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -201,11 +203,14 @@ def frequent_words(
     ``estimate`` is off by less than a quarter of ``share``.
     """
     reported, tracked = round(2 / share), round(20 / share)
-    sketch = F.call_function("approx_top_k", F.col("word"), F.lit(reported), F.lit(tracked))
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top"
     return (
         lower_case_words(documents, ["label"], stop_words)
+        .withColumn("shard", F.spark_partition_id() % SKETCH_SHARDS)
+        .groupBy("label", "shard")
+        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.expr("count(*) AS n"))
         .groupBy("label")
-        .agg(sketch.alias("top"), F.count("*").alias("class_total"))
+        .agg(F.expr(merged), F.sum("n").alias("class_total"))
         .select("label", F.inline("top").alias("word", "estimate"), "class_total")
         .where(F.col("estimate") >= 0.75 * share * F.col("class_total"))
     )

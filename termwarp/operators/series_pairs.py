@@ -16,9 +16,10 @@ from termwarp.functions.dtw import (
 )
 from termwarp.functions.series import parse_points, series_status
 from termwarp.operators.dtw_blocks import CHUNK_POINTS, blockwise_distances
-from termwarp.plans.staging import Staged, computed_once, stage
+from termwarp.plans.staging import Staged, computed_once, cores, stage
 
-QUANTILE_ACCURACY = 10_000
+# A percentile's rank is off by at most one part in this many.
+QUANTILE_ACCURACY = 2_000
 
 
 def parse_pairs(pairs: DataFrame) -> DataFrame:
@@ -85,10 +86,10 @@ def cost_profiles(parsed: DataFrame) -> DataFrame:
 
 
 def distance_quantiles(scored: DataFrame, percents: list[int]) -> DataFrame:
-    """Percentiles of the finite distances from a mergeable sketch, and the number of ``pairs``."""
+    """Percentiles of the finite distances from one sketch per core, and the number of ``pairs``."""
     finite = F.when(F.col("distance") < float("inf"), F.col("distance"))
     shares = [percent / 100 for percent in percents]
-    summary = scored.agg(
+    summary = scored.coalesce(cores(scored)).agg(
         F.count(finite).alias("pairs"),
         F.percentile_approx(finite, shares, QUANTILE_ACCURACY).alias("distances"),
     )

@@ -35,7 +35,7 @@ from termwarp.kernels.ragged import Ragged, first_per_row
 from termwarp.kernels.warping import TIE_DECIMALS
 from termwarp.operators.components import connected_components
 from termwarp.plans.copies import Copies, first_copies
-from termwarp.plans.joins import lookup
+from termwarp.plans.joins import broadcast_if_small, lookup, measure
 from termwarp.plans.ranking import top_per_group
 from termwarp.plans.staging import Staged, checkpoint, computed_once, concurrently, stage
 from termwarp.plans.tiling import Side, Tiles, tile_buckets
@@ -63,8 +63,8 @@ class Zones:
         """What :meth:`of` needs to have been measured on a collection."""
         shares = number_array(np.arange(MAX_ZONES) / MAX_ZONES, "double")
         return {
-            "means": F.percentile_approx(series_mean(F.col("points")), shares),
-            "usual_length": F.percentile_approx(F.size("points"), SHORT_SHARE),
+            "means": F.percentile_approx(series_mean(F.col("points")), shares, 2 * MAX_ZONES),
+            "usual_length": F.percentile_approx(F.size("points"), SHORT_SHARE, 2 * MAX_ZONES),
         }
 
     @classmethod
@@ -129,12 +129,12 @@ def nearest_series(queries: DataFrame, collection: DataFrame, k: int) -> DataFra
         return top_per_group(matches, ["digest"], [comparable(F.col("distance")), "id"], k)
 
     probes = copies.distinct.frame
-    near = checkpoint(best(search(probes.withColumn("limit", F.lit(inf)), zones.likeliest())))
-    limits = near.where(F.col("rank") == k).select("digest", F.col("distance").alias("limit"))
-    bounded = lookup(probes, limits, ["digest"], "left", copies.distinct.facts["bytes"])
+    near = measure(best(search(probes.withColumn("limit", F.lit(inf)), zones.likeliest())))
+    last = broadcast_if_small(near).where(F.col("rank") == k)
+    bounded = probes.join(last.select("digest", F.col("distance").alias("limit")), "digest", "left")
     other_zones = F.array_except(zones.within_limit(), zones.likeliest())
     far = search(checkpoint(bounded.fillna({"limit": inf})), other_zones)
-    ranked = best(near.drop("rank").unionByName(far))
+    ranked = best(near.frame.drop("rank").unionByName(far))
     entry = F.struct("rank", F.struct("distance", "id", "label").alias("match"))
     lists = ranked.groupBy("digest").agg(F.sort_array(F.collect_list(entry)).alias("neighbors"))
     found = copies.attach(lists).drop("points")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from termwarp.plans.staging import Staged, stage
+from termwarp.plans.staging import Staged, checkpoint, stage
 from termwarp.plans.tiling import Side, tile_buckets
 
 BROADCAST_BYTES = 64 << 20
@@ -45,6 +45,11 @@ def fits_broadcast(size: int) -> bool:
     return size <= BROADCAST_BYTES
 
 
+def broadcast_if_small(measured: Staged) -> DataFrame:
+    """A measured table, marked for a broadcast or a merge join. For keys without many repeats."""
+    return measured.frame.hint("broadcast" if fits_broadcast(measured.facts["bytes"]) else "merge")
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], block: int, how: str = "inner"
 ) -> DataFrame:
@@ -63,7 +68,7 @@ def lookup(
     how: str = "inner",
     size: int | None = None,
 ) -> DataFrame:
-    """Join a table with unique keys: by broadcast if it is small, and by a salted shuffle if not.
+    """Join a table by broadcast if it is small, and by :func:`salted_join` if not.
 
     The table is measured first, unless ``size``, a measured bound on its bytes, shows that it fits.
     """
@@ -72,4 +77,4 @@ def lookup(
         table, size = measured.frame, measured.facts["bytes"]
     if fits_broadcast(size):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, LOOKUP_BLOCK, how)
+    return salted_join(checkpoint(rows), table, keys, LOOKUP_BLOCK, how)

@@ -8,7 +8,7 @@ rows stays one tile. Any left and right row of a bucket meet exactly once.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 from math import ceil, sqrt
 
@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from termwarp.plans.staging import cores, stage
+from termwarp.plans.staging import Staged, cores, stage
 
 TILE, BUNDLE = "_tile", "_bundle"
 # At most this many bucket sizes, of three numbers each, are broadcast.
 BROADCAST_BUCKETS = 1_000_000
 BUNDLES_PER_TASK = 4
 MAX_TASKS = 200_000
+# A side that is copied more often than this is first spread over as many tasks as the copies need.
+MANY_COPIES = 16
 # What a row costs in each of its tiles, in compared pairs. A left row also brings back results.
 LEFT_ROW_COST, RIGHT_ROW_COST = 8_000, 2_000
 
@@ -107,15 +109,21 @@ def tile_all(left: Side, right: Side, left_rows: int, right_rows: int, block: in
         return ceil(grid[0] * grid[1] / slots) * tile
 
     fewest = (max(1, ceil(rows / block)) for rows in (left_rows, right_rows))
-    grid = min(product(*(range(n, n + min(slots, 256)) for n in fewest)), key=duration)
-    shape = "0L AS _bucket", f"{grid[0]}L AS _left_blocks", f"{grid[1]}L AS _right_blocks"
-    return _cut(left, right, lambda frame: frame.selectExpr("*", *shape), grid[0] * grid[1])
+    grids = product(*(range(blocks, blocks + min(slots, 256)) for blocks in fewest))
+    left_blocks, right_blocks = min(grids, key=duration)
+    shape = "0L AS _bucket", f"{left_blocks}L AS _left_blocks", f"{right_blocks}L AS _right_blocks"
+    return _cut(
+        _ready_to_copy(left, left_rows, left_rows * right_blocks, block),
+        _ready_to_copy(right, right_rows, right_rows * left_blocks, block),
+        lambda frame: frame.selectExpr("*", *shape),
+        left_blocks * right_blocks,
+    )
 
 
 def tile_buckets(
     left: Side, right: Side, keys: Sequence[str], block: int, keep_unmatched: bool = False
 ) -> Tiles:
-    """Tiles in which rows with equal ``keys`` meet. Both inputs are read twice.
+    """Tiles in which rows with equal ``keys`` meet. Both inputs are read more than once.
 
     A first pass counts the rows of each bucket. If the counts are few enough to broadcast, they
     also drop the rows without a partner before the shuffle. Otherwise only the counts of crowded
@@ -123,43 +131,56 @@ def tile_buckets(
     """
     if any(left.frame.schema[key].dataType != right.frame.schema[key].dataType for key in keys):
         raise TypeError(f"{list(keys)} must have the same types on both sides to hash alike")
-    bucket = F.xxhash64(*keys).alias("_bucket")
-    sizes = (
-        left.frame.select(bucket, F.expr("true AS is_left"))
-        .union(right.frame.select(bucket, F.lit(False)))
-        .groupBy("_bucket")
-        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
-        .where("lefts > 0" if keep_unmatched else "lefts > 0 AND rights > 0")
-    )
-    census = stage(
-        sizes, pairs=F.expr("sum(double(lefts) * rights)"), members=F.expr("sum(lefts + rights)")
-    )
-    pairs, members = census.facts["pairs"] or 0, census.facts["members"] or 0
+    bucket, slots = F.xxhash64(*keys).alias("_bucket"), cores(left.frame)
+    census = _count_buckets(left.frame.select(bucket), right.frame.select(bucket), keep_unmatched)
+    lefts, rights, pairs = (census.facts[name] or 0 for name in ("lefts", "rights", "pairs"))
 
-    slots, listed = cores(sizes), census.frame
+    # Blocks shrink, down to a sixteenth, until there are enough tiles for all cores.
     side = min(block, ceil(max(sqrt(pairs / (BUNDLES_PER_TASK * slots)), block / 16)))
-    is_complete = census.rows <= BROADCAST_BUCKETS
-    if not is_complete:
-        side = max(side, ceil(members / BROADCAST_BUCKETS))
-        listed = listed.where(f"greatest(lefts, rights) > {side}")
-        members = left.frame.count() + right.frame.count()
-    shapes = listed.selectExpr(
-        "_bucket",
-        f"ceil(lefts / {side}) AS _left_blocks",
-        f"greatest(ceil(rights / {side}), 1) AS _right_blocks",
-    )
+    listed, how = census.frame, "inner"
+    if census.rows > BROADCAST_BUCKETS:
+        side = max(side, ceil((lefts + rights) / BROADCAST_BUCKETS))
+        listed, how = listed.where(f"greatest(lefts, rights) > {side}"), "left"
+        lefts, rights = left.frame.count(), right.frame.count()
 
     def with_shape(frame: DataFrame) -> DataFrame:
-        keyed = frame.select("*", bucket)
-        if is_complete:
-            return keyed.join(F.broadcast(shapes), "_bucket")
-        shaped = keyed.join(F.broadcast(shapes), "_bucket", "left")
-        return shaped.fillna(1, ["_left_blocks", "_right_blocks"])
+        sizes = F.broadcast(listed.toDF("_bucket", "_lefts", "_rights"))
+        sized = frame.select("*", bucket).join(sizes, "_bucket", how)
+        return sized.selectExpr(
+            "* EXCEPT (_lefts, _rights)",
+            f"greatest(ceil(_lefts / {side}), 1) AS _left_blocks",
+            f"greatest(ceil(_rights / {side}), 1) AS _right_blocks",
+        )
 
     # A bundle holds about two full blocks. Much work is cut finer, so that no core is left idle.
-    by_memory = (members + 2 * pairs / side) / (2 * block)
+    by_memory = (lefts + rights + 2 * pairs / side) / (2 * block)
     by_work = min(pairs / (block / 8) ** 2, BUNDLES_PER_TASK * slots)
-    return _cut(left, right, with_shape, slots * ceil(max(by_memory, by_work, 1) / slots))
+    return _cut(
+        _ready_to_copy(left, lefts, pairs / side, block),
+        _ready_to_copy(right, rights, pairs / side, block),
+        with_shape,
+        slots * ceil(max(by_memory, by_work, 1) / slots),
+    )
+
+
+def _count_buckets(left: DataFrame, right: DataFrame, keep_unmatched: bool) -> Staged:
+    """The ``lefts`` and ``rights`` of each bucket that gives rows, with their totals."""
+    sizes = (
+        left.withColumn("is_left", F.lit(True))
+        .union(right.withColumn("is_left", F.lit(False)))
+        .groupBy("_bucket")
+        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+        .where("lefts > 0" if keep_unmatched else "lefts > 0 AND rights > 0")
+    )
+    pairs = F.expr("sum(double(lefts) * rights)")
+    return stage(sizes, lefts=F.sum("lefts"), rights=F.sum("rights"), pairs=pairs)
+
+
+def _ready_to_copy(side: Side, rows: int, copied_rows: float, block: int) -> Side:
+    if copied_rows <= MANY_COPIES * rows:
+        return side
+    tasks = min(cores(side.frame) + int(copied_rows / (MANY_COPIES * block)), MAX_TASKS)
+    return replace(side, frame=side.frame.repartition(tasks, *side.identity))
 
 
 def _cut(
@@ -169,9 +190,10 @@ def _cut(
     bundles = min(bundles, 2**31 - 1)
 
     def place(side: Side, own: str, other: str) -> DataFrame:
+        identity = ", ".join(f"`{name}`" for name in side.identity)
         blocks = with_shape(side.frame).selectExpr(
             "*",
-            f"pmod(xxhash64('{own}', `{'`, `'.join(side.identity)}`), {own}_blocks) AS {own}",
+            f"pmod(xxhash64('{own}', {identity}), {own}_blocks) AS {own}",
             f"explode(sequence(0, {other}_blocks - 1)) AS {other}",
         )
         number = "_left * _right_blocks + _right"

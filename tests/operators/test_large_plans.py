@@ -30,6 +30,7 @@ LOW_LIMITS = [
     (joins, "LOOKUP_BLOCK", 50),
     (tiling, "BROADCAST_BUCKETS", 40),
     (tiling, "MAX_TASKS", 8),
+    (tiling, "MANY_COPIES", 3),
     (copies, "ATTACH_BLOCK", 5),
     (copies, "EXPAND_BLOCK", 10),
     (neighbors, "SETS_PER_BLOCK", 64),
