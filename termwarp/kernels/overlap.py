@@ -1,120 +1,120 @@
-"""Nearest sets by Jaccard distance within one tile."""
+"""Nearest sets by Jaccard distance within one tile.
+
+Common terms are counted by a matrix product and all others through posting lists, so memory does
+not depend on the size of the vocabulary. Examples of similar size form groups, and distances are
+worked out only in the groups whose best overlap could reach a query's top k.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 from termwarp.kernels.ragged import Ragged, first_per_row, offsets
 
-STRIP_CELLS = 1 << 20
+STRIP_CELLS = 1 << 22
+GROUP_SIZE = 32
 # A float32 holds three one-byte counters exactly, which makes the matrix product three times
 # smaller. A counter cannot overflow while at most 255 terms take part.
 LANES = 3
 MATRIX_TERMS = 255
 # A term joins the matrix product when more than this share of a tile's pairs have it in common.
-MATRIX_SHARE = 0.002
-
+MATRIX_SHARE = 0.001
 
-@dataclass(frozen=True)
-class Strip:
-    """Some consecutive queries (rows) against all examples of the tile (columns)."""
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-    rows: slice
-    shared: np.ndarray
-    query_sizes: np.ndarray
-    example_sizes: np.ndarray
 
-    def closeness(self) -> np.ndarray:
-        """A single-precision score that rises with the Jaccard similarity."""
-        sizes = self.query_sizes.astype(np.float32)[:, None] + self.example_sizes.astype(np.float32)
-        return np.divide(self.shared, sizes, out=sizes)
+class Overlaps:
+    """The intersection sizes of a tile's queries and examples, all non-empty sets of codes.
 
-    def nearest(self, closeness: np.ndarray, k: int, pad: bool) -> tuple[np.ndarray, ...]:
-        """(query, example, distance) of each query's ``k`` best examples; earlier ones win ties.
+    A query's counts form a grid of bytes with one column per group of examples. Every fourth
+    column stays unused, so that four neighbouring cells can also be read as one number.
+    """
 
-        Examples whose closeness is zero count only with ``pad``.
+    def __init__(self, queries: Ragged, examples: Ragged, k: int):
+        self._k, self._sizes = k, examples.lengths
+        encoded = pa.array(np.concatenate((queries.flat(), examples.flat()))).dictionary_encode()
+        query_terms, example_terms = np.split(encoded.indices.to_numpy(), [queries.lengths.sum()])
+        self._queries = Ragged(query_terms, offsets(queries.lengths)[:-1], queries.lengths)
+        self._lay_out()
+        self._index(example_terms, self._cells[examples.owners()], len(encoded.dictionary))
+
+    def _lay_out(self) -> None:
+        count = len(self._sizes)
+        depth = min(max(count // (8 * self._k), 1), GROUP_SIZE)
+        width = 4 * -(-count // (depth * LANES))
+        group, level = np.divmod(np.argsort(np.argsort(self._sizes)), depth)
+        self._cells = level * width + group // LANES * 4 + group % LANES
+        self.examples = np.full((depth, width), -1)
+        self.examples.flat[self._cells] = np.arange(count)
+        sizes, is_used = self._sizes.astype(np.float32)[self.examples], self.examples >= 0
+        self._smallest = sizes.min(axis=0, where=is_used, initial=np.inf)
+        self._largest = sizes.max(axis=0, where=is_used, initial=0)
+
+    def _index(self, terms: np.ndarray, cells: np.ndarray, vocabulary: int) -> None:
+        holders = np.bincount(terms, minlength=vocabulary)
+        meetings = holders * np.bincount(self._queries.values, minlength=vocabulary)
+        common = np.flatnonzero(meetings > MATRIX_SHARE * len(self._queries) * len(self._sizes))
+        common = common[np.argsort(-meetings[common])[:MATRIX_TERMS]]
+        # All other terms share a spare last row, which is left out of the product.
+        self._slots = np.full(vocabulary, -1)
+        self._slots[common] = np.arange(len(common))
+        held = np.zeros((len(common) + 1, self.examples.size), np.uint8)
+        held[self._slots[terms], cells] = 1
+        self._matrix = held[:-1].view("<i4").astype(np.float32)
+
+        listed = holders * ((self._slots < 0) & (meetings > 0))
+        is_listed = listed[terms] > 0
+        by_term = cells[is_listed][np.argsort(terms[is_listed])]
+        self._postings = Ragged(by_term, offsets(listed)[:-1], listed)
+
+    def strips(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """A few queries at a time, with one row of counts each, ordered like ``examples.flat``."""
+        height = max(1, STRIP_CELLS // self.examples.size)
+        for start in range(0, len(self._queries), height):
+            queries = self._queries.take(slice(start, start + height))
+            terms, owners = queries.flat(), queries.owners()
+            held = np.zeros((len(queries), len(self._matrix) + 1), np.float32)
+            held[owners, self._slots[terms]] = 1
+            counts = (held[:, :-1] @ self._matrix).astype("<i4").view(np.uint8)
+            counts = counts.astype(np.min_scalar_type(queries.lengths.max()), copy=False)
+            hits = self._postings.take(terms)
+            cells = np.repeat(owners * counts.shape[1], hits.lengths) + hits.flat()
+            np.add.at(counts.reshape(-1), cells, counts.dtype.type(1))
+            yield slice(start, start + height), counts
+
+    def nearest(self, strip: slice, counts: np.ndarray, pad: bool) -> Matches:
+        """(query, example, distance) of each query's k best examples; earlier ones win ties.
+
+        Examples with a count of zero are taken only with ``pad``.
         """
-        floor = _kth_largest_bound(closeness, k)
-        contenders = closeness >= np.maximum(floor, np.finfo(np.float32).tiny)[:, None]
+        sizes = self._queries.lengths[strip]
+        rows, examples, shared = self._contenders(sizes.astype(np.float32)[:, None], counts)
         if pad:
-            contenders[floor == 0, :k] = True
-        rows, columns = np.divmod(np.flatnonzero(contenders), contenders.shape[1])
-        shared = self.shared[rows, columns].astype(np.int64)
-        union = self.query_sizes[rows] + self.example_sizes[columns] - shared
+            lonely, first = np.nonzero(counts[:, self._cells[: self._k]] == 0)
+            rows, examples = np.append(rows, lonely), np.append(examples, first)
+            shared = np.append(shared, np.zeros_like(first))
+        union = sizes[rows] + self._sizes[examples] - shared
         distances = (union - shared) / union
-        best = first_per_row(rows, k, distances)
-        return rows[best] + self.rows.start, columns[best], distances[best]
-
+        best = first_per_row(rows, self._k, distances, examples)
+        return rows[best] + strip.start, examples[best], distances[best]
 
-def _kth_largest_bound(scores: np.ndarray, k: int) -> np.ndarray:
-    """Per row, a value that ``k`` scores reach, taken from the maxima of column groups."""
-    height, width = scores.shape
-    if width < k:
-        return np.zeros(height, np.float32)
-    groups = 8 * k
-    if width >= 2 * groups:
-        scores = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
-    return np.partition(scores, -k, axis=1)[:, -k]
+    def _contenders(self, sizes: np.ndarray, counts: np.ndarray) -> Matches:
+        """(row, example, count) of all overlaps that may be among a row's k best.
 
-
-def overlap_strips(queries: Ragged, examples: Ragged) -> Iterator[Strip]:
-    """Intersection sizes of non-empty sets, a strip of queries at a time.
-
-    Common terms are counted by a matrix product and all others through posting lists, so memory
-    does not depend on the size of the vocabulary.
-    """
-    encoded = pa.array(np.concatenate((queries.flat(), examples.flat()))).dictionary_encode()
-    query_terms, example_terms = np.split(encoded.indices.to_numpy(), [queries.lengths.sum()])
-    in_queries = np.bincount(query_terms, minlength=len(encoded.dictionary))
-    in_examples = np.bincount(example_terms, minlength=len(encoded.dictionary))
-
-    meetings = in_queries * in_examples
-    common = np.flatnonzero(meetings > MATRIX_SHARE * len(queries) * len(examples))
-    common = common[np.argsort(-meetings[common])[:MATRIX_TERMS]]
-    slots = np.full(len(meetings), -1)
-    slots[common] = np.arange(len(common))
-
-    owners = examples.owners()
-    packed = _pack(slots[example_terms], owners, len(common), len(examples))
-    is_rare = (slots < 0) & (meetings > 0)
-    listed = is_rare[example_terms]
-    holders = owners[listed][np.argsort(example_terms[listed])]
-    postings = Ragged(holders, offsets(in_examples * is_rare)[:-1], in_examples * is_rare)
-
-    queries = Ragged(query_terms, offsets(queries.lengths)[:-1], queries.lengths)
-    height = max(1, STRIP_CELLS // len(examples))
-    for start in range(0, len(queries), height):
-        rows = slice(start, start + height)
-        shared = _count_shared(queries.take(rows), slots, packed, postings)
-        yield Strip(rows, shared[:, : len(examples)], queries.lengths[rows], examples.lengths)
-
-
-def _pack(slots: np.ndarray, owners: np.ndarray, terms: int, examples: int) -> np.ndarray:
-    """The matrix of common terms by examples, with ``LANES`` examples to a column."""
-    width = -(-examples // LANES)
-    held = np.zeros((terms + 1, LANES * width), np.uint8)
-    held[slots, owners] = 1
-    lanes = held[:terms].reshape(terms, LANES, width)
-    return sum(lanes[:, lane] * np.float32(256**lane) for lane in range(LANES))
-
-
-def _count_shared(
-    queries: Ragged, slots: np.ndarray, packed: np.ndarray, postings: Ragged
-) -> np.ndarray:
-    terms, owners = queries.flat(), queries.owners()
-    held = np.zeros((len(queries), len(packed) + 1), np.float32)
-    held[owners, slots[terms]] = 1
-    counters = (held[:, :-1] @ packed).astype(np.int32)
-    shared = np.empty((len(queries), LANES, packed.shape[1]), np.float32)
-    for lane in range(LANES):
-        shared[:, lane] = counters.astype(np.uint8)
-        counters >>= 8
-    shared = shared.reshape(len(queries), -1)
-    hits = postings.take(terms)
-    cells = np.repeat(owners * shared.shape[1], hits.lengths) + hits.flat()
-    np.add.at(shared.reshape(-1), cells, np.float32(1))
-    return shared
+        The score count / (sum of sizes) rises with the similarity. Each group has a member that
+        scores at least its peak count over its largest size, and none above that over its smallest.
+        """
+        grid = counts.reshape(len(counts), *self.examples.shape)
+        peaks = grid.max(axis=1).astype(np.float32)
+        floor = np.full_like(sizes, np.finfo(np.float32).tiny)
+        if peaks.shape[1] >= self._k:
+            assured = np.partition(peaks / (sizes + self._largest), -self._k, axis=1)
+            floor = np.maximum(floor, assured[:, [-self._k]])
+        rows, groups = np.nonzero(peaks / (sizes + self._smallest) >= floor)
+        shared, examples = grid[rows, :, groups], self.examples.T[groups]
+        both = sizes[rows] + self._sizes[examples].astype(np.float32)
+        kept = np.nonzero(shared.astype(np.float32) / both >= floor[rows])
+        return rows[kept[0]], examples[kept], shared[kept]

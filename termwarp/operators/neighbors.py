@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termwarp.functions.voting import majority, tally
-from termwarp.kernels.overlap import overlap_strips
+from termwarp.kernels.overlap import Matches, Overlaps
 from termwarp.kernels.ragged import Ragged
 from termwarp.plans.copies import Copies, first_copies
 from termwarp.plans.joins import broadcast_if_small, fits_broadcast, measure
@@ -130,12 +130,12 @@ def _mark_empty(sets: DataFrame) -> DataFrame:
 
 def _tile_matches(queries: pa.Table, examples: pa.Table, k: int) -> Iterator[dict]:
     examples = examples.sort_by("id")
-    strips = overlap_strips(Ragged.of(queries["codes"]), Ragged.of(examples["codes"]))
-    found = [strip.nearest(strip.closeness(), k, pad=True) for strip in strips]
+    overlaps = Overlaps(Ragged.of(queries["codes"]), Ragged.of(examples["codes"]), k)
+    found = [overlaps.nearest(*strip, pad=True) for strip in overlaps.strips()]
     yield match_columns(queries, examples, found)
 
 
-def match_columns(queries: pa.Table, examples: pa.Table, found: list[tuple]) -> dict:
+def match_columns(queries: pa.Table, examples: pa.Table, found: list[Matches]) -> dict:
     """The result columns for a tile's matches, given by position strip after strip."""
     rows, columns, distances = map(np.concatenate, zip(*found))
     return {

@@ -15,7 +15,7 @@ from tests.support import TABLES, rows_of, write_table
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone far from UTC, so that results which depend on it fail."""
+    """A session that retries a failed task once, in a zone far from UTC to expose its use."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("termwarp-tests", "local[*]", settings)
+    session = build_session("termwarp-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -34,8 +34,9 @@ def sides(batch):
 
 def nearest(queries, examples, k):
     found = [[] for _ in queries]
-    for strip in overlap.overlap_strips(ragged(queries, pa.int32()), ragged(examples, pa.int32())):
-        for row, column, distance in zip(*strip.nearest(strip.closeness(), k, pad=True)):
+    overlaps = overlap.Overlaps(ragged(queries, pa.int32()), ragged(examples, pa.int32()), k)
+    for strip in overlaps.strips():
+        for row, column, distance in zip(*overlaps.nearest(*strip, pad=True)):
             found[row].append((distance, column, None))
     return found
 

@@ -4,13 +4,14 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from termwarp.operators.cleaning import REVIEW_CLEANER
 from termwarp.plans import tiling
 from termwarp.plans.joins import measure
 from termwarp.plans.ranking import with_position
-from termwarp.plans.staging import scratch_path, shared_folder, spread
+from termwarp.plans.staging import scratch_path, shared_folder, spread, stage
 from termwarp.plans.tiling import TILE, Side, tile_buckets
 from termwarp.queries import cleaning, features, neighbors, profiles, series
 from termwarp.sources.tables import read_table
@@ -42,6 +43,18 @@ def test_positions_run_on_across_partitions(spark):
     assert numbered.where("id + position = 599999").count() == 600_000
 
 
+def test_staged_facts_stay_exact_when_tasks_fail_halfway(spark):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a made-up task failure")
+
+    flaky = spark.range(200_000, numPartitions=4).mapInArrow(fail_first_attempt, "id long")
+    staged = stage(flaky, total=F.sum("id"))
+    assert (staged.rows, staged.facts["total"]) == (200_000, sum(range(200_000)))
+    assert staged.frame.count() == 200_000
+
+
 def test_measuring_counts_nested_text(spark):
     frame = spark.range(10).selectExpr("array(struct(repeat('é', 500) AS text)) AS nested")
     assert 10_000 < measure(frame).facts["bytes"] < 11_000
