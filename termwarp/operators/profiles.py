@@ -42,9 +42,8 @@ def word_counts(documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
         F.posexplode(F.concat("words", F.array_distinct("words"))).alias("position", "word"),
     )
     is_use = F.col("position") < F.col("uses")
-    return _without_stop_words(listed, stop_words).groupBy("label", "word").agg(
-        F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("documents")
-    )
+    counts = F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("documents")
+    return _without_stop_words(listed, stop_words).groupBy("label", "word").agg(*counts)
 
 
 def lower_case_words(
@@ -120,21 +119,26 @@ def _likelihood_ratio(pair: str, first: str, second: str, words: str) -> Column:
     return F.expr(f"if({words} > greatest({first}, {second}), 2 * ({apart} - ({pooled})), 0)")
 
 
+def _count_words_and_pairs(documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """``occurrences`` per ``label`` and ``word``, where two adjacent words also count as one."""
+    successors = "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, successor)"
+    adjacent = documents.withColumn("words", cloud_words("text")).selectExpr("label", successors)
+    pair = F.when(is_no_stop_word("following", stop_words), F.expr("word || ' ' || successor"))
+    return (
+        _without_stop_words(adjacent, stop_words)
+        .withColumn("following", lower_word("successor"))
+        .select("label", F.explode(F.array("word", pair)).alias("word"))
+        .where("word IS NOT NULL")
+        .groupBy("label", "word")
+        .agg(F.count("*").alias("occurrences"))
+    )
+
+
 class ClassWords:
     """Folded counts of the words and the adjacent word pairs of each class, from one pass."""
 
     def __init__(self, documents: DataFrame, stop_words: Collection[str]):
-        successors = "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, successor)"
-        words = documents.withColumn("words", cloud_words("text"))
-        pair = F.when(is_no_stop_word("lowered", stop_words), F.expr("word || ' ' || successor"))
-        counts = (
-            _without_stop_words(words.selectExpr("label", successors), stop_words)
-            .withColumn("lowered", lower_word("successor"))
-            .select("label", F.explode(F.array("word", pair)).alias("word"))
-            .where("word IS NOT NULL")
-            .groupBy("label", "word")
-            .agg(F.count("*").alias("occurrences"))
-        )
+        counts = _count_words_and_pairs(documents, stop_words)
         folded, is_word = fold_variants(counts).drop("variants"), "NOT contains(family, ' ')"
         staged = stage(folded, word_bytes=total_bytes(folded, is_word))
         self.words = staged.frame.where(is_word)

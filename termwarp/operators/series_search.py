@@ -1,15 +1,12 @@
 """Exact searches and joins over collections of series under warping distance.
 
-Series have ``id`` and non-empty ``points``. The collection is divided into zones by the mean of
-its series. A series of m points whose mean lies g outside a query's range is at least m * g away,
-so a query visits only the zones near its own range. Within a tile, lower bounds rule out most of
-the remaining pairs. Equal series are searched once.
+Series have ``id`` and non-empty ``points``. A query visits only the zones near its own level, and
+within a tile, lower bounds rule out most of the remaining pairs. Equal series are searched once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from math import inf
 
@@ -19,93 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termwarp.functions.common import number_array
 from termwarp.functions.dtw import comparable
-from termwarp.functions.series import series_mean
-from termwarp.kernels.bounds import (
-    RELATIVE_MARGIN,
-    Outlines,
-    coarse_bounds,
-    outline_gaps,
-    pairs_within,
-    widened,
-)
+from termwarp.kernels.bounds import Outlines, coarse_bounds, outline_gaps, pairs_within, widened
 from termwarp.kernels.linking import join_components
 from termwarp.kernels.ragged import Ragged, first_per_row
 from termwarp.kernels.warping import TIE_DECIMALS
 from termwarp.operators.components import connected_components
+from termwarp.operators.series_zones import Zones
 from termwarp.plans.copies import Copies, first_copies
 from termwarp.plans.joins import broadcast_if_small, lookup, measure
 from termwarp.plans.ranking import top_per_group
-from termwarp.plans.staging import Staged, checkpoint, computed_once, concurrently, stage
-from termwarp.plans.tiling import Side, Tiles, tile_buckets
+from termwarp.plans.staging import checkpoint, concurrently, stage
+from termwarp.plans.tiling import Tiles
 
-SERIES_PER_BLOCK = 2_048
-SERIES_PER_ZONE = 128
-MAX_ZONES = 512
-SHORT_SHARE = 0.05
 LINKS_PER_STEP = 4_096
 
 
-@dataclass(frozen=True)
-class Zones:
-    """Ranges of means that hold about equally many series.
-
-    The few series shorter than ``usual_length`` can be close from further away. They get coarser
-    zones of their own, numbered below zero, so that they do not widen everyone's search.
-    """
-
-    cuts: list[float]
-    usual_length: int
-
-    @staticmethod
-    def facts() -> dict[str, Column]:
-        """What :meth:`of` needs to have been measured on a collection."""
-        shares = number_array(np.arange(MAX_ZONES) / MAX_ZONES, "double")
-        return {
-            "means": F.percentile_approx(series_mean(F.col("points")), shares, 2 * MAX_ZONES),
-            "usual_length": F.percentile_approx(F.size("points"), SHORT_SHARE, 2 * MAX_ZONES),
-        }
-
-    @classmethod
-    def of(cls, collection: Staged) -> Zones:
-        """Zones for a collection that was staged with :meth:`facts`."""
-        count = min(MAX_ZONES, collection.rows // SERIES_PER_ZONE)
-        cuts = {collection.facts["means"][at * MAX_ZONES // count] for at in range(1, count)}
-        return cls(sorted(cuts), collection.facts["usual_length"] or 1)
-
-    def likeliest(self) -> Column:
-        """The zone most likely to hold series close to a query, as a list."""
-        return F.expr(f"array({self._zone('mean', False)})")
-
-    def within_limit(self) -> Column:
-        """All zones that can hold a series within a query's ``limit``."""
-
-        def run(length: int, is_short: bool) -> str:
-            reach = f"(wide_limit / {length} + {RELATIVE_MARGIN}D * greatest(abs(low), abs(high)))"
-            ends = (self._zone(end, is_short) for end in (f"low - {reach}", f"high + {reach}"))
-            return f"sequence({', '.join(ends)})"
-
-        return F.expr(f"{run(self.usual_length, False)} || {run(1, True)}")
-
-    def tiles(self, queries: DataFrame, visited: Column, collection: DataFrame) -> Tiles:
-        """Tiles in which each distinct query meets the collection in its ``visited`` zones."""
-        mean = series_mean(F.col("points")).alias("mean")
-        extremes = F.array_min("points").alias("low"), F.array_max("points").alias("high")
-        outlined = queries.select("*", mean, *extremes, widened(F.col("limit")).alias("wide_limit"))
-        left = outlined.select(*queries.columns, F.explode(visited).alias("zone"))
-        short, usual = self._zone("mean", True), self._zone("mean", False)
-        home = computed_once(F.expr(f"if(size(points) < {self.usual_length}, {short}, {usual})"))
-        right = collection.select("*", mean).select(*collection.columns, home.alias("zone"))
-        return tile_buckets(Side(left, ["digest"]), Side(right, ["id"]), ["zone"], SERIES_PER_BLOCK)
-
-    def _zone(self, mean: str, is_short: bool) -> str:
-        stride = round(1 / SHORT_SHARE) if is_short else 1
-        cuts = ", ".join(f"double('{cut}')" for cut in self.cuts[stride // 2 :: stride])
-        number = f"transform(array({mean}), x -> size(filter(array({cuts}), cut -> cut <= x)))[0]"
-        return f"-1 - {number}" if is_short else number
-
-
 def nearest_series(queries: DataFrame, collection: DataFrame, k: int) -> DataFrame:
     """Replace each query's ``points`` by ``neighbors``: (distance, id, label) of the k nearest.
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 from termwarp.plans.staging import Staged, checkpoint, stage
 from termwarp.plans.tiling import Side, tile_buckets
 
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 LOOKUP_BLOCK = 1_000_000
 
 

@@ -32,7 +32,10 @@ def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stem_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct word of the reviews with its stem and frequency."""
+    """Every distinct word of the reviews with its stem and frequency.
+
+    It shows which words the classifier treats as one.
+    """
     return cleaning.stem_dictionary(Tables(spark, data_dir).all_reviews(), REVIEW_CLEANER)
 
 

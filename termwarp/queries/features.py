@@ -42,7 +42,10 @@ def review_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_term_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and test articles as sets of vocabulary terms."""
+    """Training and test articles as sets of vocabulary terms.
+
+    Training rows need a valid label. An article without vocabulary terms has an empty set.
+    """
     return _term_sets(Tables(spark, data_dir).news_features(), "target")
 
 
@@ -59,12 +62,18 @@ def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_term_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review as the set of terms that it uses at least as often as the training mean."""
+    """Each review as the set of terms that it uses at least as often as the training mean.
+
+    That keeps very common words out of a set unless the review leans on them.
+    """
     return _term_sets(Tables(spark, data_dir).review_features(), "sentiment")
 
 
 def feature_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and fill of the feature matrices of both corpora."""
+    """The size and fill of the feature matrices of both corpora.
+
+    Always four rows. Many empty documents are a sign that the frequency bounds are too tight.
+    """
     tables = Tables(spark, data_dir)
     fitted = concurrently(spark, tables.news_features, tables.review_features)
     news, reviews = (
@@ -90,7 +99,11 @@ def vocabulary_bound_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each publisher's new text the news vocabulary misses."""
+    """How much of each publisher's new text the news vocabulary misses.
+
+    Dropped uses are outside the vocabulary; unseen ones are in no training article at all. A high
+    share marks a publisher that the model does not know.
+    """
     tables = Tables(spark, data_dir)
     test = NEWS.documents(tables["news_test"], "publisher_id")
     bags = clean_splits(NEWS.labelled(tables["news_train"]), test, tables.news_cleaner())

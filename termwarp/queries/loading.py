@@ -22,7 +22,11 @@ def _load(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
 
 def load_news_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the delivered article files, loaded or quarantined."""
+    """Every record of the delivered article files, loaded or quarantined.
+
+    A record is set aside as ``field_count``, ``bad_id`` or ``bad_label``, whichever comes first, so
+    that one broken record never costs the rest of its file.
+    """
     return _load(spark, data_dir, "news")
 
 
@@ -32,12 +36,19 @@ def load_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the delivered files of series pairs, loaded or quarantined."""
+    """Every record of the delivered files of series pairs, loaded or quarantined.
+
+    Besides ``field_count`` and ``bad_id``, a record can fail as ``bad_series``; an empty list is
+    fine.
+    """
     return _load(spark, data_dir, "series")
 
 
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each input table fail each check, to be read before a long run."""
+    """How many rows of each input table fail each check, to be read before a long run.
+
+    A row can fail several checks. Of equal texts, all but one count as repeated.
+    """
     tables = Tables(spark, data_dir)
     faults = {"series_pairs": series_faults(parse_pairs(tables["series_pairs"]))}
     for prefix, corpus in CORPORA.items():

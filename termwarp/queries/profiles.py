@@ -31,7 +31,11 @@ def _by_target(rows: DataFrame) -> DataFrame:
 
 
 def class_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word cloud of each news class, as the job writes it."""
+    """The word cloud of each news class, as the job writes it.
+
+    Up to 200 words and phrases per class, by count and then alphabet. ``weight`` is the size at
+    which to draw each, the largest being 1.
+    """
     tables, output = Tables(spark, data_dir), scratch_path(spark, "class-profiles")
     job.class_profiles(spark, tables.path("news_train"), output, tables.path("stop_words"))
     return read_result(spark, output, job.PROFILES_SCHEMA)
@@ -46,12 +50,18 @@ def sentiment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of each news class as written, without numbers and stop words."""
+    """The words of each news class as written, without numbers and stop words.
+
+    ``occurrences`` counts every use and ``articles`` the articles with at least one.
+    """
     return _by_target(profiles.word_counts(*_articles_and_stop_words(spark, data_dir)))
 
 
 def fold_term_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of each news class, with case variants and plurals merged."""
+    """The words of each news class, with case variants and plurals merged.
+
+    Film, film and films become one term, so that a cloud does not show it three times.
+    """
     return _by_target(_folded(spark, data_dir).drop("family"))
 
 
@@ -61,7 +71,10 @@ def class_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word pairs of each news class that occur together far from chance."""
+    """The word pairs of each news class that occur together far from chance.
+
+    Pairs stay within an article and hold no stop word. Those scoring above 30 are kept.
+    """
     phrases = ClassWords(*_articles_and_stop_words(spark, data_dir)).collocations()
     phrase = F.col("term").alias("phrase")
     return _by_target(phrases.select("label", phrase, "occurrences", "score"))
@@ -76,12 +89,19 @@ def publisher_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that are prominent in every news class, and so tell none apart."""
+    """Words that are prominent in every news class, and so tell none apart.
+
+    A word qualifies by being in the top 200 of all classes; these are worth adding to the stop
+    list.
+    """
     return profiles.shared_top_words(_folded(spark, data_dir), len(NEWS.class_names))
 
 
 def approx_class_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent words of each news class, from sketches of fixed size."""
+    """The frequent words of each news class, from sketches of fixed size.
+
+    Every word with 0.2% of its class's words is listed, and none with under 0.1%.
+    """
     return _by_target(profiles.frequent_words(*_articles_and_stop_words(spark, data_dir)))
 
 

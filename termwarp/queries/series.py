@@ -46,29 +46,44 @@ def _templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_series_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact warping distance of every pair, as the job writes it."""
+    """The exact warping distance of every pair, as the job writes it.
+
+    An invalid side gives null, one empty side infinity, and two give 0.
+    """
     output = scratch_path(spark, "distances")
     job.score_series_pairs(spark, Tables(spark, data_dir).path("series_pairs"), output)
     return read_result(spark, output, "id bigint, distance double")
 
 
 def parse_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both series of every pair, decoded and validated."""
+    """Both series of every pair, decoded and validated.
+
+    Only a flat JSON list of finite numbers is valid, and no text makes the query fail.
+    """
     return series_pairs.describe_sides(_parsed(spark, data_dir))
 
 
 def pointwise_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The costs of every point of a first series against all points of the second, summed up."""
+    """The costs of every point of a first series against all points of the second, summed up.
+
+    It shows which points have no counterpart, without listing the whole table of costs.
+    """
     return series_pairs.cost_profiles(_parsed(spark, data_dir))
 
 
 def dtw_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cheapest warping path of every pair, showing which points were matched."""
+    """The cheapest warping path of every pair, showing which points were matched.
+
+    A pair's costs add up to its distance. Pairs with an invalid or empty side have no rows.
+    """
     return series_pairs.alignments(_parsed(spark, data_dir))
 
 
 def dtw_banded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distance of every pair when the warp is limited to a tenth of the longer length."""
+    """The distance of every pair when the warp is limited to a tenth of the longer length.
+
+    The band widens to the difference of the lengths where that is more, so a path always exists.
+    """
     return series_pairs.banded_distances(_parsed(spark, data_dir))
 
 
@@ -84,7 +99,10 @@ def dtw_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dtw_nearest_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every first series, the three closest second series of other pairs."""
+    """For every first series, the three closest second series of other pairs.
+
+    Raw values are compared. Distances that agree to six decimals go to the smaller id.
+    """
     collection = usable_series(_pairs(spark, data_dir), "series_b", "id")
     found = nearest_other_series(checkpoint(_first_series(spark, data_dir)), collection, k=3)
     match_id = F.col("neighbor_id").alias("match_id")
@@ -97,12 +115,18 @@ def dtw_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dtw_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of first series that are chained by distances of at most 5."""
+    """The groups of first series that are chained by distances of at most 5.
+
+    A group goes by its smallest id, and a series without a close one is a group of its own.
+    """
     return linked_groups(checkpoint(_first_series(spark, data_dir)), CLOSE_DISTANCE)
 
 
 def classify_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shape of every first series by its three nearest templates, whatever level and scale."""
+    """The shape of every first series by its three nearest templates, whatever level and scale.
+
+    The nearest template and its distance are given too. Unusable series get nulls.
+    """
     series = _pairs(spark, data_dir).select("id", parse_points("series_a").alias("points"))
     found = classify_by_templates(_standardized(series), _templates(spark, data_dir))
     return found.select("id", F.col("label").alias("shape"), "template_id", "distance")
@@ -121,7 +145,11 @@ def cluster_series_medoids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_series_dtw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user, the distance between the values of their views and of their clicks over time."""
+    """Per user, the distance between the values of their views and of their clicks over time.
+
+    Readings without user, time or finite value are left out. A user with only one kind of event is
+    at infinite distance.
+    """
     events = Tables(spark, data_dir)["events"].where(
         F.col("event_type").isin("view", "click")
         & F.col("user_id").isNotNull()

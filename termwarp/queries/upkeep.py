@@ -12,7 +12,10 @@ from termwarp.queries.inputs import Tables
 
 
 def merge_news_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored articles after all corrections, new articles and withdrawals."""
+    """The stored articles after all corrections, new articles and withdrawals.
+
+    The latest edit of an article replaces it whole; ``edit_id`` is null where there was none.
+    """
     tables, path = Tables(spark, data_dir), scratch_path(spark, "articles")
     job.store_articles(spark, tables.path("news_train"), path)
     job.merge_edits(spark, tables.path("news_edits"), path)
@@ -20,7 +23,10 @@ def merge_news_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_news_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms that the edits add to the news vocabulary, drop from it or leave in it."""
+    """The terms that the edits add to the news vocabulary, drop from it or leave in it.
+
+    The counts equal those of a fresh fit, though only the edited articles are cleaned again.
+    """
     tables, path = Tables(spark, data_dir), scratch_path(spark, "news-terms")
     articles, edits, stop_words = map(tables.path, ("news_train", "news_edits", "stop_words"))
     before = job.count_news_terms(spark, articles, f"{path}/before", stop_words)
@@ -29,7 +35,10 @@ def refresh_news_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_news_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test articles, classified month by month with a saved model."""
+    """The test articles, classified month by month with a saved model.
+
+    Months are in UTC, and articles without a time go to the month ``unknown``.
+    """
     tables, path = Tables(spark, data_dir), scratch_path(spark, "backfill")
     train, archive, stop_words = map(tables.path, ("news_train", "news_test", "stop_words"))
     model, output = fit_news_model(spark, train, f"{path}/model", stop_words), f"{path}/months"

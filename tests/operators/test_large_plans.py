@@ -9,7 +9,7 @@ import random
 import pytest
 
 from termwarp.learning import templates
-from termwarp.operators import components, neighbors, series_search, set_join
+from termwarp.operators import components, neighbors, series_zones, set_join
 from termwarp.operators.series_log import logged_distances
 from termwarp.operators.series_pairs import distances, parse_pairs
 from termwarp.plans import copies, joins, tiling
@@ -35,8 +35,8 @@ LOW_LIMITS = [
     (copies, "EXPAND_BLOCK", 10),
     (neighbors, "SETS_PER_BLOCK", 64),
     (set_join, "SETS_PER_BLOCK", 32),
-    (series_search, "SERIES_PER_BLOCK", 8),
-    (series_search, "SERIES_PER_ZONE", 3),
+    (series_zones, "SERIES_PER_BLOCK", 8),
+    (series_zones, "SERIES_PER_ZONE", 3),
     (components, "FINAL_LINKS", 30),
     (templates, "BROADCAST_TEMPLATES", 2),
 ]
