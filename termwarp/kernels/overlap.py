@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 
 from termwarp.kernels.ragged import Ragged, first_per_row, offsets
 
@@ -26,6 +27,16 @@ MATRIX_SHARE = 0.001
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def possible_neighbors(examples: pa.Table, k: int) -> pa.Table:
+    """A block of examples in order of ``id``, with only the first k of each set of ``codes``."""
+    if len(examples) > k:
+        sets = Ragged.of(examples["codes"])
+        # Codes start at -1, and are shifted because the hash of zero is zero.
+        digests = np.add.reduceat(hash_array(sets.values.astype(np.int64) + 2), sets.starts)
+        examples = examples.take(first_per_row(digests, k, examples["id"].to_numpy()))
+    return examples.sort_by("id")
+
+
 class Overlaps:
     """The intersection sizes of a tile's queries and examples, all non-empty sets of codes.
 

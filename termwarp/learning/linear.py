@@ -97,7 +97,11 @@ def fit_naive_bayes(sets: DataFrame) -> LinearModel:
 
 
 def fit_logistic(sets: DataFrame, vocabulary: Vocabulary, penalty: float = 0.005) -> LinearModel:
-    """For labels 0 and 1: the least mean log loss plus ``penalty`` times the squared weights."""
+    """For labels 0 and 1: the least mean log loss plus ``penalty`` times the squared weights.
+
+    No weight can exceed the share of documents with its term over twice the penalty, so the terms
+    that are too rare for a dimension would weigh next to nothing.
+    """
     sizes, terms = _class_sizes(sets), model_terms(vocabulary)
     if len(sizes) < 2 or not terms:
         terms, weights, biases = [], [], [log(size) for size in sizes.values()]

@@ -1,8 +1,8 @@
 """The k nearest term sets by Jaccard distance, exactly or among LSH candidates.
 
-Equal queries are searched once. If they are few, they are sent to where the examples lie. If not,
-both sides meet in tiles of bounded size, and of equal examples only the first k take part. A tile
-returns at most k matches per query and a grouped top-k merges them, so pairs are never rows.
+Equal queries are searched once, and of equal examples only the first k take part. A few queries are
+sent to where the examples lie; many meet them in tiles of bounded size. A tile returns at most k
+matches per query and a grouped top-k merges them, so pairs are never rows.
 
 A join on terms would not save the exact search any work: the k-th neighbour of a text is usually so
 distant that even the best prefix filter keeps half of all pairs, each at many times the cost.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termwarp.functions.voting import majority, tally
-from termwarp.kernels.overlap import Matches, Overlaps
+from termwarp.kernels.overlap import Matches, Overlaps, possible_neighbors
 from termwarp.kernels.ragged import Ragged
 from termwarp.plans.copies import Copies, first_copies
 from termwarp.plans.joins import broadcast_if_small, fits_broadcast, measure
@@ -129,7 +129,7 @@ def _mark_empty(sets: DataFrame) -> DataFrame:
 
 
 def _tile_matches(queries: pa.Table, examples: pa.Table, k: int) -> Iterator[dict]:
-    examples = examples.sort_by("id")
+    examples = possible_neighbors(examples, k)
     overlaps = Overlaps(Ragged.of(queries["codes"]), Ragged.of(examples["codes"]), k)
     found = [overlaps.nearest(*strip, pad=True) for strip in overlaps.strips()]
     yield match_columns(queries, examples, found)

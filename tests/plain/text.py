@@ -9,6 +9,7 @@ from itertools import groupby, pairwise
 
 MARKS = '()[]{}<>"`“”‘’«»;@#$%&?!*'
 CLITICS = ("n't", "'s", "'m", "'d", "'ll", "'re", "'ve")
+# The words that clouds leave out in addition to the stop list.
 CLOUD_EXTRAS = set("said one two u also say would year may even well however says still".split())
 
 # Porter's steps 2, 3 and 4, as suffix:replacement.

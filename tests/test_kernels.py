@@ -71,6 +71,12 @@ def test_nearest_sets(queries, examples, k):
     assert nearest(queries, examples, k) == plain_nearest(queries, examples, k)
 
 
+def test_only_the_first_copies_of_a_set_are_searched():
+    codes = [[1], [0, 1], [1], [-1], [1], [0]]
+    examples = pa.table({"id": [9, 8, 7, 6, 5, 4], "codes": pa.array(codes, pa.list_(pa.int32()))})
+    assert overlap.possible_neighbors(examples, 2)["id"].to_pylist() == [4, 5, 6, 7, 8]
+
+
 def test_nearest_sets_with_more_common_terms_than_a_counter_holds(monkeypatch):
     monkeypatch.setattr(overlap, "STRIP_CELLS", 1_000)
     rng = np.random.default_rng(0)

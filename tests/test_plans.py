@@ -60,15 +60,27 @@ def test_measuring_counts_nested_text(spark):
     assert 10_000 < measure(frame).facts["bytes"] < 11_000
 
 
-def test_scratch_data_goes_to_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "anything")
+def stand_in_session(master, settings, folders):
+    """A made-up session whose context records the checkpoint folders that it is given."""
+    context = SimpleNamespace(
+        master=master,
+        getCheckpointDir=lambda: f"{folders[-1]}/app" if folders else None,
+        setCheckpointDir=folders.append,
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+@pytest.mark.parametrize("earlier", [[], ["file:/elsewhere"], ["hdfs://name/shared"]])
+def test_scratch_data_goes_to_the_folder_that_the_session_names(earlier):
+    session = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs://name/shared"}, earlier)
+    assert scratch_path(session, "anything").startswith("hdfs://name/shared/app/anything")
+    assert earlier.count("hdfs://name/shared") == 1
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(stand_in_session(master, {}, []))
 
 
 def test_only_small_inputs_are_shuffled_to_spread_them(spark):
