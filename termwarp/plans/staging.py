@@ -15,8 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Spark does not cut files into splits smaller than this.
-SMALLEST_SPLIT_BYTES = 4 << 20
+# The usual size of a Parquet row group, which only one task can read.
+PARTITION_BYTES = 128 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,8 +85,8 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, key: str = "id") -> DataFrame:
-    """Give every core a share of an input too small to be split. Large inputs are not shuffled."""
-    if estimated_bytes(frame) >= cores(frame) * SMALLEST_SPLIT_BYTES:
+    """Share out an input that may have fewer row groups than cores. Others are not shuffled."""
+    if estimated_bytes(frame) >= cores(frame) * PARTITION_BYTES:
         return frame
     return frame.repartition(cores(frame), key)
 

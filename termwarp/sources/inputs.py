@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from termwarp.corpora import Corpus
-from termwarp.plans.staging import cores, estimated_bytes
+from termwarp.plans.staging import PARTITION_BYTES, cores, estimated_bytes
 from termwarp.sources.tables import SCHEMAS
 
 # Standard CSV: quoted fields may hold line breaks and doubled quotes, and backslashes are text.
 CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
-PARTITION_BYTES = 128 << 20
 MAX_STOP_WORDS = 100_000
 
 
