@@ -20,6 +20,8 @@ from termwarp.kernels.ragged import Ragged
 DIAGONAL_CELLS = 1 << 15
 STEP_COST = 4_000
 STEPS_PER_CHECK = 16
+# Bounds on the memory for a stack's series and for the part of its table that a path is read from.
+STACK_POINTS = 1 << 22
 TRACE_CELLS = 1 << 23
 TIE_DECIMALS = 6
 COARSENING = 8
@@ -87,7 +89,8 @@ def _stacks(n: np.ndarray, m: np.ndarray) -> Iterator[np.ndarray]:
                 least, halves = costs.min(), np.split(up, [costs.argmin() + 1])
         groups += halves
         if not halves:
-            depth = max(1, DIAGONAL_CELLS // min(n[pairs].max(), m[pairs].max()))
+            shorter, longer = sorted((n[pairs].max(), m[pairs].max()))
+            depth = max(1, min(DIAGONAL_CELLS // shorter, STACK_POINTS // longer))
             yield from np.array_split(pairs, -(-len(pairs) // depth))
 
 
