@@ -13,16 +13,21 @@ _MARK = r"""[()\[\]{}<>"`“”‘’«»;@#$%&?!*]|[,:](?![0-9])"""
 _CLITIC = r"(?:n't|'s|'m|'d|'ll|'re|'ve)"
 _PIECE_END = rf"(?:\s|\z|{_MARK})"
 _TOKEN_FORMS = (
-    r"""[a-z]+(?=[.,]?[ \n!?")<])|[.,](?= )""",  # the common cases, tried first for speed
+    # Plain words and stops, which the forms below would also find, only slower.
+    r"""[a-z]+(?=[.,]?[ \n!?")<])|[.,](?= )""",
     _MARK,
-    rf"'(?<=(?:\A|\s|{_MARK})')",  # an apostrophe that opens a piece
+    # An apostrophe that opens a piece.
+    rf"'(?<=(?:\A|\s|{_MARK})')",
+    # A piece up to its endings. No ending starts with a letter but n, which is quick to test.
     rf"[^\s.]+?(?![a-mo-z])(?={_CLITIC}?\.?'?{_PIECE_END})",
-    rf"\S+?(?={_CLITIC}?'?{_PIECE_END})",  # with an inner period, a final one stays attached
+    # The same with an inner period, where a final one stays attached.
+    rf"\S+?(?={_CLITIC}?'?{_PIECE_END})",
 )
 _TOKEN = f"(?U)({'|'.join(_TOKEN_FORMS)}) *"
 
 _TERM = r"[\p{L}\p{N}]{2,}"
 
+# A cloud word may hold apostrophes. Its group leaves out a final 's, and a number has no group.
 _LETTER = r"[a-z\p{L}\p{N}_]"
 _WORD_END = r"(?![\p{L}\p{N}_'])"
 _NUMBER = rf"\p{{Nd}}++(?:'[sS])?{_WORD_END}"

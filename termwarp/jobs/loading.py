@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from termwarp.corpora import NEWS, REVIEWS
 from termwarp.plans.staging import concurrently, spread, stage
 from termwarp.sources.deliveries import corpus_records, series_records
+from termwarp.sources.files import require_new
 from termwarp.sources.outputs import write_report
 from termwarp.sources.tables import SCHEMAS
 
@@ -24,6 +25,7 @@ def load_deliveries(spark: SparkSession, files_path: str, dataset: str, output_p
     """Load the files of news, reviews or series into the tables records and quarantine."""
     if dataset not in _PARSERS:
         raise ValueError(f"dataset must be one of {list(_PARSERS)}, not {dataset!r}")
+    require_new(spark, output_path)
     files = spark.read.schema(SCHEMAS["csv_files"]).parquet(files_path)
     wanted = spread(files.where(F.col("dataset") == dataset), "file_id")
     is_ok = F.col("status") == "ok"

@@ -9,6 +9,7 @@ from termwarp.learning.encoder import Encoder
 from termwarp.learning.linear import LinearModel
 from termwarp.learning.neighbor_model import NeighborModel, is_neighbor_model
 from termwarp.plans.staging import stage
+from termwarp.sources.files import require_new
 from termwarp.sources.inputs import read_corpus
 from termwarp.sources.outputs import write_predictions
 
@@ -27,6 +28,7 @@ def predict(
     """Write a saved model's predictions for test documents of the corpus news or reviews."""
     if corpus not in CORPORA:
         raise ValueError(f"corpus must be one of {list(CORPORA)}, not {corpus!r}")
+    require_new(spark, output_path)
     layout = CORPORA[corpus]
     documents = layout.documents(read_corpus(spark, test_path, layout))
     write_predictions(stage(apply_model(spark, model_folder, documents)), output_path, layout)

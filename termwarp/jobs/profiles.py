@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from termwarp.corpora import NEWS
 from termwarp.operators.profiles import CLOUD_SIZE, CLOUD_STOP_WORDS, ClassWords
 from termwarp.plans.staging import spread
+from termwarp.sources.files import require_new
 from termwarp.sources.inputs import read_corpus, read_stop_words
 from termwarp.sources.outputs import write_csv
 
@@ -30,6 +31,7 @@ def class_profiles(
 
     The separator goes between title and body.
     """
+    require_new(spark, output_path)
     corpus = replace(NEWS, separator=separator)
     articles = corpus.labelled(read_corpus(spark, train_path, corpus, labelled=True))
     stop_words = read_stop_words(spark, stop_words_path) | CLOUD_STOP_WORDS

@@ -6,12 +6,14 @@ from pyspark.sql import SparkSession
 
 from termwarp.operators.series_pairs import distances, parse_pairs
 from termwarp.plans.staging import spread
+from termwarp.sources.files import require_new
 from termwarp.sources.inputs import read_series_pairs
 from termwarp.sources.outputs import write_distances, write_report
 
 
 def score_series_pairs(spark: SparkSession, pairs_path: str, output_path: str) -> dict:
     """Write the warping distance of every pair as CSV; an invalid pair gets an empty one."""
+    require_new(spark, output_path)
     pairs = parse_pairs(spread(read_series_pairs(spark, pairs_path)))
     scored = distances(pairs)
     report = {"pairs": scored.rows, "invalid_pairs": scored.facts["invalid"]}

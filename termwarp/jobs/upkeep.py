@@ -101,16 +101,20 @@ def backfill_news_predictions(
     output, model = monthly_predictions(spark, output_path), NeighborModel(spark, model_folder)
     month = F.coalesce(utc_month("published_at"), F.lit(UNKNOWN_MONTH)).alias("month")
     archive = NEWS.documents(_read(spark, "news_test", archive_path), month, "published_at")
-    pending = archive.where(~F.col("month").isin(list(output.parts()))).groupBy("month")
-    time = F.unix_micros("published_at")
-    extents = F.count("*").alias("articles"), F.min(time).alias("first"), F.max(time).alias("last")
-    months = sorted(pending.agg(*extents).collect())
+    months = _month_extents(archive.where(~F.col("month").isin(list(output.parts()))))
     for chosen in _passes(months, articles_per_pass):
         articles = archive.where(reduce(or_, map(_is_within, chosen))).drop("published_at")
         output.add_all([row.month for row in chosen], model.predict(articles))
     return [row.month for row in months]
 
 
+def _month_extents(articles: DataFrame) -> list[Row]:
+    """One row per calendar month, in order: its ``articles`` and their first and last time."""
+    time = F.unix_micros("published_at")
+    extents = F.count("*").alias("articles"), F.min(time).alias("first"), F.max(time).alias("last")
+    return sorted(articles.groupBy("month").agg(*extents).collect())
+
+
 def _is_within(month: Row) -> Column:
     """A month as a range of times, which the scan can use to skip the rest of the archive."""
     if month.first is None:

@@ -73,6 +73,7 @@ class LinearModel:
 
 
 def _class_sizes(sets: DataFrame) -> dict[int, int]:
+    """The number of sets of each class, in label order; only one row per class is fetched."""
     return dict(sorted(sets.groupBy("label").count().collect()))
 
 

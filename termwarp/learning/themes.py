@@ -14,7 +14,7 @@ from termwarp.operators.vocabulary import Vocabulary
 from termwarp.plans.copies import Copies
 from termwarp.plans.joins import lookup
 from termwarp.plans.ranking import top_per_group
-from termwarp.plans.staging import checkpoint, spread, stage
+from termwarp.plans.staging import checkpoint, stage
 
 SEED = 1
 # Topics are learned online, in this many batches that add up to at least the whole corpus.
@@ -27,14 +27,14 @@ class SetClusters:
     """K-means over non-empty sets of ``terms`` as unit vectors. Equal sets enter once, weighted."""
 
     def __init__(self, sets: DataFrame, vocabulary: Vocabulary, k: int = 8):
-        filled = checkpoint(sets.select("id", "terms")).where(F.size("terms") > 0)
-        self._copies = Copies.of(filled, ["terms"])
+        ordered = checkpoint(sets.select("id", F.sort_array("terms").alias("terms")))
+        self._copies = Copies.of(ordered.where(F.size("terms") > 0), ["terms"])
         distinct = self._copies.distinct
         k = min(k, distinct.rows)
         if k < 2:
             self._assigned = distinct.frame.withColumn("cluster", F.lit(0))
             return
-        counts = with_vectors(spread(distinct.frame), model_terms(vocabulary))
+        counts = with_vectors(distinct.spread(), model_terms(vocabulary))
         vectors = checkpoint(Normalizer(inputCol="features", outputCol="unit").transform(counts))
         means = KMeans(k=k, featuresCol="unit", predictionCol="cluster", weightCol="copies")
         fitted = means.setSeed(SEED).setMaxIter(50).setTol(0.01).fit(vectors)

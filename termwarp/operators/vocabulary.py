@@ -107,7 +107,7 @@ class Vocabulary:
         return known if tail is None else known.union(self._join_tail(uses).select(columns))
 
     def encode(self, bags: DataFrame) -> DataFrame:
-        """Reduce each bag to a set, given both as ``terms`` and as sorted ``codes``.
+        """Reduce each bag to a set, given both as unordered ``terms`` and as sorted ``codes``.
 
         Codes number the vocabulary from its rarest term up. Documents left with no term keep
         their row. The other columns of ``bags`` must tell the documents apart.

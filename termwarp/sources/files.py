@@ -19,6 +19,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Fail if an output path exists, before any work is spent on what would go there."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(f"{path} exists already and is not overwritten")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     system, location = _locate(spark, pattern)

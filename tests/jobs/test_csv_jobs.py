@@ -10,7 +10,7 @@ from termwarp.corpora import NEWS, REVIEWS
 from termwarp.sources import outputs
 from termwarp.sources.inputs import read_corpus, read_stop_words
 from tests.plain import sets, text
-from tests.support import assert_rows
+from tests.support import assert_rows, write_table
 
 
 @pytest.fixture
@@ -101,12 +101,20 @@ def test_score_series_pairs_and_keep_an_existing_output(command, tmp_path):
     rows = [(2**53 + 1, "[1, 2, 3]", "[2,3,4]", ""), (1, "[]", "[1]", ""), (2, "[1,", "[1]", "x")]
     pairs = write_csv(tmp_path / "pairs.csv", ["id", "seq.1", "seq 2", "note"], rows)
     command("score-series-pairs", pairs, tmp_path / "out")
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         command("score-series-pairs", pairs, tmp_path / "out")
     expected = [(1, "Infinity"), (2, None), (2**53 + 1, 2.0)]
     assert read_output(tmp_path / "out") == (["id", "distance"], as_text(expected))
 
 
+def test_loading_separates_good_records_from_bad_ones(spark, command, tmp_path):
+    delivered = [(7, "reviews", "review,id\ngood,1\nbad,x\n"), (8, "news", "Id\n1\n")]
+    write_table(tmp_path / "files.parquet", "csv_files", delivered)
+    command("load-deliveries", tmp_path / "files.parquet", "reviews", tmp_path / "out")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/records"), [(7, 1, 1, "good", None)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), [(7, 2, "bad_id")])
+
+
 def test_reading_keeps_awkward_text_and_skips_unnamed_columns(spark, tmp_path):
     texts = ['a, "b"', "two\nlines", "ends in \\", '\\"', "NA", "  padded  "]
     rows = [(at, at, one) for at, one in enumerate(texts)]

@@ -19,7 +19,7 @@ from tests.support import assert_rows, rows_of
 def bags(spark, texts, labels=None):
     rows = []
     for at, words in enumerate(map(str.split, texts)):
-        terms = sorted(set(words))
+        terms = list(dict.fromkeys(words))
         rows.append((at, labels and labels[at], terms, [words.count(term) for term in terms]))
     return spark.createDataFrame(rows, "id long, label int, terms array<string>, counts array<int>")
 
@@ -110,7 +110,7 @@ def test_logistic_model_with_nothing_to_weigh(spark, labels, rule, chances):
 
 @pytest.mark.parametrize("different", [1, 3, 8])
 def test_every_different_set_gets_a_cluster_when_there_are_few(spark, different):
-    train = bags(spark, [f"same t{at}" for at in range(different)] * 2 + ["same t0"] * 40 + [""])
+    train = bags(spark, [f"same t{at}" for at in range(different)] * 2 + ["t0 same"] * 40 + [""])
     vocabulary = fit(train)
     clusters = SetClusters(vocabulary.encode(train), vocabulary)
     rows = rows_of(clusters.members(clusters.centres()))
