@@ -37,6 +37,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def array_total(values: Column, length: int) -> Column:
+    """The :func:`total` at each position of arrays of a known length."""
+    return F.array(*(total(values[place]) for place in range(length)))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     micros = F.unix_micros(instant)

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwarp.functions.common import total
+from termwarp.learning.descent import Objective, minimize
 from termwarp.learning.vectors import model_terms, with_vectors
 from termwarp.operators.vocabulary import Vocabulary
-from termwarp.plans.joins import lookup
+from termwarp.plans.joins import lookup, measure
 from termwarp.plans.staging import checkpoint, stage
 from termwarp.sources.files import read_json, write_json
 
@@ -26,6 +27,8 @@ WEIGHTS_SCHEMA = "term string, weights array<double>"
 WEIGHT_STEP = 2.0**-40
 # Stopping here leaves probabilities within about 0.001 of the optimum's.
 TOLERANCE = 1e-4
+# The intercept is fitted as a term that every set holds. No real term is empty.
+INTERCEPT = ""
 
 
 @dataclass(frozen=True)
@@ -100,19 +103,46 @@ def fit_naive_bayes(sets: DataFrame) -> LinearModel:
 def fit_logistic(sets: DataFrame, vocabulary: Vocabulary, penalty: float = 0.005) -> LinearModel:
     """For labels 0 and 1: the least mean log loss plus ``penalty`` times the squared weights.
 
-    No weight can exceed the share of documents with its term over twice the penalty, so the terms
-    that are too rare for a dimension would weigh next to nothing.
+    MLlib fits the frequent terms. If there are others, the fit goes on from there over all terms.
     """
     sizes, terms = _class_sizes(sets), model_terms(vocabulary)
     if len(sizes) < 2 or not terms:
-        terms, weights, biases = [], [], [log(size) for size in sizes.values()]
-    else:
-        examples = checkpoint(with_vectors(sets, terms).select("label", "features"))
-        regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=TOLERANCE)
-        fitted = regression.fit(examples)
-        weights = [[0.0, weight] for weight in fitted.coefficients.toArray()]
-        biases = [0.0, fitted.intercept]
-    table = pa.table(
-        {"term": pa.array(terms, pa.string()), "weights": pa.array(weights, pa.list_(pa.float64()))}
-    )
-    return LinearModel(list(sizes), biases, sets.sparkSession.createDataFrame(table))
+        no_weights = sets.sparkSession.createDataFrame([], WEIGHTS_SCHEMA)
+        return LinearModel(list(sizes), [log(size) for size in sizes.values()], no_weights)
+    examples = checkpoint(with_vectors(sets, terms).select("label", "features"))
+    regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=TOLERANCE)
+    fitted = regression.fit(examples)
+    intercept, coefficients = fitted.intercept, fitted.coefficients.toArray()
+    table = pa.table({"term": [INTERCEPT, *terms], "weight": [intercept, *coefficients]})
+    weights, is_term = sets.sparkSession.createDataFrame(table), F.col("term") != INTERCEPT
+    if len(terms) < vocabulary.size:
+        start = vocabulary.table.select("term").join(weights, "term", "full").fillna(0.0)
+        weights = minimize(_log_loss(sets, penalty), start, TOLERANCE)
+        intercept = weights.where(~is_term).first().weight
+    per_label = weights.where(is_term).selectExpr("term", "array(0D, weight) AS weights")
+    return LinearModel(list(sizes), [0.0, intercept], per_label)
+
+
+def _log_loss(sets: DataFrame, penalty: float) -> Objective:
+    """What :func:`fit_logistic` minimizes, worked out by joins with a table of weights."""
+    held = F.explode(F.array_append("terms", INTERCEPT)).alias("term")
+    uses = checkpoint(sets.select("id", "label", held))
+    penalized = F.when(F.col("term") != INTERCEPT, F.col("weight")).otherwise(0.0)
+    loss = F.expr("greatest(score, 0) + log1p(exp(-abs(score))) - label * score")
+    error = F.expr("1 / (1 + exp(-score)) - label").alias("error")
+
+    def objective(weights: DataFrame) -> tuple[float, DataFrame]:
+        table = measure(weights.select("term", "weight"), squares=F.sum(penalized**2))
+        scores = (
+            lookup(uses, table.frame, ["term"], size=table.facts["bytes"])
+            .groupBy("id", "label")
+            .agg(F.sum("weight").alias("score"), F.collect_list("term").alias("terms"))
+        )
+        scored = stage(scores, loss=F.avg(loss))
+        errors = scored.frame.select(F.explode("terms").alias("term"), error).groupBy("term")
+        summed = errors.agg(F.sum("error").alias("error")).hint("merge")
+        slope = F.coalesce("error", F.lit(0.0)) / scored.rows + 2 * penalty * penalized
+        sloped = weights.join(summed, "term", "left").withColumn("slope", slope)
+        return scored.facts["loss"] + penalty * table.facts["squares"], sloped
+
+    return objective

@@ -1,26 +1,25 @@
-"""Finding themes in documents without their labels: k-means clusters and LDA topics."""
+"""Finding themes in documents without their labels, by k-means."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwarp.functions.common import number_array
+from termwarp.functions.common import array_total, number_array, total
 from termwarp.learning.vectors import model_terms, with_vectors
 from termwarp.operators.vocabulary import Vocabulary
 from termwarp.plans.copies import Copies
-from termwarp.plans.joins import lookup
+from termwarp.plans.joins import lookup, measure
 from termwarp.plans.ranking import top_per_group
 from termwarp.plans.staging import checkpoint, stage
 
 SEED = 1
-# Topics are learned online, in this many batches that add up to at least the whole corpus.
-TOPIC_UPDATES = 20
-LEAST_BATCH = 200
-TOPICS_SCHEMA = "kind string, topic int, term string, label int, weight double, rank int"
+# Clusters have settled once at most this share of the documents is nearer to another centre.
+RESTLESS_SHARE = 0.01
+# Smaller gains in squared distance are rounding, and move no document.
+LEAST_GAIN = 1e-9
 
 
 class SetClusters:
@@ -34,11 +33,14 @@ class SetClusters:
         if k < 2:
             self._assigned = distinct.frame.withColumn("cluster", F.lit(0))
             return
-        counts = with_vectors(distinct.spread(), model_terms(vocabulary))
+        terms = model_terms(vocabulary)
+        counts = with_vectors(distinct.spread(), terms)
         vectors = checkpoint(Normalizer(inputCol="features", outputCol="unit").transform(counts))
         means = KMeans(k=k, featuresCol="unit", predictionCol="cluster", weightCol="copies")
         fitted = means.setSeed(SEED).setMaxIter(50).setTol(0.01).fit(vectors)
         self._assigned = _use_all_clusters(fitted.transform(vectors).drop("features", "unit"), k)
+        if len(terms) < vocabulary.size:
+            self._settle(k)
 
     def centres(self) -> DataFrame:
         """The mean vector of each ``cluster``, as one ``weight`` per ``term``."""
@@ -60,6 +62,39 @@ class SetClusters:
         measured = lookup(products, norms, ["cluster"]).withColumn("squared_distance", distance)
         return self._copies.attach(measured).select("id", "cluster", "squared_distance")
 
+    def _settle(self, k: int) -> None:
+        """Go on with Lloyd's algorithm over all terms, keeping the centres as a table."""
+        restless = F.expr("sum(if(nearest != cluster, copies, 0)) / sum(copies)")
+        while True:
+            compared = stage(self._with_nearest(k), restless=restless)
+            if compared.facts["restless"] <= RESTLESS_SHARE:
+                return
+            moved = compared.frame.withColumn("cluster", F.col("nearest")).drop("nearest")
+            self._assigned = _use_all_clusters(moved, k)
+
+    def _with_nearest(self, k: int) -> DataFrame:
+        """The assigned sets with the cluster whose centre is ``nearest``, their own on a tie."""
+        weights = (total(F.when(F.col("cluster") == at, F.col("weight"))) for at in range(k))
+        by_term = self.centres().groupBy("term").agg(F.array(*weights).alias("weights"))
+        centres = measure(by_term, norms=array_total(F.transform("weights", lambda w: w * w), k))
+        # Squared distances, less the 1 that every unit vector adds to each of them.
+        gaps = (
+            norm - 2 * F.col("sums")[at] / F.sqrt(F.size("terms"))
+            for at, norm in enumerate(centres.facts["norms"])
+        )
+        gain, best = "gaps[cluster] - array_min(gaps)", "array_position(gaps, array_min(gaps)) - 1"
+        return (
+            lookup(self._entries(), centres.frame, ["term"], size=centres.facts["bytes"])
+            .groupBy("digest", "id", "copies", "cluster")
+            .agg(
+                F.collect_list("term").alias("terms"),
+                array_total(F.col("weights"), k).alias("sums"),
+            )
+            .withColumn("gaps", F.array(*gaps))
+            .withColumn("nearest", F.expr(f"if({gain} > {LEAST_GAIN}, int({best}), cluster)"))
+            .drop("sums", "gaps")
+        )
+
     def _entries(self) -> DataFrame:
         valued = self._assigned.withColumn("value", 1 / F.sqrt(F.size("terms")))
         return valued.withColumn("term", F.explode("terms")).drop("terms")
@@ -75,43 +110,3 @@ def _use_all_clusters(assigned: DataFrame, k: int) -> DataFrame:
     moved = [row.id for row in spare.orderBy("rank", "id").limit(len(unused)).collect()]
     targets = F.map_from_arrays(number_array(moved, "bigint"), number_array(unused, "int"))
     return staged.frame.withColumn("cluster", F.coalesce(targets[F.col("id")], "cluster"))
-
-
-def topics(bags: DataFrame, vocabulary: Vocabulary, k: int = 8, top_terms: int = 20) -> DataFrame:
-    """Latent Dirichlet allocation over bags with a ``label``, which may be null.
-
-    Rows of ``kind`` ``term`` give a topic's top terms with their probability as ``weight``. Rows of
-    ``kind`` ``class`` give a label's mean share of each topic.
-    """
-    spark, terms = bags.sparkSession, model_terms(vocabulary)
-    if not terms:
-        return spark.createDataFrame([], TOPICS_SCHEMA)
-    repeated = F.flatten(F.zip_with("terms", "counts", lambda term, n: F.array_repeat(term, n)))
-    documents = bags.select("label", repeated.alias("terms"))
-    vectors = stage(with_vectors(documents, terms).drop("terms"))
-    batch_share = min(1.0, max(1 / TOPIC_UPDATES, LEAST_BATCH / vectors.rows))
-    allocation = LDA(k=k, maxIter=TOPIC_UPDATES, subsamplingRate=batch_share, learningOffset=1.0)
-    model = allocation.setSeed(SEED).fit(vectors.frame)
-
-    described = model.describeTopics(top_terms).select(
-        "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "entry")
-    )
-    names = F.split(F.lit(" ".join(terms)), " ")
-    term_rows = described.select(
-        F.lit("term").alias("kind"),
-        "topic",
-        names[F.col("entry.termIndices")].alias("term"),
-        F.lit(None).cast("int").alias("label"),
-        F.col("entry.termWeights").alias("weight"),
-        (F.col("place") + 1).alias("rank"),
-    )
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    mix = (
-        model.transform(vectors.frame.where(F.col("label").isNotNull()))
-        .select("label", shares)
-        .where(F.col("share") > 0)
-        .groupBy("label", "topic")
-        .agg(F.avg("share").alias("weight"), F.lit("class").alias("kind"))
-    )
-    class_rows = top_per_group(mix, ["label"], [F.desc("weight"), "topic"], k)
-    return term_rows.unionByName(class_rows, allowMissingColumns=True)

@@ -14,13 +14,13 @@ MAX_DIMENSIONS = 1 << 18
 def model_terms(vocabulary: Vocabulary) -> list[str]:
     """The terms that get a dimension, most frequent first.
 
-    MLlib sends a dense model to every task, so its width needs a bound. A larger vocabulary leaves
-    its rarest terms out of the fit; all documents still take part.
+    MLlib sends a dense model to every task, so its width needs a bound. With a larger vocabulary,
+    its fit is only the start of one over all terms, which keeps the model as a table.
     """
     ranked = vocabulary.table.orderBy(F.desc("documents"), "term").limit(MAX_DIMENSIONS)
     return [row.term for row in ranked.collect()]
 
 
-def with_vectors(rows: DataFrame, terms: list[str]) -> DataFrame:
-    """Add ``features``, which counts each of the given terms within the column ``terms``."""
-    return CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(rows)
+def with_vectors(rows: DataFrame, terms: list[str], column: str = "terms") -> DataFrame:
+    """Add ``features``, which counts each of the given terms within the lists of ``column``."""
+    return CountVectorizerModel.from_vocabulary(terms, column, "features").transform(rows)
