@@ -11,6 +11,7 @@ from typing import get_args, get_type_hints
 from pyspark.sql.streaming import StreamingQuery
 
 from termwarp.jobs import classification, loading, models, prediction, profiles, series, upkeep
+from termwarp.queries.catalog import describe_queries, run_query
 from termwarp.session import build_session
 from termwarp.streaming.classification import (
     classify_news_stream,
@@ -46,6 +47,7 @@ JOBS = (
     count_weekly_words,
     count_review_terms,
     track_edits,
+    run_query,
 )
 
 
@@ -76,6 +78,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
         _add_parameters(command, job)
+        if job is run_query:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = f"queries:\n{describe_queries()}"
     return parser
 
 
