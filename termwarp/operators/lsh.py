@@ -47,14 +47,20 @@ def candidate_pairs(queries: DataFrame, examples: DataFrame) -> DataFrame:
 def candidate_counts(
     queries: DataFrame, examples: DataFrame, banding: Banding, k: int = NEIGHBORS
 ) -> DataFrame:
-    """Per query: its ``candidates``, the ``equal_sets`` among them, and whether they reach k.
+    """Per query: its ``candidates``, the ``equal_sets`` among them, and whether they reach k."""
+    if banding.bands <= MAX_COUNTED_BANDS:
+        counts = _count_by_subsets(queries, examples, banding)
+    else:
+        counts = _count_by_joining(queries, examples)
+    return counts.withColumn("used_lsh", F.col("candidates") >= k)
 
-    No pair is formed, so a crowded bucket costs no more than its rows. For every subset of the
-    bands, the examples that agree with a query in all of them are counted by a grouping, and
-    inclusion-exclusion turns these counts into the number that agree in any.
+
+def _count_by_subsets(queries: DataFrame, examples: DataFrame, banding: Banding) -> DataFrame:
+    """Count without forming pairs, so that a crowded bucket costs no more than its rows.
+
+    For every subset of the bands, the examples that agree with a query in all of them are counted
+    by a grouping, and inclusion-exclusion turns these counts into the number that agree in any.
     """
-    if banding.bands > MAX_COUNTED_BANDS:
-        raise ValueError(f"beyond {MAX_COUNTED_BANDS} bands, count the rows of candidate_pairs")
     subset_keys = (
         " ^ ".join(f"buckets[{band}]" for band in range(banding.bands) if subset >> band & 1)
         for subset in range(1, 2**banding.bands)
@@ -73,10 +79,26 @@ def candidate_counts(
             total(signed).alias("candidates"),
             total(F.expr("if(subset = 0, count, 0)")).alias("equal_sets"),
         )
-        .withColumn("used_lsh", F.col("candidates") >= k)
     )
 
 
+def _count_by_joining(queries: DataFrame, examples: DataFrame) -> DataFrame:
+    """For bands with too many subsets: join the distinct sets, and add up their copies."""
+    sets = SetPairs(queries, examples, ["codes", "buckets"])
+    met = sets.sharing_a_key(_under_buckets).select("left_id", "right_id").distinct()
+    asked = sets.left.distinct.frame.selectExpr("id AS left_id", "digest")
+    offered = sets.right.distinct.frame.selectExpr("id AS right_id", "digest AS other", "copies")
+    counts = (
+        lookup(lookup(met, offered, ["right_id"]), asked, ["left_id"])
+        .groupBy("digest")
+        .agg(
+            total("copies").alias("candidates"),
+            total(F.expr("if(digest = other, copies, 0)")).alias("equal_sets"),
+        )
+    )
+    return sets.left.attach(counts).select("id", "candidates", "equal_sets").fillna(0)
+
+
 def similar_candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """The candidate pairs of non-empty sets whose exact ``similarity`` reaches ``threshold``.
 

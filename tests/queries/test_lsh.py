@@ -7,8 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 
-from termwarp.functions.minhash import minhash_signature
+from termwarp.functions.minhash import Banding, minhash_signature
+from termwarp.learning.encoder import searchable_splits
+from termwarp.operators.lsh import candidate_counts
 from termwarp.queries import lsh
+from termwarp.queries.inputs import Tables
 from tests.plain import sets
 from tests.support import assert_rows, rows_of
 
@@ -156,6 +159,15 @@ def test_lsh_routes_and_coverage(run, data):
     assert np.where(counts >= 15, likely < 3, likely > 45).sum() <= 3 + 0.02 * len(counts)
 
 
+def test_candidates_are_counted_for_many_bands(spark, awkward):
+    reviews, banding = signed(awkward.reviews), Banding(16, 4)
+    train, test = searchable_splits(Tables(spark, awkward.path).review_features(), banding)
+    counts = (reviews.agreeing_bands(16, 4) > 0).sum(axis=1)
+    equal = (reviews.similarity == 1).sum(axis=1)
+    expected = zip(awkward.reviews.queries, counts, equal, counts >= 15)
+    assert_rows(candidate_counts(test, train, banding), expected)
+
+
 def test_lsh_similarity_join(run, data):
     reviews = signed(data.reviews)
     qualifying = {
