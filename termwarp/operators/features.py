@@ -95,7 +95,7 @@ class Features:
 
     def keywords(self, limit: int = 10) -> DataFrame:
         """Each document's top terms by ``weight``: uses times smoothed inverse frequency."""
-        rarity = F.log((1 + self.vocabulary.corpus_size) / (1 + F.col("documents"))) + 1
+        rarity = self.vocabulary.rarity()
         weighted = self.counts().withColumn("weight", F.col("uses") * rarity).drop("documents")
         order = [F.rint(F.col("weight") * 1e9).desc(), "term"]
         return top_per_group(weighted, ["id", "split"], order, limit)

@@ -12,14 +12,18 @@ from termwarp.functions.dtw import (
     banded_dtw_distance,
     cost_profile,
     dtw_distance,
+    dtw_estimate,
     dtw_path,
 )
 from termwarp.functions.series import parse_points, series_status
 from termwarp.operators.dtw_blocks import CHUNK_POINTS, blockwise_distances
 from termwarp.plans.staging import Staged, computed_once, cores, stage
 
+BAND_PERCENT = 10
 # A percentile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
+# Distances that differ by no more than this count as equal.
+ROUNDING = 1e-6
 
 
 def parse_pairs(pairs: DataFrame) -> DataFrame:
@@ -64,12 +68,42 @@ def distances(parsed: DataFrame, chunk: int = CHUNK_POINTS) -> Staged:
     return stage(scored.union(blockwise_distances(chunks)), invalid=invalid)
 
 
-def banded_distances(parsed: DataFrame, percent: int = 10) -> DataFrame:
+def banded_distances(parsed: DataFrame, percent: int = BAND_PERCENT) -> DataFrame:
     """The ``distance`` within a band of ``percent`` of the longer length, and its ``radius``."""
     banded = parsed.withColumn("radius", band_radius("a", "b", percent))
     return banded.select("id", "radius", banded_dtw_distance("a", "b", "radius").alias("distance"))
 
 
+def shortcut_errors(parsed: DataFrame, allowance: float = 0.1) -> DataFrame:
+    """How far the ``banded`` and the ``approximate`` distance lie above the exact one.
+
+    Pairs with a finite distance are grouped by ``max_points``, the power of two that their longer
+    side fits into. ``exact_pairs`` show no error, and ``close_pairs`` at most the share
+    ``allowance``. ``excess`` is the summed error over the summed distance, null where that is 0.
+    """
+    longer = F.greatest(F.array_size("a"), F.array_size("b"))
+    bits = F.when(longer > 1, F.length(F.bin(longer - 1))).otherwise(0)
+    estimates = parsed.select(
+        "id",
+        F.pow(F.lit(2), bits).cast("bigint").alias("max_points"),
+        banded_dtw_distance("a", "b", band_radius("a", "b", BAND_PERCENT)).alias("banded"),
+        dtw_estimate("a", "b").alias("approximate"),
+    )
+    finite = distances(parsed).frame.where(F.col("distance") < float("inf"))
+    error = F.col("estimate") - F.col("distance")
+    return (
+        estimates.join(finite.hint("merge"), "id")
+        .unpivot(["max_points", "distance"], ["banded", "approximate"], "method", "estimate")
+        .groupBy("method", "max_points")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.count_if(error <= ROUNDING).alias("exact_pairs"),
+            F.count_if(error <= ROUNDING + allowance * F.col("distance")).alias("close_pairs"),
+            F.try_divide(F.sum(error), F.sum("distance")).alias("excess"),
+        )
+    )
+
+
 def _numbered_rows(parsed: DataFrame, entries: Column, number: str) -> DataFrame:
     listed = parsed.select("id", F.posexplode(entries).alias("position", "entry"))
     return listed.select("id", (F.col("position") + 1).alias(number), "entry.*")

@@ -80,6 +80,10 @@ class Vocabulary:
         """The counts with ``mean_count``: uses per training document, counting those without."""
         return self.table.withColumn("mean_count", F.col("occurrences") / self.corpus_size)
 
+    def rarity(self) -> Column:
+        """The smoothed inverse frequency of a term, from the column ``documents``."""
+        return F.log((1 + self.corpus_size) / (1 + F.col("documents"))) + 1
+
     def describe(self) -> DataFrame:
         """The means with ``term_index``, which numbers the terms in code point order."""
         numbered = with_position(self.means(), ["term"], "term_index")

@@ -92,6 +92,14 @@ def dtw_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed(spark, data_dir).select("id", dtw_estimate("a", "b").alias("estimate"))
 
 
+def dtw_shortcut_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of the banded and the approximate distance by series length, to choose one.
+
+    It counts the pairs that each gets right or within 10%, and sums up how much it overshoots.
+    """
+    return series_pairs.shortcut_errors(checkpoint(_parsed(spark, data_dir).select("id", "a", "b")))
+
+
 def dtw_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the pair distances, for choosing a threshold."""
     scored = series_pairs.distances(_parsed(spark, data_dir))

@@ -56,6 +56,7 @@ def low_limits(monkeypatch):
         test_features.test_news_keywords,
         test_neighbors.test_news_related_articles,
         test_neighbors.test_news_jaccard_join,
+        test_neighbors.test_news_prediction_evidence,
         test_lsh.test_lsh_neighbors,
         test_lsh.test_lsh_candidates,
         test_lsh.test_lsh_routes_and_coverage,

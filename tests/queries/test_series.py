@@ -73,6 +73,22 @@ def test_score_series_pairs_is_exact_to_the_last_bit(run, data):
     assert sorted(rows) == sorted(data.distances.items())
 
 
+def test_dtw_shortcut_report(run, data):
+    longer = {i: max(len(a), len(b)) for i, a, b in data.pairs if None not in (a, b)}
+    groups = defaultdict(list)
+    for method, query in (("banded", queries.dtw_banded), ("approximate", queries.dtw_approximate)):
+        for pair, *_, estimate in run(query, data):
+            if (exact := data.distances[pair]) not in (None, math.inf):
+                size = next(2**bits for bits in range(32) if 2**bits >= longer[pair])
+                groups[method, size].append((exact, estimate - exact))
+    expected = []
+    for key, members in groups.items():
+        exact, errors = np.array(members).T
+        counts = len(members), (errors <= 1e-6).sum(), (errors <= 1e-6 + 0.1 * exact).sum()
+        expected.append((*key, *counts, errors.sum() / exact.sum() if exact.any() else None))
+    assert_rows(run(queries.dtw_shortcut_report, data), expected)
+
+
 def test_pointwise_cost_profile(run, data):
     expected = []
     for pair, a, b in data.pairs:
