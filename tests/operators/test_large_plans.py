@@ -14,10 +14,12 @@ from termwarp.operators.series_log import logged_distances
 from termwarp.operators.series_pairs import distances, parse_pairs
 from termwarp.plans import copies, joins, tiling
 from termwarp.sources.tables import read_table
+from tests.operators import test_wide_models
 from tests.plain import series
 from tests.queries import (
     test_features,
     test_lsh,
+    test_models,
     test_neighbors,
     test_profiles,
     test_series,
@@ -100,3 +102,13 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     groups = series.groups({end for link in links for end in link}, links)
     assert found.keys() == groups.keys() and len(set(found.values())) == 3
     assert all(component in groups[node] for node, component in found.items())
+
+
+def test_wide_clusters_need_no_broadcast_model(spark, awkward, monkeypatch):
+    check = test_models.test_cluster_news
+    test_wide_models.test_same_quality_with_few_dimensions(spark, awkward, monkeypatch, check)
+
+
+def test_wide_topics_need_no_broadcast_model(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    test_wide_models.test_topics_take_in_terms_without_a_dimension(spark, monkeypatch)
