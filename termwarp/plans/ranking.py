@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,9 +26,14 @@ def top_per_group(
     return frame.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
-def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_position(
+    frame: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    save: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> DataFrame:
     """Number all rows from 0 in the given order, by a range sort and per-partition offsets."""
-    ordered = checkpoint(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    ordered = save(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _POSITION_BITS)
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
