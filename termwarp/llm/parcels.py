@@ -1,0 +1,120 @@
+"""Shuffling records of a few integers each, many to a row.
+
+A Spark row costs several times the size of such a record. Where there is one record for every
+word of a corpus, a task therefore packs all it has for a shard into one compressed parcel.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+
+from termwarp.llm.kernels.words import run_starts
+
+PARCELS = "shard bigint, parcel binary"
+# Records are split at most this many ways per shuffle, so parcels stay large at any shard count.
+FAN_OUT = 512
+BATCH_RECORDS = 1 << 19
+
+
+def pack(columns: Sequence[np.ndarray]) -> bytes:
+    """Compress equally long ``int64`` columns, one byte position at a time."""
+    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    header, body = [len(columns), len(columns[0])], []
+    for column in columns:
+        least, most = (int(column.min()), int(column.max())) if len(column) else (0, 0)
+        width = ((most - least).bit_length() + 7) // 8
+        header += least, width
+        for plane in (column - least).view(np.uint8).reshape(-1, 8).T[:width]:
+            body.append(stream.compress(plane.tobytes()))
+            body.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([np.array(header, np.int64).tobytes(), *body, stream.flush()])
+
+
+def unpack(parcel: bytes) -> np.ndarray:
+    """The columns given to :func:`pack`, as the rows of a matrix."""
+    columns, count = np.frombuffer(parcel, np.int64, 2)
+    least, widths = np.frombuffer(parcel, np.int64, 2 * columns, 16).reshape(-1, 2).T
+    body = zstandard.ZstdDecompressor().decompressobj().decompress(parcel[16 + 16 * columns :])
+    planes = iter(np.frombuffer(body, np.uint8).reshape(widths.sum(), count))
+    values = np.zeros((columns, count), np.int64)
+    for column, width in zip(values, widths):
+        for place in range(width):
+            column.view(np.uint8)[place::8] = next(planes)
+    return values + least[:, None]
+
+
+def send(shards: int, shard: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """Parcels that, after :func:`routed`, bring each record to its ``shard`` below ``shards``."""
+    return _split(shard, columns, _spans(shards)[0])
+
+
+def routed(parcels: DataFrame, shards: int) -> DataFrame:
+    """Parcels for one shard each. Beyond ``FAN_OUT`` shards, each power of it costs a shuffle."""
+    for span in _spans(shards)[1:]:
+        parcels = balanced(parcels).mapInArrow(partial(_forward, span), PARCELS)
+    return parcels
+
+
+def balanced(parcels: DataFrame) -> DataFrame:
+    """Bring the parcels of a shard together, but let Spark split a hot shard over many tasks."""
+    return parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+
+
+def gathered(parcels: DataFrame) -> DataFrame:
+    """Bring all parcels of a shard to one task, one after the other."""
+    return parcels.repartition("shard").sortWithinPartitions("shard")
+
+
+def received(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+    """Each shard of a sorted partition with its records, about ``BATCH_RECORDS`` at a time."""
+    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["parcel"]))
+    for shard, own in groupby(rows, itemgetter(0)):
+        yield shard, _joined(unpack(parcel.as_py()) for _, parcel in own)
+
+
+def _joined(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    waiting, count = [], 0
+    for part in parts:
+        waiting.append(part)
+        count += part.shape[1]
+        if count >= BATCH_RECORDS:
+            records, waiting, count = np.hstack(waiting), [], 0
+            yield records
+    if waiting:
+        yield np.hstack(waiting)
+
+
+def _spans(shards: int) -> list[int]:
+    """How many consecutive shards one parcel serves, shuffle by shuffle."""
+    spans = [1]
+    while spans[0] * FAN_OUT < shards:
+        spans.insert(0, spans[0] * FAN_OUT)
+    return spans
+
+
+def _split(shard: np.ndarray, columns: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
+    ranges = shard // span
+    order = np.argsort(ranges.astype(np.uint16), kind="stable")
+    columns = [column[order] for column in ([*columns, shard] if span > 1 else columns)]
+    starts = run_starts(ranges[order])
+    parcels = [
+        pack([column[first:end] for column in columns])
+        for first, end in pairwise([*starts, len(order)])
+    ]
+    return pa.record_batch(
+        {"shard": ranges[order[starts]], "parcel": pa.array(parcels, pa.binary())}
+    )
+
+
+def _forward(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, parts in received(batches):
+        for *columns, shard in parts:
+            yield _split(shard, columns, span)
