@@ -9,15 +9,18 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import numpy as np
 
+from termwarp.kernels.ragged import offsets
+
 Pattern = tuple[int, ...]
 
 # The program counts as solved within one bin or this share of its lower bound.
 GAP = 2e-4
 # Every round leaves a complete solution, so running out of them costs only some padding.
-MAX_ROUNDS = 400
+MAX_ROUNDS = 60
 PIVOTS_PER_ROUND = 64
 _ZERO = 1e-7
 
@@ -95,22 +98,34 @@ def _starting_basis(left: dict[int, float], capacity: int) -> Iterator[Pattern]:
 def _best_patterns(
     lengths: np.ndarray, prices: np.ndarray, capacity: int
 ) -> tuple[list[Pattern], float]:
-    """For each length its dearest pattern, if that is worth more than 1; and the highest worth."""
+    """For each length its dearest patterns, if they are worth more than 1; and the highest worth.
+
+    The dearest fillings all lean on the same few lengths and lose their gain together, so the
+    dearest with only one and with only two more items are offered as well.
+    """
     price_of = np.full(capacity + 1, -np.inf)
-    price_of[lengths] = prices
-    worth, filling = np.zeros(capacity + 1), [()]
+    price_of[[0, *lengths]] = [0, *prices]
+    single = np.maximum.accumulate(price_of)
+    dearest = np.maximum.accumulate(np.arange(capacity + 1) * (price_of == single)).tolist()
+    singles = [(length,) if length else () for length in dearest]
+
+    double, doubles, worth, fillings = single.copy(), [()], single.copy(), [()]
     for room in range(1, capacity + 1):
-        options = worth[:room] + price_of[room:0:-1]
-        rest = int(options.argmax())
-        if options[rest] > worth[room - 1]:
-            worth[room] = options[rest]
-            filling.append((*filling[rest], room - rest))
-        else:
-            worth[room] = worth[room - 1]
-            filling.append(filling[-1])
-    gainful = lengths[prices + worth[capacity - lengths] > 1 + _ZERO].tolist()
-    patterns = (sorted((length, *filling[capacity - length]), reverse=True) for length in gainful)
-    return list(dict.fromkeys(map(tuple, patterns))), worth[capacity]
+        for table, chosen, before, earlier in (
+            (double, doubles, single, singles),
+            (worth, fillings, worth, fillings),
+        ):
+            options = before[:room] + single[room:0:-1]
+            rest = int(options.argmax())
+            table[room] = options[rest]
+            chosen.append(earlier[rest] + singles[room - rest])
+
+    patterns = (
+        tuple(sorted((length, *chosen[capacity - length]), reverse=True))
+        for table, chosen in ((single, singles), (double, doubles), (worth, fillings))
+        for length in lengths[prices + table[capacity - lengths] > 1 + _ZERO].tolist()
+    )
+    return list(dict.fromkeys(patterns)), worth[capacity]
 
 
 def _pivot(
@@ -121,14 +136,15 @@ def _pivot(
     offers: list[Pattern],
 ) -> None:
     """Swap the best offers into the basis. The inverse takes all their updates in one product."""
-    items = np.searchsorted(lengths, np.concatenate(offers))
-    bounds = np.cumsum([0, *map(len, offers)])
-    norms = np.sqrt(np.square(np.add.reduceat(inverse[items], bounds[:-1])).sum(axis=1) + 1)
+    sizes = np.array(list(map(len, offers)))
+    items, bounds = np.searchsorted(lengths, list(chain.from_iterable(offers))), offsets(sizes)
+    # A pattern of many items soon runs out of one of them, so its gain per bin counts for less.
+    preference = sizes**-4.0
     shares, prices = (demand @ inverse).clip(0), inverse.sum(axis=1)
     factors, directions = np.zeros((2, PIVOTS_PER_ROUND, len(lengths)))
     for turn in range(PIVOTS_PER_ROUND):
         gains = np.add.reduceat(prices[items], bounds[:-1]) - 1
-        entering = (gains / norms).argmax()
+        entering = (gains * preference).argmax()
         if gains[entering] <= _ZERO:
             break
         own = items[bounds[entering] : bounds[entering + 1]]
@@ -142,4 +158,4 @@ def _pivot(
         shares = (shares - shares[leaving] / pivot * direction).clip(0)
         prices -= gains[entering] * factors[turn]
         basis[leaving] = offers[entering]
-    inverse -= factors.T @ directions
+    inverse -= factors[: turn + 1].T @ directions[: turn + 1]
