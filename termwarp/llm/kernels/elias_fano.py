@@ -133,9 +133,9 @@ def row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     return np.argsort(key)
 
 
-def deepest_values(levels: Sequence[Level], paths: np.ndarray, default: int) -> np.ndarray:
-    """For each column of ``paths``, the value of the last node that it reaches from the root."""
-    values = np.full(paths.shape[1], default)
+def deepest_values(levels: Sequence[Level], paths: np.ndarray, missing: int) -> np.ndarray:
+    """For each column of ``paths``, the value of the last node that it reaches, or ``missing``."""
+    values = np.full(paths.shape[1], missing)
     alive = row_order(paths)
     nodes = np.zeros(len(alive), np.int64)
     for level, words in zip(levels, paths):

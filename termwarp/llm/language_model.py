@@ -8,7 +8,8 @@ holds more than a shard of the model.
 Smoothing is hierarchical Dirichlet (MacKay and Peto, 1995): each order adds its counts to a fixed
 number of draws from the order below. A node stores its log probability with the back-off weights
 of the next position paid in advance (Heafield, Koehn and Lavie, 2012). The score of a text is then
-the sum of the deepest nodes that its positions reach.
+the sum of the deepest nodes that its positions reach. A word that a shard lacks gets the value that
+its node would have, which follows from its id.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from termwarp.sources.files import qualified, read_json, require_new, write_json
 
 SHARD_TOKENS = 1 << 20
 
+_NO_NODE = np.iinfo(np.int64).min
 _UNIGRAM_SCORES = (
     "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint,"
     " train_tokens bigint, base_score double"
@@ -90,12 +92,14 @@ class TrigramModel:
         homes = max(blocks.count(), 1)
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            unknown = self._rounded(np.log10(self.frequencies.probability(0)))
             for shard, parts in parcels.received(batches):
                 with mapped(self._trie_path(shard)) as source:
                     levels = read_levels(source)
                     for part in parts:
-                        values = deepest_values(levels, part[1:], unknown)
+                        values = deepest_values(levels, part[1:], _NO_NODE)
+                        absent = values == _NO_NODE
+                        chances, ahead = self._single_words(part[1, absent])
+                        values[absent] = self._rounded(np.log10(chances) + ahead)
                         sums = _added(np.stack([part[0], values]))
                         yield parcels.send(homes, bucket(mix(sums[0] >> 8), homes), sums)
 
@@ -166,11 +170,7 @@ class TrigramModel:
         to_pairs = np.append(np.searchsorted(pairs, singles), len(pairs))
         to_triples = np.append(pairs, len(word))
 
-        word_counts = seen.count(word[singles])
-        word_chances = seen.probability(word_counts)
-        # An end has no next position, and pays for the first position of its text instead.
-        opening = np.where(word[singles] == seen.end, _back_off(word_counts, triple_prior), 0)
-        ahead = _back_off(word_counts, pair_prior) + opening
+        word_chances, ahead = self._single_words(word[singles])
         word_values = np.log10(word_chances) + ahead
 
         pair_counts = row_sums(counts, np.diff(to_triples))
@@ -188,6 +188,14 @@ class TrigramModel:
             Level.of(to_triples, earlier, self._rounded(triple_values)),
         ]
 
+    def _single_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of each word without context, and the back-off weight that it pays."""
+        counts, priors = self.frequencies.count(words), self.smoothing
+        # An end has no next position, and pays for the first position of its text instead.
+        opening = (words == self.frequencies.end) * _back_off(counts, priors.trigram_prior)
+        ahead = _back_off(counts, priors.bigram_prior) + opening
+        return self.frequencies.probability(counts), ahead
+
     def _rounded(self, logs: np.ndarray) -> np.ndarray:
         return np.rint(logs / self.smoothing.step).astype(np.int64)
 
