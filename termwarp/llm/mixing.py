@@ -135,7 +135,10 @@ def fit_mixture(
     wanted = targets.size * available[:domains].sum() * shares
 
     rates = replace(rates, start=min(targets.size, targets.max_rate), limit=targets.max_rate)
-    rates, expected = _descend(members, rates, available, wanted)
+    scales = np.maximum(np.maximum(available, wanted), 1)
+    if not targets.sources:
+        scales[domains:] = np.inf
+    rates, expected = _descend(members, rates, rates.start * available, wanted, scales)
     names = [("domain", name) for name in classifier.domains]
     names += [("source", name) for name in (*sources, None)]
     totals = dict(zip(names, zip(available.tolist(), wanted.tolist(), expected.tolist())))
@@ -220,16 +223,14 @@ class _Rates:
 
 
 def _descend(
-    members: DataFrame, rates: _Rates, available: np.ndarray, wanted: np.ndarray
+    members: DataFrame, rates: _Rates, expected: np.ndarray, wanted: np.ndarray, scales: np.ndarray
 ) -> tuple[_Rates, np.ndarray]:
     """Projected gradient descent with the step lengths of Barzilai and Borwein (1988).
 
-    Errors count relative to the size of their total. A token belongs to two totals, so a step of
-    one half never makes matters worse, and it replaces any longer one that does.
+    Squared errors are divided by ``scales``, which are at least the available tokens. A token is in
+    two totals, so a step of one half never does harm, and it replaces any longer one that does.
     """
-    scales = np.maximum(np.maximum(available, wanted), 1)
-    expected, safe = rates.start * available, 0.5
-    length = 2 * safe
+    safe, length = 0.5, 1.0
     for _ in range(MAX_PASSES):
         errors = (wanted - expected) / scales
         if np.abs(errors).max() <= TOLERANCE:
