@@ -89,10 +89,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The logical records of plain or gzipped WARC files, whichever files their segments lie in.
 
     Columns: ``file``, ``record_id``, ``record_type``, ``url``, ``fields`` (all, by lower-case
-    name), ``payload`` (of an HTTP message its body without chunk framing, else the block) and
-    ``status``. That is ``ok``, or the payload is null and it is ``damaged``, ``missing_segments``,
-    ``conflicting_segments``, ``wrong_length`` or ``broken_http``. A segment that was delivered
-    twice counts once. Only segmented records are shuffled.
+    name), ``payload`` and ``status``. The payload of a revisit is empty, that of an HTTP message is
+    its body without chunk framing, and any other is the block. The status is ``ok``, or with a null
+    payload ``damaged``, ``missing_segments``, ``conflicting_segments``, ``wrong_length`` or
+    ``broken_http``. A segment delivered twice counts once. Only segmented records are shuffled.
     """
     stored = stored_records(spark, path)
     segmented = _field("warc-segment-number").isNotNull() & F.col("block").isNotNull()
@@ -106,7 +106,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         return pa.array([http_payload(b) if b and http else b for b, http in pairs], pa.binary())
 
     is_http = F.lower(_field("content-type")).startswith("application/http")
-    return records.withColumn("payload", payloads("block", is_http)).select(
+    is_revisit = (_field("warc-type") == "revisit") & (F.col("status") == "ok")
+    block = F.when(is_revisit, F.lit(b"")).otherwise(F.col("block"))
+    return records.withColumn("payload", payloads(block, is_http)).select(
         "file",
         _field("warc-record-id").alias("record_id"),
         _field("warc-type").alias("record_type"),
