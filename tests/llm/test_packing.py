@@ -16,6 +16,7 @@ from termwarp.llm import tokenizing
 from termwarp.llm.packing import assemble_sequences, pack_documents, plan_slots
 from termwarp.llm.tokenizing import WordCachingTokenizer
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table
+from tests.support import assert_rows
 
 
 def tokenizers(name="byte_bpe_50k.json"):
@@ -83,12 +84,9 @@ def test_every_id_is_packed_once_and_sequences_are_full(spark):
 def test_rows_with_null_and_repeated_ids_are_all_packed(spark):
     rows = [(1, "one"), (1, "one"), (None, "two"), (2, None)]
     pieces = pack_documents(table(spark, rows, "doc_id int, text string")).collect()
-    assert sorted((p.offset, p.doc_id, p.length) for p in pieces) == [
-        (0, None, 2),
-        (2, 1, 2),
-        (4, 1, 2),
-        (6, 2, 1),
-    ]
+    assert_rows([(p.doc_id, p.length) for p in pieces], [(1, 2), (1, 2), (None, 2), (2, 1)])
+    places = [(p.sequence_id, p.offset + at) for p in pieces for at in range(p.length)]
+    assert sorted(places) == [(0, at) for at in range(7)]
 
 
 def test_remainders_stay_whole_where_patterns_fill_the_sequences():
