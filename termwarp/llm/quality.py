@@ -20,6 +20,9 @@ from termwarp.llm.kernels.words import WORDS_AND_MARKS, bucket, mix, row_sums, s
 from termwarp.plans.joins import broadcast_if_small, measure
 from termwarp.plans.ranking import with_position
 
+# In choosing how many documents to draw, losing a good one is as bad as keeping this many bad ones.
+GOOD_WORTH = 3
+
 
 @dataclass(frozen=True)
 class ImportanceModel:
@@ -34,12 +37,13 @@ class ImportanceModel:
 
     @classmethod
     def fit(
-        cls, target: DataFrame, raw: DataFrame, buckets: int = 1 << 16, prior: float = 1.0
+        cls, target: DataFrame, raw: DataFrame, buckets: int = 10_000, prior: float = 1.0
     ) -> ImportanceModel:
         """Count the n-grams of the ``text`` of all rows on both sides.
 
         The target gets ``prior`` more n-grams per bucket, distributed like the raw ones, so a small
-        or empty target tends towards equal weights.
+        or empty target tends towards equal weights. Many more buckets need a large target, or its
+        own documents outweigh all others.
         """
 
         def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -126,7 +130,7 @@ def _features(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _seemingly_good(weights: DataFrame, judged: DataFrame) -> int:
-    """Count the documents above the whole-numbered log weight with the fewest labels against it.
+    """Count the documents above the whole-numbered log weight at which mistakes cost least.
 
     Log weights are bounded by the passage length, and so is this histogram.
     """
@@ -138,4 +142,4 @@ def _seemingly_good(weights: DataFrame, judged: DataFrame) -> int:
     _, rows, good, bad = np.array(sorted(steps.collect()), np.int64).reshape(-1, 4).T
     if not good.any():
         return int(rows.sum())
-    return int(rows[np.cumsum([0, *(good - bad)]).argmin() :].sum())
+    return int(rows[np.cumsum([0, *(GOOD_WORTH * good - bad)]).argmin() :].sum())
