@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termwarp.functions.minhash import Banding
 from termwarp.operators.cleaning import Cleaner
-from termwarp.operators.features import TEST, TRAIN, Features, only_split
+from termwarp.operators.features import TEST, TRAIN, Features
 from termwarp.operators.lsh import with_buckets
 from termwarp.operators.vocabulary import Vocabulary
-from termwarp.plans.staging import checkpoint, spread
+from termwarp.plans.staging import checkpoint, concurrently, spread
 from termwarp.sources.files import read_json, write_json
 
 
@@ -47,6 +48,7 @@ def searchable(sets: DataFrame, banding: Banding | None) -> DataFrame:
 def searchable_splits(
     features: Features, banding: Banding | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The training and the test sets, encoded once and ready to be searched."""
-    sets = checkpoint(searchable(features.sets(), banding))
-    return only_split(sets, TRAIN), only_split(sets, TEST).drop("label")
+    """The training and the test sets, encoded once, stored apart and ready to be searched."""
+    train, test = (searchable(features.sets(split), banding) for split in (TRAIN, TEST))
+    steps = (partial(checkpoint, sets) for sets in (train, test.drop("label")))
+    return tuple(concurrently(train.sparkSession, *steps))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from termwarp.operators.cleaning import Cleaner
 from termwarp.operators.vocabulary import TermRule, Vocabulary, count_terms, term_uses
 from termwarp.plans.joins import lookup
 from termwarp.plans.ranking import top_per_group
-from termwarp.plans.staging import Staged, spread, stage
+from termwarp.plans.staging import Staged, concurrently, spread, stage
 
 TRAIN, TEST = "train", "test"
 
@@ -28,18 +29,31 @@ def only_split(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(in_split(name)).drop("split")
 
 
+def _tagged(train: DataFrame, test: DataFrame | None = None) -> DataFrame:
+    rows = train.select(F.lit(TRAIN).alias("split"), "*")
+    if test is None:
+        return rows
+    return rows.unionByName(test.withColumn("split", F.lit(TEST)), allowMissingColumns=True)
+
+
 def combine_splits(train: DataFrame, test: DataFrame | None = None) -> DataFrame:
     """Both splits in one frame, told apart by ``split`` and spread over the cluster."""
-    rows = train.select(F.lit(TRAIN).alias("split"), "*")
-    if test is not None:
-        rows = rows.unionByName(test.withColumn("split", F.lit(TEST)), allowMissingColumns=True)
-    return spread(rows)
+    return spread(_tagged(train, test))
 
 
 def clean_splits(train: DataFrame, test: DataFrame | None, cleaner: Cleaner) -> Staged:
-    """Clean both splits once. The facts ``train`` and ``test`` count their documents."""
-    bags = cleaner.bags(combine_splits(train, test))
-    return stage(bags, **{name: F.count_if(in_split(name)) for name in (TRAIN, TEST)})
+    """Clean both splits once. The facts ``train`` and ``test`` count their documents.
+
+    They are stored apart, so a filter on ``split`` reads only that one.
+    """
+
+    def clean(documents: DataFrame) -> Staged:
+        return stage(cleaner.bags(spread(documents)))
+
+    given = [train] if test is None else [train, test]
+    parts = concurrently(train.sparkSession, *(partial(clean, split) for split in given))
+    sizes = {TRAIN: parts[0].rows, TEST: sum(part.rows for part in parts[1:])}
+    return Staged(_tagged(*(part.frame for part in parts)), sum(sizes.values()), sizes)
 
 
 @dataclass(frozen=True)
@@ -62,9 +76,10 @@ class Features:
         counts = count_terms(only_split(bags.frame, TRAIN))
         return cls(bags, Vocabulary(counts, bags.facts[TRAIN], rule))
 
-    def sets(self) -> DataFrame:
-        """Every document with its set, as ``terms`` and as ``codes``."""
-        return self.vocabulary.encode(self.bags.frame)
+    def sets(self, split: str | None = None) -> DataFrame:
+        """Every document, or those of one split, with its set as ``terms`` and as ``codes``."""
+        bags = self.bags.frame
+        return self.vocabulary.encode(only_split(bags, split) if split else bags)
 
     def counts(self) -> DataFrame:
         """One row per document and vocabulary ``term``, with its ``uses`` and ``documents``."""

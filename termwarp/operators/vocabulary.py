@@ -114,14 +114,17 @@ class Vocabulary:
         """Reduce each bag to a set, given both as unordered ``terms`` and as sorted ``codes``.
 
         Codes number the vocabulary from its rarest term up. Documents left with no term keep
-        their row. The other columns of ``bags`` must tell the documents apart.
+        their row, and so do documents that agree in all other columns.
         """
+        has_tail = self._head_and_tail[1] is not None
+        if has_tail:
+            bags = checkpoint(bags.withColumn("_row", F.monotonically_increasing_id()))
         sets, columns = self._encode_with_head(bags), _document_columns(bags)
-        if self._head_and_tail[1] is not None:
+        if has_tail:
             kept = self._join_tail(term_uses(bags)).where(F.col("uses") >= self._least_uses())
             parts = sets.union(kept.select(*columns, F.array("term"), F.array("code")))
             whole = (F.flatten(F.collect_list(name)).alias(name) for name in ("terms", "codes"))
-            sets = parts.groupBy(*columns).agg(*whole)
+            sets = parts.groupBy(*columns).agg(*whole).drop("_row")
         return sets.withColumn("codes", F.sort_array("codes"))
 
     def _least_uses(self) -> Column:
@@ -143,7 +146,7 @@ class Vocabulary:
     def _join_tail(self, uses: DataFrame) -> DataFrame:
         head, tail = self._head_and_tail
         rare = uses.join(F.broadcast(head.frame.select("term")), "term", "left_anti")
-        return lookup(checkpoint(rare), tail, ["term"])
+        return lookup(rare, tail, ["term"])
 
     @cached_property
     def _head_by_code(self) -> Broadcast:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from termwarp.plans.staging import Staged, checkpoint, stage
+from termwarp.plans.staging import Staged, rereadable, stage
 from termwarp.plans.tiling import Side, tile_buckets
 
 BROADCAST_BYTES = 32 << 20
@@ -71,10 +71,14 @@ def lookup(
     """Join a table by broadcast if it is small, and by :func:`salted_join` if not.
 
     The table is measured first, unless ``size``, a measured bound on its bytes, shows that it fits.
+    Rows that are stored already are not written again, so a loop can pass the same ones.
     """
-    if size is None or not fits_broadcast(size):
+    if size is None:
         measured = measure(table)
         table, size = measured.frame, measured.facts["bytes"]
+    elif not fits_broadcast(size):
+        table = rereadable(table)
+        (size,) = table.select(total_bytes(table)).first()
     if fits_broadcast(size):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(checkpoint(rows), table, keys, LOOKUP_BLOCK, how)
+    return salted_join(rereadable(rows), table, keys, LOOKUP_BLOCK, how)

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwarp.functions.common import number_array
-from termwarp.plans.staging import checkpoint
+from termwarp.plans.staging import checkpoint, cores
 
 # monotonically_increasing_id() keeps a row's position within its partition in this many bits.
 _POSITION_BITS = 33
+_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def top_per_group(
@@ -20,8 +21,13 @@ def top_per_group(
 ) -> DataFrame:
     """Each group's first ``limit`` rows, with their ``rank`` from 1.
 
-    Spark applies the limit before the shuffle too, so a huge group sends few rows.
+    Spark applies a small limit before the shuffle too, so a huge group sends few rows. A larger
+    limit is applied to random parts of each group first.
     """
+    if limit >= int(frame.sparkSession.conf.get(_LIMIT_THRESHOLD)):
+        parted = frame.withColumn("_part", F.pmod(F.xxhash64("*"), F.lit(cores(frame))))
+        place = F.row_number().over(Window.partitionBy(*groups, "_part").orderBy(*order))
+        frame = parted.withColumn("rank", place).where(F.col("rank") <= limit).drop("_part")
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn("rank", rank).where(F.col("rank") <= limit)
 

@@ -67,6 +67,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def rereadable(frame: DataFrame) -> DataFrame:
+    """A frame as it is if it only selects from a checkpoint or from files, else checkpointed."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    is_repeatable = plan.deterministic()
+    while plan.nodeName() in ("Project", "Filter", "Generate"):
+        plan = plan.child()
+    is_stored = plan.nodeName() in ("LogicalRDD", "LogicalRelation")
+    return frame if is_repeatable and is_stored else checkpoint(frame)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that neither waits for the other's tail."""
     with ThreadPoolExecutor(len(actions)) as pool:
