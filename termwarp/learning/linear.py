@@ -103,7 +103,8 @@ def fit_naive_bayes(sets: DataFrame) -> LinearModel:
 def fit_logistic(sets: DataFrame, vocabulary: Vocabulary, penalty: float = 0.005) -> LinearModel:
     """For labels 0 and 1: the least mean log loss plus ``penalty`` times the squared weights.
 
-    MLlib fits the frequent terms. If there are others, the fit goes on from there over all terms.
+    MLlib's fit of the frequent terms is the start. From there the fit goes on over all terms, until
+    the gradient is within the tolerance.
     """
     sizes, terms = _class_sizes(sets), model_terms(vocabulary)
     if len(sizes) < 2 or not terms:
@@ -115,10 +116,9 @@ def fit_logistic(sets: DataFrame, vocabulary: Vocabulary, penalty: float = 0.005
     intercept, coefficients = fitted.intercept, fitted.coefficients.toArray()
     table = pa.table({"term": [INTERCEPT, *terms], "weight": [intercept, *coefficients]})
     weights, is_term = sets.sparkSession.createDataFrame(table), F.col("term") != INTERCEPT
-    if len(terms) < vocabulary.size:
-        start = vocabulary.table.select("term").join(weights, "term", "full").fillna(0.0)
-        weights = minimize(_log_loss(sets, penalty), start, TOLERANCE)
-        intercept = weights.where(~is_term).first().weight
+    start = vocabulary.table.select("term").join(weights, "term", "full").fillna(0.0)
+    weights = minimize(_log_loss(sets, penalty), start, TOLERANCE)
+    intercept = weights.where(~is_term).first().weight
     per_label = weights.where(is_term).selectExpr("term", "array(0D, weight) AS weights")
     return LinearModel(list(sizes), [0.0, intercept], per_label)
 

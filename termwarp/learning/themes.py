@@ -39,8 +39,7 @@ class SetClusters:
         means = KMeans(k=k, featuresCol="unit", predictionCol="cluster", weightCol="copies")
         fitted = means.setSeed(SEED).setMaxIter(50).setTol(0.01).fit(vectors)
         self._assigned = _use_all_clusters(fitted.transform(vectors).drop("features", "unit"), k)
-        if len(terms) < vocabulary.size:
-            self._settle(k)
+        self._settle(k)
 
     def centres(self) -> DataFrame:
         """The mean vector of each ``cluster``, as one ``weight`` per ``term``."""
@@ -63,7 +62,7 @@ class SetClusters:
         return self._copies.attach(measured).select("id", "cluster", "squared_distance")
 
     def _settle(self, k: int) -> None:
-        """Go on with Lloyd's algorithm over all terms, keeping the centres as a table."""
+        """Check the clusters over all terms, and go on with Lloyd's algorithm until they hold."""
         restless = F.expr("sum(if(nearest != cluster, copies, 0)) / sum(copies)")
         while True:
             compared = stage(self._with_nearest(k), restless=restless)

@@ -1,26 +1,34 @@
-"""Topics of a corpus by latent Dirichlet allocation."""
+"""Topics of a corpus by latent Dirichlet allocation, with batch variational Bayes.
+
+Every pass reads every document, and the model is a table with a ``mass`` per term and topic. It
+reaches the documents by broadcast if its measured size allows, and by a join if not; the arithmetic
+is the same.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwarp.functions.common import array_total, let
-from termwarp.learning.vectors import model_terms, with_vectors
+from termwarp.functions.common import array_total
+from termwarp.kernels.ragged import list_lengths, offsets, to_lists
 from termwarp.operators.vocabulary import Vocabulary, term_uses
-from termwarp.plans.joins import lookup, measure
+from termwarp.plans.joins import fits_broadcast, lookup, measure
 from termwarp.plans.ranking import top_per_group
-from termwarp.plans.staging import Staged, checkpoint, stage
+from termwarp.plans.staging import Staged, checkpoint
 
 SEED = 1
-# Topics are learned online, in this many batches that add up to at least the whole corpus.
-TOPIC_UPDATES = 20
-LEAST_BATCH = 200
-# Passes over all term uses, where the vocabulary is wider than MLlib's model.
-REFITTING_PASSES = 5
+# The fit ends once gains are falling and a pass adds less than this to a use's mean log likelihood.
+TOLERANCE = 0.004
+DOCUMENT_STEPS = 15
+DOCUMENTS_PER_STEP = 256
 TOPICS_SCHEMA = "kind string, topic int, term string, label int, weight double, rank int"
 
 
@@ -30,18 +38,17 @@ def topics(bags: DataFrame, vocabulary: Vocabulary, k: int = 8, top_terms: int =
     Rows of ``kind`` ``term`` give a topic's top terms with their probability as ``weight``. Rows of
     ``kind`` ``class`` give a label's mean share of each topic.
     """
-    terms = model_terms(vocabulary)
-    if not terms:
+    if not vocabulary.size:
         return bags.sparkSession.createDataFrame([], TOPICS_SCHEMA)
-    model, documents = _allocate(bags, terms, k)
-    if len(terms) < vocabulary.size:
-        weights, documents = _refit(vocabulary.restrict(term_uses(documents)), vocabulary.size, k)
-    else:
-        weights = _term_weights(model, terms, top_terms)
+    documents = checkpoint(_by_document(vocabulary.restrict(term_uses(bags))))
+    model = _fit(documents, vocabulary, k)
+
+    chances = F.zip_with("mass", F.lit(list(model.facts["sizes"])), F.try_divide)
+    weights = model.frame.select("term", F.posexplode(chances).alias("topic", "weight"))
     mixes = (
-        documents.where(F.col("label").isNotNull())
+        _infer(documents, model, _Inference.shares, "label int, shares array<double>")
+        .where(F.col("label").isNotNull())
         .select("label", F.posexplode("shares").alias("topic", "share"))
-        .where(F.col("share") > 0)
         .groupBy("label", "topic")
         .agg(F.avg("share").alias("weight"))
     )
@@ -54,61 +61,103 @@ def topics(bags: DataFrame, vocabulary: Vocabulary, k: int = 8, top_terms: int =
     )
 
 
-def _allocate(bags: DataFrame, terms: list[str], k: int) -> tuple[LDAModel, DataFrame]:
-    """MLlib's model over the given terms, and the bags with their ``shares`` of its topics."""
-    repeated = F.flatten(F.zip_with("terms", "counts", lambda term, n: F.array_repeat(term, n)))
-    listed = bags.select("id", "label", "terms", "counts", repeated.alias("repeated"))
-    vectors = stage(with_vectors(listed, terms, "repeated").drop("repeated"))
-    batch_share = min(1.0, max(1 / TOPIC_UPDATES, LEAST_BATCH / vectors.rows))
-    allocation = LDA(k=k, maxIter=TOPIC_UPDATES, subsamplingRate=batch_share, learningOffset=1.0)
-    model = allocation.setSeed(SEED).fit(vectors.frame)
-    shares = vector_to_array("topicDistribution").alias("shares")
-    return model, model.transform(vectors.frame).select("id", "label", "terms", "counts", shares)
-
-
-def _term_weights(model: LDAModel, terms: list[str], limit: int) -> DataFrame:
-    entries = F.inline(F.arrays_zip("termIndices", "termWeights")).alias("place", "weight")
-    described = model.describeTopics(limit).select("topic", entries)
-    names = pa.table({"place": pa.array(range(len(terms)), pa.int32()), "term": terms})
-    return lookup(described, described.sparkSession.createDataFrame(names), ["place"]).drop("place")
-
-
-def _refit(uses: DataFrame, width: int, k: int) -> tuple[DataFrame, DataFrame]:
-    """The weights of all ``width`` terms and the shares of all documents, with no dense model.
-
-    The uses of a term in a document are a ``mass`` per topic. Each pass divides them anew by how
-    strong each topic is in the document and for the term (Asuncion and others, 2009).
-    """
-    prior, document = 1 / k, Window.partitionBy("id")
-    evenly = F.array_repeat(F.lit(prior), k)
-    uses = _divided(uses, F.when(F.array_max("shares") > 0, F.col("shares")).otherwise(evenly))
-    for _ in range(REFITTING_PASSES):
-        by_term = _term_masses(uses, k)
-        strengths = (
-            (F.sum(F.col("mass")[topic]).over(document) + prior)
-            * (F.col("term_mass")[topic] + prior)
-            / (size + width * prior)
-            for topic, size in enumerate(by_term.facts["sizes"])
+def _fit(documents: DataFrame, vocabulary: Vocabulary, k: int) -> Staged:
+    sizes = array_total(F.col("mass"), k)
+    uneven = (f"10 + 4D * hash({SEED}, {topic}, term) / {2**31}" for topic in range(k))
+    start = vocabulary.table.selectExpr("term", f"array({', '.join(uneven)}) AS mass")
+    model, fits = measure(start, sizes=sizes), []
+    while True:
+        counts = _infer(
+            documents, model, _Inference.masses, "term string, mass array<double>, fit double"
         )
-        joined = lookup(uses, by_term.frame, ["term"], size=by_term.facts["bytes"])
-        uses = _divided(joined.withColumn("strengths", F.array(*strengths)), F.col("strengths"))
-    by_term = _term_masses(uses, k)
-    chances = F.zip_with("term_mass", F.lit(list(by_term.facts["sizes"])), F.try_divide)
-    weights = by_term.frame.select("term", F.posexplode(chances).alias("topic", "weight"))
-    documents = uses.groupBy("id", "label").agg(array_total(F.col("mass"), k).alias("mass"))
-    return weights, documents.withColumn("shares", _scaled_to(F.lit(1), F.col("mass")))
+        summed = counts.groupBy("term").agg(sizes.alias("mass"), F.sum("fit").alias("fit"))
+        model = measure(summed, sizes=sizes, fit=F.sum("fit"))
+        fits.append(model.facts["fit"] / sum(model.facts["sizes"]))
+        gains = np.diff(fits)
+        if len(gains) > 2 and gains[-1] <= min(TOLERANCE, max(gains[-2], 0)):
+            return model
 
 
-def _divided(uses: DataFrame, strengths: Column) -> DataFrame:
-    mass = _scaled_to(F.col("uses"), strengths).alias("mass")
-    return checkpoint(uses.select("id", "label", "term", "uses", mass))
+def _by_document(uses: DataFrame, *more: str) -> DataFrame:
+    entries = F.collect_list(F.struct("term", "uses", *more))
+    return uses.groupBy("id", F.col("label").cast("int").alias("label")).agg(entries.alias("held"))
 
 
-def _term_masses(uses: DataFrame, k: int) -> Staged:
-    masses = uses.groupBy("term").agg(array_total(F.col("mass"), k).alias("term_mass"))
-    return measure(masses, sizes=array_total(F.col("term_mass"), k))
-
-
-def _scaled_to(whole: Column, parts: Column) -> Column:
-    factor = whole / F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + part)
-    return let(factor, lambda scale: F.transform(parts, lambda part: part * scale))
+def _infer(documents: DataFrame, model: Staged, report: Callable, schema: str) -> DataFrame:
+    """What ``report`` makes of the :class:`_Inference` for every batch of documents."""
+    table, shipped = model.frame.select("term", "mass"), None
+    if fits_broadcast(model.facts["bytes"]):
+        shipped = table.sparkSession.sparkContext.broadcast(table.toArrow().combine_chunks())
+    else:
+        uses = documents.select("id", "label", F.inline("held"))
+        documents = _by_document(lookup(uses, table, ["term"], size=model.facts["bytes"]), "mass")
+    infer = partial(_Inference.of, np.array(model.facts["sizes"]), model.rows)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield report(infer(batch, shipped.value if shipped else None))
+
+    return documents.mapInArrow(run, schema)
+
+
+@dataclass(frozen=True)
+class _Inference:
+    """How the uses of a batch divide among the topics, summed by term and by document."""
+
+    labels: pa.Array
+    terms: pa.Array
+    by_term: np.ndarray
+    by_document: np.ndarray
+    fits: np.ndarray
+
+    @classmethod
+    def of(
+        cls, sizes: np.ndarray, width: int, batch: pa.RecordBatch, model: pa.Table | None
+    ) -> _Inference:
+        held, prior = batch["held"].flatten(), 1 / len(sizes)
+        coded = held.field("term").dictionary_encode()
+        terms, codes = coded.dictionary, coded.indices.to_numpy()
+        known = pa.Table.from_struct_array(held) if model is None else model
+        masses = pc.list_flatten(known["mass"].take(pc.index_in(terms, known["term"]))).to_numpy()
+        strengths = _exp_digamma(masses.reshape(len(terms), -1) + prior)
+        strengths /= _exp_digamma(sizes + width * prior)
+
+        lengths, uses = list_lengths(batch["held"]), held.field("uses").to_numpy()
+        bounds, parts = offsets(lengths), []
+        for first in range(0, len(batch), DOCUMENTS_PER_STEP):
+            own = lengths[first : first + DOCUMENTS_PER_STEP]
+            span = slice(bounds[first], bounds[first + len(own)])
+            parts.append(_divide(strengths[codes[span]], uses[span], own, prior))
+        divided, fits = map(np.concatenate, zip(*parts))
+        by_term = np.column_stack([np.bincount(codes, topic) for topic in divided.T])
+        by_document = np.add.reduceat(divided, bounds[:-1])
+        return cls(batch["label"], terms, by_term, by_document, np.bincount(codes, fits))
+
+    def masses(self) -> pa.RecordBatch:
+        return pa.record_batch({"term": self.terms, "mass": _rows(self.by_term), "fit": self.fits})
+
+    def shares(self) -> pa.RecordBatch:
+        shares = self.by_document / self.by_document.sum(axis=1, keepdims=True)
+        return pa.record_batch({"label": self.labels, "shares": _rows(shares)})
+
+
+def _divide(
+    strengths: np.ndarray, uses: np.ndarray, lengths: np.ndarray, prior: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each use's mass per topic and its log likelihood, after fitting its document's mix."""
+    starts, mixes = offsets(lengths)[:-1], np.ones((len(lengths), strengths.shape[1]))
+    for _ in range(DOCUMENT_STEPS):
+        joint = np.repeat(mixes / mixes.sum(axis=1, keepdims=True), lengths, axis=0) * strengths
+        chances = joint.sum(axis=1)
+        joint *= (uses / chances)[:, None]
+        mixes = _exp_digamma(np.add.reduceat(joint, starts) + prior)
+    return joint, uses * np.log(chances)
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """The exponential of the digamma function, by two steps of its recurrence and a series."""
+    return (x + 1.5 + 1 / (24 * x + 36)) * np.exp(-np.minimum(1 / x + 1 / (x + 1), 300))
+
+
+def _rows(matrix: np.ndarray) -> pa.ListArray:
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))

@@ -14,8 +14,8 @@ MAX_DIMENSIONS = 1 << 18
 def model_terms(vocabulary: Vocabulary) -> list[str]:
     """The terms that get a dimension, most frequent first.
 
-    MLlib sends a dense model to every task, so its width needs a bound. With a larger vocabulary,
-    its fit is only the start of one over all terms, which keeps the model as a table.
+    MLlib sends a dense model to every task, so its width needs a bound. Its fit is only ever the
+    start of one over all terms, which keeps the model as a table and tests for convergence.
     """
     ranked = vocabulary.table.orderBy(F.desc("documents"), "term").limit(MAX_DIMENSIONS)
     return [row.term for row in ranked.collect()]

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from termwarp.learning import vectors
@@ -21,8 +22,13 @@ def test_same_quality_with_few_dimensions(spark, awkward, monkeypatch, check):
     check(lambda query, data: rows_of(query(spark, data.path)), awkward)
 
 
-def test_topics_take_in_terms_without_a_dimension(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "MAX_DIMENSIONS", 4)
+def test_clusters_that_the_first_fit_left_unsettled_are_finished(spark, sample, monkeypatch):
+    set_iterations = KMeans.setMaxIter
+    monkeypatch.setattr(KMeans, "setMaxIter", lambda means, _: set_iterations(means, 1))
+    test_models.test_cluster_news(lambda query, data: rows_of(query(spark, data.path)), sample)
+
+
+def test_topics_take_in_rare_terms(spark):
     sport, money = "goal goal goal team team referee", "bank bank bank loan loan audit"
     texts = [sport] * 20 + [money] * 20 + ["audit audit audit", ""]
     documents = bags(spark, texts, [0] * 20 + [1] * 20 + [2, None])
@@ -34,6 +40,14 @@ def test_topics_take_in_terms_without_a_dimension(spark, monkeypatch):
         assert leading[label].weight > 0.9
 
 
+def test_every_document_shapes_the_topics(spark):
+    texts = [f"{'goal team' if at % 2 else 'bank loan'} marker{at}" for at in range(3000)]
+    documents = bags(spark, texts, [0] * len(texts))
+    rows = topics(documents, fit(documents), k=2, top_terms=4000).collect()
+    learnt = {row.term for row in rows if row.kind == "term" and row.weight >= 1 / (6 * len(texts))}
+    assert learnt == {term for text in texts for term in text.split()}
+
+
 def test_descent_finds_the_bottom_of_a_steep_bowl(spark):
     def bowl(weights):
         steepness, gap = F.col("term") ** 2, F.col("weight") - F.col("term")
