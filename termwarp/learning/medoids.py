@@ -1,69 +1,70 @@
-"""K-medoids under warping distance, at a cost linear in the number of series.
+"""K-medoids under warping distance, at a cost close to linear in the number of series.
 
-Finding a cluster's best medoid exactly would compare all its pairs. Instead every member is scored
-against a small common panel, and only the finalists are scored against the whole cluster (after
-Baharav and Tse, 2019). All choices go by hashes of ids, so every run gives the same result.
+Finding a cluster's best medoid exactly would compare all its pairs. Instead all members compete by
+successive halving (Baharav and Tse, 2019): in each heat the field shrinks and the common panel that
+it is scored against grows, until the panel is the whole cluster. All choices go by hashes of ids,
+so every run gives the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termwarp.functions.common import number_array, record, stable_sum
 from termwarp.functions.dtw import comparable, dtw_distances_to
-from termwarp.kernels.warping import TIE_DECIMALS
-from termwarp.plans.ranking import top_per_group
-from termwarp.plans.staging import Staged, checkpoint, cores, stage
+from termwarp.kernels.ragged import Ragged
+from termwarp.kernels.warping import TIE_DECIMALS, warp_distances
+from termwarp.plans.copies import first_copies
+from termwarp.plans.ranking import top_per_group, with_position
+from termwarp.plans.staging import Staged, checkpoint, stage
+from termwarp.plans.tiling import Side, tile_buckets
 
-SEED_SAMPLE = 128
-PANEL = 16
-FINALISTS = 16
-# Medoids must be further apart than this, so that each is nearest to itself.
-LEAST_GAP = 10.0**-TIE_DECIMALS
+# From heat to heat, the field shrinks and the panel grows by this factor.
+GROWTH = 8
+# The first panel has this many members for every doubling of its cluster's size.
+PANEL_PER_DOUBLING = 4
+SERIES_PER_BLOCK = 512
 
+_TOTALS = "cluster int, id bigint, total double"
 
-def cluster_medoids(series: DataFrame, k: int = 6, tolerance: float = 0.015) -> DataFrame:
+
+def cluster_medoids(series: DataFrame, k: int = 6, tolerance: float = 0.025) -> DataFrame:
     """For series with ``id`` and ``points``: the nearest of k medoids and the ``distance`` to it.
 
+    Each seed is drawn from all series, in proportion to their distance from the earlier ones.
     Medoids are improved until that would lower the total distance by less than ``tolerance``.
     """
     series = checkpoint(series.select("id", "points"))
-    medoids, attempt = _seed(series, k), 0
+    medoids, attempt = series.orderBy(_draw(0), "id").take(1), 0
     while True:
-        medoids = sorted(medoids, key=lambda medoid: medoid.id)
+        medoids, attempt = sorted(medoids, key=lambda medoid: medoid.id), attempt + 1
         assigned = _assign(series, medoids)
-        distinct = [medoids[cluster] for cluster in sorted(assigned.facts["clusters"])]
+        distinct = [medoids[cluster] for cluster in sorted(assigned.facts["own_medoid"])]
         if len(distinct) < len(medoids):
             medoids = distinct
-        elif len(medoids) < k and (assigned.facts["farthest"] or 0) > LEAST_GAP:
-            medoids.append(assigned.frame.orderBy(F.desc("distance"), "id").first())
+        elif not assigned.facts["farthest"]:
+            break
+        elif len(medoids) < k:
+            pull = comparable(F.col("distance")) / -F.log(_draw(attempt))
+            medoids.append(assigned.frame.orderBy(pull.desc(), "id").first())
         else:
-            attempt += 1
-            better, better_total = _best_members(assigned.frame, medoids, attempt)
-            if better_total >= (1 - tolerance) * (assigned.facts["total"] or 0):
+            better = _best_members(assigned, attempt)
+            if sum(member.total for member in better) >= (1 - tolerance) * assigned.facts["total"]:
                 break
-            medoids = better
-    ids = number_array((medoid.id for medoid in medoids), "bigint")
-    return assigned.frame.select("id", ids[F.col("cluster")].alias("medoid_id"), "distance")
-
-
-def _seed(series: DataFrame, k: int) -> list[Row]:
-    """Choose greedily within a sample whichever series lowers its total distance most."""
-    sample = checkpoint(series.orderBy(F.xxhash64("id"), "id").limit(SEED_SAMPLE))
-    rows = sorted(sample.collect())
-    distances = dtw_distances_to("points", [[row.points for row in rows]])
-    table = sample.repartition(cores(sample)).select("id", distances).collect()
-    matrix = np.array([row[1] for row in sorted(table)])
-    chosen, nearest = [], np.full(len(rows), np.inf)
-    while len(chosen) < k and (nearest > LEAST_GAP).any():
-        totals = np.where(nearest > LEAST_GAP, np.minimum(matrix, nearest).sum(axis=1), np.inf)
-        chosen.append(rows[totals.argmin()])
-        nearest = np.minimum(nearest, matrix[totals.argmin()])
-    return chosen
+            medoids = series.where(F.col("id").isin([member.id for member in better])).collect()
+    return assigned.frame.select("id", "medoid_id", "distance")
+
+
+def _draw(attempt: int) -> Column:
+    """A number strictly between 0 and 1 for each id."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(attempt), "id"), 12) + 0.5) / 2.0**52
 
 
 def _assign(series: DataFrame, medoids: list[Row]) -> Staged:
@@ -74,38 +75,49 @@ def _assign(series: DataFrame, medoids: list[Row]) -> Staged:
         ),
     )
     nearest = series.withColumn("nearest", F.array_min(options))
+    medoid_id = number_array((medoid.id for medoid in medoids), "bigint")[F.col("nearest.cluster")]
+    columns = "id", "points", "nearest.cluster", medoid_id.alias("medoid_id"), "nearest.distance"
     return stage(
-        nearest.select("id", "points", "nearest.cluster", "nearest.distance"),
-        total=stable_sum(F.col("distance")),
-        farthest=F.max("distance"),
-        clusters=F.collect_set("cluster"),
+        nearest.select(*columns),
+        total=stable_sum(comparable(F.col("distance"))),
+        farthest=F.max(comparable(F.col("distance"))),
+        own_medoid=F.expr("collect_set(if(id = medoid_id, cluster, NULL))"),
+        sizes=F.array(*(F.count_if(F.col("cluster") == at) for at in range(len(medoids)))),
     )
 
 
-def _best_members(assigned: DataFrame, medoids: list[Row], attempt: int) -> tuple[list[Row], float]:
-    """The best medoid found for each cluster, and the total distance that they would give."""
+def _best_members(assigned: Staged, attempt: int) -> list[Row]:
+    """The ``id`` that wins in each cluster, with its ``total`` distance to all members."""
 
-    def leading(rows: DataFrame, order: Column, limit: int) -> list[list[Row]]:
-        found = sorted(top_per_group(rows, ["cluster"], [order, "id"], limit).collect())
-        return [[row for row in found if row.cluster == c] for c in range(len(medoids))]
+    def per_cluster(values) -> Column:
+        return number_array(values, "double")[F.col("cluster")]
 
-    def distances(groups: Iterable[list[Row]]) -> Column:
-        anchors = [[row.points for row in group] for group in groups]
-        return dtw_distances_to("points", anchors, F.col("cluster"))
-
-    panel = leading(assigned, F.xxhash64(F.lit(attempt), "id"), PANEL)
-    score = F.aggregate(distances(panel), F.lit(0.0), lambda so_far, distance: so_far + distance)
-    challengers = leading(assigned.withColumn("score", score), F.col("score"), FINALISTS)
-    finalists = [[medoid, *others] for medoid, others in zip(medoids, challengers)]
-    totals = (
-        assigned.select("cluster", F.posexplode(distances(finalists)).alias("place", "to_finalist"))
-        .groupBy("cluster", "place")
-        .agg(stable_sum(F.col("to_finalist")).alias("total"))
-        .collect()
-    )
-    winners = [
-        min((row.total, row.place) for row in totals if row.cluster == cluster)
-        for cluster in range(len(medoids))
-    ]
-    better = [group[place] for group, (_, place) in zip(finalists, winners)]
-    return better, sum(summed for summed, _ in winners)
+    members, sizes = assigned.frame.drop("distance"), np.array(assigned.facts["sizes"])
+    shares = PANEL_PER_DOUBLING * np.log2(2 * sizes) / sizes
+    field = checkpoint(first_copies(members, ["points"], 1))
+    while True:
+        # Scoring against half of a cluster first would save nothing.
+        shares[shares >= 0.5] = 1
+        is_drawn = (_draw(attempt) < per_cluster(shares)) | F.expr("id = medoid_id")
+        sides = Side(field, ["id"]), Side(members.where(is_drawn), ["id"])
+        scored = (
+            tile_buckets(*sides, ["cluster"], SERIES_PER_BLOCK)
+            .apply(_tile_totals, StructType.fromDDL(_TOTALS))
+            .groupBy("cluster", "id")
+            .agg(stable_sum(F.col("total")).alias("total"))
+        )
+        if shares.min() == 1:
+            return sorted(top_per_group(scored, ["cluster"], ["total", "id"], 1).collect())
+        ranked = with_position(scored, ["cluster", "total", "id"], "place")
+        counts = [count for _, count in sorted(ranked.groupBy("cluster").count().collect())]
+        ends = (start + n / GROWTH for start, n in zip(accumulate(counts, initial=0), counts))
+        survivors = ranked.where(F.col("place") < per_cluster(ends))
+        field, shares = checkpoint(field.join(survivors, "id", "left_semi")), shares * GROWTH
+
+
+def _tile_totals(field: pa.Table, panel: pa.Table) -> Iterator[dict]:
+    """Distances are added up in whole steps, so that the order of the rows cannot matter."""
+    rows, columns = np.divmod(np.arange(len(field) * len(panel)), len(panel))
+    sides = Ragged.of(field["points"]).take(rows), Ragged.of(panel["points"]).take(columns)
+    steps = np.bincount(rows, np.rint(warp_distances(*sides) * 10**TIE_DECIMALS))
+    yield {"cluster": field["cluster"], "id": field["id"], "total": steps / 10**TIE_DECIMALS}
