@@ -2,45 +2,58 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwarp.corpora import NEWS, REVIEWS
-from termwarp.plans.staging import concurrently, spread, stage
+from termwarp.corpora import CORPORA
+from termwarp.plans.staging import checkpoint, concurrently, spread
 from termwarp.sources.deliveries import corpus_records, series_records
 from termwarp.sources.files import require_new
 from termwarp.sources.outputs import write_report
 from termwarp.sources.tables import SCHEMAS
 
-_PARSERS = {
-    "news": partial(corpus_records, corpus=NEWS),
-    "reviews": partial(corpus_records, corpus=REVIEWS),
-    "series": series_records,
-}
+DATASETS = [*CORPORA, "series"]
+
+
+def load_deliveries(
+    spark: SparkSession,
+    files_path: str,
+    dataset: str,
+    output_path: str,
+    decimal_labels: bool = False,
+) -> dict:
+    """Load the files of news, reviews or series into the tables records and quarantine.
+
+    With decimal_labels, labels may be written like 1.0. Other jobs take records as their input.
+    """
+    counts = write_deliveries(spark, files_path, dataset, output_path, decimal_labels)
+    report = {"loaded": counts.pop("ok", 0), "quarantined": sum(counts.values())}
+    write_report(spark, output_path, report)
+    return report
 
 
-def load_deliveries(spark: SparkSession, files_path: str, dataset: str, output_path: str) -> dict:
-    """Load the files of news, reviews or series into the tables records and quarantine."""
-    if dataset not in _PARSERS:
-        raise ValueError(f"dataset must be one of {list(_PARSERS)}, not {dataset!r}")
+def write_deliveries(
+    spark: SparkSession, files_path: str, dataset: str, output_path: str, decimal_labels: bool
+) -> dict[str, int]:
+    """Write both tables of :func:`load_deliveries`, and count the records of each status."""
+    if dataset not in DATASETS:
+        raise ValueError(f"dataset must be one of {DATASETS}, not {dataset!r}")
     require_new(spark, output_path)
     files = spark.read.schema(SCHEMAS["csv_files"]).parquet(files_path)
     wanted = spread(files.where(F.col("dataset") == dataset), "file_id")
-    is_ok = F.col("status") == "ok"
-    records = stage(_PARSERS[dataset](wanted), loaded=F.count_if(is_ok))
-    good = records.frame.where(is_ok).drop("status")
-    bad = records.frame.where(~is_ok).select("file_id", "record_no", "status")
-    concurrently(
+    if dataset in CORPORA:
+        records = checkpoint(corpus_records(wanted, CORPORA[dataset], decimal_labels))
+    else:
+        records = checkpoint(series_records(wanted))
+    good = records.where("status = 'ok'").drop("status")
+    bad = records.where("status != 'ok'").select("file_id", "record_no", "status")
+    counts, *_ = concurrently(
         spark,
+        records.groupBy("status").count().collect,
         lambda: good.write.parquet(f"{output_path}/records"),
         lambda: bad.write.parquet(f"{output_path}/quarantine"),
     )
-    loaded = records.facts["loaded"]
-    report = {"loaded": loaded, "quarantined": records.rows - loaded}
-    write_report(spark, output_path, report)
-    return report
+    return dict(sorted(counts))
 
 
 def read_loaded(spark: SparkSession, output_path: str) -> DataFrame:

@@ -65,9 +65,11 @@ def _judge(records: DataFrame, values: Mapping[str, Column], **faults: Column) -
     return judged.select("file_id", "record_no", "status", *kept)
 
 
-def corpus_records(files: DataFrame, corpus: Corpus) -> DataFrame:
+def corpus_records(files: DataFrame, corpus: Corpus, decimal_labels: bool = False) -> DataFrame:
     """Articles or reviews. The id and label column may be absent, and others are ignored."""
     label = _field(corpus.label_header)
+    if decimal_labels:
+        label = F.regexp_replace(label, r"\.0+\z", "")
     is_class = label.isin([str(number) for number in range(len(corpus.class_names))])
     values = {
         "id": _integer(_field(corpus.id_header)),

@@ -1,83 +1,65 @@
-"""Job inputs. A path that ends in ``.parquet`` is a table; any other holds headed CSV."""
+"""Job inputs. A path holds a table if it or its files end in ``.parquet``, and else headed CSV."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from termwarp.corpora import Corpus
-from termwarp.plans.staging import PARTITION_BYTES, cores, estimated_bytes
+from termwarp.plans.ranking import with_position
+from termwarp.plans.staging import PARTITION_BYTES, checkpoint, estimated_bytes
+from termwarp.sources.files import glob
+from termwarp.sources.headed_csv import POSITION, scan_csv
 from termwarp.sources.tables import SCHEMAS
 
-# Standard CSV: quoted fields may hold line breaks and doubled quotes, and backslashes are text.
-CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
 MAX_STOP_WORDS = 100_000
 
 
-def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    """CSV is read as text. Files whose headers differ from each other are an error."""
-    if _is_table(path):
-        return spark.read.parquet(path)
-    names = spark.read.csv(path, **CSV_OPTIONS).columns
-    as_written = ("" if name == f"_c{at}" else name for at, name in enumerate(names))
-    header = StructType([StructField(name, StringType()) for name in as_written])
-    return spark.read.csv(path, header, enforceSchema=False, **CSV_OPTIONS).toDF(*names)
-
-
-def _split_large_files(rows: DataFrame, scan: DataFrame, path: str) -> DataFrame:
-    """A CSV file with quoted line breaks is read by one task; hand its rows on to many."""
-    wanted = estimated_bytes(scan) // PARTITION_BYTES + cores(scan)
-    if _is_table(path) or len(scan.inputFiles()) >= wanted:
-        return rows
-    return rows.repartition(wanted, "id")
-
-
-def _by_header(scan: DataFrame, path: str, required: list[str]) -> dict[str, Column]:
-    columns = {name.lower(): scan[f"`{name}`"] for name in scan.columns}
-    missing = [name for name in required if name not in columns]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}; it has {scan.columns}")
-    return columns
-
-
-def _checked_id(field: Column) -> Column:
-    problem = F.concat_ws(" ", F.lit("not a 64-bit id:"), field.cast("string"))
-    return F.coalesce(field.try_cast("bigint"), F.raise_error(problem)).alias("id")
-
-
 def read_corpus(
     spark: SparkSession, path: str, corpus: Corpus, labelled: bool = False
 ) -> DataFrame:
     """Articles or reviews as ``id``, the text columns and, if ``labelled``, the label column.
 
-    Columns are found by name, in any order and case. Labels that are not integers become null.
-    Labelled rows without an id column are numbered in file order.
+    Columns are found by name, in any order and case. Labels may be written like ``1.0``; those that
+    are no whole number become null. Unlabelled rows keep their ids, also null or repeated ones.
+    The ids of labelled rows only break ties. If any is missing or repeated in CSV files or loaded
+    deliveries, all are numbered by file and position instead; other tables must have unique ones.
     """
-    scan = _scan(spark, path)
-    required = [*corpus.text_columns, corpus.label_column if labelled else "id"]
-    fields = _by_header(scan, path, required)
-    row_id = _checked_id(fields["id"]) if "id" in fields else F.monotonically_increasing_id()
-    columns = [fields[name].cast("string").alias(name) for name in corpus.text_columns]
-    if labelled:
-        columns.append(fields[corpus.label_column].try_cast("int").alias(corpus.label_column))
-    return _split_large_files(scan.select(row_id.alias("id"), *columns), scan, path)
+
+    def columns(scan: DataFrame) -> list[Column]:
+        required = [*corpus.text_columns, corpus.label_column if labelled else "id"]
+        fields = _by_header(scan, path, required)
+        chosen = [_checked_id(fields.get("id", F.lit(None)))]
+        chosen += [fields[name].cast("string").alias(name) for name in corpus.text_columns]
+        if labelled:
+            chosen.append(_label(scan, fields[corpus.label_column]).alias(corpus.label_column))
+        return chosen
+
+    rows = _read(spark, path, columns)
+    if labelled and POSITION in rows.columns and not _has_unique_ids(rows):
+        rows = with_position(rows, [POSITION], "id")
+    return rows.drop(POSITION)
 
 
 def read_series_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """``id`` by name, and the second and third column as the texts ``series_a``, ``series_b``."""
-    scan = _scan(spark, path)
-    if len(scan.columns) < 3:
-        raise ValueError(f"{path} needs an id and two series; it has {scan.columns}")
-    row_id = _checked_id(_by_header(scan, path, ["id"])["id"])
-    sides = (scan[f"`{name}`"] for name in scan.columns[1:3])
-    pairs = scan.select(row_id, *sides).toDF("id", "series_a", "series_b")
-    return _split_large_files(pairs, scan, path)
+    """``id`` by name, and the texts ``series_a`` and ``series_b``.
+
+    Unless two columns are called that, they are the second and the third.
+    """
+
+    def columns(scan: DataFrame) -> list[Column]:
+        names, given = ["series_a", "series_b"], scan.drop(POSITION).columns
+        if len(given) < 3:
+            raise ValueError(f"{path} needs an id and two series; it has {given}")
+        sides = zip(names if set(names) <= set(given) else given[1:3], names)
+        row_id = _checked_id(_by_header(scan, path, ["id"])["id"])
+        return [row_id, *(scan[f"`{side}`"].cast("string").alias(name) for side, name in sides)]
+
+    return _read(spark, path, columns).drop(POSITION)
 
 
 def read_stop_words(spark: SparkSession, path: str | None = None) -> frozenset[str]:
@@ -87,9 +69,64 @@ def read_stop_words(spark: SparkSession, path: str | None = None) -> frozenset[s
     """
     if path is None:
         return frozenset(StopWordsRemover.loadDefaultStopWords("english"))
-    reader = spark.read.schema(SCHEMAS["stop_words"])
-    table = reader.parquet(path) if _is_table(path) else _scan(spark, path)
+    if _is_table(spark, path):
+        table = spark.read.schema(SCHEMAS["stop_words"]).parquet(path)
+    else:
+        table = _read(spark, path, lambda scan: [scan["word"]])
     rows = table.select("word").dropna().limit(MAX_STOP_WORDS + 1).collect()
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"{path} holds more than {MAX_STOP_WORDS} stop words")
     return frozenset(row.word.lower() for row in rows)
+
+
+def _is_table(spark: SparkSession, path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet") or bool(glob(spark, f"{path}/*.parquet"))
+
+
+def _read(
+    spark: SparkSession, path: str, columns: Callable[[DataFrame], list[Column]]
+) -> DataFrame:
+    """The chosen columns and, unless the input is a table with ids of its own, POSITION.
+
+    CSV is parsed and checked once, here.
+    """
+    if _is_table(spark, path):
+        table = spark.read.parquet(path)
+        if {"file_id", "record_no"} <= set(table.columns):
+            return table.select(*columns(table), F.struct("file_id", "record_no").alias(POSITION))
+        if "id" in map(str.lower, table.columns):
+            return table.select(columns(table))
+        position = F.struct("_metadata.file_path", "_metadata.row_index").alias(POSITION)
+        return table.select(*columns(table), position)
+
+    scans = scan_csv(spark, path)
+    rows = reduce(DataFrame.union, (scan.select(*columns(scan), POSITION) for scan in scans))
+    wanted = sum(map(estimated_bytes, scans)) // PARTITION_BYTES
+    is_lumpy = 2 * rows.rdd.getNumPartitions() < wanted
+    return checkpoint(rows.repartition(wanted, POSITION) if is_lumpy else rows)
+
+
+def _by_header(scan: DataFrame, path: str, required: list[str]) -> dict[str, Column]:
+    names = scan.drop(POSITION).columns
+    columns = {name.lower(): scan[f"`{name}`"] for name in names}
+    missing = [name for name in required if name not in columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}; it has {names}")
+    return columns
+
+
+def _checked_id(field: Column) -> Column:
+    problem = F.concat_ws(" ", F.lit("not a 64-bit id:"), field.cast("string"))
+    refusal = F.when(field.isNotNull(), F.raise_error(problem))
+    return F.coalesce(field.try_cast("bigint"), refusal).alias("id")
+
+
+def _label(scan: DataFrame, field: Column) -> Column:
+    """An integer column is left as it is, so that filters on it reach the scan."""
+    if scan.select(field).dtypes[0][1] in ("boolean", "int"):
+        return field.cast("int")
+    return F.regexp_replace(field.cast("string"), r"\.0*\s*\z", "").try_cast("int")
+
+
+def _has_unique_ids(rows: DataFrame) -> bool:
+    return rows.selectExpr("count(DISTINCT id) = count(*)").first()[0]
