@@ -19,7 +19,7 @@ from termwarp.operators.features import Features
 from termwarp.operators.vocabulary import NEWS_RULE, TermRule, Vocabulary
 from termwarp.plans.staging import concurrently
 from termwarp.sources.inputs import read_corpus, read_stop_words
-from termwarp.sources.store import PartedTable, publish
+from termwarp.sources.store import PartedTable, publish, recipe
 from termwarp.sources.tables import SCHEMAS
 
 UNKNOWN_MONTH = "unknown"
@@ -50,7 +50,8 @@ def count_news_terms(
         cleaner = news_cleaner(read_stop_words(spark, stop_words_path))
         Encoder(cleaner, Features.fit(articles, None, cleaner, TermRule()).vocabulary).save(folder)
 
-    return publish(spark, counts_path, write)
+    made_from = recipe(spark, "news term counts", [articles_path, stop_words_path])
+    return publish(spark, counts_path, write, made_from)
 
 
 def refresh_news_vocabulary(
@@ -79,7 +80,9 @@ def refresh_news_vocabulary(
             lambda: changes.write.parquet(f"{folder}/changes"),
         )
 
-    return publish(spark, output_path, write)
+    inputs = counts_folder, articles_path, edits_path
+    made_from = recipe(spark, "refreshed vocabulary", inputs, min_df=min_df)
+    return publish(spark, output_path, write, made_from)
 
 
 def monthly_predictions(spark: SparkSession, output_path: str) -> PartedTable:

@@ -16,6 +16,10 @@ SETTINGS = {
     # Lets Spark drop checkpoints that are no longer used, which long-running streams rely on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Keeps the state of long-running streams, such as all edit ids, off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

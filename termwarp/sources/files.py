@@ -38,6 +38,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in system.globStatus(location) or ())
 
 
+def fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A hash of the names, sizes and times of all data files under a path; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file; it is an error if it exists."""
     system, location = _locate(spark, path)

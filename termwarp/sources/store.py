@@ -8,14 +8,14 @@ stopped run left behind is ignored. Each location expects one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termwarp.sources.files import glob, write_json
+from termwarp.sources.files import fingerprint, glob, read_json, write_json
 
 MARKER = "_COMMITTED"
 CHANGES_PER_SNAPSHOT = 16
@@ -27,13 +27,29 @@ def published(spark: SparkSession, path: str) -> str | None:
     return markers[0].removesuffix(f"/{MARKER}") if markers else None
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
-    """The folder of the finished run under ``path``; without one, ``write`` fills a new folder."""
-    if published(spark, path) is None:
+def publish(
+    spark: SparkSession, path: str, write: Callable[[str], None], made_from: dict | None = None
+) -> str:
+    """The folder of the finished run under ``path``; without one, ``write`` fills a new folder.
+
+    A finished run that was made from another :func:`recipe` is an error.
+    """
+    folder = published(spark, path)
+    if folder is None:
         folder = f"{path}/run={_run_id()}"
         write(folder)
-        write_json(spark, f"{folder}/{MARKER}", {})
-    return published(spark, path)
+        write_json(spark, f"{folder}/{MARKER}", made_from or {})
+        return published(spark, path)
+    earlier = read_json(spark, f"{folder}/{MARKER}") if made_from else {}
+    if differing := [name for name in made_from or {} if earlier.get(name) != made_from[name]]:
+        raise FileExistsError(f"{path} holds a result with other {differing}; choose a new path")
+    return folder
+
+
+def recipe(spark: SparkSession, kind: str, inputs: Sequence[str | None], **settings) -> dict:
+    """What a result is made from: its kind, the files at its input paths, and its settings."""
+    files = [path and fingerprint(spark, path) for path in inputs]
+    return {"kind": kind, "inputs": files, **settings}
 
 
 def _run_id() -> str:
@@ -70,8 +86,10 @@ class PartedTable:
 
     def read(self, names: Collection[str] | None = None, with_part: bool = False) -> DataFrame:
         """The rows of the named parts, or of all finished ones."""
-        parts = self.parts()
-        folders = [parts[name] for name in (parts if names is None else names)]
+        if names is None:
+            folders = list(self.parts().values())
+        else:
+            folders = [published(self.spark, self._part_path(name)) for name in names]
         schema = StructType.fromDDL(f"{self.schema}, {self.part_column} string")
         if folders:
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
@@ -100,6 +118,7 @@ class ChangeLog:
         self._changes = PartedTable(spark, f"{path}/changes", schema, "version")
         self._snapshots = PartedTable(spark, f"{path}/snapshots", schema, "version")
         self._merge = merge
+        self._written: tuple[list[str], list[str]] | None = None
 
     def version(self) -> int | None:
         """The number of the latest change or snapshot, or None for a new table."""
@@ -108,20 +127,31 @@ class ChangeLog:
     def add_snapshot(self, version: int, rows: DataFrame) -> None:
         """Store the whole table as of ``version``."""
         self._snapshots.add(version, rows)
+        self._written = None
 
     def add_change(self, version: int, rows: DataFrame) -> None:
-        """Store one change. A version that is stored already stays as it is."""
+        """Store one change. A version that is stored already stays as it is.
+
+        The log is listed for the first change only; from then on its one writer knows what it holds.
+        """
         self._changes.add(version, rows)
-        _, changes = self._current_parts()
+        snapshot, changes = self._written or self._current_parts()
+        if version > max(map(int, snapshot), default=-1):
+            changes = sorted({*changes, str(version)}, key=int)
         if len(changes) >= CHANGES_PER_SNAPSHOT:
-            self.add_snapshot(max(map(int, changes)), self.read())
+            self._snapshots.add(changes[-1], self._merged(snapshot, changes))
+            snapshot, changes = changes[-1:], []
+        self._written = snapshot, changes
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, changes = self._current_parts()
+        return self._merged(*self._current_parts())
+
+    def _merged(self, snapshot: list[str], changes: list[str]) -> DataFrame:
         return self._merge(self._snapshots.read(snapshot), self._changes.read(changes))
 
     def _current_parts(self) -> tuple[list[str], list[str]]:
         snapshot = sorted(self._snapshots.parts(), key=int)[-1:]
         since = int(snapshot[0]) if snapshot else -1
-        return snapshot, [name for name in self._changes.parts() if int(name) > since]
+        changes = sorted(self._changes.parts(), key=int)
+        return snapshot, [name for name in changes if int(name) > since]
