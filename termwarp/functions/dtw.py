@@ -15,12 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termwarp.kernels.corridors import warp_estimates
+from termwarp.kernels.point_costs import point_costs
 from termwarp.kernels.ragged import Ragged, offsets, spans, to_lists, to_struct_lists
-from termwarp.kernels.warping import TIE_DECIMALS, warp_distances, warp_estimates, warp_paths
+from termwarp.kernels.warping import TIE_DECIMALS, warp_distances, warp_paths
 
 CORRIDOR_REACH = 64
 COST_TOLERANCE = 1e-9
-COST_CELLS = 1 << 18
 
 
 def _unless_null(values: np.ndarray, a: pa.Array, b: pa.Array) -> pa.Array:
@@ -86,7 +87,7 @@ def dtw_estimate(a: Column | str, b: Column | str, reach: int = CORRIDOR_REACH)
     """An upper bound on the distance, with work linear in the lengths.
 
     The path between coarsened series is refined within ``reach`` points, after Salvador and Chan
-    (2007). The estimate is exact where a side has at most ``2 * reach`` points.
+    (2007). The estimate is exact where a side is so short that this is no more work.
     """
     if reach < 1:
         raise ValueError("reach must be positive")
@@ -118,20 +119,12 @@ def cost_profile(a: Column | str, b: Column | str) -> Column:
     @F.arrow_udf(
         "array<struct<nearest_j: int, min_cost: double, mean_cost: double, max_cost: double>>"
     )
-    def point_costs(left: pa.Array, right: pa.Array) -> pa.Array:
+    def summaries(left: pa.Array, right: pa.Array) -> pa.Array:
         x, y = Ragged.of(left), Ragged.of(right)
-        lengths = x.lengths * (y.lengths > 0)
-        summaries = [np.empty((4, 0))]
-        for pair in np.flatnonzero(lengths):
-            points, others = x.row(pair), y.row(pair)
-            height = max(1, COST_CELLS // len(others))
-            for start in range(0, len(points), height):
-                costs = np.abs(points[start : start + height, None] - others)
-                least = costs.min(axis=1)
-                nearest = (costs <= least[:, None] + COST_TOLERANCE).argmax(axis=1) + 1
-                summaries.append((nearest, least, costs.mean(axis=1), costs.max(axis=1)))
-        nearest, *costs = np.concatenate(summaries, axis=1)
+        usable = y.lengths > 0
+        nearest, *costs = point_costs(x.take(usable), y.take(usable), COST_TOLERANCE)
         fields = dict(zip(("min_cost", "mean_cost", "max_cost"), costs))
-        return to_struct_lists({"nearest_j": nearest.astype(np.int32), **fields}, lengths)
+        nearest_j = nearest.astype(np.int32) + 1
+        return to_struct_lists({"nearest_j": nearest_j, **fields}, x.lengths * usable)
 
-    return point_costs(a, b)
+    return summaries(a, b)

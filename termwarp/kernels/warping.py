@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator
 from itertools import chain
-from math import isqrt
+from math import ceil, floor, isqrt
 
 import numpy as np
 
@@ -24,12 +24,13 @@ STEPS_PER_CHECK = 16
 STACK_POINTS = 1 << 22
 TRACE_CELLS = 1 << 23
 TIE_DECIMALS = 6
-COARSENING = 8
 
 # A span is (diagonal, first row, end row). A diagonal is (first row, cells), where the cells have
 # one extra row at either end for the neighbours outside the span.
 Span = tuple[int, int, int]
 Diagonal = tuple[int, np.ndarray]
+# The cumulative costs above and to the left of a block. Each starts with the corner cell.
+Edges = tuple[np.ndarray, np.ndarray]
 
 
 def _spans(n: int, m: int, centres: np.ndarray | int = 0, reach: float = np.inf) -> list[Span]:
@@ -40,15 +41,20 @@ def _spans(n: int, m: int, centres: np.ndarray | int = 0, reach: float = np.inf)
     return list(zip(steps.tolist(), lows.astype(int).tolist(), highs.astype(int).tolist()))
 
 
-def _origin(pairs: int) -> tuple[Diagonal, Diagonal]:
-    """The two diagonals before the first: zero in the corner and infinite elsewhere."""
+def _origin(pairs: int, edges: Edges | None = None) -> tuple[Diagonal, Diagonal]:
+    """The two diagonals before the first; without edges, zero in the corner and else infinite."""
     corner, border = np.full((2, 2, pairs), np.inf)
-    corner[0] = 0
+    top, left = edges or ([0, np.inf], [0, np.inf])
+    corner[0], border[0], border[1] = top[0], top[1], left[1]
     return (0, corner), (0, border)
 
 
 def _sweep(
-    a: np.ndarray, b: np.ndarray, spans: list[Span], before: tuple[Diagonal, ...]
+    a: np.ndarray,
+    b: np.ndarray,
+    spans: list[Span],
+    before: tuple[Diagonal, ...],
+    edges: Edges | None = None,
 ) -> Iterator[Diagonal]:
     """Cumulative costs along ``spans``, continuing from the two diagonals ``before``."""
     flipped = np.ascontiguousarray(b[::-1])
@@ -63,6 +69,10 @@ def _sweep(
         first = len(b) - 1 - step + low
         costs = a[low:high] - flipped[first : first + width]
         inner += np.abs(costs, out=costs)
+        if edges and step + 2 <= len(b):
+            cells[0] = edges[0][step + 2]
+        if edges and step + 2 <= len(a):
+            cells[-1] = edges[1][step + 2]
         yield low, cells
         older_low, older, old_low, old = old_low, old, low, cells
 
@@ -73,7 +83,7 @@ def _sweep_costs(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     return (n + m) * STEP_COST + n * m * np.arange(1, len(n) + 1)
 
 
-def _stacks(n: np.ndarray, m: np.ndarray) -> Iterator[np.ndarray]:
+def stacks(n: np.ndarray, m: np.ndarray) -> Iterator[np.ndarray]:
     """The pairs with two non-empty sides, split by length for as long as that saves work."""
     groups = [np.flatnonzero((n > 0) & (m > 0))]
     while groups:
@@ -103,7 +113,7 @@ def warp_distances(
     sure to exceed its limit may be given up and reported as infinite.
     """
     result = np.where(a.lengths + b.lengths == 0, 0.0, np.inf)
-    for stack in _stacks(a.lengths, b.lengths):
+    for stack in stacks(a.lengths, b.lengths):
         options = (None if option is None else option[stack] for option in (radii, limits))
         result[stack] = _stack_distances(a.take(stack), b.take(stack), *options)
     return result
@@ -140,7 +150,7 @@ def _stack_distances(
 
 
 def _rewind(
-    a: np.ndarray, b: np.ndarray, spans: list[Span]
+    a: np.ndarray, b: np.ndarray, spans: list[Span], edges: Edges | None = None
 ) -> Iterator[tuple[int, Diagonal, Diagonal]]:
     """Every step from last to first, with the two diagonals before it.
 
@@ -149,11 +159,12 @@ def _rewind(
     widest = max(high - low for _, low, high in spans)
     length = max(TRACE_CELLS // (widest * a.shape[1]), isqrt(len(spans)))
     pieces = [spans[start : start + length] for start in range(0, len(spans), length)]
-    restarts = [_origin(a.shape[1])]
+    restarts = [_origin(a.shape[1], edges)]
     for piece in pieces[:-1]:
-        restarts.append(tuple(deque(chain(restarts[-1], _sweep(a, b, piece, restarts[-1])), 2)))
+        swept = _sweep(a, b, piece, restarts[-1], edges)
+        restarts.append(tuple(deque(chain(restarts[-1], swept), 2)))
     for piece, restart in zip(reversed(pieces), reversed(restarts)):
-        kept = [*restart, *_sweep(a, b, piece, restart)]
+        kept = [*restart, *_sweep(a, b, piece, restart, edges)]
         for at in reversed(range(len(piece))):
             yield piece[at][0], kept[at], kept[at + 1]
 
@@ -181,7 +192,7 @@ def warp_paths(a: Ragged, b: Ragged) -> np.ndarray:
     Among equally cheap predecessors the diagonal one wins, then the one above.
     """
     found = [np.empty((3, 0), np.int64)]
-    for stack in _stacks(a.lengths, b.lengths):
+    for stack in stacks(a.lengths, b.lengths):
         left, right = a.take(stack), b.take(stack)
         x, y = left.columns(), right.columns()
         cells = _trace(x, y, _spans(len(x), len(y)), left.lengths, right.lengths)[:, ::-1]
@@ -191,52 +202,85 @@ def warp_paths(a: Ragged, b: Ragged) -> np.ndarray:
     return cells[:, np.argsort(cells[0], kind="stable")]
 
 
-def _coarsen(series: np.ndarray) -> np.ndarray:
-    padded = np.pad(series[:, 0], (0, -len(series) % COARSENING), mode="edge")
-    return (padded / COARSENING).reshape(-1, COARSENING).sum(axis=1, keepdims=True)
-
-
-def _corridor(a: np.ndarray, b: np.ndarray, reach: int) -> list[Span]:
-    """Spans within ``reach`` of the cheapest path between coarser versions of one pair."""
-    if min(len(a), len(b)) <= 2 * reach:
-        return _spans(len(a), len(b))
-    x, y = _coarsen(a), _coarsen(b)
-    _, i, j = _trace(x, y, _corridor(x, y, reach), np.array([len(x)]), np.array([len(y)]))
-    rows = np.append(i[::-1] * COARSENING, len(a) - 1)
-    columns = np.append(j[::-1] * COARSENING, len(b) - 1)
-    centres = np.floor(np.interp(np.arange(len(a) + len(b) - 1), rows + columns, rows))
-    return _spans(len(a), len(b), centres, reach)
-
-
-def warp_estimates(a: Ragged, b: Ragged, reach: int) -> np.ndarray:
-    """The cheapest cost inside a corridor; exact for pairs that are no wider than the corridor."""
-    is_wide = np.minimum(a.lengths, b.lengths) > 2 * reach
-    result = np.empty(len(a))
-    result[~is_wide] = warp_distances(a.take(~is_wide), b.take(~is_wide))
-    for pair in np.flatnonzero(is_wide):
-        x, y = a.row(pair)[:, None], b.row(pair)[:, None]
-        _, cells = deque(_sweep(x, y, _corridor(x, y, reach), _origin(1)), 1).pop()
-        result[pair] = cells[1, 0]
-    return result
+def best_stretches(templates: Ragged, series: Ragged) -> tuple[np.ndarray, ...]:
+    """For non-empty pairs: the first and last point and the distance of the best stretch.
+
+    A sweep that may start anywhere finds the earliest best end, and a second, backwards from that
+    end, the latest best start.
+    """
+    (first, last), distances = np.zeros((2, len(series)), int), np.zeros(len(series))
+    for stack in stacks(templates.lengths, series.lengths):
+        a, b = templates.take(stack), series.take(stack)
+        last[stack], _ = _best_end(a, b, start_cost=0)
+        skipped, distances[stack] = _best_end(
+            _backwards(a, a.lengths), _backwards(b, last[stack] + 1), start_cost=np.inf
+        )
+        first[stack] = last[stack] - skipped
+    return first, last, distances
+
+
+def _backwards(series: Ragged, lengths: np.ndarray) -> Ragged:
+    """The first ``lengths`` points of each series in reverse."""
+    return Ragged(series.values[::-1], len(series.values) - series.starts - lengths, lengths)
+
+
+def _best_end(a: Ragged, b: Ragged, start_cost: float) -> tuple[np.ndarray, np.ndarray]:
+    """The first cheapest cell in each table's last row, if starting late costs ``start_cost``."""
+    x, y, pairs = a.columns(), b.columns(), np.arange(len(a))
+    edges = np.append(0, np.full(len(y), start_cost)), np.append(0, np.full(len(x), np.inf))
+    last_row = np.full(y.shape, np.inf)
+    sweep = _sweep(x, y, _spans(len(x), len(y)), _origin(len(a), edges), edges)
+    for step, (low, cells) in enumerate(sweep):
+        columns = step - a.lengths + 1
+        here = pairs[(columns >= 0) & (columns < b.lengths)]
+        last_row[columns[here], here] = cells[a.lengths[here] - low, here]
+    ends = np.round(last_row, TIE_DECIMALS).argmin(axis=0)
+    return ends, last_row[ends, pairs]
 
 
 def warp_block(
-    a: np.ndarray, b: np.ndarray, top: np.ndarray, left: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+    a: np.ndarray,
+    b: np.ndarray,
+    top: np.ndarray,
+    left: np.ndarray,
+    offset: int = 0,
+    radius: float = np.inf,
+) -> Edges:
     """The bottom and right edge of one block of a larger cost table, given its top and left edge.
 
-    Every edge starts with the corner cell before it, so it is one longer than its series.
+    Only cells with ``|i - j + offset| <= radius`` count.
     """
     bottom, right = np.full(len(b) + 1, left[-1]), np.full(len(a) + 1, top[-1])
-    before = (0, np.array([[top[0]], [np.inf]])), (0, np.array([[top[1]], [left[1]]]))
-    sweep = _sweep(a[:, None], b[:, None], _spans(len(a), len(b)), before)
-    for ahead, (_, cells) in enumerate(sweep, start=2):
-        if ahead <= len(b):
-            cells[0] = top[ahead]
-        else:
-            right[ahead - len(b)] = cells[1, 0]
-        if ahead <= len(a):
-            cells[-1] = left[ahead]
-        else:
-            bottom[ahead - len(a)] = cells[-2, 0]
+    edges = top, left
+    sweep = _sweep(a[:, None], b[:, None], _spans(len(a), len(b)), _origin(1, edges), edges)
+    for step, (low, cells) in enumerate(sweep):
+        inner = cells[1:-1, 0]
+        if radius < np.inf:
+            inner[: max(ceil((step - offset - radius) / 2) - low, 0)] = np.inf
+            inner[max(floor((step - offset + radius) / 2) - low + 1, 0) :] = np.inf
+        if step + 2 > len(b):
+            right[step + 2 - len(b)] = inner[0]
+        if step + 2 > len(a):
+            bottom[step + 2 - len(a)] = inner[-1]
     return bottom, right
+
+
+def trace_block(
+    a: np.ndarray, b: np.ndarray, top: np.ndarray, left: np.ndarray, is_top: bool, is_left: bool
+) -> np.ndarray:
+    """Rows (i, j) of the cheapest path to a block's last cell, from the cell before the block.
+
+    The flags say whether the block lies on the borders of its table, which no path crosses.
+    """
+    path = [(len(a) - 1, len(b) - 1)]
+    rewound = _rewind(a[:, None], b[:, None], _spans(len(a), len(b)), (top, left))
+    for step, (older_low, older), (old_low, old) in rewound:
+        i, j = path[-1]
+        if min(i, j) < 0:
+            break
+        if i + j == step:
+            ways = older[i - older_low], old[i - old_low], old[i - old_low + 1]
+            way = np.round(ways, TIE_DECIMALS).argmin()
+            way = 2 if is_top and not i else 1 if is_left and not j else way
+            path.append((i - (way != 2), j - (way != 1)))
+    return np.array(path[::-1]).T

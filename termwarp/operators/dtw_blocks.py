@@ -1,4 +1,4 @@
-"""Exact warping distances of series that are too long for one task.
+"""Exact warping distances and paths of series that are too long for one task.
 
 The series are cut into chunks and their cost table into blocks. The blocks of one anti-diagonal are
 solved in parallel, and only their edges pass on to the next step.
@@ -6,42 +6,101 @@ solved in parallel, and only their edges pass on to the next step.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwarp.functions.common import record
 from termwarp.kernels.ragged import Ragged
-from termwarp.kernels.warping import warp_block
-from termwarp.plans.staging import checkpoint, cores, stage
+from termwarp.kernels.warping import trace_block, warp_block
+from termwarp.plans.staging import Staged, checkpoint, cores, stage
 
 CHUNK_POINTS = 16_384
 
+_IS_LAST = "row = rows - 1 AND column = columns - 1"
+_STRETCH = "struct<i: array<int>, j: array<int>, cost: array<double>, to_i: int, to_j: int>"
 
-def blockwise_distances(chunks: DataFrame) -> DataFrame:
+
+def blockwise_distances(chunks: DataFrame, chunk: int) -> DataFrame:
     """``key`` and ``distance`` for pairs of non-empty series that are given in pieces.
 
-    A chunk has its pair's ``key``, the flag ``is_a``, its ``index`` from 0 and its ``points``.
+    A piece has its pair's ``key``, the flag ``is_a``, its ``index`` from 0 and ``chunk`` ``points``
+    unless it is the last. With a column ``radius``, only cells with ``|i - j| <= radius`` count,
+    and blocks far from these are skipped.
     """
-    chunks = checkpoint(chunks)
-    counts = F.count_if("is_a").alias("rows"), F.count_if(~F.col("is_a")).alias("columns")
-    first = _block(F.lit(0), F.lit(0))
-    ready = chunks.groupBy("key").agg(*counts).select("*", F.inline(F.array(first)))
-    is_last = (F.col("row") == F.col("rows") - 1) & (F.col("column") == F.col("columns") - 1)
     distance = F.element_at("edges.bottom", -1).alias("distance")
+    diagonals = _solve_diagonals(checkpoint(chunks), chunk)
+    finished = (solved for solved in diagonals if solved.facts["last"] or not solved.rows)
+    return reduce(DataFrame.union, (s.frame.where(_IS_LAST).select("key", distance) for s in finished))
+
+
+def blockwise_paths(chunks: DataFrame, chunk: int) -> DataFrame:
+    """``key``, ``step``, ``i``, ``j`` (all from 1) and ``cost`` along each pair's cheapest path.
+
+    The edges of all blocks are kept, and the path is followed back through one block at a time.
+    """
+    chunks, heads, stretches = checkpoint(chunks), None, []
+    for solved in reversed(list(_solve_diagonals(chunks, chunk))):
+        ends = solved.frame.where(_IS_LAST).selectExpr("key", "row", "column", "-1 AS i", "-1 AS j")
+        heads = ends if heads is None else heads.union(ends)
+        place = ["key", "row", "column"]
+        inputs = "a", "b", "top", "left", "i", "j"
+        traced = checkpoint(
+            _with_points(heads.join(solved.frame, place), chunks, cores(chunks)).select(
+                *place, F.arrow_udf(_block_stretches, _STRETCH)(*inputs).alias("stretch")
+            )
+        )
+        stretches.append(traced)
+        moved = traced.selectExpr(
+            "key",
+            "row - int(stretch.to_i < 0)",
+            "column - int(stretch.to_j < 0)",
+            "stretch.to_i",
+            "stretch.to_j",
+        )
+        heads = checkpoint(heads.join(traced, "key", "left_anti").union(moved))
+
+    earlier = Window.partitionBy("key").orderBy("row", "column")
+    before = F.sum(F.size("stretch.i")).over(earlier) - F.size("stretch.i")
+    cells = F.arrays_zip(*(F.col(f"stretch.{name}").alias(name) for name in ("i", "j", "cost")))
+    return (
+        reduce(DataFrame.union, stretches)
+        .withColumn("before", before)
+        .select("key", "row", "column", "before", F.posexplode(cells).alias("place", "cell"))
+        .selectExpr(
+            "key",
+            "int(before + place + 1) AS step",
+            f"int(row * {chunk} + cell.i + 1) AS i",
+            f"int(column * {chunk} + cell.j + 1) AS j",
+            "cell.cost",
+        )
+    )
+
 
-    finished, tasks = [], cores(chunks)
+def _solve_diagonals(chunks: DataFrame, chunk: int) -> Iterator[Staged]:
+    """The blocks of each anti-diagonal in turn, with the ``edges`` at their bottom and right."""
+    radius = F.max("radius") if "radius" in chunks.columns else F.lit(float("inf"))
+    tables = chunks.groupBy("key").agg(
+        F.count_if("is_a").alias("rows"),
+        F.count_if(~F.col("is_a")).alias("columns"),
+        radius.cast("double").alias("radius"),
+    )
+    ready, tasks = tables.select("*", F.inline(F.array(_block(F.lit(0), F.lit(0))))), cores(chunks)
+    solve = F.arrow_udf(_block_edges, "struct<bottom: array<double>, right: array<double>>")
+    offset = (F.col("row") - F.col("column")) * chunk
     while True:
-        solved = stage(_solve(ready, chunks, tasks), last=F.count_if(is_last))
-        results = solved.frame.where(is_last).select("key", distance)
+        edges = solve("a", "b", "top", "left", offset, "radius")
+        blocks = _with_points(ready, chunks, tasks).withColumn("edges", edges).drop("a", "b")
+        solved = stage(blocks, last=F.expr(f"count_if({_IS_LAST})"))
+        yield solved
         if solved.facts["last"] == solved.rows:
-            return reduce(DataFrame.union, finished, results)
-        if solved.facts["last"]:
-            finished.append(results)
-        ready, tasks = _next_blocks(solved.frame), max(cores(chunks), solved.rows)
+            return
+        ready = _next_blocks(solved.frame).where(F.abs(offset) - chunk <= F.col("radius"))
+        tasks = max(cores(chunks), solved.rows)
 
 
 def _block(row: Column, column: Column, **known: Column) -> Column:
@@ -50,18 +109,15 @@ def _block(row: Column, column: Column, **known: Column) -> Column:
     return record(row=row.cast("long"), column=column.cast("long"), **edges)
 
 
-def _solve(blocks: DataFrame, chunks: DataFrame, tasks: int) -> DataFrame:
-    """Replace each block's top and left edge by the ``edges`` at its bottom and right."""
+def _with_points(blocks: DataFrame, chunks: DataFrame, tasks: int) -> DataFrame:
+    """Add each block's pieces ``a`` and ``b``, and deal the blocks out evenly."""
     a = chunks.where("is_a").select("key", "index", "points").toDF("key", "row", "a")
     b = chunks.where("NOT is_a").select("key", "index", "points").toDF("key", "column", "b")
-    edges = F.arrow_udf(_block_edges, "struct<bottom: array<double>, right: array<double>>")
     task = (F.pmod(F.xxhash64("key"), F.lit(tasks)) + F.col("row")) % tasks
     return (
         blocks.join(a.hint("merge"), ["key", "row"])
         .join(b.hint("merge"), ["key", "column"])
         .repartitionById(tasks, task.cast("int"))
-        .withColumn("edges", edges("a", "b", "top", "left"))
-        .drop("a", "b", "top", "left")
     )
 
 
@@ -69,21 +125,48 @@ def _next_blocks(solved: DataFrame) -> DataFrame:
     """Hand each solved block's edges to the blocks below and beside it."""
     below = _block(F.col("row") + 1, F.col("column"), top=F.col("edges.bottom"))
     beside = _block(F.col("row"), F.col("column") + 1, left=F.col("edges.right"))
+    table = ["key", "rows", "columns", "radius"]
     return (
-        solved.select("key", "rows", "columns", F.inline(F.array(below, beside)))
+        solved.select(*table, F.inline(F.array(below, beside)))
         .where((F.col("row") < F.col("rows")) & (F.col("column") < F.col("columns")))
-        .groupBy("key", "rows", "columns", "row", "column")
+        .groupBy(*table, "row", "column")
         .agg(*(F.first(edge, ignorenulls=True).alias(edge) for edge in ("top", "left")))
     )
 
 
-def _block_edges(a: pa.Array, b: pa.Array, top: pa.Array, left: pa.Array) -> pa.Array:
-    """A missing edge is the table's border, which is infinite but for its first corner."""
-    columns, edges = [Ragged.of(column) for column in (a, b, top, left)], []
-    for block in range(len(a)):
-        x, y, above, before = (column.row(block) for column in columns)
-        corner = np.inf if len(above) or len(before) else 0.0
-        above = above if len(above) else np.append(corner, np.full(len(y), np.inf))
-        before = before if len(before) else np.append(corner, np.full(len(x), np.inf))
-        edges.append(dict(zip(("bottom", "right"), warp_block(x, y, above, before))))
-    return pa.array(edges)
+def _bordered(*columns: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each block's pieces and edges. A missing edge is infinite but for the corner."""
+    lists = [Ragged.of(column) for column in columns]
+    for block in range(len(columns[0])):
+        x, y, top, left = (column.row(block) for column in lists)
+        corner = [*top[:1], *left[:1], 0.0][0]
+        top = top if len(top) else np.append(corner, np.full(len(y), np.inf))
+        left = left if len(left) else np.append(corner, np.full(len(x), np.inf))
+        yield x, y, top, left
+
+
+def _block_edges(
+    a: pa.Array, b: pa.Array, top: pa.Array, left: pa.Array, offset: pa.Array, radius: pa.Array
+) -> pa.Array:
+    blocks = zip(_bordered(a, b, top, left), offset.to_pylist(), radius.to_pylist())
+    edges = (warp_block(*block, *band) for block, *band in blocks)
+    return pa.array([{"bottom": bottom, "right": right} for bottom, right in edges])
+
+
+def _block_stretches(
+    a: pa.Array, b: pa.Array, top: pa.Array, left: pa.Array, i: pa.Array, j: pa.Array
+) -> pa.Array:
+    """The path within each block up to its cell ``i``, ``j``, and the cell that it came from.
+
+    Row or column -1 is the last of a block, and so the one just before the next.
+    """
+    stretches = []
+    for at, (x, y, above, before) in enumerate(_bordered(a, b, top, left)):
+        n, m = i[at].as_py() % len(x) + 1, j[at].as_py() % len(y) + 1
+        borders = not top[at].is_valid, not left[at].is_valid
+        rows, columns = trace_block(x[:n], y[:m], above, before, *borders).astype(np.int32)
+        costs = np.abs(x[rows[1:]] - y[columns[1:]])
+        stretches.append(
+            {"i": rows[1:], "j": columns[1:], "cost": costs, "to_i": rows[0], "to_j": columns[0]}
+        )
+    return pa.array(stretches)

@@ -39,7 +39,7 @@ def logged_distances(
     if not long.rows:
         return gathered
     two_sided = by_keys(long.frame.where(F.least("n_a", "n_b") > 0), "left_semi")
-    solved = blockwise_distances(_cut_into_chunks(two_sided, order, chunk))
+    solved = blockwise_distances(_cut_into_chunks(two_sided, order, chunk), chunk)
     return gathered.unionByName(long.frame.join(solved, "key", "left").fillna({"distance": inf}))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,8 @@ from termwarp.functions.dtw import (
     dtw_path,
 )
 from termwarp.functions.series import parse_points, series_status
-from termwarp.operators.dtw_blocks import CHUNK_POINTS, blockwise_distances
+from termwarp.operators.dtw_blocks import CHUNK_POINTS, blockwise_distances, blockwise_paths
+from termwarp.plans.joins import lookup
 from termwarp.plans.staging import Staged, computed_once, cores, stage
 
 BAND_PERCENT = 10
@@ -48,30 +50,48 @@ def describe_sides(parsed: DataFrame) -> DataFrame:
     )
 
 
-def distances(parsed: DataFrame, chunk: int = CHUNK_POINTS) -> Staged:
-    """``id`` and exact warping ``distance`` of every pair; the fact ``invalid`` counts the nulls.
+def distances(parsed: DataFrame, chunk: int = CHUNK_POINTS, carry: Sequence[str] = ()) -> Staged:
+    """``id``, the columns ``carry`` and the exact warping ``distance`` of every pair.
 
+    If ``radius`` is carried, it limits the warp. The fact ``invalid`` counts the null distances.
     A pair with more than ``chunk`` points on both sides would hold up its task. Such pairs are
     left out of the first pass and solved block by block.
     """
-    is_long = F.expr(f"(array_size(a) > {chunk} AND array_size(b) > {chunk}) IS TRUE")
-    distance = dtw_distance(F.when(~is_long, F.col("a")), "b").alias("distance")
+    is_long, columns = _is_long(chunk), ["id", *carry]
+    short, band = F.when(~is_long, F.col("a")), [name for name in carry if name == "radius"]
+    distance = banded_dtw_distance(short, "b", *band) if band else dtw_distance(short, "b")
     invalid = F.count_if(F.col("distance").isNull())
-    flagged = parsed.select("id", distance, is_long.alias("is_long"))
+    flagged = parsed.select(*columns, distance.alias("distance"), is_long.alias("is_long"))
     first = stage(flagged, invalid=invalid, long=F.count_if("is_long"))
     scored = first.frame.where("NOT is_long").drop("is_long")
     if not first.facts["long"]:
         return replace(first, frame=scored)
+    long = _long_pairs(parsed.select(*columns, "a", "b"), chunk).frame
+    solved = long.join(blockwise_distances(_chunks(long, chunk, *band), chunk), "key")
+    return stage(scored.union(solved.select(*columns, "distance")), invalid=invalid)
+
+
+def _is_long(chunk: int) -> Column:
+    return F.expr(f"(array_size(a) > {chunk} AND array_size(b) > {chunk}) IS TRUE")
+
+
+def _long_pairs(parsed: DataFrame, chunk: int) -> Staged:
+    """The long pairs, each with a ``key`` of its own whatever its id."""
+    return stage(parsed.where(_is_long(chunk)).withColumn("key", F.monotonically_increasing_id()))
+
+
+def _chunks(long: DataFrame, chunk: int, *carry: str) -> DataFrame:
     pieces = f"transform(sequence(1, size(whole), {chunk}), at -> slice(whole, at, {chunk}))"
-    sides = parsed.where(is_long).selectExpr("id", "stack(2, true, a, false, b) AS (is_a, whole)")
-    chunks = sides.selectExpr("id AS key", "is_a", f"posexplode({pieces}) AS (index, points)")
-    return stage(scored.union(blockwise_distances(chunks)), invalid=invalid)
+    sides = long.selectExpr("key", *carry, "stack(2, true, a, false, b) AS (is_a, whole)")
+    return sides.selectExpr("key", *carry, "is_a", f"posexplode({pieces}) AS (index, points)")
 
 
-def banded_distances(parsed: DataFrame, percent: int = BAND_PERCENT) -> DataFrame:
+def banded_distances(
+    parsed: DataFrame, percent: int = BAND_PERCENT, chunk: int = CHUNK_POINTS
+) -> DataFrame:
     """The ``distance`` within a band of ``percent`` of the longer length, and its ``radius``."""
     banded = parsed.withColumn("radius", band_radius("a", "b", percent))
-    return banded.select("id", "radius", banded_dtw_distance("a", "b", "radius").alias("distance"))
+    return distances(banded, chunk, ["radius"]).frame
 
 
 def shortcut_errors(parsed: DataFrame, allowance: float = 0.1) -> DataFrame:
@@ -86,13 +106,14 @@ def shortcut_errors(parsed: DataFrame, allowance: float = 0.1) -> DataFrame:
     estimates = parsed.select(
         "id",
         F.pow(F.lit(2), bits).cast("bigint").alias("max_points"),
-        banded_dtw_distance("a", "b", band_radius("a", "b", BAND_PERCENT)).alias("banded"),
         dtw_estimate("a", "b").alias("approximate"),
     )
+    banded = banded_distances(parsed).selectExpr("id", "distance AS banded")
     finite = distances(parsed).frame.where(F.col("distance") < float("inf"))
     error = F.col("estimate") - F.col("distance")
     return (
         estimates.join(finite.hint("merge"), "id")
+        .join(banded.hint("merge"), "id")
         .unpivot(["max_points", "distance"], ["banded", "approximate"], "method", "estimate")
         .groupBy("method", "max_points")
         .agg(
@@ -109,9 +130,17 @@ def _numbered_rows(parsed: DataFrame, entries: Column, number: str) -> DataFrame
     return listed.select("id", (F.col("position") + 1).alias(number), "entry.*")
 
 
-def alignments(parsed: DataFrame) -> DataFrame:
-    """One row per ``step`` of each pair's cheapest path, with ``i``, ``j`` and ``cost``."""
-    return _numbered_rows(parsed, dtw_path("a", "b"), "step")
+def alignments(parsed: DataFrame, chunk: int = CHUNK_POINTS) -> DataFrame:
+    """One row per ``step`` of each pair's cheapest path, with ``i``, ``j`` and ``cost``.
+
+    Pairs with more than ``chunk`` points on both sides are solved block by block.
+    """
+    paths = _numbered_rows(parsed, dtw_path(F.when(~_is_long(chunk), F.col("a")), "b"), "step")
+    long = _long_pairs(parsed.select("id", "a", "b"), chunk)
+    if not long.rows:
+        return paths
+    traced = blockwise_paths(_chunks(long.frame, chunk), chunk)
+    return paths.unionByName(lookup(traced, long.frame.select("key", "id"), ["key"]).drop("key"))
 
 
 def cost_profiles(parsed: DataFrame) -> DataFrame:

@@ -6,46 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termwarp.functions.dtw import dtw_distance
-from termwarp.operators.series_pairs import parse_pairs
-from termwarp.plans.staging import cores
+from termwarp.operators.dtw_blocks import CHUNK_POINTS
+from termwarp.operators.series_pairs import distances, parse_pairs
+from termwarp.plans.staging import spread
+from termwarp.sources.store import PartedTable
 from termwarp.streaming.runner import Feed
 
-SCORED, QUARANTINED = "scored", "quarantined"
-_SCHEMA = (
-    "id bigint, n_a int, n_b int, distance double, series_a string, series_b string, outcome string"
-)
+_SIDES = ["series_a", "series_b"]
 
 
-def score_pairs_stream(spark: SparkSession, feed: Feed, output_path: str) -> StreamingQuery:
+def _scored(spark: SparkSession, output_path: str) -> PartedTable:
+    schema = "id bigint, n_a int, n_b int, distance double"
+    return PartedTable(spark, f"{output_path}/scored", schema)
+
+
+def _quarantine(spark: SparkSession, output_path: str) -> PartedTable:
+    schema = "id bigint, series_a string, series_b string"
+    return PartedTable(spark, f"{output_path}/quarantine", schema)
+
+
+def score_pairs_stream(
+    spark: SparkSession, feed: Feed, output_path: str, chunk: int = CHUNK_POINTS
+) -> StreamingQuery:
     """Append the distances of arriving pairs, and quarantine invalid ones with their raw text.
 
-    Both outcomes are partitions of one file sink, so a batch commits them together.
+    Pairs with more than chunk points on both sides are spread over many tasks.
     """
+    scored, quarantine = _scored(spark, output_path), _quarantine(spark, output_path)
     is_invalid = F.col("a").isNull() | F.col("b").isNull()
-    pairs = feed.read(spark, "series_pairs")
-    outcomes = parse_pairs(pairs.repartition(cores(pairs), "id")).select(
-        "id",
-        F.array_size("a").alias("n_a"),
-        F.array_size("b").alias("n_b"),
-        dtw_distance("a", "b").alias("distance"),
-        *(F.when(is_invalid, F.col(text)).alias(text) for text in ("series_a", "series_b")),
-        F.when(is_invalid, QUARANTINED).otherwise(SCORED).alias("outcome"),
-    )
-    writer = outcomes.writeStream.format("parquet").partitionBy("outcome")
-    return feed.start(writer.option("path", f"{output_path}/pairs"), output_path)
-
+    described = {
+        "n_a": F.array_size("a"),
+        "n_b": F.array_size("b"),
+        **{side: F.when(is_invalid, F.col(side)) for side in _SIDES},
+    }
+
+    def append(batch: DataFrame, number: int) -> None:
+        parsed = parse_pairs(spread(batch)).withColumns(described)
+        outcomes = distances(parsed, chunk, list(described)).frame
+        scored.add(number, outcomes.where("distance IS NOT NULL"))
+        quarantine.add(number, outcomes.where("distance IS NULL"))
 
-def _pairs(spark: SparkSession, output_path: str, outcome: str) -> DataFrame:
-    pairs = spark.read.schema(_SCHEMA).parquet(f"{output_path}/pairs")
-    return pairs.where(F.col("outcome") == outcome)
+    pairs = feed.read(spark, "series_pairs")
+    return feed.start(pairs.writeStream.foreachBatch(append), output_path)
 
 
 def scored_pairs(spark: SparkSession, output_path: str) -> DataFrame:
     """The valid pairs so far, with their lengths and distance."""
-    return _pairs(spark, output_path, SCORED).select("id", "n_a", "n_b", "distance")
+    return _scored(spark, output_path).read()
 
 
 def quarantined_pairs(spark: SparkSession, output_path: str) -> DataFrame:
     """The pairs with an invalid side so far, as they came."""
-    return _pairs(spark, output_path, QUARANTINED).select("id", "series_a", "series_b")
+    return _quarantine(spark, output_path).read()

@@ -8,6 +8,7 @@ import pytest
 from termwarp import cli
 from termwarp.corpora import NEWS, REVIEWS
 from termwarp.sources import outputs
+from termwarp.sources.headed_csv import scan_csv
 from termwarp.sources.inputs import read_corpus, read_stop_words
 from tests.plain import sets, text
 from tests.support import assert_rows, write_table
@@ -53,6 +54,7 @@ def test_classify_news(command, awkward, tmp_path, monkeypatch):
         "train_documents": len(news.train),
         "test_documents": len(news.test),
         "terms": len(news.fit.terms),
+        "skipped_training_rows": len(news.stored) - len(news.train),
     }
 
 
@@ -124,14 +126,53 @@ def test_reading_keeps_awkward_text_and_skips_unnamed_columns(spark, tmp_path):
 
 def test_reading_fails_on_input_that_it_would_misread(spark, tmp_path):
     one = write_csv(tmp_path / "one.csv", ["id", "review"], [("12.5", "fine")])
-    write_csv(tmp_path / "two.csv", ["review", "id"], [("7", 1)])
     with pytest.raises(ValueError, match="lacks the columns"):
         read_corpus(spark, str(one), NEWS)
     with pytest.raises(Exception, match="not a 64-bit id: 12.5"):
-        read_corpus(spark, str(one), REVIEWS).collect()
-    write_csv(one, ["id", "review"], [(1, "8")])
-    with pytest.raises(Exception, match="header does not conform"):
-        read_corpus(spark, str(tmp_path), REVIEWS).collect()
+        read_corpus(spark, str(one), REVIEWS)
+
+
+@pytest.mark.parametrize("body", ["body", '"two\nlines"'])
+@pytest.mark.parametrize("record", ["4,Top,5,3,1", "2,Hello, world,body,1", "3,No body,1"])
+def test_a_record_with_other_fields_than_its_header_is_refused(spark, tmp_path, body, record):
+    (tmp_path / "news.csv").write_text(f"Id,Title,Content,Target\n1,Fine,{body},0\n{record}\n")
+    with pytest.raises(Exception, match=f"news.csv does not have the fields of its header: {record}"):
+        read_corpus(spark, str(tmp_path), NEWS, labelled=True)
+
+
+def test_files_are_read_by_their_own_headers_and_numbered_in_order(spark, tmp_path):
+    small = [("first", "1.0"), ("sec\nond", "0.00"), ("third", "0.5"), ("fourth", "")]
+    large = [(1, f"review {at}") for at in range(500)]
+    write_csv(tmp_path / "part 0 [a].csv", ["review", "sentiment"], small)
+    write_csv(tmp_path / "part 1.csv", ["Sentiment", "review"], large)
+    (tmp_path / "part 2.csv").touch()
+    expected = [("first", 1), ("sec\nond", 0), ("third", None), ("fourth", None)]
+    expected += [row[::-1] for row in large]
+    read = read_corpus(spark, str(tmp_path), REVIEWS, labelled=True)
+    assert_rows(read, [(at, *row) for at, row in enumerate(expected)])
+
+
+def test_a_file_without_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    rows = [(7, f'a "quoted", long review number {at}', at % 2) for at in range(2000)]
+    path = str(write_csv(tmp_path / "train.csv", ["id", "review", "sentiment"], rows))
+    assert [scan.rdd.getNumPartitions() > 8 for scan in scan_csv(session, path)] == [True]
+    read = read_corpus(session, path, REVIEWS, labelled=True)
+    assert_rows(read, [(at, *row[1:]) for at, row in enumerate(rows)])
+
+
+def test_loaded_deliveries_feed_the_classifier(command, tmp_path):
+    delivered = [
+        (2, "reviews", "id,review,sentiment\n5,great film,0\n5,dull plot,0.0\n5,so dull,\n"),
+        (1, "reviews", "sentiment,review\n1.0,great film\n,just great\n"),
+    ]
+    write_table(tmp_path / "files.parquet", "csv_files", delivered)
+    loaded, output = tmp_path / "loaded", tmp_path / "out"
+    command("load-deliveries", tmp_path / "files.parquet", "reviews", loaded, "--decimal-labels")
+    command("classify-sentiment", *[loaded / "records"] * 2, output, "--k=1", "--min-df=1")
+    assert sorted(read_output(output)[1]) == [["", "1"]] * 2 + [["5", "0"]] * 2 + [["5", "1"]]
+    assert json.loads((output / "_report.json").read_text())["skipped_training_rows"] == 2
 
 
 def test_the_default_stop_list_is_english(spark):
@@ -140,4 +181,4 @@ def test_the_default_stop_list_is_english(spark):
 
 def test_a_streaming_job_runs_to_its_end(command, awkward, tmp_path):
     command("score-pairs-stream", f"{awkward.path}/series_pairs.parquet", tmp_path)
-    assert list(tmp_path.glob("pairs/outcome=scored/*.parquet"))
+    assert list(tmp_path.glob("scored/batch=0/run=*/*.parquet"))

@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termwarp.kernels import overlap, warping
+from termwarp.kernels import corridors, overlap, warping
 from termwarp.kernels.bounds import Outlines, coarse_bounds, pairs_within, widened
 from termwarp.kernels.linking import join_components
+from termwarp.kernels.point_costs import point_costs
 from termwarp.kernels.porter import stem_word
 from termwarp.kernels.ragged import Ragged
 from tests.plain import series, sets, text
@@ -122,15 +123,44 @@ def test_paths_whether_or_not_the_table_fits_in_memory(batch, cells):
 @given(pairs, st.integers(1, 3))
 def test_estimates_are_costs_of_real_paths(batch, reach):
     a, b = sides(batch)
-    estimates = warping.warp_estimates(a, b, reach)
+    estimates = corridors.warp_estimates(a, b, reach)
     assert np.isfinite(estimates).all() and (estimates >= warping.warp_distances(a, b)).all()
-    assert not warping.warp_estimates(a, a, reach).any()
+    assert not corridors.warp_estimates(a, a, reach).any()
+
+
+@repeatable
+@given(pairs)
+def test_a_corridor_that_covers_the_table_is_exact(batch):
+    a, b = sides(batch)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corridors, "EXACT_REACHES", 0)
+        assert (corridors.warp_estimates(a, b, 40) == warping.warp_distances(a, b)).all()
+        alone = [corridors.warp_estimates(*sides([pair]), 2)[0] for pair in batch]
+        assert corridors.warp_estimates(a, b, 2).tolist() == alone
+
+
+@repeatable
+@given(pairs, st.sampled_from([0, 1e12]), st.sampled_from([1e-9, 1.0]))
+def test_point_costs_equal_the_whole_table(batch, level, tolerance):
+    batch = [(np.add(x, level), np.add(y, level)) for x, y in batch]
+    rows = [np.abs(point - y) for x, y in batch for point in x]
+    nearest, least, mean, greatest = point_costs(*sides(batch), tolerance)
+    assert nearest.tolist() == [(row <= row.min() + tolerance).argmax() for row in rows]
+    assert (least.tolist(), greatest.tolist()) == (list(map(min, rows)), list(map(max, rows)))
+    assert mean == pytest.approx([row.mean() for row in rows], rel=1e-12)
+
+
+@repeatable
+@given(st.lists(st.tuples(*[st.lists(st.integers(-2, 2), min_size=1, max_size=9)] * 2), min_size=1))
+def test_best_stretches_end_first_and_start_last(batch):
+    first, last, distances = warping.best_stretches(*sides(batch))
+    assert list(zip(first + 1, last + 1, distances)) == [series.best_stretch(*two) for two in batch]
 
 
 def test_estimates_of_long_series_are_close():
     rng = np.random.default_rng(1)
     a, b = (ragged(rng.normal(size=n).cumsum() for n in rng.integers(400, 2_000, 6)) for _ in "ab")
-    assert (warping.warp_estimates(a, b, 64) <= 1.05 * warping.warp_distances(a, b)).all()
+    assert (corridors.warp_estimates(a, b, 64) <= 1.05 * warping.warp_distances(a, b)).all()
 
 
 @repeatable
