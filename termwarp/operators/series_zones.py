@@ -19,7 +19,7 @@ from termwarp.plans.tiling import Side, Tiles, tile_buckets
 
 SERIES_PER_BLOCK = 2_048
 SERIES_PER_ZONE = 128
-MAX_ZONES = 512
+QUANTILES = 512
 SHORT_SHARE = 0.05
 
 
@@ -27,28 +27,34 @@ SHORT_SHARE = 0.05
 class Zones:
     """Ranges of means that hold about equally many series.
 
+    ``cuts`` are quantiles of the means, from the least to the greatest. Each range between two cuts
+    is divided evenly into ``parts`` zones, as many as keep a zone to about one block of series.
+
     The few series shorter than ``usual_length`` can be close from further away. They get coarser
     zones of their own, numbered below zero, so that they do not widen everyone's search.
     """
 
     cuts: list[float]
+    parts: int
     usual_length: int
 
     @staticmethod
     def facts() -> dict[str, Column]:
         """What :meth:`of` needs to have been measured on a collection."""
-        shares = number_array((at / MAX_ZONES for at in range(MAX_ZONES)), "double")
+        shares = number_array((at / QUANTILES for at in range(QUANTILES + 1)), "double")
         return {
-            "means": F.percentile_approx(series_mean(F.col("points")), shares, 2 * MAX_ZONES),
-            "usual_length": F.percentile_approx(F.size("points"), SHORT_SHARE, 2 * MAX_ZONES),
+            "means": F.percentile_approx(series_mean(F.col("points")), shares, 8 * QUANTILES),
+            "usual_length": F.percentile_approx(F.size("points"), SHORT_SHARE, 2 * QUANTILES),
         }
 
     @classmethod
     def of(cls, collection: Staged) -> Zones:
         """Zones for a collection that was staged with :meth:`facts`."""
-        count = min(MAX_ZONES, collection.rows // SERIES_PER_ZONE)
-        cuts = {collection.facts["means"][at * MAX_ZONES // count] for at in range(1, count)}
-        return cls(sorted(cuts), collection.facts["usual_length"] or 1)
+        count = min(QUANTILES, collection.rows // SERIES_PER_ZONE + 1)
+        means = collection.facts["means"] or [0.0] * (QUANTILES + 1)
+        cuts = sorted({means[at * QUANTILES // count] for at in range(count + 1)})
+        parts = collection.rows // (count * SERIES_PER_BLOCK) + 1
+        return cls(cuts, parts, collection.facts["usual_length"] or 1)
 
     def likeliest(self) -> Column:
         """The zone most likely to hold series close to a query, as a list."""
@@ -76,7 +82,16 @@ class Zones:
         return tile_buckets(Side(left, ["digest"]), Side(right, ["id"]), ["zone"], SERIES_PER_BLOCK)
 
     def _zone(self, mean: str, is_short: bool) -> str:
-        stride = round(1 / SHORT_SHARE) if is_short else 1
-        cuts = ", ".join(f"double('{cut}')" for cut in self.cuts[stride // 2 :: stride])
-        number = f"transform(array({mean}), x -> size(filter(array({cuts}), cut -> cut <= x)))[0]"
-        return f"-1 - {number}" if is_short else number
+        """SQL for the zone of a mean, which never falls as the mean rises."""
+        cuts = "array({})".format(", ".join(f"double('{cut}')" for cut in self.cuts))
+        last = max(len(self.cuts) - 2, 0)
+        steps = ", ".join(str(1 << bit) for bit in range(last.bit_length(), -1, -1))
+        further = f"least(at + step, {last})"
+        share = f"try_divide(x / 2 - c[at] / 2, get(c, at + 1) / 2 - c[at] / 2) * {self.parts}"
+        part = f"bigint(least(greatest({share}, 0), {self.parts - 1}))"
+        search = (
+            f"aggregate(array({steps}), 0, (at, step) -> if(c[{further}] <= x, {further}, at),"
+            f" at -> at * {self.parts}L + {part})"
+        )
+        number = f"zip_with(array({mean}), array({cuts}), (x, c) -> {search})[0]"
+        return f"-1 - {number} div {round(1 / SHORT_SHARE)}" if is_short else number
