@@ -4,6 +4,9 @@ Equal queries are searched once, and of equal examples only the first k take par
 sent to where the examples lie; many meet them in tiles of bounded size. A tile returns at most k
 matches per query and a grouped top-k merges them, so pairs are never rows.
 
+Many queries first meet the examples of about their own size. That bounds their k-th distance: they
+then skip the sizes that cannot reach it, and the other tiles return only what does.
+
 A join on terms would not save the exact search any work: the k-th neighbour of a text is usually so
 distant that even the best prefix filter keeps half of all pairs, each at many times the cost.
 """
@@ -23,15 +26,20 @@ from pyspark.sql.types import StructType
 from termwarp.functions.voting import majority, tally
 from termwarp.kernels.overlap import Matches, Overlaps, possible_neighbors
 from termwarp.kernels.ragged import Ragged
+from termwarp.operators.size_zones import SizeZones
 from termwarp.plans.copies import Copies, first_copies
 from termwarp.plans.joins import broadcast_if_small, fits_broadcast, measure
-from termwarp.plans.staging import Staged, concurrently, stage
+from termwarp.plans.staging import Staged, checkpoint, concurrently, rereadable, stage
 from termwarp.plans.tiling import Scan, Side, Tiles, tile_all, tile_buckets
 
 NEIGHBORS = 15
 SETS_PER_BLOCK = 32_768
 # With more queries than this, comparing costs so much that evenly cut tiles repay their shuffle.
 SCANNING_QUERIES = 8_192
+# Up to this many queries name their buckets in the scan of a stored index, which skips the rest.
+SEEKING_QUERIES = 2_048
+# With fewer size zones than this, a second pass costs more than it can skip.
+LEAST_ZONES = 4
 
 
 class NeighborSearch:
@@ -40,13 +48,20 @@ class NeighborSearch:
     Queries have ``id`` and ``codes``. They come back with ``neighbors`` in place of their codes: a
     list of (distance, id, label), nearest first and the smaller id on a tie. Two empty sets are at
     distance 0. With ``within``, a query meets only the examples that agree in those columns.
+    ``entries`` may give the stored :func:`bucket_entries` of the examples.
     """
 
-    def __init__(self, examples: DataFrame, k: int = NEIGHBORS, within: Sequence[str] = ()):
+    def __init__(
+        self,
+        examples: DataFrame,
+        k: int = NEIGHBORS,
+        within: Sequence[str] = (),
+        entries: DataFrame | None = None,
+    ):
         if k < 1:
             raise ValueError("k must be positive")
         self.k = k
-        self._within = list(within)
+        self._within, self._entries = list(within), entries
         self._values = [*within, "codes", *({"buckets"} & set(examples.columns))]
         self._all_examples = _mark_empty(examples).select("id", "label", *self._values)
         self.match_schema = StructType.fromDDL("digest binary, distance double, id bigint").add(
@@ -58,10 +73,9 @@ class NeighborSearch:
         if self._within:
             copies, examples = self._group_with_examples(queries)
             tiles = self._bucket_tiles(copies.distinct.frame, examples, self._within)
-        else:
-            copies = self.group(queries)
-            tiles = self.all_tiles(copies.distinct)
-        return self._answer(copies, self._nearest(tiles))
+            return self._answer(copies, self._nearest(tiles))
+        copies = self.group(queries)
+        return self._answer(copies, self._nearest_of_all(copies.distinct))
 
     def approximate(self, queries: DataFrame) -> DataFrame:
         """The k nearest of the examples that share one of a query's ``buckets``.
@@ -71,21 +85,25 @@ class NeighborSearch:
         """
         if self._within or "buckets" not in self._values:
             raise ValueError("approximate search needs examples with buckets, and no 'within'")
-        copies, examples = self._group_with_examples(queries)
+        if self._entries is None:
+            copies, examples = self._group_with_examples(queries)
+            offered = _under_buckets(examples)
+        else:
+            copies, offered = self.group(queries), self._entries
         probes = copies.distinct
-        asked, offered = (
-            rows.withColumn("bucket", F.explode("buckets")).drop("buckets")
-            for rows in (probes.frame, examples)
-        )
-        if fits_broadcast(probes.facts["bytes"]):
+        asked = _under_buckets(probes.frame)
+        if self._entries is not None and probes.rows <= SEEKING_QUERIES:
+            buckets = [f"{row.bucket}L" for row in asked.select("bucket").collect()]
+            offered = offered.where(f"bucket IN ({', '.join(buckets) or 'NULL'})")
+        elif fits_broadcast(probes.facts["bytes"]):
             offered = offered.join(F.broadcast(asked.select("bucket")), "bucket", "left_semi")
         found = self._nearest(self._bucket_tiles(asked, offered, ["bucket"]))
         served = measure(found.where(F.size("neighbors") == self.k))
         results = served.frame.withColumn("used_lsh", F.lit(True))
         if served.rows < probes.rows:
             rest = probes.frame.join(broadcast_if_small(served), "digest", "left_anti")
-            tiles = self.all_tiles(replace(probes, frame=rest, rows=probes.rows - served.rows))
-            results = results.unionByName(self._nearest(tiles), allowMissingColumns=True)
+            rest = replace(probes, frame=rest, rows=probes.rows - served.rows)
+            results = results.unionByName(self._nearest_of_all(rest), allowMissingColumns=True)
         return self._answer(copies, results).fillna({"used_lsh": False})
 
     def group(self, queries: DataFrame) -> Copies:
@@ -95,11 +113,35 @@ class NeighborSearch:
     def all_tiles(self, probes: Staged, carry: Sequence[str] = ()) -> Tiles | Scan:
         """Tiles in which each of some measured, distinct queries meets all examples."""
         left, columns = probes.frame.select("digest", "codes", *carry), ["id", "label", "codes"]
-        if probes.rows <= SCANNING_QUERIES and fits_broadcast(probes.facts["bytes"]):
+        if _can_scan(probes):
             return Scan(left, self._all_examples.select(*columns, *carry), SETS_PER_BLOCK)
         sides = Side(left, ["digest"]), Side(self._examples.frame.select(*columns, *carry), ["id"])
         return tile_all(*sides, probes.rows, self._examples.rows, SETS_PER_BLOCK)
 
+    def _nearest_of_all(self, probes: Staged) -> DataFrame:
+        if _can_scan(probes) or len(self._zones.cuts) < LEAST_ZONES:
+            return self._nearest(self.all_tiles(probes))
+        size, zone_of = F.size("codes"), self._zones.zone
+        examples = self._examples.frame.select("id", "label", "codes", zone_of(size).alias("zone"))
+
+        def matches(visits: DataFrame) -> DataFrame:
+            sides = Side(visits, ["digest"]), Side(examples, ["id"])
+            tiles = tile_buckets(*sides, ["zone"], SETS_PER_BLOCK)
+            return tiles.apply(partial(_tile_matches, k=self.k), self.match_schema)
+
+        queries = rereadable(probes.frame.select("digest", "codes"))
+        at_home = matches(queries.withColumn("zone", zone_of(size)))
+        near = checkpoint(queries.join(merge_matches(at_home, ["digest"], self.k), "digest"))
+        limit = F.coalesce(F.get("neighbors", self.k - 1).distance, F.lit(1.0))
+        others = F.array_remove(self._zones.within(size, limit), zone_of(size))
+        visits = near.select("digest", "codes", limit.alias("limit"), F.explode(others).alias("zone"))
+        found = near.select("digest", F.inline("neighbors")).unionByName(matches(visits))
+        return merge_matches(found, ["digest"], self.k)
+
+    @cached_property
+    def _zones(self) -> SizeZones:
+        return SizeZones.of(self._examples.frame, SETS_PER_BLOCK // 2)
+
     def _group_with_examples(self, queries: DataFrame) -> tuple[Copies, DataFrame]:
         steps = (lambda: self.group(queries)), (lambda: self._examples.frame)
         return tuple(concurrently(queries.sparkSession, *steps))
@@ -123,6 +165,19 @@ class NeighborSearch:
         return answered.withColumn("neighbors", F.coalesce("neighbors", F.array()))
 
 
+def bucket_entries(examples: DataFrame, k: int) -> DataFrame:
+    """Examples under each of their ``buckets``, sorted so that a stored copy can be read in part."""
+    return _under_buckets(first_copies(_mark_empty(examples), ["codes"], k)).orderBy("bucket", "id")
+
+
+def _under_buckets(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+
+def _can_scan(probes: Staged) -> bool:
+    return probes.rows <= SCANNING_QUERIES and fits_broadcast(probes.facts["bytes"])
+
+
 def _mark_empty(sets: DataFrame) -> DataFrame:
     """Give empty sets a code of their own, so that they match each other and nothing else."""
     return sets.withColumn("codes", F.expr("if(size(codes) > 0, codes, array(-1))"))
@@ -132,6 +187,9 @@ def _tile_matches(queries: pa.Table, examples: pa.Table, k: int) -> Iterator[dic
     examples = possible_neighbors(examples, k)
     overlaps = Overlaps(Ragged.of(queries["codes"]), Ragged.of(examples["codes"]), k)
     found = [overlaps.nearest(*strip, pad=True) for strip in overlaps.strips()]
+    if "limit" in queries.column_names:
+        limits = queries["limit"].to_numpy()
+        found = [[part[strip[2] <= limits[strip[0]]] for part in strip] for strip in found]
     yield match_columns(queries, examples, found)
 
 

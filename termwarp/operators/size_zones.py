@@ -1,0 +1,41 @@
+"""Dividing sets by size. Two sets are never more similar than the ratio of their sizes."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termwarp.functions.common import let, number_array
+
+# Keeps a size that is right on a bound from being lost to rounding.
+_MARGIN = 1e-9
+
+
+@dataclass(frozen=True)
+class SizeZones:
+    """Ranges of set sizes, none of them empty. Each but the first begins at one of ``cuts``."""
+
+    cuts: list[int]
+
+    @classmethod
+    def of(cls, sets: DataFrame, least_sets: int) -> SizeZones:
+        """Zones of at least so many sets of ``codes``. N codes make under sqrt(2N) sizes."""
+        cuts, held = [], 0
+        for size, count in sorted(sets.groupBy(F.size("codes")).count().collect()):
+            if held >= least_sets:
+                cuts.append(size)
+                held = 0
+            held += count
+        return cls(cuts)
+
+    def zone(self, size: Column) -> Column:
+        """The zone that a size falls into."""
+        cuts = number_array(self.cuts, "int")
+        return let(size, lambda own: F.size(F.filter(cuts, lambda cut: cut <= own)))
+
+    def within(self, size: Column, distance: Column) -> Column:
+        """All zones that can hold a set within a Jaccard distance of a set of this size."""
+        ratio = F.greatest(1 - distance - _MARGIN, F.lit(_MARGIN**2))
+        return F.sequence(self.zone(F.ceil(size * ratio)), self.zone(size / ratio))
