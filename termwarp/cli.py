@@ -10,7 +10,17 @@ from typing import get_args, get_type_hints
 
 from pyspark.sql.streaming import StreamingQuery
 
-from termwarp.jobs import classification, loading, models, prediction, profiles, series, upkeep
+from termwarp.jobs import (
+    classification,
+    delivered,
+    loading,
+    models,
+    prediction,
+    profiles,
+    refreshing,
+    series,
+    upkeep,
+)
 from termwarp.queries.catalog import describe_queries, run_query
 from termwarp.session import build_session
 from termwarp.streaming.classification import (
@@ -29,6 +39,7 @@ JOBS = (
     classification.classify_sentiment,
     series.score_series_pairs,
     loading.load_deliveries,
+    delivered.classify_deliveries,
     models.fit_news_model,
     models.build_review_index,
     models.fit_news_bayes,
@@ -40,6 +51,8 @@ JOBS = (
     upkeep.count_news_terms,
     upkeep.refresh_news_vocabulary,
     upkeep.backfill_news_predictions,
+    refreshing.save_news_predictions,
+    refreshing.refresh_news_predictions,
     classify_news_stream,
     classify_sentiment_stream,
     extend_review_index,

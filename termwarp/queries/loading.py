@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwarp.corpora import CORPORA
+from termwarp.jobs.delivered import classify_deliveries, read_classified
 from termwarp.jobs.loading import load_deliveries, read_loaded
 from termwarp.operators.series_pairs import parse_pairs
 from termwarp.operators.validation import corpus_faults, series_faults
@@ -44,6 +45,16 @@ def load_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, "series")
 
 
+def classify_delivered_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered review record: labelled and learnt from, given a prediction, or set aside.
+
+    Labels may be written like ``1.0``, and missing or repeated ids never merge or drop a record.
+    """
+    tables, output = Tables(spark, data_dir), scratch_path(spark, "delivered-reviews")
+    classify_deliveries(spark, tables.path("csv_files"), tables.path("reviews_train"), output)
+    return read_classified(spark, output)
+
+
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each input table fail each check, to be read before a long run.
 

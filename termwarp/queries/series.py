@@ -15,6 +15,7 @@ from termwarp.operators.neighbors import neighbor_rows
 from termwarp.operators.series_log import logged_distances
 from termwarp.operators.series_pairs import usable_series
 from termwarp.operators.series_search import close_pairs, linked_groups, nearest_other_series
+from termwarp.operators.stretches import matching_stretches
 from termwarp.plans.staging import checkpoint, scratch_path, spread
 from termwarp.queries.inputs import Tables
 from termwarp.sources.outputs import read_result
@@ -140,6 +141,16 @@ def classify_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("id", F.col("label").alias("shape"), "template_id", "distance")
 
 
+def dtw_subsequence_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretch of every first series that best matches each template, to locate patterns.
+
+    Both are standardized as a whole, so their level and scale do not matter.
+    """
+    templates = Tables(spark, data_dir)["series_templates"]
+    usable = usable_series(templates, "points", F.col("template_id").alias("id"))
+    return matching_stretches(_standardized(_first_series(spark, data_dir)), _standardized(usable))
+
+
 def series_barycenters(spark: SparkSession, data_dir: str) -> DataFrame:
     """An average series for each shape, refined from its members to be a better template."""
     templates = checkpoint(_templates(spark, data_dir))

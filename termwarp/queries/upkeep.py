@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from termwarp.jobs import refreshing
 from termwarp.jobs import upkeep as job
 from termwarp.jobs.models import fit_news_model
 from termwarp.operators.edits import ArticleTable
@@ -45,3 +47,29 @@ def backfill_news_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     job.backfill_news_predictions(spark, model, archive, output)
     written = job.monthly_predictions(spark, output).read(with_part=True)
     return written.select("id", "month", "predicted")
+
+
+def refresh_news_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test article's class before and after the edits, and how its neighbours changed.
+
+    The vocabulary stays frozen. The result equals a fresh search, though that is not repeated.
+    """
+    tables, path = Tables(spark, data_dir), scratch_path(spark, "news-refresh")
+    train, test, stop_words = map(tables.path, ("news_train", "news_test", "stop_words"))
+    saved = refreshing.save_news_predictions(spark, train, test, f"{path}/before", stop_words)
+    edits = tables.path("news_edits")
+    refreshed = refreshing.refresh_news_predictions(spark, saved, edits, f"{path}/after")
+
+    def read(folder: str) -> DataFrame:
+        predictions = spark.read.parquet(f"{folder}/predictions")
+        return refreshing.saved_neighbors(spark, folder).join(predictions, "id")
+
+    both = read(saved).alias("before").join(read(refreshed).alias("after"), "id")
+    distances = "aggregate(after.neighbors.distance, 0D, (so_far, next) -> so_far + next)"
+    return both.selectExpr(
+        "id",
+        "before.predicted AS predicted_before",
+        "after.predicted AS predicted_after",
+        "size(array_except(after.neighbors.id, before.neighbors.id)) AS new_neighbors",
+        f"try_divide({distances}, size(after.neighbors)) AS mean_distance",
+    )

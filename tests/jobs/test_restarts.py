@@ -5,17 +5,18 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from termwarp.jobs import upkeep
-from termwarp.jobs.models import build_review_index, fit_news_model
+from termwarp.jobs import refreshing, upkeep
+from termwarp.jobs.models import build_review_index, fit_news_bayes, fit_news_model
 from termwarp.learning.neighbor_model import NeighborModel
 from termwarp.operators.edits import ArticleTable
 from termwarp.operators.lsh import band_table
 from termwarp.sources import store
+from termwarp.sources.files import read_json
 from termwarp.sources.tables import table_path
 from termwarp.streaming import classification, counts, edits, series
-from termwarp.streaming.runner import Feed
+from termwarp.streaming.runner import Feed, running_totals
 from tests.queries import test_streams as expected
-from tests.queries.test_upkeep import merged_rows, monthly_rows
+from tests.queries.test_upkeep import merged_rows, monthly_rows, refreshed_neighbors
 from tests.support import assert_rows, write_table
 
 
@@ -84,12 +85,42 @@ def stop_words(awkward):
 
 @pytest.fixture(scope="module")
 def news_model(spark, awkward, stop_words, tmp_path_factory):
-    path = str(tmp_path_factory.mktemp("model"))
-    folder = fit_news_model(spark, table_path(awkward.path, "news_train"), path, stop_words)
-    assert fit_news_model(spark, "not read again", path) == folder
+    train, path = table_path(awkward.path, "news_train"), str(tmp_path_factory.mktemp("model"))
+    folder = fit_news_model(spark, train, path, stop_words)
+    assert fit_news_model(spark, train, path, stop_words) == folder
     return folder
 
 
+def test_other_inputs_or_settings_never_return_the_old_model(spark, tmp_path, output):
+    train = tmp_path / "train.parquet"
+    write_table(train, "news_train", [(1, "Films", "", 0, None, None)])
+    fit_news_model(spark, str(train), output, k=3)
+    with pytest.raises(FileExistsError, match="'k'"):
+        fit_news_model(spark, str(train), output, k=7)
+    with pytest.raises(FileExistsError, match="'kind'"):
+        fit_news_bayes(spark, str(train), output)
+    write_table(train, "news_train", [(1, "Phones and chips", "", 1, None, None)])
+    with pytest.raises(FileExistsError, match="'inputs'"):
+        fit_news_model(spark, str(train), output, k=3)
+
+
+def test_a_change_lists_no_more_as_its_log_grows_older(spark, monkeypatch, output):
+    monkeypatch.setattr(store, "CHANGES_PER_SNAPSHOT", 3)
+    glob, listed = store.glob, []
+
+    def counting_glob(*arguments):
+        listed[-1] += len(found := glob(*arguments))
+        return found
+
+    monkeypatch.setattr(store, "glob", counting_glob)
+    log = running_totals(spark, output, "id bigint", [])
+    for version in range(9):
+        listed.append(0)
+        log.add_change(version, spark.range(1, 2, numPartitions=1))
+    assert listed[3:6] == listed[6:9]
+    assert_rows(log.read(), [(9,)])
+
+
 def test_news_stream(spark, awkward, deliver, with_stops, news_model, output):
     feed = deliver("news_test", 2)
     with_stops(lambda: classification.classify_news_stream(spark, feed, news_model, output))
@@ -146,6 +177,15 @@ def test_pair_stream(spark, awkward, tmp_path, output):
     assert_rows(series.quarantined_pairs(spark, output), invalid)
 
 
+def test_pair_stream_spreads_long_pairs_and_resumes(spark, awkward, deliver, with_stops, output):
+    feed = deliver("series_pairs", 1)
+    chunk = max(min(len(a), len(b)) for _, a, b in awkward.pairs if a and b) - 1
+    with_stops(lambda: series.score_pairs_stream(spark, feed, output, chunk))
+    assert_rows(series.scored_pairs(spark, output), expected.scored_pairs(awkward))
+    invalid = list(awkward.distances.values()).count(None)
+    assert series.quarantined_pairs(spark, output).count() == invalid
+
+
 def test_backfill_redoes_only_unfinished_months(spark, awkward, stop_at, news_model, output):
     def backfill():
         archive = table_path(awkward.path, "news_test")
@@ -172,3 +212,15 @@ def test_edits_apply_whole_in_any_order_and_repeatedly(spark, awkward, deliver,
     for part in (2, 0, 1, 0, 2):
         upkeep.merge_edits(spark, f"{inbox}/{part}.parquet", output)
     assert_rows(table.read(), merged_rows(awkward))
+
+
+def test_refreshes_follow_each_other(spark, awkward, deliver, stop_words, output):
+    inbox = deliver("news_edits", 2).path
+    train, test = (table_path(awkward.path, name) for name in ("news_train", "news_test"))
+    folder, reports = refreshing.save_news_predictions(spark, train, test, output, stop_words), []
+    for turn, path in enumerate([f"{inbox}/1.parquet", f"{inbox}/0.parquet", inbox]):
+        folder = refreshing.refresh_news_predictions(spark, folder, path, f"{output}-{turn}")
+        reports.append(read_json(spark, f"{folder}/_report.json"))
+    assert reports[1]["changed_articles"] and reports[1]["searched_again"] < len(awkward.news.test)
+    assert reports[2] == {"changed_articles": 0, "searched_again": 0}
+    assert dict(refreshing.saved_neighbors(spark, folder).collect()) == refreshed_neighbors(awkward)

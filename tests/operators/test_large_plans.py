@@ -7,14 +7,17 @@ rows, go through split vocabularies, salted joins, many tiles and repeated contr
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from termwarp.learning import templates
-from termwarp.operators import components, neighbors, series_zones, set_join
+from termwarp.operators import components, neighbors, series_zones, set_join, stretches
 from termwarp.operators.series_log import logged_distances
-from termwarp.operators.series_pairs import distances, parse_pairs
+from termwarp.operators.series_pairs import alignments, banded_distances, distances, parse_pairs
 from termwarp.plans import copies, joins, tiling
+from termwarp.plans.staging import stage
 from termwarp.sources.tables import read_table
 from tests.operators import test_wide_models
+from tests.operators.test_examples import bags, fit
 from tests.plain import series
 from tests.queries import (
     test_features,
@@ -36,9 +39,12 @@ LOW_LIMITS = [
     (copies, "ATTACH_BLOCK", 5),
     (copies, "EXPAND_BLOCK", 10),
     (neighbors, "SETS_PER_BLOCK", 64),
+    (neighbors, "LEAST_ZONES", 1),
     (set_join, "SETS_PER_BLOCK", 32),
     (series_zones, "SERIES_PER_BLOCK", 8),
     (series_zones, "SERIES_PER_ZONE", 3),
+    (series_zones, "QUANTILES", 3),
+    (stretches, "SERIES_PER_BLOCK", 4),
     (components, "FINAL_LINKS", 30),
     (templates, "BROADCAST_TEMPLATES", 2),
 ]
@@ -66,6 +72,7 @@ def low_limits(monkeypatch):
         test_series.test_dtw_similarity_join,
         test_series.test_dtw_series_groups,
         test_series.test_classify_series,
+        test_series.test_dtw_subsequence_search,
         test_upkeep.test_merge_news_edits,
     ],
 )
@@ -79,6 +86,60 @@ def test_long_pairs_are_solved_block_by_block(spark, awkward):
     assert scored.facts["invalid"] == list(awkward.distances.values()).count(None)
 
 
+@pytest.fixture
+def long_pairs(spark):
+    """Pairs with many tied paths, most of which span several blocks of seven points."""
+    rng = random.Random(4)
+    lengths = [(21, 20), (14, 14), (8, 19), (20, 9), (15, 15), (3, 30), (0, 9)]
+    rows = [
+        (i, *(rng.choices([0.0, 0.5, 1.0], k=n) for n in two)) for i, two in enumerate(lengths)
+    ]
+    return rows, spark.createDataFrame(rows, "id long, a array<double>, b array<double>")
+
+
+@pytest.mark.parametrize("percent", [0, 10])
+def test_long_banded_pairs_are_solved_block_by_block(long_pairs, percent):
+    rows, frame = long_pairs
+    found = sorted(rows_of(banded_distances(frame, percent, chunk=7)))
+    assert found == sorted(rows_of(banded_distances(frame, percent)))
+    for (_, a, b), (_, radius, distance) in zip(rows, found, strict=True):
+        assert distance == series.distance(a, b, radius)
+
+
+def test_long_paths_are_traced_block_by_block(long_pairs):
+    rows, frame = long_pairs
+    expected = [
+        (key, step, i, j, abs(a[i - 1] - b[j - 1]))
+        for key, a, b in rows[:-1]
+        for step, (i, j) in enumerate(series.path(a, b), 1)
+    ]
+    assert_rows(alignments(frame, chunk=7), expected)
+
+
+@pytest.mark.parametrize("count", [500, 20_000])
+def test_zones_keep_their_size_as_the_collection_grows(spark, count):
+    collection = spark.range(count).selectExpr("array(pow(id + 1000, 1.1)) AS points")
+    zones = series_zones.Zones.of(stage(collection, **series_zones.Zones.facts()))
+    sizes = collection.selectExpr("points[0] AS mean").groupBy(zones.likeliest()).count()
+    assert max(row["count"] for row in sizes.collect()) <= 2 * series_zones.SERIES_PER_BLOCK
+
+
+def test_a_split_vocabulary_keeps_rows_with_one_id_apart(spark):
+    texts = [" ".join(f"term{at}" for at in range(first, 40, 2)) for first in (0, 1, 1)]
+    documents = bags(spark, texts, [0] * 3).withColumn("id", F.lit(1))
+    encoded = fit(documents).encode(documents).collect()
+    assert sorted(sorted(row.terms) for row in encoded) == sorted(sorted(t.split()) for t in texts)
+
+
+def test_a_lookup_does_not_store_stored_rows_again(spark, monkeypatch):
+    rows = stage(spark.range(300).selectExpr("id % 100 AS key")).frame.where("key > 4")
+    table, stored = joins.measure(spark.range(100).toDF("key")), []
+    checkpoint = type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda f: stored.extend(f.columns) or checkpoint(f))
+    assert joins.lookup(rows, table.frame, ["key"], size=table.facts["bytes"]).count() == 285
+    assert "key" not in stored
+
+
 def test_long_logged_series_are_solved_block_by_block(spark):
     rng = random.Random(2)
     lengths = {0: (21, 14), 1: (8, 3), 2: (1, 16), 3: (9, 0), 4: (7, 7)}
@@ -111,4 +172,4 @@ def test_wide_clusters_need_no_broadcast_model(spark, awkward, monkeypatch):
 
 def test_wide_topics_need_no_broadcast_model(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
-    test_wide_models.test_topics_take_in_terms_without_a_dimension(spark, monkeypatch)
+    test_wide_models.test_topics_take_in_rare_terms(spark)

@@ -57,6 +57,14 @@ def path(a, b):
     return visited[::-1]
 
 
+def best_stretch(template, points):
+    """First and last point, from 1, and distance of the best of all stretches."""
+    spans = [(first, last) for last in range(1, len(points) + 1) for first in range(last, 0, -1)]
+    found = distances(template, [points[first - 1 : last] for first, last in spans])
+    best = found.round(6).argmin()
+    return *spans[best], found[best]
+
+
 def standardize(points):
     if min(points) == max(points):
         return [0.0] * len(points)

@@ -7,6 +7,7 @@ from functools import cache
 import numpy as np
 import pytest
 
+from termwarp.learning.medoids import cluster_medoids
 from termwarp.queries import series as queries
 from tests.plain import series, sets
 from tests.support import assert_rows
@@ -207,6 +208,29 @@ def test_cluster_series_medoids(run, data):
     assert best >= 0.95 * sum(distance for *_, distance in rows)
 
 
+@pytest.mark.parametrize("gap, medoids", [(7.3e-7, 2), (4e-7, 1)])
+def test_medoids_differ_once_their_distance_rounds_above_zero(spark, gap, medoids):
+    frame = spark.createDataFrame([(1, [0.0]), (2, [gap])], "id bigint, points array<double>")
+    assert len({row.medoid_id for row in cluster_medoids(frame).collect()}) == medoids
+
+
+def test_the_medoid_of_a_large_cluster_is_found_by_halving(spark):
+    values = np.random.default_rng(0).exponential(size=3000)
+    frame = spark.createDataFrame(enumerate(values[:, None].tolist()), ["id", "points"])
+    total = sum(row.distance for row in cluster_medoids(frame, 1, tolerance=0.01).collect())
+    assert total <= 1.02 * np.abs(values - np.median(values)).sum()
+
+
+def test_dtw_subsequence_search(run, data):
+    everything, rows = standardized(data), sorted(run(queries.dtw_subsequence_search, data))
+    parsed = ((t["template_id"], series.parse(t["points"])) for t in data.rows("series_templates"))
+    patterns = {i: series.standardize(points) for i, points in parsed if points}
+    assert [row[:2] for row in rows] == sorted((i, t) for i in everything for t in patterns)
+    short = [row for row in rows if len(everything[row[0]]) <= 60]
+    for i, template, *found in short[:: len(short) // 100 + 1]:
+        assert_rows([found], [series.best_stretch(patterns[template], everything[i])])
+
+
 def test_event_series_dtw(run, data):
     readings = defaultdict(lambda: {"view": [], "click": []})
     for row in data.rows("events"):
