@@ -10,6 +10,7 @@ import pytest
 from termwarp.session import build_session
 from tests.awkward import write_awkward_folder
 from tests.plain.folder import Folder
+from tests.queries.columns import COLUMNS
 from tests.support import TABLES, rows_of, write_table
 
 
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """The standard tables at a size that plain Python can still check in full."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder with sf0.01", pytest.ExitCode.USAGE_ERROR)
     return Folder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -68,11 +71,16 @@ def data(request):
 
 @pytest.fixture(scope="session")
 def run(spark, sample, awkward, empty):
-    """The rows of a query on a data folder. To save time, it runs on all three side by side."""
+    """The rows of a query on a data folder, once the names and types of its columns are checked.
+
+    To save time, it runs on all three folders side by side.
+    """
     folders = sample, awkward, empty
 
     def rows(query, folder):
-        return rows_of(query(spark, folder.path))
+        result = query(spark, folder.path)
+        assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[query.__name__]
+        return rows_of(result)
 
     @cache
     def outcomes(query):

@@ -159,6 +159,13 @@ def test_lsh_routes_and_coverage(run, data):
     assert np.where(counts >= 15, likely < 3, likely > 45).sum() <= 3 + 0.02 * len(counts)
 
 
+def test_lsh_routes_report_their_coverage(spark, awkward, caplog):
+    with caplog.at_level("INFO", "termwarp"):
+        routes = lsh.lsh_routes(spark, awkward.path).collect()
+    served = sum(route.used_lsh for route in routes)
+    assert f"{served} of {len(routes)} reviews take the candidate path" in caplog.messages
+
+
 def test_candidates_are_counted_for_many_bands(spark, awkward):
     reviews, banding = signed(awkward.reviews), Banding(16, 4)
     train, test = searchable_splits(Tables(spark, awkward.path).review_features(), banding)
