@@ -119,13 +119,16 @@ def keep_quality(
 def _features(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """For every word or run of marks the buckets of it and of its bigram; and the tokens per text.
 
-    All bigrams of a token with itself share bucket 0, as each alone is too rare to be learnt.
+    All runs of two equal tokens share bucket 0, and all runs of three bucket 1 in place of the
+    token's own, as each such n-gram alone is too rare to be learnt.
     """
     found = tokens(column, WORDS_AND_MARKS)
     before = np.roll(found.values, 1)
     before[found.starts[found.lengths > 0]] = 0
-    features = bucket(np.stack([found.values, mix(before) + found.values]), buckets - 1) + 1
-    features[1, before == found.values] = 0
+    features = bucket(np.stack([found.values, mix(before) + found.values]), buckets - 2) + 2
+    repeats = before == found.values
+    features[1, repeats] = 0
+    features[0, repeats & np.roll(repeats, 1)] = 1
     return features, found.lengths
 
 

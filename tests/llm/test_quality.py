@@ -39,8 +39,8 @@ def test_weights_are_the_log_ratio_of_both_models(spark):
         smoothed = (in_target + prior * buckets * raw_chance) / (4 + prior * buckets)
         return math.log(smoothed / raw_chance)
 
-    a, opening_a = ratio(1, 2001), ratio(1, 2)
-    long = (2000 * a + opening_a + 1999 * ratio(0, 1999)) * 128 / 2000
+    a, opening_a = ratio(1, 3), ratio(1, 2)
+    long = (2 * a + opening_a + 1999 * ratio(0, 1999) + 1998 * ratio(0, 1998)) * 128 / 2000
     expected = {0: a + opening_a + 2 * ratio(1, 1), 1: 2 * ratio(0, 1), 2: 0, 3: long}
     assert dict(model.weigh(raw).collect()) == pytest.approx(expected)
 
