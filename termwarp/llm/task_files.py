@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,7 +14,9 @@ from pyarrow import fs
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+    """Arrow's file system for a path as Hadoop spells it."""
+    uri = quote(re.sub(r"\As3[an]:", "s3:", path), safe="/:@")
+    return fs.FileSystem.from_uri(path if path.startswith("/") else uri)
 
 
 @contextmanager
