@@ -4,8 +4,8 @@ Equal queries are searched once, and of equal examples only the first k take par
 sent to where the examples lie; many meet them in tiles of bounded size. A tile returns at most k
 matches per query and a grouped top-k merges them, so pairs are never rows.
 
-Many queries first meet the examples of about their own size. That bounds their k-th distance: they
-then skip the sizes that cannot reach it, and the other tiles return only what does.
+Where both sides are large, queries first meet the examples of about their own size. That bounds the
+k-th distance: they then skip the sizes that cannot reach it, and other tiles return only what does.
 
 A join on terms would not save the exact search any work: the k-th neighbour of a text is usually so
 distant that even the best prefix filter keeps half of all pairs, each at many times the cost.
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termwarp.functions.voting import majority, tally
+from termwarp.kernels.candidates import nearest_candidates
 from termwarp.kernels.overlap import Matches, Overlaps, possible_neighbors
 from termwarp.kernels.ragged import Ragged
 from termwarp.operators.size_zones import SizeZones
@@ -35,11 +36,11 @@ from termwarp.plans.tiling import Scan, Side, Tiles, tile_all, tile_buckets
 NEIGHBORS = 15
 SETS_PER_BLOCK = 32_768
 # With more queries than this, comparing costs so much that evenly cut tiles repay their shuffle.
-SCANNING_QUERIES = 8_192
+SCANNING_QUERIES = 32_768
 # Up to this many queries name their buckets in the scan of a stored index, which skips the rest.
 SEEKING_QUERIES = 2_048
-# With fewer size zones than this, a second pass costs more than it can skip.
-LEAST_ZONES = 4
+# With fewer blocks of examples than this, a second pass costs more than its bounds save.
+BOUNDED_BLOCKS = 32
 
 
 class NeighborSearch:
@@ -85,19 +86,9 @@ class NeighborSearch:
         """
         if self._within or "buckets" not in self._values:
             raise ValueError("approximate search needs examples with buckets, and no 'within'")
-        if self._entries is None:
-            copies, examples = self._group_with_examples(queries)
-            offered = _under_buckets(examples)
-        else:
-            copies, offered = self.group(queries), self._entries
+        copies = self.group(queries)
         probes = copies.distinct
-        asked = _under_buckets(probes.frame)
-        if self._entries is not None and probes.rows <= SEEKING_QUERIES:
-            buckets = [f"{row.bucket}L" for row in asked.select("bucket").collect()]
-            offered = offered.where(f"bucket IN ({', '.join(buckets) or 'NULL'})")
-        elif fits_broadcast(probes.facts["bytes"]):
-            offered = offered.join(F.broadcast(asked.select("bucket")), "bucket", "left_semi")
-        found = self._nearest(self._bucket_tiles(asked, offered, ["bucket"]))
+        found = merge_matches(self._candidate_matches(probes), ["digest"], self.k)
         served = measure(found.where(F.size("neighbors") == self.k))
         results = served.frame.withColumn("used_lsh", F.lit(True))
         if served.rows < probes.rows:
@@ -118,8 +109,21 @@ class NeighborSearch:
         sides = Side(left, ["digest"]), Side(self._examples.frame.select(*columns, *carry), ["id"])
         return tile_all(*sides, probes.rows, self._examples.rows, SETS_PER_BLOCK)
 
+    def _candidate_matches(self, probes: Staged) -> DataFrame:
+        """Queries that fit a broadcast go to the examples; more meet them bucket by bucket."""
+        entries, examples = self._entries, self._all_examples
+        if not fits_broadcast(probes.facts["bytes"]):
+            offered = _under_buckets(self._examples.frame) if entries is None else entries
+            tiles = self._bucket_tiles(_under_buckets(probes.frame), offered, ["bucket"])
+            return tiles.apply(partial(_tile_matches, k=self.k), self.match_schema)
+        if entries is not None and probes.rows <= SEEKING_QUERIES:
+            sought = _seek(entries, probes.frame).groupBy("id", "label", "codes")
+            examples = sought.agg(F.collect_set("bucket").alias("buckets"))
+        scan = Scan(probes.frame.select("digest", "codes", "buckets"), examples, 4 * SETS_PER_BLOCK)
+        return scan.apply(partial(_block_candidates, k=self.k), self.match_schema)
+
     def _nearest_of_all(self, probes: Staged) -> DataFrame:
-        if _can_scan(probes) or len(self._zones.cuts) < LEAST_ZONES:
+        if _can_scan(probes) or self._examples.rows <= BOUNDED_BLOCKS * SETS_PER_BLOCK:
             return self._nearest(self.all_tiles(probes))
         size, zone_of = F.size("codes"), self._zones.zone
         examples = self._examples.frame.select("id", "label", "codes", zone_of(size).alias("zone"))
@@ -134,13 +138,13 @@ class NeighborSearch:
         near = checkpoint(queries.join(merge_matches(at_home, ["digest"], self.k), "digest"))
         limit = F.coalesce(F.get("neighbors", self.k - 1).distance, F.lit(1.0))
         others = F.array_remove(self._zones.within(size, limit), zone_of(size))
-        visits = near.select("digest", "codes", limit.alias("limit"), F.explode(others).alias("zone"))
+        visits = near.withColumns({"limit": limit, "zone": F.explode(others)}).drop("neighbors")
         found = near.select("digest", F.inline("neighbors")).unionByName(matches(visits))
         return merge_matches(found, ["digest"], self.k)
 
     @cached_property
     def _zones(self) -> SizeZones:
-        return SizeZones.of(self._examples.frame, SETS_PER_BLOCK // 2)
+        return SizeZones.of(self._examples.frame, SETS_PER_BLOCK)
 
     def _group_with_examples(self, queries: DataFrame) -> tuple[Copies, DataFrame]:
         steps = (lambda: self.group(queries)), (lambda: self._examples.frame)
@@ -170,6 +174,12 @@ def bucket_entries(examples: DataFrame, k: int) -> DataFrame:
     return _under_buckets(first_copies(_mark_empty(examples), ["codes"], k)).orderBy("bucket", "id")
 
 
+def _seek(entries: DataFrame, probes: DataFrame) -> DataFrame:
+    """The entries in the buckets of a few queries, by a filter that reaches the scan."""
+    buckets = {bucket for (own,) in probes.select("buckets").collect() for bucket in own}
+    return entries.where(f"bucket IN ({', '.join(map('{}L'.format, sorted(buckets))) or 'NULL'})")
+
+
 def _under_buckets(sets: DataFrame) -> DataFrame:
     return sets.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
@@ -193,6 +203,11 @@ def _tile_matches(queries: pa.Table, examples: pa.Table, k: int) -> Iterator[dic
     yield match_columns(queries, examples, found)
 
 
+def _block_candidates(queries: pa.Table, examples: pa.Table, k: int) -> Iterator[dict]:
+    examples = possible_neighbors(examples, k)
+    yield match_columns(queries, examples, [nearest_candidates(queries, examples, k)])
+
+
 def match_columns(queries: pa.Table, examples: pa.Table, found: list[Matches]) -> dict:
     """The result columns for a tile's matches, given by position strip after strip."""
     rows, columns, distances = map(np.concatenate, zip(*found))

@@ -39,7 +39,7 @@ LOW_LIMITS = [
     (copies, "ATTACH_BLOCK", 5),
     (copies, "EXPAND_BLOCK", 10),
     (neighbors, "SETS_PER_BLOCK", 64),
-    (neighbors, "LEAST_ZONES", 1),
+    (neighbors, "BOUNDED_BLOCKS", 2),
     (set_join, "SETS_PER_BLOCK", 32),
     (series_zones, "SERIES_PER_BLOCK", 8),
     (series_zones, "SERIES_PER_ZONE", 3),

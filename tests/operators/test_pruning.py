@@ -36,7 +36,8 @@ def brute_force(queries, examples, k):
 
 def test_size_zones_spare_most_pairs(spark, families, monkeypatch):
     monkeypatch.setattr(neighbors, "SCANNING_QUERIES", 0)
-    monkeypatch.setattr(neighbors, "SETS_PER_BLOCK", 80)
+    monkeypatch.setattr(neighbors, "SETS_PER_BLOCK", 40)
+    monkeypatch.setattr(neighbors, "BOUNDED_BLOCKS", 2)
     tile_buckets, pairs = neighbors.tile_buckets, []
 
     def counting_tiles(left, right, keys, block):
@@ -61,15 +62,13 @@ def test_a_small_probe_reads_only_its_buckets_of_a_stored_index(
     queries = examples.where("id IN (100, 200)").drop("label")
     expected = sorted(NeighborSearch(examples, 3).approximate(queries).collect())
 
-    tile_buckets, offered = neighbors.tile_buckets, []
-    monkeypatch.setattr(
-        neighbors, "tile_buckets", lambda *given: offered.append(given[1]) or tile_buckets(*given)
-    )
+    seek, sought = neighbors._seek, []
+    monkeypatch.setattr(neighbors, "_seek", lambda *given: sought.append(seek(*given)) or sought[0])
     found = NeighborSearch(examples, 3, entries=stored).approximate(queries)
     assert sorted(found.collect()) == expected
-    assert "PushedFilters: [In(bucket" in plan_of(offered[0].frame)
-    offered[0].frame.collect()
-    scan = offered[0].frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "PushedFilters: [In(bucket" in plan_of(sought[0])
+    sought[0].collect()
+    scan = sought[0]._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numOutputRows").value() < stored.count() / 4
 
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termwarp.kernels import corridors, overlap, warping
+from termwarp.kernels import candidates, corridors, overlap, warping
 from termwarp.kernels.bounds import Outlines, coarse_bounds, pairs_within, widened
 from termwarp.kernels.linking import join_components
 from termwarp.kernels.point_costs import point_costs
@@ -128,6 +128,27 @@ def test_estimates_are_costs_of_real_paths(batch, reach):
     assert not corridors.warp_estimates(a, a, reach).any()
 
 
+@repeatable
+@given(term_sets, term_sets, st.integers(1, 5), st.sampled_from([0, 12, 10**6]))
+def test_nearest_candidates_in_small_and_large_buckets(queries, examples, k, matrix_pairs):
+    def buckets(codes):
+        return {min(codes), 100 + sum(codes) % 4}
+
+    def block(rows):
+        return pa.table({"codes": [*map(sorted, rows)], "buckets": [[*buckets(r)] for r in rows]})
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(candidates, "MATRIX_PAIRS", matrix_pairs)
+        patch.setattr(candidates, "STRIP_CELLS", 40)
+        patch.setattr(candidates, "CODES_PER_STEP", 5)
+        found = candidates.nearest_candidates(block(queries), block(examples), k)
+    expected = []
+    for row, query in enumerate(queries):
+        met = [(at, 0, one) for at, one in enumerate(examples) if buckets(one) & buckets(query)]
+        expected += [(row, at, distance) for distance, at, _ in sets.nearest(query, met, k)]
+    assert list(zip(*found)) == expected
+
+
 @repeatable
 @given(pairs)
 def test_a_corridor_that_covers_the_table_is_exact(batch):
