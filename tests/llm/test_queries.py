@@ -4,14 +4,14 @@ import re
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from termwarp.llm import queries
+from termwarp.llm import queries, sql
 from termwarp.llm.frames import written
 from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, prose, table, words_of
 from tests.llm.test_language_model import PlainModel
@@ -80,9 +80,20 @@ def column(sample):
     return read
 
 
-def test_archived_pages(result, column):
-    digests = {at: sha256(html.encode()).hexdigest() for at, html in column("pages", "html").items()}
-    assert_rows([row[:3:2] for row in result(queries.archived_pages)], digests.items())
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (queries.archived_pages, sql.ARCHIVED_PAGES),
+        (queries.similar_documents, sql.SIMILAR_DOCUMENTS),
+        (queries.highest_inner_products, sql.HIGHEST_INNER_PRODUCTS),
+    ],
+    ids=["archives", "similar", "products"],
+)
+def test_a_query_equals_its_statement(result, sample, query, statement):
+    with duckdb.connect() as database:
+        for name in ("documents", "pages", "embeddings"):
+            database.read_parquet(f"{sample.path}/{name}.parquet").create_view(name)
+        assert_rows(result(query), database.sql(statement).fetchall())
 
 
 def test_trigram_scores(result, column):
