@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwarp.plans.staging import cores, estimated_bytes, scratch_path
+from termwarp.plans.staging import cores, scratch_path
 
 # An input with less than this per core may be one row group, which only one task can read.
 SPREAD_BYTES = 8 << 20
@@ -28,13 +28,14 @@ _PARQUET = {
 
 def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     """The columns ``others`` and ``text``, which is empty for null, shared out over all cores."""
-    return shared_out(docs.select(*others, F.coalesce("text", F.lit("")).alias("text")), docs)
+    return shared_out(docs.select(*others, F.coalesce("text", F.lit("")).alias("text")))
 
 
-def shared_out(frame: DataFrame, source: DataFrame) -> DataFrame:
-    """``frame`` with a partition for every core if its ``source`` is small, else as it lies."""
-    small = estimated_bytes(source) < cores(frame) * SPREAD_BYTES
-    return frame.repartition(cores(frame)) if small else frame
+def shared_out(frame: DataFrame) -> DataFrame:
+    """A frame with a partition for every core if the table that it scans is small."""
+    scan = frame._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+    is_small = int(scan.stats().sizeInBytes()) < cores(frame) * SPREAD_BYTES
+    return frame.repartition(cores(frame)) if is_small else frame
 
 
 def identified(docs: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def write_archives(
         yield pa.record_batch({"records": [count]})
 
     rows = pages.selectExpr("page_id", "url", "cast(coalesce(html, '') AS binary) AS payload")
-    rows = shared_out(rows, pages).withColumn("digest", F.sha2("payload", 256))
+    rows = shared_out(rows).withColumn("digest", F.sha2("payload", 256))
     rows = rows.withColumn("record_id", _urn(F.to_json(F.struct("page_id", "url", "digest"))))
     revisits = _revisits(rows.where(F.length("payload") >= layout.revisit_bytes))
     files = rows.join(revisits, "record_id", "left").mapInArrow(write, "records bigint")
