@@ -1,8 +1,8 @@
 """Packing tokenized documents into training sequences of a fixed length.
 
 Documents are cut into full sequences and one remainder. Only the histogram of the piece lengths
-leaves the cluster: a cutting-stock program turns it into patterns, and the pieces, ranked by length,
-fill the slots of the patterns in order.
+leaves the cluster: a cutting-stock program turns it into patterns, and the pieces, ranked by
+length, fill the slots of the patterns in order.
 """
 
 from __future__ import annotations
@@ -62,9 +62,9 @@ def pack_documents(
     cannot fill it, they are cut once more. The tokenizer defaults to ``byte_bpe_50k.json`` in the
     folder ``TOKENIZER_DIR``.
 
-    Null and empty texts are just ``end_id``. Every row is packed, also with a null or repeated id,
-    and equally long pieces take their slots in the order of their ids. Other columns are ignored,
-    and an empty table gives no rows.
+    Null and empty texts are just ``end_id``, and invalid UTF-8 becomes U+FFFD. Every row is packed,
+    also with a null or repeated id, and equally long pieces take their slots in the order of their
+    ids. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < capacity <= MAX_CAPACITY:
         raise ValueError(f"the capacity must lie between 1 and {MAX_CAPACITY}")
@@ -158,7 +158,8 @@ def _pieces(docs: DataFrame, tokenizer_file: str | None, capacity: int, end_id:
                 }
             )
 
-    return texts(docs, F.col("doc_id").cast("bigint")).mapInArrow(cut, _PIECES)
+    rows = texts(docs, F.col("doc_id").cast("bigint"))
+    return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(cut, _PIECES)
 
 
 def _cut_at_sequence_ends(placed: DataFrame, capacity: int) -> DataFrame:

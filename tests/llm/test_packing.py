@@ -67,7 +67,7 @@ def test_every_id_is_packed_once_and_sequences_are_full(spark):
     packed = pack_documents(documents(spark, texts), capacity=64, end_id=9)
     pieces, (encode, _) = packed.collect(), tokenizers()
     expected = [[*encode(text), 9] for text in texts]
-    assert {piece.doc_id: piece.doc_tokens for piece in pieces} == dict(enumerate(map(len, expected)))
+    assert {p.doc_id: p.doc_tokens for p in pieces} == dict(enumerate(map(len, expected)))
     sizes = check_layout(pieces, 64)
     assert sum(64 - size for size in sizes[:-1]) <= 0.002 * sum(sizes)
 
@@ -89,6 +89,12 @@ def test_rows_with_null_and_repeated_ids_are_all_packed(spark):
     assert sorted(places) == [(0, at) for at in range(7)]
 
 
+def test_invalid_utf8_is_replaced(spark):
+    docs = spark.sql("SELECT 1 AS doc_id, cast(X'61FF62' AS string) AS text")
+    ids = np.frombuffer(pack_documents(docs).first().ids, "<u4")
+    assert ids.tolist() == [*tokenizers()[0]("a\ufffdb"), 0]
+
+
 def test_remainders_stay_whole_where_patterns_fill_the_sequences():
     plan = plan_slots({600: 1000, 424: 1000}, 1024, 0.0)
     assert [(slots.address, slots.stride) for slots in plan] == [(600, 1024), (0, 1024)]
