@@ -60,7 +60,7 @@ class CountTree:
             levels.append(levels[-1].parents())
         return cls(rows[order], levels)
 
-    def join(self, other: CountTree, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def join(self, other: CountTree, threshold: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
         """The pairs of rows whose bound reaches the threshold; with itself, each pair once."""
         left_child, right_child = np.divmod(np.arange(FAN_OUT**2), FAN_OUT)
         step = max(STEP_CELLS // (GROUPS * FAN_OUT**2), 1)

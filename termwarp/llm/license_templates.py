@@ -1,4 +1,4 @@
-"""The wording of common licences, by SPDX identifier: short notices, file headers and full texts."""
+"""The wording of common licences, by SPDX identifier: notices, file headers and full texts."""
 
 from __future__ import annotations
 

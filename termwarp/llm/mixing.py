@@ -87,7 +87,8 @@ class Targets:
     max_rate: float = 4.0
 
     def __post_init__(self):
-        if min(self.size, self.max_rate, *self.domains.values(), *(self.sources or {}).values()) < 0:
+        weights = *self.domains.values(), *(self.sources or {}).values()
+        if min(self.size, self.max_rate, *weights) < 0:
             raise ValueError("weights, size and rate must not be negative")
 
 

@@ -2,7 +2,7 @@
 
 By the triangle inequality, a query and a vector are at least as far apart as their distances to any
 pivot differ. With both lengths known, the largest such difference bounds their inner product from
-above. Vectors are scored in the order of their bounds, until the next bound is below the k-th score.
+above. Vectors are scored in the order of their bounds, until the next is below the k-th score.
 """
 
 from __future__ import annotations

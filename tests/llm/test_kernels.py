@@ -11,7 +11,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termwarp.kernels.ragged import Ragged
 from termwarp.llm.kernels.count_tree import CountTree, Overlaps
 from termwarp.llm.kernels.cutting_stock import cut_stock, relaxed_solution
 from termwarp.llm.kernels.elias_fano import (

@@ -42,7 +42,7 @@ def test_notices_are_found_wherever_they_stand(spark):
     mit = max((wording for name, wording in TEMPLATES if name == "MIT"), key=len)
     rows = [
         (1, f"{ODD_TEXTS[-1]}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
-        (2, "Intro. This work is licensed under the GNU General Public License, version 3", "GPL-3.0"),
+        (2, "Intro. Released under the GNU General Public License, version 3", "GPL-3.0"),
         (3, "# Copyright 2024 Someone\n#" + mit.replace("\n", "\n# ") + prose(0, 900), "MIT"),
         (4, "The license of the pub was under review, and all its rights were lost.", None),
         (None, "ALL RIGHTS RESERVED", "LicenseRef-All-Rights-Reserved"),

@@ -179,7 +179,7 @@ def test_every_stage_takes_effect(spark, sample, column):
     for _, stage in corpus_pipeline.STAGES:
         assert outputs[-1].dtypes == docs.dtypes
         outputs.append(written(stage(spark, outputs[-1], sample.path)))
-    given, clean, distinct, mixed = (dict(o.select("doc_id", "text").collect()) for o in outputs[:4])
+    given, clean, distinct, mixed = (dict(o["doc_id", "text"].collect()) for o in outputs[:4])
     assert given.items() > clean.items() > distinct.items() > mixed.items()
     assert set(distinct) == {row[2] for row in plain_groups(clean, 5, 0.8)}
     before, after = (sum(len(words_of(t)) for t in kept.values()) for kept in (distinct, mixed))

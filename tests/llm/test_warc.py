@@ -52,7 +52,8 @@ def _segment(origin, number, block, total=None):
 
 
 def test_segments_are_joined_across_files_and_faults_are_named(spark, tmp_path):
-    letters = [_segment("whole", n, b"%c" % (96 + n), 11 if n == 11 else None) for n in range(1, 12)]
+    letters = [_segment("whole", n, bytes([letter])) for n, letter in enumerate(b"abcdefghij", 1)]
+    letters.append(_segment("whole", 11, b"k", 11))
     faulty = [
         *(_segment("gap", 1, b"a"), _segment("gap", 3, b"c", 3)),
         *(_segment("endless", 1, b"a"), _segment("endless", 2, b"b")),
