@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ BLOCK_BYTES = 4 << 20
 # One side of a tile holds about this many shingles or this many sets, whichever is reached first.
 TILE_SHINGLES = 300_000
 TILE_SETS = 1_500
+# Tiles shrink to no less than this, until a crowded cell has one for every shuffle partition.
+LEAST_TILE_SETS = 100
 
 _SETS = (
     "doc_id bigint, n_rows bigint, n_shingles bigint, digest binary,"
@@ -196,7 +199,9 @@ def _links(sets: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFra
         .groupBy("doc_id", "n_shingles")
         .agg(F.collect_set("cell").alias("cells"))
     )
-    load = F.greatest(F.sum("n_shingles") / TILE_SHINGLES, F.count("*") / TILE_SETS)
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.least(F.count("*") / LEAST_TILE_SETS, F.lit(isqrt(2 * partitions)))
+    load = F.greatest(F.sum("n_shingles") / TILE_SHINGLES, F.count("*") / TILE_SETS, spread)
     crowded = (
         homes.select("n_shingles", F.explode("cells").alias("cell"))
         .groupBy("cell")
@@ -227,7 +232,11 @@ def _links(sets: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFra
             "filter(visits.cell, visited -> visited < cell) AS earlier",
         )
     )
-    return members.groupBy("cell", "low", "high").applyInArrow(
+    # The tiles of a cell take turns, since a hash would pile several of them on one task.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.expr(f"int(pmod(hash(cell) + high * (high + 1) div 2 + low, {tasks}))")
+    dealt = members.withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "cell", "low", "high").applyInArrow(
         lambda tile: _join_tile(tile, threshold), "doc_id bigint, root bigint, links bigint"
     )
 
