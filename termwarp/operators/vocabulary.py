@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -152,21 +153,21 @@ class Vocabulary:
     def _head_by_code(self) -> Broadcast:
         head = self._head_and_tail[0].frame.withColumn("least_uses", self._least_uses()).toArrow()
         ordered = head.sort_by([(name, "ascending") for name in _CODE_ORDER])
-        context = self.table.sparkSession.sparkContext
-        return context.broadcast(ordered.select(["term", "least_uses"]))
+        columns = (ordered[name].combine_chunks() for name in ("term", "least_uses"))
+        return self.table.sparkSession.sparkContext.broadcast(_Head(*columns))
 
     def _encode_with_head(self, bags: DataFrame) -> DataFrame:
         head, first_code = self._head_by_code, self.size - self._head_and_tail[0].rows
 
         @F.arrow_udf("array<int>")
         def set_codes(terms: pa.Array, counts: pa.Array) -> pa.Array:
-            places, sizes = _look_up(head.value, terms, counts)
+            places, sizes = head.value.look_up(terms, counts)
             return to_lists(places.to_numpy() + first_code, sizes)
 
         @F.arrow_udf("array<string>")
         def set_terms(terms: pa.Array, counts: pa.Array) -> pa.Array:
-            places, sizes = _look_up(head.value, terms, counts)
-            return to_lists(head.value["term"].combine_chunks().take(places), sizes)
+            places, sizes = head.value.look_up(terms, counts)
+            return to_lists(head.value.terms.take(places), sizes)
 
         return bags.select(
             *_document_columns(bags),
@@ -175,10 +176,22 @@ class Vocabulary:
         )
 
 
-def _look_up(head: pa.Table, terms: pa.Array, counts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The places in ``head`` of the terms that a batch of bags keeps, and how many each keeps."""
-    places = pc.index_in(terms.flatten(), head["term"].combine_chunks())
-    least_uses = head["least_uses"].combine_chunks().take(places)
-    is_kept = pc.greater_equal(counts.flatten(), least_uses).fill_null(False)
-    kept_so_far = offsets(is_kept.to_numpy(zero_copy_only=False))
-    return places.filter(is_kept), np.diff(kept_so_far[offsets(list_lengths(terms))])
+@dataclass(frozen=True)
+class _Head:
+    """The broadcast terms in the order of their codes. A worker hashes them once."""
+
+    terms: pa.Array
+    least_uses: pa.Array
+
+    def look_up(self, terms: pa.Array, counts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The places of the terms that a batch of bags keeps, and how many each bag keeps."""
+        used = terms.flatten().dictionary_encode()
+        found = self._index.get_indexer(used.dictionary.to_numpy(zero_copy_only=False))
+        places = pa.array(found, pa.int32(), mask=found < 0).take(used.indices)
+        is_kept = pc.greater_equal(counts.flatten(), self.least_uses.take(places)).fill_null(False)
+        kept_so_far = offsets(is_kept.to_numpy(zero_copy_only=False))
+        return places.filter(is_kept), np.diff(kept_so_far[offsets(list_lengths(terms))])
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.terms.to_numpy(zero_copy_only=False), object)

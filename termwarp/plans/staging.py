@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -20,7 +21,10 @@ PARTITION_BYTES = 128 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    A local session without that setting gets a temporary folder, which lasts until Python exits.
+    """
     context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     current = context.getCheckpointDir()
     if folder:
@@ -29,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="termwarp-"))
+        own_folder = tempfile.TemporaryDirectory(prefix="termwarp-", ignore_cleanup_errors=True)
+        atexit.register(own_folder.cleanup)
+        context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
