@@ -54,17 +54,19 @@ class LinearModel:
     def predict(self, sets: DataFrame) -> DataFrame:
         """``id``, the ``predicted`` label and the map ``probabilities`` from label to chance.
 
-        A tie goes to the smallest label. A model without labels predicts null.
+        A tie goes to the smallest label. A model without labels predicts null. Sets with a null or
+        repeated id are each scored on their own.
         """
         if not self.labels:
             nothing = {"predicted": "int", "probabilities": "map<int, double>"}
             return sets.select("id", *(F.lit(None).cast(t).alias(c) for c, t in nothing.items()))
-        uses = sets.select("id", F.explode_outer("terms").alias("term"))
+        rows = checkpoint(sets.select("id", "terms", F.monotonically_increasing_id().alias("row")))
+        uses = rows.select("id", "row", F.explode_outer("terms").alias("term"))
         scores = (
             total(F.rint(F.col("weights")[place] / WEIGHT_STEP)) * WEIGHT_STEP + bias
             for place, bias in enumerate(self.biases)
         )
-        scored = lookup(uses, self.weights, ["term"], "left").groupBy("id")
+        scored = lookup(uses, self.weights, ["term"], "left").groupBy("id", "row")
         best = F.array_max("scores")
         odds = [F.exp(F.col("scores")[place] - best) for place in range(len(self.labels))]
         chances = F.array(*(own / sum(odds) for own in odds))

@@ -40,7 +40,9 @@ def read_corpus(
         return chosen
 
     rows = _read(spark, path, columns)
-    if labelled and POSITION in rows.columns and not _has_unique_ids(rows):
+    if labelled and POSITION not in rows.columns:
+        rows = rows.withColumn("id", F.coalesce("id", F.raise_error(f"a row of {path} has no id")))
+    elif labelled and not _has_unique_ids(rows):
         rows = with_position(rows, [POSITION], "id")
     return rows.drop(POSITION)
 

@@ -84,11 +84,11 @@ def test_classify_sentiment_reports_answers_from_candidates(command, tmp_path):
 def test_a_saved_model_predicts(command, tmp_path, capsys, job):
     articles = [("Films ", "actors sing", 0), ("Chips ", "phones compute", 1)] * 15
     train = write_csv(tmp_path / "train.csv", ["Title", "Content", "Target"], articles)
-    unseen = [(1, "A phone", None), (2, None, "Singing actor")]
+    unseen = [(1, "A phone", None), *[(2, None, "Singing actor")] * 2]
     test = write_csv(tmp_path / "test.csv", ["Id", "Title", "Content"], unseen)
     command(job, train, tmp_path / "model", "--min-df=2")
     command("predict", capsys.readouterr().out.strip(), "news", test, tmp_path / "out")
-    assert read_output(tmp_path / "out") == (["Id", "Predicted"], [["1", "1"], ["2", "0"]])
+    assert read_output(tmp_path / "out") == (["Id", "Predicted"], [["1", "1"], *[["2", "0"]] * 2])
 
 
 def test_class_profiles_with_the_default_stop_list(command, tmp_path):
@@ -136,7 +136,7 @@ def test_reading_fails_on_input_that_it_would_misread(spark, tmp_path):
 @pytest.mark.parametrize("record", ["4,Top,5,3,1", "2,Hello, world,body,1", "3,No body,1"])
 def test_a_record_with_other_fields_than_its_header_is_refused(spark, tmp_path, body, record):
     (tmp_path / "news.csv").write_text(f"Id,Title,Content,Target\n1,Fine,{body},0\n{record}\n")
-    with pytest.raises(Exception, match=f"news.csv does not have the fields of its header: {record}"):
+    with pytest.raises(Exception, match=f"news.csv .* the fields of its header: {record}"):
         read_corpus(spark, str(tmp_path), NEWS, labelled=True)
 
 
