@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termwarp.kernels.corridors import warp_estimates
 from termwarp.kernels.point_costs import point_costs
-from termwarp.kernels.ragged import Ragged, offsets, spans, to_lists, to_struct_lists
+from termwarp.kernels.ragged import Ragged, to_lists, to_struct_lists
 from termwarp.kernels.warping import TIE_DECIMALS, warp_distances, warp_paths
 
 CORRIDOR_REACH = 64
@@ -43,22 +43,17 @@ def dtw_distance(a: Column | str, b: Column | str) -> Column:
     return warping_distance(a, b)
 
 
-def dtw_distances_to(
-    points: Column | str, anchors: Sequence[Sequence[Sequence[float]]], group: Column | None = None
-) -> Column:
-    """The distances from each row's series to the few fixed series in ``anchors[group]``."""
-    fixed = Ragged.of(pa.array([one for some in anchors for one in some], pa.list_(pa.float64())))
-    group_sizes = np.array([len(some) for some in anchors])
+def dtw_distances_to(points: Column | str, anchors: Sequence[Sequence[float]]) -> Column:
+    """The distances from each row's series to the few fixed series in ``anchors``."""
+    fixed = Ragged.of(pa.array(anchors, pa.list_(pa.float64())))
 
     @F.arrow_udf("array<double>")
-    def anchor_distances(series: pa.Array, groups: pa.Array) -> pa.Array:
-        chosen = groups.to_numpy()
-        counts = group_sizes[chosen]
-        left = Ragged.of(series).take(np.repeat(np.arange(len(series)), counts))
-        right = fixed.take(spans(offsets(group_sizes)[chosen], counts))
-        return to_lists(warp_distances(left, right), counts)
-
-    return anchor_distances(points, F.lit(0) if group is None else group)
+    def anchor_distances(series: pa.Array) -> pa.Array:
+        rows, columns = np.indices((len(series), len(fixed))).reshape(2, -1)
+        distances = warp_distances(Ragged.of(series).take(rows), fixed.take(columns))
+        return to_lists(distances, np.full(len(series), len(fixed)))
+
+    return anchor_distances(points)
 
 
 def band_radius(a: Column | str, b: Column | str, percent: int = 10) -> Column:

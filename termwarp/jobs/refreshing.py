@@ -1,7 +1,7 @@
 """Saving news predictions with their neighbours, and bringing both up to date after edits.
 
 Each job returns a folder that holds a neighbour model, the tables ``neighbors`` and
-``predictions``, and the ``edits`` that are in force. Such a folder is the start of the next refresh.
+``predictions``, and the ``edits`` that are in force. The next refresh starts from it.
 """
 
 from __future__ import annotations

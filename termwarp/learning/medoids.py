@@ -69,7 +69,7 @@ def _draw(attempt: int) -> Column:
 
 def _assign(series: DataFrame, medoids: list[Row]) -> Staged:
     options = F.transform(
-        dtw_distances_to("points", [[medoid.points for medoid in medoids]]),
+        dtw_distances_to("points", [medoid.points for medoid in medoids]),
         lambda distance, cluster: record(
             order=comparable(distance), cluster=cluster, distance=distance
         ),

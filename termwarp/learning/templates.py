@@ -43,7 +43,7 @@ def _nearest_of(templates: list, k: int) -> Column:
     ids = number_array((template.id for template in templates), "bigint")
     labels = number_array((template.label for template in templates), "int")
     entries = F.transform(
-        dtw_distances_to("points", [[template.points for template in templates]]),
+        dtw_distances_to("points", [template.points for template in templates]),
         lambda distance, place: record(
             order=comparable(distance), id=ids[place], label=labels[place], distance=distance
         ),

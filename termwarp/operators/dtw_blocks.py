@@ -34,8 +34,8 @@ def blockwise_distances(chunks: DataFrame, chunk: int) -> DataFrame:
     """
     distance = F.element_at("edges.bottom", -1).alias("distance")
     diagonals = _solve_diagonals(checkpoint(chunks), chunk)
-    finished = (solved for solved in diagonals if solved.facts["last"] or not solved.rows)
-    return reduce(DataFrame.union, (s.frame.where(_IS_LAST).select("key", distance) for s in finished))
+    finished = (solved.frame for solved in diagonals if solved.facts["last"] or not solved.rows)
+    return reduce(DataFrame.union, finished).where(_IS_LAST).select("key", distance)
 
 
 def blockwise_paths(chunks: DataFrame, chunk: int) -> DataFrame:

@@ -170,7 +170,7 @@ class NeighborSearch:
 
 
 def bucket_entries(examples: DataFrame, k: int) -> DataFrame:
-    """Examples under each of their ``buckets``, sorted so that a stored copy can be read in part."""
+    """Examples under each of their ``buckets``, sorted so that a reader can skip most."""
     return _under_buckets(first_copies(_mark_empty(examples), ["codes"], k)).orderBy("bucket", "id")
 
 

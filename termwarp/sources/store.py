@@ -132,7 +132,7 @@ class ChangeLog:
     def add_change(self, version: int, rows: DataFrame) -> None:
         """Store one change. A version that is stored already stays as it is.
 
-        The log is listed for the first change only; from then on its one writer knows what it holds.
+        The log is listed for the first change only; after that its one writer knows what it holds.
         """
         self._changes.add(version, rows)
         snapshot, changes = self._written or self._current_parts()

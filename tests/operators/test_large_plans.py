@@ -134,8 +134,8 @@ def test_a_split_vocabulary_keeps_rows_with_one_id_apart(spark):
 def test_a_lookup_does_not_store_stored_rows_again(spark, monkeypatch):
     rows = stage(spark.range(300).selectExpr("id % 100 AS key")).frame.where("key > 4")
     table, stored = joins.measure(spark.range(100).toDF("key")), []
-    checkpoint = type(rows).checkpoint
-    monkeypatch.setattr(type(rows), "checkpoint", lambda f: stored.extend(f.columns) or checkpoint(f))
+    save = type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda f: stored.extend(f.columns) or save(f))
     assert joins.lookup(rows, table.frame, ["key"], size=table.facts["bytes"]).count() == 285
     assert "key" not in stored
 
