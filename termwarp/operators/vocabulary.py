@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from termwarp.kernels.ragged import list_lengths, offsets, to_lists
 from termwarp.plans.joins import fits_broadcast, lookup, measure
 from termwarp.plans.ranking import with_position
+from termwarp.plans.shipping import ship
 from termwarp.plans.staging import Staged, checkpoint
 from termwarp.sources.files import read_json, write_json
 
@@ -154,7 +155,7 @@ class Vocabulary:
         head = self._head_and_tail[0].frame.withColumn("least_uses", self._least_uses()).toArrow()
         ordered = head.sort_by([(name, "ascending") for name in _CODE_ORDER])
         columns = (ordered[name].combine_chunks() for name in ("term", "least_uses"))
-        return self.table.sparkSession.sparkContext.broadcast(_Head(*columns))
+        return ship(self.table.sparkSession, _Head(*columns))
 
     def _encode_with_head(self, bags: DataFrame) -> DataFrame:
         head, first_code = self._head_by_code, self.size - self._head_and_tail[0].rows
