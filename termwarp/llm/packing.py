@@ -25,6 +25,7 @@ from termwarp.llm.kernels.words import slices
 from termwarp.llm.tokenizing import WordCachingTokenizer
 from termwarp.plans.joins import broadcast_if_small, measure
 from termwarp.plans.ranking import with_position
+from termwarp.plans.shipping import ship
 
 ID_BYTES = 4
 # The program keeps a square matrix with a row per length: 512 MB at this capacity.
@@ -134,8 +135,7 @@ def plan_slots(histogram: Mapping[int, int], capacity: int, max_padding: float)
 
 def _pieces(docs: DataFrame, tokenizer_file: str | None, capacity: int, end_id: int) -> DataFrame:
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer = WordCachingTokenizer(path.read_text("utf-8"))
-    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shipped = ship(docs.sparkSession, WordCachingTokenizer(path.read_text("utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
