@@ -51,12 +51,16 @@ _SETS = (
 )
 
 
-def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles reach a Jaccard ``threshold``.
 
     Words are the runs between ASCII white space, with A-Z in lower case. Each document gives
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to), ``n_links``
     (the other documents that it is linked with) and ``n_rows`` (the rows with its id).
+    Without ``count_links`` there is no ``n_links``, and the same components come far cheaper where
+    there are very many near copies of one text.
 
     A text with fewer words is one shingle; a null or blank one has none and no links. Long texts
     are compared whole, and a pair exactly at the threshold is linked. Rows without an id are left
@@ -72,25 +76,26 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    linked = _components(written(_links(sets, distinct, bound)))
+    linked = _linked(sets.join(distinct.drop("digest"), "doc_id"), bound, count_links)
     outcomes = distinct.join(linked, "doc_id", "left").select(
         "digest",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.expr("coalesce(links, 0) + copies - 1 AS n_links"),
     )
     documents = sets.select("doc_id", "n_shingles", "n_rows", "digest")
-    return lookup(documents, outcomes.where("n_links > 0"), ["digest"], "left").select(
+    groups = lookup(documents, outcomes.where("n_links > 0"), ["digest"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "n_rows",
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each group of :func:`similar_groups`, one row with the smallest id, with all columns."""
-    groups = similar_groups(docs, width, threshold)
+    groups = similar_groups(docs, width, threshold, count_links=False)
     kept = F.col("doc_id") == F.col("component_id")
     surplus = groups.where(~kept | (F.col("n_rows") > 1)).select("doc_id", kept.alias("kept"))
     surplus = measure(surplus, repeated=F.count_if("kept"))
@@ -189,9 +194,8 @@ def _holders(keys: np.ndarray, totals: pa.Table) -> np.ndarray:
     return counts[pc.index_in(keys, pa.array(shared)).fill_null(-1).to_numpy()]
 
 
-def _links(sets: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each linked set and tile: its ``links`` there and the smallest id that they lead to."""
-    chosen = sets.drop("digest").join(distinct.drop("digest"), "doc_id")
+def _visits(chosen: DataFrame) -> DataFrame:
+    """Each set with every ``cell`` that it goes to."""
     probes = chosen.select("doc_id", "n_shingles", F.explode("rarest").alias("shingle"))
     leaders = probes.groupBy("shingle").agg(F.min("doc_id").alias("cell"), F.count("*").alias("n"))
     homes = written(
@@ -199,28 +203,67 @@ def _links(sets: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFra
         .groupBy("doc_id", "n_shingles")
         .agg(F.collect_set("cell").alias("cells"))
     )
-    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.least(F.count("*") / LEAST_TILE_SETS, F.lit(isqrt(2 * partitions)))
-    load = F.greatest(F.sum("n_shingles") / TILE_SHINGLES, F.count("*") / TILE_SETS, spread)
-    crowded = (
-        homes.select("n_shingles", F.explode("cells").alias("cell"))
-        .groupBy("cell")
-        .agg(F.least(F.ceil(load), F.count("*")).alias("parts"))
-        .where("parts > 1")
+    return homes.select("doc_id", "n_shingles", F.explode("cells").alias("cell"))
+
+
+def _linked(chosen: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
+    """The ``component_id`` of each linked set, and the ``links`` that were found for it.
+
+    A crowded cell is cut into parts, and each part meets the first ``meets`` parts. To count links,
+    all meet all. Otherwise all meet the first part, which connects most of a group of near copies,
+    and then only the sets outside the cell's largest component meet all.
+    """
+    visits = _visits(chosen)
+    crowded = measure(visits.groupBy("cell").agg(_parts(visits).alias("parts")).where("parts > 1"))
+    parted = lookup(visits, crowded.frame, ["cell"], "left", crowded.facts["bytes"])
+    parted = parted.fillna({"parts": 1}).withColumn("part", _any_of("parts"))
+    meets = F.col("parts") if count_links else F.expr("if(part = 0, parts, 1)")
+    found = written(_join_tiles(chosen, parted.withColumn("meets", meets), threshold))
+    if count_links or not crowded.rows:
+        return _components(found)
+
+    placed = written(parted.where("parts > 1").join(_components(found), "doc_id", "left"))
+    sizes = placed.dropna(subset="component_id").groupBy("cell", "component_id").count()
+    largest = sizes.groupBy("cell").agg(F.max_by("component_id", "count").alias("largest"))
+    is_settled = F.expr("(component_id = largest) IS TRUE")
+    placed = lookup(placed.drop("parts"), largest, ["cell"], "left")
+    shapes = placed.groupBy("cell").agg(
+        _parts(visits, ~is_settled).alias("open"), _parts(visits, is_settled).alias("settled")
     )
-    visits = homes.select("doc_id", F.explode("cells").alias("cell"))
-    parts = F.coalesce("parts", F.lit(1))
-    routes = (
-        lookup(visits, crowded, ["cell"], "left")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("cell", parts.alias("parts"))).alias("visits"))
+    roles = {
+        "part": F.when(is_settled, F.col("open") + _any_of("settled")).otherwise(_any_of("open")),
+        "meets": F.col("open") + F.when(is_settled, 0).otherwise(F.col("settled")),
+    }
+    again = lookup(placed, shapes.where("open > 0"), ["cell"]).withColumns(roles)
+    return _components(found.union(written(_join_tiles(chosen, again, threshold))))
+
+
+def _parts(visits: DataFrame, counted: Column | bool = True) -> Column:
+    """The aggregate number of parts for the ``counted`` sets of a cell."""
+    sizes = F.when(F.lit(counted), F.col("n_shingles"))
+    partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.least(F.count(sizes) / LEAST_TILE_SETS, F.lit(isqrt(2 * partitions)))
+    load = F.greatest(F.sum(sizes) / TILE_SHINGLES, F.count(sizes) / TILE_SETS, spread)
+    return F.least(F.ceil(load), F.count(sizes))
+
+
+def _any_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "cell"), parts)
+
+
+def _join_tiles(chosen: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each linked set and tile: its ``links`` there and the smallest id that they lead to.
+
+    Two sets that visit several cells together are compared only in the first of them.
+    """
+    routes = visits.groupBy("doc_id").agg(
+        F.collect_list(F.struct("cell", "part", "meets")).alias("visits")
     )
     members = (
         chosen.select("doc_id", "copies", "shingles")
         .join(routes, "doc_id")
         .select("*", F.inline("visits"))
-        .withColumn("part", F.pmod(F.xxhash64("doc_id", "cell"), "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .selectExpr(
             "cell",
             "least(part, other) AS low",

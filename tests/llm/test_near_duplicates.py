@@ -63,6 +63,24 @@ def test_the_plan_for_large_data_gives_the_same_rows(spark, monkeypatch):
     assert_rows(found.drop("n_rows"), plain_groups(dict(enumerate(texts)), 5, 0.8))
 
 
+def test_components_alone_are_the_same_and_take_fewer_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SETS", 8)
+    join_tiles, visits = near_duplicates._join_tiles, []
+
+    def counting_tiles(chosen, routed, threshold):
+        visits.append(routed.groupBy().sum("meets").first()[0])
+        return join_tiles(chosen, routed, threshold)
+
+    monkeypatch.setattr(near_duplicates, "_join_tiles", counting_tiles)
+    text = prose("hot", 200, vocabulary=5000)
+    strays = [f"{text} {prose(at // 2, 45 + at // 2 % 6)} end{at}" for at in range(24)]
+    texts = [*(edited(text, at, 1) for at in range(400)), *strays]
+    found = similar_groups(documents(spark, texts), count_links=False)
+    expected = plain_groups(dict(enumerate(texts)), 5, 0.8)
+    assert_rows(found.drop("n_rows"), [row[:3] for row in expected])
+    assert len(visits) == 2 and 0 < visits[1] and sum(visits) < len(texts) ** 2 / 8 / 2
+
+
 def test_one_row_of_each_group_stays_with_all_columns(spark):
     text = prose(1, 200)
     rows = [
