@@ -17,6 +17,8 @@ from termwarp.plans.ranking import top_per_group
 from termwarp.plans.staging import Staged, concurrently, spread, stage
 
 TRAIN, TEST = "train", "test"
+# Less input than this is cleaned sooner than another Python task is started.
+CLEANING_BYTES = 96 << 10
 
 
 def in_split(name: str) -> Column:
@@ -48,7 +50,7 @@ def clean_splits(train: DataFrame, test: DataFrame | None, cleaner: Cleaner) ->
     """
 
     def clean(documents: DataFrame) -> Staged:
-        return stage(cleaner.bags(spread(documents)))
+        return stage(cleaner.bags(spread(documents, task_bytes=CLEANING_BYTES)))
 
     given = [train] if test is None else [train, test]
     parts = concurrently(train.sparkSession, *(partial(clean, split) for split in given))

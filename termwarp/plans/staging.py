@@ -100,11 +100,15 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(frame: DataFrame, key: str = "id") -> DataFrame:
-    """Share out an input that may have fewer row groups than cores. Others are not shuffled."""
-    if estimated_bytes(frame) >= cores(frame) * PARTITION_BYTES:
+def spread(frame: DataFrame, key: str = "id", task_bytes: int = 1) -> DataFrame:
+    """Share out an input that may have fewer row groups than cores. Others are not shuffled.
+
+    A task is started for no less than ``task_bytes`` of input.
+    """
+    size = estimated_bytes(frame)
+    if size >= cores(frame) * PARTITION_BYTES:
         return frame
-    return frame.repartition(cores(frame), key)
+    return frame.repartition(min(cores(frame), max(size // task_bytes, 1)), key)
 
 
 def computed_once(value: Column) -> Column:
