@@ -6,33 +6,35 @@ import csv
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from termwarp.plans.staging import computed_once
+from termwarp.sources.csv_records import data_records, ends_in_quotes, scan_position
+
 # Orders the records of all files: by file name, then by place in the file.
 POSITION = "_position"
 
 _RAGGED = "_ragged_record"
 # Standard CSV: quoted fields may hold line breaks and doubled quotes, and backslashes are text.
-_OPTIONS = {"header": True, "escape": '"', "columnPruning": False}
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _RAGGED}
 
 
 def scan_csv(spark: SparkSession, path: str) -> list[DataFrame]:
     """One frame for each kind of file at ``path``, with the columns of its header and POSITION.
 
-    A first pass over the lines finds the headers. Files without quoted line breaks are then read by
-    many tasks, and each of the others by one. A record with more or fewer fields than its header is
+    A first pass over the lines finds the headers. Many tasks then share each file, without a
+    shuffle unless it has quoted line breaks. A record with more or fewer fields than its header is
     an error as soon as POSITION is computed.
     """
-    lines = spark.read.text(path).select("value", _position()).where("trim(value) != ''")
+    lines = spark.read.text(path).select("value", scan_position().alias(POSITION))
     kinds = (
-        lines.groupBy(F.col(POSITION).file.alias("file"))
+        lines.where("trim(value) != ''")
+        .groupBy(F.col(POSITION).file.alias("file"))
         .agg(
             F.min_by("value", POSITION).alias("header"),
-            F.bool_or(~F.col("value").rlike(_WHOLE_RECORD)).alias("multi_line"),
+            F.bool_or(ends_in_quotes(F.col("value"))).alias("multi_line"),
         )
         .groupBy("header", "multi_line")
         .agg(F.collect_list("file").alias("files"))
@@ -43,24 +45,22 @@ def scan_csv(spark: SparkSession, path: str) -> list[DataFrame]:
     return scans
 
 
-def _position() -> Column:
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    ).alias(POSITION)
-
-
 def _scan(spark: SparkSession, header: str, multi_line: bool, files: list[str]) -> DataFrame:
     paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(file)) for file in files]
-    reader = spark.read.options(**_OPTIONS, multiLine=multi_line, columnNameOfCorruptRecord=_RAGGED)
     names = []
     for name in next(csv.reader([header])):
         is_usable = name and name.lower() not in map(str.lower, names)
         names.append(name if is_usable else f"_c{len(names)}")
     schema = StructType([StructField(name, StringType()) for name in (*names, _RAGGED)])
+    if multi_line:
+        fields = computed_once(F.from_csv("text", schema.toDDL(), _OPTIONS)).alias("fields")
+        parsed = data_records(spark, paths).select(fields, F.col("position").alias(POSITION))
+        rows = parsed.select("fields.*", POSITION)
+    else:
+        reader = spark.read.options(**_OPTIONS, header=True, columnPruning=False)
+        rows = reader.csv(paths, schema).select("*", scan_position().alias(POSITION))
     problem = F.format_string(
-        "a record of %s does not have the fields of its header: %s", "_metadata.file_path", _RAGGED
+        "a record of %s does not have the fields of its header: %s", F.col(POSITION).file, _RAGGED
     )
-    checked = F.when(F.col(_RAGGED).isNull(), _position()).otherwise(F.raise_error(problem))
-    return reader.csv(paths, schema).select("*", checked.alias(POSITION)).drop(_RAGGED)
+    checked = F.when(F.col(_RAGGED).isNull(), F.col(POSITION)).otherwise(F.raise_error(problem))
+    return rows.withColumn(POSITION, checked).drop(_RAGGED)

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 
 import pytest
 
@@ -162,6 +163,31 @@ def test_a_file_without_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path
     assert_rows(read, [(at, *row[1:]) for at, row in enumerate(rows)])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Made-up reviews that look like records, stray quotes, and fields that span several splits.
+    rng, marks = random.Random(0), ["\n", "\r\n", "\r", '"', ",", " ", "é", "\n7,plot,1\n", "\\"]
+    texts = ["".join(rng.choices(marks, k=rng.randint(1, 12))) for _ in range(600)]
+    texts[200], texts[400] = "many lines\n" * 700, "one line " * 700 + "\nreview,sentiment"
+    fields = ['"{}"'.format(one.replace('"', '""')) for one in texts]
+    texts[::7] = fields[::7] = [f'a {at}" screen' for at in range(0, 600, 7)]
+    records = ["", "review,sentiment", *(f"{one},{at % 2}" for at, one in enumerate(fields))]
+    records.insert(300, "")
+    (tmp_path / "train.csv").write_bytes(line_end.join(records).encode())
+    assert [scan.rdd.getNumPartitions() for scan in scan_csv(session, str(tmp_path))] == [8]
+    read = read_corpus(session, str(tmp_path), REVIEWS, labelled=True)
+    assert_rows(read, [(at, one, at % 2) for at, one in enumerate(texts)])
+
+
+def test_a_quote_that_is_never_closed_is_refused(spark, tmp_path):
+    (tmp_path / "test.csv").write_text('id,review\n1,"cut off\n2,swallowed\n')
+    with pytest.raises(ValueError, match="test.csv ends inside a quoted field"):
+        read_corpus(spark, str(tmp_path), REVIEWS)
+
+
 def test_loaded_deliveries_feed_the_classifier(command, tmp_path):
     delivered = [
         (2, "reviews", "id,review,sentiment\n5,great film,0\n5,dull plot,0.0\n5,so dull,\n"),
