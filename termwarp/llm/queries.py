@@ -14,6 +14,7 @@ from termwarp.llm import (
     packing,
     pivot_search,
     quality,
+    url_examples,
     url_filter,
     warc,
 )
@@ -56,10 +57,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page allowed or blocked, by a rule or by a model of the pages that rules decide."""
-    pages = read_table(spark, data_dir, "pages")
-    model = url_filter.UrlModel.fit(url_filter.label_by_rules(pages, URL_RULES))
-    return url_filter.judge_urls(pages, URL_RULES, model)
+    """Every page allowed or blocked, by a rule or else by a model of the labelled starter urls."""
+    model = url_filter.UrlModel.fit(url_examples.labelled_urls(spark))
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, model)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from termwarp.llm import queries, sql
+from termwarp.llm import queries, sql, url_filter
 from termwarp.llm.frames import written
 from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, prose, table, words_of
 from tests.llm.test_language_model import PlainModel
@@ -140,9 +140,20 @@ def test_url_verdicts(result, column):
     urls, rows = column("pages", "url"), result(queries.url_verdicts)
     assert sorted(row.page_id for row in rows) == sorted(urls)
     assert all(f"://{row.host}{row.path}" in urls[row.page_id] for row in rows)
+    assert {row.verdict for row in rows if not row.rule} == {"allow", "block"}
+    blocked = {False: [], True: []}
+    for row in rows:
+        is_spam = bool(re.search(r"\b(casino|bets|pills|adult|spam|ads)\b", row.host))
+        blocked[is_spam].append(row.block_chance > 0.5)
+    assert np.mean(blocked[True]) > 0.99 and np.mean(blocked[False]) < 0.01
+
+
+def test_a_url_model_can_learn_the_verdicts_of_rules(spark, sample):
+    pages = spark.read.parquet(f"{sample.path}/pages.parquet")
+    model = url_filter.UrlModel.fit(url_filter.label_by_rules(pages, queries.URL_RULES))
+    rows = url_filter.judge_urls(pages, queries.URL_RULES, model).collect()
     ruled = [(row.block_chance > 0.5) == (row.verdict == "block") for row in rows if row.rule]
     assert np.mean(ruled) > 0.95
-    assert {row.verdict for row in rows if not row.rule} == {"allow", "block"}
 
 
 def test_similar_documents(result, column):
