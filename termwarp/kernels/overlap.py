@@ -62,7 +62,7 @@ class Overlaps:
         self.examples.flat[self._cells] = np.arange(count)
         sizes, is_used = self._sizes.astype(np.float32)[self.examples], self.examples >= 0
         self._smallest = sizes.min(axis=0, where=is_used, initial=np.inf)
-        self._largest = sizes.max(axis=0, where=is_used, initial=0)
+        self._largest = sizes.max(axis=0, where=is_used, initial=1)
 
     def _index(self, terms: np.ndarray, cells: np.ndarray, vocabulary: int) -> None:
         holders = np.bincount(terms, minlength=vocabulary)
@@ -81,9 +81,9 @@ class Overlaps:
         by_term = cells[is_listed][np.argsort(terms[is_listed])]
         self._postings = Ragged(by_term, offsets(listed)[:-1], listed)
 
-    def strips(self) -> Iterator[tuple[slice, np.ndarray]]:
-        """A few queries at a time, with one row of counts each, ordered like ``examples.flat``."""
-        height = max(1, STRIP_CELLS // self.examples.size)
+    def strips(self, multiple: int = 1) -> Iterator[tuple[slice, np.ndarray]]:
+        """A few times ``multiple`` queries, each with counts ordered like ``examples.flat``."""
+        height = multiple * max(1, STRIP_CELLS // (multiple * self.examples.size))
         for start in range(0, len(self._queries), height):
             queries = self._queries.take(slice(start, start + height))
             terms, owners = queries.flat(), queries.owners()

@@ -19,7 +19,7 @@ def propagate_labels(sets: DataFrame, steps: int = 10, k: int = NEIGHBORS) -> Da
     step changes nothing.
     """
     unlabelled = sets.where(F.col("label").isNull()).select("id", "codes")
-    links = neighbor_rows(related_sets(unlabelled, sets, k))
+    links = neighbor_rows(related_sets(sets, k, unlabelled))
     links = checkpoint(links.select("id", "neighbor_id", "neighbor_label"))
     state = _count_votes(links.withColumnRenamed("neighbor_label", "vote"))
     for _ in range(steps - 1):

@@ -25,13 +25,14 @@ from pyspark.sql.types import StructType
 
 from termwarp.functions.voting import majority, tally
 from termwarp.kernels.candidates import nearest_candidates
+from termwarp.kernels.mutual import mutual_nearest
 from termwarp.kernels.overlap import Matches, Overlaps, possible_neighbors
 from termwarp.kernels.ragged import Ragged
 from termwarp.operators.size_zones import SizeZones
-from termwarp.plans.copies import Copies, first_copies
+from termwarp.plans.copies import Copies, digest_of, first_copies
 from termwarp.plans.joins import broadcast_if_small, fits_broadcast, measure
 from termwarp.plans.staging import Staged, checkpoint, concurrently, rereadable, stage
-from termwarp.plans.tiling import Scan, Side, Tiles, tile_all, tile_buckets
+from termwarp.plans.tiling import Scan, Side, Tiles, tile_all, tile_buckets, tile_triangle
 
 NEIGHBORS = 15
 SETS_PER_BLOCK = 32_768
@@ -97,6 +98,19 @@ class NeighborSearch:
             results = results.unionByName(self._nearest_of_all(rest), allowMissingColumns=True)
         return self._answer(copies, results).fillna({"used_lsh": False})
 
+    def mutual(self) -> DataFrame:
+        """For every example, the k nearest that share a code with it, itself included.
+
+        Each pair of blocks is compared once and answers both of them.
+        """
+        if self._within:
+            raise ValueError("mutual search takes no 'within'")
+        copies, examples = self._group_with_examples(self._all_examples.drop("label"))
+        sets = examples.select("id", "label", "codes", digest_of(self._values).alias("digest"))
+        tiles = tile_triangle(Side(sets, ["id"]), self._examples.rows, SETS_PER_BLOCK)
+        matches = tiles.apply(partial(_mutual_matches, k=self.k), self.match_schema)
+        return self._answer(copies, merge_matches(matches, ["digest"], self.k))
+
     def group(self, queries: DataFrame) -> Copies:
         """Group equal queries."""
         return Copies.of(_mark_empty(queries), self._values)
@@ -203,6 +217,19 @@ def _tile_matches(queries: pa.Table, examples: pa.Table, k: int) -> Iterator[dic
     yield match_columns(queries, examples, found)
 
 
+def _mutual_matches(left: pa.Table, right: pa.Table, k: int) -> Iterator[dict]:
+    left, right = left.sort_by("id"), right.sort_by("id")
+    sets = Ragged.of(left["codes"]), Ragged.of(right["codes"])
+    if left["id"].equals(right["id"]):
+        overlaps = Overlaps(*sets, k)
+        found = [overlaps.nearest(*strip, pad=False) for strip in overlaps.strips()]
+        yield match_columns(left, right, found)
+    else:
+        forward, backward = mutual_nearest(*sets, k)
+        yield match_columns(left, right, [forward])
+        yield match_columns(right, left, [backward])
+
+
 def _block_candidates(queries: pa.Table, examples: pa.Table, k: int) -> Iterator[dict]:
     examples = possible_neighbors(examples, k)
     yield match_columns(queries, examples, [nearest_candidates(queries, examples, k)])
@@ -227,10 +254,13 @@ def merge_matches(matches: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     return best.groupBy(*keys).agg(neighbors.alias("neighbors"))
 
 
-def related_sets(queries: DataFrame, sets: DataFrame, k: int = NEIGHBORS) -> DataFrame:
-    """For queries drawn from ``sets``: the k nearest other sets that share a term with them."""
+def related_sets(
+    sets: DataFrame, k: int = NEIGHBORS, queries: DataFrame | None = None
+) -> DataFrame:
+    """For all ``sets``, or the ``queries`` among them: the k nearest others that share a term."""
     has_terms = F.size("codes") > 0
-    found = NeighborSearch(sets.where(has_terms), k + 1).exact(queries.where(has_terms))
+    search = NeighborSearch(sets.where(has_terms), k + 1)
+    found = search.mutual() if queries is None else search.exact(queries.where(has_terms))
     others = F.filter("neighbors", lambda other: (other.id != F.col("id")) & (other.distance < 1))
     return found.withColumn("neighbors", F.slice(others, 1, k))
 

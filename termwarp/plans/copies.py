@@ -31,7 +31,7 @@ class Copies:
     @classmethod
     def of(cls, rows: DataFrame, values: Sequence[str], **facts: Column) -> Copies:
         """Group ``rows`` by the columns ``values``; ``facts`` are measured on the groups."""
-        members = rows.withColumn("digest", _digest(values))
+        members = rows.withColumn("digest", digest_of(values))
         distinct = members.groupBy("digest", *values).agg(
             F.min("id").alias("id"), F.count("*").alias("copies")
         )
@@ -57,11 +57,11 @@ def first_copies(rows: DataFrame, values: Sequence[str], limit: int) -> DataFram
 
     A search for ``limit`` neighbours that breaks ties by id can never return the others.
     """
-    digested = rows.withColumn("digest", _digest(values))
+    digested = rows.withColumn("digest", digest_of(values))
     return top_per_group(digested, ["digest"], ["id"], limit).drop("digest", "rank")
 
 
-def _digest(values: Sequence[str]) -> Column:
+def digest_of(values: Sequence[str]) -> Column:
     """Two independent 64-bit hashes as 16 bytes: a short stand-in for a long key, never null."""
     halves = (f"lpad(hex(xxhash64({seed}, {', '.join(values)})), 16, '0')" for seed in (1, 2))
     return F.expr(f"coalesce(unhex({' || '.join(halves)}), X'')")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
-from math import ceil, sqrt
+from math import ceil, comb, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -120,6 +120,31 @@ def tile_all(left: Side, right: Side, left_rows: int, right_rows: int, block: in
     )
 
 
+def tile_triangle(side: Side, rows: int, block: int) -> Tiles:
+    """Tiles in which any two blocks of one table meet once, and each block meets itself."""
+    slots, fewest = cores(side.frame), max(1, ceil(rows / block))
+
+    def duration(blocks: int) -> float:
+        size = rows / blocks
+        return ceil(comb(blocks + 1, 2) / slots) * size * (size + 2 * LEFT_ROW_COST)
+
+    blocks = min(range(fewest, fewest + min(slots, 256)), key=duration)
+    bundles = min(comb(blocks + 1, 2), 2**31 - 1)
+    own = F.pmod(F.xxhash64(*side.identity), F.lit(blocks))
+    frame = _ready_to_copy(side, rows, rows * blocks / 2, block).frame.withColumn("_own", own)
+
+    def place(partners: str) -> DataFrame:
+        low, high = "least(_own, _other)", "greatest(_own, _other)"
+        number = f"{high} * ({high} + 1) div 2 + {low}"
+        return frame.selectExpr("*", f"explode({partners}) AS _other").selectExpr(
+            "* EXCEPT (_own, _other)",
+            f"{number} AS {TILE}",
+            f"int(({number}) % {bundles}) AS {BUNDLE}",
+        )
+
+    return Tiles(place(f"sequence(_own, {blocks - 1})"), place("sequence(0, _own)"), bundles)
+
+
 def tile_buckets(
     left: Side, right: Side, keys: Sequence[str], block: int, keep_unmatched: bool = False
 ) -> Tiles:

@@ -2,13 +2,17 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from termwarp.kernels import mutual, overlap
+from termwarp.kernels.ragged import Ragged
 from termwarp.operators import neighbors
 from termwarp.operators.features import TEST
 from termwarp.operators.neighbor_lists import neighbor_lists, update_lists
 from termwarp.operators.neighbors import NeighborSearch, bucket_entries
+from termwarp.plans.tiling import TILE
 from termwarp.queries.inputs import Tables
 from tests.plain import sets
 from tests.support import plan_of
@@ -51,6 +55,45 @@ def test_size_zones_spare_most_pairs(spark, families, monkeypatch):
     assert 0 < sum(pairs) < 0.3 * len(families) * len({codes for *_, codes in families})
 
 
+def sharing(queries, examples, k):
+    found = brute_force(queries, examples, k)
+    return {i: [match for match in matches if match[0] < 1] for i, matches in found.items()}
+
+
+def test_a_search_of_a_table_in_itself_compares_each_pair_once(spark, families, monkeypatch):
+    monkeypatch.setattr(neighbors, "SETS_PER_BLOCK", 40)
+    tile_triangle, pairs = neighbors.tile_triangle, []
+
+    def counting_tiles(*given):
+        tiles = tile_triangle(*given)
+        pairs.append(tiles.left.select(TILE).join(tiles.right, TILE).count())
+        return tiles
+
+    monkeypatch.setattr(neighbors, "tile_triangle", counting_tiles)
+    found = NeighborSearch(frame_of(spark, families), 8).mutual()
+    assert dict(found.collect()) == sharing(families, families, 8)
+    assert 0.5 < sum(pairs) / len(families) ** 2 < 0.6
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_one_count_of_a_tile_answers_both_sides(seed, monkeypatch):
+    rng = random.Random(seed)
+    for module in (mutual, overlap):
+        monkeypatch.setattr(module, "STRIP_CELLS", rng.choice([50, 5000, 1 << 22]))
+    monkeypatch.setattr(mutual, "HELD_GROUPS", rng.choice([1, 3, 32]))
+    k, terms = rng.choice([1, 2, 16]), rng.choice([3, 40, 700])
+
+    def block():
+        sizes = [rng.randint(1, rng.choice([2, terms])) for _ in range(rng.choice([1, 9, 203]))]
+        return [(at, None, set(rng.sample(range(terms), size))) for at, size in enumerate(sizes)]
+
+    sides = block(), block()
+    lists = (Ragged.of(pa.array([sorted(codes) for *_, codes in side])) for side in sides)
+    for found, (own, other) in zip(mutual.mutual_nearest(*lists, k), (sides, sides[::-1])):
+        expected = sharing(own, other, k).items()
+        assert sorted(zip(*found)) == sorted((i, j, d) for i, near in expected for d, j, _ in near)
+
+
 def test_a_small_probe_reads_only_its_buckets_of_a_stored_index(
     spark, families, tmp_path, monkeypatch
 ):
