@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termwarp.llm.kernels.words import slices
 from termwarp.plans.staging import cores, scratch_path
 
 # An input with less than this per core may be one row group, which only one task can read.
@@ -31,6 +32,21 @@ def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     return shared_out(docs.select(*others, F.coalesce("text", F.lit("")).alias("text")))
 
 
+def text_measure(compute: Callable[[pa.RecordBatch], np.ndarray], **others: Column) -> Column:
+    """The number that ``compute`` gives each row, from bounded slices of ``text`` and ``others``.
+
+    Null texts are empty. The rows' remaining columns stay in the JVM.
+    """
+    names = ["text", *others]
+
+    @F.arrow_udf("double")
+    def measured(*columns: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch(list(columns), names)])
+        return pa.array(np.concatenate([np.zeros(0), *map(compute, parts)]))
+
+    return measured(F.coalesce("text", F.lit("")), *others.values())
+
+
 def shared_out(frame: DataFrame) -> DataFrame:
     """A frame with a partition for every core if the table that it scans is small."""
     scan = frame._jdf.queryExecution().optimizedPlan().collectLeaves().head()
@@ -45,8 +61,8 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def uniform(purpose: str, seed: int) -> Column:
     """A number strictly between 0 and 1 that is fixed by ``doc_id``, so a retry draws the same."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(purpose), F.lit(seed), "doc_id"), 12)
-    return (bits + 0.5) / float(1 << 52)
+    hashed = F.xxhash64(F.lit(purpose), F.lit(seed), F.col("doc_id").cast("bigint"))
+    return (F.shiftrightunsigned(hashed, 12) + 0.5) / float(1 << 52)
 
 
 @contextmanager

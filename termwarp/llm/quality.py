@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwarp.llm.frames import counted, identified, texts, uniform, written
+from termwarp.functions.common import record
+from termwarp.llm.frames import counted, identified, text_measure, texts, uniform, written
 from termwarp.llm.kernels.words import WORDS_AND_MARKS, bucket, mix, row_sums, slices, tokens
 from termwarp.plans.joins import broadcast_if_small, measure
 from termwarp.plans.ranking import with_position
@@ -54,18 +55,23 @@ class ImportanceModel:
         draws = prior * buckets
         return cls(np.log((in_target / raw_chances + draws) / (in_target.sum() + draws)))
 
-    def weigh(self, docs: DataFrame) -> DataFrame:
-        """The ``doc_id`` and ``log_weight`` of every row. A text without tokens has 0."""
+    def log_weight(self) -> Column:
+        """The log weight of a row's ``text``, which is 0 without tokens.
+
+        To the last digit, it does not depend on the rows around it.
+        """
 
-        def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
-                features, lengths = _features(batch["text"], len(self.log_ratios))
-                sums = row_sums(self.log_ratios[features].sum(axis=0), lengths)
-                passages = np.maximum(lengths / self.passage_tokens, 1)
-                yield pa.record_batch({"doc_id": batch["doc_id"], "log_weight": sums / passages})
+        def weights(batch: pa.RecordBatch) -> np.ndarray:
+            features, lengths = _features(batch["text"], len(self.log_ratios))
+            sums = row_sums(self.log_ratios[features].sum(axis=0), lengths)
+            return sums / np.maximum(lengths / self.passage_tokens, 1)
 
+        return text_measure(weights)
+
+    def weigh(self, docs: DataFrame) -> DataFrame:
+        """The ``doc_id`` and ``log_weight`` of every row."""
         rows = texts(docs, F.col("doc_id").cast("bigint"))
-        return rows.mapInArrow(weights, "doc_id bigint, log_weight double")
+        return rows.select("doc_id", self.log_weight().alias("log_weight"))
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -73,7 +79,7 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
     The noise is a hash of ``doc_id`` and the seed, and equal keys go to the smaller id.
     """
-    key = F.col("log_weight") - F.log(-F.log(uniform("quality", seed)))
+    key = _perturbed(F.col("log_weight"), seed)
     keyed = weights.select("doc_id", "log_weight", key.alias("key"))
     ranked = with_position(keyed, [F.desc("key"), "doc_id"], "rank", save=written)
     return ranked.withColumns({"rank": F.col("rank") + 1, "keep": F.col("rank") < k})
@@ -92,6 +98,29 @@ def resample_by_quality(
     left out, and repeated rows are each counted and ranked. Null labels say nothing, and of
     several for one id the worst holds. Other columns are ignored; an empty table gives no rows.
     """
+    return _resample(docs, labels, k, seed)[1]
+
+
+def keep_quality(
+    docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0
+) -> DataFrame:
+    """The rows that :func:`resample_by_quality` keeps, with all columns.
+
+    Each row is weighed again where it lies and compared with the last one drawn, so the verdicts
+    need no join with the texts. Rows that share an id are judged each by its own text, and exact
+    repeats of the last one drawn stay with it.
+    """
+    model, ranked = _resample(docs, labels, k, seed)
+    last = ranked.where("keep").agg(F.max(_standing(F.col("key")))).first()[0]
+    if last is None:
+        return docs.where(F.lit(False))
+    bound = record(behind=F.lit(last.behind), id=F.lit(last.id).cast("bigint"))
+    return identified(docs).where(_standing(_perturbed(model.log_weight(), seed)) <= bound)
+
+
+def _resample(
+    docs: DataFrame, labels: DataFrame, k: int | None, seed: int
+) -> tuple[ImportanceModel, DataFrame]:
     docs = identified(docs).select("doc_id", "text")
     judged = (
         labels.where("quality IN (0, 1)")
@@ -100,20 +129,18 @@ def resample_by_quality(
     )
     exemplary = measure(judged.where("good AND NOT toxic").select("doc_id"))
     target = docs.join(broadcast_if_small(exemplary), "doc_id", "left_semi")
-    weights = written(ImportanceModel.fit(target, docs).weigh(docs))
-    return gumbel_top_k(weights, _seemingly_good(weights, judged) if k is None else k, seed)
+    model = ImportanceModel.fit(target, docs)
+    weights = written(model.weigh(docs))
+    return model, gumbel_top_k(weights, _seemingly_good(weights, judged) if k is None else k, seed)
 
 
-def keep_quality(
-    docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0
-) -> DataFrame:
-    """The rows that :func:`resample_by_quality` keeps, with all columns.
+def _perturbed(log_weight: Column, seed: int) -> Column:
+    return log_weight - F.log(-F.log(uniform("quality", seed)))
 
-    Rows that share an id stay only if all of them are kept.
-    """
-    rejected = resample_by_quality(docs, labels, k, seed).where("NOT keep").select("doc_id")
-    kept = identified(docs).join(broadcast_if_small(measure(rejected)), "doc_id", "left_anti")
-    return kept.to(docs.schema)
+
+def _standing(key: Column) -> Column:
+    """A struct that sorts rows in the order in which they are drawn."""
+    return record(behind=-key, id=F.col("doc_id").cast("bigint"))
 
 
 def _features(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

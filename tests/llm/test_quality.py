@@ -1,11 +1,13 @@
 """Importance resampling by held-out accuracy on made-up prose and deliberately corrupted text."""
 
 import math
+import re
 
 import pytest
 
 from termwarp.llm.quality import ImportanceModel, gumbel_top_k, keep_quality, resample_by_quality
 from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, documents, prose, table
+from tests.support import plan_of
 
 LABELS = "doc_id bigint, quality int, toxic int"
 CORRUPTIONS = [
@@ -29,6 +31,19 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [at for at in range(700) if at % 7]
 
 
+@pytest.mark.parametrize("k", [0, 1, 77, 1000])
+def test_the_filter_keeps_exactly_the_rows_drawn_without_moving_them(spark, k):
+    rows = [*enumerate([*map(_text, range(150)), *ODD_TEXTS]), (3, _text(7)), (None, _text(1))]
+    docs = table(spark, rows, "doc_id int, text string")
+    labels = table(spark, [(at, int(at % 7 > 0), 0) for at in range(70)], LABELS)
+    drawn = resample_by_quality(docs, labels, k, seed=5).where("keep").collect()
+    kept = keep_quality(docs, labels, k, seed=5)
+    assert len(drawn) == min(k, len(rows) - 1)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(row.doc_id for row in drawn)
+    assert kept.dtypes == docs.dtypes and not re.search("Exchange|Join", plan_of(kept))
+    assert plan_of(kept).count("ArrowEvalPython") <= 1
+
+
 def test_weights_are_the_log_ratio_of_both_models(spark):
     buckets, prior = 1 << 16, 0.001
     target, raw = documents(spark, ["a b"]), documents(spark, ["a b", "c", None, "a " * 2000])
