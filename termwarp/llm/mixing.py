@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwarp.kernels.ragged import to_lists
-from termwarp.llm.frames import counted, identified, texts, uniform, written
+from termwarp.llm.frames import counted, identified, text_measure, texts, uniform, written
 from termwarp.llm.kernels.words import bucket, lowered_words, row_sums, slices
-from termwarp.plans.joins import broadcast_if_small, measure
 
 # The fit ends once every total is this close to its target, or a step gains no more than this.
 TOLERANCE = 1e-3
@@ -99,17 +98,22 @@ class Mixture:
     ``rates`` has ``doc_id``, ``source``, ``n_tokens``, the likeliest ``domain``, all
     ``posteriors``, the ``rate`` and the ``copies`` drawn from it. ``totals`` maps each
     ``("domain", name)`` and ``("source", name)`` to its available, wanted and expected tokens.
+    ``rate`` computes the rate of any row from its ``text`` and ``source``.
     """
 
     rates: DataFrame
     totals: Mapping[tuple[str, str | None], tuple[float, float, float]]
+    rate: Column
+    seed: int
 
     def sample(self, docs: DataFrame) -> DataFrame:
-        """Each row as many times as it has copies; rows that share an id take the largest."""
-        copies = self.rates.groupBy("doc_id").agg(F.max("copies").alias("copies"))
-        rows = docs.select("doc_id", F.struct("*").alias("row"))
-        drawn = rows.join(broadcast_if_small(measure(copies.where("copies > 0"))), "doc_id")
-        return drawn.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        """Each row with an id as many times as it has copies, with all its columns.
+
+        Rates are worked out where the rows lie, without a shuffle. The rows may therefore be others
+        than those of the fit, or a stream. Rows that share an id each go by their own rate.
+        """
+        turns = F.array_repeat(F.lit(True), _copies(self.rate, self.seed).cast("int"))
+        return identified(docs).select(F.struct("*").alias("row"), F.explode(turns)).select("row.*")
 
 
 def fit_mixture(
@@ -152,9 +156,9 @@ def fit_mixture(
         F.element_at(F.lit(list(classifier.domains)), likeliest).alias("domain"),
         "posteriors",
         "rate",
-        F.floor(F.col("rate") + uniform("mixing", seed)).alias("copies"),
+        _copies(F.col("rate"), seed).alias("copies"),
     )
-    return Mixture(fitted, totals)
+    return Mixture(fitted, totals, rates.of_texts(classifier, sources), seed)
 
 
 def tempered_sources(docs: DataFrame, power: float = 0.5, named: int = 256) -> dict:
@@ -190,7 +194,8 @@ class _Rates:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(self.domains + self.sources + 1)
             for batch in batches:
-                posteriors, places, rates, before = self._replay(batch)
+                posteriors, places = self._memberships(batch)
+                rates, before = self._replay(posteriors, places)
                 tokens = batch["n_tokens"].to_numpy()
                 sums[: self.domains] += (tokens * rates) @ posteriors
                 sums[self.domains : -1] += np.bincount(places, tokens * rates, self.sources)
@@ -209,18 +214,31 @@ class _Rates:
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.append_column("rate", pa.array(self._replay(batch)[2]))
+                rates, _ = self._replay(*self._memberships(batch))
+                yield batch.append_column("rate", pa.array(rates))
 
         return members.mapInArrow(add, f"{members.schema.toDDL()}, rate double")
 
-    def _replay(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    def of_texts(self, classifier: DomainClassifier, sources: Sequence[str]) -> Column:
+        """The rate of a row ``text`` and ``source`` that has not been classified."""
+
+        def rates(batch: pa.RecordBatch) -> np.ndarray:
+            posteriors, _ = classifier.posteriors(batch["text"])
+            return self._replay(posteriors, batch["place"].to_numpy())[0]
+
+        return text_measure(rates, place=_place("source", sources))
+
+    def _memberships(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         posteriors = batch["posteriors"].flatten().to_numpy().reshape(-1, self.domains)
-        places = batch["place"].to_numpy()
-        rates = before = np.full(len(batch), float(self.start))
+        return posteriors, batch["place"].to_numpy()
+
+    def _replay(self, posteriors: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rates after the last step and before it."""
+        rates = before = np.full(len(places), float(self.start))
         for step in self.steps:
             moves = posteriors @ step[: self.domains] + step[self.domains + places]
             rates, before = np.clip(rates + moves, 0, self.limit), rates
-        return posteriors, places, rates, before
+        return rates, before
 
 
 def _descend(
@@ -255,6 +273,11 @@ def _descend(
     return rates, expected
 
 
+def _copies(rate: Column, seed: int) -> Column:
+    """A whole number whose expectation is the rate."""
+    return F.floor(rate + uniform("mixing", seed))
+
+
 def _place(column: str, names: Sequence[str]) -> Column:
     """The position of a value among ``names``, or their number if it is not one of them."""
     found = F.array_position(F.lit(list(names)).cast("array<string>"), F.col(column).cast("string"))

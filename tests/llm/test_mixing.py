@@ -1,5 +1,6 @@
 """Fitted rates against the token totals that they lead to."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 from termwarp.llm.mixing import DomainClassifier, Targets, fit_mixture, tempered_sources
 from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, prose, table, words_of
+from tests.support import assert_rows, plan_of, rows_of
 
 LANGUAGES = ["en", "de", "fr"]
 
@@ -63,6 +65,22 @@ def test_expected_totals_meet_the_targets(spark, classifier):
     assert drawn.total() == pytest.approx(sum(row.rate for row in rates), rel=0.05)
 
 
+def test_a_fitted_mixture_samples_new_rows_in_place_and_as_they_arrive(spark, classifier, tmp_path):
+    targets = Targets(dict.fromkeys(LANGUAGES, 1))
+    mixture = fit_mixture(table(spark, list(_rows(700)), DOCUMENTS), classifier, targets)
+    spark.createDataFrame(list(_rows(2100, 7000)), DOCUMENTS).write.parquet(f"{tmp_path}/new")
+    sample = mixture.sample(spark.read.parquet(f"{tmp_path}/new"))
+    assert not re.search("Exchange|Join", plan_of(sample))
+    assert plan_of(sample).count("ArrowEvalPython") == 1
+    posteriors, tokens = classifier.posteriors(sample.toArrow()["text"].combine_chunks())
+    assert tokens @ posteriors / tokens.sum() == pytest.approx([1 / 3] * 3 + [0], abs=0.02)
+
+    arriving = mixture.sample(spark.readStream.schema(DOCUMENTS).parquet(f"{tmp_path}/new"))
+    writer = arriving.writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/mixed", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/mixed"), rows_of(sample))
+
+
 def test_a_target_out_of_reach_is_approached_up_to_the_rate_limit(spark, classifier):
     docs = table(spark, list(_rows(300)), DOCUMENTS)
     rates = fit_mixture(docs, classifier, Targets({"de": 1}, max_rate=1)).rates.collect()
