@@ -2,7 +2,8 @@
 
 By the triangle inequality, a query and a vector are at least as far apart as their distances to any
 pivot differ. With both lengths known, the largest such difference bounds their inner product from
-above. Vectors are scored in the order of their bounds, until the next is below the k-th score.
+above. Vectors are scored in the order of their bounds, until the next is below the k-th score,
+be it this shard's or one that other shards have given.
 """
 
 from __future__ import annotations
@@ -61,7 +62,8 @@ def top_inner_products(
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         table, query_ids = PivotTable(shard), block["id"].to_numpy()
-        found = [table.search(*query, k) for query in zip(query_ids, matrix(block["vector"]))]
+        asked = zip(query_ids, matrix(block["vector"]), block["floor"].to_pylist())
+        found = [table.search(own_id, vector, k, floor) for own_id, vector, floor in asked]
         ids, scores, _ = zip(*found)
         owners = np.repeat(query_ids, list(map(len, ids)))
         return pa.table({"query_id": owners, "vec_id": np.hstack(ids), "score": np.hstack(scores)})
@@ -80,11 +82,17 @@ class PivotTable:
         self._pivots = self._points[pivots].astype(float)
         self._reach = float(self._distances.max())
 
-    def search(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best ids with their scores, and how many vectors had to be scored."""
+    def search(
+        self, own_id: int, query: np.ndarray, k: int, floor: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The best ids with their scores, and how many vectors had to be scored.
+
+        Vectors that cannot reach the score ``floor`` are left out.
+        """
         bounds = self._bounds(query)
-        waiting = np.argsort(-bounds)
-        waiting = waiting[self._ids[waiting] != own_id]
+        hopeful = True if floor is None else bounds >= floor
+        waiting = np.flatnonzero(hopeful & (self._ids != own_id))
+        waiting = waiting[np.argsort(-bounds[waiting])]
         ids = scores = np.zeros(0, np.int64)
         scored = 0
         while len(waiting):

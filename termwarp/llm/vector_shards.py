@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from termwarp.llm.frames import written
 from termwarp.plans.joins import lookup, measure
@@ -17,6 +17,10 @@ from termwarp.plans.ranking import top_per_group
 from termwarp.plans.staging import cores
 
 QUERY_BLOCK = 8192
+# With no more shards than this, a second pass would not halve the rows that they return.
+ONE_PASS_SHARDS = 16
+
+_MEETING = ["width", "shard", "block"]
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
@@ -58,29 +62,51 @@ def search_shards(
     search: Callable[[pa.Table, pa.Table], pa.Table],
     score_type: pa.DataType,
 ) -> DataFrame:
-    """Run ``search`` on every shard and block of queries, and rank each query's ``k`` best."""
+    """Run ``search`` on every shard and block of queries, and rank each query's ``k`` best.
+
+    A query's ``floor`` is a score that ``k`` vectors are known to reach, or null. Of n shards, if
+    they are many, the first √n are searched ahead to find it. All others together then return about
+    as few rows as these, and ``search`` may skip whatever lies below it.
+    """
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
 
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return search(shard, block) if len(shard) and len(block) else schema.empty_table()
+        if not len(shard) or not len(block):
+            return schema.empty_table()
+        found = search(shard, block)
+        floors = block["floor"].take(pc.index_in(found["query_id"], block["id"]))
+        return found.filter(pc.greater_equal(found["score"], floors).fill_null(True))
+
+    def visit(queries: DataFrame, chosen: Column) -> DataFrame:
+        shards = index.where(chosen).withColumn("block", _every("blocks"))
+        blocks = queries.withColumn("block", _part("blocks")).withColumn("shard", _every("shards"))
+        shards, blocks = (
+            _grouped(side.drop("blocks", "shards"), _MEETING, grid.facts["pairs"])
+            for side in (shards, blocks.where(chosen))
+        )
+        return shards.cogroup(blocks).applyInArrow(answer, from_arrow_schema(schema))
+
+    def best(found: DataFrame) -> DataFrame:
+        distinct = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        ranked = top_per_group(distinct, ["query_id"], [F.desc("score"), "vec_id"], k)
+        return ranked.select("query_id", "rank", "vec_id", "score")
 
     queries = queries.withColumn("width", F.size("vector"))
     blocks = queries.groupBy("width").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
     grid = blocks.join(index.groupBy("width").agg(F.expr("max(shard) + 1 AS shards")), "width")
-    grid = measure(grid, groups=F.expr("sum(blocks * shards)"))
+    grid = measure(grid, pairs=F.expr("sum(blocks * shards)"), shards=F.max("shards"))
     index, queries = (
         lookup(side, grid.frame, ["width"], size=grid.facts["bytes"]) for side in (index, queries)
     )
-    index = index.withColumn("block", _every("blocks"))
-    queries = queries.withColumn("block", _part("blocks")).withColumn("shard", _every("shards"))
-    index, queries = (
-        _grouped(side.drop("blocks", "shards"), ["width", "shard", "block"], grid.facts["groups"])
-        for side in (index, queries)
-    )
-    found = index.cogroup(queries).applyInArrow(answer, from_arrow_schema(schema))
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    ranked = top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    unbounded = queries.withColumn("floor", F.lit(None).cast(from_arrow_type(score_type)))
+    if (grid.facts["shards"] or 0) <= ONE_PASS_SHARDS:
+        return best(visit(unbounded, F.lit(True)))
+
+    ahead = F.col("shard") < F.sqrt("shards")
+    leading = written(best(visit(unbounded, ahead)))
+    floors = leading.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+    others = visit(lookup(queries, floors, ["id"], "left"), ~ahead)
+    return best(leading.drop("rank").unionByName(others))
 
 
 def matrix(lists: pa.ChunkedArray) -> np.ndarray:

@@ -43,9 +43,10 @@ def _awkward():
     return usable, usable + usable[:20] + unusable
 
 
-@pytest.mark.parametrize("shard_rows", [8192, 20])
-def test_pivot_search_is_exact_on_awkward_vectors(spark, monkeypatch, shard_rows):
-    monkeypatch.setattr(vector_shards, "QUERY_BLOCK", 3 * shard_rows)
+@pytest.mark.parametrize("shard_rows, one_pass", [(8192, 16), (20, 16), (20, 2), (3, 2)])
+def test_pivot_search_is_exact_on_awkward_vectors(spark, monkeypatch, shard_rows, one_pass):
+    monkeypatch.setattr(vector_shards, "ONE_PASS_SHARDS", one_pass)
+    monkeypatch.setattr(vector_shards, "QUERY_BLOCK", 3 * max(shard_rows, 20))
     usable, rows = _awkward()
     empty = [(950, []), (951, [])]
     vectors = table(spark, [*rows, *empty, (990, [1e30, 0.0])], VECTORS)
@@ -66,7 +67,22 @@ def test_pivots_spare_most_scores_where_vectors_cluster(spark):
     assert scored < 0.2 * len(rows) * len(rows[::90])
 
 
-def test_graph_search_breaks_ties_by_id_and_skips_unusable_rows(spark, monkeypatch):
+def test_a_score_from_other_shards_spares_a_shard_without_close_vectors(spark):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(2020, 6))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = list(enumerate(points[20:].tolist()))
+    index = PivotTable(build_pivot_tables(table(spark, rows, VECTORS)).toArrow())
+    alone = helped = 0
+    for query in np.floor(256 * points[:20]).astype(int):
+        alone += index.search(-1, query, 5)[2]
+        helped += index.search(-1, query, 5, floor=int(0.99 * query @ query))[2]
+    assert helped < alone / 5
+
+
+@pytest.mark.parametrize("one_pass", [16, 2])
+def test_graph_search_breaks_ties_by_id_and_skips_unusable_rows(spark, monkeypatch, one_pass):
+    monkeypatch.setattr(vector_shards, "ONE_PASS_SHARDS", one_pass)
     monkeypatch.setattr(vector_shards, "QUERY_BLOCK", 60)
     usable, rows = _awkward()
     usable = [row for row in usable if any(row[1])]
