@@ -14,7 +14,6 @@ from termwarp.llm import (
     packing,
     pivot_search,
     quality,
-    url_examples,
     url_filter,
     warc,
 )
@@ -56,10 +55,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_checksums(pieces).drop("ids")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page allowed or blocked, by a rule or else by a model of the labelled starter urls."""
-    model = url_filter.UrlModel.fit(url_examples.labelled_urls(spark))
-    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, model)
+def judged_pages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Every page allowed or blocked, by a rule or else by a model of rows ``url``, ``blocked``."""
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.UrlModel.fit(labelled))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

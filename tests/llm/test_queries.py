@@ -32,8 +32,6 @@ COLUMNS = {
     " matches array<struct<license:string,dice:double,passage:string>>",
     queries.packed_pieces: "doc_id bigint, start bigint, length bigint, ids_crc32 bigint,"
     " doc_tokens bigint, sequence_id bigint, offset bigint",
-    queries.url_verdicts: "page_id bigint, host string, path string, rule string, verdict string,"
-    " block_chance double",
     queries.similar_documents: "doc_id bigint, n_shingles bigint, component_id bigint,"
     " n_links bigint",
     queries.mixture_rates: "doc_id bigint, source string, n_tokens bigint, domain string,"
@@ -136,22 +134,12 @@ def test_packed_pieces(result, column):
     _check_pieces(result(queries.packed_pieces), column("documents", "text"))
 
 
-def test_url_verdicts(result, column):
-    urls, rows = column("pages", "url"), result(queries.url_verdicts)
-    assert sorted(row.page_id for row in rows) == sorted(urls)
-    assert all(f"://{row.host}{row.path}" in urls[row.page_id] for row in rows)
-    assert {row.verdict for row in rows if not row.rule} == {"allow", "block"}
-    blocked = {False: [], True: []}
-    for row in rows:
-        is_spam = bool(re.search(r"\b(casino|bets|pills|adult|spam|ads)\b", row.host))
-        blocked[is_spam].append(row.block_chance > 0.5)
-    assert np.mean(blocked[True]) > 0.99 and np.mean(blocked[False]) < 0.01
-
-
 def test_a_url_model_can_learn_the_verdicts_of_rules(spark, sample):
     pages = spark.read.parquet(f"{sample.path}/pages.parquet")
-    model = url_filter.UrlModel.fit(url_filter.label_by_rules(pages, queries.URL_RULES))
-    rows = url_filter.judge_urls(pages, queries.URL_RULES, model).collect()
+    labelled = url_filter.label_by_rules(pages, queries.URL_RULES)
+    rows = queries.judged_pages(pages, labelled).collect()
+    assert len(rows) == pages.count()
+    assert queries.judged_pages(pages.limit(0), labelled.limit(0)).collect() == []
     ruled = [(row.block_chance > 0.5) == (row.verdict == "block") for row in rows if row.rule]
     assert np.mean(ruled) > 0.95
 
