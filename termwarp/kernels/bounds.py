@@ -43,11 +43,24 @@ def outline_gaps(a: Outlines, b: Outlines) -> np.ndarray:
     return sum(np.abs(getattr(a, mark)[:, None] - getattr(b, mark)) for mark in marks)
 
 
-def _excursions(series: Ragged, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Every point is matched, and so costs at least its distance to the range (Yi et al., 1998)."""
-    values = series.flat()
-    inside = np.clip(values, np.repeat(low, series.lengths), np.repeat(high, series.lengths))
-    return np.add.reduceat(np.abs(values - inside), offsets(series.lengths)[:-1])
+def _landmark_gaps(a: Outlines, b: Outlines, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Ends are matched with ends, and extremes with nothing more extreme (Kim et al., 2001)."""
+    has_two_ends = a.series.lengths[i] + b.series.lengths[j] > 2
+    ends = abs(a.first[i] - b.first[j]) + np.where(has_two_ends, abs(a.last[i] - b.last[j]), 0)
+    return np.maximum.reduce([ends, abs(a.low[i] - b.low[j]), abs(a.high[i] - b.high[j])])
+
+
+def _excursions(a: Outlines, b: Outlines, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Every point is matched, and so costs at least its distance to the range (Yi et al., 1998).
+
+    The partners of the first and the last point are known, and so are their costs.
+    """
+    series = a.series.take(i)
+    values, starts = series.flat(), offsets(series.lengths)
+    low, high = (np.repeat(extreme[j], series.lengths) for extreme in (b.low, b.high))
+    nearest = np.clip(values, low, high)
+    nearest[starts[:-1]], nearest[starts[1:] - 1] = b.first[j], b.last[j]
+    return np.add.reduceat(np.abs(values - nearest), starts[:-1])
 
 
 def widened(limits: np.ndarray | float) -> np.ndarray | float:
@@ -58,14 +71,18 @@ def widened(limits: np.ndarray | float) -> np.ndarray | float:
 def pairs_within(
     a: Outlines, b: Outlines, rows: np.ndarray, columns: np.ndarray, limits: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, column, distance) of the given pairs that lie within their row's limit."""
+    """(row, column, distance) of the given pairs that lie within their row's limit.
+
+    Each bound is computed only for the pairs that the cheaper ones have left.
+    """
+    limits = widened(limits)
+    is_near = _landmark_gaps(a, b, rows, columns) <= limits[rows]
+    rows, columns = rows[is_near], columns[is_near]
     points = a.series.lengths[rows].sum() + b.series.lengths[columns].sum()
-    limits, is_possible = widened(limits), np.zeros(len(rows), bool)
+    is_possible = np.zeros(len(rows), bool)
     for step in np.array_split(np.arange(len(rows)), points // POINTS_PER_STEP + 1):
-        i, j = rows[step], columns[step]
-        there = _excursions(a.series.take(i), b.low[j], b.high[j])
-        back = _excursions(b.series.take(j), a.low[i], a.high[i])
-        is_possible[step] = np.maximum(there, back) <= limits[i]
+        step = step[_excursions(a, b, rows[step], columns[step]) <= limits[rows[step]]]
+        is_possible[step] = _excursions(b, a, columns[step], rows[step]) <= limits[rows[step]]
     rows, columns = rows[is_possible], columns[is_possible]
     distances = warp_distances(a.series.take(rows), b.series.take(columns), limits=limits[rows])
     is_within = distances <= limits[rows]
