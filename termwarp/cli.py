@@ -50,6 +50,7 @@ JOBS = (
     upkeep.merge_edits,
     upkeep.count_news_terms,
     upkeep.refresh_news_vocabulary,
+    upkeep.compact_model,
     upkeep.backfill_news_predictions,
     refreshing.save_news_predictions,
     refreshing.refresh_news_predictions,

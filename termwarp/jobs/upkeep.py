@@ -90,6 +90,14 @@ def monthly_predictions(spark: SparkSession, output_path: str) -> PartedTable:
     return PartedTable(spark, output_path, "id bigint, predicted int", "month")
 
 
+def compact_model(spark: SparkSession, model_folder: str) -> None:
+    """Merge the batches of a saved neighbour model or LSH index, to keep its searches fast.
+
+    Predictions stay the same, and a stream can go on extending the index afterwards.
+    """
+    NeighborModel(spark, model_folder).compact()
+
+
 def backfill_news_predictions(
     spark: SparkSession,
     model_folder: str,

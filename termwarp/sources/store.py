@@ -86,10 +86,33 @@ class PartedTable:
 
     def read(self, names: Collection[str] | None = None, with_part: bool = False) -> DataFrame:
         """The rows of the named parts, or of all finished ones."""
-        if names is None:
-            folders = list(self.parts().values())
-        else:
+        if names is not None:
             folders = [published(self.spark, self._part_path(name)) for name in names]
+            return self._scan(folders, with_part)
+        return self._scan(list(self.parts().values()), True) if with_part else self._whole()[1]
+
+    def compact(self, order: Sequence[str] = ()) -> None:
+        """Copy the finished parts into one table, which readers of all rows then use instead.
+
+        The parts stay as they are, and more may be added meanwhile.
+        """
+        names, rows = self._whole()
+        rows = rows.orderBy(*order) if order else rows.hint("rebalance")
+        path = f"{self.path}/compacted/{len(names):012d}"
+        publish(self.spark, path, rows.write.parquet, {"parts": names})
+
+    def _whole(self) -> tuple[list[str], DataFrame]:
+        """The names and rows of all parts, read from the latest compacted copy where possible."""
+        markers = glob(self.spark, f"{self.path}/compacted/*/run=*/{MARKER}")
+        copied = set(read_json(self.spark, markers[-1])["parts"]) if markers else set()
+        parts = self.parts()
+        rows = self._scan([folder for name, folder in parts.items() if name not in copied])
+        if markers:
+            copy = markers[-1].removesuffix(f"/{MARKER}")
+            rows = self.spark.read.schema(self.schema).parquet(copy).union(rows)
+        return sorted(parts), rows
+
+    def _scan(self, folders: Sequence[str], with_part: bool = False) -> DataFrame:
         schema = StructType.fromDDL(f"{self.schema}, {self.part_column} string")
         if folders:
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)

@@ -144,6 +144,37 @@ def test_index_and_sentiment_streams(spark, run, awkward, deliver, with_stops, t
     assert_rows(classification.lsh_coverage(spark, output).read(), [(len(rows), served)])
 
 
+def test_a_compacted_index_predicts_the_same(spark, awkward, deliver, tmp_path, output):
+    train = table_path(awkward.path, "reviews_train")
+    model = build_review_index(spark, train, str(tmp_path / "index"), empty=True)
+    classification.extend_review_index(spark, deliver("reviews_train", 3), model).awaitTermination()
+    upkeep.compact_model(spark, model)
+    assert len(NeighborModel(spark, model).examples().inputFiles()) == 1
+
+    reviews = Feed(table_path(awkward.path, "reviews_test"))
+    classification.classify_sentiment_stream(spark, reviews, model, output).awaitTermination()
+    predictions = classification.sentiment_predictions(spark, output).read()
+    assert_rows(predictions, expected.classified_reviews(awkward))
+
+
+def test_compacting_loses_and_repeats_no_part(spark, stop_at, output):
+    table = store.PartedTable(spark, output, "id bigint")
+    table.compact()
+    for batch in range(11):
+        table.add(batch, spark.range(batch, batch + 1, numPartitions=1))
+        if batch in (1, 9):
+            stop_at(1)
+            with pytest.raises(Stop):
+                table.compact()
+            assert table.read().count() == batch + 1
+            table.compact()
+            table.compact()
+    table.add(0, spark.range(100))
+    assert_rows(table.read(), [(batch,) for batch in range(11)])
+    assert len(table.read().inputFiles()) == 2
+    assert_rows(table.read(with_part=True), [(batch, str(batch)) for batch in range(11)])
+
+
 def test_weekly_words_stream(spark, awkward, deliver, with_stops, stop_words, output):
     feed = deliver("news_train", 3)
     with_stops(lambda: counts.count_weekly_words(spark, feed, output, stop_words))
