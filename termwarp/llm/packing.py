@@ -75,11 +75,9 @@ def pack_documents(
     ranked = with_position(pieces.select(*order), order, "rank", save=written)
 
     plan = plan_slots(dict(ranked.groupBy("length").count().collect()), capacity, max_padding)
-    first_ranks = offsets(np.array([slots.pieces for slots in plan], np.int64)).tolist()
-    slots = docs.sparkSession.createDataFrame(
-        [(*slots, first) for slots, first in zip(plan, first_ranks)],
-        ", ".join(f"{name} bigint" for name in (*Slots._fields, "first_rank")),
-    )
+    columns = dict(zip(Slots._fields, np.array(plan, np.int64).reshape(-1, len(Slots._fields)).T))
+    columns["first_rank"] = offsets(columns["pieces"])[:-1]
+    slots = docs.sparkSession.createDataFrame(pa.table(columns))
     addresses = (
         ranked.join(F.broadcast(slots), "length")
         .withColumn("turn", F.col("rank") - F.col("first_rank"))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from termwarp.kernels.ragged import offsets, spans
 from termwarp.llm.kernels.words import bucket, run_starts, span_hashes, text_bytes
 
-CACHE_WORDS = 1 << 22
+CACHE_WORDS = 1 << 21
 CACHE_IDS = 1 << 23
 _CALL_BYTES = 512
 # In UTF-8, these bytes start every white-space character beyond ASCII, among others.
@@ -76,7 +76,7 @@ class WordCachingTokenizer:
 
     @cached_property
     def _cache(self) -> _Cache:
-        return _Cache()
+        return _Cache(np.min_scalar_type(len(self._token_bytes) - 1))
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -93,7 +93,7 @@ class WordCachingTokenizer:
             ids, new_counts = self._encode_new(data, starts[missed[firsts]], sizes[missed[firsts]])
             places[missed] = self._cache.add(new, ids, new_counts)[which]
             counts[missed] = new_counts[which]
-        return self._cache.ids[spans(places, counts)], counts
+        return self._cache.ids[spans(places, counts)].astype(np.uint32), counts
 
     def _encode_new(
         self, data: bytes, starts: np.ndarray, sizes: np.ndarray
@@ -111,9 +111,9 @@ class WordCachingTokenizer:
 class _Cache:
     """Where the ids of a word lie in ``ids``. A word displaces any other that has its slot."""
 
-    def __init__(self):
+    def __init__(self, id_type: np.dtype):
         self._slots = np.zeros(CACHE_WORDS, [("hash", "u8"), ("place", "u4"), ("count", "u4")])
-        self.ids = np.zeros(CACHE_IDS, np.uint32)
+        self.ids = np.zeros(CACHE_IDS, id_type)
         self._used = 0
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
