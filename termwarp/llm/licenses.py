@@ -18,22 +18,30 @@ from termwarp.plans.staging import computed_once
 # The templates travel in the query plan, so their size is checked.
 MAX_TEMPLATE_CHARS = 4 << 20
 
-# What separates paragraphs (a line without letters or digits), lines and sentences.
-_SEPARATORS = r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|[.!?]\s"
-_PREPARED = "array<struct<license: string, bigrams: array<string>, least: bigint, most: bigint>>"
+_WORD, _GAP = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
+# A line break ends a sentence too, so lines, paragraphs and the whole text are runs of sentences.
+_SENTENCE_END = r"\n|[.!?]\s"
+_PREPARED = (
+    "array<struct<license: string, bigrams: array<string>, length: int, least: int, most: bigint>>"
+)
+_TAKEN = "array<struct<license: string, dice: double, first: int, length: int>>"
 _MATCHES = "array<struct<license: string, dice: double, passage: string>>"
 
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """Compare each text, and its paragraphs, lines and sentences, with ``(license, text)`` pairs.
+    """Compare the passages of each text with ``(license, text)`` pairs.
 
-    Both sides are reduced to the distinct bigrams of their lower-case words of letters and digits.
-    A passage is compared only with the templates whose size lets the Dice coefficient reach
-    ``threshold``, and takes the closest that does. Each row gives ``doc_id``, the best ``license``
-    with its ``dice`` (null without one), and ``matches``: the best passage of every licence found,
-    best first. Ties go to the smaller name. Nothing is shuffled.
+    A passage is any run of consecutive sentences or lines, or any run of as many words as the
+    template has. Both sides are reduced to the distinct bigrams of their lower-case words of
+    letters and digits, and match if their Dice coefficient reaches ``threshold``. Related licences
+    match the same words, so matches are taken best first, and one is passed over if a better one
+    overlaps it by more than half as many bigrams as it shares with its template.
+
+    Each row gives ``doc_id``, the best ``license`` with its ``dice`` (null without one), and
+    ``matches``: the best passage of every licence found, from its first word to its last, best
+    first. Ties go to the smaller name. Nothing is shuffled.
 
     Null and empty texts match nothing, and long ones are scanned whole. Every row is scanned on its
     own, also with a null or repeated id. Other columns are ignored; an empty table gives no rows.
@@ -43,23 +51,26 @@ def scan_licenses(
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates hold more than {MAX_TEMPLATE_CHARS} characters")
     bound = Fraction(threshold).limit_denominator(1_000_000)
-    prepared, anchors = _prepare(docs.sparkSession, templates, bound)
+    prepared, anchors, wording = _prepare(docs.sparkSession, templates, bound)
+    text, nothing = F.col("text"), F.array().cast(_MATCHES)
 
-    def may_match(words: Column) -> Column:
-        return F.exists(words, lambda word: word.isin(anchors))
+    def search(pairs: Column) -> Column:
+        def compare(known: Column) -> Column:
+            return let(
+                let(F.array_distinct(known.pair), lambda own: _within_reach(prepared, own)),
+                lambda near: F.when(F.size(near) > 0, _matches(text, pairs, known, near, bound)),
+            )
 
-    def closest(passage: Column) -> Column:
-        def compare(words: Column) -> Column:
-            found = let(_bigrams(words), lambda own: _closest(passage, own, prepared, bound))
-            return F.when(may_match(words), found)
+        known = F.transform(
+            pairs, lambda pair, at: F.when(pair.isin(wording), record(at=at, pair=pair))
+        )
+        return let(F.array_compact(known), compare)
 
-        return let(_words(passage), compare)
+    def scan(words: Column) -> Column:
+        may_match = F.exists(words, lambda word: word.isin(anchors))
+        return F.when(may_match, let(_pairs(words), search))
 
-    text = F.col("text")
-    passages = F.concat(F.array(text), *(F.split(text, separator) for separator in _SEPARATORS))
-    found = F.array_sort(F.array_compact(F.transform(F.array_distinct(passages), closest)))
-    matches = F.when(may_match(_words(text)), _first_per_license(found))
-    matches = computed_once(matches.otherwise(F.array().cast(_MATCHES)))
+    matches = computed_once(F.coalesce(let(_words(text), scan), nothing))
     best = F.get("matches", 0)
     return (
         texts(docs, "doc_id")
@@ -69,19 +80,20 @@ def scan_licenses(
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.transform(F.array_remove(F.split(text, f"{_GAP}+"), ""), lambda word: F.lower(word))
 
 
-def _bigrams(words: Column) -> Column:
+def _pairs(words: Column) -> Column:
+    """The bigram that starts at each word but the last."""
     following = F.slice(words, 2, F.size(words))
     pairs = F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after))
-    return F.array_distinct(F.array_compact(pairs))
+    return F.array_compact(pairs)
 
 
 def _prepare(
     spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: Fraction
-) -> tuple[Column, list[str]]:
-    """The templates with the passage sizes that can match them, and words that any match needs.
+) -> tuple[Column, list[str], list[str]]:
+    """The templates with the sizes that can match them, words that any match needs, all bigrams.
 
     A match shares at least ``least`` bigrams with its template. Leaving out one fewer than that,
     it still holds one of the others, and so the longer word of one of them.
@@ -90,33 +102,154 @@ def _prepare(
     given = F.from_json(F.lit(given), "array<struct<license: string, text: string>>")
     rows = spark.range(1, numPartitions=1).select(F.inline(given))
     ratio = threshold / (2 - threshold)
-    prepared, anchors = [], set()
-    for name, bigrams in rows.select("license", let(_words(F.col("text")), _bigrams)).collect():
-        if not bigrams:
+    prepared, anchors, wording = [], set(), set()
+    for name, pairs in rows.select("license", let(_words(F.col("text")), _pairs)).collect():
+        if not pairs:
             raise ValueError(f"a template of {name} has fewer than two words")
+        bigrams = list(dict.fromkeys(pairs))
         least, most = math.ceil(len(bigrams) * ratio), math.floor(len(bigrams) / ratio)
-        prepared.append({"license": name, "bigrams": bigrams, "least": least, "most": most})
+        sizes = {"length": len(pairs), "least": least, "most": most}
+        prepared.append({"license": name, "bigrams": bigrams, **sizes})
         longer = sorted((max(bigram.split(" "), key=len) for bigram in bigrams), key=len)
         anchors.update(longer[least - 1 :])
-    return F.from_json(F.lit(json.dumps(prepared)), _PREPARED), sorted(anchors)
+        wording.update(bigrams)
+    return F.from_json(F.lit(json.dumps(prepared)), _PREPARED), sorted(anchors), sorted(wording)
+
+
+def _within_reach(templates: Column, bigrams: Column) -> Column:
+    """The templates of which a text with these bigrams holds enough for a match."""
+    return F.filter(
+        F.filter(templates, lambda entry: F.size(bigrams) >= entry.least),
+        lambda entry: F.size(F.array_intersect(entry.bigrams, bigrams)) >= entry.least,
+    )
+
+
+def _matches(
+    text: Column, pairs: Column, known: Column, templates: Column, threshold: Fraction
+) -> Column:
+    """The matches of a text with the bigrams ``pairs``, of which templates have the ``known``."""
+
+    def of_template(template: Column, sentences: Column) -> Column:
+        def passages(hits: Column) -> Column:
+            runs = _sentence_runs(pairs, hits, sentences, template)
+            return F.concat(runs, _word_windows(pairs, hits, template))
+
+        hits = F.filter(known, lambda hit: F.array_contains(template.bigrams, hit.pair)).at
+        scored = F.transform(let(hits, passages), lambda span: _scored(pairs, span, template))
+        return F.filter(scored, lambda match: -match.order >= float(threshold))
+
+    def found(sentences: Column) -> Column:
+        return F.flatten(F.transform(templates, lambda entry: of_template(entry, sentences)))
+
+    def chosen(tokens: Column) -> Column:
+        return _first_per_license(_taken(F.sort_array(let(_sentences(tokens), found))), tokens)
+
+    return let(F.regexp_extract_all(text, F.lit(f"{_WORD}+{_GAP}*"), 0), chosen)
+
+
+def _sentences(tokens: Column) -> Column:
+    """The ``first`` and ``last`` word of each word's sentence. A token is a word and its gap."""
+
+    def closing(token: Column, at: Column) -> Column:
+        return F.when(token.rlike(_SENTENCE_END) | (at == F.size(tokens) - 1), at)
+
+    def of_words(lasts: Column) -> Column:
+        def repeated(last: Column, at: Column) -> Column:
+            first = _after_previous(lasts, at)
+            return F.array_repeat(record(first=first, last=last), last - first + 1)
+
+        return F.flatten(F.transform(lasts, repeated))
+
+    return let(F.array_compact(F.transform(tokens, closing)), of_words)
+
+
+def _after_previous(places: Column, at: Column) -> Column:
+    return F.coalesce(F.get(places, at - 1) + 1, F.lit(0))
 
 
-def _closest(passage: Column, bigrams: Column, templates: Column, threshold: Fraction) -> Column:
-    """A passage's best match or null, as a struct that sorts better matches first."""
+def _sentence_runs(pairs: Column, hits: Column, sentences: Column, template: Column) -> Column:
+    """The runs of sentences that may match a template whose bigrams stand at ``hits``.
+
+    A run is no closer than a shorter one unless a shared bigram starts in its first sentence and a
+    new one ends in its last. The look ahead doubles until it holds too many distinct bigrams.
+    """
+
+    def starting_at(first: Column) -> Column:
+        def doubled(state: Column, _: Column) -> Column:
+            length = F.least(2 * state.length.cast("bigint"), F.size(pairs) - first).cast("int")
+            distinct = F.size(F.array_distinct(F.slice(pairs, first + 1, length)))
+            done = (first + length == F.size(pairs)) | (distinct > template.most)
+            return F.when(state.done, state).otherwise(record(length=length, done=done))
+
+        def runs(ahead: Column) -> Column:
+            shared = F.array_intersect(ahead, template.bigrams)
+            places = F.sort_array(F.transform(shared, lambda pair: F.array_position(ahead, pair)))
+            enough = F.slice(places, template.least, template.length)
+            lasts = F.transform(enough, lambda at: F.get(sentences, first + at.cast("int")).last)
+            return F.transform(
+                F.array_distinct(lasts), lambda last: record(first=first, length=last - first)
+            )
+
+        start = record(length=template.length, done=F.lit(False))
+        reach = F.aggregate(F.sequence(F.lit(0), F.lit(30)), start, doubled).length
+        return let(F.slice(pairs, first + 1, reach), runs)
+
+    firsts = F.array_distinct(F.transform(hits, lambda at: F.get(sentences, at).first))
+    return F.flatten(F.transform(firsts, starting_at))
+
+
+def _word_windows(pairs: Column, hits: Column, template: Column) -> Column:
+    """The windows as long as a template that hold enough ``hits``, listed by their first hit."""
+
+    def led_by(hit: Column, at: Column) -> Column:
+        needed = F.get(hits, at + template.least - 1)
+        low = F.greatest(_after_previous(hits, at), needed - template.length + 1)
+        high = F.least(hit, F.size(pairs) - template.length)
+        return F.when(needed.isNotNull() & (low <= high), F.sequence(low, high))
+
+    firsts = F.flatten(F.array_compact(F.transform(hits, led_by)))
+    return F.transform(firsts, lambda first: record(first=first, length=template.length))
+
+
+def _scored(pairs: Column, span: Column, template: Column) -> Column:
+    """A passage of ``length`` bigrams from ``first``, as a struct that sorts better ones first."""
+
+    def compare(own: Column) -> Column:
+        def match(shared: Column) -> Column:
+            return record(
+                order=-2 * shared / (F.size(own) + F.size(template.bigrams)),
+                license=template.license,
+                minus_shared=-shared,
+                other_length=span.length != template.length,
+                length=span.length,
+                first=span.first,
+            )
+
+        return let(F.size(F.array_intersect(own, template.bigrams)), match)
+
+    return let(F.array_distinct(F.slice(pairs, span.first + 1, span.length)), compare)
+
+
+def _taken(found: Column) -> Column:
+    """The sorted matches without those whose words a better one accounts for."""
+
+    def add(kept: Column, match: Column) -> Column:
+        def covers(better: Column) -> Column:
+            end = F.least(better.first + better.length, match.first + match.length)
+            return 2 * (end - F.greatest(better.first, match.first)) > -match.minus_shared
 
-    def compare(template: Column) -> Column:
-        shared = F.size(F.array_intersect(bigrams, template.bigrams))
-        dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
-        return record(order=-dice, license=template.license, passage=passage)
+        place = {"first": match.first, "length": match.length}
+        entry = record(license=match.license, dice=-match.order, **place)
+        return F.when(F.exists(kept, covers), kept).otherwise(F.array_append(kept, entry))
 
-    sized = F.filter(templates, lambda entry: F.size(bigrams).between(entry.least, entry.most))
-    scored = F.transform(sized, compare)
-    return F.array_min(F.filter(scored, lambda match: -match.order >= float(threshold)))
+    return F.aggregate(found, F.array().cast(_TAKEN), add)
 
 
-def _first_per_license(found: Column) -> Column:
+def _first_per_license(found: Column, tokens: Column) -> Column:
     def add(kept: Column, match: Column) -> Column:
-        entry = record(license=match.license, dice=-match.order, passage=match.passage)
+        leading = F.array_join(F.slice(tokens, match.first + 1, match.length), "")
+        last = F.regexp_extract(F.get(tokens, match.first + match.length), f"{_WORD}+", 0)
+        entry = record(license=match.license, dice=match.dice, passage=F.concat(leading, last))
         known = F.array_contains(kept.license, match.license)
         return F.when(known, kept).otherwise(F.array_append(kept, entry))
 

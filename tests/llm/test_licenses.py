@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 
@@ -11,19 +12,34 @@ from tests.llm.made_up import ODD_TEXTS, documents, edited, prose, table
 from tests.support import assert_rows, plan_of
 
 
-def _bigrams(text):
-    words = re.findall(r"[^\W_]+", text.lower())
-    return set(zip(words, words[1:]))
+def _words(text):
+    return re.findall(r"[^\W_]+", text.lower())
 
 
 def _plain_matches(text, threshold):
-    splits = (re.split(mark, text) for mark in (r"\n[^\w\n]*\n", r"\n", r"\n|[.!?]\s"))
-    templates, best = [(name, _bigrams(wording)) for name, wording in TEMPLATES], {}
-    for own in map(_bigrams, {text}.union(*splits)):
-        order, name = min((-2 * len(own & t) / (len(own) + len(t)), n) for n, t in templates)
-        if -order >= threshold:
-            best[name] = min(order, best.get(name, 0))
-    return [(name, -order) for order, name in sorted(zip(best.values(), best))]
+    pairs, found = list(pairwise(_words(text))), []
+    edges = sorted({0, *accumulate(len(_words(part)) for part in re.split(r"\n|[.!?]\s", text))})
+    for name, wording in TEMPLATES:
+        template, size = set(pairwise(_words(wording))), len(_words(wording)) - 1
+        if template.isdisjoint(pairs):
+            continue
+        runs = [(first, end - first - 1) for first, end in combinations(edges, 2)]
+        for first, length in runs + [(first, size) for first in range(len(pairs) - size + 1)]:
+            own = set(pairs[first : first + length])
+            shared = len(own & template)
+            if (dice := 2 * shared / (len(own) + len(template))) >= threshold:
+                found.append((-dice, name, -shared, length != size, length, first))
+    taken, best = [], {}
+    for order, name, minus_shared, _, length, first in sorted(found):
+        places = set(range(first, first + length))
+        if all(2 * len(places & better) <= -minus_shared for better in taken):
+            taken.append(places)
+            best.setdefault(name, -order)
+    return list(best.items())
+
+
+def _matches(spark, texts):
+    return [row.matches for row in sorted(scan_licenses(documents(spark, texts)).collect())]
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
@@ -51,6 +67,36 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert_rows(scanned.select("doc_id", "license"), [(at, name) for at, _, name in rows])
 
 
+@pytest.mark.parametrize("gap", [" ", "\n\n"])
+def test_every_template_is_found_in_the_middle_of_a_long_text(spark, gap):
+    texts = [
+        gap.join([prose(at, 400), wording.strip(".\n"), prose(at + 1, 400)])
+        for at, (_, wording) in enumerate(TEMPLATES)
+    ]
+    for (name, wording), matches in zip(TEMPLATES, _matches(spark, texts), strict=True):
+        assert [match[:2] for match in matches] == [(name, 1.0)]
+        assert matches[0].passage in wording and _words(matches[0].passage) == _words(wording)
+
+
+def test_a_licence_is_found_across_inserted_paragraphs(spark):
+    # Made up for the test: a licence with a notice and a long repetitive paragraph put into it.
+    *conditions, disclaimer = dict(TEMPLATES)["BSD-2-Clause"].split("\n\n")
+    inserted = ["All rights reserved.", "And so on. " * 300]
+    text = "\n\n".join([prose(0, 400), *conditions, *inserted, disclaimer, prose(1, 400)])
+    (matches,) = _matches(spark, [text])
+    assert [match[0] for match in matches] == ["LicenseRef-All-Rights-Reserved", "BSD-2-Clause"]
+    assert matches[1].dice > 0.95
+
+
+def test_notices_are_found_inside_sentences_but_not_by_their_opening_alone(spark):
+    texts = [
+        "This project is licensed under the MIT License or released under CC0 1.0, as you like.",
+        "This work is licensed under the terms that the two parties agree on.",
+    ]
+    both, neither = _matches(spark, texts)
+    assert [match.license for match in both] == ["CC0-1.0", "MIT"] and not neither
+
+
 def test_a_template_without_bigrams_is_refused(spark):
     with pytest.raises(ValueError, match="fewer than two words"):
         scan_licenses(documents(spark, ["text"]), [("Short", "word")])
