@@ -3,28 +3,39 @@
 A classifier gives each document a posterior over the domains, and its tokens count towards each
 domain in that proportion. Sampling rates are then fitted by projected gradient descent on the
 squared distance between the expected and the wanted token totals. Sources, whose membership is
-certain, can be given targets in the same fit.
+certain, can be given targets in the same fit. There may be any number of them: once their totals
+and gradient terms could outgrow a broadcast, these stay in a table that is joined to the documents.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termwarp.functions.common import total
 from termwarp.kernels.ragged import to_lists
 from termwarp.llm.frames import counted, identified, text_measure, texts, uniform, written
 from termwarp.llm.kernels.words import bucket, lowered_words, row_sums, slices
+from termwarp.plans.joins import fits_broadcast, lookup, measure
+from termwarp.plans.staging import Staged
 
 # The fit ends once every total is this close to its target, or a step gains no more than this.
 TOLERANCE = 1e-3
 MAX_PASSES = 200
 
+_AMOUNTS = "available", "wanted", "expected"
+_SCALE = "greatest(available, wanted, 1)"
+_ERROR = f"(wanted - expected) / {_SCALE}"
+
 _log = logging.getLogger(__name__)
 
 
@@ -75,18 +86,20 @@ class DomainClassifier:
 class Targets:
     """The wanted mixture: ``size`` times the corpus's tokens, shared out by these weights.
 
-    Weights are scaled to sum to 1 over what the corpus has. In ``sources``, the key ``None`` stands
-    for all that are not named, null included; without it those get weight 0. No document is taken
+    Weights are scaled to sum to 1 over what the corpus has. ``sources`` is a mapping, whose key
+    ``None`` stands for all that are not named, null included, or a table ``source``, ``weight`` of
+    any size, in which null is one more source. Sources without a weight get 0. No document is taken
     more than ``max_rate`` times on average.
     """
 
     domains: Mapping[str, float]
-    sources: Mapping[str | None, float] | None = None
+    sources: Mapping[str | None, float] | DataFrame | None = None
     size: float = 1.0
     max_rate: float = 4.0
 
     def __post_init__(self):
-        weights = *self.domains.values(), *(self.sources or {}).values()
+        named = self.sources if isinstance(self.sources, Mapping) else {}
+        weights = *self.domains.values(), *named.values()
         if min(self.size, self.max_rate, *weights) < 0:
             raise ValueError("weights, size and rate must not be negative")
 
@@ -97,23 +110,28 @@ class Mixture:
 
     ``rates`` has ``doc_id``, ``source``, ``n_tokens``, the likeliest ``domain``, all
     ``posteriors``, the ``rate`` and the ``copies`` drawn from it. ``totals`` maps each
-    ``("domain", name)`` and ``("source", name)`` to its available, wanted and expected tokens.
-    ``rate`` computes the rate of any row from its ``text`` and ``source``.
+    ``("domain", name)`` to its available, wanted and expected tokens, and each ``("source", name)``
+    too unless the weights were a table. ``source_totals`` always has ``source``, ``available``,
+    ``wanted`` and ``expected``. ``rated`` turns any rows with ``text`` and ``source`` into the
+    struct ``row`` and its ``rate``.
     """
 
     rates: DataFrame
     totals: Mapping[tuple[str, str | None], tuple[float, float, float]]
-    rate: Column
+    source_totals: DataFrame
+    rated: Callable[[DataFrame], DataFrame]
     seed: int
 
     def sample(self, docs: DataFrame) -> DataFrame:
         """Each row with an id as many times as it has copies, with all its columns.
 
-        Rates are worked out where the rows lie, without a shuffle. The rows may therefore be others
-        than those of the fit, or a stream. Rows that share an id each go by their own rate.
+        Rates are worked out where the rows lie, without a shuffle unless the sources outgrow a
+        broadcast. The rows may be others than those of the fit, or a stream; a source that is new
+        to the fit goes by its domains alone. Rows that share an id each go by their own rate.
         """
-        turns = F.array_repeat(F.lit(True), _copies(self.rate, self.seed).cast("int"))
-        return identified(docs).select(F.struct("*").alias("row"), F.explode(turns)).select("row.*")
+        rated = self.rated(identified(docs)).select("row", "rate", "row.doc_id")
+        turns = F.array_repeat(F.lit(True), _copies(F.col("rate"), self.seed).cast("int"))
+        return rated.select("row", F.explode(turns)).select("row.*")
 
 
 def fit_mixture(
@@ -126,30 +144,19 @@ def fit_mixture(
     likely domains go to the first. Rows without an id are left out, and repeated rows each count
     and get the same rate. Other columns are ignored, and an empty table gives no rows.
     """
-    source_weights = {None: 0.0 if targets.sources else 1.0, **(targets.sources or {})}
-    sources = [name for name in source_weights if name is not None]
-    members = written(_memberships(identified(docs), classifier, sources))
-    domains = len(classifier.domains)
-    rates = _Rates(domains, len(sources) + 1, 1.0, 1.0)
-    available, _ = rates.totals(members)
-
-    weights = [targets.domains.get(name, 0.0) for name in classifier.domains]
-    weights = np.array([*weights, *(source_weights[name] for name in (*sources, None))], float)
-    weights[available < 0.5] = 0
-    shares = np.concatenate([part / (part.sum() or 1) for part in np.split(weights, [domains])])
-    wanted = targets.size * available[:domains].sum() * shares
-
-    rates = replace(rates, start=min(targets.size, targets.max_rate), limit=targets.max_rate)
-    scales = np.maximum(np.maximum(available, wanted), 1)
-    if not targets.sources:
-        scales[domains:] = np.inf
-    rates, expected = _descend(members, rates, rates.start * available, wanted, scales)
-    names = [("domain", name) for name in classifier.domains]
-    names += [("source", name) for name in (*sources, None)]
-    totals = dict(zip(names, zip(available.tolist(), wanted.tolist(), expected.tolist())))
+    members = written(_memberships(identified(docs), classifier, _source_key(targets)))
+    fit = _descend(members, _first_fit(members, classifier.domains, targets))
+    amounts = zip(fit.available.tolist(), fit.wanted.tolist(), fit.expected.tolist())
+    totals = {("domain", name): own for name, own in zip(classifier.domains, amounts)}
+    source = F.when(F.col("key") != "", F.expr("substring(key, 2)")).alias("source")
+    source_totals = fit.source_table(docs.sparkSession).select(source, *_AMOUNTS)
+    if not isinstance(targets.sources, DataFrame):
+        found = {row.source: row[1:] for row in source_totals.collect()}
+        for name in (*(targets.sources or {}), None):
+            totals["source", name] = found.get(name, (0.0, 0.0, 0.0))
 
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-    fitted = rates.attach(members).select(
+    fitted = fit.rates.attach(members).select(
         "doc_id",
         "source",
         "n_tokens",
@@ -158,111 +165,253 @@ def fit_mixture(
         "rate",
         _copies(F.col("rate"), seed).alias("copies"),
     )
-    return Mixture(fitted, totals, rates.of_texts(classifier, sources), seed)
-
+    rated = partial(fit.rates.of_texts, classifier, _source_key(targets))
+    return Mixture(fitted, totals, source_totals, rated, seed)
 
-def tempered_sources(docs: DataFrame, power: float = 0.5, named: int = 256) -> dict:
-    """Source weights in proportion to a ``power`` of their bytes, which holds back large sources.
 
-    The ``named`` largest get a weight each, and all others share the sum of theirs.
-    """
+def tempered_sources(docs: DataFrame, power: float = 0.5) -> DataFrame:
+    """Every ``source`` with a ``power`` of its bytes as ``weight``, which holds back large ones."""
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)))
-    weights = written(docs.groupBy("source").agg((size**power).alias("weight")))
-    largest = weights.dropna(subset="source").orderBy(F.desc("weight"), "source").limit(named)
-    largest = dict(largest.collect())
-    rest = weights.where(_place("source", list(largest)) == len(largest))
-    return {**largest, None: rest.agg(F.sum("weight")).first()[0] or 0.0}
+    return docs.groupBy("source").agg((size**power).alias("weight"))
 
 
 @dataclass(frozen=True)
 class _Rates:
     """The rates after some gradient steps.
 
-    A step moves a document by its memberships times a short vector. Tasks replay the ``steps``, so
-    no pass has to write the rates of all documents.
+    A step moves a document by its posteriors times a short vector, plus a term of its source. Tasks
+    replay the ``steps``, so no pass has to write the rates of all documents. The terms of the
+    sources ``keys`` follow the domains' in each step. Where sources are too many for that, the
+    table ``terms`` lists those of each ``key`` and takes at most ``term_bytes``.
     """
 
     domains: int
-    sources: int
     start: float
     limit: float
     steps: tuple[np.ndarray, ...] = ()
+    keys: tuple[str, ...] = ()
+    terms: DataFrame | None = None
+    term_bytes: int = 0
+
+    def sums(self, members: DataFrame) -> DataFrame:
+        """Partial sums, as ``amount``, of the expected tokens of each source and domain.
 
-    def totals(self, members: DataFrame) -> tuple[np.ndarray, float]:
-        """The expected tokens of all domains and sources, and the last step's squared length."""
+        A source has a ``key`` and a domain a ``place``. The place after the last domain holds the
+        last step's squared length.
+        """
+        replay = self._replay()
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(self.domains + self.sources + 1)
             for batch in batches:
-                posteriors, places = self._memberships(batch)
-                rates, before = self._replay(posteriors, places)
-                tokens = batch["n_tokens"].to_numpy()
-                sums[: self.domains] += (tokens * rates) @ posteriors
-                sums[self.domains : -1] += np.bincount(places, tokens * rates, self.sources)
-                sums[-1] += tokens @ np.square(rates - before)
-            yield pa.record_batch({"place": np.arange(len(sums)), "amount": sums})
-
-        narrow = members.select("n_tokens", "posteriors", "place")
-        sums = narrow.mapInArrow(add_up, "place bigint, amount double").groupBy("place")
-        totals = np.zeros(self.domains + self.sources + 1)
-        for place, amount in sums.sum("amount").collect():
-            totals[place] = amount
-        return totals[:-1], totals[-1]
+                posteriors, tokens = _matrix(batch["posteriors"]), batch["n_tokens"].to_numpy()
+                rates, before = replay(posteriors, batch)
+                keys = batch["key"].dictionary_encode()
+                amounts = np.bincount(keys.indices.to_numpy(), tokens * rates)
+                places = pa.nulls(len(amounts), pa.int64())
+                yield pa.record_batch({"key": keys.dictionary, "place": places, "amount": amounts})
+                amounts = np.append((tokens * rates) @ posteriors, tokens @ (rates - before) ** 2)
+                keys, places = pa.nulls(len(amounts), batch["key"].type), np.arange(len(amounts))
+                yield pa.record_batch({"key": keys, "place": places, "amount": amounts})
+
+        narrow = self._with_terms(members.select("n_tokens", "posteriors", "key"))
+        return narrow.mapInArrow(add_up, "key string, place bigint, amount double")
 
     def attach(self, members: DataFrame) -> DataFrame:
         """Add the column ``rate``."""
+        replay, columns = self._replay(), members.columns
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rates, _ = self._replay(*self._memberships(batch))
-                yield batch.append_column("rate", pa.array(rates))
+                rates, _ = replay(_matrix(batch["posteriors"]), batch)
+                yield batch.select(columns).append_column("rate", pa.array(rates))
 
-        return members.mapInArrow(add, f"{members.schema.toDDL()}, rate double")
+        return self._with_terms(members).mapInArrow(add, f"{members.schema.toDDL()}, rate double")
 
-    def of_texts(self, classifier: DomainClassifier, sources: Sequence[str]) -> Column:
-        """The rate of a row ``text`` and ``source`` that has not been classified."""
+    def of_texts(self, classifier: DomainClassifier, key: Column, docs: DataFrame) -> DataFrame:
+        """Rows that have not been classified, each as the struct ``row`` with its ``rate``."""
+        replay = self._replay()
 
         def rates(batch: pa.RecordBatch) -> np.ndarray:
-            posteriors, _ = classifier.posteriors(batch["text"])
-            return self._replay(posteriors, batch["place"].to_numpy())[0]
-
-        return text_measure(rates, place=_place("source", sources))
+            return replay(classifier.posteriors(batch["text"])[0], batch)[0]
+
+        rows = self._with_terms(docs.select(F.struct("*").alias("row"), key.alias("key")))
+        terms = {"key": F.col("key")} if self.terms is None else {"terms": F.col("terms")}
+        rate = text_measure(rates, **terms).alias("rate")
+        return rows.select("*", "row.text").select("row", rate)
+
+    def _with_terms(self, rows: DataFrame) -> DataFrame:
+        if self.terms is None:
+            return rows
+        if rows.isStreaming and not fits_broadcast(self.term_bytes):
+            # Salting counts the rows of each key first, which a stream does not allow.
+            rows = rows.join(self.terms, "key", "left")
+        else:
+            rows = lookup(rows, self.terms, ["key"], "left", self.term_bytes)
+        zeros = F.array_repeat(F.lit(0.0), len(self.steps))
+        return rows.withColumn("terms", F.coalesce("terms", zeros))
+
+    def _replay(self) -> Callable[[np.ndarray, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
+        """A function for tasks, which gives a batch's rates after the last step and before it."""
+        start, limit, steps = float(self.start), self.limit, self.steps
+        domains, keys = self.domains, pa.array(self.keys, pa.string())
+
+        def replay(posteriors: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            if "terms" in batch.schema.names:
+                terms = _matrix(batch["terms"]).T
+            else:
+                places = pc.index_in(batch["key"], keys).fill_null(len(keys)).to_numpy()
+                terms = (np.append(step[domains:], 0)[places] for step in steps)
+            rates = before = np.full(len(batch), start)
+            for step, term in zip(steps, terms):
+                moves = posteriors @ step[:domains] + term
+                rates, before = np.clip(rates + moves, 0, limit), rates
+            return rates, before
+
+        return replay
 
-    def _memberships(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        posteriors = batch["posteriors"].flatten().to_numpy().reshape(-1, self.domains)
-        return posteriors, batch["place"].to_numpy()
 
-    def _replay(self, posteriors: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rates after the last step and before it."""
-        rates = before = np.full(len(places), float(self.start))
-        for step in self.steps:
-            moves = posteriors @ step[: self.domains] + step[self.domains + places]
-            rates, before = np.clip(rates + moves, 0, self.limit), rates
-        return rates, before
+@dataclass(frozen=True)
+class _Fit:
+    """Rates and the tokens that they lead to, as arrays over the domains and ``rates.keys``.
 
+    Sources that are too many for the arrays are in the table ``sources`` instead, with their
+    ``key``, amounts and ``terms`` so far. Without ``by_source``, only the domains have targets.
+    """
 
-def _descend(
-    members: DataFrame, rates: _Rates, expected: np.ndarray, wanted: np.ndarray, scales: np.ndarray
-) -> tuple[_Rates, np.ndarray]:
+    rates: _Rates
+    available: np.ndarray
+    wanted: np.ndarray
+    expected: np.ndarray
+    sources: Staged | None = None
+    by_source: bool = True
+
+    @property
+    def scales(self) -> np.ndarray:
+        scales = np.maximum(np.maximum(self.available, self.wanted), 1)
+        if not self.by_source:
+            scales[self.rates.domains :] = np.inf
+        return scales
+
+    @property
+    def errors(self) -> np.ndarray:
+        return (self.wanted - self.expected) / self.scales
+
+    @property
+    def worst(self) -> float:
+        return max(np.abs(self.errors).max(), self._of_table("worst"))
+
+    @property
+    def loss(self) -> float:
+        return self.errors @ (self.wanted - self.expected) + self._of_table("loss")
+
+    def step(self, members: DataFrame, length: float) -> tuple[_Fit, float, float]:
+        """The fit one step on, and the squared distances that the rates and totals have moved."""
+        rates = replace(self.rates, steps=(*self.rates.steps, length * self.errors))
+        if self.sources is None:
+            sources, (expected, travelled) = None, _collected_totals(rates, members)
+        else:
+            terms = F.array_append("terms", float(length) * F.expr(_ERROR))
+            table = self.sources.frame.withColumn("terms", terms)
+            size = self.sources.facts["bytes"] + 8 * self.sources.rows
+            rates = replace(rates, terms=table.select("key", "terms"), term_bytes=size)
+            table = table.selectExpr("key", "available", "wanted", "terms", "expected AS before")
+            shift = total(F.expr(f"pow(expected - before, 2) / {_SCALE}"))
+            facts = {"shift": shift, **_error_facts()}
+            sources, sums = _staged_totals(rates, members, table, "expected", **facts)
+            expected, travelled = sums[:-1], sums[-1]
+        reached = replace(self, rates=rates, expected=expected, sources=sources)
+        moved = np.sum((expected - self.expected) ** 2 / self.scales)
+        return reached, travelled, moved + reached._of_table("shift")
+
+    def source_table(self, spark: SparkSession) -> DataFrame:
+        """The ``key`` and the amounts of every source."""
+        if self.sources is not None:
+            return self.sources.frame
+        amounts = {name: getattr(self, name)[self.rates.domains :] for name in _AMOUNTS}
+        keys = pa.array(self.rates.keys, pa.string())
+        return spark.createDataFrame(pa.table({"key": keys, **amounts}))
+
+    def _of_table(self, fact: str) -> float:
+        return 0.0 if self.sources is None else self.sources.facts[fact] or 0.0
+
+
+def _first_fit(members: DataFrame, domains: Sequence[str], targets: Targets) -> _Fit:
+    """The wanted tokens of all domains and sources, and the same rate for every document."""
+    weight = F.when(F.col("available") >= 0.5, F.coalesce("weight", F.lit(0.0))).otherwise(0.0)
+    facts = {"weight": total(weight), "least": F.min("weight")}
+    rates = _Rates(len(domains), 1.0, 1.0)
+    given = _source_weights(members, targets)
+    sources, sums = _staged_totals(rates, members, given, "available", **facts)
+    if (sources.facts["least"] or 0) < 0:
+        raise ValueError("weights must not be negative")
+
+    available, start = sums[:-1], float(min(targets.size, targets.max_rate))
+    budget = float(targets.size * available.sum())
+    weights = np.array([targets.domains.get(name, 0.0) for name in domains], float)
+    weights[available < 0.5] = 0
+    aimed = sources.frame.select(
+        "key",
+        "available",
+        (budget * (weight / (sources.facts["weight"] or 1))).alias("wanted"),
+        (start * F.col("available")).alias("expected"),
+        F.array().cast("array<double>").alias("terms"),
+    )
+    rates = replace(rates, start=start, limit=targets.max_rate)
+    amounts = available, budget * (weights / (weights.sum() or 1)), start * available
+    by_source = isinstance(targets.sources, DataFrame) or bool(targets.sources)
+    if by_source and not fits_broadcast(sources.facts["bytes"] + 8 * MAX_PASSES * sources.rows):
+        return _Fit(rates, *amounts, measure(aimed, **_error_facts()))
+    held = aimed.drop("terms").toArrow().sort_by("key")
+    amounts = (np.append(own, held[name].to_numpy()) for name, own in zip(_AMOUNTS, amounts))
+    return _Fit(replace(rates, keys=tuple(held["key"].to_pylist())), *amounts, by_source=by_source)
+
+
+def _collected_totals(rates: _Rates, members: DataFrame) -> tuple[np.ndarray, float]:
+    """One pass: the expected tokens of the domains and keys, and the last step's squared length."""
+    rows = rates.sums(members).groupBy("key", "place").sum("amount").collect()
+    sums = {place if key is None else key: amount for key, place, amount in rows}
+    expected = [sums.get(name, 0.0) for name in (*range(rates.domains), *rates.keys)]
+    return np.array(expected), sums.get(rates.domains, 0.0)
+
+
+def _staged_totals(
+    rates: _Rates, members: DataFrame, sources: DataFrame, name: str, **facts: Column
+) -> tuple[Staged, np.ndarray]:
+    """One pass: ``sources`` with their expected tokens as ``name``, and the sums by place."""
+    carried = (F.first(column, True).alias(column) for column in sources.drop("key").columns)
+    rows = rates.sums(members).unionByName(sources, allowMissingColumns=True)
+    rows = rows.groupBy("key", "place").agg(total("amount").alias(name), *carried)
+    placed = F.collect_list(F.when(F.col("key").isNull(), F.struct("place", name)))
+    staged = measure(rows, placed=F.to_json(placed), **facts)
+    sums = np.zeros(rates.domains + 1)
+    for entry in json.loads(staged.facts["placed"]):
+        sums[entry["place"]] = entry[name]
+    return replace(staged, frame=staged.frame.dropna(subset="key").drop("place")), sums
+
+
+def _error_facts() -> dict[str, Column]:
+    return {
+        "worst": F.max(F.abs(F.expr(_ERROR))),
+        "loss": total(F.expr(f"pow(wanted - expected, 2) / {_SCALE}")),
+    }
+
+
+def _descend(members: DataFrame, fit: _Fit) -> _Fit:
     """Projected gradient descent with the step lengths of Barzilai and Borwein (1988).
 
-    Squared errors are divided by ``scales``, which are at least the available tokens. A token is in
+    Squared errors are divided by scales, which are at least the available tokens. A token is in
     two totals, so a step of one half never does harm, and it replaces any longer one that does.
     """
     safe, length = 0.5, 1.0
     for _ in range(MAX_PASSES):
-        errors = (wanted - expected) / scales
-        if np.abs(errors).max() <= TOLERANCE:
+        if fit.worst <= TOLERANCE:
             break
-        trial = replace(rates, steps=(*rates.steps, length * errors))
-        reached, travelled = trial.totals(members)
-        loss, new_loss = (np.sum((wanted - totals) ** 2 / scales) for totals in (expected, reached))
-        if new_loss >= loss and length > safe:
+        trial, travelled, shift = fit.step(members, length)
+        if trial.loss >= fit.loss and length > safe:
             length = safe
             continue
-        shift = np.sum((reached - expected) ** 2 / scales)
-        rates, expected = trial, reached
-        if loss - new_loss <= TOLERANCE * loss:
+        loss, fit = fit.loss, trial
+        if loss - fit.loss <= TOLERANCE * loss:
             if length == safe:
                 break
             length = safe
@@ -270,7 +419,30 @@ def _descend(
             length = max(travelled / shift, safe)
     else:
         _log.warning("the mixture had not settled after %d passes", MAX_PASSES)
-    return rates, expected
+    return fit
+
+
+def _source_key(targets: Targets) -> Column:
+    """A join key for the target of a row's ``source``: ``=`` and its name, or empty without one."""
+    source = F.col("source").cast("string")
+    if not isinstance(targets.sources, DataFrame):
+        named = [name for name in targets.sources or {} if name is not None]
+        source = F.when(source.isin(named), source)
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
+def _source_weights(members: DataFrame, targets: Targets) -> DataFrame:
+    given = targets.sources
+    if not isinstance(given, DataFrame):
+        rows = [(name, float(weight)) for name, weight in (given or {None: 1}).items()]
+        given = members.sparkSession.createDataFrame(rows, "source string, weight double")
+    weight = F.sum(F.col("weight").cast("double")).alias("weight")
+    return given.groupBy(_source_key(targets).alias("key")).agg(weight)
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    """Equally long lists as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
 def _copies(rate: Column, seed: int) -> Column:
@@ -284,7 +456,7 @@ def _place(column: str, names: Sequence[str]) -> Column:
     return F.when(found > 0, found - 1).otherwise(len(names))
 
 
-def _memberships(docs: DataFrame, classifier: DomainClassifier, sources: list[str]) -> DataFrame:
+def _memberships(docs: DataFrame, classifier: DomainClassifier, key: Column) -> DataFrame:
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             posteriors, lengths = classifier.posteriors(batch["text"])
@@ -293,7 +465,7 @@ def _memberships(docs: DataFrame, classifier: DomainClassifier, sources: list[st
             yield described.append_column("posteriors", lists)
 
     known = F.col("doc_id").cast("bigint"), F.col("source").cast("string")
-    return texts(docs, *known, _place("source", sources).alias("place")).mapInArrow(
+    return texts(docs, *known, key.alias("key")).mapInArrow(
         classify,
-        "doc_id bigint, source string, place bigint, n_tokens bigint, posteriors array<double>",
+        "doc_id bigint, source string, key string, n_tokens bigint, posteriors array<double>",
     )

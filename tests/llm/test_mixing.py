@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from termwarp.llm.mixing import DomainClassifier, Targets, fit_mixture, tempered_sources
+from termwarp.plans import joins
 from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, prose, table, words_of
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -89,7 +90,34 @@ def test_a_target_out_of_reach_is_approached_up_to_the_rate_limit(spark, classif
             assert row.rate == pytest.approx(float(row.domain == "de"), abs=0.05)
 
 
-def test_small_and_nameless_sources_share_one_weight(spark):
+def test_small_and_nameless_sources_have_weights_of_their_own(spark):
     sizes = {"a": 100, "b": 25, "c": 9, None: 4}
     rows = [(0, "x" * size, "en", source) for source, size in sizes.items()] + [(1, None, "", "d")]
-    assert tempered_sources(table(spark, rows, DOCUMENTS), named=2) == {"a": 10, "b": 5, None: 5}
+    weights = tempered_sources(table(spark, rows, DOCUMENTS))
+    assert dict(weights.collect()) == {"a": 10, "b": 5, "c": 3, None: 2, "d": 0}
+
+
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_each_of_many_sources_meets_its_own_target(spark, classifier, monkeypatch, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(joins, "LOOKUP_BLOCK", 5)
+    sizes = {**{f"site{at}": 9 for at in range(300)}, "small": 4, "": 6, None: 1}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    text = prose(0, 20, "en")
+    docs = table(spark, [(at, text, "en", source) for at, source in enumerate(sources)], DOCUMENTS)
+    domains = dict(zip(classifier.domains, classifier.posteriors(pa.array([text]))[0][0]))
+    mixture = fit_mixture(docs, classifier, Targets(domains, tempered_sources(docs), size=0.3))
+
+    rates = mixture.rates.collect()
+    unit = 0.3 * len(sources) / sum(size**0.5 for size in sizes.values())
+    wanted = {source: unit / size**0.5 for source, size in sizes.items()}
+    assert sorted(row.doc_id for row in rates) == list(range(len(sources)))
+    assert {row.source: row.rate for row in rates} == pytest.approx(wanted, abs=0.002)
+    totals = {row.source: row.expected / row.available for row in mixture.source_totals.collect()}
+    assert totals == pytest.approx(wanted, abs=0.002)
+
+    drawn = Counter(row.doc_id for row in rates for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixture.sample(docs).collect()) == drawn
+    new = mixture.rated(table(spark, [(0, text, "en", "unseen")], DOCUMENTS))
+    assert new.first().rate == pytest.approx(0.3, abs=0.002)
