@@ -32,6 +32,11 @@ def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     return shared_out(docs.select(*others, F.coalesce("text", F.lit("")).alias("text")))
 
 
+def words(text: Column) -> Column:
+    """The runs between ASCII white space; a null text has none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+
+
 def text_measure(compute: Callable[[pa.RecordBatch], np.ndarray], **others: Column) -> Column:
     """The number that ``compute`` gives each row, from bounded slices of ``text`` and ``others``.
 
