@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwarp.llm import (
+    divergence,
+    filter_audit,
     graph_search,
     language_model,
     licenses,
@@ -14,6 +16,7 @@ from termwarp.llm import (
     packing,
     pivot_search,
     quality,
+    simhash,
     url_filter,
     warc,
 )
@@ -91,6 +94,34 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.resample_by_quality(docs, labels)
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters, A to E, remove from each language in each of their 120 orders."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    text = F.col("text")
+    filters = {
+        "A": filter_audit.too_short(text, least_words=100),
+        "B": filter_audit.too_repetitive(text, distinct_percent=80),
+        "C": filter_audit.too_loud(text, capitals_percent=10),
+        "D": text.rlike("[#$%&*|]"),
+        "E": filter_audit.LaterCopy(text),
+    }
+    marks = labels.selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    report = filter_audit.audit_filters(docs, filters, F.col("lang"), marks)
+    return report.withColumn("filter_order", F.array_join("filter_order", ""))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far any two sources of a language differ, and the 50 terms that each overuses most."""
+    report = divergence.source_divergence(read_table(spark, data_dir, "documents"), within="lang")
+    return report.toDF("lang", "source", "part", "item", "value", "rank")
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash of four-word shingles, and its group within four differing bits."""
+    groups = simhash.simhash_groups(read_table(spark, data_dir, "documents"), width=4, radius=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def balanced_mixture(docs: DataFrame, size: float, max_rate: float) -> mixing.Mixture:
     """Mix to ``LANGUAGE_WEIGHTS`` and to the square roots of the sources' sizes.
 

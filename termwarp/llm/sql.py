@@ -87,3 +87,103 @@ SELECT
 FROM scores
 QUALIFY rank <= 5
 """
+
+FILTER_INTERACTIONS = r"""
+WITH worded AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+verdicts AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS fails
+    FROM worded
+),
+kinds AS (
+    SELECT part, fails, count(*) AS n,
+        count(*) FILTER (doc_id IN (SELECT doc_id FROM labels WHERE quality = 1)) AS good,
+        count(*) FILTER (doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1)) AS toxic
+    FROM verdicts
+    GROUP BY ALL
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x),
+steps AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order, unnest(range(1, 6))::INTEGER AS step
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+),
+fates AS (
+    SELECT *, filter_order[step] AS letter,
+        coalesce(list_min([s FOR s IN range(1, 6) IF contains(fails, filter_order[s])]), 6) AS gone
+    FROM kinds, steps
+),
+counts AS (
+    SELECT part, filter_order, step, letter,
+        sum(if(gone > step, n, 0))::BIGINT AS kept,
+        sum(if(gone = step, n, 0))::BIGINT AS removed,
+        sum(if(gone < step AND contains(fails, letter), n, 0))::BIGINT AS redundant,
+        sum(if(fails = letter, n, 0))::BIGINT AS unique_fails,
+        sum(if(gone = step, good, 0))::BIGINT AS good_lost,
+        sum(if(gone = step, toxic, 0))::BIGINT AS toxic_lost
+    FROM fates
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), sum(removed) OVER (PARTITION BY part, letter)::BIGINT AS shapley,
+    letter AS "filter"
+FROM counts
+"""
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+uses AS (
+    SELECT doc_id, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+),
+kept AS (
+    SELECT lang, term,
+        1 + 1000000000::HUGEINT * (count(*) + 5) // sum(count(*) + 5) OVER (PARTITION BY lang) AS q
+    FROM uses
+    GROUP BY lang, term
+    HAVING count(DISTINCT doc_id) >= 30
+),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, q, count(doc_id) AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+),
+shares AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+),
+distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term)
+    GROUP BY ALL
+),
+pairs AS (
+    SELECT lang, a.source, b.source AS item
+    FROM sources a JOIN sources b USING (lang)
+    WHERE a.source != b.source
+),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
+    FROM pairs LEFT JOIN distances USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE n > 0 AND p > q
+)
+SELECT *,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 50
+"""

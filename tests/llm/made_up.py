@@ -9,6 +9,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 CLASHING = (
     "row block train score rank key keep digest copies rate place piece length start host path"
     " rule verdict payload record_id id vector width shard matches domain n_tokens kept"
+    " word first test_0 prefix term uses fingerprint component"
 ).split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

@@ -13,6 +13,7 @@ import pytest
 import corpus_pipeline
 from termwarp.llm import queries, sql, url_filter
 from termwarp.llm.frames import written
+from tests.llm import test_simhash
 from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, prose, table, words_of
 from tests.llm.test_language_model import PlainModel
 from tests.llm.test_near_duplicates import plain_groups
@@ -40,6 +41,12 @@ COLUMNS = {
     queries.highest_inner_products: f"{_RANKED}, score bigint",
     queries.quality_selection: "doc_id bigint, log_weight double, key double, rank bigint,"
     " keep boolean",
+    queries.filter_interactions: "part string, filter_order string, step int, kept bigint,"
+    " removed bigint, redundant bigint, unique_fails bigint, good_lost bigint, toxic_lost bigint,"
+    " shapley bigint, filter string",
+    queries.source_divergences: "lang string, source string, part string, item string,"
+    " value bigint, rank int",
+    queries.fingerprint_groups: "doc_id bigint, fingerprint string, component_id bigint",
 }
 
 
@@ -84,12 +91,14 @@ def column(sample):
         (queries.archived_pages, sql.ARCHIVED_PAGES),
         (queries.similar_documents, sql.SIMILAR_DOCUMENTS),
         (queries.highest_inner_products, sql.HIGHEST_INNER_PRODUCTS),
+        (queries.filter_interactions, sql.FILTER_INTERACTIONS),
+        (queries.source_divergences, sql.SOURCE_DIVERGENCES),
     ],
-    ids=["archives", "similar", "products"],
+    ids=["archives", "similar", "products", "filters", "sources"],
 )
 def test_a_query_equals_its_statement(result, sample, query, statement):
     with duckdb.connect() as database:
-        for name in ("documents", "pages", "embeddings"):
+        for name in ("documents", "labels", "pages", "embeddings"):
             database.read_parquet(f"{sample.path}/{name}.parquet").create_view(name)
         assert_rows(result(query), database.sql(statement).fetchall())
 
@@ -149,6 +158,11 @@ def test_similar_documents(result, column):
     assert_rows(result(queries.similar_documents), expected)
 
 
+def test_fingerprint_groups(result, column):
+    expected = test_simhash.plain_groups(column("documents", "text").items(), 4, 4)
+    assert_rows(result(queries.fingerprint_groups), [(a, f"{b:016x}", c) for a, b, c in expected])
+
+
 def test_mixture_rates(result, column):
     rows, texts = result(queries.mixture_rates), column("documents", "text")
     assert_rows([row[:3:2] for row in rows], [(at, len(words_of(t))) for at, t in texts.items()])
