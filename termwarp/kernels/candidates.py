@@ -1,71 +1,75 @@
-"""Nearest sets among those that share a bucket, for all buckets of one block at once."""
+"""Nearest sets among those that share a bucket, for all buckets of one block at once.
+
+A pair belongs to the first band in which it shares a bucket. Small buckets score only their own
+pairs. A large one is searched as a whole, which is far cheaper per pair, once the crowds that met
+in an earlier band are cut out of it. It too returns only its own pairs.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from termwarp.kernels.overlap import STRIP_CELLS, Matches, Overlaps
-from termwarp.kernels.ragged import Ragged, first_per_row, offsets
+from termwarp.kernels.bitmaps import Matches, best_matches, joined, nearest_sets, tightened
+from termwarp.kernels.ragged import Ragged, offsets, renumbered
 
-# Setting up the matrix product for a bucket costs about as much as this many single pairs.
-MATRIX_PAIRS = 1_500
+# Setting up the bitmaps for a bucket costs about as much as this many single pairs.
+BITMAP_PAIRS = 2_000
+STRIP_CELLS = 1 << 22
 CODES_PER_STEP = 1 << 17
 
+# Tells for columns of (query, example, bucket) which of these pairs are wanted there.
+PairTest = Callable[[np.ndarray, np.ndarray, np.ndarray | int], np.ndarray]
+
 
-def nearest_candidates(queries: pa.Table, examples: pa.Table, k: int) -> Matches:
+def nearest_candidates(
+    queries: pa.Table, examples: pa.Table, k: int, tile: str | None = None
+) -> Matches:
     """(query, example, distance) of each query's k best candidates; earlier ones win ties.
 
-    Both sides have non-empty ``codes`` and a list of ``buckets``.
+    Both sides have rows, with non-empty ``codes`` and one of ``buckets`` for each band. If the
+    column ``tile`` is named, a row stands only for its ``bucket`` and meets only its own tile.
     """
-    asked, offered = _members(Ragged.of(queries["buckets"]), Ragged.of(examples["buckets"]))
-    left, right = _renumbered(Ragged.of(queries["codes"]), Ragged.of(examples["codes"]))
-    is_large = asked.lengths * offered.lengths > MATRIX_PAIRS
-
-    limits, found = np.ones(len(left)), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    sides = queries, examples
+    names = [Ragged.of(side["buckets"]).values.reshape(len(side), -1) for side in sides]
+    keys = [side[tile].to_numpy()[:, None] for side in sides] if tile else names
+    shared, asked, offered = _members(*keys)
+    firsts = asked.values[asked.starts]
+    buckets = queries["bucket"].to_numpy()[firsts] if tile else shared
+    bands = (names[0][firsts] == buckets[:, None]).argmax(axis=1)
+
+    def belong(rows: np.ndarray, columns: np.ndarray, bucket: np.ndarray | int) -> np.ndarray:
+        return (names[0][rows] == names[1][columns]).argmax(axis=1) == bands[bucket]
+
+    left, right = renumbered(Ragged.of(queries["codes"]), Ragged.of(examples["codes"]))
+    is_large = asked.lengths * offered.lengths > BITMAP_PAIRS
+    limits, found = np.ones(len(left)), []
     for bucket in np.flatnonzero(is_large):
-        own, others = asked.row(bucket), offered.row(bucket)
-        overlaps = Overlaps(left.take(own), right.take(others), k)
-        for rows, columns, distances in (overlaps.nearest(*s, pad=True) for s in overlaps.strips()):
-            last = np.searchsorted(rows, np.flatnonzero(np.bincount(rows) == k)) + k - 1
-            np.minimum.at(limits, own[rows[last]], distances[last])
-            found.append(_within(limits, own[rows], others[columns], distances))
-    small = _single_pairs(left, right, asked.take(~is_large), offered.take(~is_large))
-    found += (_within(limits, *matches) for matches in small)
-
-    rows, columns, distances = _within(limits, *map(np.concatenate, zip(*found)))
-    distinct = np.unique(rows * len(right) + columns, return_index=True)[1]
-    best = distinct[first_per_row(rows[distinct], k, distances[distinct])]
-    return rows[best], columns[best], distances[best]
-
-
-def _within(limits: np.ndarray, *matches: np.ndarray) -> Matches:
-    kept = matches[2] <= limits[matches[0]]
-    return tuple(part[kept] for part in matches)
-
-
-def _members(*sides: Ragged) -> Iterator[Ragged]:
-    """For each bucket that occurs on both sides, its rows on either side in ascending order."""
-    shared = np.intersect1d(*(side.flat() for side in sides))
-    for side in sides:
-        order = np.argsort(side.flat(), kind="stable")
-        first, end = (np.searchsorted(side.flat()[order], shared, at) for at in ("left", "right"))
-        yield Ragged(side.owners()[order], first, end - first)
-
-
-def _renumbered(left: Ragged, right: Ragged) -> Iterator[Ragged]:
-    """Both sides with codes from 0 up, those of the left side first."""
-    codes = pa.array(np.concatenate((left.flat(), right.flat()))).dictionary_encode().indices
-    for side, own in zip((left, right), np.split(codes.to_numpy(), [left.lengths.sum()])):
-        yield Ragged(own, offsets(side.lengths)[:-1], side.lengths)
-
-
-def _single_pairs(left: Ragged, right: Ragged, asked: Ragged, offered: Ragged) -> Iterator[Matches]:
-    """All pairs of small buckets, by looking up the codes of each example in a table of queries."""
+        earlier = [side[:, : bands[bucket]] for side in names]
+        for own, others in _without_crowds(asked.row(bucket), offered.row(bucket), *earlier):
+            best = nearest_sets(left.take(own), right.take(others), k, limits[own])
+            limits[own] = tightened(limits[own], best, k)
+            matches = own[best[0]], others[best[1]], best[2]
+            found.append(_chosen(matches, belong(*matches[:2], bucket)))
+
+    small = Ragged(asked.values, asked.starts, asked.lengths * ~is_large)
+    for matches in pair_distances(left, right, small, offered, belong):
+        found.append(_chosen(matches, matches[2] <= limits[matches[0]]))
+    matches = joined(found)
+    return best_matches([_chosen(matches, matches[2] <= limits[matches[0]])], k)
+
+
+def pair_distances(
+    left: Ragged, right: Ragged, asked: Ragged, offered: Ragged, wanted: PairTest | None = None
+) -> Iterator[Matches]:
+    """The pairs of small buckets, by looking up the codes of each example in a table of queries.
+
+    The sets are renumbered; ``asked`` and ``offered`` list each bucket's rows of either side.
+    """
     order = np.argsort(asked.flat())
-    askers, lists = asked.flat()[order], offered.take(asked.owners()[order])
+    askers, buckets = asked.flat()[order], asked.owners()[order]
     width = left.values.max(initial=0) + 2
     height = max(STRIP_CELLS // width, 1)
     for first in np.unique(askers // height) * height:
@@ -73,12 +77,46 @@ def _single_pairs(left: Ragged, right: Ragged, asked: Ragged, offered: Ragged) -
         held = np.zeros((len(strip), width), np.uint8)
         held[strip.owners(), strip.flat()] = 1
         own = slice(*np.searchsorted(askers, [first, first + height]))
-        pairs = np.stack([np.repeat(askers[own], lists.lengths[own]), lists.take(own).flat()])
+        lists = offered.take(buckets[own])
+        pairs = np.stack([np.repeat(askers[own], lists.lengths), lists.flat()])
+        if wanted:
+            pairs = pairs[:, wanted(*pairs, np.repeat(buckets[own], lists.lengths))]
         steps = min(right.lengths[pairs[1]].sum() // CODES_PER_STEP + 1, pairs.shape[1])
-        for rows, columns in np.array_split(pairs, steps, axis=1):
+        for rows, columns in np.array_split(pairs, steps, axis=1) if steps else ():
             sets = right.take(columns)
             cells = np.repeat((rows - first) * width, sets.lengths)
             cells += np.minimum(sets.flat(), width - 1)
             shared = np.add.reduceat(held.take(cells), offsets(sets.lengths)[:-1], dtype=int)
             union = left.lengths[rows] + sets.lengths - shared
             yield rows, columns, (union - shared) / union
+
+
+def _chosen(matches: Matches, kept: np.ndarray) -> Matches:
+    return tuple(part[kept] for part in matches)
+
+
+def _members(*sides: np.ndarray) -> tuple[np.ndarray, Ragged, Ragged]:
+    """The keys that rows of both sides have, and each one's rows on either side, ascending."""
+    shared, members = np.intersect1d(*sides), []
+    for keys in sides:
+        order = np.argsort(keys.ravel(), kind="stable")
+        first, end = (np.searchsorted(keys.ravel()[order], shared, at) for at in ("left", "right"))
+        members.append(Ragged(order // keys.shape[1], first, end - first))
+    return shared, *members
+
+
+def _without_crowds(
+    own: np.ndarray, others: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of a bucket's rows in which no bucket of an earlier band holds half of the pairs."""
+    if not len(own) or not len(others):
+        return
+    for asked, offered in zip(left[own].T, right[others].T):
+        # A bucket with half of the rows is that of the middle one.
+        crowd = np.sort(asked)[len(own) // 2]
+        asked, offered = asked == crowd, offered == crowd
+        if asked.mean() * offered.mean() >= 0.5:
+            yield from _without_crowds(own[asked], others[~offered], left, right)
+            yield from _without_crowds(own[~asked], others, left, right)
+            return
+    yield own, others

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
 
+from termwarp.kernels.bitmaps import Matches
 from termwarp.kernels.ragged import Ragged, first_per_row, offsets
 
 STRIP_CELLS = 1 << 22
@@ -24,8 +25,6 @@ MATRIX_TERMS = 255
 # A term joins the matrix product when more than this share of a tile's pairs have it in common.
 MATRIX_SHARE = 0.001
 
-Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
 def possible_neighbors(examples: pa.Table, k: int) -> pa.Table:
     """A block of examples in order of ``id``, with only the first k of each set of ``codes``."""

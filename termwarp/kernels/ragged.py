@@ -67,6 +67,12 @@ class Ragged:
         """Choose or repeat lists without copying their values."""
         return Ragged(self.values, self.starts[rows], self.lengths[rows])
 
+    def where(self, kept: np.ndarray) -> Ragged:
+        """The lists with only those of the buffer's ``values`` that a mask keeps."""
+        before = offsets(kept)
+        starts = before[self.starts]
+        return Ragged(self.values[kept], starts, before[self.starts + self.lengths] - starts)
+
     def flat(self) -> np.ndarray:
         """All values, list after list."""
         return self.values[spans(self.starts, self.lengths)]
@@ -79,3 +85,10 @@ class Ragged:
         """Non-empty lists as the columns of a matrix, short ones repeating their last value."""
         steps = np.arange(self.lengths.max())[:, None]
         return self.values[self.starts + np.minimum(steps, self.lengths - 1)]
+
+
+def renumbered(left: Ragged, right: Ragged) -> tuple[Ragged, Ragged]:
+    """Both sides laid end to end, with their values numbered from 0, the left side's first."""
+    codes = pa.array(np.concatenate((left.flat(), right.flat()))).dictionary_encode().indices
+    sides = zip((left, right), np.split(codes.to_numpy(), [left.lengths.sum()]))
+    return tuple(Ragged(own, offsets(side.lengths)[:-1], side.lengths) for side, own in sides)

@@ -4,8 +4,10 @@ Equal queries are searched once, and of equal examples only the first k take par
 sent to where the examples lie; many meet them in tiles of bounded size. A tile returns at most k
 matches per query and a grouped top-k merges them, so pairs are never rows.
 
-Where both sides are large, queries first meet the examples of about their own size. That bounds the
-k-th distance: they then skip the sizes that cannot reach it, and other tiles return only what does.
+Where both sides are large, the examples are divided into zones by content and size, and queries
+first meet their own zone. That bounds the k-th distance: they then skip the zones that cannot reach
+it, and other tiles return only what does. A query with too few LSH candidates starts with a bound,
+from the examples that share the longest band prefixes with it.
 
 A join on terms would not save the exact search any work: the k-th neighbour of a text is usually so
 distant that even the best prefix filter keeps half of all pairs, each at many times the cost.
@@ -24,24 +26,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termwarp.functions.voting import majority, tally
+from termwarp.kernels.bitmaps import Matches, nearest_sets
 from termwarp.kernels.candidates import nearest_candidates
 from termwarp.kernels.mutual import mutual_nearest
-from termwarp.kernels.overlap import Matches, Overlaps, possible_neighbors
+from termwarp.kernels.overlap import Overlaps, possible_neighbors
 from termwarp.kernels.ragged import Ragged
-from termwarp.operators.size_zones import SizeZones
+from termwarp.operators.forest import forest_matches
+from termwarp.operators.set_zones import SetZones
 from termwarp.plans.copies import Copies, digest_of, first_copies
 from termwarp.plans.joins import broadcast_if_small, fits_broadcast, measure
-from termwarp.plans.staging import Staged, checkpoint, concurrently, rereadable, stage
-from termwarp.plans.tiling import Scan, Side, Tiles, tile_all, tile_buckets, tile_triangle
+from termwarp.plans.staging import Staged, checkpoint, concurrently
+from termwarp.plans.tiling import TILE, Scan, Side, Tiles, tile_all, tile_buckets, tile_triangle
 
 NEIGHBORS = 15
-SETS_PER_BLOCK = 32_768
+SETS_PER_BLOCK = 65_536
 # With more queries than this, comparing costs so much that evenly cut tiles repay their shuffle.
 SCANNING_QUERIES = 32_768
 # Up to this many queries name their buckets in the scan of a stored index, which skips the rest.
 SEEKING_QUERIES = 2_048
 # With fewer blocks of examples than this, a second pass costs more than its bounds save.
-BOUNDED_BLOCKS = 32
+BOUNDED_BLOCKS = 16
 
 
 class NeighborSearch:
@@ -74,8 +78,8 @@ class NeighborSearch:
         """The k nearest of all examples, however distant."""
         if self._within:
             copies, examples = self._group_with_examples(queries)
-            tiles = self._bucket_tiles(copies.distinct.frame, examples, self._within)
-            return self._answer(copies, self._nearest(tiles))
+            probes = copies.distinct.frame.select("digest", "codes", *self._within)
+            return self._answer(copies, self._nearest(_tiles(probes, examples, self._within)))
         copies = self.group(queries)
         return self._answer(copies, self._nearest_of_all(copies.distinct))
 
@@ -95,7 +99,8 @@ class NeighborSearch:
         if served.rows < probes.rows:
             rest = probes.frame.join(broadcast_if_small(served), "digest", "left_anti")
             rest = replace(probes, frame=rest, rows=probes.rows - served.rows)
-            results = results.unionByName(self._nearest_of_all(rest), allowMissingColumns=True)
+            searched = self._nearest_of_all(rest, from_forest=True)
+            results = results.unionByName(searched, allowMissingColumns=True)
         return self._answer(copies, results).fillna({"used_lsh": False})
 
     def mutual(self) -> DataFrame:
@@ -128,37 +133,41 @@ class NeighborSearch:
         entries, examples = self._entries, self._all_examples
         if not fits_broadcast(probes.facts["bytes"]):
             offered = _under_buckets(self._examples.frame) if entries is None else entries
-            tiles = self._bucket_tiles(_under_buckets(probes.frame), offered, ["bucket"])
-            return tiles.apply(partial(_tile_matches, k=self.k), self.match_schema)
+            asked = _under_buckets(probes.frame.select("digest", "codes", "buckets"))
+            kernel = partial(_bundle_candidates, k=self.k)
+            return _tiles(asked, offered, ["bucket"]).apply_to_bundles(kernel, self.match_schema)
         if entries is not None and probes.rows <= SEEKING_QUERIES:
-            sought = _seek(entries, probes.frame).groupBy("id", "label", "codes")
-            examples = sought.agg(F.collect_set("bucket").alias("buckets"))
-        scan = Scan(probes.frame.select("digest", "codes", "buckets"), examples, 4 * SETS_PER_BLOCK)
+            examples = _seek(entries, probes.frame).drop("bucket").distinct()
+        scan = Scan(probes.frame.select("digest", "codes", "buckets"), examples, 2 * SETS_PER_BLOCK)
         return scan.apply(partial(_block_candidates, k=self.k), self.match_schema)
 
-    def _nearest_of_all(self, probes: Staged) -> DataFrame:
+    def _nearest_of_all(self, probes: Staged, from_forest: bool = False) -> DataFrame:
         if _can_scan(probes) or self._examples.rows <= BOUNDED_BLOCKS * SETS_PER_BLOCK:
             return self._nearest(self.all_tiles(probes))
-        size, zone_of = F.size("codes"), self._zones.zone
-        examples = self._examples.frame.select("id", "label", "codes", zone_of(size).alias("zone"))
+        zones, last = self._zones, F.get("neighbors", self.k - 1).distance
+        queries = probes.frame.select("digest", "codes", F.lit(1.0).alias("limit"))
+
+        def bounded(by: DataFrame) -> DataFrame:
+            """The queries with the ``neighbors`` among some matches, which lower their limit."""
+            found = queries.join(merge_matches(by, ["digest"], self.k), "digest", "left")
+            return checkpoint(found.withColumn("limit", F.least("limit", last)))
 
         def matches(visits: DataFrame) -> DataFrame:
-            sides = Side(visits, ["digest"]), Side(examples, ["id"])
-            tiles = tile_buckets(*sides, ["zone"], SETS_PER_BLOCK)
+            tiles = _tiles(visits, zones.placed.drop("buckets"), ["zone"])
             return tiles.apply(partial(_tile_matches, k=self.k), self.match_schema)
 
-        queries = rereadable(probes.frame.select("digest", "codes"))
-        at_home = matches(queries.withColumn("zone", zone_of(size)))
-        near = checkpoint(queries.join(merge_matches(at_home, ["digest"], self.k), "digest"))
-        limit = F.coalesce(F.get("neighbors", self.k - 1).distance, F.lit(1.0))
-        others = F.array_remove(self._zones.within(size, limit), zone_of(size))
-        visits = near.withColumns({"limit": limit, "zone": F.explode(others)}).drop("neighbors")
+        queries = checkpoint(queries.withColumn("zone", zones.home()))
+        if from_forest:
+            queries = bounded(forest_matches(queries, zones.placed, self.k)).drop("neighbors")
+        near = bounded(matches(queries))
+        others = F.explode(F.array_remove(zones.within("limit"), F.col("zone")))
+        visits = near.drop("neighbors").withColumn("zone", others)
         found = near.select("digest", F.inline("neighbors")).unionByName(matches(visits))
         return merge_matches(found, ["digest"], self.k)
 
     @cached_property
-    def _zones(self) -> SizeZones:
-        return SizeZones.of(self._examples.frame, SETS_PER_BLOCK)
+    def _zones(self) -> SetZones:
+        return SetZones(self._examples, SETS_PER_BLOCK)
 
     def _group_with_examples(self, queries: DataFrame) -> tuple[Copies, DataFrame]:
         steps = (lambda: self.group(queries)), (lambda: self._examples.frame)
@@ -166,12 +175,7 @@ class NeighborSearch:
 
     @cached_property
     def _examples(self) -> Staged:
-        return stage(first_copies(self._all_examples, [*self._within, "codes"], self.k))
-
-    @staticmethod
-    def _bucket_tiles(probes: DataFrame, examples: DataFrame, keys: Sequence[str]) -> Tiles:
-        left = Side(probes.select("digest", "codes", *keys), ["digest"])
-        return tile_buckets(left, Side(examples, ["id"]), keys, SETS_PER_BLOCK)
+        return measure(first_copies(self._all_examples, [*self._within, "codes"], self.k))
 
     def _nearest(self, tiles: Tiles | Scan) -> DataFrame:
         matches = tiles.apply(partial(_tile_matches, k=self.k), self.match_schema)
@@ -195,7 +199,11 @@ def _seek(entries: DataFrame, probes: DataFrame) -> DataFrame:
 
 
 def _under_buckets(sets: DataFrame) -> DataFrame:
-    return sets.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    return sets.withColumn("bucket", F.explode("buckets"))
+
+
+def _tiles(probes: DataFrame, examples: DataFrame, keys: Sequence[str]) -> Tiles:
+    return tile_buckets(Side(probes, ["digest"]), Side(examples, ["id"]), keys, SETS_PER_BLOCK)
 
 
 def _can_scan(probes: Staged) -> bool:
@@ -209,12 +217,9 @@ def _mark_empty(sets: DataFrame) -> DataFrame:
 
 def _tile_matches(queries: pa.Table, examples: pa.Table, k: int) -> Iterator[dict]:
     examples = possible_neighbors(examples, k)
-    overlaps = Overlaps(Ragged.of(queries["codes"]), Ragged.of(examples["codes"]), k)
-    found = [overlaps.nearest(*strip, pad=True) for strip in overlaps.strips()]
-    if "limit" in queries.column_names:
-        limits = queries["limit"].to_numpy()
-        found = [[part[strip[2] <= limits[strip[0]]] for part in strip] for strip in found]
-    yield match_columns(queries, examples, found)
+    sets = Ragged.of(queries["codes"]), Ragged.of(examples["codes"])
+    limits = queries["limit"].to_numpy() if "limit" in queries.column_names else None
+    yield match_columns(queries, examples, [nearest_sets(*sets, k, limits)])
 
 
 def _mutual_matches(left: pa.Table, right: pa.Table, k: int) -> Iterator[dict]:
@@ -235,6 +240,11 @@ def _block_candidates(queries: pa.Table, examples: pa.Table, k: int) -> Iterator
     yield match_columns(queries, examples, [nearest_candidates(queries, examples, k)])
 
 
+def _bundle_candidates(queries: pa.Table, examples: pa.Table, k: int) -> Iterator[dict]:
+    examples = examples.sort_by("id")
+    yield match_columns(queries, examples, [nearest_candidates(queries, examples, k, TILE)])
+
+
 def match_columns(queries: pa.Table, examples: pa.Table, found: list[Matches]) -> dict:
     """The result columns for a tile's matches, given by position strip after strip."""
     rows, columns, distances = map(np.concatenate, zip(*found))

@@ -66,10 +66,18 @@ class Tiles:
 
     def apply(self, kernel: TileKernel, schema: StructType) -> DataFrame:
         """Call ``kernel`` with the two blocks of each tile; it yields result columns by name."""
+
+        def each_tile(left: pa.Table, right: pa.Table) -> Iterator[dict]:
+            return (found for blocks in _matching_blocks(left, right) for found in kernel(*blocks))
+
+        return self.apply_to_bundles(each_tile, schema)
+
+    def apply_to_bundles(self, kernel: TileKernel, schema: StructType) -> DataFrame:
+        """The same for a kernel that takes many tiles at once, and tells them apart by TILE."""
         arrow_schema = to_arrow_schema(schema)
 
         def run_bundle(left: pa.Table, right: pa.Table) -> pa.Table:
-            return _run(kernel, _matching_blocks(left, right), arrow_schema)
+            return _run(kernel, [(left, right)] if len(left) and len(right) else [], arrow_schema)
 
         left, right = (
             side.repartitionById(self.tasks, BUNDLE).toDF(*side.columns).groupBy(BUNDLE)
