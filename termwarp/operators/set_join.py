@@ -11,9 +11,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termwarp.kernels.ragged import Ragged, to_struct_lists
+from termwarp.kernels.term_pairs import Signatures, TermPairs
 from termwarp.plans.copies import Copies
 from termwarp.plans.joins import fits_broadcast, lookup, measure
 from termwarp.plans.staging import checkpoint, computed_once, concurrently
@@ -23,6 +27,7 @@ SETS_PER_BLOCK = 16_384
 SKETCH_WORDS = 4
 
 Listing = Callable[[DataFrame], DataFrame]
+Signer = Callable[[Ragged], Signatures]
 
 
 class SetPairs:
@@ -121,31 +126,41 @@ def similarity() -> Column:
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """All pairs of non-empty sets that reach ``threshold``, with ``shared`` and ``union``.
 
-    Such a pair must share one of its rarest terms, so sets are joined on those alone (Xiao et al.,
-    2008). The later the first shared term comes in a set, the smaller its partner must be. Two
-    sets cannot each be smaller than the other, so late terms are only joined to early ones.
+    Such a pair must share a signature made of two of its rarest terms, so sets are joined on those
+    alone. The later the first shared one comes in a set, the smaller its partner must be (Xiao et
+    al., 2008). Two sets cannot each be smaller than the other, so late ones meet only early ones.
     """
-    least = Threshold.of(threshold)
-    part, whole = least.part, least.whole
-
-    def under_rarest_terms(sets: DataFrame, early_keys: str, late_keys: str) -> DataFrame:
-        rarest = f"slice(codes, 1, int(size * {whole - part}L div {whole}) + 1)"
-        listed = with_sketch(sets).selectExpr("*", f"posexplode({rarest}) AS (position, term)")
-        limited = listed.selectExpr(
-            "*",
-            f"(size - position) * {part + whole}L div {part} - size AS largest_partner",
-            "get(codes, position - 1) AS previous",
+    least, has_terms = Threshold.of(threshold), F.size("codes") > 0
+    scheme = TermPairs(least.part, least.whole)
+
+    def under_signatures(sets: DataFrame, sign: Signer, early: str, late: str) -> DataFrame:
+        listed = with_sketch(sets).select("*", F.inline(_signatures(sign)))
+        largest = f"(size - lacked) * {least.part + least.whole}L div {least.part} - size"
+        keys = f"if(largest_partner < size, array({late}), array({early}))"
+        return listed.withColumn("largest_partner", F.expr(largest)).selectExpr(
+            "* EXCEPT (pair, lacked)", f"explode({keys}) AS key"
         )
-        keys = f"if(largest_partner < size, array({late_keys}), array({early_keys}))"
-        return limited.selectExpr("* EXCEPT (position, term)", f"explode({keys}) AS key")
 
-    sets = SetPairs(left, right)
+    sets = SetPairs(left.where(has_terms), right.where(has_terms))
     sizes_fit = F.expr("left_size <= right_largest_partner AND right_size <= left_largest_partner")
     met_just_before = F.expr("(left_previous = right_previous) IS TRUE")
     met = sets.sharing_a_key(
-        lambda stored: under_rarest_terms(stored, early_keys="term", late_keys="~term"),
-        lambda probing: under_rarest_terms(probing, early_keys="term, ~term", late_keys="term"),
+        lambda stored: under_signatures(stored, scheme.of_stored, early="pair", late="~pair"),
+        lambda own: under_signatures(own, scheme.of_probing, early="pair, ~pair", late="pair"),
     )
     candidates = met.where(sizes_fit & least.sketches_allow() & ~met_just_before)
     pairs = sets.with_overlap(candidates.select("left_id", "right_id").distinct())
     return sets.expand(pairs.where(least.is_reached()), "shared", "union")
+
+
+def _signatures(sign: Signer) -> Column:
+    """Each ``pair`` of a row's codes, the ``previous`` one, and the terms ``lacked`` up to it."""
+
+    @F.arrow_udf("array<struct<pair: bigint, previous: bigint, lacked: bigint>>")
+    def signatures(codes: pa.Array) -> pa.Array:
+        owners, pairs, lacked = sign(Ragged.of(codes))
+        previous = pa.array(np.roll(pairs, 1), mask=lacked == 0)
+        fields = {"pair": pairs, "previous": previous, "lacked": lacked}
+        return to_struct_lists(fields, np.bincount(owners, minlength=len(codes)))
+
+    return signatures("codes")

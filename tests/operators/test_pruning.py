@@ -6,16 +6,18 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from termwarp.kernels import mutual, overlap
+from termwarp.kernels import candidates, mutual, overlap
 from termwarp.kernels.ragged import Ragged
-from termwarp.operators import neighbors
+from termwarp.operators import neighbors, set_zones
 from termwarp.operators.features import TEST
 from termwarp.operators.neighbor_lists import neighbor_lists, update_lists
 from termwarp.operators.neighbors import NeighborSearch, bucket_entries
+from termwarp.operators.set_join import SetPairs, similar_pairs
+from termwarp.plans import joins
 from termwarp.plans.tiling import TILE
 from termwarp.queries.inputs import Tables
 from tests.plain import sets
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of
 
 SETS = "id bigint, label int, codes array<int>"
 
@@ -38,7 +40,9 @@ def brute_force(queries, examples, k):
     return {i: sets.nearest(codes, examples, k) for i, _, codes in queries}
 
 
-def test_size_zones_spare_most_pairs(spark, families, monkeypatch):
+@pytest.fixture
+def zoned_pairs(monkeypatch):
+    """Forces the plan for large tables, and lists how many pairs each of its passes compares."""
     monkeypatch.setattr(neighbors, "SCANNING_QUERIES", 0)
     monkeypatch.setattr(neighbors, "SETS_PER_BLOCK", 40)
     monkeypatch.setattr(neighbors, "BOUNDED_BLOCKS", 2)
@@ -49,10 +53,104 @@ def test_size_zones_spare_most_pairs(spark, families, monkeypatch):
         return tile_buckets(left, right, keys, 100 * block)
 
     monkeypatch.setattr(neighbors, "tile_buckets", counting_tiles)
+    return pairs
+
+
+def test_size_zones_spare_most_pairs(spark, families, zoned_pairs):
     examples = frame_of(spark, families)
     found = NeighborSearch(examples, 3).exact(examples.drop("label"))
     assert dict(found.collect()) == brute_force(families, families, 3)
-    assert 0 < sum(pairs) < 0.3 * len(families) * len({codes for *_, codes in families})
+    assert 0 < sum(zoned_pairs) < 0.3 * len(families) * len({codes for *_, codes in families})
+
+
+@pytest.mark.parametrize("slots, share", [(1 << 15, 0.25), (20, 1.0)])
+def test_content_zones_are_skipped_though_all_sets_have_one_size(
+    spark, zoned_pairs, monkeypatch, slots, share
+):
+    """Eight topics with some common words. With few slots, most terms share one."""
+    monkeypatch.setattr(set_zones, "SLOTS", slots)
+    monkeypatch.setattr(set_zones, "SAMPLE_BYTES", 70_000)
+    rng = random.Random(1)
+
+    def on_topic(topic):
+        own = rng.sample(range(100 * topic, 100 * topic + 25), 10)
+        return frozenset(own + rng.sample(range(1000, 1010), 3))
+
+    examples = [(at, at % 3, on_topic(at % 8)) for at in range(800)]
+    queries = [(at, None, on_topic(at % 8)) for at in range(100)]
+    queries += [(-1, None, frozenset()), (-2, None, {5000}), (-3, None, on_topic(0) | on_topic(1))]
+    found = NeighborSearch(frame_of(spark, examples), 5).exact(frame_of(spark, queries))
+    assert dict(found.drop("label").collect()) == brute_force(queries, examples, 5)
+    assert sum(zoned_pairs) <= share * len(queries) * len(examples)
+
+
+def test_the_fallback_compares_fewer_pairs_than_a_cold_search(spark, zoned_pairs):
+    """No buckets agree, and a query's relatives are all smaller, so they lie in other zones."""
+    rng, examples, queries = random.Random(2), [], []
+    for at in range(72):
+        size = 10 * 2 ** (at % 4)
+        parent, stranger = (rng.sample(range(600), size) for _ in range(2))
+        queries.append((at, None, frozenset(parent)))
+        found = [rng.sample(parent, size * 9 // 10) for _ in range(4)]
+        found += [[*stranger[:-1], 1000 + other] for other in range(4)]
+        examples += [(8 * at + n, n % 2, frozenset(codes)) for n, codes in enumerate(found)]
+    offered, asked = (
+        frame_of(spark, rows).withColumn("buckets", F.array(F.xxhash64("codes")))
+        for rows in (examples, queries)
+    )
+    search, compared = NeighborSearch(offered, 3), []
+    for find in (search.exact, search.approximate):
+        found = find(asked).select("id", "neighbors")
+        assert dict(found.collect()) == brute_force(queries, examples, 3)
+        compared.append(sum(zoned_pairs) - sum(compared))
+    assert compared[1] < 0.6 * compared[0]
+
+
+@pytest.mark.parametrize("bitmap_pairs", [candidates.BITMAP_PAIRS, 500])
+def test_a_candidate_pair_is_scored_once(spark, families, monkeypatch, bitmap_pairs):
+    """Relatives share some of three bands, and a crowd of near copies shares them all."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(candidates, "BITMAP_PAIRS", bitmap_pairs)
+    rows = list({codes: (at, label, codes) for at, label, codes in families if codes}.values())
+    rows += [(1000 + at, 0, frozenset({5000, 5001, 5002 + at, 6000})) for at in range(40)]
+    bands = {at: {*enumerate(sorted(own)[:2]), (-1, max(own))} for at, _, own in rows}
+    rows = [row for row in rows if len(bands[row[0]]) == 3]
+    met = {at: [row for row in rows if bands[at] & bands[row[0]]] for at, *_ in rows}
+
+    scored = spark.sparkContext.accumulator(0)
+    in_bulk, singly = candidates.nearest_sets, candidates.pair_distances
+
+    def count_bulk(queries, examples, *more):
+        scored.add(len(queries) * len(examples))
+        return in_bulk(queries, examples, *more)
+
+    def count_singles(*given):
+        return [scored.add(len(found[0])) or found for found in singly(*given)]
+
+    monkeypatch.setattr(candidates, "nearest_sets", count_bulk)
+    monkeypatch.setattr(candidates, "pair_distances", count_singles)
+    buckets = (F.xxhash64(F.lit(at), F.element_at("codes", at)) for at in (1, 2, -1))
+    examples = frame_of(spark, rows).withColumn("buckets", F.array(*buckets))
+    found = NeighborSearch(examples, 3).approximate(examples).where("used_lsh")
+    expected = {at: sets.nearest(own, met[at], 3) for at, _, own in rows if len(met[at]) >= 3}
+    assert dict(found.select("id", "neighbors").collect()) == expected
+    assert scored.value == sum(map(len, met.values()))
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.25])
+def test_signatures_join_fewer_pairs_than_rare_terms(spark, families, monkeypatch, threshold):
+    join, met = SetPairs.sharing_a_key, []
+    monkeypatch.setattr(SetPairs, "sharing_a_key", lambda *a: met.append(join(*a)) or met[0])
+    left, right = families[::2], families[1::2]
+    found = similar_pairs(frame_of(spark, left), frame_of(spark, right), threshold)
+    pairs = [(i, j, a, b) for i, _, a in left for j, _, b in right if a & b]
+    close = [(i, j, len(a & b), len(a | b)) for i, j, a, b in pairs]
+    assert_rows(found, [row for row in close if row[2] / row[3] >= threshold])
+
+    def rarest(codes):
+        return set(sorted(codes)[: int(len(codes) * (1 - threshold)) + 1])
+
+    assert met[0].count() < 0.5 * sum(len(rarest(a) & rarest(b)) for *_, a, b in pairs)
 
 
 def sharing(queries, examples, k):
