@@ -41,7 +41,20 @@ def with_position(
     """Number all rows from 0 in the given order, by a range sort and per-partition offsets."""
     ordered = save(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _POSITION_BITS)
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    start = number_array(starts, "bigint")[partition]
+    start = _partition_starts(ordered.groupBy(partition).count())[partition]
     return ordered.withColumn(name, start + F.col(name) % (1 << _POSITION_BITS))
+
+
+def with_offset(frame: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
+    """Give each row the summed ``size`` of all rows before it, in an order without ties."""
+    ordered = checkpoint(frame.orderBy(*order).withColumn("_partition", F.spark_partition_id()))
+    start = _partition_starts(ordered.groupBy("_partition").sum(size))[F.col("_partition")]
+    so_far = F.sum(size).over(Window.partitionBy("_partition").orderBy(*order))
+    return ordered.withColumn(name, start + so_far - F.col(size)).drop("_partition")
+
+
+def _partition_starts(partitions: DataFrame) -> Column:
+    """For rows of a partition's number and size, the array of the sizes before each."""
+    sizes = dict(partitions.collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    return number_array(starts, "bigint")

@@ -1,130 +1,159 @@
 """Finding the records of CSV files with quoted line breaks, with many tasks to a file.
 
-A task that starts in the middle of a file cannot know whether it is inside quotes. So each line is
-read both ways: it ``opens`` if it ends inside quotes after starting outside, and it ``stays`` if it
-does so after starting inside. These two flags compose, from lines to splits and from splits to
-files. That tells every split how it starts, and only its first lines may have to join another.
+A task that starts in the middle of a file cannot know whether it is inside quotes. So a first pass
+reads each split both ways: it ``opens`` if it ends inside quotes after starting outside, and it
+``stays`` if it does so after starting inside. These flags compose, which tells every split how it
+starts. A second pass cuts it into records where it lies. Only the fragments of the one record that
+may cross each boundary are exchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from termwarp.plans.joins import lookup, measure
-from termwarp.plans.staging import checkpoint
+from termwarp.kernels.quoting import Lines, filled
+from termwarp.plans.joins import lookup
+from termwarp.plans.staging import Staged, stage
 
-# A quote counts only at the start of a field. Outside quotes, a carriage return ends a record.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r]*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_PLACE = {"file": pa.string(), "block": pa.int64()}
+_FLAGS = dict.fromkeys(["opens", "stays", "multi_line"], pa.bool_())
+_OUTLINE = pa.schema({**_PLACE, **_FLAGS, "heading": pa.binary(), "bytes": pa.int64()})
+_PIECES = pa.schema({**_PLACE, "row": pa.int64(), "text": pa.binary(), "is_whole": pa.bool_()})
+# The row of a fragment that continues a record of an earlier split.
+_CONTINUED = -1
 
 
-def ends_in_quotes(line: Column) -> Column:
-    """Whether a line that starts a record leaves a quoted field open."""
-    return ~line.rlike(rf"\A{_FIELD}(?:[,\r]{_FIELD})*+\z")
+def scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each line's ``value``, with its ``split``, which starts at ``block`` of a ``file``."""
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "value", "_metadata.file_path AS file", "_metadata.file_block_start AS block"
+    )
+    return lines.withColumn("split", split_key())
 
 
-def scan_position() -> Column:
-    """Orders the rows of a file scan: by ``file``, by ``block`` (its split) and by ``row``."""
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
+def split_key(file: Column | str = "file", block: Column | str = "block") -> Column:
+    """Eight bytes that stand for a split, so that facts about millions of them fit a broadcast."""
+    return F.xxhash64(file, block)
 
 
-def data_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The ``text`` and ``position`` of every record but blank ones and each file's header.
+def outline_splits(lines: DataFrame) -> Staged:
+    """One row per split, with its file's ``header``. A quote that is never closed is an error.
 
-    Line breaks within quotes are kept as they are. A quote that is never closed is an error.
+    A split starts ``quoted`` or not, is ``headed`` if the header lies in it, and holds so many
+    ``bytes``. Some split of a file is ``multi_line`` exactly if the file has a quoted line break.
     """
-    value = F.col("value")
-    lines = checkpoint(
-        spark.read.text(paths, lineSep="\n")
-        .select(value, scan_position().alias("at"))
+    outlines = lines.mapInArrow(_outlines, from_arrow_schema(_OUTLINE))
+    in_file = Window.partitionBy("file").orderBy("block")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A split with equal flags settles the state whatever came before; one that only opens flips it.
+    opens, stays, flips = F.col("opens"), F.col("stays"), F.col("flips")
+    settled = F.last(F.when(opens == stays, opens.cast("int") + flips), True).over(in_file)
+    splits = (
+        outlines.withColumn("flips", F.count_if(opens & ~stays).over(in_file))
+        .withColumn("ends_quoted", (F.coalesce(settled, F.lit(0)) + flips) % 2 == 1)
         .select(
-            value,
-            "at.*",
-            ends_in_quotes(value).alias("opens"),
-            ends_in_quotes(F.concat(F.lit('"'), value)).alias("stays"),
+            *("file", "block", "bytes", "multi_line"),
+            F.first("heading", True).over(whole_file).cast("string").alias("header"),
+            F.lag("ends_quoted", 1, False).over(in_file).alias("quoted"),
+            (F.isnotnull("heading") & (F.count("heading").over(in_file) == 1)).alias("headed"),
+            F.last("ends_quoted").over(whole_file).alias("unclosed"),
         )
     )
-    splits = measure(_splits(lines), unclosed=F.min(F.when(F.col("unclosed"), F.col("file"))))
-    if splits.facts["unclosed"]:
-        raise ValueError(f"{splits.facts['unclosed']} ends inside a quoted field")
-    placed = lookup(lines, splits.frame, ["file", "block"], size=splits.facts["bytes"])
-    return _records(placed.withColumn("home", F.expr("if(row <= handed_over, heir, block)")))
+    staged = stage(splits, unclosed=F.min(F.when(F.col("unclosed"), F.col("file"))))
+    if staged.facts["unclosed"]:
+        raise ValueError(f"{staged.facts['unclosed']} ends inside a quoted field")
+    return staged
 
 
-def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Give each step the flags of all steps up to it, taken as one.
+def cut_records(lines: DataFrame, splits: Staged) -> DataFrame:
+    """The ``text`` and ``position`` of every record but blank ones and each file's header.
 
-    A step with equal flags settles the state whatever came before; one that only opens flips it.
+    Line breaks within quotes are kept as they are. A record that crosses a boundary instead gives
+    a ``fragment`` in each of its splits, for :func:`mend_records`.
     """
-    opens, stays, flips = F.col("opens"), F.col("stays"), F.col("flips")
-    settled = F.last(F.when(opens == stays, opens.cast("int") + flips), True).over(order)
-    flags = {
-        name: (F.coalesce(settled, F.lit(start)) + flips) % 2 == 1
-        for start, name in enumerate(["opens", "stays"])
-    }
-    return steps.withColumn("flips", F.count_if(opens & ~stays).over(order)).withColumns(flags)
-
-
-def _splits(lines: DataFrame) -> DataFrame:
-    """One row per split. Its rows up to ``handed_over`` end a record begun in split ``heir``."""
-    row = F.col("row")
-    outlines = lines.withColumns(
-        {
-            "closing": F.when(~F.col("stays"), row),
-            "filled": F.when(F.col("value").rlike(r"[^ \r]"), row),
-        }
-    )
-    splits = (
-        _composed(outlines.drop("value"), Window.partitionBy("file", "block").orderBy(row))
-        .groupBy("file", "block")
-        .agg(
-            *(F.max_by(flag, row).alias(flag) for flag in ("opens", "stays")),
-            *(F.min(first).alias(first) for first in ("closing", "filled")),
-            F.max(row).alias("last_row"),
-        )
+    unusual = splits.frame.where("quoted OR headed != (block = 0)")
+    starts = unusual.select(split_key().alias("split"), "quoted", "headed")
+    told = lookup(lines, starts, ["split"], "left", size=24 * splits.rows)
+    told = told.fillna({"quoted": False}).withColumn("headed", F.expr("nvl(headed, block = 0)"))
+    return told.mapInArrow(_pieces, from_arrow_schema(_PIECES)).selectExpr(
+        "if(is_whole, string(text), NULL) AS text",
+        "if(is_whole, NULL, string(text)) AS fragment",
+        "struct(file, block, row) AS position",
     )
-    in_file = Window.partitionBy("file").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def mend_records(fragments: DataFrame) -> DataFrame:
+    """The ``text`` and ``position`` of the records that rows ``fragment``, ``position`` make up."""
+    in_file = Window.partitionBy("file").orderBy("position")
+    parts = F.sort_array(F.collect_list(F.struct("position", "fragment")))
     return (
-        _composed(splits, in_file)
-        .withColumn("quoted", F.lag("opens", 1, False).over(in_file))
-        .withColumn("starter", F.expr("if(NOT quoted OR closing < last_row, block, NULL)"))
-        .select(
-            "file",
-            "block",
-            F.expr("if(quoted, coalesce(closing, last_row), NULL) AS handed_over"),
-            F.last("starter", True).over(earlier).alias("heir"),
-            F.first("filled", True).over(in_file).alias("header_row"),
-            (F.col("opens") & F.lead("block").over(in_file).isNull()).alias("unclosed"),
-        )
+        fragments.select("*", "position.file")
+        .withColumn("record", F.count_if(F.col("position.row") != _CONTINUED).over(in_file))
+        .groupBy("file", "record")
+        .agg(F.array_join(parts.fragment, "").alias("text"), F.min("position").alias("position"))
+        .select("text", "position")
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each ``home``, a run of whole records, in one shuffle."""
-    home = Window.partitionBy("file", "home")
-    in_order = home.orderBy("block", "row")
-    ended = F.count_if(~F.col("opens")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    parts = F.sort_array(F.collect_list(F.struct("block", "row", "value")))
-    joined = (
-        _composed(lines, in_order)
-        .withColumn("ended", ended)
-        .groupBy("file", "home", "ended")
-        .agg(
-            F.array_join(parts.value, "\n").alias("text"),
-            F.expr("int(count_if(row = header_row)) AS headers"),
-        )
-    )
-    found = F.regexp_extract_all("text", F.lit(_RECORD), 0)
-    found = F.filter(found, lambda text: F.trim(text) != "")
-    records = joined.select("*", F.posexplode(found).alias("place", "record"))
-    row = F.row_number().over(home.orderBy("ended", "place")).cast("bigint")
-    position = F.struct("file", F.col("home").alias("block"), row.alias("row"))
-    return records.where("place >= headers").select(
-        F.col("record").alias("text"), position.alias("position")
-    )
+def _splits(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.Array]]]:
+    """What is known about each split, and its lines, a batch at a time."""
+
+    def runs() -> Iterator[tuple[dict, pa.Array]]:
+        for batch in filter(len, batches):
+            changes = np.flatnonzero(np.diff(batch["split"])) + 1
+            for first, end in pairwise([0, *changes, len(batch)]):
+                (split,) = batch.drop_columns("value").slice(first, 1).to_pylist()
+                yield split, batch["value"][first:end]
+
+    return ((split, map(itemgetter(1), own)) for split, own in groupby(runs(), itemgetter(0)))
+
+
+def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split, runs in _splits(batches):
+        found = {"opens": False, "stays": True, "multi_line": False, "bytes": 0}
+        for run in runs:
+            lines = Lines(run)
+            found["bytes"] += run.nbytes
+            found["multi_line"] |= bool(lines.quoted_breaks(found["opens"]).any())
+            for flag in ("opens", "stays"):
+                found[flag] = bool(lines.quoted_breaks(found[flag])[-1])
+            if "heading" not in found and len(texts := filled(lines.pieces())):
+                found["heading"] = texts[0].as_py()
+        yield pa.RecordBatch.from_pylist([split | found], _OUTLINE)
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split, runs in _splits(batches):
+        for row, texts, is_whole in _cut(runs, split["quoted"], split["headed"]):
+            places = (pa.repeat(split[name], len(texts)) for name in _PLACE)
+            rows, marks = row + np.arange(len(texts)), np.full(len(texts), is_whole)
+            yield pa.record_batch([*places, rows, texts, marks], schema=_PIECES)
+
+
+def _cut(runs: Iterable[pa.Array], quoted: bool, headed: bool) -> Iterator[tuple]:
+    """One split's records and fragments, in lots of (first row, texts, whether they are whole)."""
+    is_continued, unended, row = quoted, [], 0
+    for lines in map(Lines, runs):
+        breaks = lines.quoted_breaks(quoted)
+        pieces, quoted = lines.pieces(~breaks), breaks[-1]
+        unended.append(pieces[0].as_py())
+        if len(pieces) == 1:
+            continue
+        first, unended = pa.array([b"".join(unended)]), [pieces[-1].as_py()]
+        if is_continued:
+            yield _CONTINUED, first, False
+            first, is_continued = first[:0], False
+        if len(records := filled(pa.concat_arrays([first, pieces[1:-1]]))):
+            records, headed = records[int(headed) :], False
+            yield row, records, True
+            row += len(records)
+    if quoted:
+        yield _CONTINUED if is_continued else row, pa.array([b"".join(unended)]), False

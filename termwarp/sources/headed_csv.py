@@ -4,63 +4,143 @@ from __future__ import annotations
 
 import csv
 import re
+from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from termwarp.plans.staging import computed_once
-from termwarp.sources.csv_records import data_records, ends_in_quotes, scan_position
+from termwarp.plans.joins import lookup
+from termwarp.plans.ranking import with_offset
+from termwarp.plans.staging import PARTITION_BYTES, Staged, checkpoint, computed_once
+from termwarp.sources import csv_records
 
-# Orders the records of all files: by file name, then by place in the file.
+# Orders the records of all files: by ``file``, by ``block`` (its split) and by ``row``.
 POSITION = "_position"
+# More different first lines than this are taken for files without a header.
+MAX_HEADERS = 1_000
+# Up to so many splits, the files of each header are named. Beyond, each header scans all files.
+LISTED_SPLITS = 100_000
 
-_RAGGED = "_ragged_record"
+_RAGGED, _FRAGMENT = "_ragged_record", "_fragment"
 # Standard CSV: quoted fields may hold line breaks and doubled quotes, and backslashes are text.
 _OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _RAGGED}
 
+Choice = Callable[[DataFrame], list[Column]]
 
-def scan_csv(spark: SparkSession, path: str) -> list[DataFrame]:
-    """One frame for each kind of file at ``path``, with the columns of its header and POSITION.
 
-    A first pass over the lines finds the headers. Many tasks then share each file, without a
-    shuffle unless it has quoted line breaks. A record with more or fewer fields than its header is
-    an error as soon as POSITION is computed.
+def scan_csv(spark: SparkSession, path: str, columns: Choice | None = None) -> list[DataFrame]:
+    """One stored frame for each header at ``path``, with all or the chosen columns and POSITION.
+
+    A first pass over the lines finds the headers. Many tasks then share each file, and its text is
+    not shuffled. A record with more or fewer fields than its header is an error.
     """
-    lines = spark.read.text(path).select("value", scan_position().alias(POSITION))
+    splits = csv_records.outline_splits(csv_records.scan_lines(spark, [path]))
+    is_listed = F.col("headed") & F.lit(splits.rows <= LISTED_SPLITS)
     kinds = (
-        lines.where("trim(value) != ''")
-        .groupBy(F.col(POSITION).file.alias("file"))
+        splits.frame.dropna(subset="header")
+        .groupBy("header")
         .agg(
-            F.min_by("value", POSITION).alias("header"),
-            F.bool_or(ends_in_quotes(F.col("value"))).alias("multi_line"),
+            F.bool_or("multi_line").alias("multi_line"),
+            F.bool_or("quoted").alias("crossed"),
+            F.count("*").alias("splits"),
+            F.sum("bytes").alias("bytes"),
+            F.collect_list(F.when(is_listed, F.col("file"))).alias("files"),
         )
-        .groupBy("header", "multi_line")
-        .agg(F.collect_list("file").alias("files"))
+        .orderBy("header")
+        .take(MAX_HEADERS + 1)
     )
-    scans = [_scan(spark, *kind) for kind in sorted(kinds.collect())]
-    if not scans:
+    if not kinds:
         raise ValueError(f"{path} holds no CSV file with a header")
-    return scans
-
-
-def _scan(spark: SparkSession, header: str, multi_line: bool, files: list[str]) -> DataFrame:
-    paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(file)) for file in files]
-    names = []
-    for name in next(csv.reader([header])):
-        is_usable = name and name.lower() not in map(str.lower, names)
-        names.append(name if is_usable else f"_c{len(names)}")
-    schema = StructType([StructField(name, StringType()) for name in (*names, _RAGGED)])
-    if multi_line:
-        fields = computed_once(F.from_csv("text", schema.toDDL(), _OPTIONS)).alias("fields")
-        parsed = data_records(spark, paths).select(fields, F.col("position").alias(POSITION))
-        rows = parsed.select("fields.*", POSITION)
-    else:
-        reader = spark.read.options(**_OPTIONS, header=True, columnPruning=False)
-        rows = reader.csv(paths, schema).select("*", scan_position().alias(POSITION))
-    problem = F.format_string(
-        "a record of %s does not have the fields of its header: %s", F.col(POSITION).file, _RAGGED
+    if len(kinds) > MAX_HEADERS:
+        raise ValueError(f"the files at {path} have more than {MAX_HEADERS} different headers")
+    return [_Kind(path, kind, splits, len(kinds) == 1, columns).read() for kind in kinds]
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Number scanned rows from 0 by POSITION. They stay where they are, as a split has no gaps."""
+    place = F.col(POSITION)
+    splits = rows.groupBy(place.file.alias("file"), place.block.alias("block")).agg(
+        F.count("*").alias("rows"), F.min(place.row).alias("first")
     )
-    checked = F.when(F.col(_RAGGED).isNull(), F.col(POSITION)).otherwise(F.raise_error(problem))
-    return rows.withColumn(POSITION, checked).drop(_RAGGED)
+    shifts = with_offset(splits, ["file", "block"], "rows", "offset").select(
+        csv_records.split_key().alias("_split"), F.expr("offset - first AS _shift")
+    )
+    keyed = rows.withColumn("_split", csv_records.split_key(place.file, place.block))
+    shifted = lookup(keyed, shifts, ["_split"]).withColumn(name, place.row + F.col("_shift"))
+    return shifted.drop("_split", "_shift")
+
+
+class _Kind:
+    """The files at a path that have one header."""
+
+    def __init__(
+        self, path: str, facts: Row, splits: Staged, is_alone: bool, columns: Choice | None
+    ):
+        self._facts, self._splits, self._columns = facts, splits, columns
+        self._spark = splits.frame.sparkSession
+        listed = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(file)) for file in facts.files]
+        self._paths = [path] if is_alone or not listed else listed
+        self._is_mixed = not is_alone and not listed
+        names = []
+        for name in next(csv.reader([facts.header])):
+            is_usable = name and name.lower() not in map(str.lower, names)
+            names.append(name if is_usable else f"_c{len(names)}")
+        self._schema = StructType([StructField(name, StringType()) for name in (*names, _RAGGED)])
+
+    def read(self) -> DataFrame:
+        """Parse, check and store their records."""
+        if not self._facts.multi_line:
+            return self._stored(self._single_lines()).drop(_FRAGMENT)
+        lines = self._own(csv_records.scan_lines(self._spark, self._paths), F.col("file"))
+        rows = self._stored(self._parsed(csv_records.cut_records(lines, self._splits)))
+        if not self._facts.crossed:
+            return rows.drop(_FRAGMENT)
+        fragments = rows.select(_FRAGMENT, POSITION).toDF("fragment", "position").dropna()
+        mended = csv_records.mend_records(fragments).withColumn("fragment", _no_text())
+        whole = rows.where(F.col(_FRAGMENT).isNull())
+        return whole.union(checkpoint(self._chosen(self._parsed(mended)))).drop(_FRAGMENT)
+
+    def _single_lines(self) -> DataFrame:
+        position = F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+        )
+        reader = self._spark.read.options(**_OPTIONS, header=True, columnPruning=False)
+        rows = reader.csv(self._paths, self._schema).select("*", position.alias(POSITION))
+        return self._own(rows, F.col(POSITION).file).withColumn(_FRAGMENT, _no_text())
+
+    def _own(self, rows: DataFrame, file: Column) -> DataFrame:
+        """Leave out the rows of other headers, if the scan has any."""
+        if not self._is_mixed:
+            return rows
+        own = self._splits.frame.where(F.col("headed") & (F.col("header") == self._facts.header))
+        names = own.select(F.xxhash64("file").alias("_file"))
+        return lookup(rows.withColumn("_file", F.xxhash64(file)), names, ["_file"]).drop("_file")
+
+    def _parsed(self, records: DataFrame) -> DataFrame:
+        fields = computed_once(F.from_csv("text", self._schema.toDDL(), _OPTIONS)).alias("fields")
+        return records.select(fields, "position", "fragment").select(
+            "fields.*", F.col("position").alias(POSITION), F.col("fragment").alias(_FRAGMENT)
+        )
+
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        problem = "a record of %s does not have the fields of its header: %s"
+        refusal = F.raise_error(F.format_string(problem, F.col(POSITION).file, _RAGGED))
+        checked = F.when(F.col(_RAGGED).isNull(), F.col(POSITION)).otherwise(refusal)
+        rows = rows.withColumn(POSITION, checked).drop(_RAGGED)
+        if self._columns is None:
+            return rows
+        return rows.select(*self._columns(rows.drop(_FRAGMENT)), POSITION, _FRAGMENT)
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """Only large files that cannot be split, such as gzip, are shared out first."""
+        rows, wanted = self._chosen(rows), self._facts.bytes // PARTITION_BYTES
+        is_lumpy = 2 * self._facts.splits < wanted
+        return checkpoint(rows.repartition(wanted, POSITION) if is_lumpy else rows)
+
+
+def _no_text() -> Column:
+    return F.lit(None).cast("string")

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from termwarp.corpora import Corpus
 from termwarp.plans.ranking import with_position
-from termwarp.plans.staging import PARTITION_BYTES, checkpoint, estimated_bytes
 from termwarp.sources.files import glob
-from termwarp.sources.headed_csv import POSITION, scan_csv
+from termwarp.sources.headed_csv import POSITION, numbered, scan_csv
 from termwarp.sources.tables import SCHEMAS
 
 MAX_STOP_WORDS = 100_000
@@ -43,7 +42,8 @@ def read_corpus(
     if labelled and POSITION not in rows.columns:
         rows = rows.withColumn("id", F.coalesce("id", F.raise_error(f"a row of {path} has no id")))
     elif labelled and not _has_unique_ids(rows):
-        rows = with_position(rows, [POSITION], "id")
+        is_table = _is_table(spark, path)
+        rows = with_position(rows, [POSITION], "id") if is_table else numbered(rows, "id")
     return rows.drop(POSITION)
 
 
@@ -100,12 +100,7 @@ def _read(
             return table.select(columns(table))
         position = F.struct("_metadata.file_path", "_metadata.row_index").alias(POSITION)
         return table.select(*columns(table), position)
-
-    scans = scan_csv(spark, path)
-    rows = reduce(DataFrame.union, (scan.select(*columns(scan), POSITION) for scan in scans))
-    wanted = sum(map(estimated_bytes, scans)) // PARTITION_BYTES
-    is_lumpy = 2 * rows.rdd.getNumPartitions() < wanted
-    return checkpoint(rows.repartition(wanted, POSITION) if is_lumpy else rows)
+    return reduce(DataFrame.union, scan_csv(spark, path, columns))
 
 
 def _by_header(scan: DataFrame, path: str, required: list[str]) -> dict[str, Column]:

@@ -1,6 +1,8 @@
 """Helpers shared by the tests."""
 
 import math
+import uuid
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -51,3 +53,19 @@ def write_table(path, name, rows):
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def shuffled_bytes(spark):
+    """A list that is filled, at the end, with what each stage of the enclosed jobs has shuffled."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    sizes += [store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages]
