@@ -44,7 +44,7 @@ def dtw_distance(a: Column | str, b: Column | str) -> Column:
 
 
 def dtw_distances_to(points: Column | str, anchors: Sequence[Sequence[float]]) -> Column:
-    """The distances from each row's series to the few fixed series in ``anchors``."""
+    """The distances from each row's series to the ``anchors``, whose size must be checked."""
     fixed = Ragged.of(pa.array(anchors, pa.list_(pa.float64())))
 
     @F.arrow_udf("array<double>")
@@ -82,7 +82,7 @@ def dtw_estimate(a: Column | str, b: Column | str, reach: int = CORRIDOR_REACH)
     """An upper bound on the distance, with work linear in the lengths.
 
     The path between coarsened series is refined within ``reach`` points, after Salvador and Chan
-    (2007). The estimate is exact where a side is so short that this is no more work.
+    (2007). Below about a thousand points a side, the exact distance is cheaper.
     """
     if reach < 1:
         raise ValueError("reach must be positive")

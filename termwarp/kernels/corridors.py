@@ -6,21 +6,17 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from termwarp.kernels.ragged import Ragged, offsets, spans
-from termwarp.kernels.warping import stacks, warp_distances, warp_paths
+from termwarp.kernels.warping import stacks, warp_paths
 
 COARSENING = 8
 # Series are coarsened further where the coarse table would have more cells per point than this.
 COARSE_CELLS = 256
-# A corridor cell costs several plain ones, so a table up to this many reaches wide is swept whole.
-EXACT_REACHES = 12
 
 
 def warp_estimates(a: Ragged, b: Ragged, reach: int) -> np.ndarray:
-    """The cheapest cost inside a corridor; exact for pairs where that is no more work."""
-    is_wide = np.minimum(a.lengths, b.lengths) > EXACT_REACHES * reach
-    result = np.empty(len(a))
-    result[~is_wide] = warp_distances(a.take(~is_wide), b.take(~is_wide))
-    for stack in stacks(is_wide * (a.lengths + b.lengths), np.full(len(a), 2 * reach + 1)):
+    """The cheapest cost within ``reach`` points to either side of the coarse path."""
+    result, has_path = np.where(a.lengths + b.lengths == 0, 0.0, np.inf), a.lengths * b.lengths > 0
+    for stack in stacks(has_path * (a.lengths + b.lengths), np.full(len(a), 2 * reach + 1)):
         x, y = a.take(stack), b.take(stack)
         result[stack] = _sweep_corridors(x, y, _centres(x, y), reach)
     return result

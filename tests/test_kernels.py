@@ -1,5 +1,7 @@
 """The task kernels against plain Python, on generated input."""
 
+import csv
+import io
 import math
 
 import numpy as np
@@ -8,12 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termwarp.kernels import candidates, corridors, overlap, warping
+from termwarp.kernels import bitmaps, candidates, corridors, overlap, warping
 from termwarp.kernels.bounds import Outlines, coarse_bounds, pairs_within, widened
 from termwarp.kernels.linking import join_components
 from termwarp.kernels.point_costs import point_costs
 from termwarp.kernels.porter import stem_word
+from termwarp.kernels.quoting import Lines
 from termwarp.kernels.ragged import Ragged
+from termwarp.kernels.term_pairs import TermPairs
 from tests.plain import series, sets, text
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
@@ -72,6 +76,57 @@ def test_nearest_sets(queries, examples, k):
     assert nearest(queries, examples, k) == plain_nearest(queries, examples, k)
 
 
+def check_bitmap_search(queries, examples, k, limits):
+    found = bitmaps.nearest_sets(*(ragged(s, pa.int32()) for s in (queries, examples)), k, limits)
+    expected = enumerate(plain_nearest(queries, examples, k))
+    within = [(row, at, d) for row, near in expected for d, at, _ in near if d <= limits[row]]
+    assert sorted(zip(*found)) == sorted(within)
+
+
+@repeatable
+@given(term_sets, term_sets, st.integers(1, 5), st.sampled_from([1, 60, 1 << 23]))
+def test_bitmaps_give_the_nearest_sets_within_each_limit(queries, examples, k, words):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bitmaps, "BITMAP_WORDS", words)
+        patch.setattr(bitmaps, "STRIP_WORDS", max(words, 30))
+        check_bitmap_search(queries, examples, k, np.resize([1, 0, 1 / 3, 0.6, 1], len(queries)))
+
+
+def test_bitmaps_with_full_words_and_counts_beyond_a_byte():
+    rng = np.random.default_rng(0)
+    drawn = [frozenset(rng.integers(0, 900, size).tolist()) for size in [1, 5, 30, 4_000] * 300]
+    check_bitmap_search([*drawn[:30], {-1}], drawn[20:], 2, np.ones(31))
+
+
+@repeatable
+@given(term_sets, term_sets, st.sampled_from([(1, 20), (1, 3), (3, 5), (4, 5), (1, 1)]))
+def test_similar_sets_share_a_signature_early_enough(left, right, ratio):
+    def listed(sign, given):
+        found = [{} for _ in given]
+        for row, signature, lacked in zip(*sign(ragged(map(sorted, given), pa.int32()))):
+            found[row][signature] = len(given[row]) - lacked
+        return list(zip(given, found))
+
+    scheme = TermPairs(*ratio)
+    stored = listed(scheme.of_stored, right)
+    for a, own in listed(scheme.of_probing, left):
+        for b, other in stored:
+            if len(a & b) * scheme.whole >= len(a | b) * scheme.part:
+                assert max(min(own[key], other.get(key, 0)) for key in own) >= len(a & b)
+
+
+@settings(repeatable, max_examples=500)
+@given(st.text('"",a\r\n', max_size=30), st.booleans())
+def test_records_end_where_a_csv_reader_ends_them(content, starts_quoted):
+    def parse(text):
+        return [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+
+    lines, opening = Lines(pa.array(content.split("\n"))), '"' * starts_quoted
+    first, *rest = lines.pieces(~lines.quoted_breaks(starts_quoted)).cast("string").to_pylist()
+    found = [parse(piece) for piece in (opening + first, *rest) if piece]
+    assert found == [[record] for record in parse(f"{opening}{content}\n")]
+
+
 def test_only_the_first_copies_of_a_set_are_searched():
     codes = [[1], [0, 1], [1], [-1], [1], [0]]
     examples = pa.table({"id": [9, 8, 7, 6, 5, 4], "codes": pa.array(codes, pa.list_(pa.int32()))})
@@ -130,21 +185,22 @@ def test_estimates_are_costs_of_real_paths(batch, reach):
 
 @repeatable
 @given(term_sets, term_sets, st.integers(1, 5), st.sampled_from([0, 12, 10**6]))
-def test_nearest_candidates_in_small_and_large_buckets(queries, examples, k, matrix_pairs):
+def test_nearest_candidates_in_small_and_large_buckets(queries, examples, k, bitmap_pairs):
     def buckets(codes):
-        return {min(codes), 100 + sum(codes) % 4}
+        return [min(codes), 100 + sum(codes) % 4, 200 + max(codes)]
 
     def block(rows):
-        return pa.table({"codes": [*map(sorted, rows)], "buckets": [[*buckets(r)] for r in rows]})
+        return pa.table({"codes": [*map(sorted, rows)], "buckets": [*map(buckets, rows)]})
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(candidates, "MATRIX_PAIRS", matrix_pairs)
+        patch.setattr(candidates, "BITMAP_PAIRS", bitmap_pairs)
         patch.setattr(candidates, "STRIP_CELLS", 40)
         patch.setattr(candidates, "CODES_PER_STEP", 5)
         found = candidates.nearest_candidates(block(queries), block(examples), k)
     expected = []
     for row, query in enumerate(queries):
-        met = [(at, 0, one) for at, one in enumerate(examples) if buckets(one) & buckets(query)]
+        own = set(buckets(query))
+        met = [(at, 0, one) for at, one in enumerate(examples) if own.intersection(buckets(one))]
         expected += [(row, at, distance) for distance, at, _ in sets.nearest(query, met, k)]
     assert list(zip(*found)) == expected
 
@@ -153,11 +209,9 @@ def test_nearest_candidates_in_small_and_large_buckets(queries, examples, k, mat
 @given(pairs)
 def test_a_corridor_that_covers_the_table_is_exact(batch):
     a, b = sides(batch)
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corridors, "EXACT_REACHES", 0)
-        assert (corridors.warp_estimates(a, b, 40) == warping.warp_distances(a, b)).all()
-        alone = [corridors.warp_estimates(*sides([pair]), 2)[0] for pair in batch]
-        assert corridors.warp_estimates(a, b, 2).tolist() == alone
+    assert (corridors.warp_estimates(a, b, 40) == warping.warp_distances(a, b)).all()
+    alone = [corridors.warp_estimates(*sides([pair]), 2)[0] for pair in batch]
+    assert corridors.warp_estimates(a, b, 2).tolist() == alone
 
 
 @repeatable
