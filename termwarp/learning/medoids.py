@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termwarp.functions.common import number_array, record, stable_sum
-from termwarp.functions.dtw import comparable, dtw_distances_to
+from termwarp.functions.dtw import comparable, dtw_distance, dtw_distances_to
 from termwarp.kernels.ragged import Ragged
 from termwarp.kernels.warping import TIE_DECIMALS, warp_distances
 from termwarp.plans.copies import first_copies
+from termwarp.plans.joins import fits_broadcast, lookup
 from termwarp.plans.ranking import top_per_group, with_position
 from termwarp.plans.staging import Staged, checkpoint, stage
 from termwarp.plans.tiling import Side, tile_buckets
@@ -41,11 +42,11 @@ def cluster_medoids(series: DataFrame, k: int = 6, tolerance: float = 0.025) ->
     Each seed is drawn from all series, in proportion to their distance from the earlier ones.
     Medoids are improved until that would lower the total distance by less than ``tolerance``.
     """
-    series = checkpoint(series.select("id", "points"))
-    medoids, attempt = series.orderBy(_draw(0), "id").take(1), 0
+    stored = stage(series.select("id", "points"), longest=F.max(F.size("points")))
+    medoids, attempt = _first_id(stored.frame, _draw(0)), 0
     while True:
-        medoids, attempt = sorted(medoids, key=lambda medoid: medoid.id), attempt + 1
-        assigned = _assign(series, medoids)
+        medoids, attempt = sorted(medoids), attempt + 1
+        assigned = _assign(stored, medoids)
         distinct = [medoids[cluster] for cluster in sorted(assigned.facts["own_medoid"])]
         if len(distinct) < len(medoids):
             medoids = distinct
@@ -53,12 +54,12 @@ def cluster_medoids(series: DataFrame, k: int = 6, tolerance: float = 0.025) ->
             break
         elif len(medoids) < k:
             pull = comparable(F.col("distance")) / -F.log(_draw(attempt))
-            medoids.append(assigned.frame.orderBy(pull.desc(), "id").first())
+            medoids += _first_id(assigned.frame, pull.desc())
         else:
             better = _best_members(assigned, attempt)
             if sum(member.total for member in better) >= (1 - tolerance) * assigned.facts["total"]:
                 break
-            medoids = series.where(F.col("id").isin([member.id for member in better])).collect()
+            medoids = [member.id for member in better]
     return assigned.frame.select("id", "medoid_id", "distance")
 
 
@@ -67,15 +68,30 @@ def _draw(attempt: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(attempt), "id"), 12) + 0.5) / 2.0**52
 
 
-def _assign(series: DataFrame, medoids: list[Row]) -> Staged:
-    options = F.transform(
-        dtw_distances_to("points", [medoid.points for medoid in medoids]),
-        lambda distance, cluster: record(
-            order=comparable(distance), cluster=cluster, distance=distance
-        ),
-    )
-    nearest = series.withColumn("nearest", F.array_min(options))
-    medoid_id = number_array((medoid.id for medoid in medoids), "bigint")[F.col("nearest.cluster")]
+def _first_id(series: DataFrame, order: Column) -> list[int]:
+    return [row.id for row in series.drop("points").orderBy(order, "id").take(1)]
+
+
+def _with_nearest(series: Staged, medoids: list[int]) -> DataFrame:
+    """Medoids that are sure to fit a broadcast travel to the series; longer ones are joined."""
+
+    def option(distance: Column, cluster: Column) -> Column:
+        return record(order=comparable(distance), cluster=cluster, distance=distance)
+
+    anchors = series.frame.where(F.col("id").isin(medoids)).toDF("medoid", "anchor")
+    if fits_broadcast(8 * len(medoids) * (series.facts["longest"] or 0)):
+        distances = dtw_distances_to("points", list(map(dict(anchors.collect()).get, medoids)))
+        return series.frame.withColumn("nearest", F.array_min(F.transform(distances, option)))
+    each = F.posexplode(number_array(medoids, "bigint")).alias("cluster", "medoid")
+    pairs = lookup(series.frame.select("*", each), anchors, ["medoid"])
+    scored = pairs.select("id", option(dtw_distance("points", "anchor"), F.col("cluster")))
+    nearest = scored.toDF("id", "option").groupBy("id").agg(F.min("option").alias("nearest"))
+    return series.frame.join(nearest.hint("merge"), "id")
+
+
+def _assign(series: Staged, medoids: list[int]) -> Staged:
+    nearest = _with_nearest(series, medoids)
+    medoid_id = number_array(medoids, "bigint")[F.col("nearest.cluster")]
     columns = "id", "points", "nearest.cluster", medoid_id.alias("medoid_id"), "nearest.distance"
     return stage(
         nearest.select(*columns),
