@@ -38,9 +38,11 @@ JOBS = (
     classification.classify_news,
     classification.classify_sentiment,
     series.score_series_pairs,
+    series.find_motifs,
     loading.load_deliveries,
     delivered.classify_deliveries,
     models.fit_news_model,
+    models.condense_news_model,
     models.build_review_index,
     models.fit_news_bayes,
     models.fit_sentiment_logistic,

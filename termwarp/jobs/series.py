@@ -1,14 +1,16 @@
-"""The series scoring job."""
+"""Jobs on a table of series pairs."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from termwarp.operators.series_pairs import distances, parse_pairs
+from termwarp.functions.series import standardize
+from termwarp.operators.motifs import STRETCH_POINTS, stretch_matches
+from termwarp.operators.series_pairs import distances, parse_pairs, usable_series
 from termwarp.plans.staging import spread
 from termwarp.sources.files import require_new
 from termwarp.sources.inputs import read_series_pairs
-from termwarp.sources.outputs import write_distances, write_report
+from termwarp.sources.outputs import write_csv, write_distances, write_report
 
 
 def score_series_pairs(spark: SparkSession, pairs_path: str, output_path: str) -> dict:
@@ -20,3 +22,28 @@ def score_series_pairs(spark: SparkSession, pairs_path: str, output_path: str) -
     write_distances(scored, output_path)
     write_report(spark, output_path, report)
     return report
+
+
+def find_motifs(
+    spark: SparkSession, pairs_path: str, output_path: str, width: int = STRETCH_POINTS
+) -> dict:
+    """Find in every first series the stretch that recurs most closely and the most unusual one.
+
+    Series are standardized as a whole. The table stretches gets every stretch with its match, and
+    the CSV extremes each series' motif and anomaly. Invalid and too short series are only counted.
+    """
+    require_new(spark, output_path)
+    pairs = spread(read_series_pairs(spark, pairs_path).drop("series_b"))
+    series = usable_series(pairs, "series_a", "id")
+    matches = stretch_matches(series.withColumn("points", standardize(series.points)), width)
+    matches.write.parquet(f"{output_path}/stretches")
+
+    stretches = spark.read.schema(matches.schema).parquet(f"{output_path}/stretches")
+    kinds = "stack(2, 'motif', is_motif, 'anomaly', is_anomaly) AS (kind, holds)"
+    extremes = stretches.selectExpr("id", kinds, "first_point", "match_point", "distance")
+    profiled = stretches.where("is_motif").count()
+    extremes = extremes.where("holds").drop("holds")
+    write_csv(extremes, f"{output_path}/extremes", ["id", "kind"], 2 * profiled)
+    report = {"profiled_series": profiled, "skipped_series": pairs.count() - profiled}
+    write_report(spark, output_path, report)
+    return report

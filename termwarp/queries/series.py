@@ -151,6 +151,16 @@ def dtw_subsequence_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching_stretches(_standardized(_first_series(spark, data_dir)), _standardized(usable))
 
 
+def dtw_motifs_and_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 16-point stretch of every first series with its closest recurrence, as the job finds.
+
+    The closest of a series is its motif, and the stretch least like any other its anomaly.
+    """
+    output = scratch_path(spark, "motifs")
+    job.find_motifs(spark, Tables(spark, data_dir).path("series_pairs"), output)
+    return spark.read.parquet(f"{output}/stretches")
+
+
 def series_barycenters(spark: SparkSession, data_dir: str) -> DataFrame:
     """An average series for each shape, refined from its members to be a better template."""
     templates = checkpoint(_templates(spark, data_dir))

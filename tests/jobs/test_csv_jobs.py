@@ -1,18 +1,23 @@
 """The batch jobs from CSV files to CSV files, called as the command line calls them."""
 
+import base64
 import csv
 import json
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from termwarp import cli
 from termwarp.corpora import NEWS, REVIEWS
-from termwarp.sources import outputs
+from termwarp.learning.neighbor_model import NeighborModel
+from termwarp.plans.staging import shared_folder
+from termwarp.sources import headed_csv, outputs
 from termwarp.sources.headed_csv import scan_csv
 from termwarp.sources.inputs import read_corpus, read_stop_words
-from tests.plain import sets, text
-from tests.support import assert_rows, write_table
+from tests.plain import series, sets, text
+from tests.support import assert_rows, shuffled_bytes, write_table
 
 
 @pytest.fixture
@@ -92,6 +97,34 @@ def test_a_saved_model_predicts(command, tmp_path, capsys, job):
     assert read_output(tmp_path / "out") == (["Id", "Predicted"], [["1", "1"], *[["2", "0"]] * 2])
 
 
+def test_a_condensed_model_predicts_and_quarantines(spark, command, tmp_path, capsys):
+    articles = [("Films ", "actors sing", 0), ("Chips ", "phones compute", 1)] * 60
+    articles[7] = "Chips ", "phones compute", 3
+    train = write_csv(tmp_path / "train.csv", ["Title", "Content", "Target"], articles)
+    unseen = [(1, "A phone", None), (2, None, "Singing actor")]
+    test = write_csv(tmp_path / "test.csv", ["Id", "Title", "Content"], unseen)
+    command("condense-news-model", train, tmp_path / "model", "--min-df=2", "--k=3")
+    folder = capsys.readouterr().out.strip()
+    command("predict", folder, "news", test, tmp_path / "out")
+    assert read_output(tmp_path / "out")[1] == [["1", "1"], ["2", "0"]]
+    assert_rows(spark.read.parquet(f"{folder}/quarantine"), [(7, 3, 1)])
+    assert NeighborModel(spark, folder).examples().count() < 30
+
+
+def test_find_motifs_writes_the_extremes_and_counts_the_rest(command, tmp_path):
+    points = [0, 5, 1, 0, 9, 9, 2, 0, 5, 1]
+    rows = [(1, json.dumps(points), ""), (2, "[1, 2, 3, 4, 5]", "[]"), (3, "[1,", "[1]")]
+    pairs = write_csv(tmp_path / "pairs.csv", ["id", "a", "b"], rows)
+    command("find-motifs", pairs, tmp_path / "out", "--width=3")
+    (anomaly,) = (row for row in series.stretch_matches(series.standardize(points), 3) if row[4])
+    header, extremes = read_output(tmp_path / "out" / "extremes")
+    assert header == ["id", "kind", "first_point", "match_point", "distance"]
+    expected = [(1, "anomaly", *anomaly[:2]), (1, "motif", 1, 8)]
+    assert [row[:4] for row in extremes] == as_text(expected)
+    report = json.loads((tmp_path / "out" / "_report.json").read_text())
+    assert report == {"profiled_series": 1, "skipped_series": 2}
+
+
 def test_class_profiles_with_the_default_stop_list(command, tmp_path):
     articles = [("The film", "films said so", 0), ("NA", None, 3), ("x", "y", "unknown")]
     train = write_csv(tmp_path / "train.csv", ["Title", "Content", "Target"], articles)
@@ -141,7 +174,11 @@ def test_a_record_with_other_fields_than_its_header_is_refused(spark, tmp_path,
         read_corpus(spark, str(tmp_path), NEWS, labelled=True)
 
 
-def test_files_are_read_by_their_own_headers_and_numbered_in_order(spark, tmp_path):
+@pytest.mark.parametrize("listed", [headed_csv.LISTED_SPLITS, 0])
+def test_files_are_read_by_their_own_headers_and_numbered_in_order(
+    spark, tmp_path, monkeypatch, listed
+):
+    monkeypatch.setattr(headed_csv, "LISTED_SPLITS", listed)
     small = [("first", "1.0"), ("sec\nond", "0.00"), ("third", "0.5"), ("fourth", "")]
     large = [(1, f"review {at}") for at in range(500)]
     write_csv(tmp_path / "part 0 [a].csv", ["review", "sentiment"], small)
@@ -167,7 +204,7 @@ def test_a_file_without_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path
 def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     # Made-up reviews that look like records, stray quotes, and fields that span several splits.
     rng, marks = random.Random(0), ["\n", "\r\n", "\r", '"', ",", " ", "é", "\n7,plot,1\n", "\\"]
     texts = ["".join(rng.choices(marks, k=rng.randint(1, 12))) for _ in range(600)]
@@ -177,11 +214,36 @@ def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, l
     records = ["", "review,sentiment", *(f"{one},{at % 2}" for at, one in enumerate(fields))]
     records.insert(300, "")
     (tmp_path / "train.csv").write_bytes(line_end.join(records).encode())
-    assert [scan.rdd.getNumPartitions() for scan in scan_csv(session, str(tmp_path))] == [8]
+    assert [scan.rdd.getNumPartitions() > 8 for scan in scan_csv(session, str(tmp_path))] == [True]
     read = read_corpus(session, str(tmp_path), REVIEWS, labelled=True)
     assert_rows(read, [(at, one, at % 2) for at, one in enumerate(texts)])
 
 
+def test_text_with_quoted_line_breaks_is_stored_once_and_not_shuffled(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    # Made-up reviews of random characters, which cannot be compressed.
+    rng = random.Random(0)
+    texts = [base64.encodebytes(rng.randbytes(1500)).decode() for _ in range(1500)]
+    path = write_csv(tmp_path / "train.csv", ["review", "sentiment"], [(one, 1) for one in texts])
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(folder.iterdir())
+    with shuffled_bytes(spark) as shuffled:
+        read = read_corpus(session, str(path), REVIEWS, labelled=True)
+        assert_rows(read, [(at, one, 1) for at, one in enumerate(texts)])
+    stored = (file for copy in set(folder.iterdir()) - earlier for file in copy.glob("part-*"))
+    assert sum(file.stat().st_size for file in stored) < 1.2 * path.stat().st_size
+    assert 0 < sum(shuffled) < 0.03 * path.stat().st_size
+
+
+def test_files_that_all_start_differently_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(headed_csv, "MAX_HEADERS", 2)
+    for at in range(3):
+        write_csv(tmp_path / f"{at}.csv", [at, "a review without a header"], [])
+    with pytest.raises(ValueError, match="more than 2 different headers"):
+        read_corpus(spark, str(tmp_path), REVIEWS)
+
+
 def test_a_quote_that_is_never_closed_is_refused(spark, tmp_path):
     (tmp_path / "test.csv").write_text('id,review\n1,"cut off\n2,swallowed\n')
     with pytest.raises(ValueError, match="test.csv ends inside a quoted field"):

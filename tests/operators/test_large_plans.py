@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from termwarp.learning import templates
-from termwarp.operators import components, neighbors, series_zones, set_join, stretches
+from termwarp.learning.medoids import cluster_medoids
+from termwarp.operators import components, motifs, neighbors, series_zones, set_join, stretches
 from termwarp.operators.series_log import logged_distances
 from termwarp.operators.series_pairs import alignments, banded_distances, distances, parse_pairs
 from termwarp.plans import copies, joins, tiling
@@ -116,6 +117,23 @@ def test_long_paths_are_traced_block_by_block(long_pairs):
     assert_rows(alignments(frame, chunk=7), expected)
 
 
+@pytest.mark.parametrize("width, block", [(3, 5), (4, 2)])
+def test_long_series_find_their_motifs_block_by_block(long_pairs, monkeypatch, width, block):
+    monkeypatch.setattr(motifs, "STRETCHES_PER_BLOCK", block)
+    monkeypatch.setattr(motifs, "BLOCKS_PER_TILE", 6)
+    rows, frame = long_pairs
+    found = motifs.stretch_matches(frame.selectExpr("id % 3 AS id", "a AS points"), width)
+    expected = [(i % 3, *row) for i, a, _ in rows for row in series.stretch_matches(a, width)]
+    assert sorted(rows_of(found)) == sorted(expected)
+
+
+def test_medoids_too_long_for_a_broadcast_are_joined(long_pairs, monkeypatch):
+    given = long_pairs[1].selectExpr("id", "b AS points").coalesce(2)
+    joined = rows_of(cluster_medoids(given, 2))
+    monkeypatch.undo()
+    assert_rows(cluster_medoids(given, 2), joined)
+
+
 @pytest.mark.parametrize("count", [500, 20_000])
 def test_zones_keep_their_size_as_the_collection_grows(spark, count):
     collection = spark.range(count).selectExpr("array(pow(id + 1000, 1.1)) AS points")

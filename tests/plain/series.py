@@ -65,6 +65,18 @@ def best_stretch(template, points):
     return *spans[best], found[best]
 
 
+def stretch_matches(points, width):
+    """(first point, match point, distance, is motif, is anomaly) of every stretch with a match."""
+    stretches, rows = [points[at : at + width] for at in range(len(points) - width + 1)], []
+    for first, stretch in enumerate(stretches):
+        if others := [at for at in range(len(stretches)) if abs(at - first) >= width]:
+            found = distances(stretch, [stretches[at] for at in others])
+            best = found.round(6).argmin()
+            rows.append((first + 1, others[best] + 1, found[best]))
+    rounded = np.round([row[2] for row in rows], 6)
+    return [(*row, at == rounded.argmin(), at == rounded.argmax()) for at, row in enumerate(rows)]
+
+
 def standardize(points):
     if min(points) == max(points):
         return [0.0] * len(points)

@@ -193,6 +193,12 @@ def test_series_barycenters(run, data):
         assert total - series.distances(moved, members).sum() <= 0.02 * template_total + 1e-9
 
 
+def test_dtw_motifs_and_anomalies(run, data):
+    profiles = {i: series.stretch_matches(points, 16) for i, points in standardized(data).items()}
+    expected = [(i, *row) for i, rows in profiles.items() for row in rows]
+    assert_rows(run(queries.dtw_motifs_and_anomalies, data), expected)
+
+
 def test_cluster_series_medoids(run, data):
     everything = standardized(data)
     rows = run(queries.cluster_series_medoids, data)
