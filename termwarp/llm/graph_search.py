@@ -37,11 +37,11 @@ def build_graphs(
         )
 
     columns = "node bigint, ids array<bigint>, vector array<double>, edges array<int>"
-    return build_shards(_usable(vectors), shard_rows, build, columns)
+    return build_shards(_usable(vectors), shard_rows, build, columns, _positions)
 
 
 def search_graphs(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 128) -> DataFrame:
-    """The ``k`` nearest that beam searches of all shards find for rows ``vec_id``, ``embedding``.
+    """The ``k`` nearest that beam searches in the shards find for rows ``vec_id``, ``embedding``.
 
     Columns: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine of the original
     vectors in double precision. A query meets the vectors of its own length, except those with its
@@ -71,7 +71,7 @@ def search_graphs(index: DataFrame, queries: DataFrame, k: int = 5, beam: int =
             found.append(pa.table(columns).take(best))
         return pa.concat_tables(found)
 
-    return search_shards(index, _usable(queries), k, search, pa.float64())
+    return search_shards(index, _usable(queries), k, search, pa.float64(), _positions)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -83,6 +83,11 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _positions(vectors: np.ndarray) -> np.ndarray:
+    rescaled = _rescaled(vectors)
+    return rescaled / np.linalg.norm(rescaled, axis=1, keepdims=True)
+
+
 def _directions(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 

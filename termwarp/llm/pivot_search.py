@@ -10,15 +10,23 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwarp.kernels.ragged import to_lists
-from termwarp.llm.vector_shards import build_shards, finite_vectors, matrix, search_shards
+from termwarp.llm.vector_shards import (
+    TAKES_PART,
+    build_shards,
+    finite_vectors,
+    matrix,
+    search_shards,
+)
 
 FIRST_STEP = 32
 # Covers the rounding of the table's single-precision distances, relative to the largest of them.
 _ROUNDING = 1e-6
+# Scores beyond 64 bits are ranked as the nearer of these.
+_BEYOND = 1 - (1 << 63), (1 << 63) - 1
 
 
 def build_pivot_tables(
@@ -27,12 +35,12 @@ def build_pivot_tables(
     """Index all rows ``vec_id`` and ``embedding``, with each component as ``floor(scale * x)``.
 
     Each shard picks ``pivots`` vectors that lie far apart, and keeps the distances of all its
-    vectors to them. The index is a table that can be saved. Rows with a null id, vectors that are
-    null or not wholly finite, and those too long for a 64-bit product take no part.
+    vectors to them. The index is a table that can be saved. Rows with a null id and vectors that
+    are null or not wholly finite take no part. A scaled component beyond 64 bits is an error.
     """
 
     def build(shard: pa.Table) -> pa.Table:
-        points = matrix(shard["vector"]).astype(float)
+        points = _positions(matrix(shard["vector"]))
         places, columns = np.full(len(points), -1), []
         nearest = np.linalg.norm(points - points.mean(axis=0), axis=1) + 1
         while len(columns) < pivots and nearest.any():
@@ -46,7 +54,7 @@ def build_pivot_tables(
         return indexed.append_column("distances", distances)
 
     columns = "id bigint, vector array<bigint>, pivot bigint, distances array<float>"
-    return build_shards(_quantized(vectors, scale), shard_rows, build, columns)
+    return build_shards(_quantized(vectors, scale), shard_rows, build, columns, _positions)
 
 
 def top_inner_products(
@@ -57,7 +65,8 @@ def top_inner_products(
     Columns: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. A query meets the vectors of
     its own length, except those with its own id; ties go to the smaller id. Queries are screened
     and scaled like the indexed rows, and a repeated id appears once, with its best score. Other
-    columns are ignored, and an empty side gives no rows.
+    columns are ignored, and an empty side gives no rows. Vectors of any norm take part; it is an
+    error only if a score that must be returned does not fit 64 bits.
     """
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -68,7 +77,10 @@ def top_inner_products(
         owners = np.repeat(query_ids, list(map(len, ids)))
         return pa.table({"query_id": owners, "vec_id": np.hstack(ids), "score": np.hstack(scores)})
 
-    return search_shards(index, _quantized(queries, scale), k, search, pa.int64())
+    found = search_shards(index, _quantized(queries, scale), k, search, pa.int64(), _positions)
+    problem = F.format_string("the score of %d and %d does not fit 64 bits", "query_id", "vec_id")
+    checked = F.when(F.col("score").isin(*_BEYOND), F.raise_error(problem))
+    return found.withColumn("score", checked.otherwise(F.col("score")))
 
 
 class PivotTable:
@@ -98,7 +110,7 @@ class PivotTable:
         while len(waiting):
             rows, waiting = np.split(waiting, [max(FIRST_STEP, 3 * scored)])
             scored += len(rows)
-            new = np.einsum("ij,j->i", self._points.take(rows, axis=0), query)
+            new = self._scores(rows, query)
             if len(scores) == k:
                 rows, new = rows[new >= scores[-1]], new[new >= scores[-1]]
             ids, scores = _best(np.append(ids, self._ids[rows]), np.append(scores, new), k)
@@ -106,6 +118,15 @@ class PivotTable:
                 waiting = waiting[bounds[waiting] >= scores[-1]]
         return ids, scores, scored
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        points = self._points.take(rows, axis=0)
+        scores = np.einsum("ij,j->i", points, query)
+        may_overflow = self._squares[rows] * np.square(query, dtype=float).sum() > 2.0**124
+        if may_overflow.any():
+            exact = points[may_overflow].astype(object) @ query.astype(object)
+            scores[may_overflow] = exact.clip(*_BEYOND)
+        return scores
+
     def _bounds(self, query: np.ndarray) -> np.ndarray:
         to_pivots = np.linalg.norm(self._pivots - query, axis=1)
         gaps = self._distances - to_pivots.astype(np.float32)[:, None]
@@ -121,7 +142,15 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return ids[order], scores[order]
 
 
+def _positions(vectors: np.ndarray) -> np.ndarray:
+    return vectors.astype(float)
+
+
 def _quantized(rows: DataFrame, scale: float) -> DataFrame:
-    square = F.aggregate("vector", F.lit(0.0), lambda sum_, x: sum_ + (F.abs(x * scale) + 1) ** 2)
-    vectors = finite_vectors(rows).where(square < float(1 << 63))
-    return vectors.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
+    def whole(x: Column) -> Column:
+        problem = F.format_string("a scaled component of %d does not fit 64 bits", "id")
+        # Spark may work this out before it drops the rows that take no part.
+        is_refused = (F.abs(x * scale) >= 2.0**63) & F.expr(TAKES_PART)
+        return F.when(is_refused, F.raise_error(problem)).otherwise(F.floor(x * scale))
+
+    return finite_vectors(rows).withColumn("vector", F.transform("vector", whole))

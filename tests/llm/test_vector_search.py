@@ -48,10 +48,67 @@ def test_pivot_search_is_exact_on_awkward_vectors(spark, monkeypatch, shard_rows
     monkeypatch.setattr(vector_shards, "ONE_PASS_SHARDS", one_pass)
     monkeypatch.setattr(vector_shards, "QUERY_BLOCK", 3 * max(shard_rows, 20))
     usable, rows = _awkward()
-    empty = [(950, []), (951, [])]
-    vectors = table(spark, [*rows, *empty, (990, [1e30, 0.0])], VECTORS)
+    extreme = [(950, []), (951, []), (990, [2e7, 0.0])]
+    vectors = table(spark, [*rows, *extreme], VECTORS)
     found = top_inner_products(build_pivot_tables(vectors, shard_rows=shard_rows), vectors)
-    assert_rows(found, brute_force(usable + empty, usable + empty, product))
+    assert_rows(found, brute_force(usable + extreme, usable + extreme, product))
+
+
+def test_only_what_cannot_be_written_in_64_bits_is_an_error(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [-3e15, 0.0]), (4, [0.0, 3e15])]
+    vectors = table(spark, rows, VECTORS)
+    index, query = build_pivot_tables(vectors), vectors.where("vec_id = 0")
+    assert_rows(top_inner_products(index, query, k=2), [(0, 1, 1, 2**17 * 10**7), (0, 2, 4, 0)])
+    with pytest.raises(Exception, match="the score of 0 and 2 does not fit"):
+        top_inner_products(index, query, k=3).collect()
+    with pytest.raises(Exception, match="component of 7 does not fit"):
+        build_pivot_tables(table(spark, [(7, [1e30])], VECTORS))
+
+
+@pytest.fixture
+def group_sizes(monkeypatch):
+    """Lists, for every frame that is dealt into groups, whether it has queries and their sizes."""
+    found = []
+
+    def grouped(frame, keys, groups):
+        sizes = frame.groupBy(keys).count().collect()
+        found.append(("floor" in frame.columns, [row["count"] for row in sizes]))
+        return frame.groupBy(keys)
+
+    monkeypatch.setattr(vector_shards, "_grouped", grouped)
+    return found
+
+
+@pytest.mark.parametrize(
+    "build, search, score, spread, least_recall, most_visits",
+    [
+        (build_pivot_tables, top_inner_products, product, 0.03, 1.0, 0.15),
+        (build_graphs, search_graphs, cosine, 0.03, 0.95, 0.15),
+        (build_graphs, search_graphs, cosine, 100, 0.95, 1.0),
+    ],
+    ids=["pivots", "graphs", "graphs of uniform vectors"],
+)
+def test_far_shards_are_skipped(
+    spark, group_sizes, build, search, score, spread, least_recall, most_visits
+):
+    random = np.random.default_rng(4)
+    points = random.normal(0, 0.2, (40, 24)).repeat(120, 0) + random.normal(0, spread, (4800, 24))
+    rows = list(enumerate(points.tolist()))
+    vectors = table(spark, rows, VECTORS)
+    found = rows_of(search(build(vectors, shard_rows=70), vectors.where("vec_id % 150 = 0")))
+    assert recall(found, brute_force(rows, rows[::150], score)) >= least_recall
+    shards, visits = len(group_sizes[0][1]), sum(sum(own) for asks, own in group_sizes if asks)
+    assert shards >= 64 and visits <= most_visits * shards * len(rows[::150])
+
+
+def test_a_third_of_the_rows_under_one_id_crowds_no_group(spark, group_sizes, monkeypatch):
+    monkeypatch.setattr(vector_shards, "QUERY_BLOCK", 50)
+    points = np.random.default_rng(5).normal(size=(500, 4)).tolist()
+    rows = [(min(at, 400), point) for at, point in enumerate(points)] + [(400, points[-1])] * 100
+    vectors = table(spark, rows, VECTORS)
+    found = rows_of(top_inner_products(build_pivot_tables(vectors, shard_rows=50), vectors, k=1))
+    assert sorted(found)[:20] == brute_force(rows, rows[:20], product, k=1) and len(found) == 401
+    assert max(max(sizes) for _, sizes in group_sizes) < 70
 
 
 def test_pivots_spare_most_scores_where_vectors_cluster(spark):
