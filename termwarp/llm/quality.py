@@ -23,22 +23,29 @@ from termwarp.plans.ranking import with_position
 
 # In choosing how many documents to draw, losing a good one is as bad as keeping this many bad ones.
 GOOD_WORTH = 3
+PASSAGE_TOKENS = 256
 
 
 @dataclass(frozen=True)
 class ImportanceModel:
     """For each bucket of n-grams, the log of its probability in the target over that in raw text.
 
-    A text of more than ``passage_tokens`` tokens weighs as much as an average passage of that
-    length in it. Otherwise length alone would decide.
+    The tokens of a text are not independent, and length alone must not decide. So the summed log
+    ratios of n tokens are divided by ``1 + n / passage_tokens``, whatever n is. However long a
+    text grows, it weighs less than an average passage of that many tokens in it.
     """
 
     log_ratios: np.ndarray
-    passage_tokens: int = 128
+    passage_tokens: float = PASSAGE_TOKENS
 
     @classmethod
     def fit(
-        cls, target: DataFrame, raw: DataFrame, buckets: int = 10_000, prior: float = 1.0
+        cls,
+        target: DataFrame,
+        raw: DataFrame,
+        buckets: int = 10_000,
+        prior: float = 1.0,
+        passage_tokens: float = PASSAGE_TOKENS,
     ) -> ImportanceModel:
         """Count the n-grams of the ``text`` of all rows on both sides.
 
@@ -53,10 +60,11 @@ class ImportanceModel:
         in_target, in_raw = (counted(texts(side), cells, buckets) for side in (target, raw))
         raw_chances = (in_raw + 1) / (in_raw.sum() + buckets)
         draws = prior * buckets
-        return cls(np.log((in_target / raw_chances + draws) / (in_target.sum() + draws)))
+        ratios = (in_target / raw_chances + draws) / (in_target.sum() + draws)
+        return cls(np.log(ratios), passage_tokens)
 
     def log_weight(self) -> Column:
-        """The log weight of a row's ``text``, which is 0 without tokens.
+        """The log weight of a row's ``text``, which is minus infinity without tokens.
 
         To the last digit, it does not depend on the rows around it.
         """
@@ -64,7 +72,7 @@ class ImportanceModel:
         def weights(batch: pa.RecordBatch) -> np.ndarray:
             features, lengths = _features(batch["text"], len(self.log_ratios))
             sums = row_sums(self.log_ratios[features].sum(axis=0), lengths)
-            return sums / np.maximum(lengths / self.passage_tokens, 1)
+            return np.where(lengths > 0, sums / (1 + lengths / self.passage_tokens), -np.inf)
 
         return text_measure(weights)
 
@@ -77,12 +85,14 @@ class ImportanceModel:
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Add each row's perturbed ``key``, its ``rank`` from 1, and ``keep`` for the first ``k``.
 
-    The noise is a hash of ``doc_id`` and the seed, and equal keys go to the smaller id.
+    The noise is a hash of ``doc_id`` and the seed, and equal keys go to the smaller id. A row of
+    weight zero is ranked last and never kept.
     """
     key = _perturbed(F.col("log_weight"), seed)
     keyed = weights.select("doc_id", "log_weight", key.alias("key"))
     ranked = with_position(keyed, [F.desc("key"), "doc_id"], "rank", save=written)
-    return ranked.withColumns({"rank": F.col("rank") + 1, "keep": F.col("rank") < k})
+    keep = (F.col("rank") < k) & (F.col("log_weight") > -np.inf)
+    return ranked.withColumns({"rank": F.col("rank") + 1, "keep": keep})
 
 
 def resample_by_quality(
@@ -94,7 +104,7 @@ def resample_by_quality(
     the number of documents above the weight that best parts the labelled good ones from the bad:
     as many are drawn as seem to be good. Without both kinds of label that is all of them.
 
-    Null and empty texts have log weight 0, and long ones are read whole. Rows without an id are
+    Null and blank texts are never drawn, and long ones are read whole. Rows without an id are
     left out, and repeated rows are each counted and ranked. Null labels say nothing, and of
     several for one id the worst holds. Other columns are ignored; an empty table gives no rows.
     """
@@ -165,7 +175,8 @@ def _seemingly_good(weights: DataFrame, judged: DataFrame) -> int:
     Log weights are bounded by the passage length, and so is this histogram.
     """
     steps = (
-        weights.join(judged, "doc_id", "left")
+        weights.where(F.col("log_weight") > -np.inf)
+        .join(judged, "doc_id", "left")
         .groupBy(F.floor("log_weight"))
         .agg(F.count("*"), F.count_if("good"), F.count_if(~F.col("good")))
     )

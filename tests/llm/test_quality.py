@@ -5,9 +5,10 @@ import re
 
 import pytest
 
+from termwarp.llm.frames import uniform
 from termwarp.llm.quality import ImportanceModel, gumbel_top_k, keep_quality, resample_by_quality
-from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, documents, prose, table
-from tests.support import plan_of
+from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, documents, prose, table, words_of
+from tests.support import assert_rows, plan_of
 
 LABELS = "doc_id bigint, quality int, toxic int"
 CORRUPTIONS = [
@@ -55,8 +56,9 @@ def test_weights_are_the_log_ratio_of_both_models(spark):
         return math.log(smoothed / raw_chance)
 
     a, opening_a = ratio(1, 3), ratio(1, 2)
-    long = (2 * a + opening_a + 1999 * ratio(0, 1999) + 1998 * ratio(0, 1998)) * 128 / 2000
-    expected = {0: a + opening_a + 2 * ratio(1, 1), 1: 2 * ratio(0, 1), 2: 0, 3: long}
+    long = 2 * a + opening_a + 1999 * ratio(0, 1999) + 1998 * ratio(0, 1998)
+    sums = a + opening_a + 2 * ratio(1, 1), 2 * ratio(0, 1), -math.inf, long
+    expected = {at: sums[at] / (1 + tokens / 256) for at, tokens in enumerate([2, 1, 0, 2000])}
     assert dict(model.weigh(raw).collect()) == pytest.approx(expected)
 
 
@@ -68,9 +70,30 @@ def test_draws_follow_the_weights(spark):
     assert sum(row.doc_id % 2 for row in drawn) == pytest.approx(750, abs=45)
 
 
-def test_without_labels_every_row_with_an_id_is_kept(spark):
+def test_keys_ranks_and_the_number_drawn_equal_a_plain_version(spark):
+    docs = documents(spark, [None, " ", *map(_text, range(2, 200))])
+    good = {at: (at % 7 > 0) != (at % 23 == 0) for at in range(100)}
+    labels = table(spark, [(at, int(is_good), 0) for at, is_good in good.items()], LABELS)
+    drawn = resample_by_quality(docs, labels).collect()
+    weights = {row.doc_id: row.log_weight for row in drawn}
+
+    def mistakes(cut):
+        return sum(3 * (weights[at] < cut) if good[at] else weights[at] >= cut for at in good)
+
+    cut = min(range(-2000, 2000), key=mistakes)
+    k = sum(weight >= cut for weight in weights.values())
+    chances = docs.select("doc_id", uniform("quality", 0)).collect()
+    order = sorted((math.log(-math.log(chance)) - weights[at], at) for at, chance in chances)
+    expected = [(at, weights[at], -key, n, n <= k) for n, (key, at) in enumerate(order, 1)]
+    assert_rows(drawn, expected)
+    assert [row[0] for row in expected[-2:]] == [0, 1] and 0 < k < 198
+
+
+def test_without_labels_every_row_with_an_id_and_a_token_is_kept(spark):
     rows = [(at, text, None, None) for at, text in enumerate(ODD_TEXTS)] * 2
     docs = table(spark, [*rows, (None, "nameless", None, None)], DOCUMENTS)
     drawn = resample_by_quality(docs, table(spark, [], LABELS)).collect()
     assert sorted(row.rank for row in drawn) == list(range(1, len(rows) + 1))
-    assert all(row.keep and row.log_weight == 0 for row in drawn)
+    for row in drawn:
+        is_blank = not words_of(ODD_TEXTS[row.doc_id])
+        assert (row.keep, row.log_weight) == ((False, -math.inf) if is_blank else (True, 0))
