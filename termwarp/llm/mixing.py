@@ -10,8 +10,7 @@ and gradient terms could outgrow a broadcast, these stay in a table that is join
 from __future__ import annotations
 
 import json
-import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -30,31 +29,37 @@ from termwarp.plans.staging import Staged
 
 # The fit ends once every total is this close to its target, or a step gains no more than this.
 TOLERANCE = 1e-3
-MAX_PASSES = 200
+# A fit that has not ended by then is an error.
+MAX_PASSES = 1_000
+EVIDENCE_WORDS = 8.0
+# In choosing a size, domains or sources with at most this share of the weight may run short.
+SHORT_WEIGHT = 0.02
 
 _AMOUNTS = "available", "wanted", "expected"
 _SCALE = "greatest(available, wanted, 1)"
 _ERROR = f"(wanted - expected) / {_SCALE}"
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class DomainClassifier:
     """Naive Bayes over hashed words, with a column of ``log_chances`` for each domain.
 
-    Words are not independent, so a whole text counts as at most ``evidence`` average words of it.
-    That keeps the posterior of a mixed text soft.
+    Words are not independent, so the summed log chances of n words are divided by
+    ``1 + n / evidence``, whatever n is. That keeps the posterior of a long, mixed text soft.
     """
 
     domains: Sequence[str]
     log_priors: np.ndarray
     log_chances: np.ndarray
-    evidence: float = 8.0
+    evidence: float = EVIDENCE_WORDS
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, domains: Sequence[str], buckets: int = 1 << 15
+        cls,
+        labelled: DataFrame,
+        domains: Sequence[str],
+        buckets: int = 1 << 15,
+        evidence: float = EVIDENCE_WORDS,
     ) -> DomainClassifier:
         """Learn from all rows ``text`` and ``domain`` that name one of the ``domains``."""
 
@@ -70,13 +75,13 @@ class DomainClassifier:
         totals = counts.sum(axis=0)
         overall = (counts.sum(axis=1, keepdims=True) + 1) / (totals.sum() + buckets)
         chances = 0.9 * counts / np.maximum(totals, 1) + 0.1 * overall
-        return cls(list(domains), np.log(totals + 1e-9), np.log(chances))
+        return cls(list(domains), np.log(totals + 1e-9), np.log(chances), evidence)
 
     def posteriors(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A row of domain probabilities for each text, and its number of words."""
         words = lowered_words(column)
         logs = self.log_chances.take(bucket(words.values, len(self.log_chances)), axis=0)
-        damping = np.maximum(words.lengths / self.evidence, 1)[:, None]
+        damping = 1 + words.lengths[:, None] / self.evidence
         logs = row_sums(logs, words.lengths) / damping + self.log_priors
         odds = np.exp(logs - logs.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True), words.lengths
@@ -90,17 +95,20 @@ class Targets:
     ``None`` stands for all that are not named, null included, or a table ``source``, ``weight`` of
     any size, in which null is one more source. Sources without a weight get 0. No document is taken
     more than ``max_rate`` times on average.
+
+    A size of ``None`` is the largest that this rate allows. So that a few stray documents cannot
+    decide it, the scarcest targets, up to ``SHORT_WEIGHT`` of the weight, may then run short.
     """
 
     domains: Mapping[str, float]
     sources: Mapping[str | None, float] | DataFrame | None = None
-    size: float = 1.0
+    size: float | None = 1.0
     max_rate: float = 4.0
 
     def __post_init__(self):
         named = self.sources if isinstance(self.sources, Mapping) else {}
         weights = *self.domains.values(), *named.values()
-        if min(self.size, self.max_rate, *weights) < 0:
+        if min(self.size or 0, self.max_rate, *weights) < 0:
             raise ValueError("weights, size and rate must not be negative")
 
 
@@ -345,10 +353,15 @@ def _first_fit(members: DataFrame, domains: Sequence[str], targets: Targets) ->
     if (sources.facts["least"] or 0) < 0:
         raise ValueError("weights must not be negative")
 
-    available, start = sums[:-1], float(min(targets.size, targets.max_rate))
-    budget = float(targets.size * available.sum())
-    weights = np.array([targets.domains.get(name, 0.0) for name in domains], float)
+    available, weights = sums[:-1], np.array([targets.domains.get(n, 0.0) for n in domains], float)
     weights[available < 0.5] = 0
+    if targets.size is None:
+        supplies = zip(weights, available), _supplies(sources.frame.withColumn("weight", weight))
+        budget = targets.max_rate * float(min(map(_largest_budget, supplies)))
+    else:
+        budget = targets.size * float(available.sum())
+    size = budget / max(available.sum(), 1) if targets.size is None else targets.size
+    start = float(min(size, targets.max_rate))
     aimed = sources.frame.select(
         "key",
         "available",
@@ -366,6 +379,21 @@ def _first_fit(members: DataFrame, domains: Sequence[str], targets: Targets) ->
     return _Fit(replace(rates, keys=tuple(held["key"].to_pylist())), *amounts, by_source=by_source)
 
 
+def _supplies(sources: DataFrame) -> list[tuple[float, float]]:
+    """The summed weight and tokens of sources whose ratios agree within 1%: a few thousand sums."""
+    alike = sources.where("weight > 0").groupBy(F.expr("floor(100 * ln(available / weight))"))
+    return [row[1:] for row in alike.sum("weight", "available").collect()]
+
+
+def _largest_budget(supplies: Iterable[tuple[float, float]]) -> float:
+    """The most tokens of which targets with these weights and tokens can each give their share."""
+    ordered = sorted((tokens / weight, weight) for weight, tokens in supplies if weight)
+    if not ordered:
+        return 0.0
+    passed = np.cumsum([weight for _, weight in ordered])
+    return passed[-1] * ordered[np.searchsorted(passed, SHORT_WEIGHT * passed[-1], "right")][0]
+
+
 def _collected_totals(rates: _Rates, members: DataFrame) -> tuple[np.ndarray, float]:
     """One pass: the expected tokens of the domains and keys, and the last step's squared length."""
     rows = rates.sums(members).groupBy("key", "place").sum("amount").collect()
@@ -418,7 +446,7 @@ def _descend(members: DataFrame, fit: _Fit) -> _Fit:
         else:
             length = max(travelled / shift, safe)
     else:
-        _log.warning("the mixture had not settled after %d passes", MAX_PASSES)
+        raise RuntimeError(f"the mixture has not settled after {MAX_PASSES} passes")
     return fit
 
 

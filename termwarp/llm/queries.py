@@ -122,7 +122,7 @@ def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def balanced_mixture(docs: DataFrame, size: float, max_rate: float) -> mixing.Mixture:
+def balanced_mixture(docs: DataFrame, size: float | None, max_rate: float) -> mixing.Mixture:
     """Mix to ``LANGUAGE_WEIGHTS`` and to the square roots of the sources' sizes.
 
     The column ``lang`` only trains the classifier: many texts hold passages in other languages.

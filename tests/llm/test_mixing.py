@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from termwarp.llm import mixing
 from termwarp.llm.mixing import DomainClassifier, Targets, fit_mixture, tempered_sources
 from termwarp.plans import joins
 from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, prose, table, words_of
@@ -43,6 +44,55 @@ def test_posteriors_are_right_on_new_texts_and_soft_on_mixed_ones(classifier):
     assert posteriors[-1, :2].min() > 0.01 and np.allclose(posteriors.sum(axis=1), 1)
 
 
+def test_posteriors_equal_plain_naive_bayes_and_ties_go_to_the_first_domain(spark):
+    texts, buckets = {"b": "x x y", "a": "z z y"}, 1 << 15
+    labelled = spark.createDataFrame(texts.items(), "domain string, text string")
+    model = DomainClassifier.fit(labelled, list(texts), buckets, evidence=2)
+
+    def odds(text, own):
+        overall = {word: " ".join(texts.values()).count(word) + 1 for word in text.split()}
+        chances = [0.3 * own.count(w) + 0.1 * overall[w] / (6 + buckets) for w in text.split()]
+        return np.prod(chances) ** (1 / (1 + len(chances) / 2))
+
+    asked = ["x", "x z z new", "y", ""]
+    docs = table(spark, [(at, text, None, None) for at, text in enumerate(asked)], DOCUMENTS)
+    rates = sorted(fit_mixture(docs, model, Targets({"a": 1, "b": 1})).rates.collect())
+    plain = np.array([[odds(text, own) for own in texts.values()] for text in asked])
+    assert np.allclose([row.posteriors for row in rates], plain / plain.sum(axis=1, keepdims=True))
+    assert [row.domain for row in rates] == ["b", "a", "b", "b"]
+
+
+def test_rates_within_their_limits_equal_dense_least_squares(spark, classifier):
+    shares = {"en": 0.6, "de": 0.2, "fr": 0.2}
+    docs = table(spark, list(_rows(200)), DOCUMENTS)
+    rates = fit_mixture(docs, classifier, Targets(shares)).rates.collect()
+    roots = np.sqrt([row.n_tokens for row in rates])
+    system = np.array([row.posteriors[:3] for row in rates]).T * roots
+    missing = np.array(list(shares.values())) * (roots @ roots) - system @ roots
+    nearest = 1 + np.linalg.lstsq(system, missing)[0] / roots
+    assert [row.rate for row in rates] == pytest.approx(nearest, abs=0.005)
+
+
+@pytest.mark.parametrize(
+    "weights, rates",
+    [({"a": 60, "b": 30, "stray": 1}, [1, 1, 1]), ({"a": 25, "b": 25, "stray": 1}, [0.5, 1, 1])],
+)
+def test_without_a_size_as_much_is_kept_as_the_weights_allow(spark, classifier, weights, rates):
+    text, sources = prose(0, 20, "en"), ["a"] * 60 + ["b"] * 30 + ["stray"]
+    docs = table(spark, [(at, text, "en", source) for at, source in enumerate(sources)], DOCUMENTS)
+    domains = dict(zip(classifier.domains, classifier.posteriors(pa.array([text]))[0][0]))
+    mixture = fit_mixture(docs, classifier, Targets(domains, weights, size=None, max_rate=1))
+    found = {row.source: row.rate for row in mixture.rates.collect()}
+    assert found == pytest.approx(dict(zip(weights, rates)), abs=0.005)
+    assert min(rates) < 1 or mixture.sample(docs).count() == len(sources)
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark, classifier, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_mixture(table(spark, list(_rows(50)), DOCUMENTS), classifier, Targets({"de": 1}))
+
+
 def test_expected_totals_meet_the_targets(spark, classifier):
     rows = [*_rows(700), *((-at - 1, text, None, "blog") for at, text in enumerate(ODD_TEXTS))]
     rows += rows[:3]
