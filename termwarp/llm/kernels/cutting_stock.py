@@ -19,8 +19,8 @@ Pattern = tuple[int, ...]
 
 # The program counts as solved within one bin or this share of its lower bound.
 GAP = 2e-4
-# Every round leaves a complete solution, so running out of them costs only some padding.
-MAX_ROUNDS = 60
+# A program that is not solved after this many rounds for each length is an error.
+ROUNDS_PER_LENGTH = 50
 PIVOTS_PER_ROUND = 64
 _ZERO = 1e-7
 
@@ -62,13 +62,15 @@ def relaxed_solution(histogram: Mapping[int, int], capacity: int) -> dict[Patter
     inverse = np.linalg.inv(columns)
 
     bound = lengths @ demand / capacity
-    for _ in range(MAX_ROUNDS):
+    for _ in range(ROUNDS_PER_LENGTH * len(lengths)):
         prices = inverse.sum(axis=1)
         offers, best = _best_patterns(lengths, prices, capacity)
         bound = max(bound, prices.clip(0) @ demand / best)
         if not offers or prices @ demand - bound <= max(GAP * bound, 1):
             break
         _pivot(basis, inverse, lengths, demand, offers)
+    else:
+        raise RuntimeError("the cutting-stock program has not settled")
     return {pattern: share for pattern, share in zip(basis, demand @ inverse) if share > _ZERO}
 
 
@@ -144,7 +146,7 @@ def _pivot(
     factors, directions = np.zeros((2, PIVOTS_PER_ROUND, len(lengths)))
     for turn in range(PIVOTS_PER_ROUND):
         gains = np.add.reduceat(prices[items], bounds[:-1]) - 1
-        entering = (gains * preference).argmax()
+        entering = ((gains > _ZERO) * gains * preference).argmax()
         if gains[entering] <= _ZERO:
             break
         own = items[bounds[entering] : bounds[entering + 1]]

@@ -140,6 +140,18 @@ def test_generated_columns_beat_first_fit():
     assert sum(cut_stock(histogram, 100).values()) == 9000
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_generated_columns_reach_the_optimum_over_all_patterns(seed):
+    random = np.random.default_rng(seed)
+    lengths, demand = random.choice(range(5, 20), 3, False), random.integers(10**4, 10**5, 3)
+    patterns = [counts for counts in np.ndindex(5, 5, 5) if 0 < lengths @ counts <= 24]
+    bases = np.array(list(combinations(patterns, 3))).transpose(0, 2, 1)
+    shares = np.linalg.solve(bases[np.abs(np.linalg.det(bases)) > 0.5], demand)
+    least = shares[shares.min(axis=1) > -1e-9].sum(axis=1).min()
+    found = relaxed_solution(dict(zip(lengths.tolist(), demand.tolist())), 24)
+    assert sum(found.values()) == pytest.approx(least, rel=3e-4)
+
+
 def test_pruning_keeps_edges_between_tight_clusters():
     random = np.random.default_rng(0)
     points = random.normal(size=(40, 16)).repeat(30, 0) + random.normal(0, 0.02, (1200, 16))
