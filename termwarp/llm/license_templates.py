@@ -2,33 +2,74 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """Wording that states a licence. A match must have the part ``naming`` word for word."""
+
+    license: str
+    text: str
+    naming: str = ""
+
+
+# Most licensed files say this too, so it decides only where nothing else is stated.
+RESERVATION = "LicenseRef-All-Rights-Reserved"
+
+# The GNU licences, with their kind, their version and the date in their title.
+_GNU = {
+    "GPL-1.0": ("General Public", "1", "February 1989"),
+    "GPL-2.0": ("General Public", "2", "June 1991"),
+    "GPL-3.0": ("General Public", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public", "3", "19 November 2007"),
+    "GFDL-1.2": ("Free Documentation", "1.2", "November 2002"),
+    "GFDL-1.3": ("Free Documentation", "1.3", "3 November 2008"),
+}
+# The Creative Commons conditions, their combinations, and the edition of each version.
+_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_COMBINATIONS = "BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"
+_EDITIONS = {"3.0": "Unported", "4.0": "International"}
+
 # The ways in which a one-line notice introduces a licence, and the names that it goes by there.
-_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+_OPENINGS = (
+    "Licensed under",
+    "Released under",
+    "Distributed under",
+    "Available under",
+    "This work is licensed under",
+)
 _NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
-    "Apache-2.0": ["the Apache License, Version 2.0"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "EPL-2.0": ["the Eclipse Public License, version 2.0", "the Eclipse Public License 2.0"],
     "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-ND-4.0": [
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ],
+    **{name: ["the GNU {} License, version {}".format(*facts)] for name, facts in _GNU.items()},
+    **{
+        f"CC-{kind}-{number}": [
+            f"CC {kind} {number}",
+            f"a Creative Commons {'-'.join(map(_TERMS.get, kind.split('-')))} {number}"
+            f" {edition} License",
+        ]
+        for kind in _COMBINATIONS
+        for number, edition in _EDITIONS.items()
+    },
+}
+# How the full texts of the long licences begin.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "Artistic-1.0": "Artistic License. Preamble. The intent of this document is to state",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "MPL-1.1": "Mozilla Public License Version 1.1. 1. Definitions",
+    "MPL-2.0": "Mozilla Public License Version 2.0. 1. Definitions",
+    **{name: "GNU {} License Version {}, {}".format(*facts) for name, facts in _GNU.items()},
 }
 
 _MIT_GRANT = """
@@ -68,6 +109,10 @@ _BSD_ENDORSEMENT = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission.
 """
+_BSD_ADVERTISING = """
+All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder.
+"""
 _BSD_DISCLAIMER = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
 IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
@@ -90,35 +135,52 @@ distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, e
 implied. See the License for the specific language governing permissions and limitations under the
 License.
 """
-_GNU_GRANT = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-{kind} Public License as published by the Free Software Foundation, either version {version} of the
-License, or (at your option) any later version.
+_GNU_NAMING = "GNU {} License as published by the Free Software Foundation, either version {}"
+_GNU_GRANT = f"""
+This program is free software: you can redistribute it and/or modify it under the terms of the
+{_GNU_NAMING} of the License, or (at your option) any later version.
 """
 _MPL_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+_TAGS = [
+    (name, f"SPDX-License-Identifier: {name}{suffix}")
+    for name in _NAMES
+    for suffix in (("", "-only", "-or-later") if name in _GNU else ("",))
+]
+
 TEMPLATES = (
     *(
-        (license_id, f"{opening} {name}.")
+        Template(license_id, f"{opening} {name}.", name.removeprefix("the ").removeprefix("a "))
         for license_id, names in _NAMES.items()
         for name in names
         for opening in _OPENINGS
     ),
-    ("MIT", _MIT_GRANT),
-    ("MIT", _MIT_GRANT + _MIT_TERMS),
-    ("ISC", _ISC_GRANT),
-    ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
-    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
-    ("Apache-2.0", _APACHE_GRANT),
-    ("Apache-2.0", _APACHE_GRANT + _APACHE_TERMS),
-    ("GPL-2.0", _GNU_GRANT.format(kind="General", version=2)),
-    ("GPL-3.0", _GNU_GRANT.format(kind="General", version=3)),
-    ("LGPL-3.0", _GNU_GRANT.format(kind="Lesser General", version=3)),
-    ("AGPL-3.0", _GNU_GRANT.format(kind="Affero General", version=3)),
-    ("MPL-2.0", _MPL_HEADER),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *(Template(name, text, text) for name, text in (*_TAGS, *_TITLES.items())),
+    *(
+        Template(name, _GNU_GRANT.format(*facts), _GNU_NAMING.format(*facts))
+        for name, facts in _GNU.items()
+        if "GPL" in name
+    ),
+    Template("MIT", _MIT_GRANT),
+    Template("MIT", _MIT_GRANT + _MIT_TERMS),
+    Template("ISC", _ISC_GRANT, "provided that"),
+    Template("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    Template("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER, "or promote"),
+    Template(
+        "BSD-4-Clause",
+        _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
+        "advertising materials",
+    ),
+    Template("Apache-2.0", _APACHE_GRANT, "Apache License, Version 2.0"),
+    Template("Apache-2.0", _APACHE_GRANT + _APACHE_TERMS, "Apache License, Version 2.0"),
+    Template("MPL-2.0", _MPL_HEADER, "Mozilla Public License, v. 2.0"),
+    Template(
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain.",
+        "public domain",
+    ),
+    Template(RESERVATION, "All rights reserved."),
 )

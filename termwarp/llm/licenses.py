@@ -12,46 +12,61 @@ from pyspark.sql import functions as F
 
 from termwarp.functions.common import let, record
 from termwarp.llm.frames import texts
-from termwarp.llm.license_templates import TEMPLATES
+from termwarp.llm.license_templates import RESERVATION, TEMPLATES, Template
 from termwarp.plans.staging import computed_once
 
 # The templates travel in the query plan, so their size is checked.
 MAX_TEMPLATE_CHARS = 4 << 20
+# A run of sentences with over this many times the words of a template is no statement of it.
+STRETCH = 8
 
-_WORD, _GAP = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
+# Hyphens and the points within a number join, so BY-NC is not BY and version 2.1 is not 2.
+_LETTER, _GAP = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
+_WORD = rf"{_LETTER}++(?:(?:-|\.(?<=[0-9]\.)(?=[0-9])){_LETTER}++)*+"
 # A line break ends a sentence too, so lines, paragraphs and the whole text are runs of sentences.
 _SENTENCE_END = r"\n|[.!?]\s"
 _PREPARED = (
-    "array<struct<license: string, bigrams: array<string>, length: int, least: int, most: bigint>>"
+    "array<struct<license: string, bigrams: array<string>, naming: array<string>,"
+    " length: int, least: int, most: bigint, longest: int>>"
+)
+_TAKEN = (
+    "array<struct<is_reservation: boolean, minus_shared: int, order: double, license: string,"
+    " first: int, length: int>>"
 )
-_TAKEN = "array<struct<license: string, dice: double, first: int, length: int>>"
 _MATCHES = "array<struct<license: string, dice: double, passage: string>>"
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
+    docs: DataFrame,
+    templates: Sequence[Template | tuple[str, str]] = TEMPLATES,
+    threshold: float = 0.8,
+    stretch: int = STRETCH,
 ) -> DataFrame:
-    """Compare the passages of each text with ``(license, text)`` pairs.
+    """Compare the passages of each text with templates.
 
-    A passage is any run of consecutive sentences or lines, or any run of as many words as the
-    template has. Both sides are reduced to the distinct bigrams of their lower-case words of
-    letters and digits, and match if their Dice coefficient reaches ``threshold``. Related licences
-    match the same words, so matches are taken best first, and one is passed over if a better one
+    A passage is any run of as many words as the template has, or any run of sentences or lines up
+    to ``stretch`` times as long. Both sides are reduced to the distinct bigrams of their lower-case
+    words. They match if their Dice coefficient reaches ``threshold`` and the passage has the words
+    that name the licence and its version. Each template keeps its closest match. Related licences
+    match the same words, so these are taken closest first, and one is passed over if a closer one
     overlaps it by more than half as many bigrams as it shares with its template.
 
     Each row gives ``doc_id``, the best ``license`` with its ``dice`` (null without one), and
-    ``matches``: the best passage of every licence found, from its first word to its last, best
-    first. Ties go to the smaller name. Nothing is shuffled.
+    ``matches``: the best passage of every licence found, from its first word to its last. The best
+    shares the most wording, except that a bare reservation of rights comes last. Ties go to the
+    closer match and then to the smaller name. Nothing is shuffled.
 
-    Null and empty texts match nothing, and long ones are scanned whole. Every row is scanned on its
-    own, also with a null or repeated id. Other columns are ignored; an empty table gives no rows.
+    Null and empty texts match nothing. Long ones are scanned whole, in time linear in their length
+    however often they repeat a notice. Every row is scanned on its own, also with a null or
+    repeated id. Other columns are ignored; an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
-    if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
+    templates = [Template(*template) for template in templates]
+    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates hold more than {MAX_TEMPLATE_CHARS} characters")
     bound = Fraction(threshold).limit_denominator(1_000_000)
-    prepared, anchors, wording = _prepare(docs.sparkSession, templates, bound)
+    prepared, anchors, wording = _prepare(docs.sparkSession, templates, bound, stretch)
     text, nothing = F.col("text"), F.array().cast(_MATCHES)
 
     def search(pairs: Column) -> Column:
@@ -80,7 +95,7 @@ def scan_licenses(
 
 
 def _words(text: Column) -> Column:
-    return F.transform(F.array_remove(F.split(text, f"{_GAP}+"), ""), lambda word: F.lower(word))
+    return F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.lower(word))
 
 
 def _pairs(words: Column) -> Column:
@@ -91,25 +106,26 @@ def _pairs(words: Column) -> Column:
 
 
 def _prepare(
-    spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: Fraction
+    spark: SparkSession, templates: Sequence[Template], threshold: Fraction, stretch: int
 ) -> tuple[Column, list[str], list[str]]:
     """The templates with the sizes that can match them, words that any match needs, all bigrams.
 
     A match shares at least ``least`` bigrams with its template. Leaving out one fewer than that,
     it still holds one of the others, and so the longer word of one of them.
     """
-    given = json.dumps([{"license": name, "text": text} for name, text in templates])
-    given = F.from_json(F.lit(given), "array<struct<license: string, text: string>>")
+    given = F.lit(json.dumps([template._asdict() for template in templates]))
+    given = F.from_json(given, "array<struct<license: string, text: string, naming: string>>")
     rows = spark.range(1, numPartitions=1).select(F.inline(given))
+    parts = (let(_words(F.col(part)), _pairs) for part in ("text", "naming"))
     ratio = threshold / (2 - threshold)
     prepared, anchors, wording = [], set(), set()
-    for name, pairs in rows.select("license", let(_words(F.col("text")), _pairs)).collect():
+    for name, pairs, naming in rows.select("license", *parts).collect():
         if not pairs:
             raise ValueError(f"a template of {name} has fewer than two words")
         bigrams = list(dict.fromkeys(pairs))
         least, most = math.ceil(len(bigrams) * ratio), math.floor(len(bigrams) / ratio)
-        sizes = {"length": len(pairs), "least": least, "most": most}
-        prepared.append({"license": name, "bigrams": bigrams, **sizes})
+        sizes = dict(length=len(pairs), least=least, most=most, longest=stretch * len(pairs))
+        prepared.append({"license": name, "bigrams": bigrams, "naming": naming, **sizes})
         longer = sorted((max(bigram.split(" "), key=len) for bigram in bigrams), key=len)
         anchors.update(longer[least - 1 :])
         wording.update(bigrams)
@@ -120,10 +136,23 @@ def _within_reach(templates: Column, bigrams: Column) -> Column:
     """The templates of which a text with these bigrams holds enough for a match."""
     return F.filter(
         F.filter(templates, lambda entry: F.size(bigrams) >= entry.least),
-        lambda entry: F.size(F.array_intersect(entry.bigrams, bigrams)) >= entry.least,
+        lambda entry: _is_named(entry, bigrams) & (_shared(entry, bigrams) >= entry.least),
     )
 
 
+def _is_named(template: Column, bigrams: Column) -> Column:
+    return F.forall(template.naming, lambda pair: F.array_contains(bigrams, pair))
+
+
+def _shared(template: Column, bigrams: Column) -> Column:
+    return F.size(F.array_intersect(bigrams, template.bigrams))
+
+
+def _part(values: Column, first: Column, length: Column) -> Column:
+    """Some values from position ``first``, counted from 0, at a cost of only their number."""
+    return F.transform(F.array_repeat(first, length), lambda start, at: F.get(values, start + at))
+
+
 def _matches(
     text: Column, pairs: Column, known: Column, templates: Column, threshold: Fraction
 ) -> Column:
@@ -136,15 +165,16 @@ def _matches(
 
         hits = F.filter(known, lambda hit: F.array_contains(template.bigrams, hit.pair)).at
         scored = F.transform(let(hits, passages), lambda span: _scored(pairs, span, template))
-        return F.filter(scored, lambda match: -match.order >= float(threshold))
+        return F.array_min(F.filter(scored, lambda match: -match.order >= float(threshold)))
 
     def found(sentences: Column) -> Column:
-        return F.flatten(F.transform(templates, lambda entry: of_template(entry, sentences)))
+        return F.array_compact(F.transform(templates, lambda entry: of_template(entry, sentences)))
 
     def chosen(tokens: Column) -> Column:
-        return _first_per_license(_taken(F.sort_array(let(_sentences(tokens), found))), tokens)
+        taken = _taken(F.sort_array(let(_sentences(tokens), found)))
+        return _first_per_license(F.sort_array(taken), tokens)
 
-    return let(F.regexp_extract_all(text, F.lit(f"{_WORD}+{_GAP}*"), 0), chosen)
+    return let(F.regexp_extract_all(text, F.lit(f"{_WORD}{_GAP}*"), 0), chosen)
 
 
 def _sentences(tokens: Column) -> Column:
@@ -171,28 +201,19 @@ def _sentence_runs(pairs: Column, hits: Column, sentences: Column, template: Col
     """The runs of sentences that may match a template whose bigrams stand at ``hits``.
 
     A run is no closer than a shorter one unless a shared bigram starts in its first sentence and a
-    new one ends in its last. The look ahead doubles until it holds too many distinct bigrams.
+    new one ends in its last.
     """
 
     def starting_at(first: Column) -> Column:
-        def doubled(state: Column, _: Column) -> Column:
-            length = F.least(2 * state.length.cast("bigint"), F.size(pairs) - first).cast("int")
-            distinct = F.size(F.array_distinct(F.slice(pairs, first + 1, length)))
-            done = (first + length == F.size(pairs)) | (distinct > template.most)
-            return F.when(state.done, state).otherwise(record(length=length, done=done))
-
         def runs(ahead: Column) -> Column:
             shared = F.array_intersect(ahead, template.bigrams)
             places = F.sort_array(F.transform(shared, lambda pair: F.array_position(ahead, pair)))
             enough = F.slice(places, template.least, template.length)
             lasts = F.transform(enough, lambda at: F.get(sentences, first + at.cast("int")).last)
-            return F.transform(
-                F.array_distinct(lasts), lambda last: record(first=first, length=last - first)
-            )
+            lasts = F.filter(F.array_distinct(lasts), lambda last: last - first <= template.longest)
+            return F.transform(lasts, lambda last: record(first=first, length=last - first))
 
-        start = record(length=template.length, done=F.lit(False))
-        reach = F.aggregate(F.sequence(F.lit(0), F.lit(30)), start, doubled).length
-        return let(F.slice(pairs, first + 1, reach), runs)
+        return let(_part(pairs, first, F.least(template.longest, F.size(pairs) - first)), runs)
 
     firsts = F.array_distinct(F.transform(hits, lambda at: F.get(sentences, at).first))
     return F.flatten(F.transform(firsts, starting_at))
@@ -212,7 +233,10 @@ def _word_windows(pairs: Column, hits: Column, template: Column) -> Column:
 
 
 def _scored(pairs: Column, span: Column, template: Column) -> Column:
-    """A passage of ``length`` bigrams from ``first``, as a struct that sorts better ones first."""
+    """A passage of ``length`` bigrams from ``first``, as a struct that sorts closer ones first.
+
+    It is null if the passage has too many or too few distinct bigrams, or lacks the name.
+    """
 
     def compare(own: Column) -> Column:
         def match(shared: Column) -> Column:
@@ -225,21 +249,22 @@ def _scored(pairs: Column, span: Column, template: Column) -> Column:
                 first=span.first,
             )
 
-        return let(F.size(F.array_intersect(own, template.bigrams)), match)
+        may_match = F.size(own).between(template.least, template.most) & _is_named(template, own)
+        return F.when(may_match, let(_shared(template, own), match))
 
-    return let(F.array_distinct(F.slice(pairs, span.first + 1, span.length)), compare)
+    return let(F.array_distinct(_part(pairs, span.first, span.length)), compare)
 
 
 def _taken(found: Column) -> Column:
-    """The sorted matches without those whose words a better one accounts for."""
+    """Of sorted matches, those that no closer one accounts for, as structs that sort best first."""
 
     def add(kept: Column, match: Column) -> Column:
         def covers(better: Column) -> Column:
             end = F.least(better.first + better.length, match.first + match.length)
             return 2 * (end - F.greatest(better.first, match.first)) > -match.minus_shared
 
-        place = {"first": match.first, "length": match.length}
-        entry = record(license=match.license, dice=-match.order, **place)
+        fields = "minus_shared", "order", "license", "first", "length"
+        entry = record(is_reservation=match.license == RESERVATION, **{n: match[n] for n in fields})
         return F.when(F.exists(kept, covers), kept).otherwise(F.array_append(kept, entry))
 
     return F.aggregate(found, F.array().cast(_TAKEN), add)
@@ -248,8 +273,8 @@ def _taken(found: Column) -> Column:
 def _first_per_license(found: Column, tokens: Column) -> Column:
     def add(kept: Column, match: Column) -> Column:
         leading = F.array_join(F.slice(tokens, match.first + 1, match.length), "")
-        last = F.regexp_extract(F.get(tokens, match.first + match.length), f"{_WORD}+", 0)
-        entry = record(license=match.license, dice=match.dice, passage=F.concat(leading, last))
+        last = F.regexp_extract(F.get(tokens, match.first + match.length), _WORD, 0)
+        entry = record(license=match.license, dice=-match.order, passage=F.concat(leading, last))
         known = F.array_contains(kept.license, match.license)
         return F.when(known, kept).otherwise(F.array_append(kept, entry))
 

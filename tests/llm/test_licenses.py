@@ -2,42 +2,56 @@
 
 import random
 import re
+import time
+from functools import cache
 from itertools import accumulate, combinations, pairwise
+from pathlib import Path
 
 import pytest
 
-from termwarp.llm.license_templates import TEMPLATES
+from termwarp.llm.license_templates import RESERVATION, TEMPLATES
 from termwarp.llm.licenses import scan_licenses
 from tests.llm.made_up import ODD_TEXTS, documents, edited, prose, table
 from tests.support import assert_rows, plan_of
 
 
+@cache
 def _words(text):
-    return re.findall(r"[^\W_]+", text.lower())
+    return re.findall(r"[^\W_]+(?:(?:-|(?<=[0-9])\.(?=[0-9]))[^\W_]+)*", text.lower())
 
 
 def _plain_matches(text, threshold):
-    pairs, found = list(pairwise(_words(text))), []
+    pairs, closest = list(pairwise(_words(text))), []
     edges = sorted({0, *accumulate(len(_words(part)) for part in re.split(r"\n|[.!?]\s", text))})
-    for name, wording in TEMPLATES:
+    everything = set(pairs)
+    for name, wording, naming in TEMPLATES:
         template, size = set(pairwise(_words(wording))), len(_words(wording)) - 1
-        if template.isdisjoint(pairs):
+        needed, found = set(pairwise(_words(naming))), []
+        if template.isdisjoint(everything) or not needed <= everything:
             continue
         runs = [(first, end - first - 1) for first, end in combinations(edges, 2)]
         for first, length in runs + [(first, size) for first in range(len(pairs) - size + 1)]:
             own = set(pairs[first : first + length])
             shared = len(own & template)
-            if (dice := 2 * shared / (len(own) + len(template))) >= threshold:
+            dice = 2 * shared / (len(own) + len(template))
+            if dice >= threshold and needed <= own and length <= 8 * size:
                 found.append((-dice, name, -shared, length != size, length, first))
-    taken, best = [], {}
-    for order, name, minus_shared, _, length, first in sorted(found):
+        closest += sorted(found)[:1]
+    taken, ranked, best = [], [], {}
+    for order, name, minus_shared, _, length, first in sorted(closest):
         places = set(range(first, first + length))
         if all(2 * len(places & better) <= -minus_shared for better in taken):
             taken.append(places)
-            best.setdefault(name, -order)
+            ranked.append((name == RESERVATION, minus_shared, order, name))
+    for *_, order, name in sorted(ranked):
+        best.setdefault(name, -order)
     return list(best.items())
 
 
+def _full_text(name):
+    return max((template.text for template in TEMPLATES if template.license == name), key=len)
+
+
 def _matches(spark, texts):
     return [row.matches for row in sorted(scan_licenses(documents(spark, texts)).collect())]
 
@@ -45,7 +59,7 @@ def _matches(spark, texts):
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
 def test_pruning_loses_no_match(spark, threshold):
     chance, texts = random.Random(0), list(ODD_TEXTS)
-    for at, (_, wording) in enumerate(TEMPLATES):
+    for at, (_, wording, _) in enumerate(TEMPLATES):
         notice, gap = edited(wording, at, at % 3), chance.choice(["\n", "\n\n", ". ", " "])
         texts.append(gap.join([prose(at, at % 4), notice, chance.choice(TEMPLATES)[1].upper()]))
     scanned = scan_licenses(documents(spark, texts), threshold=threshold)
@@ -55,7 +69,7 @@ def test_pruning_loses_no_match(spark, threshold):
 
 
 def test_notices_are_found_wherever_they_stand(spark):
-    mit = max((wording for name, wording in TEMPLATES if name == "MIT"), key=len)
+    mit = _full_text("MIT")
     rows = [
         (1, f"{ODD_TEXTS[-1]}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
         (2, "Intro. Released under the GNU General Public License, version 3", "GPL-3.0"),
@@ -71,21 +85,21 @@ def test_notices_are_found_wherever_they_stand(spark):
 def test_every_template_is_found_in_the_middle_of_a_long_text(spark, gap):
     texts = [
         gap.join([prose(at, 400), wording.strip(".\n"), prose(at + 1, 400)])
-        for at, (_, wording) in enumerate(TEMPLATES)
+        for at, (_, wording, _) in enumerate(TEMPLATES)
     ]
-    for (name, wording), matches in zip(TEMPLATES, _matches(spark, texts), strict=True):
+    for (name, wording, _), matches in zip(TEMPLATES, _matches(spark, texts), strict=True):
         assert [match[:2] for match in matches] == [(name, 1.0)]
         assert matches[0].passage in wording and _words(matches[0].passage) == _words(wording)
 
 
 def test_a_licence_is_found_across_inserted_paragraphs(spark):
     # Made up for the test: a licence with a notice and a long repetitive paragraph put into it.
-    *conditions, disclaimer = dict(TEMPLATES)["BSD-2-Clause"].split("\n\n")
+    *conditions, disclaimer = _full_text("BSD-2-Clause").split("\n\n")
     inserted = ["All rights reserved.", "And so on. " * 300]
     text = "\n\n".join([prose(0, 400), *conditions, *inserted, disclaimer, prose(1, 400)])
     (matches,) = _matches(spark, [text])
-    assert [match[0] for match in matches] == ["LicenseRef-All-Rights-Reserved", "BSD-2-Clause"]
-    assert matches[1].dice > 0.95
+    assert [match[0] for match in matches] == ["BSD-2-Clause", RESERVATION]
+    assert matches[0].dice > 0.95
 
 
 def test_notices_are_found_inside_sentences_but_not_by_their_opening_alone(spark):
@@ -94,7 +108,47 @@ def test_notices_are_found_inside_sentences_but_not_by_their_opening_alone(spark
         "This work is licensed under the terms that the two parties agree on.",
     ]
     both, neither = _matches(spark, texts)
-    assert [match.license for match in both] == ["CC0-1.0", "MIT"] and not neither
+    assert [match.license for match in both] == ["MIT", "CC0-1.0"] and not neither
+
+
+def test_a_licence_never_gets_the_name_of_another(spark):
+    stated = {
+        f"Copyright 2024 Someone. All rights reserved.\n{_full_text('MIT')}": "MIT",
+        "All rights reserved.\nSPDX-License-Identifier: MIT": "MIT",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "This work is licensed under the Eclipse Public License, version 2.0.": "EPL-2.0",
+        "Licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Released under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "SPDX-License-Identifier: MIT-0": None,
+        "SPDX-License-Identifier: BSD-3-Clause-Clear": None,
+        "This work is licensed under the Zope Public License, version 2.0.": None,
+        "This work is licensed under the Apache License, Version 1.1.": None,
+        "This work is licensed under CC BY-SA 2.5.": None,
+        _full_text("GPL-3.0").replace("version 3", "version 4"): None,
+        _full_text("Apache-2.0").replace("Apache License", "Educational Community License"): None,
+    }
+    found = sorted(scan_licenses(documents(spark, list(stated))).collect())
+    assert dict(zip(stated, (row.license for row in found))) == stated
+
+
+def test_the_full_licence_texts_of_the_system(spark):
+    folder = Path("/usr/share/common-licenses")
+    stated = {name: name for name in "Apache-2.0 CC0-1.0 LGPL-2.1 MPL-1.1 MPL-2.0".split()}
+    stated |= {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    stated |= {"GFDL-1.2": "GFDL-1.2", "GFDL-1.3": "GFDL-1.3"}
+    stated |= {"BSD": "BSD-3-Clause", "Artistic": "Artistic-1.0"}
+    if not all((folder / name).exists() for name in stated):
+        pytest.skip("the licence texts of a Debian system are not here")
+    found = _matches(spark, [(folder / name).read_text() for name in stated])
+    assert dict(zip(stated, (matches and matches[0].license for matches in found))) == stated
+
+
+def test_many_repeats_of_a_notice_take_no_quadratic_time(spark):
+    texts = ["All rights reserved. " * 50_000, "Released under the MIT License " * 10_000]
+    started = time.monotonic()
+    found = [[match.license for match in matches] for matches in _matches(spark, texts)]
+    assert found == [[RESERVATION], ["MIT"]] and time.monotonic() - started < 120
 
 
 def test_a_template_without_bigrams_is_refused(spark):
