@@ -15,27 +15,39 @@ from termwarp.session import build_session
 from termwarp.sources.files import require_new
 from termwarp.sources.tables import read_table
 
-# The share of the deduplicated tokens that the mixture keeps.
-MIXTURE_SIZE = 0.6
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that importance resampling against the labelled good ones rejects."""
+    """Drop the documents that importance resampling against the labelled good ones rejects.
+
+    Null and blank texts and rows without an id always go. Without labels all others stay.
+    """
     return keep_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that five-word shingles link at a similarity of 0.8."""
+    """Keep one document of each group that five-word shingles link at a similarity of 0.8.
+
+    The smallest id stays, in one row. Blank texts are linked with nothing; rows without an id go.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out overweight sources and languages. No document is taken twice."""
-    return balanced_mixture(docs, MIXTURE_SIZE, max_rate=1.0).sample(docs)
+def mix_sources(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, size: float | None = None
+) -> DataFrame:
+    """Thin out overweight sources and languages. No document is taken twice.
+
+    As much is kept as the weights allow, unless ``size`` names a share of the tokens. A null source
+    is one more source, a null language is unlabelled, and rows without an id go.
+    """
+    return balanced_mixture(docs, size, max_rate=1.0).sample(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 1,024 tokens."""
+    """Tokenize the documents and place their pieces in sequences of 1,024 tokens.
+
+    A null or empty text is only its end token, and a long one is cut into several pieces.
+    """
     return with_checksums(pack_documents(docs))
 
 
@@ -47,17 +59,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, size: float | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``; each reads what the one before has written.
 
     All but the last keep the columns of their input, whatever these are called. Rows without a
-    ``doc_id`` go in the first stage and repeated rows in the second. A null text counts as empty,
-    a null source as one more source, and a null language as unlabelled. Long texts are processed
-    whole, ties go to the smaller id, and an empty table gives no rows.
+    ``doc_id`` or without text go in the first stage, and repeated rows in the second. Long texts
+    are processed whole, ties go to the smaller id, and an empty table gives no rows. ``size`` is
+    that of :func:`mix_sources`.
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+        options = {"size": size} if stage is mix_sources else {}
+        docs = written(stage(spark, docs, sf_dir, **options))
     return docs
 
 
@@ -66,10 +79,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--size", type=float, help="the share of the clean tokens to keep")
     arguments = parser.parse_args()
     spark = build_session("corpus-pipeline")
     require_new(spark, arguments.output)
-    run(spark, arguments.tables).write.parquet(arguments.output)
+    run(spark, arguments.tables, arguments.size).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
