@@ -195,8 +195,10 @@ def test_every_stage_takes_effect(spark, sample, column):
     given, clean, distinct, mixed = (dict(o["doc_id", "text"].collect()) for o in outputs[:4])
     assert given.items() > clean.items() > distinct.items() > mixed.items()
     assert set(distinct) == {row[2] for row in plain_groups(clean, 5, 0.8)}
-    before, after = (sum(len(words_of(t)) for t in kept.values()) for kept in (distinct, mixed))
-    assert after / before == pytest.approx(corpus_pipeline.MIXTURE_SIZE, abs=0.07)
+    budgeted = corpus_pipeline.mix_sources(spark, outputs[2], sample.path, size=0.4)
+    kept = distinct.values(), mixed.values(), [row.text for row in budgeted.collect()]
+    before, after, least = (sum(len(words_of(text)) for text in texts) for texts in kept)
+    assert least / before == pytest.approx(0.4, abs=0.07) and after / before > 0.6
     _check_pieces(outputs[-1].collect(), mixed)
 
 
@@ -206,7 +208,7 @@ def test_the_pipeline_takes_awkward_documents(spark, tmp_path):
     folder = _write_tables(spark, tmp_path, [*rows, (None, "nameless", "en", "s0")])
     pieces = corpus_pipeline.run(spark, folder).collect()
     texts = {at: text for at, text, *_ in rows if at in {piece.doc_id for piece in pieces}}
-    assert len(texts) > 10
+    assert len(texts) > 10 and all(map(words_of, texts.values()))
     _check_pieces(pieces, texts)
 
 

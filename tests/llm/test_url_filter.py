@@ -1,12 +1,13 @@
 """Url rules by example, and the model by held-out accuracy on made-up urls."""
 
+import math
 import random
 import re
 
 import pytest
 
 from termwarp.llm.queries import URL_RULES
-from termwarp.llm.url_filter import UrlModel, judge_urls
+from termwarp.llm.url_filter import Rule, UrlModel, judge_urls
 from tests.llm.made_up import table
 from tests.support import assert_rows, plan_of
 
@@ -34,6 +35,29 @@ def test_the_longest_fitting_rule_decides(spark):
     assert_rows(judged.drop("block_chance"), [(at, *case[1:]) for at, case in zip(ids, cases)])
 
 
+def test_the_first_of_equally_long_rules_wins(spark):
+    rules = [Rule("block", "a.test", "/"), Rule("allow", "test", "/en")]
+    pages, model = table(spark, [(1, "http://a.test/en")], PAGES), UrlModel(0.0, [0.0])
+    for ordered in (rules, rules[::-1]):
+        assert judge_urls(pages, ordered, model).first().verdict == ordered[0].verdict
+
+
+def test_chances_equal_a_plain_sum_over_the_buckets_of_all_n_grams(spark):
+    def grams(name, part):
+        framed = f"^{part}$"
+        return {(name, framed[at : at + n]) for n in (3, 4, 5) for at in range(len(framed) - n + 1)}
+
+    urls = [("a.test", "/a.test/aaaaaa"), ("é漢.test", ""), ("", "/\n"), ("", "")]
+    held = [grams("host", host) | grams("path", path) for host, path in urls]
+    hashed = spark.createDataFrame(set().union(*held)).selectExpr("struct(*)", "hash(*)")
+    buckets = {tuple(gram): value % 50 for gram, value in hashed.collect()}
+    model = UrlModel(0.3, [math.sin(at) for at in range(50)])
+    odds = [0.3 + sum(map(math.sin, set(map(buckets.get, own)))) for own in held]
+    pages = table(spark, [(at, "x://" + "".join(url)) for at, url in enumerate(urls)], PAGES)
+    judged = judge_urls(pages, [], model).select("page_id", "block_chance")
+    assert_rows(judged, [(at, 1 / (1 + math.exp(-own))) for at, own in enumerate(odds)])
+
+
 def test_the_model_generalizes_to_unseen_hosts(spark):
     chance, rows = random.Random(0), []
     for at in range(900):
