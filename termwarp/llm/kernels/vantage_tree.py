@@ -19,8 +19,8 @@ import numpy as np
 
 from termwarp.kernels.ragged import Ragged, offsets
 
-# So many queries take a step together; more would leave the CPU cache when they reach their leaves.
-STEP_QUERIES = 1 << 12
+# So many queries take a step together, and so many pairs are compared, within the CPU cache.
+STEP_QUERIES, STEP_PAIRS = 1 << 14, 1 << 16
 
 _BYTES = np.array([0xFF << 8 * byte for byte in range(8)], np.uint64)
 _BOUND_BITS = np.array([0x0101010101010101 * ((1 << bound) - 1) for bound in range(9)], np.uint64)
@@ -117,11 +117,14 @@ class VantageTree:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(query, point) for all points within ``radius`` in the leaves that a query reaches."""
         places, leaves = self._leaves
+        height = STEP_PAIRS // leaves.shape[1] + 1
         for rows, nodes, _ in self.reach(queries, gaps, radius):
-            differing = leaves[places[nodes]]
-            differing ^= queries[rows, None]
-            close = np.flatnonzero(np.bitwise_count(differing) <= radius)
-            visits, slots = np.divmod(close, leaves.shape[1])
+            apart = np.empty((len(rows), leaves.shape[1]), np.uint8)
+            for strip in (slice(first, first + height) for first in range(0, len(rows), height)):
+                differing = leaves.take(places[nodes[strip]], axis=0)
+                differing ^= queries[rows[strip], None]
+                np.bitwise_count(differing, out=apart[strip])
+            visits, slots = np.divmod(np.flatnonzero(apart <= radius), leaves.shape[1])
             real = slots < self.members.lengths[nodes[visits]]
             visits, slots = visits[real], slots[real]
             yield rows[visits], self.members.values[self.members.starts[nodes[visits]] + slots]

@@ -8,27 +8,27 @@ returns only enough links to connect what it found. Texts are read once and neve
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from termwarp.functions.common import let
 from termwarp.kernels.linking import join_components
-from termwarp.kernels.ragged import Ragged, to_lists
-from termwarp.llm.frames import identified, texts, words, written
+from termwarp.kernels.ragged import to_lists
+from termwarp.llm.frames import identified, texts, written
 from termwarp.llm.kernels.vantage_tree import VantageTree
-from termwarp.llm.kernels.words import row_sums, run_starts
+from termwarp.llm.kernels.words import run_starts
 from termwarp.operators.components import connected_components
 from termwarp.plans.joins import lookup
 from termwarp.plans.shipping import ship
-from termwarp.plans.staging import computed_once, cores
+from termwarp.plans.staging import cores
 
-LEAF_SIZE = 96
+SEED = 42
+LEAF_SIZE = 192
 # Shards hold up to about this many fingerprints, and shrink until every core has some.
 SHARD_SIZE, LEAST_SHARD_SIZE = 1 << 20, 1 << 10
 # The top of the tree is shaped on a sample, which decides only how even the shards are.
@@ -46,26 +46,16 @@ def fingerprints(docs: DataFrame, width: int = 5) -> DataFrame:
     XXH64 with seed 42, its words joined by blanks. A bit is set if over half of the hashes have it.
     A text with fewer words is one shingle, and a null or blank text has the fingerprint 0.
     """
-
-    def hashes(own: Column) -> Column:
-        def hashed(start: Column) -> Column:
-            return F.xxhash64(F.array_join(F.slice(own, start, width), " "))
-
-        starts = F.sequence(F.lit(1), F.greatest(F.size(own) - width + 1, F.lit(1)))
-        return F.when(F.size(own) > 0, F.transform(starts, hashed))
+    if width < 1:
+        raise ValueError("the width must be positive")
 
     @F.arrow_udf("bigint")
-    def majority_bits(lists: pa.Array) -> pa.Array:
-        return pa.array(_majority_bits(Ragged.of(lists)))
+    def simhash(column: pa.Array) -> pa.Array:
+        found = [_simhash(text.as_py(), width) for text in column.cast(pa.large_binary())]
+        return pa.array(found, pa.int64())
 
-    if width < 1:
-        raise ValueError("the width must be positive")
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return (
-        texts(docs, F.col("doc_id").cast("bigint"))
-        .select("doc_id", computed_once(let(words(lowered), hashes)).alias("hashes"))
-        .select("doc_id", majority_bits("hashes").alias("fingerprint"))
-    )
+    rows = texts(docs, F.col("doc_id").cast("bigint"))
+    return rows.select("doc_id", simhash("text").alias("fingerprint"))
 
 
 def simhash_groups(docs: DataFrame, width: int = 5, radius: int = 3) -> DataFrame:
@@ -154,14 +144,12 @@ def _shared() -> Column:
     return (F.min("doc_id") < F.max("doc_id")).alias("shared")
 
 
-def _majority_bits(hashes: Ragged) -> np.ndarray:
-    """The bits that over half of each list have. One sum counts a bit in either half of a word."""
-    values, found = hashes.values.view(np.uint64), np.zeros((len(hashes), 2), np.uint32)
-    for bit in range(32):
-        counts = row_sums(values >> bit & 0x1_0000_0001, hashes.lengths)
-        is_common = counts.view(np.uint32).reshape(-1, 2) > hashes.lengths[:, None] // 2
-        found |= is_common.astype(np.uint32) << bit
-    return found.view(np.int64).ravel()
+def _simhash(text: bytes, width: int) -> int:
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(words[skipped:] for skipped in range(min(width, len(words))))))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
+    counts = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    return np.packbits(counts > len(hashes) // 2).view("<i8").item()
 
 
 def _top_tree(points: DataFrame, count: int, shard_size: int) -> VantageTree:
