@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pandas.util import hash_array
 
 from termwarp.kernels.ragged import Ragged, offsets, spans
 
@@ -20,6 +19,7 @@ from termwarp.kernels.ragged import Ragged, offsets, spans
 _LEVELS = np.array([0, *(1 << power for power in range(31))])
 
 # Columns of (set, signature, number of terms that a partner lacks if it shares no earlier one).
+# The high half of a signature is its later term.
 Signatures = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -84,5 +84,6 @@ def _signatures(sets: Ragged, classes: np.ndarray, lacking: np.ndarray) -> Signa
     lacked = paired[:-1] - paired[offsets(heads.lengths)[owners]]
     mates[lacked > lacking[owners]] = 0
     later = np.repeat(np.arange(len(codes)), mates)
-    pairs = hash_array(codes[order[spans(firsts, mates)]] << 32 | codes[later])
-    return owners[later], (pairs >> 1).view(np.int64) ^ classes[owners[later]], lacked[later]
+    # The terms of a class agree in their low bits, which leaves these free to tell the classes.
+    levels, apart = classes[owners[later]], codes[order[spans(firsts, mates)]] ^ codes[later]
+    return owners[later], codes[later] << 32 | apart << 1 | levels, lacked[later]

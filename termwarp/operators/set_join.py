@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from termwarp.kernels.ragged import Ragged, to_struct_lists
 from termwarp.kernels.term_pairs import Signatures, TermPairs
 from termwarp.plans.copies import Copies
-from termwarp.plans.joins import fits_broadcast, lookup, measure
+from termwarp.plans.joins import fits_broadcast, lookup, total_bytes
 from termwarp.plans.staging import checkpoint, computed_once, concurrently
 from termwarp.plans.tiling import Side, tile_buckets
 
@@ -41,20 +41,26 @@ class SetPairs:
             left.sparkSession, lambda: Copies.of(left, values), lambda: Copies.of(right, values)
         )
 
-    def sharing_a_key(self, with_keys: Listing, with_left_keys: Listing | None = None) -> DataFrame:
-        """One row per pair and shared ``key``; ``with_keys`` lists each set under its keys."""
+    def sharing_a_key(
+        self, with_keys: Listing, with_left_keys: Listing | None = None, family: str = "key"
+    ) -> DataFrame:
+        """One row per pair and shared ``key``; ``with_keys`` lists each set under its keys.
+
+        Crowded keys are found by counting each ``family``, which may be coarser than the key.
+        """
 
         def keyed(copies: Copies, listing: Listing, prefix: str) -> DataFrame:
             rows = listing(copies.distinct.spread()).drop("codes", "digest", "copies")
             return rows.toDF(*(c if c == "key" else f"{prefix}_{c}" for c in rows.columns))
 
-        # Sorted, the partners of a key lie next to each other in a broadcast table's memory.
-        listed = keyed(self.left, with_left_keys or with_keys, "left").sortWithinPartitions("key")
-        left, right = measure(listed), keyed(self.right, with_keys, "right")
-        if fits_broadcast(left.facts["bytes"]):
-            return right.join(F.broadcast(left.frame), "key")
-        sides = Side(left.frame, ["left_id"]), Side(right, ["right_id"])
-        return tile_buckets(*sides, ["key"], SETS_PER_BLOCK).join(["key"])
+        left = keyed(self.left, with_left_keys or with_keys, "left")
+        right = keyed(self.right, with_keys, "right")
+        if fits_broadcast(left.select(total_bytes(left)).first()[0]):
+            # Sorted, the partners of a key lie next to each other in the broadcast table's memory.
+            return right.join(F.broadcast(left.sortWithinPartitions("key")), "key")
+        left, right = (side.withColumn("family", F.expr(family)) for side in (left, right))
+        sides = Side(left, ["left_id"]), Side(right, ["right_id"])
+        return tile_buckets(*sides, ["family"], SETS_PER_BLOCK).join(["key"]).drop("family")
 
     def with_overlap(self, pairs: DataFrame) -> DataFrame:
         """Add the sizes ``shared`` and ``union`` to pairs of ``left_id`` and ``right_id``."""
@@ -147,6 +153,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     met = sets.sharing_a_key(
         lambda stored: under_signatures(stored, scheme.of_stored, early="pair", late="~pair"),
         lambda own: under_signatures(own, scheme.of_probing, early="pair, ~pair", late="pair"),
+        family="shiftright(key, 32)",
     )
     candidates = met.where(sizes_fit & least.sketches_allow() & ~met_just_before)
     pairs = sets.with_overlap(candidates.select("left_id", "right_id").distinct())

@@ -58,7 +58,7 @@ class Tiles:
 
     def join(self, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join the sides on ``keys``, tile by tile."""
-        on = [TILE, *keys]
+        on = [*keys, TILE]
         left, right = (
             side.drop(BUNDLE).repartition(self.tasks, *on) for side in (self.left, self.right)
         )
