@@ -6,8 +6,8 @@ matches per query and a grouped top-k merges them, so pairs are never rows.
 
 Where both sides are large, the examples are divided into zones by content and size, and queries
 first meet their own zone. That bounds the k-th distance: they then skip the zones that cannot reach
-it, and other tiles return only what does. A query with too few LSH candidates starts with a bound,
-from the examples that share the longest band prefixes with it.
+it, and other tiles return only what does. In the largest searches, a query with too few LSH
+candidates starts with a bound, from the examples that share the longest band prefixes with it.
 
 A join on terms would not save the exact search any work: the k-th neighbour of a text is usually so
 distant that even the best prefix filter keeps half of all pairs, each at many times the cost.
@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import cached_property, partial
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,8 @@ SCANNING_QUERIES = 32_768
 SEEKING_QUERIES = 2_048
 # With fewer blocks of examples than this, a second pass costs more than its bounds save.
 BOUNDED_BLOCKS = 16
+# A forest costs about 30,000 pairs for each row, so it is planted where that is a small share.
+FOREST_PAIRS_PER_ROW = 2_000_000
 
 
 class NeighborSearch:
@@ -99,7 +102,7 @@ class NeighborSearch:
         if served.rows < probes.rows:
             rest = probes.frame.join(broadcast_if_small(served), "digest", "left_anti")
             rest = replace(probes, frame=rest, rows=probes.rows - served.rows)
-            searched = self._nearest_of_all(rest, from_forest=True)
+            searched = self._nearest_of_all(rest, is_fallback=True)
             results = results.unionByName(searched, allowMissingColumns=True)
         return self._answer(copies, results).fillna({"used_lsh": False})
 
@@ -141,25 +144,27 @@ class NeighborSearch:
         scan = Scan(probes.frame.select("digest", "codes", "buckets"), examples, 2 * SETS_PER_BLOCK)
         return scan.apply(partial(_block_candidates, k=self.k), self.match_schema)
 
-    def _nearest_of_all(self, probes: Staged, from_forest: bool = False) -> DataFrame:
+    def _nearest_of_all(self, probes: Staged, is_fallback: bool = False) -> DataFrame:
         if _can_scan(probes) or self._examples.rows <= BOUNDED_BLOCKS * SETS_PER_BLOCK:
             return self._nearest(self.all_tiles(probes))
-        zones, last = self._zones, F.get("neighbors", self.k - 1).distance
-        queries = probes.frame.select("digest", "codes", F.lit(1.0).alias("limit"))
+        zones, sizes = self._zones, (probes.rows, self._examples.rows)
 
-        def bounded(by: DataFrame) -> DataFrame:
+        def bounded(queries: DataFrame, by: DataFrame) -> DataFrame:
             """The queries with the ``neighbors`` among some matches, which lower their limit."""
             found = queries.join(merge_matches(by, ["digest"], self.k), "digest", "left")
+            last = F.get("neighbors", self.k - 1).distance
             return checkpoint(found.withColumn("limit", F.least("limit", last)))
 
         def matches(visits: DataFrame) -> DataFrame:
             tiles = _tiles(visits, zones.placed.drop("buckets"), ["zone"])
             return tiles.apply(partial(_tile_matches, k=self.k), self.match_schema)
 
-        queries = checkpoint(queries.withColumn("zone", zones.home()))
-        if from_forest:
-            queries = bounded(forest_matches(queries, zones.placed, self.k)).drop("neighbors")
-        near = bounded(matches(queries))
+        start = F.lit(1.0).alias("limit"), zones.home().alias("zone")
+        at_home = checkpoint(probes.frame.select("digest", "codes", *start))
+        if is_fallback and prod(sizes) > FOREST_PAIRS_PER_ROW * sum(sizes):
+            likely = forest_matches(at_home, zones.placed, self.k)
+            at_home = bounded(at_home, likely).drop("neighbors")
+        near = bounded(at_home, matches(at_home))
         others = F.explode(F.array_remove(zones.within("limit"), F.col("zone")))
         visits = near.drop("neighbors").withColumn("zone", others)
         found = near.select("digest", F.inline("neighbors")).unionByName(matches(visits))

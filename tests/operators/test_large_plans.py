@@ -41,6 +41,7 @@ LOW_LIMITS = [
     (copies, "EXPAND_BLOCK", 10),
     (neighbors, "SETS_PER_BLOCK", 64),
     (neighbors, "BOUNDED_BLOCKS", 2),
+    (neighbors, "FOREST_PAIRS_PER_ROW", 0),
     (set_join, "SETS_PER_BLOCK", 32),
     (series_zones, "SERIES_PER_BLOCK", 8),
     (series_zones, "SERIES_PER_ZONE", 3),

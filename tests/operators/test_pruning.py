@@ -84,8 +84,9 @@ def test_content_zones_are_skipped_though_all_sets_have_one_size(
     assert sum(zoned_pairs) <= share * len(queries) * len(examples)
 
 
-def test_the_fallback_compares_fewer_pairs_than_a_cold_search(spark, zoned_pairs):
+def test_the_fallback_compares_fewer_pairs_than_a_cold_search(spark, zoned_pairs, monkeypatch):
     """No buckets agree, and a query's relatives are all smaller, so they lie in other zones."""
+    monkeypatch.setattr(neighbors, "FOREST_PAIRS_PER_ROW", 0)
     rng, examples, queries = random.Random(2), [], []
     for at in range(72):
         size = 10 * 2 ** (at % 4)
