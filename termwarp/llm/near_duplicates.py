@@ -17,7 +17,7 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwarp.functions.common import total
@@ -32,7 +32,6 @@ from termwarp.llm.kernels.words import (
     lowered_words,
     mix,
     row_sums,
-    run_starts,
     shingle_sets,
 )
 from termwarp.operators.components import connected_components
@@ -102,16 +101,23 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     single = identified(docs).join(broadcast_if_small(surplus), "doc_id", "left_anti")
     if not surplus.facts["repeated"]:
         return single.to(docs.schema)
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
     repeated = docs.join(broadcast_if_small(surplus).where("kept"), "doc_id", "left_semi")
-    firsts = repeated.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1")
+    wrapped = repeated.select("doc_id", F.struct("text").alias("text"), F.struct("*").alias("row"))
+    firsts = wrapped.groupBy("doc_id").agg(F.max_by("row", "text").alias("row"))
     return single.union(firsts.select("row.*")).to(docs.schema)
 
 
 def _sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each document's size and digest and, if it may have a partner, its shingles."""
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    (size,) = rows.select(total(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()
+    size, repeats = rows.select(
+        total(F.octet_length("text").cast("bigint") + ROW_BYTES),
+        F.count("*") - F.count_distinct("doc_id"),
+    ).first()
+    if repeats:
+        rows = rows.groupBy("doc_id").agg(F.max("text").alias("text"), F.count("*").alias("n_rows"))
+    else:
+        rows = rows.withColumn("n_rows", F.lit(1).cast("bigint"))
     census = _Census(width, threshold, size // BLOCK_BYTES + 1, 60 - size.bit_length())
     block = F.pmod(F.xxhash64("doc_id"), F.lit(census.blocks)).alias("block")
     blocks = rows.select("*", block).groupBy("block")
@@ -176,12 +182,9 @@ class _Census:
         )
 
     def _read(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, Ragged]:
-        """A block's distinct ids, the number of rows with each, and their sets."""
-        block = block.sort_by([("doc_id", "ascending"), ("text", "descending")])
-        ids = block["doc_id"].to_numpy()
-        firsts = run_starts(ids)
-        words = lowered_words(block["text"].take(firsts).combine_chunks())
-        return ids[firsts], np.diff(firsts, append=len(ids)), shingle_sets(words, self.width)
+        """A block's ids, the number of rows that had each, and their sets."""
+        sets = shingle_sets(lowered_words(block["text"].combine_chunks()), self.width)
+        return block["doc_id"].to_numpy(), block["n_rows"].to_numpy(), sets
 
     def _keys(self, sets: Ragged) -> np.ndarray:
         return (sets.values >> np.uint64(self.spare_bits)).view(np.int64)
