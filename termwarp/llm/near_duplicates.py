@@ -104,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     repeated = docs.join(broadcast_if_small(surplus).where("kept"), "doc_id", "left_semi")
     wrapped = repeated.select("doc_id", F.struct("text").alias("text"), F.struct("*").alias("row"))
     firsts = wrapped.groupBy("doc_id").agg(F.max_by("row", "text").alias("row"))
-    return single.union(firsts.select("row.*")).to(docs.schema)
+    return firsts.select("row.*").unionByName(single)
 
 
 def _sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:

@@ -39,7 +39,7 @@ def test_the_filter_keeps_exactly_the_rows_drawn_without_moving_them(spark, k):
     labels = table(spark, [(at, int(at % 7 > 0), 0) for at in range(70)], LABELS)
     drawn = resample_by_quality(docs, labels, k, seed=5).where("keep").collect()
     kept = keep_quality(docs, labels, k, seed=5)
-    assert len(drawn) == min(k, len(rows) - 1)
+    assert len(drawn) == min(k, sum(at is not None and bool(words_of(text)) for at, text in rows))
     assert sorted(row.doc_id for row in kept.collect()) == sorted(row.doc_id for row in drawn)
     assert kept.dtypes == docs.dtypes and not re.search("Exchange|Join", plan_of(kept))
     assert plan_of(kept).count("ArrowEvalPython") <= 1
