@@ -141,7 +141,12 @@ def test_a_candidate_pair_is_scored_once(spark, families, monkeypatch, bitmap_pa
 @pytest.mark.parametrize("threshold", [0.6, 0.25])
 def test_signatures_join_fewer_pairs_than_rare_terms(spark, families, monkeypatch, threshold):
     join, met = SetPairs.sharing_a_key, []
-    monkeypatch.setattr(SetPairs, "sharing_a_key", lambda *a: met.append(join(*a)) or met[0])
+
+    def recorded(*given, **options):
+        met.append(join(*given, **options))
+        return met[0]
+
+    monkeypatch.setattr(SetPairs, "sharing_a_key", recorded)
     left, right = families[::2], families[1::2]
     found = similar_pairs(frame_of(spark, left), frame_of(spark, right), threshold)
     pairs = [(i, j, a, b) for i, _, a in left for j, _, b in right if a & b]
