@@ -13,10 +13,13 @@ import numpy as np
 import pyarrow as pa
 
 from termwarp.kernels.bitmaps import Matches, best_matches, joined, nearest_sets, tightened
+from termwarp.kernels.overlap import Overlaps
 from termwarp.kernels.ragged import Ragged, offsets, renumbered
 
-# Setting up the bitmaps for a bucket costs about as much as this many single pairs.
-BITMAP_PAIRS = 2_000
+# Setting up the search of a whole bucket costs about as much as this many single pairs.
+BULK_PAIRS = 2_000
+# With fewer examples than this, a matrix product is quicker than their half-empty bitmaps.
+BITMAP_EXAMPLES = 3_000
 STRIP_CELLS = 1 << 22
 CODES_PER_STEP = 1 << 17
 
@@ -44,12 +47,12 @@ def nearest_candidates(
         return (names[0][rows] == names[1][columns]).argmax(axis=1) == bands[bucket]
 
     left, right = renumbered(Ragged.of(queries["codes"]), Ragged.of(examples["codes"]))
-    is_large = asked.lengths * offered.lengths > BITMAP_PAIRS
+    is_large = asked.lengths * offered.lengths > BULK_PAIRS
     limits, found = np.ones(len(left)), []
     for bucket in np.flatnonzero(is_large):
         earlier = [side[:, : bands[bucket]] for side in names]
         for own, others in _without_crowds(asked.row(bucket), offered.row(bucket), *earlier):
-            best = nearest_sets(left.take(own), right.take(others), k, limits[own])
+            best = nearest_in_bulk(left.take(own), right.take(others), k, limits[own])
             limits[own] = tightened(limits[own], best, k)
             matches = own[best[0]], others[best[1]], best[2]
             found.append(_chosen(matches, belong(*matches[:2], bucket)))
@@ -61,6 +64,15 @@ def nearest_candidates(
     return best_matches([_chosen(matches, matches[2] <= limits[matches[0]])], k)
 
 
+def nearest_in_bulk(queries: Ragged, examples: Ragged, k: int, limits: np.ndarray) -> Matches:
+    """Each query's k nearest examples within its limit, out of all pairs."""
+    if len(examples) >= BITMAP_EXAMPLES:
+        return nearest_sets(queries, examples, k, limits)
+    overlaps = Overlaps(queries, examples, k)
+    found = joined(overlaps.nearest(*strip, pad=True) for strip in overlaps.strips())
+    return _chosen(found, found[2] <= limits[found[0]])
+
+
 def pair_distances(
     left: Ragged, right: Ragged, asked: Ragged, offered: Ragged, wanted: PairTest | None = None
 ) -> Iterator[Matches]:

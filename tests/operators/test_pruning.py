@@ -107,11 +107,11 @@ def test_the_fallback_compares_fewer_pairs_than_a_cold_search(spark, zoned_pairs
     assert compared[1] < 0.6 * compared[0]
 
 
-@pytest.mark.parametrize("bitmap_pairs", [candidates.BITMAP_PAIRS, 500])
-def test_a_candidate_pair_is_scored_once(spark, families, monkeypatch, bitmap_pairs):
+@pytest.mark.parametrize("bulk_pairs", [candidates.BULK_PAIRS, 500])
+def test_a_candidate_pair_is_scored_once(spark, families, monkeypatch, bulk_pairs):
     """Relatives share some of three bands, and a crowd of near copies shares them all."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(candidates, "BITMAP_PAIRS", bitmap_pairs)
+    monkeypatch.setattr(candidates, "BULK_PAIRS", bulk_pairs)
     rows = list({codes: (at, label, codes) for at, label, codes in families if codes}.values())
     rows += [(1000 + at, 0, frozenset({5000, 5001, 5002 + at, 6000})) for at in range(40)]
     bands = {at: {*enumerate(sorted(own)[:2]), (-1, max(own))} for at, _, own in rows}
@@ -119,7 +119,7 @@ def test_a_candidate_pair_is_scored_once(spark, families, monkeypatch, bitmap_pa
     met = {at: [row for row in rows if bands[at] & bands[row[0]]] for at, *_ in rows}
 
     scored = spark.sparkContext.accumulator(0)
-    in_bulk, singly = candidates.nearest_sets, candidates.pair_distances
+    in_bulk, singly = candidates.nearest_in_bulk, candidates.pair_distances
 
     def count_bulk(queries, examples, *more):
         scored.add(len(queries) * len(examples))
@@ -128,7 +128,7 @@ def test_a_candidate_pair_is_scored_once(spark, families, monkeypatch, bitmap_pa
     def count_singles(*given):
         return [scored.add(len(found[0])) or found for found in singly(*given)]
 
-    monkeypatch.setattr(candidates, "nearest_sets", count_bulk)
+    monkeypatch.setattr(candidates, "nearest_in_bulk", count_bulk)
     monkeypatch.setattr(candidates, "pair_distances", count_singles)
     buckets = (F.xxhash64(F.lit(at), F.element_at("codes", at)) for at in (1, 2, -1))
     examples = frame_of(spark, rows).withColumn("buckets", F.array(*buckets))

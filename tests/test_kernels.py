@@ -185,7 +185,7 @@ def test_estimates_are_costs_of_real_paths(batch, reach):
 
 @repeatable
 @given(term_sets, term_sets, st.integers(1, 5), st.sampled_from([0, 12, 10**6]))
-def test_nearest_candidates_in_small_and_large_buckets(queries, examples, k, bitmap_pairs):
+def test_nearest_candidates_in_small_and_large_buckets(queries, examples, k, bulk_pairs):
     def buckets(codes):
         return [min(codes), 100 + sum(codes) % 4, 200 + max(codes)]
 
@@ -193,7 +193,8 @@ def test_nearest_candidates_in_small_and_large_buckets(queries, examples, k, bit
         return pa.table({"codes": [*map(sorted, rows)], "buckets": [*map(buckets, rows)]})
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(candidates, "BITMAP_PAIRS", bitmap_pairs)
+        patch.setattr(candidates, "BULK_PAIRS", bulk_pairs)
+        patch.setattr(candidates, "BITMAP_EXAMPLES", 5)
         patch.setattr(candidates, "STRIP_CELLS", 40)
         patch.setattr(candidates, "CODES_PER_STEP", 5)
         found = candidates.nearest_candidates(block(queries), block(examples), k)
