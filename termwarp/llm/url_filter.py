@@ -127,7 +127,8 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
 
     def hashed(name: str, part: Column) -> Column:
         framed = F.concat(F.lit("^"), part, F.lit("$"))
-        grams = (F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in GRAM_SIZES)
+        # The last dot steps over a code point; an empty match would stop inside surrogate pairs.
+        grams = (F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{n}}})).")) for n in GRAM_SIZES)
         return F.transform(F.concat(*grams), lambda one: F.pmod(F.hash(F.lit(name), one), buckets))
 
     return F.array_union(hashed("host", host), hashed("path", path))

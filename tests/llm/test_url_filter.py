@@ -48,6 +48,7 @@ def test_chances_equal_a_plain_sum_over_the_buckets_of_all_n_grams(spark):
         return {(name, framed[at : at + n]) for n in (3, 4, 5) for at in range(len(framed) - n + 1)}
 
     urls = [("a.test", "/a.test/aaaaaa"), ("é漢.test", ""), ("", "/\n"), ("", "")]
+    urls += [("i😀😀.test", "/😀/𝒜b")]
     held = [grams("host", host) | grams("path", path) for host, path in urls]
     hashed = spark.createDataFrame(set().union(*held)).selectExpr("struct(*)", "hash(*)")
     buckets = {tuple(gram): value % 50 for gram, value in hashed.collect()}
