@@ -37,7 +37,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it is read back from WARC archives with 16 KiB segments and revisits."""
     folder = scratch_path(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder, warc.Layout(16 << 10))
-    return warc.page_index(warc.read_archives(spark, folder))
+    return warc.page_index(spark, folder)
 
 
 def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import gzip
 import io
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from itertools import chain
@@ -25,6 +25,7 @@ from termwarp.plans.joins import broadcast_if_small, lookup, measure
 from termwarp.sources.files import qualified, require_new, write_json
 
 BATCH_BYTES = 4 << 20
+RECORD_COLUMNS = "file", "record_id", "record_type", "url", "fields", "payload", "status"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
@@ -85,38 +86,33 @@ def write_archives(
     write_json(spark, f"{folder}/_report.json", report.asDict())
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, columns: Sequence[Column | str] = RECORD_COLUMNS
+) -> DataFrame:
     """The logical records of plain or gzipped WARC files, whichever files their segments lie in.
 
     Columns: ``file``, ``record_id``, ``record_type``, ``url``, ``fields`` (all, by lower-case
     name), ``payload`` and ``status``. The payload of a revisit is empty, that of an HTTP message is
     its body without chunk framing, and any other is the block. The status is ``ok``, or with a null
     payload ``damaged``, ``missing_segments``, ``conflicting_segments``, ``wrong_length`` or
-    ``broken_http``. A segment delivered twice counts once. Only segmented records are shuffled.
+    ``broken_http``. A segment delivered twice counts once.
+
+    The files are unzipped and parsed once, by this call, and only segmented records are shuffled.
+    ``columns`` may give named expressions over the above to return instead. Of a record that lies
+    in one piece, no more than these is stored.
     """
-    stored = stored_records(spark, path)
     segmented = _field("warc-segment-number").isNotNull() & F.col("block").isNotNull()
-    status = F.when(F.col("block").isNull(), "damaged").otherwise("ok")
-    whole = stored.where(~segmented).withColumn("status", status)
-    records = whole.unionByName(join_segments(stored.where(segmented)))
-
-    @F.arrow_udf("binary")
-    def payloads(blocks: pa.Array, are_http: pa.Array) -> pa.Array:
-        pairs = zip(blocks.to_pylist(), are_http.to_pylist())
-        return pa.array([http_payload(b) if b and http else b for b, http in pairs], pa.binary())
-
-    is_http = F.lower(_field("content-type")).startswith("application/http")
-    is_revisit = (_field("warc-type") == "revisit") & (F.col("status") == "ok")
-    block = F.when(is_revisit, F.lit(b"")).otherwise(F.col("block"))
-    return records.withColumn("payload", payloads(block, is_http)).select(
-        "file",
-        _field("warc-record-id").alias("record_id"),
-        _field("warc-type").alias("record_type"),
-        _field("warc-target-uri").alias("url"),
-        "fields",
-        "payload",
-        F.expr("if(status = 'ok' AND payload IS NULL, 'broken_http', status) AS status"),
+    sorted_out = stored_records(spark, path).withColumns(
+        {
+            "segment": F.when(segmented, F.struct("file", "fields", "block")),
+            "block": F.when(~segmented, F.col("block")),
+            "status": F.when(F.col("block").isNull(), "damaged").otherwise("ok"),
+        }
     )
+    whole = F.when(F.isnull("segment"), F.struct(*columns)).alias("whole")
+    parsed = written(_decoded(sorted_out).select(whole, "segment"))
+    joined = _decoded(join_segments(parsed.where("segment IS NOT NULL").select("segment.*")))
+    return parsed.where("whole IS NOT NULL").select("whole.*").union(joined.select(*columns))
 
 
 def stored_records(spark: SparkSession, path: str) -> DataFrame:
@@ -170,27 +166,25 @@ def join_segments(segments: DataFrame) -> DataFrame:
     return joined.selectExpr("file", "fields", "if(status = 'ok', joined, NULL) AS block", "status")
 
 
-def page_index(records: DataFrame) -> DataFrame:
-    """One row for each distinct response or revisit of :func:`read_archives`.
+def page_index(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each distinct response or revisit that :func:`read_archives` finds.
 
     Columns: ``page_id``, ``payload_bytes`` and ``payload_digest`` (hex SHA-256) of the payload as
     read, for a revisit that of its response; ``record_type``; ``refers_to`` (the page id of that
     response); ``url`` and ``status``, which is ``missing_response`` if the response cannot be read.
     """
-    entries = written(
-        records.where("record_type IN ('response', 'revisit')")
-        .select(
-            "record_id",
-            _field("warc-page-id").try_cast("bigint").alias("page_id"),
-            F.length("payload").cast("bigint").alias("payload_bytes"),
-            F.sha2("payload", 256).alias("payload_digest"),
-            "record_type",
-            F.coalesce(_field("warc-refers-to"), F.lit("")).alias("target"),
-            "url",
-            "status",
-        )
-        .distinct()
-    )
+    columns = [
+        "record_id",
+        _field("warc-page-id").try_cast("bigint").alias("page_id"),
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        F.coalesce(_field("warc-refers-to"), F.lit("")).alias("target"),
+        "url",
+        "status",
+    ]
+    records = read_archives(spark, path, columns)
+    entries = written(records.where("record_type IN ('response', 'revisit')").distinct())
     responses = entries.where("record_type = 'response'")
     revisits = entries.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     facts = F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
@@ -213,6 +207,27 @@ def _field(name: str) -> Column:
     return F.try_element_at("fields", F.lit(name))
 
 
+def _decoded(records: DataFrame) -> DataFrame:
+    """Rows ``file``, ``fields``, ``block`` and ``status`` with the rest of ``RECORD_COLUMNS``."""
+
+    @F.arrow_udf("binary")
+    def payloads(blocks: pa.Array, are_http: pa.Array) -> pa.Array:
+        pairs = zip(blocks.to_pylist(), are_http.to_pylist())
+        return pa.array([http_payload(b) if b and http else b for b, http in pairs], pa.binary())
+
+    is_http = F.lower(_field("content-type")).startswith("application/http")
+    is_revisit = (_field("warc-type") == "revisit") & (F.col("status") == "ok")
+    block = F.when(is_revisit, F.lit(b"")).otherwise(F.col("block"))
+    return records.withColumn("payload", payloads(block, is_http)).withColumns(
+        {
+            "record_id": _field("warc-record-id"),
+            "record_type": _field("warc-type"),
+            "url": _field("warc-target-uri"),
+            "status": F.expr("if(status = 'ok' AND payload IS NULL, 'broken_http', status)"),
+        }
+    )
+
+
 def _urn(name: Column) -> Column:
     """A UUID made from a hash of ``name``, so that a task that is run again writes the same."""
     digits = "^(.{8})(.{4})(.{3})(.{3})(.{12}).*"

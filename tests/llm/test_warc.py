@@ -4,11 +4,12 @@ import gzip
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from termwarp.llm.warc import Layout, page_index, read_archives, stored_records, write_archives
 from termwarp.llm.warc_format import frame_chunks, frame_record, http_payload
 from tests.llm.made_up import ODD_TEXTS, table
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 PAGES = "page_id bigint, url string, html string"
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
@@ -30,7 +31,7 @@ def test_pages_survive_segments_chunks_and_revisits(spark, tmp_path):
         revisit = len(payload) >= 100 and first != page_id
         kind = ("revisit", first) if revisit else ("response", None)
         expected.append((page_id, len(payload), sha256(payload).hexdigest(), *kind, "ok"))
-    assert_rows(page_index(read_archives(spark, folder)).drop("url"), expected)
+    assert_rows(page_index(spark, folder).drop("url"), expected)
 
     stored = stored_records(spark, folder).collect()
     assert max(len(record.block) for record in stored) == 501
@@ -81,6 +82,16 @@ def test_segments_are_joined_across_files_and_faults_are_named(spark, tmp_path):
     )
 
 
+def test_archives_are_parsed_once_and_only_the_named_columns_are_kept(spark, tmp_path):
+    whole = frame_record({"WARC-Target-URI": "whole"}, b"abc")
+    archive = tmp_path / "a.warc"
+    archive.write_bytes(_segment("cut", 2, b"e", 2) + whole + _segment("cut", 1, b"d"))
+    records = read_archives(spark, str(tmp_path), ["url", F.length("payload").alias("size")])
+    archive.write_bytes(b"")
+    assert records.columns == ["url", "size"] and "MapInArrow" not in plan_of(records)
+    assert_rows(records, [("whole", 3), ("cut", 2)])
+
+
 @pytest.mark.parametrize(
     "message, payload",
     [
