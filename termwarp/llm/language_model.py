@@ -16,14 +16,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
+from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwarp.kernels.ragged import offsets
-from termwarp.llm import parcels
+from termwarp.kernels.ragged import list_lengths, offsets, to_lists
 from termwarp.llm.frames import shuffles_released, texts, written
 from termwarp.llm.kernels.elias_fano import (
     Level,
@@ -32,6 +33,7 @@ from termwarp.llm.kernels.elias_fano import (
     row_order,
     write_levels,
 )
+from termwarp.llm.kernels.lists import by_shard, flat
 from termwarp.llm.kernels.words import bucket, mix, row_sums, run_starts
 from termwarp.llm.task_files import mapped, published
 from termwarp.llm.word_ids import Block, Frequencies, encode, number_words, read_blocks
@@ -39,7 +41,15 @@ from termwarp.plans.staging import cores, scratch_path
 from termwarp.sources.files import qualified, read_json, require_new, write_json
 
 SHARD_TOKENS = 1 << 20
-
+# About so many positions are looked up at a time.
+LOOKUP_POSITIONS = 1 << 19
+# The blocks are scored in turns, so that only a share of all positions lies in shuffle files.
+SCORING_TURNS = 2
+# Word ids travel as 32-bit integers if the largest is at most this, and else as 64-bit ones.
+MAX_NARROW_ID = np.iinfo(np.int32).max
+
+_PATH = "word", "previous", "earlier"
+_PARTIAL_SUMS = "block bigint, place array<int>, steps array<bigint>"
 _NO_NODE = np.iinfo(np.int64).min
 _UNIGRAM_SCORES = (
     "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint,"
@@ -88,31 +98,36 @@ class TrigramModel:
         return self._score_blocks(blocks).drop("held_out")
 
     def _score_blocks(self, blocks: DataFrame) -> DataFrame:
-        positions = parcels.routed(blocks.mapInArrow(self._positions, parcels.PARCELS), self.shards)
-        homes = max(blocks.count(), 1)
-
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, parts in parcels.received(batches):
-                with mapped(self._trie_path(shard)) as source:
-                    levels = read_levels(source)
-                    for part in parts:
-                        values = deepest_values(levels, part[1:], _NO_NODE)
-                        absent = values == _NO_NODE
-                        chances, ahead = self._single_words(part[1, absent])
-                        values[absent] = self._rounded(np.log10(chances) + ahead)
-                        sums = _added(np.stack([part[0], values]))
-                        yield parcels.send(homes, bucket(mix(sums[0] >> 8), homes), sums)
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, parts in parcels.received(batches):
-                rows, steps = _merged(parts)
-                yield pa.record_batch({"row": rows, "score": steps * self.smoothing.step})
-
-        sums = parcels.balanced(positions).mapInArrow(look_up, parcels.PARCELS)
-        sums = parcels.gathered(parcels.routed(sums, homes))
-        scores = sums.mapInArrow(add_up, "row bigint, score double")
+        turn = F.pmod(F.xxhash64("block"), F.lit(SCORING_TURNS))
+        turns = (written(self._scores(blocks.where(turn == own))) for own in range(SCORING_TURNS))
         unigram_scores = blocks.mapInArrow(self._unigram_scores, _UNIGRAM_SCORES)
-        return unigram_scores.join(scores.hint("merge"), "row").drop("row")
+        return unigram_scores.join(reduce(DataFrame.union, turns).hint("merge"), "row").drop("row")
+
+    def _scores(self, blocks: DataFrame) -> DataFrame:
+        """The ``score`` of each ``row``. Spark may split the positions of a hot shard."""
+        return (
+            blocks.mapInArrow(self._positions, self._paths_with("place"))
+            .hint("rebalance", "shard")
+            .sortWithinPartitions("shard")
+            .mapInArrow(self._look_up, _PARTIAL_SUMS)
+            .repartition("block")
+            .select("block", F.inline(F.arrays_zip("place", "steps")))
+            .groupBy("block", "place")
+            .agg((F.sum("steps") * self.smoothing.step).cast("double").alias("score"))
+            .selectExpr("block + place AS row", "score")
+        )
+
+    def _look_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, parts in groupby(_lookups(batches), lambda part: part["shard"][0].as_py()):
+            with mapped(self._trie_path(shard)) as source:
+                levels = read_levels(source)
+                for part in parts:
+                    paths = flat(part, *_PATH)
+                    values = deepest_values(levels, paths, _NO_NODE)
+                    absent = values == _NO_NODE
+                    chances, ahead = self._single_words(paths[0, absent])
+                    values[absent] = self._rounded(np.log10(chances) + ahead)
+                    yield _partial_sums(part, values)
 
     def _unigram_scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches, self.frequencies.unknown):
@@ -138,27 +153,39 @@ class TrigramModel:
             paths[back, offsets(block.lengths)[:-1]] = self.frequencies.end
         return paths
 
-    def _shard(self, paths: np.ndarray) -> np.ndarray:
-        return bucket(mix(mix(paths[0]) + paths[1].view(np.uint64)), self.shards)
+    def _paths_with(self, extra: str) -> str:
+        """The schema of :meth:`_sharded` with one more column."""
+        kind = "int" if self._id_type == np.int32 else "bigint"
+        words = ", ".join(f"{name} array<{kind}>" for name in _PATH)
+        return f"block bigint, shard bigint, {words}, {extra} array<int>"
+
+    @property
+    def _id_type(self) -> type[np.integer]:
+        return np.int32 if self.frequencies.unknown <= MAX_NARROW_ID else np.int64
+
+    def _sharded(self, block: Block, paths: np.ndarray, **extra: np.ndarray) -> pa.RecordBatch:
+        shards = bucket(mix(mix(paths[0]) + paths[1].view(np.uint64)), self.shards)
+        words = dict(zip(_PATH, paths.astype(self._id_type)))
+        return by_shard(block.first_row, shards, **words, **extra)
 
     def _positions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The path of every token, with the ``place`` of its document in the block."""
         for block in read_blocks(batches, self.frequencies.unknown):
-            paths, rows = self._paths(block), np.repeat(block.rows, block.lengths)
-            yield parcels.send(self.shards, self._shard(paths), [rows, *paths])
+            places = np.repeat(np.arange(len(block.lengths), dtype=np.int32), block.lengths)
+            yield self._sharded(block, self._paths(block), place=places)
 
     def _count_trigrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches, self.frequencies.unknown):
             paths = self._paths(block).compress(np.repeat(block.train, block.lengths), axis=1)
             trigrams = _added(np.vstack([paths, np.ones_like(paths[0])]))
-            yield parcels.send(self.shards, self._shard(trigrams), trigrams)
+            yield self._sharded(block, trigrams[:-1], uses=trigrams[-1].astype(np.int32))
 
-    def _write_tries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, parts in parcels.received(batches):
-            trigrams = _merged(parts)
-            with published(self._trie_path(shard)) as sink:
-                write_levels(self._levels(*trigrams), sink)
-                size = sink.tell()
-            yield pa.record_batch({"trigrams": [trigrams.shape[1]], "bytes": [size]})
+    def _write_trie(self, shard: int, counts: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+        trigrams = _merged(flat(batch, *_PATH, "uses") for batch in counts)
+        with published(self._trie_path(shard)) as sink:
+            write_levels(self._levels(*trigrams), sink)
+            size = sink.tell()
+        return pa.record_batch({"trigrams": [trigrams.shape[1]], "bytes": [size]})
 
     def _levels(
         self, word: np.ndarray, previous: np.ndarray, earlier: np.ndarray, counts: np.ndarray
@@ -233,12 +260,15 @@ def _fit(
     shards = max(frequencies.tokens // SHARD_TOKENS + 1, cores(docs))
     model = TrigramModel(qualified(spark, folder), shards, smoothing, frequencies)
 
+    def write(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield model._write_trie(key[0].as_py(), batches)
+
     blocks = encode(rows, vocabulary)
-    counts = parcels.routed(blocks.mapInArrow(model._count_trigrams, parcels.PARCELS), shards)
-    nothing = F.lit(parcels.pack(np.zeros((4, 0), np.int64)))
-    every_shard = counts.union(spark.range(shards, numPartitions=1).select("id", nothing))
-    tries = parcels.gathered(every_shard).mapInArrow(
-        model._write_tries, "trigrams bigint, bytes bigint"
+    tries = (
+        blocks.mapInArrow(model._count_trigrams, model._paths_with("uses"))
+        .unionByName(spark.range(shards, numPartitions=1).toDF("shard"), allowMissingColumns=True)
+        .groupBy("shard")
+        .applyInArrow(write, "trigrams bigint, bytes bigint")
     )
     with shuffles_released(spark):
         ((trigrams, size),) = tries.groupBy().sum().collect()
@@ -247,6 +277,29 @@ def _fit(
     return model, blocks
 
 
+def _lookups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of positions, in slices of one shard and of bounded size."""
+    for batch in batches:
+        loads = offsets(list_lengths(batch["place"]))[:-1] // LOOKUP_POSITIONS
+        for first, end in pairwise([*run_starts(batch["shard"].to_numpy(), loads), len(batch)]):
+            yield batch[first:end]
+
+
+def _partial_sums(positions: pa.RecordBatch, values: np.ndarray) -> pa.RecordBatch:
+    """For each row of positions, the sum of their ``values`` in each document."""
+    (places,) = flat(positions, "place")
+    owners = np.repeat(np.arange(len(positions)), list_lengths(positions["place"]))
+    starts = run_starts(owners, places)
+    sizes = np.bincount(owners[starts], minlength=len(positions))
+    return pa.record_batch(
+        {
+            "block": positions["block"],
+            "place": to_lists(places[starts].astype(np.int32), sizes),
+            "steps": to_lists(np.add.reduceat(values, starts), sizes),
+        }
+    )
+
+
 def _back_off(context_counts: np.ndarray, prior: float) -> np.ndarray:
     """The log10 share of probability that contexts leave to the order below."""
     return np.log10(prior / (context_counts + prior))

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from termwarp.functions.common import total
 from termwarp.kernels.linking import join_components
-from termwarp.kernels.ragged import Ragged, offsets, spans, to_lists
-from termwarp.llm import parcels
+from termwarp.kernels.ragged import Ragged, list_lengths, offsets, spans, to_lists
 from termwarp.llm.frames import identified, written
 from termwarp.llm.kernels.count_tree import CountTree, Overlaps, reaches
+from termwarp.llm.kernels.lists import by_shard, flat
 from termwarp.llm.kernels.words import (
     ROW_BYTES,
     bucket,
@@ -44,6 +44,7 @@ TILE_SETS = 1_500
 # Tiles shrink to no less than this, until a crowded cell has one for every shuffle partition.
 LEAST_TILE_SETS = 100
 
+_HOLDERS = "block bigint, shard bigint, shingle array<int>, holders array<int>"
 _SETS = (
     "doc_id bigint, n_rows bigint, n_shingles bigint, digest binary,"
     " rarest array<bigint>, shingles array<bigint>"
@@ -118,14 +119,12 @@ def _sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         rows = rows.groupBy("doc_id").agg(F.max("text").alias("text"), F.count("*").alias("n_rows"))
     else:
         rows = rows.withColumn("n_rows", F.lit(1).cast("bigint"))
-    census = _Census(width, threshold, size // BLOCK_BYTES + 1, 60 - size.bit_length())
+    census = _Census(width, threshold, size // BLOCK_BYTES + 1)
     block = F.pmod(F.xxhash64("doc_id"), F.lit(census.blocks)).alias("block")
     blocks = rows.select("*", block).groupBy("block")
 
-    counts = blocks.applyInArrow(lambda block: census.count(block), parcels.PARCELS)
-    counts = parcels.routed(counts, census.blocks)
-    totals = parcels.gathered(counts).mapInArrow(census.add_up, parcels.PARCELS)
-    totals = parcels.routed(totals, census.blocks).groupBy("shard")
+    counts = blocks.applyInArrow(lambda block: census.count(block), _HOLDERS)
+    totals = counts.groupBy("shard").applyInArrow(_shared_shingles, _HOLDERS).groupBy("block")
     return blocks.cogroup(totals).applyInArrow(lambda own, told: census.describe(own, told), _SETS)
 
 
@@ -133,28 +132,19 @@ def _sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 class _Census:
     """Counts the documents that hold each shingle, and tells every block about its shared ones.
 
-    A block reports a shingle once, however many of its documents hold it. Shingles are counted
-    without their last ``spare_bits``: that may overstate a count, which costs work but no link.
+    A block reports a shingle once, however many of its documents hold it. There are as many shards
+    as blocks, and within one a shingle is known by the last 32 bits of its hash: that may overstate
+    a count, which costs work but no link.
     """
 
     width: int
     threshold: Fraction
     blocks: int
-    spare_bits: int
 
     def count(self, block: pa.Table) -> pa.Table:
         keys, counts = np.unique(self._keys(self._read(block)[2]), return_counts=True)
-        shards = bucket((keys << self.spare_bits).view(np.uint64), self.blocks)
-        sender = np.full(len(keys), block["block"][0].as_py())
-        return pa.table(parcels.send(self.blocks, shards, [keys, counts, sender]))
-
-    def add_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in parcels.received(batches):
-            keys, counts, senders = np.hstack(list(parts))
-            codes = np.unique(keys, return_inverse=True)[1]
-            totals = np.bincount(codes, counts).astype(np.int64)[codes]
-            shared = totals > 1
-            yield parcels.send(self.blocks, senders[shared], [keys[shared], totals[shared]])
+        columns = {"shingle": keys.astype(np.int32), "holders": counts.astype(np.int32)}
+        return pa.table(by_shard(block["block"][0].as_py(), keys >> 32, **columns))
 
     def describe(self, block: pa.Table, totals: pa.Table) -> pa.Table:
         ids, repeats, sets = self._read(block)
@@ -187,14 +177,34 @@ class _Census:
         return block["doc_id"].to_numpy(), block["n_rows"].to_numpy(), sets
 
     def _keys(self, sets: Ragged) -> np.ndarray:
-        return (sets.values >> np.uint64(self.spare_bits)).view(np.int64)
+        return _key(bucket(sets.values, self.blocks), sets.values)
+
+
+def _key(shards: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    return shards << 32 | shingles.astype(np.uint32)
+
+
+def _shared_shingles(reports: pa.Table) -> pa.Table:
+    """The blocks' reports to one shard, with the shingles that have other holders and their totals.
+
+    Totals only order shingles by rarity, so those beyond 32 bits may all be equal.
+    """
+    shingles, counts = flat(reports, "shingle", "holders")
+    codes = pc.dictionary_encode(shingles).indices.to_numpy()
+    totals = np.minimum(np.bincount(codes, counts), np.iinfo(np.int32).max)[codes]
+    shared = totals > 1
+    sizes = row_sums(shared.astype(np.int64), list_lengths(reports["shingle"]))
+    lists = (to_lists(column[shared].astype(np.int32), sizes) for column in (shingles, totals))
+    answers = pa.table([reports["block"], reports["shard"], *lists], reports.column_names)
+    return answers.filter(sizes > 0)
 
 
 def _holders(keys: np.ndarray, totals: pa.Table) -> np.ndarray:
-    """The count of each key in parcels of keys and counts, or 1 where they do not have it."""
-    parts = [parcels.unpack(parcel) for parcel in totals["parcel"].to_pylist()]
-    shared, counts = np.hstack([*parts, [[-1], [1]]])
-    return counts[pc.index_in(keys, pa.array(shared)).fill_null(-1).to_numpy()]
+    """The count of each key among the shared shingles of its block, or 1 if it is none of them."""
+    shingles, counts = flat(totals, "shingle", "holders")
+    shards = np.repeat(totals["shard"].to_numpy(), list_lengths(totals["shingle"]))
+    places = pc.index_in(keys, pa.array(_key(shards, shingles))).fill_null(-1)
+    return np.append(counts, 1)[places.to_numpy()]
 
 
 def _visits(chosen: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from termwarp.kernels.ragged import to_lists
 from termwarp.llm.frames import written
 from termwarp.llm.kernels.words import lowered_words, slices
-from termwarp.llm.parcels import pack, unpack
 from termwarp.plans.joins import broadcast_if_small, measure
 from termwarp.plans.ranking import with_position
 
@@ -27,7 +26,7 @@ END = 0
 
 _BLOCKS = (
     "block bigint, doc_id array<bigint>, train array<boolean>, n_tokens array<bigint>,"
-    " ids binary, rare array<bigint>"
+    " ids array<int>, rare array<bigint>"
 )
 
 
@@ -125,7 +124,7 @@ def encode(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def read_blocks(batches: Iterator[pa.RecordBatch], unknown: int) -> Iterator[Block]:
     """The blocks in a partition of a table from :func:`encode`."""
     for row in (row for batch in batches for row in batch.to_struct_array()):
-        (ids,) = unpack(row["ids"].as_py())
+        ids = row["ids"].values.to_numpy().astype(np.int64)
         rare = np.flatnonzero(ids >= COMMON_WORDS)
         rare_ids = np.full(len(rare), unknown)
         if resolved := row["resolved"].values:
@@ -166,7 +165,7 @@ def _block(batch: pa.RecordBatch, common: np.ndarray, common_ids: np.ndarray) ->
     places = np.searchsorted(common, words[order])
     known = places < len(common)
     known[known] = common[places[known]] == words[order[known]]
-    ids = np.empty(len(words), np.int64)
+    ids = np.empty(len(words), np.int32)
     ids[order[known]] = common_ids[places[known]]
     ids[order[~known]] = COMMON_WORDS + np.arange(np.count_nonzero(~known))
 
@@ -179,7 +178,7 @@ def _block(batch: pa.RecordBatch, common: np.ndarray, common_ids: np.ndarray) ->
             "doc_id": listed(batch["doc_id"].cast(pa.int64())),
             "train": listed(batch["train"]),
             "n_tokens": listed(lengths),
-            "ids": [pack([ids[coded.indices.to_numpy()]])],
+            "ids": listed(ids[coded.indices.to_numpy()]),
             "rare": listed(words[order[~known]]),
         }
     )

@@ -21,9 +21,9 @@ from termwarp.llm.kernels.elias_fano import (
     row_order,
     write_levels,
 )
+from termwarp.llm.kernels.lists import by_shard, flat
 from termwarp.llm.kernels.pruned_graph import PrunedGraph
 from termwarp.llm.kernels.words import lowered_words, shingle_sets, slices
-from termwarp.llm.parcels import pack, unpack
 from termwarp.llm.task_files import mapped, published
 from tests.llm.made_up import ODD_TEXTS, edited, prose, words_of
 
@@ -61,10 +61,15 @@ def test_slices_keep_every_row():
 
 
 @quick
-@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 3), st.just(7))))
-def test_parcels_round_trip(records):
-    columns = np.array(records, np.int64).reshape(-1, 3).T
-    assert np.array_equal(unpack(pack(columns)), columns)
+@given(st.lists(st.tuples(st.sampled_from([0, 3, 256, 70_000]), st.integers(-(2**63), 2**63 - 1))))
+def test_lists_by_shard_keep_all_values_in_order(records):
+    shards, values = np.array(records, np.int64).reshape(-1, 2).T
+    rows = by_shard(7, shards, value=values)
+    assert rows.to_pylist() == [
+        {"block": 7, "shard": shard, "value": values[shards == shard].tolist()}
+        for shard in sorted(set(shards))
+    ]
+    assert np.array_equal(flat(rows, "value")[0], values[np.argsort(shards, kind="stable")])
 
 
 @quick

@@ -6,7 +6,7 @@ from math import log10
 import pytest
 from pyspark.sql import functions as F
 
-from termwarp.llm import parcels, word_ids
+from termwarp.llm import language_model, word_ids
 from termwarp.llm.language_model import Smoothing, TrigramModel, fit_and_score
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table, words_of
 
@@ -47,8 +47,8 @@ def test_scores_equal_the_plain_model(spark, monkeypatch, tmp_path, as_if_large)
     if as_if_large:
         monkeypatch.setattr(word_ids, "COMMON_WORDS", 20)
         monkeypatch.setattr(word_ids, "BLOCK_BYTES", 2000)
-        monkeypatch.setattr(parcels, "FAN_OUT", 3)
-        monkeypatch.setattr(parcels, "BATCH_RECORDS", 200)
+        monkeypatch.setattr(language_model, "MAX_NARROW_ID", 100)
+        monkeypatch.setattr(language_model, "LOOKUP_POSITIONS", 200)
     texts = ODD_TEXTS * 2 + [prose(at, 5 * at, vocabulary=3000) for at in range(60)]
     rows = [*enumerate(texts), (4, texts[4]), (None, "a row without an id")]
     smoothing, folder = Smoothing(20, 3, 2**-20), f"{tmp_path}/model"

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from termwarp.llm import near_duplicates, parcels
+from termwarp.llm import near_duplicates
 from termwarp.llm.near_duplicates import drop_near_duplicates, similar_groups
 from termwarp.plans import joins
 from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, documents, edited, prose, table, words_of
@@ -56,7 +56,6 @@ def test_the_plan_for_large_data_gives_the_same_rows(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 60_000)
     monkeypatch.setattr(near_duplicates, "TILE_SETS", 25)
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 9000)
-    monkeypatch.setattr(parcels, "FAN_OUT", 4)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     texts = _corpus()
     found = similar_groups(documents(spark, texts))
