@@ -14,8 +14,8 @@ its node would have, which follows from its id.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from itertools import groupby, pairwise
 
@@ -41,6 +41,8 @@ from termwarp.plans.staging import cores, scratch_path
 from termwarp.sources.files import qualified, read_json, require_new, write_json
 
 SHARD_TOKENS = 1 << 20
+# The priors to choose from. The likelihood is flat enough for steps of this size.
+PRIORS = tuple(4.0**power for power in range(10))
 # About so many positions are looked up at a time.
 LOOKUP_POSITIONS = 1 << 19
 # The blocks are scored in turns, so that only a share of all positions lies in shuffle files.
@@ -49,6 +51,8 @@ SCORING_TURNS = 2
 MAX_NARROW_ID = np.iinfo(np.int32).max
 
 _PATH = "word", "previous", "earlier"
+_PRIOR_NAMES = "bigram_prior", "trigram_prior"
+_LIKELIHOODS = "bigram_prior double, trigram_prior double, likelihood double"
 _PARTIAL_SUMS = "block bigint, place array<int>, steps array<bigint>"
 _NO_NODE = np.iinfo(np.int64).min
 _UNIGRAM_SCORES = (
@@ -61,11 +65,13 @@ _UNIGRAM_SCORES = (
 class Smoothing:
     """The draws that bigrams and trigrams take from the order below, and the rounding of nodes.
 
+    A prior that is None is estimated: it is the one of ``PRIORS`` under which each training token
+    is best predicted from all the others. That takes one more pass over the trigram counts.
     Nodes are rounded to multiples of ``step``, so a score is off by at most half of it per token.
     """
 
-    bigram_prior: float = 10_000.0
-    trigram_prior: float = 100.0
+    bigram_prior: float | None = None
+    trigram_prior: float | None = None
     step: float = 1 / 128
 
 
@@ -180,8 +186,58 @@ class TrigramModel:
             trigrams = _added(np.vstack([paths, np.ones_like(paths[0])]))
             yield self._sharded(block, trigrams[:-1], uses=trigrams[-1].astype(np.int32))
 
-    def _write_trie(self, shard: int, counts: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
-        trigrams = _merged(flat(batch, *_PATH, "uses") for batch in counts)
+    def _per_shard(
+        self, blocks: DataFrame, work: Callable[[int, np.ndarray], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """What ``work`` makes of every shard's number and counted trigrams, also if it has none."""
+
+        def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield work(key[0].as_py(), _merged(flat(batch, *_PATH, "uses") for batch in batches))
+
+        counts = blocks.mapInArrow(self._count_trigrams, self._paths_with("uses"))
+        shards = blocks.sparkSession.range(self.shards, numPartitions=1).toDF("shard")
+        every_shard = counts.unionByName(shards, allowMissingColumns=True)
+        return every_shard.groupBy("shard").applyInArrow(merge, schema)
+
+    def _with_priors(self, blocks: DataFrame) -> TrigramModel:
+        """This model with its open priors estimated. Of equally likely ones the largest win."""
+        if self.smoothing.bigram_prior and self.smoothing.trigram_prior:
+            return self
+        terms = self._per_shard(blocks, self._likelihoods, _LIKELIHOODS)
+        sums = terms.groupBy(*_PRIOR_NAMES).agg(F.sum("likelihood").alias("likelihood"))
+        ((best,),) = sums.select(F.max(F.struct("likelihood", *_PRIOR_NAMES))).collect()
+        return replace(self, smoothing=Smoothing(*best[1:], self.smoothing.step))
+
+    def _likelihoods(self, shard: int, trigrams: np.ndarray) -> pa.RecordBatch:
+        """A shard's terms of the leave-one-out log likelihood, for each choice of priors.
+
+        The numerator of a token's chance lies in the shard of its last two words, and the
+        denominator in that of its context, so the logarithms add up without a join.
+        """
+        word, previous, _, counts = trigrams
+        seen, pairs = self.frequencies, run_starts(word, previous)
+        sizes = np.diff(pairs, append=len(word))
+        pair_counts, lone = row_sums(counts, sizes), row_sums((counts == 1).astype(np.int64), sizes)
+        owners, repeats = np.repeat(np.arange(len(pairs)), sizes)[counts > 1], counts[counts > 1]
+        word_chances = seen.probability(seen.count(word[pairs]))
+        others = seen.count(previous[pairs]) - 1
+        # The context that opens every text is no pair of any shard, so the first one takes it.
+        openings = seen.count(seen.end) if shard == 0 else 0
+        contexts = np.append(pair_counts[word[pairs] != seen.end], openings)
+        totals, times = np.unique(contexts[contexts > 0], return_counts=True)
+
+        rows = []
+        for pair_prior in _choices(self.smoothing.bigram_prior):
+            chances = (pair_counts - 1 + pair_prior * word_chances) / (others + pair_prior)
+            unseen, lower = np.sum(lone * np.log(chances)), chances[owners]
+            for prior in _choices(self.smoothing.trigram_prior):
+                above = unseen + lone.sum() * np.log(prior)
+                above += np.sum(repeats * np.log(repeats - 1 + prior * lower))
+                below = np.sum(totals * times * np.log(totals - 1 + prior))
+                rows.append((pair_prior, prior, above - below))
+        return pa.record_batch(list(np.array(rows).T), [*_PRIOR_NAMES, "likelihood"])
+
+    def _write_trie(self, shard: int, trigrams: np.ndarray) -> pa.RecordBatch:
         with published(self._trie_path(shard)) as sink:
             write_levels(self._levels(*trigrams), sink)
             size = sink.tell()
@@ -260,20 +316,13 @@ def _fit(
     shards = max(frequencies.tokens // SHARD_TOKENS + 1, cores(docs))
     model = TrigramModel(qualified(spark, folder), shards, smoothing, frequencies)
 
-    def write(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield model._write_trie(key[0].as_py(), batches)
-
     blocks = encode(rows, vocabulary)
-    tries = (
-        blocks.mapInArrow(model._count_trigrams, model._paths_with("uses"))
-        .unionByName(spark.range(shards, numPartitions=1).toDF("shard"), allowMissingColumns=True)
-        .groupBy("shard")
-        .applyInArrow(write, "trigrams bigint, bytes bigint")
-    )
     with shuffles_released(spark):
+        model = model._with_priors(blocks)
+        tries = model._per_shard(blocks, model._write_trie, "trigrams bigint, bytes bigint")
         ((trigrams, size),) = tries.groupBy().sum().collect()
-    facts = {"shards": shards, "smoothing": asdict(smoothing), "trigrams": trigrams, "bytes": size}
-    write_json(spark, f"{folder}/model.json", facts)
+    facts = {"shards": shards, "trigrams": trigrams, "bytes": size}
+    write_json(spark, f"{folder}/model.json", facts | {"smoothing": asdict(model.smoothing)})
     return model, blocks
 
 
@@ -300,6 +349,10 @@ def _partial_sums(positions: pa.RecordBatch, values: np.ndarray) -> pa.RecordBat
     )
 
 
+def _choices(prior: float | None) -> tuple[float, ...]:
+    return (prior,) if prior else PRIORS
+
+
 def _back_off(context_counts: np.ndarray, prior: float) -> np.ndarray:
     """The log10 share of probability that contexts leave to the order below."""
     return np.log10(prior / (context_counts + prior))

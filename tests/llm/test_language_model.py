@@ -1,20 +1,21 @@
 """The sharded tries against a trigram model in dictionaries."""
 
 from collections import Counter
+from itertools import product
 from math import log10
 
 import pytest
 from pyspark.sql import functions as F
 
 from termwarp.llm import language_model, word_ids
-from termwarp.llm.language_model import Smoothing, TrigramModel, fit_and_score
+from termwarp.llm.language_model import PRIORS, Smoothing, TrigramModel, fit_and_score
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table, words_of
 
 END = " "
 
 
 class PlainModel:
-    def __init__(self, texts, smoothing=Smoothing()):
+    def __init__(self, texts, smoothing):
         self.grams, self.contexts, self.smoothing = Counter(), Counter(), smoothing
         for gram in (gram for text in texts for gram in self._trigrams(text)):
             self.grams.update([gram, gram[1:], gram[2:]])
@@ -26,6 +27,16 @@ class PlainModel:
         tokens = [END, END, *words_of(text), END]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
+    def leave_one_out(self, priors):
+        likelihood = 0
+        for gram in (gram for gram in self.grams if len(gram) == 3):
+            chance = (self.grams[gram[2:]] + 0.5) / (self.contexts[()] + 0.5 * (self.words + 1))
+            for part, prior in zip((gram[1:], gram), priors):
+                others = self.contexts[part[:-1]] - 1
+                chance = (self.grams[part] - 1 + prior * chance) / (others + prior)
+            likelihood += self.grams[gram] * log10(chance)
+        return likelihood
+
     def check(self, row, text):
         trigrams, base, score = self._trigrams(text), 0, 0
         for gram in trigrams:
@@ -62,6 +73,19 @@ def test_scores_equal_the_plain_model(spark, monkeypatch, tmp_path, as_if_large)
         plain.check(row, dict(rows)[row.doc_id])
 
 
+@pytest.mark.parametrize("given", [None, 50.0])
+def test_open_priors_predict_each_token_best_from_the_others(spark, tmp_path, given):
+    phrases = [prose(at, 4, vocabulary=60) for at in range(400)]
+    texts = ["", *(prose(at, 30, vocabulary=60) for at in range(50))]
+    texts += [" ".join(phrases[at::step][:6]) for at in range(60) for step in (7, 11, 53)]
+    folder = f"{tmp_path}/model"
+    chosen = TrigramModel.fit(documents(spark, texts), folder, Smoothing(given)).smoothing
+    choices = product([given] if given else PRIORS, PRIORS)
+    best = max(choices, key=PlainModel(texts, chosen).leave_one_out)
+    assert (chosen.bigram_prior, chosen.trigram_prior) == best
+    assert PRIORS[0] < chosen.trigram_prior < PRIORS[-1]
+
+
 def test_a_saved_model_prefers_the_word_order_that_it_has_seen(spark, tmp_path):
     seen = ["the cat sat on the mat", "the dog sat on the rug"] * 200
     TrigramModel.fit(documents(spark, seen), f"{tmp_path}/model")
@@ -69,5 +93,5 @@ def test_a_saved_model_prefers_the_word_order_that_it_has_seen(spark, tmp_path):
     model = TrigramModel.load(spark, f"{tmp_path}/model")
     scored = sorted(model.score(documents(spark, new)).collect())
     for row, text in zip(scored, new, strict=True):
-        PlainModel(seen).check(row, text)
+        PlainModel(seen, model.smoothing).check(row, text)
     assert scored[0].score > scored[0].base_score > scored[1].score
