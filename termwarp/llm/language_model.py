@@ -116,11 +116,9 @@ class TrigramModel:
             .hint("rebalance", "shard")
             .sortWithinPartitions("shard")
             .mapInArrow(self._look_up, _PARTIAL_SUMS)
-            .repartition("block")
-            .select("block", F.inline(F.arrays_zip("place", "steps")))
-            .groupBy("block", "place")
-            .agg((F.sum("steps") * self.smoothing.step).cast("double").alias("score"))
-            .selectExpr("block + place AS row", "score")
+            .groupBy("block")
+            .applyInArrow(_document_sums, "row bigint, steps bigint")
+            .select("row", (F.col("steps") * float(self.smoothing.step)).alias("score"))
         )
 
     def _look_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -349,6 +347,14 @@ def _partial_sums(positions: pa.RecordBatch, values: np.ndarray) -> pa.RecordBat
     )
 
 
+def _document_sums(partial: pa.Table) -> pa.Table:
+    """Add up the partial sums of one block, of which there are at most as many as it has tokens."""
+    places, steps = flat(partial, "place", "steps")
+    sums = np.zeros(places.max() + 1, np.int64)
+    np.add.at(sums, places, steps)
+    return pa.table({"row": partial["block"][0].as_py() + np.arange(len(sums)), "steps": sums})
+
+
 def _choices(prior: float | None) -> tuple[float, ...]:
     return (prior,) if prior else PRIORS
 
