@@ -80,6 +80,20 @@ def test_components_alone_are_the_same_and_take_fewer_comparisons(spark, monkeyp
     assert len(visits) == 2 and 0 < visits[1] and sum(visits) < len(texts) ** 2 / 8 / 2
 
 
+def test_a_third_of_the_rows_under_one_id_are_one_document(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    rows = [(at if at % 3 else 0, prose(at, 30, vocabulary=5000)) for at in range(300)]
+    rows.append((300, max(text for at, text in rows if at == 0)))
+    found = similar_groups(table(spark, rows, "doc_id bigint, text string"))
+    expected = plain_groups(dict(sorted(rows)), 5, 0.8)
+    assert_rows(found, [(*row, 1 if row[0] else 100) for row in expected])
+
+
+def test_texts_without_any_shared_shingle_stand_alone(spark):
+    found = similar_groups(documents(spark, ["one text", "another text", None]))
+    assert_rows(found, [(0, 1, 0, 0, 1), (1, 1, 1, 0, 1), (2, 0, 2, 0, 1)])
+
+
 def test_one_row_of_each_group_stays_with_all_columns(spark):
     text = prose(1, 200)
     rows = [
