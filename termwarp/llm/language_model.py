@@ -66,12 +66,14 @@ class Smoothing:
     """The draws that bigrams and trigrams take from the order below, and the rounding of nodes.
 
     A prior that is None is estimated: it is the one of ``PRIORS`` under which each training token
-    is best predicted from all the others. That takes one more pass over the trigram counts.
+    is best predicted from all the others. That takes one more pass over the trigram counts. Copies
+    predict each other and pull it down, at the cost of texts without any, so remove them first.
+
     Nodes are rounded to multiples of ``step``, so a score is off by at most half of it per token.
     """
 
-    bigram_prior: float | None = None
-    trigram_prior: float | None = None
+    bigram_prior: float | None = 10_000.0
+    trigram_prior: float | None = 100.0
     step: float = 1 / 128
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import product
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,27 +16,34 @@ END = " "
 
 
 class PlainModel:
-    def __init__(self, texts, smoothing):
-        self.grams, self.contexts, self.smoothing = Counter(), Counter(), smoothing
+    def __init__(self, texts, smoothing=Smoothing()):
+        self.grams, self.contexts = Counter(), Counter()
         for gram in (gram for text in texts for gram in self._trigrams(text)):
             self.grams.update([gram, gram[1:], gram[2:]])
             self.contexts.update([gram[:2], gram[1:2], ()])
         self.words = sum(len(gram) == 1 for gram in self.grams)
+        self.smoothing = Smoothing(*self._likeliest_priors(smoothing), smoothing.step)
 
     @staticmethod
     def _trigrams(text):
         tokens = [END, END, *words_of(text), END]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
-    def leave_one_out(self, priors):
-        likelihood = 0
-        for gram in (gram for gram in self.grams if len(gram) == 3):
-            chance = (self.grams[gram[2:]] + 0.5) / (self.contexts[()] + 0.5 * (self.words + 1))
-            for part, prior in zip((gram[1:], gram), priors):
-                others = self.contexts[part[:-1]] - 1
-                chance = (self.grams[part] - 1 + prior * chance) / (others + prior)
-            likelihood += self.grams[gram] * log10(chance)
-        return likelihood
+    def _likeliest_priors(self, given):
+        def counts(counter, part):
+            return np.array([counter[gram[part]] for gram in self.grams if len(gram) == 3])
+
+        triples, pairs, words = (counts(self.grams, slice(first, 3)) for first in range(3))
+        after_two, after_one = (counts(self.contexts, slice(first, 2)) for first in range(2))
+
+        def leave_one_out(priors):
+            chances = (words + 0.5) / (self.contexts[()] + 0.5 * (self.words + 1))
+            chances = (pairs - 1 + priors[0] * chances) / (after_one - 1 + priors[0])
+            chances = (triples - 1 + priors[1] * chances) / (after_two - 1 + priors[1])
+            return np.sum(triples * np.log(chances))
+
+        choices = ([own] if own else PRIORS for own in (given.bigram_prior, given.trigram_prior))
+        return max(product(*choices), key=leave_one_out)
 
     def check(self, row, text):
         trigrams, base, score = self._trigrams(text), 0, 0
@@ -78,11 +86,10 @@ def test_open_priors_predict_each_token_best_from_the_others(spark, tmp_path, gi
     phrases = [prose(at, 4, vocabulary=60) for at in range(400)]
     texts = ["", *(prose(at, 30, vocabulary=60) for at in range(50))]
     texts += [" ".join(phrases[at::step][:6]) for at in range(60) for step in (7, 11, 53)]
-    folder = f"{tmp_path}/model"
-    chosen = TrigramModel.fit(documents(spark, texts), folder, Smoothing(given)).smoothing
-    choices = product([given] if given else PRIORS, PRIORS)
-    best = max(choices, key=PlainModel(texts, chosen).leave_one_out)
-    assert (chosen.bigram_prior, chosen.trigram_prior) == best
+    smoothing, folder = Smoothing(given, None), f"{tmp_path}/model"
+    chosen = TrigramModel.fit(documents(spark, texts), folder, smoothing).smoothing
+    assert chosen == PlainModel(texts, smoothing).smoothing
+    assert chosen == TrigramModel.load(spark, folder).smoothing
     assert PRIORS[0] < chosen.trigram_prior < PRIORS[-1]
 
 
@@ -93,5 +100,5 @@ def test_a_saved_model_prefers_the_word_order_that_it_has_seen(spark, tmp_path):
     model = TrigramModel.load(spark, f"{tmp_path}/model")
     scored = sorted(model.score(documents(spark, new)).collect())
     for row, text in zip(scored, new, strict=True):
-        PlainModel(seen, model.smoothing).check(row, text)
+        PlainModel(seen).check(row, text)
     assert scored[0].score > scored[0].base_score > scored[1].score
