@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from termwarp.kernels.bitmaps import Matches, best_matches, joined, nearest_sets, tightened
 from termwarp.kernels.overlap import Overlaps
@@ -27,6 +28,13 @@ CODES_PER_STEP = 1 << 17
 PairTest = Callable[[np.ndarray, np.ndarray, np.ndarray | int], np.ndarray]
 
 
+def sharing_a_bucket(sets: pa.Table, others: pa.Table) -> pa.Table:
+    """The rows that have one of their ``buckets`` in common with any of the others."""
+    own = pc.list_flatten(sets["buckets"])
+    is_shared = pc.is_in(own, pc.list_flatten(others["buckets"]).combine_chunks())
+    return sets.take(pc.unique(pc.list_parent_indices(sets["buckets"]).filter(is_shared)))
+
+
 def nearest_candidates(
     queries: pa.Table, examples: pa.Table, k: int, tile: str | None = None
 ) -> Matches:

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from termwarp.functions.voting import majority, tally
 from termwarp.kernels.bitmaps import Matches, nearest_sets
-from termwarp.kernels.candidates import nearest_candidates
+from termwarp.kernels.candidates import nearest_candidates, sharing_a_bucket
 from termwarp.kernels.mutual import mutual_nearest
 from termwarp.kernels.overlap import Overlaps, possible_neighbors
 from termwarp.kernels.ragged import Ragged
@@ -241,8 +241,11 @@ def _mutual_matches(left: pa.Table, right: pa.Table, k: int) -> Iterator[dict]:
 
 
 def _block_candidates(queries: pa.Table, examples: pa.Table, k: int) -> Iterator[dict]:
-    examples = possible_neighbors(examples, k)
-    yield match_columns(queries, examples, [nearest_candidates(queries, examples, k)])
+    """Strict bands leave most rows without a partner, and their codes are never looked at."""
+    examples = sharing_a_bucket(examples, queries)
+    if len(examples):
+        queries, examples = sharing_a_bucket(queries, examples), possible_neighbors(examples, k)
+        yield match_columns(queries, examples, [nearest_candidates(queries, examples, k)])
 
 
 def _bundle_candidates(queries: pa.Table, examples: pa.Table, k: int) -> Iterator[dict]:

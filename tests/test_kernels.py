@@ -206,6 +206,18 @@ def test_nearest_candidates_in_small_and_large_buckets(queries, examples, k, bul
     assert list(zip(*found)) == expected
 
 
+@repeatable
+@given(term_sets, term_sets, st.integers(1, 4))
+def test_just_the_rows_that_share_a_bucket_are_kept(own, others, batch_rows):
+    def block(rows):
+        whole = pa.table({"id": range(-1, len(rows)), "buckets": [[-1], *map(sorted, rows)]})
+        return pa.Table.from_batches(whole[1:].to_batches(batch_rows))
+
+    kept = candidates.sharing_a_bucket(block(own), block(others))["id"].to_pylist()
+    assert kept == [at for at, buckets in enumerate(own) if buckets & set().union(*others)]
+    assert not candidates.sharing_a_bucket(block(own), block([{-2}]))
+
+
 @repeatable
 @given(pairs)
 def test_a_corridor_that_covers_the_table_is_exact(batch):
