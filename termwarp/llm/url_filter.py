@@ -8,6 +8,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwarp.functions.common import number_array, record
-from termwarp.plans.staging import computed_once, stage
+from termwarp.plans.staging import checkpoint, computed_once, stage
 
 GRAM_SIZES = 3, 4, 5
 # The log odds of a model that has seen only one kind of url.
@@ -95,6 +96,31 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
     return judged.selectExpr("page_id", "host", "path", "fit.rule", verdict, "block_chance")
 
 
+def held_out_chances(labelled: DataFrame, folds: int = 5, **settings: float) -> DataFrame:
+    """Each labelled url's ``block_chance`` under a model that has seen no url of its host.
+
+    A model remembers the hosts that it learnt from, so only other hosts show how it will do on new
+    sites. Hosts are dealt to ``folds`` by hash, and each fold is scored by a fit on the rest, with
+    the ``settings`` of :meth:`UrlModel.fit`. Rows come back with ``url``, ``host`` and ``blocked``.
+
+    Rows without a label are left out, and repeated rows all stay. A null url has the empty host,
+    and long ones are read whole. Other columns are ignored, and an empty table gives no rows.
+    """
+    if folds < 2:
+        raise ValueError("holding hosts out takes at least two folds")
+    host, path = host_and_path(F.col("url"))
+    parsed = labelled.select("url", host.alias("host"), path.alias("path"), "blocked")
+    rows = checkpoint(parsed.dropna(subset="blocked"))
+    own_fold = F.pmod(F.xxhash64("host"), F.lit(folds))
+
+    def scored(fold: int) -> DataFrame:
+        model = UrlModel.fit(rows.where(own_fold != fold), **settings)
+        chance = model.block_chance(F.col("host"), F.col("path")).alias("block_chance")
+        return rows.where(own_fold == fold).select("url", "host", "blocked", chance)
+
+    return reduce(DataFrame.union, map(scored, range(folds)))
+
+
 def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The ``url`` and ``blocked`` of pages that a rule decides, for a model to generalize from."""
     verdict = _fitting_rule(*host_and_path(F.col("url")), rules).verdict

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from termwarp.llm.queries import URL_RULES
-from termwarp.llm.url_filter import Rule, UrlModel, judge_urls
+from termwarp.llm.url_filter import Rule, UrlModel, held_out_chances, judge_urls
 from tests.llm.made_up import table
 from tests.support import assert_rows, plan_of
 
@@ -73,6 +73,31 @@ def test_the_model_generalizes_to_unseen_hosts(spark):
     assert sum((row.verdict == "block") == rows[row.page_id][2] for row in judged) >= 295
 
 
+def test_held_out_hosts_are_known_by_their_topic_but_not_by_their_name(spark):
+    chance, rows = random.Random(1), []
+    for at in range(240):
+        blocked, name = at % 2 == 1, "".join(chance.choices("bdfghjklmpqrtuvxyz", k=8))
+        topic = "site" if at < 120 else "casino" if blocked else "news"
+        rows += [(f"https://{topic}-{name}.test/{page}", blocked) for page in range(5)]
+    labelled = table(spark, rows, "url string, blocked boolean")
+    scored = held_out_chances(labelled, folds=2, buckets=4096).collect()
+    assert sorted((row.url, row.blocked) for row in scored) == sorted(rows)
+    right = [row.host for row in scored if (row.block_chance > 0.5) == row.blocked]
+    by_name = sum(host.startswith("site-") for host in right)
+    assert len(right) - by_name >= 0.98 * 600 and by_name <= 0.65 * 600
+
+
+def test_held_out_chances_of_odd_rows(spark):
+    urls = [None, "", "http://a.test/", "http://a.test/", "http://a.test/" + "é" * 50_000]
+    rows = [(url, False, "clash") for url in urls] + [("http://b.test/", None, "clash")]
+    labelled = table(spark, rows, "url string, blocked boolean, host string")
+    scored = held_out_chances(labelled, folds=2).selectExpr("url", "host", "block_chance < 0.5")
+    assert_rows(scored, [(url, "a.test" if url else "", True) for url in urls])
+    assert held_out_chances(labelled.limit(0), folds=2).collect() == []
+    with pytest.raises(ValueError):
+        held_out_chances(labelled, folds=1)
+
+
 @pytest.mark.parametrize("labels, verdict", [([], "allow"), ([False], "allow"), ([True], "block")])
 def test_one_kind_of_label_decides_everything(spark, labels, verdict):
     rows = [("http://a.test/", label) for label in labels]
