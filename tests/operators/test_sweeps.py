@@ -8,10 +8,11 @@ import pytest
 from termwarp.kernels import bitmaps
 from termwarp.kernels.ragged import Ragged
 from termwarp.learning import condensing
-from termwarp.operators import neighbors
+from termwarp.operators import lsh_tuning, neighbors
 from termwarp.operators.neighbors import NeighborSearch
 from termwarp.plans import joins, tiling
 from tests.operators.test_pruning import brute_force, frame_of
+from tests.queries import test_lsh
 from tests.support import rows_of
 
 
@@ -91,3 +92,16 @@ def test_small_condensing_steps_store_no_lists(spark, texts, monkeypatch):
     assert all(nearest[at][0][2] == label for at, label, _ in rows if (at,) not in kept)
     monkeypatch.setattr(condensing, "COMPARED_PER_STORE", 6)
     assert sorted(rows_of(condensing.condense(given, 1))) == kept
+
+
+def test_matches_by_setting_do_not_grow_with_the_blocks(spark, awkward, small_blocks, monkeypatch):
+    merge, longest = lsh_tuning.merge_matches, []
+
+    def measuring_merge(matches, keys, k):
+        stored = joins.measure(matches).frame
+        longest.append(max(row["count"] for row in stored.groupBy(*keys).count().collect()))
+        return merge(stored, keys, k)
+
+    monkeypatch.setattr(lsh_tuning, "merge_matches", measuring_merge)
+    test_lsh.test_lsh_setting_report(lambda query, data: rows_of(query(spark, data.path)), awkward)
+    assert longest == [2 * neighbors.NEIGHBORS]
