@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from termwarp.kernels import bitmaps
 from termwarp.kernels.ragged import Ragged
@@ -105,3 +106,15 @@ def test_matches_by_setting_do_not_grow_with_the_blocks(spark, awkward, small_bl
     monkeypatch.setattr(lsh_tuning, "merge_matches", measuring_merge)
     test_lsh.test_lsh_setting_report(lambda query, data: rows_of(query(spark, data.path)), awkward)
     assert longest == [2 * neighbors.NEIGHBORS]
+
+
+def test_large_groups_are_swept_beside_small_ones(spark, texts, small_blocks, monkeypatch):
+    monkeypatch.setattr(neighbors, "SHUFFLED_PAIRS", 1_000)
+    fold = F.expr("CASE WHEN id < 10 THEN 0 WHEN id < 160 THEN 1 END")
+    examples = frame_of(spark, texts).withColumn("fold", fold)
+    merged, expected = count_matches(monkeypatch, neighbors), {}
+    for part in (texts[:10], texts[10:160], texts[160:]):
+        expected |= brute_force(part, part, 4)
+    found = NeighborSearch(examples, 4, within=["fold"]).exact(examples)
+    assert dict(found.select("id", "neighbors").collect()) == expected
+    assert 0 < max(merged) <= 2 * 4 * len(texts)
