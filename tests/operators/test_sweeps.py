@@ -12,7 +12,7 @@ from termwarp.learning import condensing
 from termwarp.operators import lsh_tuning, neighbors
 from termwarp.operators.neighbors import NeighborSearch
 from termwarp.plans import joins, tiling
-from tests.operators.test_pruning import brute_force, frame_of
+from tests.operators.test_pruning import brute_force, frame_of, sharing
 from tests.queries import test_lsh
 from tests.support import rows_of
 
@@ -118,3 +118,10 @@ def test_large_groups_are_swept_beside_small_ones(spark, texts, small_blocks, mo
     found = NeighborSearch(examples, 4, within=["fold"]).exact(examples)
     assert dict(found.select("id", "neighbors").collect()) == expected
     assert 0 < max(merged) <= 2 * 4 * len(texts)
+
+
+def test_a_large_table_is_swept_in_itself(spark, texts, small_blocks, monkeypatch):
+    merged = count_matches(monkeypatch, neighbors)
+    found = NeighborSearch(frame_of(spark, texts), 4).mutual()
+    assert dict(found.collect()) == sharing(texts, texts, 4)
+    assert 0 < max(merged) <= 2 * 4 * len(texts)
