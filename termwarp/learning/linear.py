@@ -5,23 +5,29 @@ Both are fitted on sets with ``id``, ``label`` and ``terms``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from math import log
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwarp.functions.common import total
+from termwarp.kernels.ragged import list_lengths
 from termwarp.learning.descent import Objective, minimize
 from termwarp.learning.vectors import model_terms, with_vectors
 from termwarp.operators.vocabulary import Vocabulary
-from termwarp.plans.joins import lookup, measure
-from termwarp.plans.staging import checkpoint, stage
+from termwarp.plans.joins import fits_broadcast, lookup, measure
+from termwarp.plans.staging import Staged, checkpoint, rereadable, stage
 from termwarp.sources.files import read_json, write_json
 
 WEIGHTS_SCHEMA = "term string, weights array<double>"
+_SUMS_SCHEMA = "term string, error double, loss double"
 # Weights are used as multiples of this step. Their sums are then exact, so equal sets get equal
 # scores in whatever order their terms are added.
 WEIGHT_STEP = 2.0**-40
@@ -108,6 +114,7 @@ def fit_logistic(sets: DataFrame, vocabulary: Vocabulary, penalty: float = 0.005
     MLlib's fit of the frequent terms is the start. From there the fit goes on over all terms, until
     the gradient is within the tolerance.
     """
+    sets = rereadable(sets.select("label", "terms"))
     sizes, terms = _class_sizes(sets), model_terms(vocabulary)
     if len(sizes) < 2 or not terms:
         no_weights = sets.sparkSession.createDataFrame([], WEIGHTS_SCHEMA)
@@ -119,32 +126,68 @@ def fit_logistic(sets: DataFrame, vocabulary: Vocabulary, penalty: float = 0.005
     table = pa.table({"term": [INTERCEPT, *terms], "weight": [intercept, *coefficients]})
     weights, is_term = sets.sparkSession.createDataFrame(table), F.col("term") != INTERCEPT
     start = vocabulary.table.select("term").join(weights, "term", "full").fillna(0.0)
-    weights = minimize(_log_loss(sets, penalty), start, TOLERANCE)
+    weights = minimize(_log_loss(sets, sum(sizes.values()), penalty), start, TOLERANCE)
     intercept = weights.where(~is_term).first().weight
     per_label = weights.where(is_term).selectExpr("term", "array(0D, weight) AS weights")
     return LinearModel(list(sizes), [0.0, intercept], per_label)
 
 
-def _log_loss(sets: DataFrame, penalty: float) -> Objective:
-    """What :func:`fit_logistic` minimizes, worked out by joins with a table of weights."""
+def _log_loss(sets: DataFrame, count: int, penalty: float) -> Objective:
+    """What :func:`fit_logistic` minimizes over ``count`` stored sets.
+
+    Weights that fit a broadcast go to the sets, so that a pass shuffles only sums per term. More
+    weights are joined with the uses of their terms.
+    """
     held = F.explode(F.array_append("terms", INTERCEPT)).alias("term")
-    uses = checkpoint(sets.select("id", "label", held))
+    numbered = sets.withColumn("id", F.monotonically_increasing_id())
+    uses = cache(lambda: checkpoint(numbered.select("id", "label", held)))
     penalized = F.when(F.col("term") != INTERCEPT, F.col("weight")).otherwise(0.0)
-    loss = F.expr("greatest(score, 0) + log1p(exp(-abs(score))) - label * score")
-    error = F.expr("1 / (1 + exp(-score)) - label").alias("error")
 
     def objective(weights: DataFrame) -> tuple[float, DataFrame]:
         table = measure(weights.select("term", "weight"), squares=F.sum(penalized**2))
-        scores = (
-            lookup(uses, table.frame, ["term"], size=table.facts["bytes"])
-            .groupBy("id", "label")
-            .agg(F.sum("weight").alias("score"), F.collect_list("term").alias("terms"))
-        )
-        scored = stage(scores, loss=F.avg(loss))
-        errors = scored.frame.select(F.explode("terms").alias("term"), error).groupBy("term")
-        summed = errors.agg(F.sum("error").alias("error")).hint("merge")
-        slope = F.coalesce("error", F.lit(0.0)) / scored.rows + 2 * penalty * penalized
-        sloped = weights.join(summed, "term", "left").withColumn("slope", slope)
-        return scored.facts["loss"] + penalty * table.facts["squares"], sloped
+        is_small = fits_broadcast(table.facts["bytes"])
+        loss, errors = _errors_in_place(sets, table) if is_small else _joined_errors(uses(), table)
+        slope = F.coalesce("error", F.lit(0.0)) / count + 2 * penalty * penalized
+        sloped = weights.join(errors.hint("merge"), "term", "left").withColumn("slope", slope)
+        return loss / count + penalty * table.facts["squares"], sloped
 
     return objective
+
+
+def _errors_in_place(sets: DataFrame, weights: Staged) -> tuple[float, DataFrame]:
+    """The summed loss, and per ``term`` the summed ``error`` of the sets that hold it."""
+    table = sets.sparkSession.sparkContext.broadcast(weights.frame.toArrow())
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, values = table.value["term"].combine_chunks(), table.value["weight"].to_numpy()
+        (errors, losses), intercept = np.zeros((2, len(terms))), terms.index(INTERCEPT).as_py()
+        for batch in batches:
+            found = pc.index_in(batch["terms"].flatten(), terms).fill_null(-1).to_numpy()
+            owners = np.repeat(np.arange(len(batch)), list_lengths(batch["terms"]))[found >= 0]
+            places, labels = found[found >= 0], batch["label"].to_numpy()
+            scores = np.bincount(owners, values[places], len(batch)) + values[intercept]
+            misses = np.exp(-np.logaddexp(0, -scores)) - labels
+            errors += np.bincount(places, misses[owners], len(terms))
+            errors[intercept] += misses.sum()
+            losses[intercept] += (np.logaddexp(0, scores) - labels * scores).sum()
+        sums = pa.record_batch({"term": terms, "error": errors, "loss": losses})
+        yield sums.filter((errors != 0) | (losses != 0))
+
+    parts = sets.select("label", "terms").mapInArrow(add_up, _SUMS_SCHEMA).groupBy("term")
+    sums = (F.sum(name).alias(name) for name in ("error", "loss"))
+    summed = stage(parts.agg(*sums), loss=F.coalesce(F.sum("loss"), F.lit(0.0)))
+    return summed.facts["loss"], summed.frame.drop("loss")
+
+
+def _joined_errors(uses: DataFrame, weights: Staged) -> tuple[float, DataFrame]:
+    """As :func:`_errors_in_place`, from one row per set and term."""
+    loss = F.expr("greatest(score, 0) + log1p(exp(-abs(score))) - label * score")
+    error = F.expr("1 / (1 + exp(-score)) - label").alias("error")
+    scores = (
+        lookup(uses, weights.frame, ["term"], size=weights.facts["bytes"])
+        .groupBy("id", "label")
+        .agg(F.sum("weight").alias("score"), F.collect_list("term").alias("terms"))
+    )
+    scored = stage(scores, loss=F.sum(loss))
+    errors = scored.frame.select(F.explode("terms").alias("term"), error).groupBy("term")
+    return scored.facts["loss"], errors.agg(F.sum("error").alias("error"))

@@ -5,9 +5,10 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
-from termwarp.learning import vectors
+from termwarp.learning import linear, vectors
 from termwarp.learning.descent import minimize
 from termwarp.learning.topics import topics
+from termwarp.plans import joins
 from tests.operators.test_examples import bags, fit
 from tests.queries import test_models
 from tests.support import rows_of
@@ -57,3 +58,34 @@ def test_descent_finds_the_bottom_of_a_steep_bowl(spark):
     start = spark.range(1, 4, numPartitions=2).selectExpr("id AS term", "0D AS weight")
     found = np.array(sorted(rows_of(minimize(bowl, start, 1e-5))))
     assert found[:, 1] == pytest.approx([1, 2, 3], abs=1e-5)
+
+
+def test_a_logistic_pass_stores_no_row_per_use(spark, monkeypatch):
+    texts = ["good fine film", "bad dull film", "good dull plot", "bad fine plot"] * 10
+    documents = bags(spark, texts, [1, 0, 1, 0] * 10)
+    vocabulary, save, stored = fit(documents), type(documents).checkpoint, []
+    monkeypatch.setattr(
+        type(documents), "checkpoint", lambda frame: stored.append(save(frame)) or stored[-1]
+    )
+    model = linear.fit_logistic(vocabulary.encode(documents), vocabulary)
+    weights = {term: own[1] for term, own in model.weights.collect()}
+    assert weights["good"] > 1 and weights["bad"] < -1
+    assert max(frame.count() for frame in stored) == len(texts)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_log_loss_and_its_slopes_by_either_plan(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [(1, ["a", "b"]), (0, ["b"]), (1, []), (0, ["b"])]
+    weights = {linear.INTERCEPT: 0.2, "a": 1.0, "b": -0.5, "unused": 0.3}
+    sets = spark.createDataFrame(rows, "label int, terms array<string>").coalesce(2)
+    start = spark.createDataFrame(weights.items(), "term string, weight double").coalesce(1)
+    value, sloped = linear._log_loss(sets, len(rows), 0.1)(start)
+
+    held = np.array([[term in (linear.INTERCEPT, *own) for term in weights] for _, own in rows])
+    labels, values = np.array([label for label, _ in rows]), np.array([*weights.values()])
+    chances, penalized = 1 / (1 + np.exp(-(held @ values))), values * [0, 1, 1, 1]
+    loss = -np.log(np.where(labels, chances, 1 - chances)).mean()
+    slopes = (chances - labels) @ held / len(rows) + 0.2 * penalized
+    assert value == pytest.approx(loss + 0.1 * penalized @ penalized)
+    assert dict(rows_of(sloped.select("term", "slope"))) == pytest.approx(dict(zip(weights, slopes)))
