@@ -10,8 +10,11 @@ from termwarp.functions.minhash import Banding, minhash_signature
 from termwarp.operators.neighbors import NEIGHBORS
 from termwarp.operators.set_join import SetPairs, Threshold, similarity, with_sketch
 from termwarp.plans.joins import fits_broadcast, lookup, measure
+from termwarp.plans.staging import checkpoint
 
 MAX_COUNTED_BANDS = 8
+# The buckets of any number of queries are broadcast as bits, in at most this many words.
+FILTER_WORDS = 1 << 20
 
 
 def with_buckets(sets: DataFrame, banding: Banding) -> DataFrame:
@@ -60,6 +63,7 @@ def _count_by_subsets(queries: DataFrame, examples: DataFrame, banding: Banding)
 
     For every subset of the bands, the examples that agree with a query in all of them are counted
     by a grouping, and inclusion-exclusion turns these counts into the number that agree in any.
+    An example is counted only under the subsets whose buckets some queries may have.
     """
     subset_keys = (
         " ^ ".join(f"buckets[{band}]" for band in range(banding.bands) if subset >> band & 1)
@@ -68,9 +72,17 @@ def _count_by_subsets(queries: DataFrame, examples: DataFrame, banding: Banding)
     # A key's position is its subset as bits. Position 0 is free, and stands for the whole set.
     keys = f"array(xxhash64(codes), {', '.join(subset_keys)})"
     asked = measure(queries.selectExpr("id", f"posexplode({keys}) AS (subset, key)"))
-    offered, size = examples.selectExpr(f"explode({keys}) AS key"), asked.facts["bytes"]
+    size = asked.facts["bytes"]
     if fits_broadcast(size):
+        offered = examples.selectExpr(f"explode({keys}) AS key")
         offered = offered.join(F.broadcast(asked.frame.select("key")), "key", "left_semi")
+    else:
+        offered = (
+            _with_asked_bands(examples, queries, banding.bands)
+            .where("asked_bands != 0")
+            .selectExpr("asked_bands", f"posexplode({keys}) AS (subset, key)")
+            .where("subset & asked_bands = subset")
+        )
     signed = F.expr("if(subset = 0, 0, if(bit_count(subset) % 2 = 1, count, -count))")
     return (
         lookup(asked.frame, offered.groupBy("key").count(), ["key"], "left", size)
@@ -82,6 +94,31 @@ def _count_by_subsets(queries: DataFrame, examples: DataFrame, banding: Banding)
     )
 
 
+def _with_asked_bands(examples: DataFrame, queries: DataFrame, bands: int) -> DataFrame:
+    """Add ``asked_bands``, with a bit for each band in which a query may have the same bucket.
+
+    No such band is missed. A few others are set too, when two buckets fall on one bit.
+    """
+
+    def word_and_bit(bucket: str) -> tuple[str, str]:
+        return f"pmod(shiftright({bucket}, 6), {FILTER_WORDS})", f"int({bucket} & 63)"
+
+    word, bit = word_and_bit("bucket")
+    buckets = queries.select(F.explode("buckets").alias("bucket"))
+    words = checkpoint(buckets.groupBy(F.expr(word)).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))")))
+    marked = examples.withColumn("asked_bands", F.lit(0))
+    for band in range(bands):
+        word, bit = word_and_bit(f"buckets[{band}]")
+        own = F.expr(f"asked_bands + shiftleft(coalesce(getbit(bits, {bit}), 0), {band})")
+        marked = (
+            marked.withColumn("word", F.expr(word))
+            .join(F.broadcast(words.toDF("word", "bits")), "word", "left")
+            .withColumn("asked_bands", own)
+            .drop("word", "bits")
+        )
+    return marked
+
+
 def _count_by_joining(queries: DataFrame, examples: DataFrame) -> DataFrame:
     """For bands with too many subsets: join the distinct sets, and add up their copies."""
     sets = SetPairs(queries, examples, ["codes", "buckets"])

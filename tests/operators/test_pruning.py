@@ -6,9 +6,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from termwarp.functions.minhash import Banding
 from termwarp.kernels import candidates, mutual, overlap
 from termwarp.kernels.ragged import Ragged
-from termwarp.operators import neighbors, set_zones
+from termwarp.operators import lsh, neighbors, set_zones
 from termwarp.operators.features import TEST
 from termwarp.operators.neighbor_lists import neighbor_lists, update_lists
 from termwarp.operators.neighbors import NeighborSearch, bucket_entries
@@ -234,3 +235,22 @@ def test_only_lists_that_lose_their_spare_neighbours_are_searched_again(spark, f
     found = {row.id: row.neighbors[:2] for row in updated.collect()}
     assert found == brute_force(queries, after, 2)
     assert 0 < searched < len(queries) / 5
+
+
+def test_only_buckets_that_a_query_has_are_counted(spark, monkeypatch):
+    """An example shares its first bucket with one other, and its last with two others."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    lookup, counted = lsh.lookup, []
+
+    def counting_lookup(rows, counts, *more):
+        counted.append(counts.count())
+        return lookup(rows, counts, *more)
+
+    monkeypatch.setattr(lsh, "lookup", counting_lookup)
+    buckets = "array(xxhash64(0, id div 2), xxhash64(1, id), xxhash64(2, id div 3)) AS buckets"
+    sets = spark.range(1001, numPartitions=2).selectExpr("id", "array(int(id)) AS codes", buckets)
+    queries, examples = sets.where("id IN (0, 2, 1000)"), sets.where("id < 900")
+    found = lsh.candidate_counts(queries, examples, Banding(3, 1), 4)
+    assert_rows(found, [(0, 3, 1, False), (2, 4, 1, True), (1000, 0, 0, False)])
+    # Examples 0 and 2 have eight keys each, one of them in common; 1 and 3 add their whole sets.
+    assert counted == [17]
