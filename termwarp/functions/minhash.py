@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termwarp.kernels.memory import release_memory
 from termwarp.kernels.ragged import list_lengths, offsets, to_lists
 
 HASH_BITS = 52
@@ -41,6 +42,7 @@ def minhash_signature(terms: Column | str, num_perm: int = 64) -> Column:
     @F.arrow_udf("array<bigint>")
     def least_hashes(sets: pa.Array) -> pa.Array:
         encoded = sets.flatten().dictionary_encode()
+        release_memory()
         seeds = _term_seeds(encoded.dictionary)
         uses = encoded.indices.to_numpy().astype(np.intp)
         sizes = list_lengths(sets)

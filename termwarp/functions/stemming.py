@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termwarp.kernels.memory import release_memory
 from termwarp.kernels.porter import stem_word
 from termwarp.kernels.ragged import list_lengths, offsets, to_lists
 
@@ -71,6 +72,7 @@ def stemmed_terms(tokens: Column | str) -> Column:
         for batch in batches:
             terms, uses, lengths = _encode_terms(batch, token_terms)
             yield to_lists(terms.take(uses), lengths)
+        release_memory()
 
     return terms_in_order(tokens)
 
@@ -90,5 +92,6 @@ def stemmed_bag(tokens: Column | str) -> Column:
             yield pa.StructArray.from_arrays(
                 [to_lists(field, sizes) for field in fields], ["terms", "counts"]
             )
+        release_memory()
 
     return term_bag(tokens)

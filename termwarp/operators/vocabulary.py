@@ -13,6 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termwarp.kernels.memory import release_memory
 from termwarp.kernels.ragged import list_lengths, offsets, to_lists
 from termwarp.plans.joins import fits_broadcast, lookup, measure
 from termwarp.plans.ranking import with_position
@@ -191,6 +192,7 @@ class _Head:
         places = pa.array(found, pa.int32(), mask=found < 0).take(used.indices)
         is_kept = pc.greater_equal(counts.flatten(), self.least_uses.take(places)).fill_null(False)
         kept_so_far = offsets(is_kept.to_numpy(zero_copy_only=False))
+        release_memory()
         return places.filter(is_kept), np.diff(kept_so_far[offsets(list_lengths(terms))])
 
     @cached_property

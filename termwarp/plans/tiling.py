@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from termwarp.kernels.memory import release_memory
 from termwarp.plans.staging import Staged, checkpoint, concurrently, cores, stage
 
 TILE, BUNDLE = "_tile", "_bundle"
@@ -88,7 +89,9 @@ class Tiles:
         arrow_schema = to_arrow_schema(schema)
 
         def run_bundle(left: pa.Table, right: pa.Table) -> pa.Table:
-            return _run(kernel, [(left, right)] if len(left) and len(right) else [], arrow_schema)
+            found = _run(kernel, [(left, right)] if len(left) and len(right) else [], arrow_schema)
+            release_memory()
+            return found
 
         left, right = (
             side.repartitionById(self.tasks, BUNDLE).toDF(*side.columns).groupBy(BUNDLE)
@@ -332,6 +335,7 @@ def _run(
 def _batches(results: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for columns in results:
         yield from pa.table(columns, schema).combine_chunks().to_batches(RESULT_ROWS)
+    release_memory()
 
 
 def _gather(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from termwarp.functions import stemming
 from termwarp.kernels import bitmaps
 from termwarp.kernels.ragged import Ragged
 from termwarp.learning import condensing
@@ -125,3 +126,13 @@ def test_a_large_table_is_swept_in_itself(spark, texts, small_blocks, monkeypatc
     found = NeighborSearch(frame_of(spark, texts), 4).mutual()
     assert dict(found.collect()) == sharing(texts, texts, 4)
     assert 0 < max(merged) <= 2 * 4 * len(texts)
+
+
+def test_tasks_give_back_their_memory(spark, texts, monkeypatch):
+    released, sets = spark.sparkContext.accumulator(0), frame_of(spark, texts)
+    for module in (stemming, tiling):
+        monkeypatch.setattr(module, "release_memory", lambda: released.add(1))
+    sets.select(stemming.stemmed_bag(F.col("codes").cast("array<string>"))).collect()
+    assert released.value == 2
+    NeighborSearch(sets, 4).exact(sets).collect()
+    assert released.value == 4
