@@ -88,4 +88,5 @@ def test_log_loss_and_its_slopes_by_either_plan(spark, monkeypatch, broadcast_by
     loss = -np.log(np.where(labels, chances, 1 - chances)).mean()
     slopes = (chances - labels) @ held / len(rows) + 0.2 * penalized
     assert value == pytest.approx(loss + 0.1 * penalized @ penalized)
-    assert dict(rows_of(sloped.select("term", "slope"))) == pytest.approx(dict(zip(weights, slopes)))
+    found = dict(rows_of(sloped.select("term", "slope")))
+    assert found == pytest.approx(dict(zip(weights, slopes)))
