@@ -24,6 +24,10 @@ STRIP_WORDS = 3 << 13
 PANEL_WORDS = 128
 # A panel with so many terms that their bitmaps would take more words is searched in halves.
 BITMAP_WORDS = 1 << 23
+# Among ties, a word can hold 64 matches, so only this many are taken apart at a time.
+OPENED_WORDS = 1 << 11
+# Sorting takes several times the memory of the matches, so lists are ranked in lots of this size.
+RANKED_MATCHES = 1 << 16
 # Keeps a set that is right on a bound from being lost to rounding.
 MARGIN = 1e-12
 
@@ -68,7 +72,7 @@ def nearest_sets(
     per_word = min(max(len(examples) // (8 * k), 1), 64)
     width = max(PANEL_WORDS, 8 * k, STRIP_WORDS // len(queries))
     waiting = _by_size(examples.lengths, width * per_word, np.median(queries.lengths))
-    best, unranked = NO_MATCHES, []
+    best, unranked = {}, []
     while waiting:
         members = waiting.pop()
         bitmaps = _Bitmaps(held.take(members), terms, per_word)
@@ -79,8 +83,11 @@ def nearest_sets(
         panel = _Panel(members, examples.lengths[members], per_word, sizes, limits, k)
         unranked += panel.search(bitmaps, masks, asked)
         if not waiting or 2 * sum(len(rows) for rows, *_ in unranked) > k * len(limits):
-            best, unranked = _at_most(joined([best, *unranked]), k), []
-            limits = tightened(limits, best, k)
+            lots, unranked = in_lots(joined(unranked), k), []
+            for lot, found in lots:
+                best[lot] = _at_most(joined([best.get(lot, NO_MATCHES), found]), k)
+                limits = tightened(limits, best[lot], k)
+    best = joined(best.values())
     is_unsieved = np.arange(len(limits)) < len(queries)
     return joined([best, _fillers(best, limits * is_unsieved, min(k, len(examples)))])
 
@@ -90,6 +97,14 @@ def joined(found: Iterable[Matches]) -> Matches:
     return tuple(map(np.concatenate, zip(NO_MATCHES, *found)))
 
 
+def in_lots(found: Matches, k: int) -> Iterator[tuple[int, Matches]]:
+    """The matches in numbered lots, each for as many queries as have ``RANKED_MATCHES`` places."""
+    lots = found[0] // max(RANKED_MATCHES // k, 1)
+    for lot in np.flatnonzero(np.bincount(lots)).tolist():
+        own = np.flatnonzero(lots == lot)
+        yield lot, tuple(part[own] for part in found)
+
+
 def best_matches(found: Iterable[Matches], k: int) -> Matches:
     """Each query's k best of several lots of distinct matches."""
     rows, columns, distances = joined(found)
@@ -112,8 +127,8 @@ def _at_most(found: Matches, k: int) -> Matches:
 
 
 def _by_size(sizes: np.ndarray, count: int, usual: float) -> list[np.ndarray]:
-    """Positions in order of size, ``count`` to a panel. Those nearest the usual size come last."""
-    panels = np.split(np.argsort(sizes, kind="stable"), range(count, len(sizes), count))
+    """Positions by size, in even panels of up to ``count``; those nearest the usual size last."""
+    panels = np.array_split(np.argsort(sizes, kind="stable"), -(-len(sizes) // count))
     return sorted(panels, key=lambda panel: -abs(np.log(sizes[panel].mean() / usual)))
 
 
@@ -199,10 +214,15 @@ class _Panel:
             pending.append(words)
             count += len(words[0])
             if count >= STRIP_WORDS:
-                yield self._matches(*map(np.hstack, zip(*pending)))
+                yield from self._take_apart(pending)
                 pending, count = [], 0
         if count:
-            yield self._matches(*map(np.hstack, zip(*pending)))
+            yield from self._take_apart(pending)
+
+    def _take_apart(self, pending: list[Words]) -> Iterator[Matches]:
+        parts = list(map(np.hstack, zip(*pending)))
+        for at in range(0, len(parts[0]), OPENED_WORDS):
+            yield self._matches(*(part[..., at : at + OPENED_WORDS] for part in parts))
 
     def _promising_words(self, bitmaps: _Bitmaps, masks: _Masks, asked: Ragged) -> Iterator[Words]:
         fewest = self._needed.reshape(-1, len(asked)).min(axis=0)

@@ -30,12 +30,17 @@ def possible_neighbors(examples: pa.Table, k: int) -> pa.Table:
     """A block of examples in order of ``id``, with only the first k of each set of ``codes``."""
     if len(examples) > k:
         sets = Ragged.of(examples["codes"])
-        # Codes start at -1, and are shifted because the hash of zero is zero.
-        digests = np.add.reduceat(hash_array(sets.values.astype(np.int64) + 2), sets.starts)
+        digests = np.concatenate([_digests(sets.take(piece)) for piece in sets.pieces()])
         examples = examples.take(first_per_row(digests, k, examples["id"].to_numpy()))
     return examples.sort_by("id")
 
 
+def _digests(sets: Ragged) -> np.ndarray:
+    # Codes start at -1, and are shifted because the hash of zero is zero.
+    hashes = hash_array(sets.flat().astype(np.int64) + 2)
+    return np.add.reduceat(hashes, offsets(sets.lengths)[:-1])
+
+
 class Overlaps:
     """The intersection sizes of a tile's queries and examples, all non-empty sets of codes.
 

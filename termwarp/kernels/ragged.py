@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Steps that take several words for each value work on about this many values at a time.
+PIECE_VALUES = 1 << 18
+
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + length``, one after the other."""
@@ -69,13 +72,21 @@ class Ragged:
 
     def where(self, kept: np.ndarray) -> Ragged:
         """The lists with only those of the buffer's ``values`` that a mask keeps."""
-        before = offsets(kept)
-        starts = before[self.starts]
-        return Ragged(self.values[kept], starts, before[self.starts + self.lengths] - starts)
+        dropped, bounds = np.flatnonzero(~kept), (self.starts, self.starts + self.lengths)
+        starts, ends = (at - np.searchsorted(dropped, at) for at in bounds)
+        return Ragged(self.values[kept], starts, ends - starts)
+
+    def pieces(self) -> list[slice]:
+        """Runs of whole lists that have about ``PIECE_VALUES`` values together."""
+        if self.lengths.sum() <= PIECE_VALUES:
+            return [slice(0, len(self))]
+        cuts = np.flatnonzero(np.diff(offsets(self.lengths)[:-1] // PIECE_VALUES)) + 1
+        return list(map(slice, [0, *cuts], [*cuts, len(self)]))
 
     def flat(self) -> np.ndarray:
         """All values, list after list."""
-        return self.values[spans(self.starts, self.lengths)]
+        parts = [self.values[spans(self.starts[own], self.lengths[own])] for own in self.pieces()]
+        return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
     def owners(self) -> np.ndarray:
         """For every value of :meth:`flat`, the list that holds it."""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 
-from termwarp.kernels.bitmaps import Matches
+from termwarp.kernels.bitmaps import Matches, in_lots
 
 
 class Shortlists:
@@ -13,14 +15,14 @@ class Shortlists:
 
     def __init__(self, limits: np.ndarray, k: int):
         self.limits, self._k = np.array(limits, float), k
-        self._parts, self._unranked = [], 0
+        self._lots, self._unranked = defaultdict(list), 0
 
     def add(self, examples: pa.Table, found: Matches) -> None:
         """Take in the matches with a block of examples that have ``id`` and ``label``."""
-        rows, columns, distances = found
-        named = {name: examples[name].take(columns) for name in ("id", "label")}
-        self._parts.append(pa.table({"row": rows, "distance": distances, **named}))
-        self._unranked += len(rows)
+        for lot, (rows, columns, distances) in in_lots(found, self._k):
+            named = {name: examples[name].take(columns) for name in ("id", "label")}
+            self._lots[lot].append(pa.table({"row": rows, "distance": distances, **named}))
+            self._unranked += len(rows)
 
     def tighten(self) -> np.ndarray:
         """The limits, brought up to date if there are enough new matches to repay a sort."""
@@ -29,15 +31,20 @@ class Shortlists:
         return self.limits
 
     def best(self) -> list[pa.Table]:
-        """The matches as ``row``, ``distance``, ``id`` and ``label``; no table without a block."""
-        if len(self._parts) > 1:
-            self._rank()
-        return self._parts
+        """The matches as ``row``, ``distance``, ``id`` and ``label``, in tables of few rows."""
+        self._rank(fewest_parts=2)
+        return [part for parts in self._lots.values() for part in parts]
+
+    def _rank(self, fewest_parts: int = 1) -> None:
+        for parts in self._lots.values():
+            if len(parts) >= fewest_parts:
+                parts[:] = [self._ranked(parts)]
+        self._unranked = 0
 
-    def _rank(self) -> None:
+    def _ranked(self, parts: list[pa.Table]) -> pa.Table:
         """Order by distance and id. Matches that agree in both share a place."""
         keys = "row", "distance", "id"
-        ranked = pa.concat_tables(self._parts).combine_chunks()
+        ranked = pa.concat_tables(parts).combine_chunks()
         ranked = ranked.sort_by([(name, "ascending") for name in keys])
         rows, distances, ids = (ranked[name].to_numpy() for name in keys)
         is_new = np.ones(len(rows), bool)
@@ -46,4 +53,4 @@ class Shortlists:
         places -= places[np.searchsorted(rows, rows)]
         is_last = places == self._k - 1
         self.limits[rows[is_last]] = distances[is_last]
-        self._parts, self._unranked = [ranked.filter(places < self._k)], 0
+        return ranked.filter(places < self._k)

@@ -32,6 +32,11 @@ def top_per_group(
     return frame.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
+def place_in_partition() -> Column:
+    """Numbers the rows of each partition from 0, in the order in which they come."""
+    return F.monotonically_increasing_id() % (1 << _POSITION_BITS)
+
+
 def with_position(
     frame: DataFrame,
     order: Sequence[Column | str],

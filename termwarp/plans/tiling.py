@@ -12,17 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain, product
+from itertools import chain, groupby, product
 from math import ceil, comb, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termwarp.kernels.memory import release_memory
+from termwarp.plans.ranking import place_in_partition
 from termwarp.plans.staging import Staged, checkpoint, concurrently, cores, stage
 
 TILE, BUNDLE = "_tile", "_bundle"
@@ -144,11 +146,7 @@ class Sweep:
         arrow_schema = to_arrow_schema(schema)
 
         def run_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tiles = (
-                [pa.Table.from_struct_array(block.values) for block in blocks]
-                for batch in batches
-                for blocks in zip(batch["left"], batch["right"])
-            )
+            tiles = _swept_blocks(batches)
             if first := next(tiles, None):
                 run = (right for _, right in chain([first], tiles))
                 yield from _batches(kernel(first[0], run), arrow_schema)
@@ -156,7 +154,11 @@ class Sweep:
         # A Cartesian product pairs partitions, and keeps only its second side in memory.
         held = self.left.toDF("left").hint("shuffle_replicate_nl")
         tiles = self.right.toDF("right").coalesce(self.runs).crossJoin(held)
-        return tiles.mapInArrow(run_partition, schema)
+        # Sent row by row, a batch holds only part of a tile. The left block comes with the first.
+        once = F.expr(f"slice(left, 1, if({TILE} = 0, size(left), 0))")
+        numbered = tiles.withColumn(TILE, place_in_partition()).withColumn("left", once)
+        rows = numbered.select(TILE, F.inline(F.arrays_zip("left", "right")))
+        return rows.mapInArrow(run_partition, schema)
 
 
 def sweep_all(
@@ -350,6 +352,20 @@ def _gather(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _swept_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
+    """The left and right block of each tile, from rows that pair them up and pad with nulls."""
+
+    def blocks(pieces: Iterable[pa.RecordBatch]) -> list[pa.Table]:
+        sides = pa.Table.from_batches(list(pieces)).select(["left", "right"]).columns
+        return [pa.Table.from_struct_array(side.drop_null().combine_chunks()) for side in sides]
+
+    parted = (own.filter(pc.equal(own[TILE], at)) for own in batches for at in own[TILE].unique())
+    for _, pieces in groupby(parted, lambda piece: piece[TILE][0]):
+        tile = blocks(pieces)
+        release_memory()
+        yield tile
+
+
 def _matching_blocks(left: pa.Table, right: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
     """The left and right rows of each tile in a bundle."""
     left, right = left.sort_by(TILE), right.sort_by(TILE)
