@@ -1,30 +1,40 @@
-"""Joins of term sets by Jaccard similarity, as equi-joins inside the JVM.
+"""Joins of term sets by Jaccard similarity, on keys that similar sets share.
 
 Both sides have ``id`` and sorted ``codes``. Only distinct sets are compared, and their copies are
 put back at the end. The join that finds candidates carries a few numbers per set; the sets
 themselves are fetched only for the pairs that survive it.
+
+A set has dozens of signatures. Where those of the left side are too many to broadcast, they are not
+shuffled either: both sides are stored once in blocks, and tasks sign the sets as they go by.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termwarp.kernels.ragged import Ragged, to_struct_lists
+from termwarp.kernels.similar_sets import SignatureIndex
 from termwarp.kernels.term_pairs import Signatures, TermPairs
 from termwarp.plans.copies import Copies
 from termwarp.plans.joins import fits_broadcast, lookup, total_bytes
 from termwarp.plans.staging import checkpoint, computed_once, concurrently
-from termwarp.plans.tiling import Side, tile_buckets
+from termwarp.plans.tiling import Side, sweep_all, tile_buckets
 
 SETS_PER_BLOCK = 16_384
 SKETCH_WORDS = 4
+# As rows, the signatures of a set take up to about this many times its own bytes.
+SIGNATURE_GROWTH = 32
+# The measured bytes of the block that a task indexes, and of each block that goes by.
+SWEPT_BYTES = 32 << 20, 16 << 20
 
 Listing = Callable[[DataFrame], DataFrame]
 Signer = Callable[[Ragged], Signatures]
@@ -62,6 +72,18 @@ class SetPairs:
         sides = Side(left, ["left_id"]), Side(right, ["right_id"])
         return tile_buckets(*sides, ["family"], SETS_PER_BLOCK).join(["key"]).drop("family")
 
+    def swept(self, scheme: TermPairs) -> DataFrame:
+        """The similar pairs with their overlap, on disk in proportion to sets and pairs.
+
+        Neither side may be empty.
+        """
+        both = self.left.distinct, self.right.distinct
+        sides = (Side(sets.frame.select("digest", "codes"), ["digest"]) for sets in both)
+        blocks = (own.rows * size // own.facts["bytes"] + 1 for own, size in zip(both, SWEPT_BYTES))
+        sweep = sweep_all(*sides, *(sets.rows for sets in both), tuple(blocks))
+        schema = "left_digest binary, right_digest binary, shared int, `union` int"
+        return sweep.apply_to_runs(partial(_run_pairs, scheme=scheme), StructType.fromDDL(schema))
+
     def with_overlap(self, pairs: DataFrame) -> DataFrame:
         """Add the sizes ``shared`` and ``union`` to pairs of ``left_id`` and ``right_id``."""
         for prefix, copies in (("left", self.left), ("right", self.right)):
@@ -148,6 +170,9 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
         )
 
     sets = SetPairs(left.where(has_terms), right.where(has_terms))
+    signature_bytes = SIGNATURE_GROWTH * sets.left.distinct.facts["bytes"]
+    if sets.right.distinct.rows and not fits_broadcast(signature_bytes):
+        return sets.expand(sets.swept(scheme), "shared", "union")
     sizes_fit = F.expr("left_size <= right_largest_partner AND right_size <= left_largest_partner")
     met_just_before = F.expr("(left_previous = right_previous) IS TRUE")
     met = sets.sharing_a_key(
@@ -160,6 +185,20 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     return sets.expand(pairs.where(least.is_reached()), "shared", "union")
 
 
+def _run_pairs(left: pa.Table, run: Iterable[pa.Table], scheme: TermPairs) -> Iterator[dict]:
+    held = Ragged.of(left["codes"])
+    index = SignatureIndex(held, scheme)
+    for right in run:
+        others = Ragged.of(right["codes"])
+        for rows, columns, shared in index.similar(others):
+            yield {
+                "left_digest": left["digest"].take(rows),
+                "right_digest": right["digest"].take(columns),
+                "shared": shared,
+                "union": held.lengths[rows] + others.lengths[columns] - shared,
+            }
+
+
 def _signatures(sign: Signer) -> Column:
     """Each ``pair`` of a row's codes, the ``previous`` one, and the terms ``lacked`` up to it."""
 
