@@ -5,16 +5,22 @@ from __future__ import annotations
 import numpy as np
 
 from termwarp.kernels.ragged import Ragged, offsets
+from termwarp.kernels.rough_warping import may_be_within
 from termwarp.kernels.warping import warp_distances
 
-POINTS_PER_STEP = 1 << 20
+LEVELS = 128
+END_POINTS = 6
+PAIRS_PER_STEP = 1 << 11
 # Limits are widened by these margins, so rounding never costs a pair that is right on one.
 ABSOLUTE_MARGIN = 2e-6
 RELATIVE_MARGIN = 1e-9
 
 
 class Outlines:
-    """Non-empty series with their extremes, ends and means."""
+    """Non-empty series with their extremes, their ends and the ``inner`` points between these.
+
+    ``ends`` has a few points from the start and from the end, by place, end and series.
+    """
 
     def __init__(self, series: Ragged):
         values, starts = series.flat(), offsets(series.lengths)
@@ -22,45 +28,84 @@ class Outlines:
         self.first, self.last = values[starts[:-1]], values[starts[1:] - 1]
         self.low = np.minimum.reduceat(values, starts[:-1])
         self.high = np.maximum.reduceat(values, starts[:-1])
-        mean = np.add.reduceat(values / np.repeat(series.lengths, series.lengths), starts[:-1])
-        error = RELATIVE_MARGIN * np.maximum(np.abs(self.low), np.abs(self.high))
-        self.least_mean, self.greatest_mean = mean - error, mean + error
-
+        self.inner = Ragged(series.values, series.starts + 1, np.maximum(series.lengths - 2, 0))
+        steps = np.minimum(np.arange(END_POINTS)[:, None], series.lengths - 1)
+        self.ends = values[np.stack([starts[:-1] + steps, starts[1:] - 1 - steps], axis=1)]
 
-def _mean_excursions(a: Outlines, b: Outlines) -> np.ndarray:
-    outside = np.maximum(a.least_mean[:, None] - b.high, b.low - a.greatest_mean[:, None])
-    return outside * a.series.lengths[:, None]
 
+def _excess(values: np.ndarray, owners: np.ndarray, count: int, tops: np.ndarray) -> np.ndarray:
+    """For each top and each of ``count`` series, at most the sum of its values' heights above it.
 
-def coarse_bounds(a: Outlines, b: Outlines) -> np.ndarray:
-    """A bound for all pairs, from how far each mean lies outside the other's range."""
-    return np.maximum(_mean_excursions(a, b), _mean_excursions(b, a).T)
-
-
-def outline_gaps(a: Outlines, b: Outlines) -> np.ndarray:
-    """How unlike the extremes and ends of all pairs are: a guide to promising pairs, no bound."""
+    Tops are rounded up to a few levels, so a pair costs a look into a table, however long it is.
+    """
+    levels = np.unique(np.sort(tops)[:: -(len(tops) // LEVELS + 1)])
+    above = np.flatnonzero(values > levels[0])
+    floors = np.searchsorted(levels, values[above]) - 1
+    cells, size = floors * count + owners[above], len(levels) * count
+    sums = np.bincount(cells, values[above] - levels[floors], size).astype(float).reshape(-1, count)
+    counts, higher = np.bincount(cells, minlength=size).reshape(-1, count), 0
+    rises = np.minimum(np.diff(levels), np.finfo(float).max)
+    for level in range(len(levels) - 1, 0, -1):
+        higher += counts[level]
+        sums[level - 1] += sums[level] + higher * rises[level - 1]
+    return sums[np.searchsorted(levels, tops)]
+
+
+def _excursions(a: Outlines, b: Outlines) -> np.ndarray:
+    """For each range of ``b``, how far the inner points of each series of ``a`` lie outside it."""
+    values, owners, count = a.inner.flat(), a.inner.owners(), len(a.inner)
+    return _excess(values, owners, count, b.high) + _excess(-values, owners, count, -b.low)
+
+
+def coarse_bounds(a: Outlines, b: Outlines, limits: np.ndarray | float = np.inf) -> np.ndarray:
+    """A bound for all pairs, worked out more closely where it is within their row's limit.
+
+    Ends are matched with ends (Kim et al., 2001), and every other point costs at least its
+    distance to the other's range (Yi et al., 1998).
+    """
+    bounds, outside = np.abs(a.last[:, None] - b.last), (_excursions(b, a), _excursions(a, b).T)
+    bounds[np.ix_(a.series.lengths == 1, b.series.lengths == 1)] = 0
+    bounds += np.abs(a.first[:, None] - b.first)
+    bounds += np.maximum(*outside)
+    is_open = bounds <= np.reshape(widened(limits), (-1, 1))
+    is_open &= (a.low[:, None] <= b.high) & (a.high[:, None] >= b.low)
+    is_open &= (a.series.lengths >= 2 * END_POINTS)[:, None] & (b.series.lengths >= 2 * END_POINTS)
+    cells = np.flatnonzero(is_open)
+    for at in range(0, len(cells), PAIRS_PER_STEP):
+        pairs = np.divmod(cells[at : at + PAIRS_PER_STEP], len(b.series))
+        closer = outside[0][pairs] + outside[1][pairs] + _end_costs(a, b, *pairs)
+        bounds[pairs] = np.maximum(bounds[pairs], closer)
+    return bounds
+
+
+def _end_costs(a: Outlines, b: Outlines, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """What pairs with overlapping ranges cost on top of the excursions of their inner points.
+
+    A cell costs the ways of its two points into the shared range, and their distance in it. From
+    either end, a path crosses each hook of cells around that corner (Tan et al., 2019).
+    """
+    low, high = np.maximum(a.low[i], b.low[j]), np.minimum(a.high[i], b.high[j])
+    total, least, most = 0, np.inf, -np.inf
+    for place, (own, other) in enumerate(zip(a.ends, b.ends)):
+        points = np.stack([own.take(i, 1), other.take(j, 1)])
+        inside = np.minimum(np.maximum(points, low), high)
+        if not place:
+            total = np.abs(points - inside).sum(axis=0)
+        least, most = np.minimum(least, inside), np.maximum(most, inside)
+        gaps = np.maximum(inside - most[::-1], least[::-1] - inside)
+        total += np.maximum(np.minimum(*gaps), 0)
+    return total.sum(axis=0)
+
+
+def outline_gaps(a: Outlines, b: Outlines, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """How unlike the extremes and ends of some pairs are: a guide to promising pairs, no bound."""
     marks = ("low", "high", "first", "last")
-    return sum(np.abs(getattr(a, mark)[:, None] - getattr(b, mark)) for mark in marks)
-
+    return sum(np.abs(getattr(a, mark)[i] - getattr(b, mark)[j]) for mark in marks)
 
-def _landmark_gaps(a: Outlines, b: Outlines, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Ends are matched with ends, and extremes with nothing more extreme (Kim et al., 2001)."""
-    has_two_ends = a.series.lengths[i] + b.series.lengths[j] > 2
-    ends = abs(a.first[i] - b.first[j]) + np.where(has_two_ends, abs(a.last[i] - b.last[j]), 0)
-    return np.maximum.reduce([ends, abs(a.low[i] - b.low[j]), abs(a.high[i] - b.high[j])])
 
-
-def _excursions(a: Outlines, b: Outlines, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Every point is matched, and so costs at least its distance to the range (Yi et al., 1998).
-
-    The partners of the first and the last point are known, and so are their costs.
-    """
-    series = a.series.take(i)
-    values, starts = series.flat(), offsets(series.lengths)
-    low, high = (np.repeat(extreme[j], series.lengths) for extreme in (b.low, b.high))
-    nearest = np.clip(values, low, high)
-    nearest[starts[:-1]], nearest[starts[1:] - 1] = b.first[j], b.last[j]
-    return np.add.reduceat(np.abs(values - nearest), starts[:-1])
+def _extreme_gaps(a: Outlines, b: Outlines, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Extremes are matched with nothing more extreme (Kim et al., 2001)."""
+    return np.maximum(abs(a.low[i] - b.low[j]), abs(a.high[i] - b.high[j]))
 
 
 def widened(limits: np.ndarray | float) -> np.ndarray | float:
@@ -76,13 +121,9 @@ def pairs_within(
     Each bound is computed only for the pairs that the cheaper ones have left.
     """
     limits = widened(limits)
-    is_near = _landmark_gaps(a, b, rows, columns) <= limits[rows]
+    is_near = _extreme_gaps(a, b, rows, columns) <= limits[rows]
     rows, columns = rows[is_near], columns[is_near]
-    points = a.series.lengths[rows].sum() + b.series.lengths[columns].sum()
-    is_possible = np.zeros(len(rows), bool)
-    for step in np.array_split(np.arange(len(rows)), points // POINTS_PER_STEP + 1):
-        step = step[_excursions(a, b, rows[step], columns[step]) <= limits[rows[step]]]
-        is_possible[step] = _excursions(b, a, columns[step], rows[step]) <= limits[rows[step]]
+    is_possible = may_be_within(a.series.take(rows), b.series.take(columns), limits[rows])
     rows, columns = rows[is_possible], columns[is_possible]
     distances = warp_distances(a.series.take(rows), b.series.take(columns), limits=limits[rows])
     is_within = distances <= limits[rows]

@@ -77,30 +77,35 @@ def _sweep(
         older_low, older, old_low, old = old_low, old, low, cells
 
 
-def _sweep_costs(n: np.ndarray, m: np.ndarray) -> np.ndarray:
+def _sweep_costs(n: np.ndarray, m: np.ndarray, step_cost: int) -> np.ndarray:
     """What it costs, in cells, to sweep the first 1, 2, ... of these pairs as one padded stack."""
     n, m = np.maximum.accumulate(n).astype(float), np.maximum.accumulate(m)
-    return (n + m) * STEP_COST + n * m * np.arange(1, len(n) + 1)
+    return (n + m) * step_cost + n * m * np.arange(1, len(n) + 1)
 
 
-def stacks(n: np.ndarray, m: np.ndarray) -> Iterator[np.ndarray]:
+def stacks(n: np.ndarray, m: np.ndarray, cells_per_word: int = 1) -> Iterator[np.ndarray]:
     """The pairs with two non-empty sides, split by length for as long as that saves work."""
     groups = [np.flatnonzero((n > 0) & (m > 0))]
+    step_cost, cells = STEP_COST * cells_per_word, DIAGONAL_CELLS * cells_per_word
+
+    def costs_of(pairs: np.ndarray) -> np.ndarray:
+        return _sweep_costs(n[pairs], m[pairs], step_cost)
+
     while groups:
         pairs = groups.pop()
         if not len(pairs):
             continue
-        least, halves = _sweep_costs(n[pairs], m[pairs])[-1], []
+        least, halves = costs_of(pairs)[-1], []
         for lengths in (n, m) if len(pairs) > 1 else ():
             up = pairs[np.argsort(lengths[pairs])]
             down = up[::-1]
-            costs = _sweep_costs(n[up], m[up])[:-1] + _sweep_costs(n[down], m[down])[-2::-1]
+            costs = costs_of(up)[:-1] + costs_of(down)[-2::-1]
             if costs.min() < least:
                 least, halves = costs.min(), np.split(up, [costs.argmin() + 1])
         groups += halves
         if not halves:
             shorter, longer = sorted((n[pairs].max(), m[pairs].max()))
-            depth = max(1, min(DIAGONAL_CELLS // shorter, STACK_POINTS // longer))
+            depth = max(1, min(cells // shorter, STACK_POINTS // longer))
             yield from np.array_split(pairs, -(-len(pairs) // depth))
 
 

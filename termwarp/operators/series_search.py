@@ -82,13 +82,16 @@ def _tile_nearest(queries: pa.Table, examples: pa.Table, k: int) -> Iterator[dic
     """Try each query's most promising partners first, tightening its limit as matches come in."""
     a, b = _outlines(queries, examples)
     ids, limits = examples["id"].to_numpy(), queries["limit"].to_numpy().copy()
-    bounds, promising = coarse_bounds(a, b), np.argsort(outline_gaps(a, b), axis=1)
-    rows, columns, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
+    bounds = coarse_bounds(a, b, limits)
+    i, j = np.nonzero(bounds <= widened(limits)[:, None])
+    j = j[np.lexsort((bounds[i, j] + outline_gaps(a, b, i, j), i))]
+    # A query that comes with a limit gains little from the first, small steps.
+    turns = np.arange(len(i)) - np.searchsorted(i, i) + 8 * k * np.isfinite(limits)[i]
+    bounds, rows, columns, distances = bounds[i, j], np.empty(0, int), np.empty(0, int), np.empty(0)
     start, stop = 0, k
-    while start < len(examples):
-        tried = promising[:, start:stop]
-        i, at = np.nonzero(np.take_along_axis(bounds, tried, 1) <= widened(limits)[:, None])
-        found = pairs_within(a, b, i, tried[i, at], limits)
+    while start <= turns.max(initial=-1):
+        tried = (turns >= start) & (turns < stop) & (bounds <= widened(limits)[i])
+        found = pairs_within(a, b, i[tried], j[tried], limits)
         rows, columns, distances = map(np.concatenate, zip((rows, columns, distances), found))
         kept = first_per_row(rows, k, np.round(distances, TIE_DECIMALS), ids[columns])
         rows, columns, distances = rows[kept], columns[kept], distances[kept]
@@ -115,7 +118,7 @@ class _TilePairs:
 
     def __init__(self, left: pa.Table, right: pa.Table, limit: float):
         self._sides, self._limit = tuple(_outlines(left, right)), limit
-        is_possible = coarse_bounds(*self._sides) <= widened(limit)
+        is_possible = coarse_bounds(*self._sides, limit) <= widened(limit)
         is_ordered = left["id"].to_numpy()[:, None] < right["id"].to_numpy()
         self.rows, self.columns = np.nonzero(is_possible & is_ordered)
 
