@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 from termwarp.kernels.ragged import Ragged
-from termwarp.kernels.warping import STEP_COST, stacks
+from termwarp.kernels.warping import stacks
 
 # Points lie within UNITS of zero and sums are cut to FAR at each check, so 16 bits never overflow.
 UNITS, FAR, STEPS_PER_CHECK = 2_048, 4_095, 12
@@ -21,9 +21,7 @@ def may_be_within(a: Ragged, b: Ragged, limits: np.ndarray) -> np.ndarray:
     tried = np.flatnonzero(np.isfinite(limits) & (a.lengths + b.lengths < FAR - UNITS))
     for stack in stacks(a.lengths[tried], b.lengths[tried], cells_per_word=4):
         pairs = tried[stack]
-        # The steps of a thin stack cost more than its cells, whatever their type.
-        if np.minimum(a.lengths[pairs], b.lengths[pairs]).sum() > 2 * STEP_COST:
-            is_possible[pairs] = _stack_within(a.take(pairs), b.take(pairs), limits[pairs])
+        is_possible[pairs] = _stack_within(a.take(pairs), b.take(pairs), limits[pairs])
     return is_possible
 
 
