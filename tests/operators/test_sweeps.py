@@ -136,3 +136,18 @@ def test_tasks_give_back_their_memory(spark, texts, monkeypatch):
     assert released.value == 2
     NeighborSearch(sets, 4).exact(sets).collect()
     assert released.value == 4
+
+
+def test_blocks_reach_the_workers_without_null_padding(spark, texts, small_blocks, monkeypatch):
+    swept_blocks, examples = tiling._swept_blocks, frame_of(spark, texts)
+    rows, nulls = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counted(batch):
+        rows.add(len(batch))
+        nulls.add(sum(column.null_count for column in batch.columns))
+        return batch
+
+    monkeypatch.setattr(tiling, "_swept_blocks", lambda given: swept_blocks(map(counted, given)))
+    found = NeighborSearch(examples, 4).exact(examples.drop("label"))
+    assert dict(found.collect()) == brute_force(texts, texts, 4)
+    assert rows.value > 0 and nulls.value == 0
