@@ -66,3 +66,22 @@ def test_a_sweep_holds_few_blocks_of_a_long_run(spark, monkeypatch):
     tiles = sweep.apply_to_runs(kernel, StructType.fromDDL("pairs long, held long")).collect()
     assert len(tiles) == blocks and sum(tile.pairs for tile in tiles) == blocks * block**2
     assert max(tile.held for tile in tiles) < 2 * block * 13 * 8
+
+
+def test_a_worker_holds_few_tiles_of_a_full_bundle(spark):
+    block, blocks = 10_000, 20
+    places = f"id % {blocks} AS {tiling.TILE}", f"int(id % 1) AS {tiling.BUNDLE}"
+    left, right = (
+        spark.range(blocks * block).selectExpr("array_repeat(id, 12) AS codes", *places).where(own)
+        for own in (f"{tiling.TILE} != 0", f"{tiling.TILE} != 1")
+    )
+
+    def kernel(own, run):
+        for other in run:
+            held = own.get_total_buffer_size() + other.get_total_buffer_size()
+            yield {"pairs": [len(own) * len(other)], "held": [held]}
+
+    schema = StructType.fromDDL("pairs long, held long")
+    tiles = tiling.Tiles(left, right, 1).apply_to_runs(kernel, schema).collect()
+    assert [tile.pairs for tile in tiles] == [block**2] * (blocks - 2)
+    assert max(tile.held for tile in tiles) < 3 * block * 13 * 8
