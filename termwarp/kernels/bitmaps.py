@@ -16,7 +16,7 @@ from itertools import chain
 
 import numpy as np
 
-from termwarp.kernels.ragged import Ragged, first_per_row, offsets, renumbered
+from termwarp.kernels.ragged import Ragged, first_per_row
 
 # The digits of this many words stay in the CPU cache.
 STRIP_WORDS = 3 << 13
@@ -286,12 +286,8 @@ class _Panel:
 
 def _shared_terms(queries: Ragged, examples: Ragged) -> tuple[Ragged, Ragged, int]:
     """Both sides with only the codes that the other has too, numbered from 0; and their number."""
-    left, right = renumbered(queries, examples)
-    right = right.where(right.values <= left.values.max())
-    is_shared = np.bincount(right.values, minlength=left.values.max() + 1) > 0
-    numbers = offsets(is_shared).astype(np.int32)
-    sides = left.where(is_shared[left.values]), right
-    return *(Ragged(numbers[s.values], s.starts, s.lengths) for s in sides), int(numbers[-1])
+    shared = np.intersect1d(queries.distinct(), examples.distinct(), assume_unique=True)
+    return queries.places_in(shared), examples.places_in(shared), len(shared)
 
 
 def _add_up(bitmaps: Iterable[np.ndarray], free: list[np.ndarray]) -> list[np.ndarray]:

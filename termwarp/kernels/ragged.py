@@ -88,6 +88,25 @@ class Ragged:
         parts = [self.values[spans(self.starts[own], self.lengths[own])] for own in self.pieces()]
         return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
+    def distinct(self) -> np.ndarray:
+        """The values that any list has, once each."""
+        parts = [pc.unique(self.take(own).flat()) for own in self.pieces()]
+        return pc.unique(pa.chunked_array(parts)).to_numpy()
+
+    def places_in(self, wanted: np.ndarray) -> Ragged:
+        """The lists with only the ``wanted`` values, each as its place among them.
+
+        Places have the narrowest signed type that holds them.
+        """
+        kind, known, parts, sizes = np.min_scalar_type(-len(wanted) - 1), pa.array(wanted), [], []
+        for piece in map(self.take, self.pieces()):
+            places = pc.index_in(piece.flat(), known).fill_null(-1).to_numpy().astype(kind)
+            kept = Ragged(places, offsets(piece.lengths)[:-1], piece.lengths).where(places >= 0)
+            parts.append(kept.values)
+            sizes.append(kept.lengths)
+        lengths = np.concatenate(sizes)
+        return Ragged(np.concatenate(parts), offsets(lengths)[:-1], lengths)
+
     def owners(self) -> np.ndarray:
         """For every value of :meth:`flat`, the list that holds it."""
         return np.repeat(np.arange(len(self)), self.lengths)

@@ -85,3 +85,28 @@ def test_a_worker_holds_few_tiles_of_a_full_bundle(spark):
     tiles = tiling.Tiles(left, right, 1).apply_to_runs(kernel, schema).collect()
     assert [tile.pairs for tile in tiles] == [block**2] * (blocks - 2)
     assert max(tile.held for tile in tiles) < 3 * block * 13 * 8
+
+
+def traced(work):
+    """What some work returns, and the most bytes that NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_shared_terms_take_less_memory_than_the_codes():
+    sides = [ragged.Ragged.of(random_sets(60_000, size, size)["codes"]) for size in (50, 60)]
+    (asked, held, terms), peak = traced(lambda: bitmaps._shared_terms(*sides))
+    assert terms == 500 and set(asked.lengths) == set(held.lengths) == {50}
+    assert peak < sum(side.values.nbytes for side in sides)
+
+
+@pytest.mark.parametrize("shared", [0, 127, 128, 129, 32_767, 32_768, 32_769])
+def test_any_number_of_shared_terms_is_counted(shared):
+    asked = [[-1, *range(shared)]]
+    offered = [[*range(shared + 1)], [*range(shared // 2, shared + 1)]]
+    found = bitmaps.nearest_sets(*(ragged.Ragged.of(pa.array(s)) for s in (asked, offered)), 2)
+    distances = 2 / (shared + 2), (shared // 2 + 2) / (shared + 2)
+    assert sorted(zip(*found)) == [(0, at, distance) for at, distance in enumerate(distances)]
