@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pandas.util import hash_array
 
 from termwarp.kernels.bitmaps import Matches
@@ -28,11 +29,12 @@ MATRIX_SHARE = 0.001
 
 def possible_neighbors(examples: pa.Table, k: int) -> pa.Table:
     """A block of examples in order of ``id``, with only the first k of each set of ``codes``."""
-    if len(examples) > k:
-        sets = Ragged.of(examples["codes"])
-        digests = np.concatenate([_digests(sets.take(piece)) for piece in sets.pieces()])
-        examples = examples.take(first_per_row(digests, k, examples["id"].to_numpy()))
-    return examples.sort_by("id")
+    if len(examples) <= k:
+        return examples.sort_by("id")
+    sets = Ragged.of(examples["codes"])
+    digests = np.concatenate([_digests(sets.take(piece)) for piece in sets.pieces()])
+    kept = first_per_row(digests, k, examples["id"].to_numpy())
+    return examples.take(pc.take(kept, pc.sort_indices(examples["id"].take(kept))))
 
 
 def _digests(sets: Ragged) -> np.ndarray:

@@ -30,6 +30,7 @@ from pyspark.sql.types import ArrayType, StructType
 from termwarp.functions.voting import majority, tally
 from termwarp.kernels.bitmaps import Matches, nearest_sets
 from termwarp.kernels.candidates import in_buckets, nearest_candidates, sharing_a_bucket
+from termwarp.kernels.memory import release_memory
 from termwarp.kernels.mutual import mutual_nearest
 from termwarp.kernels.overlap import Overlaps, possible_neighbors
 from termwarp.kernels.ragged import Ragged, to_struct_lists
@@ -376,6 +377,7 @@ def _run_matches(
             rows = np.flatnonzero(reaches(asked, limits, zones).any(axis=1))
         if len(rows):
             examples = possible_neighbors(block, k)
+            release_memory()
             sets = asked.take(rows), Ragged.of(examples["codes"])
             own, columns, distances = nearest_sets(*sets, k, limits[rows])
             lists.add(examples, (rows[own], columns, distances))

@@ -110,3 +110,17 @@ def test_any_number_of_shared_terms_is_counted(shared):
     found = bitmaps.nearest_sets(*(ragged.Ragged.of(pa.array(s)) for s in (asked, offered)), 2)
     distances = 2 / (shared + 2), (shared // 2 + 2) / (shared + 2)
     assert sorted(zip(*found)) == [(0, at, distance) for at, distance in enumerate(distances)]
+
+
+def arrow_bytes(work):
+    """What some work returns, and how many bytes Arrow allocated for it in all."""
+    before = pa.default_memory_pool().total_bytes_allocated()
+    return work(), pa.default_memory_pool().total_bytes_allocated() - before
+
+
+def test_a_block_is_thinned_and_ordered_in_one_copy():
+    block = random_sets(20_000, 50).sort_by([("id", "descending")])
+    ordered, one_copy = arrow_bytes(lambda: block.sort_by("id"))
+    kept, allocated = arrow_bytes(lambda: neighbors.possible_neighbors(block, 15))
+    assert kept == ordered
+    assert allocated < 1.5 * one_copy
