@@ -394,13 +394,19 @@ def _swept_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Table]]
         sides = pa.Table.from_batches(list(pieces)).select(["left", "right"]).columns
         return [pa.Table.from_struct_array(pc.list_flatten(own).combine_chunks()) for own in sides]
 
-    parted = (own.filter(pc.equal(own[TILE], at)) for own in batches for at in own[TILE].unique())
+    parted = chain.from_iterable(map(_slices_by_tile, batches))
     for _, pieces in groupby(parted, lambda piece: piece[TILE][0]):
         tile = blocks(pieces)
         release_memory()
         yield tile
 
 
+def _slices_by_tile(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Views of the consecutive rows of each tile."""
+    ends = pc.run_end_encode(batch[TILE]).run_ends.to_pylist()
+    return (batch.slice(start, end - start) for start, end in zip([0, *ends], ends))
+
+
 def _matching_blocks(left: pa.Table, right: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
     """The left and right rows of each tile in a bundle."""
     left, right = left.sort_by(TILE), right.sort_by(TILE)

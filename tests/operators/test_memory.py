@@ -124,3 +124,12 @@ def test_a_block_is_thinned_and_ordered_in_one_copy():
     kept, allocated = arrow_bytes(lambda: neighbors.possible_neighbors(block, 15))
     assert kept == ordered
     assert allocated < 1.5 * one_copy
+
+
+def test_a_tile_is_put_together_in_one_copy():
+    block = random_sets(20_000, 50)
+    lists = ragged.to_lists(block.to_struct_array().combine_chunks(), np.ones(len(block), int))
+    rows = pa.table({tiling.TILE: np.arange(len(block)) // 7_000, "left": lists, "right": lists})
+    tiles, allocated = arrow_bytes(lambda: list(tiling._swept_blocks(rows.to_batches(3_000))))
+    assert tiles == [[block.slice(at, 7_000)] * 2 for at in range(0, len(block), 7_000)]
+    assert allocated < 1.5 * rows.nbytes
