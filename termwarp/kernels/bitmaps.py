@@ -9,6 +9,7 @@ limit, and each panel lowers the limit for the next.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -63,8 +64,19 @@ def nearest_sets(
     All sets must have a code. With ``sieves``, the queries count once more for each, in the limits
     as in the result, though their overlaps are counted only once.
     """
+    return joined(nearest_lots(queries, examples, k, limits, sieves))
+
+
+def nearest_lots(
+    queries: Ragged,
+    examples: Ragged,
+    k: int,
+    limits: np.ndarray | None = None,
+    sieves: Sieves | None = None,
+) -> Iterator[Matches]:
+    """:func:`nearest_sets` in lots of a few queries, so that no step copies all matches."""
     if not len(queries) or not len(examples):
-        return NO_MATCHES
+        return
     sizes = np.tile(queries.lengths, 1 + len(sieves.asked) if sieves else 1)
     limits = np.ones(len(sizes)) if limits is None else limits
     asked, held, terms = _shared_terms(queries, examples)
@@ -72,7 +84,7 @@ def nearest_sets(
     per_word = min(max(len(examples) // (8 * k), 1), 64)
     width = max(PANEL_WORDS, 8 * k, STRIP_WORDS // len(queries))
     waiting = _by_size(examples.lengths, width * per_word, np.median(queries.lengths))
-    best, unranked = {}, []
+    lots = _Lots(limits, k)
     while waiting:
         members = waiting.pop()
         bitmaps = _Bitmaps(held.take(members), terms, per_word)
@@ -80,16 +92,12 @@ def nearest_sets(
         if bitmaps.words + masks.words > BITMAP_WORDS and len(members) > 1:
             waiting += np.array_split(members, 2)
             continue
-        panel = _Panel(members, examples.lengths[members], per_word, sizes, limits, k)
-        unranked += panel.search(bitmaps, masks, asked)
-        if not waiting or 2 * sum(len(rows) for rows, *_ in unranked) > k * len(limits):
-            lots, unranked = in_lots(joined(unranked), k), []
-            for lot, found in lots:
-                best[lot] = _at_most(joined([best.get(lot, NO_MATCHES), found]), k)
-                limits = tightened(limits, best[lot], k)
-    best = joined(best.values())
-    is_unsieved = np.arange(len(limits)) < len(queries)
-    return joined([best, _fillers(best, limits * is_unsieved, min(k, len(examples)))])
+        panel = _Panel(members, examples.lengths[members], per_word, sizes, lots.tighten(), k)
+        for found in panel.search(bitmaps, masks, asked):
+            lots.add(found)
+    for rows, best in lots.best():
+        unsieved = limits[: len(queries)][rows]
+        yield joined([best, _fillers(best, rows.start, unsieved, min(k, len(examples)))])
 
 
 def joined(found: Iterable[Matches]) -> Matches:
@@ -99,7 +107,7 @@ def joined(found: Iterable[Matches]) -> Matches:
 
 def in_lots(found: Matches, k: int) -> Iterator[tuple[int, Matches]]:
     """The matches in numbered lots, each for as many queries as have ``RANKED_MATCHES`` places."""
-    lots = found[0] // max(RANKED_MATCHES // k, 1)
+    lots = found[0] // _queries_per_lot(k)
     for lot in np.flatnonzero(np.bincount(lots)).tolist():
         own = np.flatnonzero(lots == lot)
         yield lot, tuple(part[own] for part in found)
@@ -119,6 +127,10 @@ def tightened(limits: np.ndarray, best: Matches, k: int) -> np.ndarray:
     return np.where(np.bincount(best[0], minlength=len(limits)) == k, worst, limits)
 
 
+def _queries_per_lot(k: int) -> int:
+    return max(RANKED_MATCHES // k, 1)
+
+
 def _at_most(found: Matches, k: int) -> Matches:
     """As :func:`best_matches`, in no order. Queries with no more than k matches need no sorting."""
     is_crowded = np.bincount(found[0])[found[0]] > k
@@ -138,6 +150,45 @@ def _aligned(rows: int, width: int) -> np.ndarray:
     return spare[-spare.ctypes.data % 64 // 8 :][: rows * width].reshape(rows, width)
 
 
+class _Lots:
+    """The best matches so far, with narrow positions. A lot is cut back as soon as it overflows."""
+
+    def __init__(self, limits: np.ndarray, k: int):
+        self._limits, self._k = limits, k
+        self._parts, self._unranked = defaultdict(list), 0
+
+    def add(self, found: Matches) -> None:
+        """Take in matches that it has not seen before."""
+        self._unranked += len(found[0])
+        for lot, own in in_lots(found, self._k):
+            self._keep(lot, own)
+            if sum(len(rows) for rows, *_ in self._parts[lot]) > 1.5 * RANKED_MATCHES:
+                self._keep(lot, self._take(lot))
+
+    def tighten(self) -> np.ndarray:
+        """The limits, brought up to date if there are enough new matches to repay a sort."""
+        if 2 * self._unranked > self._k * len(self._limits):
+            for lot in list(self._parts):
+                best = self._take(lot)
+                self._limits = tightened(self._limits, best, self._k)
+                self._keep(lot, best)
+            self._unranked = 0
+        return self._limits
+
+    def best(self) -> Iterator[tuple[slice, Matches]]:
+        """Give up lot after lot: its queries, and the k best matches of each."""
+        height = _queries_per_lot(self._k)
+        for lot, first in enumerate(range(0, len(self._limits), height)):
+            yield slice(first, first + height), self._take(lot)
+
+    def _keep(self, lot: int, found: Matches) -> None:
+        rows, columns, distances = found
+        self._parts[lot].append((rows.astype(np.int32), columns.astype(np.int32), distances))
+
+    def _take(self, lot: int) -> Matches:
+        return _at_most(joined(self._parts.pop(lot, [])), self._k)
+
+
 class _Bitmaps:
     """Which of some sets hold each of the numbers below ``codes``, ``per_word`` sets to a word."""
 
@@ -214,10 +265,10 @@ class _Panel:
             pending.append(words)
             count += len(words[0])
             if count >= STRIP_WORDS:
-                yield from self._take_apart(pending)
+                yield joined(self._take_apart(pending))
                 pending, count = [], 0
         if count:
-            yield from self._take_apart(pending)
+            yield joined(self._take_apart(pending))
 
     def _take_apart(self, pending: list[Words]) -> Iterator[Matches]:
         parts = list(map(np.hstack, zip(*pending)))
@@ -344,12 +395,17 @@ def _peaks(digits: list[np.ndarray] | np.ndarray, among: np.ndarray) -> np.ndarr
     return peaks.view(np.int64)
 
 
-def _fillers(found: Matches, limits: np.ndarray, wanted: int) -> Matches:
-    """The first examples at distance 1, for the queries that share terms with too few."""
-    missing = (wanted - np.bincount(found[0], minlength=len(limits))) * (limits >= 1)
+def _fillers(found: Matches, first: int, limits: np.ndarray, wanted: int) -> Matches:
+    """The first examples at distance 1, for the queries that share terms with too few.
+
+    Only the queries with ``limits`` get any; they are numbered from ``first``.
+    """
+    is_own = found[0] < first + len(limits)
+    matched, taken = found[0][is_own] - first, found[1][is_own]
+    missing = (wanted - np.bincount(matched, minlength=len(limits))) * (limits >= 1)
     is_free = np.ones((len(limits), wanted + 1), bool)
-    is_free[found[0], np.minimum(found[1], wanted)] = False
+    is_free[matched, np.minimum(taken, wanted)] = False
     short = np.flatnonzero(missing)
     is_free = is_free[short, :wanted]
     rows, columns = np.nonzero(is_free & (is_free.cumsum(axis=1) <= missing[short, None]))
-    return short[rows], columns, np.ones(len(rows))
+    return first + short[rows], columns, np.ones(len(rows))

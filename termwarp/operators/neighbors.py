@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from termwarp.functions.voting import majority, tally
-from termwarp.kernels.bitmaps import Matches, nearest_sets
+from termwarp.kernels.bitmaps import Matches, nearest_lots, nearest_sets
 from termwarp.kernels.candidates import in_buckets, nearest_candidates, sharing_a_bucket
 from termwarp.kernels.memory import release_memory
 from termwarp.kernels.mutual import mutual_nearest
@@ -379,8 +379,8 @@ def _run_matches(
             examples = possible_neighbors(block, k)
             release_memory()
             sets = asked.take(rows), Ragged.of(examples["codes"])
-            own, columns, distances = nearest_sets(*sets, k, limits[rows])
-            lists.add(examples, (rows[own], columns, distances))
+            for own, columns, distances in nearest_lots(*sets, k, limits[rows]):
+                lists.add(examples, (rows[own], columns, distances))
     for best in lists.best():
         yield listed_columns(queries, best, best["row"])
 

@@ -133,3 +133,11 @@ def test_a_tile_is_put_together_in_one_copy():
     tiles, allocated = arrow_bytes(lambda: list(tiling._swept_blocks(rows.to_batches(3_000))))
     assert tiles == [[block.slice(at, 7_000)] * 2 for at in range(0, len(block), 7_000)]
     assert allocated < 1.5 * rows.nbytes
+
+
+def test_long_lists_are_not_copied_whole():
+    queries, run = random_sets(40_000, 20), [random_sets(500, 20, 1)]
+    found = neighbors._run_matches(queries, run, 30)
+    matches, peak = traced(lambda: sum(len(own["id"]) for own in found))
+    assert matches == 30 * len(queries)
+    assert peak < 2 * 24 * matches
