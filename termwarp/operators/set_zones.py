@@ -89,12 +89,15 @@ class SetZones:
 def _extents(placed: DataFrame, tree: ZoneTree) -> Extents:
     slots = pa.table({"code": tree.terms, "slot": np.arange(len(tree.terms))})
     held = F.bitmap_construct_agg(F.coalesce("slot", F.lit(len(tree.terms))))
+    # Spark sorts the rows of a bitmap, so each zone's codes are first made distinct by hashing.
     zones = (
         placed.select("zone", F.size("codes").alias("size"), "codes")
         .select("zone", "size", F.explode("codes").alias("code"))
+        .groupBy("zone", "code")
+        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
         .join(F.broadcast(placed.sparkSession.createDataFrame(slots)), "code", "left")
         .groupBy("zone")
-        .agg(held, F.min("size"), F.max("size"))
+        .agg(held, F.min("smallest"), F.max("largest"))
     )
     extents = Extents(np.zeros((len(slots) + 1, tree.zones), bool), *np.ones((2, tree.zones), int))
     for zone, bitmap, smallest, largest in zones.collect():
