@@ -2,10 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from termwarp.operators import neighbors
 from termwarp.operators.set_zones import SetZones
-from termwarp.plans import joins
+from termwarp.plans import joins, tiling
 from tests.operators.test_memory import random_sets
-from tests.operators.test_pruning import frame_of
+from tests.operators.test_pruning import brute_force, frame_of
+from tests.operators.test_sweeps import count_matches
 from tests.support import plan_of
 
 
@@ -24,3 +26,15 @@ def test_zones_are_measured_without_sorting_every_use_of_a_term(spark, monkeypat
     assert "HashAggregate" in before_sort
     reached = zones.placed.select("zone", zones.within(F.lit(0.0))).distinct()
     assert sorted(reached.collect()) == [(0, [0]), (1, [1])]
+
+
+def test_a_query_is_bounded_by_one_list_from_its_zone(spark, monkeypatch):
+    for name in ("SCANNING_QUERIES", "SHUFFLED_VISITS", "BOUNDED_BLOCKS"):
+        monkeypatch.setattr(neighbors, name, 0)
+    monkeypatch.setattr(neighbors, "SETS_PER_BLOCK", 100)
+    monkeypatch.setattr(tiling, "cores", lambda frame: 2)
+    examples, merged = sized_sets(100, 4, 8, 16, 32), count_matches(monkeypatch, neighbors)
+    queries = examples[::10]
+    found = neighbors.NeighborSearch(frame_of(spark, examples), 3).exact(frame_of(spark, queries))
+    assert dict(found.drop("label").collect()) == brute_force(queries, examples, 3)
+    assert merged[0] == 3 * len(queries)
