@@ -15,23 +15,23 @@ from termwarp.plans.ranking import top_per_group
 def vote_evidence(
     found: DataFrame, examples: DataFrame, vocabulary: Vocabulary, limit: int = 5
 ) -> DataFrame:
-    """The terms that speak most for each prediction, from search results that kept their ``terms``.
+    """The terms that speak most for each prediction, from search results that kept their ``codes``.
 
     ``supporting`` counts the neighbours of the winning class that share a term with the document,
     and ``opposing`` the others that do. ``weight`` is their difference times the term's rarity, and
     only terms where it is positive are ranked.
     """
     decided = found.withColumn("predicted", majority(F.col("neighbors.label")))
-    voters = neighbor_rows(decided).where("distance < 1 AND size(terms) > 0")
-    their_sets = examples.selectExpr("id AS neighbor_id", "terms AS neighbor_terms")
+    voters = neighbor_rows(decided).where("distance < 1 AND size(codes) > 0")
+    their_sets = examples.selectExpr("id AS neighbor_id", "codes AS neighbor_codes")
     agrees, lead = F.expr("neighbor_label = predicted"), F.expr("supporting - opposing")
     shared = (
         lookup(voters, their_sets, ["neighbor_id"])
-        .withColumn("term", F.explode(F.array_intersect("terms", "neighbor_terms")))
-        .groupBy("id", "predicted", "term")
+        .withColumn("code", F.explode(F.array_intersect("codes", "neighbor_codes")))
+        .groupBy("id", "predicted", "code")
         .agg(F.count_if(agrees).alias("supporting"), F.count_if(~agrees).alias("opposing"))
         .where(lead > 0)
     )
-    weighted = vocabulary.restrict(shared).withColumn("weight", lead * vocabulary.rarity())
+    weighted = vocabulary.decode(shared).withColumn("weight", lead * vocabulary.rarity())
     order = [F.rint(F.col("weight") * 1e9).desc(), "term"]
     return top_per_group(weighted.drop("documents"), ["id"], order, limit)

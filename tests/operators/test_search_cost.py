@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from termwarp.operators import neighbors
 from termwarp.operators.set_zones import SetZones
 from termwarp.plans import joins, tiling
+from termwarp.queries.neighbors import news_prediction_evidence
 from tests.operators.test_memory import random_sets
 from tests.operators.test_pruning import brute_force, frame_of
 from tests.operators.test_sweeps import count_matches
@@ -38,3 +39,12 @@ def test_a_query_is_bounded_by_one_list_from_its_zone(spark, monkeypatch):
     found = neighbors.NeighborSearch(frame_of(spark, examples), 3).exact(frame_of(spark, queries))
     assert dict(found.drop("label").collect()) == brute_force(queries, examples, 3)
     assert merged[0] == 3 * len(queries)
+
+
+def test_evidence_stores_no_sets_of_words(spark, awkward, monkeypatch):
+    kind, stored = type(spark.range(0)), []
+    save = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda f: stored.append(dict(f.dtypes)) or save(f))
+    assert news_prediction_evidence(spark, awkward.path).count() > 0
+    after_cleaning = [types for types in stored if "counts" not in types]
+    assert after_cleaning and "array<string>" not in str(after_cleaning)
